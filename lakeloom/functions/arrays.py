@@ -13,6 +13,15 @@ def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def computed_once(value: Column) -> Column:
+    """``value`` as a new column that later filters read instead of computing it again.
+
+    Spark pushes a filter below a projection by copying the projection's expression into it, once per mention.
+    It never pushes one below the generator that produces its column.
+    """
+    return F.explode(F.array(value))
+
+
 def last_element(items: Column) -> Column:
     """The last element, or null for a missing or empty array."""
     return F.try_element_at(items, F.lit(-1))

@@ -74,9 +74,9 @@ def cast_model_text(text: Column, data_type: str) -> Column:
     """
     data_type = spark_type(data_type)
     if data_type in _WIDE_DECIMALS:
-        return F.coalesce(
-            cast_text(text, data_type), parse_decimal(text, _WIDE_DECIMALS[data_type]).try_cast(data_type)
-        )
+        # Spark truncates a wide decimal exactly only to bigint; to narrower types it goes by way of a double.
+        truncated = parse_decimal(text, _WIDE_DECIMALS[data_type]).try_cast("bigint").try_cast(data_type)
+        return F.coalesce(cast_text(text, data_type), truncated)
     if data_type == "timestamp_ntz":
         return parse_time(text)
     if data_type == "boolean":

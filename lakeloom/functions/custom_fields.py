@@ -50,18 +50,22 @@ def variant_text(content: Column) -> Column:
     return with_value(content, flat)
 
 
-def find_field(fields: Column, code: Column | str, names: CustomList, last: bool = True) -> Column:
-    """The last (or first) field with this code, or null."""
-    return F.try_element_at(F.filter(fields, lambda field: field[names.code] == code), F.lit(-1 if last else 1))
+def _position(fields: Column, code: Column | str, names: CustomList, last: bool = True) -> Column:
+    # Out of range if the code is absent. Searching by position needs no lambda, which Spark cannot compile.
+    codes = fields[names.code]
+    if last:
+        return F.array_size(codes) - F.array_position(F.reverse(codes), code).cast("int")
+    return F.array_position(codes, code).cast("int") - 1
 
 
-def find_content(fields: Column, code: Column | str, names: CustomList) -> Column:
-    """The content of the last field with this code, or null.
+def find_field(fields: Column, code: Column | str, names: CustomList) -> Column:
+    """The last field with this code, or null."""
+    return F.get(fields, _position(fields, code, names))
 
-    Unlike :func:`find_field` this needs no lambda, so it is compiled, and the scan can skip the option lists.
-    """
-    from_end = F.array_position(F.reverse(fields[names.code]), code).cast("int")
-    return F.get(fields[names.content], F.array_size(fields[names.code]) - from_end)
+
+def find_content(fields: Column, code: Column | str, names: CustomList, last: bool = True) -> Column:
+    """The content of the last (or first) field with this code, or null. The scan can skip the option lists."""
+    return F.get(fields[names.content], _position(fields, code, names, last))
 
 
 def find_option(options: Column, key: Column, names: CustomList) -> Column:

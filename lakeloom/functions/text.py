@@ -16,8 +16,8 @@ def quote_name(name: str) -> str:
 
 
 def sql_text(value: str) -> str:
-    """``value`` as a SQL string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """``value`` as a SQL string literal, which Spark's substitution of ``${name}`` leaves alone."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def matches(text: Column, pattern: str) -> Column:

@@ -32,6 +32,10 @@ def epoch_seconds(moment: Column) -> Column:
     return days * 86400 + F.hour(moment) * 3600 + F.minute(moment) * 60 + F.second(moment)
 
 
+def epoch_millis(moment: Column) -> Column:
+    return epoch_seconds(moment) * 1000 + F.floor(F.extract(F.lit("second"), moment) % 1 * 1000).cast("bigint")
+
+
 def duration_minutes(text: Column) -> Column:
     """``h:m:s`` or ``m:s`` as minutes, a started minute counting in full. Other shapes are null."""
     shaped = F.when(matches(text, r" *(?:[0-9]{1,6}:){1,2}[0-9]{1,6} *"), F.trim(text))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from lakeloom.jobs.comments import entities
 from lakeloom.jobs.datasets import SCHEMAS, job_lake, read_table
 from lakeloom.lake.layout import Lake
-from lakeloom.operators.lineage import colliding_keys
+from lakeloom.operators.lineage import colliding_keys, hash_key
 from lakeloom.operators.loads import last_success_offset
-from lakeloom.operators.quality import profile_widths
+from lakeloom.operators.quality import profile_widths, score_rules
 from lakeloom.operators.ranking import latest_per_key, sort_keys
 from lakeloom.plans.enriched import promote_to_enriched
 from lakeloom.plans.loading import load_target, read_target
@@ -18,6 +18,8 @@ from lakeloom.sources.loads import read_stored
 from lakeloom.streaming.batches import watch_parquet
 from lakeloom.streaming.loads import stream_loads
 
+AUTHOR_KEY = ("content_id", "user_id")
+
 
 def _comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "comment_loads")
@@ -37,6 +39,11 @@ def quarantine_invalid_rows(spark: SparkSession, data_dir: str, lake: Lake | Non
     )
 
 
+def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each audit rule fails in each load, and how many rows fixing that rule alone would release."""
+    return score_rules(_comments(spark, data_dir), entities.AUDITED_COMMENTS.rules)
+
+
 def load_mapped_table(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Load the comment mart through its column mapping, and return it."""
     lake = lake or job_lake(spark, "load_mapped")
@@ -75,7 +82,13 @@ def profile_column_widths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hash_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The different pairs of content and user that the stored hash key cannot tell apart."""
-    return colliding_keys(_comments(spark, data_dir), ["content_id", "user_id"])
+    return colliding_keys(_comments(spark, data_dir), AUTHOR_KEY)
+
+
+def safe_hash_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair of content and user with its stored hash key and the collision-free one that should replace it."""
+    pairs = _comments(spark, data_dir).select(*AUTHOR_KEY).distinct()
+    return pairs.withColumns({"stored_key": hash_key(AUTHOR_KEY), "safe_key": hash_key(AUTHOR_KEY, safe=True)})
 
 
 def last_success_offsets(spark: SparkSession, data_dir: str) -> DataFrame:

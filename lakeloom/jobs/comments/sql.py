@@ -35,6 +35,19 @@ SELECT * FROM (
 ) WHERE failed_rules <> ''
 """
 
+RULE_SCORES_SQL = f"""
+WITH expected AS (
+    SELECT load_id, count(*) AS row_count,
+           unnest(['id_present', 'user_pattern', 'likes_range', 'status_allowed', 'id_unique', 'time_order']) AS rule
+    FROM comment_loads GROUP BY load_id
+), broken AS (
+    SELECT load_id, failed_rules, unnest(string_split(failed_rules, ',')) AS rule FROM ({QUARANTINED_COMMENTS_SQL})
+)
+SELECT load_id, rule, row_count, count(failed_rules) AS failed_rows,
+       count(*) FILTER (failed_rules = rule) AS sole_failures
+FROM expected LEFT JOIN broken USING (load_id, rule) GROUP BY ALL
+"""
+
 MAPPED_COMMENTS_SQL = rf"""
 SELECT CASE WHEN regexp_full_match(id, ' *[+-]?\d+ *') THEN try_cast(id AS bigint) END AS comment_id,
        comment_text AS body, try_cast({_number("likes")} AS decimal(18,2)) AS like_count,
@@ -83,6 +96,12 @@ FROM (SELECT content_id, user_id, content_id || '|' || user_id AS pair, count(*)
 WHERE pair IS NOT NULL GROUP BY ALL HAVING key_count > 1
 """
 
+SAFE_HASH_KEYS_SQL = """
+SELECT DISTINCT content_id, user_id, sha256(content_id || user_id) AS stored_key,
+       sha256(to_json([content_id, user_id])::varchar) AS safe_key
+FROM comment_loads
+"""
+
 RESTART_OFFSETS_SQL = """
 WITH marked AS (
     SELECT *, max(if(load_status = 'success', load_id, NULL)) OVER (PARTITION BY load_table_schema, load_table_name)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeloom.context import RunContext
@@ -33,38 +33,64 @@ def recent_window_extract(
     return filter_relative_window(records, "create_time", run.utc_date, -days_before, days_after)
 
 
+def _labelled_choices(field: Column) -> Column:
+    """A choice field's keys, each with the label and level of its option; null for any other field."""
+    options = field["option_list"]
+    sub_options = F.flatten(F.array_compact(options["sub_option_list"]))
+
+    def label(key: Column, candidates: Column, level: int) -> Column:
+        def describe(option: Column) -> Column:
+            found = F.struct(option["option_value"].alias("choice_label"), F.lit(level).alias("option_level"))
+            return F.when(option.isNotNull(), found)
+
+        return with_value(find_option(candidates, key, ACTIVITY_FIELDS), describe)
+
+    def choice(key: Column) -> Column:
+        return F.struct(key.alias("key"), F.coalesce(label(key, options, 1), label(key, sub_options, 2)).alias("option"))
+
+    keys = F.when(field["content_type"].isin(*CHOICE_TYPES), chosen_keys(field["content"]))
+    return F.transform(F.transform(keys, normalize_codes), choice)
+
+
 def decode_custom_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One labelled row per choice in each record's newest version; sub-options of chained choices are level 2."""
-
-    def labelled(options: Column, level: int) -> Column:
-        return with_value(
-            find_option(options, F.col("choice_key"), ACTIVITY_FIELDS),
-            lambda option: F.when(
-                option.isNotNull(),
-                F.struct(option["option_value"].alias("choice_label"), F.lit(level).alias("option_level")),
-            ),
-        )
+    """One labelled row per choice in each record's newest version; sub-options of chained choices are level 2.
 
-    options = F.col("field.option_list")
-    sub_options = F.flatten(F.array_compact(options["sub_option_list"]))
+    Choices are decoded before versions are compared, so the option lists, most of a record, are never shuffled.
+    """
+    codes, choices = F.col("biz_field.field_code"), F.transform("biz_field", _labelled_choices)
     return (
-        read_newest(spark, data_dir, "biz_records", "biz_field")
-        .select("record_id", F.posexplode("biz_field").alias("field_pos", "field"))
-        .where(F.col("field.content_type").isin(*CHOICE_TYPES))
-        .select("*", F.posexplode(chosen_keys(F.col("field.content"))).alias("choice_pos", "choice_key"))
-        .withColumn("choice_key", normalize_codes(F.col("choice_key")))
-        .withColumn("option", F.coalesce(labelled(options, 1), labelled(sub_options, 2)))
+        read_newest(spark, data_dir, "biz_records", codes.alias("codes"), choices.alias("fields"))
+        .selectExpr("record_id", "codes", "posexplode(fields) AS (field_at, choices)")
+        .selectExpr("record_id", "field_at", "codes[field_at] AS field_code", "posexplode(choices) AS (choice_at, choice)")
         .selectExpr(
             "record_id",
-            "field_pos + 1 AS field_pos",
-            "choice_pos + 1 AS choice_pos",
-            "field.field_code",
-            "choice_key",
-            "option.*",
+            "field_at + 1 AS field_pos",
+            "choice_at + 1 AS choice_pos",
+            "field_code",
+            "choice.key AS choice_key",
+            "choice.option.*",
         )
     )
 
 
+def late_record_versions(spark: SparkSession, data_dir: str, days_before: int = 3) -> DataFrame:
+    """How many days after their creation records are changed, and whether the re-pull window still catches that.
+
+    ``covered_share`` is the share of a template's versions that a window of that many days would catch.
+    """
+    versions = read_table(spark, data_dir, "biz_records").select("record_id", "update_time", "create_time", "template_name")
+    days_late = F.greatest(F.date_diff("update_time", "create_time"), F.lit(0))
+    template = Window.partitionBy("template_name")
+    return (
+        versions.dropna(subset="create_time")
+        .distinct()
+        .groupBy("template_name", days_late.alias("days_late"))
+        .agg(F.count("*").alias("versions"))
+        .withColumn("caught", F.col("days_late") <= days_before)
+        .withColumn("covered_share", F.sum("versions").over(template.orderBy("days_late")) / F.sum("versions").over(template))
+    )
+
+
 def stream_current_records(lake: Lake, folder: str, every: str | None = None) -> DataFrame:
     """Keep the table of current activity records up to date from the pulls that arrive in a folder."""
     versions = watch_parquet(lake, folder, SCHEMAS["biz_records"]).selectExpr(

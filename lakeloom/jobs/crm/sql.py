@@ -146,6 +146,17 @@ SELECT record_id, update_time, create_time, template_name, external_user_id,
 FROM biz_records WHERE create_time >= window_start AND create_time < window_end
 """
 
+LATE_VERSIONS_SQL = """
+WITH versions AS (
+    SELECT DISTINCT record_id, update_time, template_name,
+           greatest(update_time::date - create_time::date, 0)::int AS days_late
+    FROM biz_records WHERE create_time IS NOT NULL
+)
+SELECT DISTINCT template_name, days_late, count(*) OVER (PARTITION BY template_name, days_late) AS versions,
+       days_late <= 3 AS caught, cume_dist() OVER (PARTITION BY template_name ORDER BY days_late) AS covered_share
+FROM versions
+"""
+
 DECODED_CHOICES_SQL = f"""
 WITH fields AS (
     SELECT record_id, generate_subscripts(biz_field, 1)::int AS field_pos, unnest(biz_field) AS field

@@ -91,7 +91,7 @@ def api_to_model(spark: SparkSession, data_dir: str, lake: Lake | None = None) -
     lake = lake or job_lake(spark, "load_calls")
     responses = read_table(spark, data_dir, "api_pages").where(serves(CALLS.api))
     roster = read_table(spark, data_dir, "rep_roster")
-    newest = high_water_mark(responses, "load_id", "string")
+    newest = high_water_mark(responses, "load_id")
     load_calls(lake, responses.where(F.col("load_id") < F.lit(newest)), roster)
     load_calls(lake, responses, roster)
     return read_target(lake, CALLS.target)

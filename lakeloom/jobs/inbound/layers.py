@@ -23,9 +23,10 @@ from lakeloom.settings import Entity
 from lakeloom.sinks.tables import reload_on_drift
 from lakeloom.sources.delimited import count_records
 from lakeloom.sources.documents import text_schema
-from lakeloom.sources.drop_folder import data_files
+from lakeloom.sources.drop_folder import data_files, stranded_files
 from lakeloom.sources.files import intact
 from lakeloom.sources.loads import scan_parquet_merged
+from lakeloom.sources.whole_files import PROBLEM
 
 ACCOUNT_COLUMNS = ("id", "name", "phone", "fax", "ownerid", "isdeleted", "tier__c", "systemmodstamp")
 
@@ -47,6 +48,22 @@ def sense_inbound_files(spark: SparkSession, data_dir: str, lake: Lake | None =
     return sense_files(lake, entities.ALL_FILES, read_table(spark, data_dir, "inbound_files"), dates)
 
 
+def stranded_inbound_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that no landing run will take until their sender acts, and why."""
+    return stranded_files(read_table(spark, data_dir, "inbound_files"), *entities.ALL_FILES)
+
+
+def damaged_inbound_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data files that would be skipped as unreadable, so that they can be asked for again."""
+    return union_feeds(
+        entity_records(entity, entity_files(spark, data_dir, entity))
+        .select(F.lit(entity.name).alias("entity"), "load_id", "file_path", F.col(PROBLEM).alias("problem"))
+        .dropna(subset="problem")
+        for entity in entities.ALL_FILES
+        if entity.files.format.skip_damaged
+    )
+
+
 def land_object_extract(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Land the second CRM's account extract."""
     return land_object(lake or job_lake(spark, "land"), entities.ACCOUNT, read_table(spark, data_dir, "inbound_files"))

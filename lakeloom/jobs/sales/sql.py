@@ -35,6 +35,19 @@ SELECT * EXCLUDE (transferred, delivered, market, supplemented, legacy),
 FROM facts
 """
 
+REASON_TOTALS_SQL = f"""
+SELECT year_month, coalesce(reason, 'unexplained') AS reason, count(*) AS pairs, count(DISTINCT client_code) AS clients,
+       (sum(cur_qty) - sum(old_qty))::decimal(28,4) AS net_diff, sum(qty_diff)::decimal(28,4) AS gross_diff
+FROM ({RECONCILE_SALES_SQL}) GROUP BY ALL
+"""
+
+RESENT_DELIVERIES_SQL = """
+SELECT client_code, product_code, sale_date, quantity, count(*) AS copies, min(flow_id) AS first_flow_id,
+       max(flow_id) AS last_flow_id, (sum(quantity) - min(quantity))::decimal(28,4) AS excess_qty
+FROM market_flows WHERE COLUMNS(['client_code', 'product_code', 'sale_date', 'quantity']) IS NOT NULL
+GROUP BY ALL HAVING copies > 1
+"""
+
 NO_SOURCE_ROWS_SQL = f"""
 WITH pairs AS ({_PAIRS})
 SELECT p.*, 'no_source_rows' AS reason, rank() OVER (ORDER BY client_code, territory_code DESC) AS sort_rank

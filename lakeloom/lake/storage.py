@@ -27,6 +27,11 @@ def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
     return system, base.rstrip("/") + remote[2]
 
 
+def absolute(uri: str) -> str:
+    """A URI as it is, or a plain path made absolute, so that it means the same to the catalog and to tasks."""
+    return uri if re.match(r"\w+:/", uri) else os.path.abspath(uri)
+
+
 def exists(uri: str) -> bool:
     system, path = _resolve(uri)
     return system.get_file_info(path).type != fs.FileType.NotFound

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeloom.functions.text import quote_name
 from lakeloom.operators.joins import join_lookup
 from lakeloom.operators.ranking import last_n_per_entity
 
@@ -19,9 +20,10 @@ def count_load(rows: DataFrame) -> dict[str, int]:
     return dict(sorted(rows.groupBy("load_id").count().collect()))
 
 
-def high_water_mark(rows: DataFrame, column: str, data_type: str) -> str | None:
-    """The greatest value of a column, compared as ``data_type`` and returned as text."""
-    return rows.agg(F.max(F.col(column).cast(data_type)).cast("string")).first()[0]
+def high_water_mark(rows: DataFrame, column: str, data_type: str = "string", at_least: str | None = None) -> str | None:
+    """The greatest of a column's values and ``at_least``, compared as ``data_type`` and returned as text."""
+    greatest = F.greatest(F.max(F.col(quote_name(column)).cast(data_type)), F.lit(at_least).cast(data_type))
+    return rows.agg(greatest.cast("string")).first()[0]
 
 
 def last_success_offset(ledger: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.errors import SettingsError
+from lakeloom.functions.arrays import computed_once
 from lakeloom.functions.casts import cast_model_text, cast_text, parse_decimal
 from lakeloom.functions.text import empty_to_null, matches, quote_name, sql_text
 from lakeloom.operators.joins import join_lookup
@@ -57,7 +58,7 @@ def check_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             repeated = counts.where("_copies > 1").withColumnRenamed("_copies", f"_copies_{rule.name}")
             checked = join_lookup(checked, repeated, keys)
     broken = [F.when(~_holds(rule).eqNullSafe(True), rule.name) for rule in rules]
-    return checked.select(*map(quote_name, rows.columns), F.concat_ws(",", *broken).alias("failed_rules"))
+    return checked.select(*map(quote_name, rows.columns), computed_once(F.concat_ws(",", *broken)).alias("failed_rules"))
 
 
 def quality_split(rows: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFrame]:
@@ -66,6 +67,21 @@ def quality_split(rows: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, Da
     return checked.where("failed_rules = ''").drop("failed_rules"), checked.where("failed_rules != ''")
 
 
+def score_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Per load and rule: the load's ``row_count``, the rows that break the rule, and those that break only it."""
+    outcomes = check_rules(rows, rules).groupBy("load_id", "failed_rules").count()
+    count, failed = F.col("count"), F.col("failed_rules")
+    return (
+        outcomes.withColumn("rule", F.explode(F.lit([rule.name for rule in rules])))
+        .groupBy("load_id", "rule")
+        .agg(
+            F.sum(count).alias("row_count"),
+            F.sum(F.when(F.find_in_set("rule", failed) > 0, count).otherwise(0)).alias("failed_rows"),
+            F.sum(F.when(failed == F.col("rule"), count).otherwise(0)).alias("sole_failures"),
+        )
+    )
+
+
 def conform_export(rows: DataFrame, job: OutboundJob, batch_id: str) -> DataFrame:
     """Append the batch id and spell the headers as the receiver does. A header it does not know is an error."""
     rows = rows.withColumn(job.batch_column, F.lit(batch_id))

@@ -18,12 +18,13 @@ from lakeloom.operators.shaping import select_ordered, stringify_columns
 from lakeloom.plans.enriched import promote_to_enriched
 from lakeloom.plans.land_api import land_records
 from lakeloom.plans.land_database import land_database
-from lakeloom.plans.land_files import Release, land_files, land_object
+from lakeloom.plans.land_files import land_files, land_object
 from lakeloom.plans.loading import load_target
 from lakeloom.plans.raw import landed_records, promote_to_raw
 from lakeloom.plans.run_log import empty_status, logged_stage, unfinished_loads
 from lakeloom.session import concurrently
 from lakeloom.settings import Entity, find_entity
+from lakeloom.sinks.files import Release
 from lakeloom.sinks.layers import write_landing
 from lakeloom.sources.database import JDBC_URLS, Database
 from lakeloom.sources.drop_folder import list_drop_folder

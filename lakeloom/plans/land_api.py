@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.errors import SettingsError
+from lakeloom.functions.arrays import computed_once
 from lakeloom.functions.casts import parse_time
 from lakeloom.functions.urls import without_query
 from lakeloom.lake import storage
@@ -19,22 +20,21 @@ from lakeloom.plans.run_log import logged_stage
 from lakeloom.session import checkpoint
 from lakeloom.settings import Entity
 from lakeloom.sinks.layers import write_json_chunks
-from lakeloom.sources.api import by_endpoint, page_facts, page_records, serves, settle_listings
+from lakeloom.sources.api import by_envelope, entity_name, page_facts, page_records, serves, settle_listings
 from lakeloom.sources.loads import scan_loads
 
 
 def _nested_records(responses: DataFrame, entities: Sequence[Entity]) -> DataFrame:
+    """One row per record, as the JSON text that it is, so that keys which no setting knows yet are kept too."""
     records = responses.select(
-        by_endpoint(entities, lambda entity: F.lit(entity.name)).alias("entity"),
+        entity_name(entities).alias("entity"),
         "load_id",
         "listing_id",
         "response_id",
         "url",
-        F.posexplode(by_endpoint(entities, lambda entity: page_records(entity.api))).alias("record_pos", "record"),
+        F.posexplode(by_envelope(entities, page_records)).alias("record_pos", "record"),
     )
-    # As a variant a record is written as the nested JSON it is, without its keys being known here.
-    nested = F.coalesce(F.try_parse_json("record"), F.col("record").cast("variant"))
-    return records.withColumns({"record_pos": F.col("record_pos") + 1, "record": nested})
+    return records.withColumn("record_pos", F.col("record_pos") + 1)
 
 
 def _write_records(lake: Lake, responses: DataFrame, entities: Sequence[Entity]) -> DataFrame:
@@ -49,9 +49,10 @@ def read_landed_records(lake: Lake, entity: Entity) -> DataFrame:
     """An entity's landed records, with ``record`` typed by its settings."""
     folder = lake.landed_records(entity.domain, entity.name)
     storage.make_folder(folder)
-    envelope = "listing_id bigint, response_id bigint, record_pos int, url string, load_id string"
-    landed = lake.spark.read.json(folder, f"{envelope}, record struct<{entity.api.record_schema}>")
-    return landed.withColumn("feed", without_query(F.col("url")))
+    schema = "listing_id bigint, response_id bigint, record_pos int, url string, record string, load_id string"
+    return lake.spark.read.json(folder, schema).withColumns(
+        {"record": F.from_json("record", entity.api.record_schema), "feed": without_query(F.col("url"))}
+    )
 
 
 def land_records(lake: Lake, entity: Entity, responses: DataFrame) -> DataFrame:
@@ -93,14 +94,14 @@ def land_history(lake: Lake, entity: Entity, responses: DataFrame, history: Hist
     """
     load_id = lake.run.load_id
     with logged_stage(lake, entity.domain, entity.name, "backfill", [load_id]) as counts:
-        moment = parse_time(F.try_variant_get("record", f"$.{time_key}", "string"))
         records = _nested_records(responses.where(serves(entity.need("api"))), [entity])
-        sliced = records.withColumn("slice_no", history.slice_of(moment)).where("slice_no IS NOT NULL")
-        folder = lake.landing(entity, load_id)
-        write_json_chunks(sliced.drop("entity").hint("rebalance", "slice_no"), folder, "slice_no")
-        landed = lake.spark.read.json(folder, f"record struct<{entity.api.record_schema}>, slice_no bigint")
+        dated = records.withColumn("moment", computed_once(F.get_json_object("record", f"$.{time_key}")))
+        dated = dated.withColumn("moment", computed_once(parse_time(F.col("moment"))))
+        sliced = dated.withColumn("slice_no", history.slice_of(F.col("moment"))).where("slice_no IS NOT NULL")
+        rows = sliced.drop("entity", "moment").hint("rebalance", "slice_no")
+        landed = write_json_chunks(rows, lake.landing(entity, load_id), "slice_no")
         counts[load_id] = landed.count()
-    return landed
+    return landed.withColumn("record", F.from_json("record", entity.api.record_schema))
 
 
 def account_for_slices(landed: DataFrame, history: HistoryRange, id_key: str) -> DataFrame:

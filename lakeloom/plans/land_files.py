@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import replace
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +15,10 @@ from lakeloom.operators.loads import count_load
 from lakeloom.plans.run_log import empty_status, logged_stage
 from lakeloom.session import small_frame
 from lakeloom.settings import Entity
-from lakeloom.sinks.files import copy_files
+from lakeloom.sinks.files import Release, copy_files, release_files
 from lakeloom.sinks.layers import write_load_partition
 from lakeloom.sources.drop_folder import data_files, marker_files, scan_ready_files, with_readiness
-from lakeloom.sources.files import intact, scan_files
-
-# Called in tasks with the path of each file that the lake no longer needs in the drop folder, possibly twice.
-Release = Callable[[str], None]
+from lakeloom.sources.files import scan_object_extract
 
 
 def sense_files(lake: Lake, entities: Sequence[Entity], drop: DataFrame, dates: Sequence[str]) -> DataFrame:
@@ -99,7 +95,7 @@ def land_files(
     stored = ledger.append_frame(receipts)
     if release:
         markers = join_lookup(marker_files(drop, *entities), ready.select("release_key"), ["release_key"], "left_semi")
-        ready.select("file_path").union(markers.select("file_path")).foreach(lambda row: release(row.file_path))
+        release_files(ready.select("file_path").union(markers.select("file_path")), release)
     return stored
 
 
@@ -109,13 +105,12 @@ def land_object(lake: Lake, entity: Entity, drop: DataFrame, load_id: str | None
         source = entity.need("crm_object")
         if (source.origin, source.destination) != ("crm", "lake"):
             raise SettingsError(f"{entity} goes from {source.origin} to {source.destination}, not from crm to lake")
-        fields = list(dict.fromkeys(name.lower() for name in (*source.fields, source.stamp_field)))
         files = data_files(drop, entity)
         if load_id:
             files = files.withColumn("load_id", F.lit(check_load_id(load_id)))
         counts.update(dict.fromkeys([load_id] if load_id else count_load(files), 0))
-        rows = intact(scan_files(files, replace(entity.files.format, allow_missing_columns=True), fields))
+        rows = scan_object_extract(files, entity.files.format, source)
         folder = lake.landed_records(entity.domain, entity.name)
-        stored = write_load_partition(rows.drop("file_path").hint("rebalance", "load_id"), folder, list(counts))
+        stored = write_load_partition(rows.hint("rebalance", "load_id"), folder, list(counts))
         counts.update(count_load(stored))
     return stored

@@ -31,7 +31,7 @@ from lakeloom.sources.loads import scan_loads
 def ledger_offset(lake: Lake, target: Target) -> str | None:
     """The newest load that the load ledger records as a success for this target."""
     is_its = (F.col("load_table_schema") == target.schema) & (F.col("load_table_name") == target.table)
-    return high_water_mark(lake.ledger("loads").read().where(is_its).where("load_status = 'success'"), "load_id", "string")
+    return high_water_mark(lake.ledger("loads").read().where(is_its).where("load_status = 'success'"), "load_id")
 
 
 def read_target(lake: Lake, target: Target) -> DataFrame:

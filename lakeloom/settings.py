@@ -90,13 +90,15 @@ class DatabaseSource:
     """A table or query of a source database, reached through the named connection.
 
     An integer or date ``split_column`` lets ``partitions`` tasks read at once. ``files`` is the number of
-    files landed.
+    files landed. ``look_back`` is SQL for an amount, such as ``INTERVAL 3 DAYS``, by which an incremental run starts
+    below its offset to catch rows that were committed late; the repeats that this brings need an upsert target.
     """
 
     connection: str
     table: str | None = None
     mode: str = "full"
     offset_column: str | None = None
+    look_back: str | None = None
     query: str | None = None
     split_column: str | None = None
     partitions: int = 8

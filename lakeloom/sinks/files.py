@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack
 
 import pyarrow as pa
@@ -13,6 +13,9 @@ from pyspark.sql.types import LongType, StringType, StructType
 from lakeloom.lake import storage
 from lakeloom.session import checkpoint
 
+# Called in tasks with the path of each file that the lake no longer needs in the drop folder, possibly twice.
+Release = Callable[[str], None]
+
 
 def _chunks(source: bytes | str) -> Iterator[bytes]:
     if isinstance(source, bytes):
@@ -36,6 +39,11 @@ def _write_to_all(chunks: Iterable[bytes], targets: Sequence[str]) -> tuple[int,
     return size, digest.hexdigest()
 
 
+def _spread(files: DataFrame, by: str) -> DataFrame:
+    # A list of addresses is tiny however much it points to, so Spark would leave it to a single task.
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, by)
+
+
 def copy_files(files: DataFrame) -> DataFrame:
     """Copy each file, now, to every URI in its ``targets``, reading it once and a piece at a time.
 
@@ -53,7 +61,18 @@ def copy_files(files: DataFrame) -> DataFrame:
             digests = pa.array([digest for _, digest in done], pa.string())
             yield batch.select(names).append_column("size_bytes", sizes).append_column("sha256", digests)
 
-    # A list of addresses is tiny however much it points to, so Spark would leave it to a single task.
-    spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism, "targets")
     receipt = StructType(kept.fields[:]).add("size_bytes", LongType()).add("sha256", StringType())
-    return checkpoint(spread.mapInArrow(copy_batches, receipt))
+    return checkpoint(_spread(files, "targets").mapInArrow(copy_batches, receipt))
+
+
+def release_files(files: DataFrame, release: Release) -> None:
+    """Tell the owner of a drop folder, now, that the lake has these files."""
+
+    def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path in batch["file_path"].to_pylist():
+                release(path)
+            yield batch
+
+    paths = _spread(files.select("file_path"), "file_path")
+    paths.mapInArrow(tell, paths.schema).write.format("noop").mode("overwrite").save()

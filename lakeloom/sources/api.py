@@ -21,18 +21,22 @@ from lakeloom.session import checkpoint
 from lakeloom.settings import ApiSource, Entity
 
 MAX_ATTEMPTS = 10
+# What the records of an endpoint that no entity names are landed as.
 UNASSIGNED = Entity("", "unassigned", "api", api=ApiSource(("*",), record_schema=""))
 
 _PAGES_PER_BLOCK = 1000
 
 
-def serves(api: ApiSource) -> Column:
-    """Whether a response comes from one of the source's endpoints."""
-    tests = (
+def _serves_sql(api: ApiSource) -> str:
+    return " OR ".join(
         f"startswith(endpoint, {sql_text(name[:-1])})" if name.endswith("*") else f"endpoint = {sql_text(name)}"
         for name in api.endpoints
     )
-    return F.expr(" OR ".join(tests))
+
+
+def serves(api: ApiSource) -> Column:
+    """Whether a response comes from one of the source's endpoints."""
+    return F.expr(_serves_sql(api))
 
 
 def page_records(api: ApiSource, record_type: str = "string") -> Column:
@@ -46,13 +50,25 @@ def stated_total(api: ApiSource) -> Column:
     return F.get_json_object("body", f"$.{api.total_path}")
 
 
-def by_endpoint(entities: Sequence[Entity], value: Callable[[Entity], Column]) -> Column:
-    """``value`` for the entity that a response belongs to. Unknown endpoints get the usual envelope."""
-    first, *others = (*entities, UNASSIGNED)
-    chosen = F.when(serves(first.api), value(first))
-    for entity in others:
-        chosen = chosen.when(serves(entity.api), value(entity))
-    return chosen
+def entity_setting(entities: Sequence[Entity], setting: Callable[[Entity], str]) -> Column:
+    """A setting of the first entity that names a response's endpoint."""
+    cases = (f"WHEN {_serves_sql(entity.api)} THEN {sql_text(setting(entity))}" for entity in (*entities, UNASSIGNED))
+    return F.expr(f"CASE {' '.join(cases)} END")
+
+
+def entity_name(entities: Sequence[Entity]) -> Column:
+    return entity_setting(entities, lambda entity: entity.name)
+
+
+def by_envelope(entities: Sequence[Entity], value: Callable[[ApiSource], Column]) -> Column:
+    """``value`` for the envelope of a response's entity. Entities that share an envelope share one expression."""
+
+    def envelope(entity: Entity) -> str:
+        return f"{entity.api.records_key} {entity.api.total_path}"
+
+    own = entity_setting(entities, envelope)
+    sources = {envelope(entity): entity.api for entity in (*entities, UNASSIGNED)}
+    return F.coalesce(*(F.when(own == name, value(api)) for name, api in sources.items()))
 
 
 def unwrap_envelope(responses: DataFrame, api: ApiSource, record_schema: str | None = None) -> DataFrame:
@@ -78,9 +94,9 @@ def page_facts(responses: DataFrame, entities: Sequence[Entity]) -> DataFrame:
         "listing_id",
         "load_id",
         "page_num",
-        by_endpoint(entities, lambda entity: F.lit(entity.name)).alias("entity"),
-        by_endpoint(entities, lambda entity: F.array_size(page_records(entity.api))).alias("records"),
-        by_endpoint(entities, lambda entity: stated_total(entity.api)).try_cast("bigint").alias("total"),
+        entity_name(entities).alias("entity"),
+        F.array_size(by_envelope(entities, lambda api: page_records(api, "struct<unread int>"))).alias("records"),
+        by_envelope(entities, stated_total).try_cast("bigint").alias("total"),
     )
 
 

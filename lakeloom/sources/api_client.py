@@ -19,10 +19,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakeloom.context import utc_now
+from lakeloom.errors import SettingsError
 from lakeloom.operators.shaping import union_feeds
 from lakeloom.session import checkpoint
 from lakeloom.settings import Entity
-from lakeloom.sources.api import MAX_ATTEMPTS, by_endpoint, page_facts, settle_listings
+from lakeloom.sources.api import MAX_ATTEMPTS, entity_setting, page_facts, settle_listings
 
 _RESPONSE_SCHEMA = """
     listing_id bigint, load_id string, endpoint string, url string, page_num int, http_status int,
@@ -59,6 +60,10 @@ class HttpTransport:
     sign: Callable[[urllib.request.Request], None] | None = None
     timeout_seconds: float = 60
 
+    def __post_init__(self) -> None:
+        if self.style not in ("query", "json", "text"):
+            raise SettingsError(f"A request style is query, json or text, not {self.style!r}")
+
     def build(self, page: PageRequest) -> urllib.request.Request:
         parameters = {**page.parameters, self.page_key: page.page_num}
         if self.style == "query":
@@ -127,7 +132,7 @@ def scan_paged_api(
     is fetched again when a later step fails.
     """
     listings = checkpoint(listings).withColumn(
-        "records_key", by_endpoint(entities, lambda entity: F.lit(entity.api.records_key))
+        "records_key", entity_setting(entities, lambda entity: entity.api.records_key)
     )
     needed = "coalesce(ceil(last_total / records_taken * pages_taken), 2 * pages_taken)"
     next_pages = f"sequence(pages_taken + 1, greatest(pages_taken + 1, least({needed}, {_GROWTH_PER_WAVE} * pages_taken)))"

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeloom.functions.arrays import computed_once
 from lakeloom.functions.text import empty_to_null
 from lakeloom.settings import FileFormat
 from lakeloom.sources.whole_files import FILE_KEYS, PROBLEM
@@ -29,7 +30,7 @@ def file_text(content: Column, encoding: str) -> Column:
             return pa.array([(data or b"").decode(encoding, "replace") for data in files.to_pylist()], pa.string())
 
         text = decode(content)
-    return F.ltrim(text, F.lit("﻿"))
+    return F.ltrim(text, F.lit("\N{BYTE ORDER MARK}"))
 
 
 def _literal(character: str) -> str:
@@ -96,22 +97,23 @@ def scan_csv(files: DataFrame, form: FileFormat, columns: Sequence[str], by_posi
         places = F.lit(list(range(len(columns))))
         misfit = F.lit(form.header) & (F.array_size(names) != len(columns))
     else:
-        places = F.array(*((F.array_position(names, name.lower()) - 1).cast("int") for name in columns))
-        misfit = F.lit(not form.allow_missing_columns) & F.array_contains(places, -1)
+        wanted = F.lit([name.lower() for name in columns])
+        places = F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
+        misfit = F.lit(not form.allow_missing_columns) & F.array_contains("_places", -1)
     complaint = F.concat(F.lit(f"Expected the columns {list(columns)}, found "), names.cast("string"))
 
-    records = F.col("_records")
-    body = F.slice(records, 1 + form.header, F.array_size(records))
+    records, problem = F.col("_records"), F.col(PROBLEM)
     located = (
         files.select(*FILE_KEYS, file_records(F.col("file_bytes"), form).alias("_records"), PROBLEM)
         .withColumn("_names", _names(records, form))
-        .select(*FILE_KEYS, "_records", places.alias("_places"), PROBLEM, F.when(misfit, complaint).alias("_misfit"))
-        .withColumn(PROBLEM, F.coalesce(PROBLEM, F.when(F.array_size(records) > 1, F.col("_misfit"))))
-    )
-    lines = F.when(F.col(PROBLEM).isNull(), body).otherwise(F.array(F.lit(None)))
-    split = located.select(*FILE_KEYS, PROBLEM, "_places", F.explode(lines).alias("_record")).withColumn(
-        "_fields", _split(F.col("_record"), form)
+        .withColumn("_places", places)
+        .withColumn(PROBLEM, F.coalesce(problem, F.when(misfit & (F.array_size(records) > 1), complaint)))
     )
+    body = F.when(problem.isNull(), F.slice(records, 1 + form.header, F.array_size(records))).otherwise(F.array())
+    complaints = F.when(problem.isNotNull(), F.array(problem)).otherwise(F.array())
+    split = located.select(
+        *FILE_KEYS, "_places", F.inline(F.arrays_zip(body.alias("_record"), complaints.alias(PROBLEM)))
+    ).withColumn("_fields", computed_once(_split(F.col("_record"), form)))
     picked = (F.expr(f"get(_fields, _places[{place}])") for place in range(len(columns)))
     values = (empty_to_null(_unquote(field, form)).alias(name) for field, name in zip(picked, columns))
     return split.select(*values, *FILE_KEYS, PROBLEM)

@@ -38,11 +38,12 @@ def list_drop_folder(spark: SparkSession, root: str, entities: Sequence[Entity])
                 found = storage.list_files(f"{root}/{folder}")
                 paths = pa.array([f"{folder}/{info.base_name}" for info in found], pa.string())
                 times = pa.array([info.mtime_ns // 1000 for info in found], pa.timestamp("us"))
-                yield pa.record_batch({"file_path": paths, "modified_at": times})
+                empty = pa.array([info.size == 0 for info in found], pa.bool_())
+                yield pa.record_batch({"file_path": paths, "modified_at": times, "is_empty": empty})
 
     folders = small_frame(spark, ({"folder": name} for name in set(map(source_folder, entities))), "folder string")
-    listing = checkpoint(folders.mapInArrow(list_folders, "file_path string, modified_at timestamp_ntz"))
-    return listing.withColumn("file_uri", F.concat(F.lit(f"{root}/"), "file_path"))
+    listing = folders.mapInArrow(list_folders, "file_path string, modified_at timestamp_ntz, is_empty boolean")
+    return checkpoint(listing).withColumn("file_uri", F.concat(F.lit(f"{root}/"), "file_path"))
 
 
 def _classify(drop: DataFrame, entities: Sequence[Entity], extension: str | None) -> DataFrame:
@@ -51,7 +52,7 @@ def _classify(drop: DataFrame, entities: Sequence[Entity], extension: str | None
         name = files.pattern.replace("{entity}", re.escape(entity.name)).replace("{date}", "(?<date>[0-9]{8})")
         ending = re.escape(extension or files.extension)
         pattern = sql_text(rf"\A(?<stem>{re.escape(source_folder(entity))}/(?:{name}))\.{ending}\z")
-        date, stem = (f"regexp_replace(file_path, {pattern}, '$' || '{{{group}}}')" for group in ("date", "stem"))
+        date, stem = (f"regexp_replace(file_path, {pattern}, {sql_text(group)})" for group in ("${date}", "${stem}"))
         release_key = {"none": "CAST(NULL AS string)", "own": stem, "any": f"{sql_text(str(entity))} || {date}"}
         return (
             f"WHEN file_path RLIKE {pattern} THEN named_struct('domain', {sql_text(entity.domain)}, "
@@ -87,6 +88,17 @@ def with_readiness(drop: DataFrame, *entities: Entity) -> DataFrame:
     return marked.withColumn("ready", F.expr("ready OR release_key IS NULL"))
 
 
+def stranded_files(drop: DataFrame, *entities: Entity) -> DataFrame:
+    """The files that landing would leave behind, with the ``cause``: unreleased, orphaned_marker or stray_name."""
+    names = drop.select("file_path", "modified_at")
+    files = with_readiness(names, *entities)
+    markers = match_existence(marker_files(names, *entities), data_files(names, *entities), ["release_key"], "used")
+    known = files.selectExpr("file_path", "IF(ready, '', 'unreleased') AS cause").union(
+        markers.selectExpr("file_path", "IF(used, '', 'orphaned_marker')")
+    )
+    return names.join(known, "file_path", "left").fillna("stray_name", "cause").where("cause != ''")
+
+
 def scan_ready_files(drop: DataFrame, *entities: Entity) -> DataFrame:
     """The data files that may be landed."""
     return with_readiness(drop, *entities).where("ready").drop("ready")

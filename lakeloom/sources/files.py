@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from lakeloom.functions.text import empty_to_null, quote_name
 from lakeloom.operators.lineage import derive_load_id
 from lakeloom.operators.shaping import rename_positional, require_columns
-from lakeloom.settings import FileFormat
+from lakeloom.settings import FileFormat, ObjectSource
 from lakeloom.sources.delimited import scan_csv
 from lakeloom.sources.documents import scan_json, scan_xml, scan_zip, text_schema
 from lakeloom.sources.whole_files import FILE_KEYS, PROBLEM
@@ -34,6 +35,12 @@ def intact(records: DataFrame) -> DataFrame:
     return records.where(F.isnull(PROBLEM)).drop(PROBLEM)
 
 
+def scan_object_extract(files: DataFrame, form: FileFormat, source: ObjectSource) -> DataFrame:
+    """A CRM extract's listed fields and modification stamp in lower case. A field that a file lacks is null."""
+    fields = list(dict.fromkeys(name.lower() for name in (*source.fields, source.stamp_field)))
+    return intact(scan_files(files, replace(form, allow_missing_columns=True), fields)).drop("file_path")
+
+
 def scan_folders(
     spark: SparkSession, folders: Sequence[str], form: FileFormat, columns: Sequence[str], by_position: bool = False
 ) -> DataFrame:

@@ -2,57 +2,73 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeloom.functions.times import epoch_millis
 from lakeloom.lake import storage
 from lakeloom.lake.layout import Lake
-from lakeloom.plans.land_files import Release, archive_path
+from lakeloom.operators.lineage import source_lineage
+from lakeloom.plans.land_files import archive_path
 from lakeloom.plans.raw import entity_records, readable_records, standardize
 from lakeloom.session import checkpoint, concurrently
 from lakeloom.settings import Entity
-from lakeloom.sinks.files import copy_files
+from lakeloom.sinks.files import Release, copy_files, release_files
 from lakeloom.sources.drop_folder import data_files, list_drop_folder, source_folder
+from lakeloom.sources.loads import read_stored
 from lakeloom.streaming.batches import WATCH_OPTIONS, append_batch, run_stream
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def _watch(lake: Lake, entity: Entity, root: str) -> DataFrame:
+    folder = source_folder(entity)
+    storage.make_folder(f"{root}/{folder}")
+    options = {**WATCH_OPTIONS, "recursiveFileLookup": "false", "pathGlobFilter": f"*.{entity.files.extension}"}
+    watched = lake.spark.readStream.load(f"{root}/{folder}", "binaryFile", _BINARY_FILE_SCHEMA, **options)
+    drop = watched.select(
+        source_lineage(F.col("path"), folder).alias("file_path"),
+        F.unix_millis("modificationTime").alias("modified_millis"),
+        F.col("content").alias("file_bytes"),
+    )
+    return data_files(drop, entity)
+
+
+def _archive(lake: Lake, files: DataFrame) -> DataFrame:
+    return copy_files(files.withColumn("targets", F.array(F.concat(F.lit(lake.path("")), archive_path()))))
+
+
 def stream_files(
-    lake: Lake, entity: Entity, root: str, targets: Sequence[str], release: Release | None = None, every: str | None = None
+    lake: Lake,
+    entity: Entity,
+    root: str,
+    targets: Sequence[str],
+    release: Release | None = None,
+    every: str | None = None,
 ) -> None:
-    """Archive each new data file of the entity under ``root``, and append its records to every target folder.
+    """Append the records of each new data file under ``root`` to every target folder, and archive the file.
 
-    Files need no marker. Once the stream has caught up, ``release`` gets the files that have been archived; a
-    batch that is replayed after a stop therefore still finds its files.
+    Files need no marker. ``release`` gets the archived files only once the stream has caught up, so a batch that is
+    replayed after a stop still finds them. A file that changed after it was taken is not released.
     """
-    folder = source_folder(entity)
-    storage.make_folder(f"{root}/{folder}")
-    watched = (
-        lake.spark.readStream.format("binaryFile")
-        .options(**{**WATCH_OPTIONS, "recursiveFileLookup": "false", "pathGlobFilter": f"*.{entity.files.extension}"})
-        .load(f"{root}/{folder}", schema=_BINARY_FILE_SCHEMA)
-    )
-    relative = F.regexp_extract("path", rf"/({re.escape(folder)}/[^/]*)\z", 1)
-    utc_time = F.expr("convert_timezone(current_timezone(), 'UTC', CAST(modificationTime AS timestamp_ntz))")
-    drop = watched.select(relative.alias("file_path"), utc_time.alias("modified_at"), F.col("content").alias("file_bytes"))
     receipts = lake.path("streamed_files", entity.domain, entity.name)
 
     def write(files: DataFrame, batch_id: int) -> None:
         with readable_records(lake, entity, standardize(entity, entity_records(entity, files))) as records:
             rows = checkpoint(records.hint("rebalance", "load_id"))
         concurrently(files.sparkSession, lambda target: append_batch(rows, batch_id, target), targets)
-        archived = copy_files(files.withColumn("targets", F.array(F.concat(F.lit(lake.path("")), archive_path()))))
-        archived.select("file_path", "modified_at").write.parquet(f"{receipts}/batch_id={batch_id}", mode="overwrite")
-
-    run_stream(lake, f"{entity}.files", data_files(drop, entity), write, every)
-    if release and storage.has_subfolders(receipts):
-        # Spark knows modification times to the millisecond. A file that changed after it was taken is kept.
-        taken = lake.spark.read.schema("file_path string, modified_at timestamp_ntz").parquet(receipts)
-        present = list_drop_folder(lake.spark, root, [entity])
-        unchanged = present["modified_at"] < taken["modified_at"] + F.expr("INTERVAL 1 MILLISECOND")
-        done = present.join(taken, (present["file_path"] == taken["file_path"]) & unchanged, "left_semi")
-        done.select("file_path").foreach(lambda row: release(row.file_path))
+        archived = _archive(lake, files).select("file_path", "modified_millis")
+        archived.write.parquet(f"{receipts}/batch_id={batch_id}", mode="overwrite")
+
+    run_stream(lake, f"{entity}.files", _watch(lake, entity, root), write, every)
+
+    present = data_files(list_drop_folder(lake.spark, root, [entity]), entity)
+    # Spark's file source passes over empty files without a row.
+    empty = _archive(lake, present.where("is_empty")).select("file_path")
+    if release:
+        taken = read_stored(lake.spark, receipts, "file_path string, modified_millis bigint")
+        stamped = present.withColumn("modified_millis", epoch_millis(F.col("modified_at")))
+        unchanged = stamped.join(taken, ["file_path", "modified_millis"], "left_semi")
+        release_files(unchanged.select("file_path").union(empty), release)
