@@ -112,13 +112,14 @@ def _ingest(arguments: argparse.Namespace) -> int:
         tables={name: spark.read.parquet(path) for name, path in (table.split("=", 1) for table in arguments.table)},
     )
     lake = _lake(spark, arguments, "ingest")
-    outcomes = {(run.domain, run.entity): run for run in ingest_all(lake, entities, connections, lake.run.load_id).collect()}
+    runs = ingest_all(lake, entities, connections, lake.run.load_id).collect()
+    outcomes = {(run.domain, run.entity): run for run in runs}
     for entity in entities:
         run = outcomes[entity.domain, entity.name]
         print(f"{entity}: {run.run_status}, {run.row_count} rows {run.error or ''}".rstrip())
         if arguments.to_model and run.run_status != "failed":
             carry_to_model(lake, entity)
-    return int(any(run.run_status == "failed" for run in outcomes.values()))
+    return int(any(run.run_status == "failed" for run in runs))
 
 
 def main(argv: Sequence[str] | None = None) -> int:

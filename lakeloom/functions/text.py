@@ -1,4 +1,4 @@
-"""Text: names and literals for SQL, blank values, codes and JSON."""
+"""Text: names and literals for SQL, blank values and codes."""
 
 from __future__ import annotations
 
@@ -41,12 +41,3 @@ def strip_white_space(text: Column) -> Column:
 def normalize_codes(code: Column) -> Column:
     """A string of digits without its leading zeros, however long it is. Other text stays as it is."""
     return F.when(code.startswith("0"), F.regexp_replace(code, r"\A0+(?=[0-9]+\z)", "")).otherwise(code)
-
-
-def is_complete_json(text: Column) -> Column:
-    """Whether the text is exactly one JSON value.
-
-    ``from_json`` salvages the beginning of a cut-off document and ignores what follows a complete one. Put in
-    an array before a second element, only a single complete value gives an array of two.
-    """
-    return F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))).eqNullSafe(2)

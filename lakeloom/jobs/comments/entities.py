@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from lakeloom.settings import ColumnMapping, Entity, Ordering, Rule, Target
 
 COMMENTS = Entity(
@@ -17,6 +19,9 @@ COMMENTS = Entity(
     target=Target("model", "comments"),
 )
 
+# For a source that resends everything with each load.
+RESENT_COMMENTS = replace(COMMENTS, target=replace(COMMENTS.target, latest_only=True, cleanup="true"))
+
 # The stricter rules of the data-quality audit.
 AUDITED_COMMENTS = Entity(
     "academy",

@@ -9,11 +9,11 @@ from lakeloom.jobs.comments import entities
 from lakeloom.jobs.datasets import SCHEMAS, job_lake, read_table
 from lakeloom.lake.layout import Lake
 from lakeloom.operators.lineage import colliding_keys, hash_key
-from lakeloom.operators.loads import last_success_offset
+from lakeloom.operators.loads import describe_loads, last_success_offset
 from lakeloom.operators.quality import profile_widths, score_rules
 from lakeloom.operators.ranking import latest_per_key, sort_keys
 from lakeloom.plans.enriched import promote_to_enriched
-from lakeloom.plans.loading import load_target, read_target
+from lakeloom.plans.loading import load_target, read_target, rerun_load
 from lakeloom.sources.loads import read_stored
 from lakeloom.streaming.batches import watch_parquet
 from lakeloom.streaming.loads import stream_loads
@@ -27,14 +27,16 @@ def _comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_loads(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Enrich every load, and return the keys and system columns of the rows that were valid."""
-    enriched = promote_to_enriched(lake or job_lake(spark, "enrich"), entities.COMMENTS, _comments(spark, data_dir)).enriched
-    return enriched.select("id", "content_id", "load_id", *(name for name in enriched.columns if name.startswith("sys_")))
+    lake = lake or job_lake(spark, "enrich")
+    enriched, _ = promote_to_enriched(lake, entities.COMMENTS, _comments(spark, data_dir))
+    return enriched.select("id", "content_id", "load_id", enriched.colRegex("`sys_.*`"))
 
 
 def quarantine_invalid_rows(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Audit every load, and return the quarantined rows with all the rules that each broke."""
-    outcome = promote_to_enriched(lake or job_lake(spark, "audit"), entities.AUDITED_COMMENTS, _comments(spark, data_dir))
-    return outcome.quarantined.select(
+    lake = lake or job_lake(spark, "audit")
+    _, quarantined = promote_to_enriched(lake, entities.AUDITED_COMMENTS, _comments(spark, data_dir))
+    return quarantined.select(
         "id", "user_id", "likes", "review_status", "created_at", "updated_at", "load_id", "failed_rules"
     )
 
@@ -60,6 +62,24 @@ def upsert_typed_model(spark: SparkSession, data_dir: str, lake: Lake | None = N
     return read_target(lake, entities.TYPED_COMMENTS.target)
 
 
+def append_comments(lake: Lake, comments: DataFrame) -> DataFrame:
+    """Append the pending loads to the comment table, and describe its loads, saying which were ``appended``."""
+    appended = list(load_target(lake, entities.COMMENTS, comments))
+    loads = describe_loads(read_target(lake, entities.COMMENTS.target), "id")
+    return loads.withColumn("appended", F.col("load_id").isin(appended))
+
+
+def replace_comments(lake: Lake, comments: DataFrame) -> DataFrame:
+    """Replace the comment table with only the newest pending load, and return it."""
+    load_target(lake, entities.RESENT_COMMENTS, comments)
+    return read_target(lake, entities.RESENT_COMMENTS.target)
+
+
+def repair_comment_load(lake: Lake, load_id: str) -> None:
+    """Rid one raw load of rows without an id and of exact repeats."""
+    rerun_load(lake.spark, lake.raw(entities.COMMENTS), load_id, lambda rows: rows.dropna(subset="id").distinct())
+
+
 def stream_comment_loads(lake: Lake, folder: str, every: str | None = None) -> DataFrame:
     """Carry the loads that arrive in a folder into the table of streamed comments, and return that table."""
     schema, target = SCHEMAS["comment_loads"], lake.path("current", entities.STREAMED_COMMENTS.name)

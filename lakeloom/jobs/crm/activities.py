@@ -46,7 +46,8 @@ def _labelled_choices(field: Column) -> Column:
         return with_value(find_option(candidates, key, ACTIVITY_FIELDS), describe)
 
     def choice(key: Column) -> Column:
-        return F.struct(key.alias("key"), F.coalesce(label(key, options, 1), label(key, sub_options, 2)).alias("option"))
+        option = F.coalesce(label(key, options, 1), label(key, sub_options, 2))
+        return F.struct(key.alias("key"), option.alias("option"))
 
     keys = F.when(field["content_type"].isin(*CHOICE_TYPES), chosen_keys(field["content"]))
     return F.transform(F.transform(keys, normalize_codes), choice)
@@ -61,7 +62,8 @@ def decode_custom_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         read_newest(spark, data_dir, "biz_records", codes.alias("codes"), choices.alias("fields"))
         .selectExpr("record_id", "codes", "posexplode(fields) AS (field_at, choices)")
-        .selectExpr("record_id", "field_at", "codes[field_at] AS field_code", "posexplode(choices) AS (choice_at, choice)")
+        .withColumn("field_code", F.expr("codes[field_at]"))
+        .selectExpr("record_id", "field_at", "field_code", "posexplode(choices) AS (choice_at, choice)")
         .selectExpr(
             "record_id",
             "field_at + 1 AS field_pos",
@@ -78,16 +80,17 @@ def late_record_versions(spark: SparkSession, data_dir: str, days_before: int =
 
     ``covered_share`` is the share of a template's versions that a window of that many days would catch.
     """
-    versions = read_table(spark, data_dir, "biz_records").select("record_id", "update_time", "create_time", "template_name")
     days_late = F.greatest(F.date_diff("update_time", "create_time"), F.lit(0))
     template = Window.partitionBy("template_name")
+    covered = F.sum("versions").over(template.orderBy("days_late")) / F.sum("versions").over(template)
     return (
-        versions.dropna(subset="create_time")
+        read_table(spark, data_dir, "biz_records")
+        .select("record_id", "update_time", "create_time", "template_name")
+        .dropna(subset="create_time")
         .distinct()
         .groupBy("template_name", days_late.alias("days_late"))
         .agg(F.count("*").alias("versions"))
-        .withColumn("caught", F.col("days_late") <= days_before)
-        .withColumn("covered_share", F.sum("versions").over(template.orderBy("days_late")) / F.sum("versions").over(template))
+        .withColumns({"caught": F.col("days_late") <= days_before, "covered_share": covered})
     )
 
 

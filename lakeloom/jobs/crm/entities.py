@@ -64,7 +64,8 @@ def _entity(name: str, custom_list: CustomList, columns: str, as_json: Collectio
         for column in names
         if (found := re.search(r"_([0-9]+)(_label)?$", column))
     )
-    return Entity("crm", name, "api", flat=FlatSpec(names, custom_list=custom_list, custom_fields=custom_fields, **spec))
+    flat = FlatSpec(names, custom_list=custom_list, custom_fields=custom_fields, **spec)
+    return Entity("crm", name, "api", flat=flat)
 
 
 HOSPITALS = _entity(

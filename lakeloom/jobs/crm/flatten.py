@@ -24,6 +24,7 @@ from lakeloom.lake.layout import Lake
 from lakeloom.operators.flatten import fill_sentinels
 from lakeloom.operators.lookups import lookup_code, lookup_hierarchy, lookup_range
 from lakeloom.plans.land_api import land_flat
+from lakeloom.session import spread
 
 
 def activity_field(number: int) -> Column:
@@ -42,7 +43,7 @@ def standing() -> Column:
 
 
 def _activities(spark: SparkSession, data_dir: str, template: str) -> DataFrame:
-    return read_table(spark, data_dir, "biz_records").where(F.col("template_name") == template)
+    return spread(read_table(spark, data_dir, "biz_records").where(F.col("template_name") == template))
 
 
 def flatten_corps(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -58,7 +59,7 @@ def flatten_corps(spark: SparkSession, data_dir: str, lake: Lake | None = None)
             }
         )
 
-    records = read_table(spark, data_dir, "crm_corps")
+    records = spread(read_table(spark, data_dir, "crm_corps"))
     return land_flat(lake or job_lake(spark, "flatten"), entities.HOSPITALS, records, describe)
 
 
@@ -75,7 +76,7 @@ def flatten_contacts(spark: SparkSession, data_dir: str, lake: Lake | None = Non
             }
         )
 
-    records = read_table(spark, data_dir, "crm_contacts")
+    records = spread(read_table(spark, data_dir, "crm_contacts"))
     return land_flat(lake or job_lake(spark, "flatten"), entities.CONTACTS, records, describe)
 
 

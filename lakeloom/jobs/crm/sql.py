@@ -5,7 +5,17 @@ from __future__ import annotations
 import re
 
 from lakeloom.jobs.crm.entities import INDUSTRIES
-from lakeloom.jobs.sql_parts import bare_key, copied, flat_text, items_of, joined, keys_of, last_field, newest, values_of
+from lakeloom.jobs.sql_parts import (
+    bare_key,
+    copied,
+    flat_text,
+    items_of,
+    joined,
+    keys_of,
+    last_field,
+    newest,
+    values_of,
+)
 
 
 def _with_fields(table: str, fields: str, numbers: str) -> str:

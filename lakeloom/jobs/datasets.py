@@ -75,7 +75,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_newest(spark: SparkSession, data_dir: str, name: str, *columns: Column | str) -> DataFrame:
     """The key and these columns of each CRM record's newest version. They are computed before the shuffle."""
     key = RECORD_KEYS[name]
-    return newest_versions(read_table(spark, data_dir, name).select(key, "update_time", *columns), key).drop("update_time")
+    versions = read_table(spark, data_dir, name).select(key, "update_time", *columns)
+    return newest_versions(versions, key).drop("update_time")
 
 
 def job_lake(spark: SparkSession, job_name: str, clock: datetime = QUARTER_CLOSE) -> Lake:

@@ -128,7 +128,8 @@ FOLLOWED_CUSTOMERS = Entity(
         total_path="total",
     ),
     flat=_layout(
-        {"user_id": "record.externalUserId", "type_num": "record.type"}, f"{' '.join(FOLLOWER_FIELDS)} stated_total feed"
+        {"user_id": "record.externalUserId", "type_num": "record.type"},
+        f"{' '.join(FOLLOWER_FIELDS)} stated_total feed",
     ),
 )
 

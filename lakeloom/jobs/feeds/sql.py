@@ -23,7 +23,8 @@ _RECORDING = recording_of(
 )
 
 FLAT_CALL_CENTER_SQL = f"""
-SELECT response_id, record_pos, {_keys("id callId category customerNumber beginAt endAt agentName talkTime callResult")},
+SELECT response_id, record_pos,
+       {_keys("id callId category customerNumber beginAt endAt agentName talkTime callResult")},
        {_keys("id name employeeId number", "record->'agentInfo'", "agentinfo_")},
        {_keys("Number Province City Operator", "record->'phoneInfo'", "phoneinfo_")},
        {flat_text(rep_id="rep_id", recording="'recording/' || " + _RECORDING)}, '3' AS feed_type
@@ -87,9 +88,17 @@ def _plain_feed(entity: str, feed_type: str, **keys: str) -> str:
 FLAT_PLAIN_FEEDS_SQL = " UNION ALL ".join(
     [
         _plain_feed(
-            "sms", "'2'", source_id="id", event_time="createTime", title="textContent", rep_id="repId", rep_name="creator"
+            "sms",
+            "'2'",
+            source_id="id",
+            event_time="createTime",
+            title="textContent",
+            rep_id="repId",
+            rep_name="creator",
+        ),
+        _plain_feed(
+            "course", "NULL", source_id="submitId", event_time="createdAt", title="courseTitle", score="answerScore"
         ),
-        _plain_feed("course", "NULL", source_id="submitId", event_time="createdAt", title="courseTitle", score="answerScore"),
         _plain_feed("assignment", "NULL", event_time="beginTime", rep_id="repId", rep_name="repName"),
     ]
 )
@@ -133,7 +142,8 @@ _MANIFEST_NAME = recording_of(
 
 RECORDING_MANIFEST_SQL = f"""
 SELECT response_id, record_pos, record->>'talkRecord' AS url,
-       format('crm/calls/{{}}/{{}}/{{}}/', year(started), month(started), day(started)) || {_MANIFEST_NAME} AS storage_key
+       format('crm/calls/{{}}/{{}}/{{}}/', year(started), month(started), day(started))
+           || {_MANIFEST_NAME} AS storage_key
 FROM (SELECT *, coalesce({time_of("record->>'beginAt'")}, TIMESTAMP '1900-01-01') AS started FROM {_CALLS})
 WHERE (record->>'talkRecord') <> ''
 """

@@ -56,7 +56,7 @@ MEMBER = _dropped(
 HOSPITAL = _dropped(
     "hospital",
     files=FileSource(
-        "xlsx", FileFormat("xlsx", sheet="list", skip_rows=1, cell_types={"E": "integer"}, skip_damaged=True)
+        "xlsx", FileFormat("xlsx", sheet="list", skip_rows=1, cell_types={"E": "number"}, skip_damaged=True)
     ),
     source_columns=("A", "B", "D", "E"),
     standard_columns=("hospital", "hospital_code", "hospital_label", "beds"),
@@ -64,14 +64,14 @@ HOSPITAL = _dropped(
 
 ACADEMY = _dropped(
     "academy",
-    files=FileSource("zip", FileFormat(member_pattern=r"log_[0-9]+\.csv", skip_damaged=True)),
+    files=FileSource("zip", FileFormat(member_pattern=r"log_[0-9]+\.csv", check_header=False, skip_damaged=True)),
     standard_columns=("union_id", "title", "read_at", "read_seconds"),
 )
 
 ACCOUNT = _dropped(
     "account",
     source_system="crm",
-    files=FileSource("csv", FileFormat(allow_missing_columns=True)),
+    files=FileSource("csv", FileFormat(check_header=False)),
     crm_object=ObjectSource(("Id", "Name", "Phone", "OwnerId", "IsDeleted")),
 )
 

@@ -18,13 +18,13 @@ from lakeloom.plans.ingest import carry_to_model
 from lakeloom.plans.land_files import land_files, land_object, sense_files
 from lakeloom.plans.loading import read_target
 from lakeloom.plans.raw import entity_records, promote_files, standardize, store_drifting_loads
-from lakeloom.session import checkpoint, small_frame
+from lakeloom.session import materialize, small_frame
 from lakeloom.settings import Entity
 from lakeloom.sinks.tables import reload_on_drift
 from lakeloom.sources.delimited import count_records
 from lakeloom.sources.documents import text_schema
 from lakeloom.sources.drop_folder import data_files, stranded_files
-from lakeloom.sources.files import intact
+from lakeloom.sources.files import readable
 from lakeloom.sources.loads import scan_parquet_merged
 from lakeloom.sources.whole_files import PROBLEM
 
@@ -38,7 +38,8 @@ def entity_files(spark: SparkSession, data_dir: str, entity: Entity) -> DataFram
 
 def entity_rows(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     """The records of an entity's intact data files under their standard names, with ``file_path`` and ``load_id``."""
-    return intact(standardize(entity, entity_records(entity, entity_files(spark, data_dir, entity))))
+    records = entity_records(entity, entity_files(spark, data_dir, entity))
+    return readable(standardize(entity, records), entity.files.format)
 
 
 def sense_inbound_files(spark: SparkSession, data_dir: str, lake: Lake | None = None, days: int = 7) -> DataFrame:
@@ -99,7 +100,7 @@ def raw_from_workbooks(spark: SparkSession, data_dir: str, lake: Lake | None = N
 
 
 def raw_from_archives(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Promote the reading logs in the academy's zip archives to the raw layer. Damaged ones are reported and skipped."""
+    """Promote the academy's zipped reading logs to the raw layer. Damaged ones are reported and skipped."""
     return _promote(spark, data_dir, lake, entities.ACADEMY)
 
 
@@ -139,7 +140,7 @@ def summarize_csv_loads(spark: SparkSession, data_dir: str, lake: Lake | None =
         )
         for entity in (entities.FLOW, entities.ACCOUNT, entities.OPPORTUNITY)
     )
-    summaries = summarize_loads(checkpoint(sizes))
+    summaries = summarize_loads(materialize(sizes))
     times = {"started_at": time_literal(started), "ended_at": time_literal(utc_now())}
     return lake.ledger("load_summaries").append_frame(summaries.withColumns(times)).drop(*times)
 
@@ -147,6 +148,8 @@ def summarize_csv_loads(spark: SparkSession, data_dir: str, lake: Lake | None =
 def files_to_model(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Carry the released sales flow files through all layers into their typed table. A rerun resumes."""
     lake = lake or job_lake(spark, "load_flows")
-    land_files(lake, [entities.FLOW], read_table(spark, data_dir, "inbound_files"))
+    drop = read_table(spark, data_dir, "inbound_files")
+    sense_files(lake, [entities.FLOW], drop)
+    land_files(lake, [entities.FLOW], drop)
     carry_to_model(lake, entities.FLOW)
     return read_target(lake, entities.FLOW.target)

@@ -17,7 +17,7 @@ from lakeloom.functions.times import time_literal
 from lakeloom.jobs.crm.entities import CONTACT_FIELDS, STANDING_FLAGS, field_code
 from lakeloom.jobs.crm.flatten import standing
 from lakeloom.jobs.datasets import read_newest
-from lakeloom.session import checkpoint
+from lakeloom.session import materialize
 
 # Post, department and type of care. The standing itself is never an input.
 TRAIT_FIELDS = (24939, 24940, 24941)
@@ -43,11 +43,10 @@ def score_potential_contacts(
     """Train on the rated contacts added before a date, and give every other contact a score from 0 to 1."""
     ticked = F.col("standing")
     label = F.when(blank_to_null(ticked).isNotNull(), choice_flags(ticked, STANDING_FLAGS)["is_potential"] == "Y")
-    contacts = checkpoint(
-        read_newest(spark, data_dir, "crm_contacts", "add_time", standing().alias("standing"), _traits().alias("traits"))
-        .withColumn("is_potential", label)
-        .withColumn("trains", (F.isnotnull("is_potential") & (F.col("add_time") < time_literal(added_before))).eqNullSafe(True))
-    )
+    trains = F.isnotnull("is_potential") & (F.col("add_time") < time_literal(added_before))
+    facts = ("add_time", standing().alias("standing"), _traits().alias("traits"))
+    rated = read_newest(spark, data_dir, "crm_contacts", *facts).withColumn("is_potential", label)
+    contacts = materialize(rated.withColumn("trains", trains.eqNullSafe(True)))
     encoded = HashingTF(inputCol="traits", outputCol="features", numFeatures=1 << 12, binary=True).transform(contacts)
     training = encoded.where("trains").withColumn("label", F.col("is_potential").cast("double"))
     others = encoded.where("NOT trains")

@@ -7,7 +7,8 @@ from lakeloom.jobs.sql_parts import BLANKS, api_records, last_field, newest, tim
 _RECORDS, _CONTACTS, _HOSPITALS = newest("biz_records"), newest("crm_contacts"), newest("crm_corps")
 _TOUCHES = f"(SELECT * FROM {_RECORDS} WHERE template_name IN ('visit', 'call', 'meeting'))"
 _PLACED_HOSPITALS = f"""(
-    SELECT corp_id, corp_name, area_label AS province FROM {_HOSPITALS} LEFT JOIN area_tree ON area_code = corp_city[1])"""
+    SELECT corp_id, corp_name, area_label AS province
+    FROM {_HOSPITALS} LEFT JOIN area_tree ON area_code = corp_city[1])"""
 _KINDS = ", ".join(f"count(*) FILTER (template_name = '{kind}') AS {kind}s" for kind in ("visit", "call", "meeting"))
 
 CONTACT_PROFILES_SQL = f"""
@@ -117,7 +118,8 @@ _OPPORTUNITY_GROUPS = ", ".join(
 
 OPPORTUNITY_POINTS_SQL = rf"""
 WITH kept AS (
-    SELECT record, try_cast(regexp_extract(record->>'preSaleAmount', '^\d{{1,12}}(\.\d\d?)?$') AS decimal(18,2)) AS amount
+    SELECT record,
+           try_cast(regexp_extract(record->>'preSaleAmount', '^\d{{1,12}}(\.\d\d?)?$') AS decimal(18,2)) AS amount
     FROM {api_records("/opportunity/list")} WHERE (record->>'id') IS NOT NULL
     QUALIFY 1 = row_number() OVER (PARTITION BY record->>'id' ORDER BY load_id DESC, response_id DESC, record_pos DESC)
 )

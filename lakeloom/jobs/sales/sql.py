@@ -4,15 +4,16 @@ from __future__ import annotations
 
 _SAME_TRIPLE = "e.year_month = p.year_month AND e.client_code = p.client_code AND e.product_code = p.product_code"
 _EVIDENCE = f"e.sales_year = 2024 AND {_SAME_TRIPLE}"
-_HAS_TRANSFER = f"EXISTS (FROM sales_transfers e WHERE {_EVIDENCE} AND e.source_system = 'current' AND e.market_code <> 5)"
+_HAS_TRANSFER = f"""EXISTS (
+    FROM sales_transfers e WHERE {_EVIDENCE} AND e.source_system = 'current' AND e.market_code <> 5)"""
 _HAS_FLOW = f"EXISTS (FROM market_flows e WHERE {_EVIDENCE})"
 
 _PAIRS = """
     SELECT year_month, c.sales_year, market_code, c.brand_code, product_code, c.final_client_code, client_code,
            territory_type_name, territory_code, c.sales_qty AS cur_qty, c.all_sales_qty AS all_qty,
            l.sales_qty AS old_qty, abs(c.sales_qty::decimal(19,4) - l.sales_qty)::decimal(19,4) AS qty_diff
-    FROM published_sales c
-    JOIN published_sales l USING (year_month, market_code, product_code, client_code, territory_type_name, territory_code)
+    FROM published_sales c JOIN published_sales l
+    USING (year_month, market_code, product_code, client_code, territory_type_name, territory_code)
     WHERE c.source_system = 'current' AND l.source_system = 'legacy'"""
 
 RECONCILE_SALES_SQL = f"""

@@ -37,6 +37,11 @@ def exists(uri: str) -> bool:
     return system.get_file_info(path).type != fs.FileType.NotFound
 
 
+def size(uri: str) -> int:
+    system, path = _resolve(uri)
+    return system.get_file_info(path).size or 0
+
+
 def make_folder(uri: str) -> None:
     system, path = _resolve(uri)
     system.create_dir(path)
@@ -68,6 +73,8 @@ def read_chunks(uri: str) -> Iterator[bytes]:
 @contextmanager
 def create(uri: str) -> Iterator[pa.NativeFile]:
     """Write a file under a hidden name, and give it its own when the block ends without an error."""
+    if ".." in uri.split("/"):
+        raise ValueError(f"Refusing to write to {uri}, which leaves its folder")
     system, path = _resolve(uri)
     folder = posixpath.dirname(path)
     system.create_dir(folder)

@@ -14,6 +14,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lakeloom.context import utc_now
 from lakeloom.errors import SettingsError
 from lakeloom.functions.text import quote_name, sql_text
 from lakeloom.lake import storage
@@ -29,6 +30,7 @@ class TableState:
     declared_columns: str
     by_load: bool
     last_load: str | None = None
+    written_at: str | None = None
 
     def advanced(self, slot: str, load_id: str | None, declared_columns: str | None) -> TableState:
         newest = max(filter(None, [self.last_load, load_id]), default=None)
@@ -121,7 +123,8 @@ class Table:
 
     def _commit(self, state: TableState) -> None:
         before = self.state()
-        storage.write_text(f"{self.folder}/_table.json", json.dumps(asdict(state)))
+        stamped = replace(state, written_at=utc_now().isoformat())
+        storage.write_text(f"{self.folder}/_table.json", json.dumps(asdict(stamped)))
         known = before is not None and self.spark.catalog.tableExists(self._sql_name)
         unchanged = known and (before.declared_columns, before.by_load) == (state.declared_columns, state.by_load)
         if unchanged and not state.by_load:

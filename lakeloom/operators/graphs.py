@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.operators.joins import join_lookup
-from lakeloom.session import checkpoint
+from lakeloom.session import materialize
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -29,14 +29,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     neighbours, and keeps only the links that still join different places, so the graph shrinks by a constant
     share per pass (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
-    edges = checkpoint(_both_ways(links))
+    edges = materialize(_both_ways(links))
     passes: list[DataFrame] = []
     while not passes or not edges.isEmpty():
         first = F.least(F.min(_priority("other", len(passes))), _priority("node", len(passes)))
-        moves = checkpoint(edges.groupBy("node").agg(first["id"].alias("component")))
+        moves = materialize(edges.groupBy("node").agg(first["id"].alias("component")))
         moved = join_lookup(edges, moves, ["node"]).select(F.col("component").alias("start"), "other").distinct()
         moved = join_lookup(moved, moves.toDF("other", "end"), ["other"]).select("start", "end")
-        edges = checkpoint(_both_ways(moved))
+        edges = materialize(_both_ways(moved))
         passes.append(moves)
 
     components = passes.pop()
@@ -58,7 +58,7 @@ def group_by_shared_values(members: DataFrame, values: DataFrame, group: str, si
     held = values.distinct()
     hubs = held.groupBy(*value_columns).agg(F.min(member).alias("_hub"), F.count("*").alias("_holders"))
     links = join_lookup(held, hubs.where("_holders > 1"), value_columns, "inner").select(member, "_hub")
-    components = checkpoint(connected_components(links)).toDF(member, "_component")
+    components = materialize(connected_components(links)).toDF(member, "_component")
     groups = components.groupBy("_component").agg(F.min(member).alias(group), F.count("*").alias(size))
     linked = join_lookup(components, groups, ["_component"]).drop("_component")
     return members.join(linked, member, "left").select(
@@ -72,7 +72,7 @@ def shortest_chains(links: DataFrame) -> DataFrame:
     Circles are allowed. Each pass extends the longest chains known by all known ones, doubling the length covered.
     """
     names = links.columns
-    known = checkpoint(links.toDF("start", "end").where("start != end").distinct().withColumn("depth", F.lit(1)))
+    known = materialize(links.toDF("start", "end").where("start != end").distinct().withColumn("depth", F.lit(1)))
     covered = 1
     while not (longest := known.where(F.col("depth") == covered)).isEmpty():
         longer = (
@@ -81,6 +81,6 @@ def shortest_chains(links: DataFrame) -> DataFrame:
             .where("start != end")
             .select("start", "end", F.col("depth") + covered)
         )
-        known = checkpoint(known.union(longer).groupBy("start", "end").agg(F.min("depth").alias("depth")))
+        known = materialize(known.union(longer).groupBy("start", "end").agg(F.min("depth").alias("depth")))
         covered *= 2
     return known.toDF(*names, "depth")

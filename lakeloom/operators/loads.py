@@ -20,6 +20,11 @@ def count_load(rows: DataFrame) -> dict[str, int]:
     return dict(sorted(rows.groupBy("load_id").count().collect()))
 
 
+def describe_loads(rows: DataFrame, key: str) -> DataFrame:
+    """Each load's ``row_count`` and its number of distinct non-null keys."""
+    return rows.groupBy("load_id").agg(F.count("*").alias("row_count"), F.count_distinct(key).alias(f"{key}_count"))
+
+
 def high_water_mark(rows: DataFrame, column: str, data_type: str = "string", at_least: str | None = None) -> str | None:
     """The greatest of a column's values and ``at_least``, compared as ``data_type`` and returned as text."""
     greatest = F.greatest(F.max(F.col(quote_name(column)).cast(data_type)), F.lit(at_least).cast(data_type))

@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 from lakeloom.operators.joins import join_lookup, without_match
 
 
-def upsert_by_key(target: DataFrame, staged: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The target without the staged keys, plus all staged rows. Staged repeats and null keys survive."""
-    return without_match(target, staged, keys).unionByName(staged)
+def upsert_by_key(
+    target: DataFrame, staged: DataFrame, keys: Sequence[str], staged_keys: DataFrame | None = None
+) -> DataFrame:
+    """The target without the staged keys, plus all staged rows. Staged repeats and null keys survive.
+
+    ``staged_keys`` may name a frame with the same keys that is cheaper to compute a second time.
+    """
+    return without_match(target, staged if staged_keys is None else staged_keys, keys).unionByName(staged)
 
 
 def last_load_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

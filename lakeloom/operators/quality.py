@@ -57,8 +57,8 @@ def check_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
             counts = rows.dropna(subset=keys).groupBy(*keys).agg(F.count("*").alias("_copies"))
             repeated = counts.where("_copies > 1").withColumnRenamed("_copies", f"_copies_{rule.name}")
             checked = join_lookup(checked, repeated, keys)
-    broken = [F.when(~_holds(rule).eqNullSafe(True), rule.name) for rule in rules]
-    return checked.select(*map(quote_name, rows.columns), computed_once(F.concat_ws(",", *broken)).alias("failed_rules"))
+    broken = F.concat_ws(",", *(F.when(~_holds(rule).eqNullSafe(True), rule.name) for rule in rules))
+    return checked.select(*map(quote_name, rows.columns), computed_once(broken).alias("failed_rules"))
 
 
 def quality_split(rows: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFrame]:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.functions.casts import cast_model_text
 from lakeloom.operators.joins import join_lookup
-from lakeloom.session import checkpoint
+from lakeloom.session import materialize, small_frame
 from lakeloom.settings import Ordering
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -80,11 +81,16 @@ def sort_rows(rows: DataFrame, orderings: Sequence[Ordering], rank: str) -> Data
     names = [ordering.column for ordering in orderings]
     order = sort_keys(orderings)
     # As a struct the sort key can be joined on even where its parts are null.
-    rows = checkpoint(rows).withColumn("_sort_key", F.struct(*names))
+    rows = materialize(rows).withColumn("_sort_key", F.struct(*names))
     ties = rows.groupBy(*names).agg(F.count("*").alias("_ties"))
     # Range bounds are sampled, so the ranges are stored before two branches of the plan rely on them.
-    ranges = checkpoint(ties.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    ranks = running_totals(ranges, [], "_range", order, {"_through": "_ties"}).select(
-        F.struct(*names).alias("_sort_key"), (F.col("_through") - F.col("_ties") + 1).alias(rank)
+    ranges = materialize(ties.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    sizes = dict(sorted(ranges.groupBy("_range").sum("_ties").collect()))
+    rows_before = accumulate(sizes.values(), initial=0)
+    starts = [{"_range": number, "_before": before} for number, before in zip(sizes, rows_before)]
+    in_range = F.sum("_ties").over(Window.partitionBy("_range").orderBy(*order)) - F.col("_ties")
+    ranks = ranges.join(small_frame(rows.sparkSession, starts, "_range int, _before bigint"), "_range").select(
+        F.struct(*names).alias("_sort_key"), (F.col("_before") + in_range + 1).alias(rank)
     )
-    return join_lookup(rows, ranks, ["_sort_key"]).drop("_sort_key").orderBy(rank, F.xxhash64(*rows.columns))
+    # The hash lets a very large tie be sorted by several tasks.
+    return join_lookup(rows, ranks, ["_sort_key"]).orderBy(rank, F.xxhash64(*rows.columns)).drop("_sort_key")

@@ -25,12 +25,15 @@ class Enrichment(NamedTuple):
     quarantined: DataFrame
 
 
-def promote_to_enriched(lake: Lake, entity: Entity, raw: DataFrame, load_ids: Collection[str] | None = None) -> Enrichment:
+def promote_to_enriched(
+    lake: Lake, entity: Entity, raw: DataFrame, load_ids: Collection[str] | None = None
+) -> Enrichment:
     """Enrich the named loads of ``raw``, or all of them, and log the number of input rows of each."""
     with logged_stage(lake, entity.domain, entity.name, "enriched", load_ids or ()) as counts:
         rows = scan_loads(raw, load_ids)
         counts.update(count_load(rows))
         valid, invalid = quality_split(rows, entity.rules)
         keyed = add_hash_key(add_record_id(valid), entity.primary_keys, entity.safe_hash_key)
-        writes = [(add_system_columns(keyed, entity, lake.run), lake.enriched(entity)), (invalid, lake.quarantine(entity))]
+        stamped = add_system_columns(keyed, entity, lake.run)
+        writes = [(stamped, lake.enriched(entity)), (invalid, lake.quarantine(entity))]
         return Enrichment(*concurrently(lake.spark, lambda write: write_load_partition(*write, list(counts)), writes))

@@ -42,7 +42,7 @@ class Connections:
     tables: Mapping[str, DataFrame] = field(default_factory=dict)
 
 
-def _connected(connection: object, entity: Entity):
+def _connected[Connection](connection: Connection | None, entity: Entity) -> Connection:
     if connection is None:
         raise SettingsError(f"There is no connection for {entity}, whose source is {entity.source_system}")
     return connection
@@ -96,7 +96,9 @@ READERS = {
 }
 
 
-def ingest(lake: Lake, entities: Sequence[Entity], connections: Connections, domain: str, name: str, load_id: str) -> int:
+def ingest(
+    lake: Lake, entities: Sequence[Entity], connections: Connections, domain: str, name: str, load_id: str
+) -> int:
     """Carry one load of one entity through landing to the raw layer, and return its number of rows."""
     entity = find_entity(entities, domain, name)
     with logged_stage(lake, domain, name, "ingest", [check_load_id(load_id)], empty_status(entity)) as counts:
@@ -134,4 +136,4 @@ def carry_to_model(lake: Lake, entity: Entity, records: Callable[[Collection[str
     if behind["enriched"] and storage.has_subfolders(lake.raw(entity)):
         promote_to_enriched(lake, entity, scan_parquet_merged(lake.spark, lake.raw(entity)), behind["enriched"])
     if behind["model"] and entity.target and storage.has_subfolders(lake.enriched(entity)):
-        load_target(lake, entity, scan_parquet_merged(lake.spark, lake.enriched(entity)), again=behind["model"])
+        load_target(lake, entity, scan_parquet_merged(lake.spark, lake.enriched(entity)), changed_at=behind["model"])

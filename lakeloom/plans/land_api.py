@@ -17,7 +17,7 @@ from lakeloom.operators.flatten import EntityRule, flatten_entity
 from lakeloom.operators.loads import count_load, file_lists
 from lakeloom.operators.periods import HistoryRange, backfill_slices
 from lakeloom.plans.run_log import logged_stage
-from lakeloom.session import checkpoint
+from lakeloom.session import materialize, spread
 from lakeloom.settings import Entity
 from lakeloom.sinks.layers import write_json_chunks
 from lakeloom.sources.api import by_envelope, entity_name, page_facts, page_records, serves, settle_listings
@@ -26,7 +26,7 @@ from lakeloom.sources.loads import scan_loads
 
 def _nested_records(responses: DataFrame, entities: Sequence[Entity]) -> DataFrame:
     """One row per record, as the JSON text that it is, so that keys which no setting knows yet are kept too."""
-    records = responses.select(
+    records = spread(responses).select(
         entity_name(entities).alias("entity"),
         "load_id",
         "listing_id",
@@ -77,8 +77,10 @@ def land_listings(lake: Lake, entities: Sequence[Entity], responses: DataFrame)
     listings, taken = settle_listings(page_facts(responses, entities))
     stored = _write_records(lake, responses.join(taken, "response_id", "left_semi"), entities)
     landed = scan_loads(stored, list(count_load(responses)))
-    per_file = checkpoint(landed.groupBy("listing_id", F.col("_metadata.file_path").alias("file_path")).count())
-    totals = per_file.groupBy("listing_id").agg(F.sum("count").alias("records_landed"), F.count("*").alias("file_count"))
+    per_file = materialize(landed.groupBy("listing_id", F.col("_metadata.file_path").alias("file_path")).count())
+    totals = per_file.groupBy("listing_id").agg(
+        F.sum("count").alias("records_landed"), F.count("*").alias("file_count")
+    )
     log = (
         listings.join(totals.join(file_lists(per_file, ["listing_id"]), "listing_id"), "listing_id", "left")
         .fillna(0, ["records_landed", "file_count"])

@@ -21,30 +21,24 @@ from lakeloom.sources.drop_folder import data_files, marker_files, scan_ready_fi
 from lakeloom.sources.files import scan_object_extract
 
 
-def sense_files(lake: Lake, entities: Sequence[Entity], drop: DataFrame, dates: Sequence[str]) -> DataFrame:
+def sense_files(lake: Lake, entities: Sequence[Entity], drop: DataFrame, dates: Sequence[str] = ()) -> DataFrame:
     """Say for each entity and ``yyyyMMdd`` date whether its files are ``ready``, ``waiting`` or ``missing``.
 
-    A date that is not ready is logged as a soft failure, or raises if the entity allows none.
+    Without ``dates``, all those that have files are taken. A date that is not ready is logged as a soft failure, or
+    raises if the entity allows none.
     """
-    tallies = (
-        with_readiness(drop, *entities)
-        .where(F.col("file_date").isin(*dates))
-        .groupBy("domain", "entity", "file_date")
-        .agg(F.count("*"), F.count_if("ready"))
-    )
-    found = {tuple(row[:3]): row[3:] for row in tallies.collect()}
+    tallies = with_readiness(drop, *entities).groupBy("domain", "entity", "file_date")
+    found = {row[:3]: row[3:] for row in tallies.agg(F.count("*"), F.count_if("ready")).collect()}
     report = []
     for entity in entities:
         with logged_stage(lake, entity.domain, entity.name, "sense", if_empty=empty_status(entity)) as counts:
-            for date in dates:
+            for date in dates or sorted({date for _, _, date in found}):
                 files, ready = found.get((entity.domain, entity.name, date), (0, 0))
                 counts[f"{date}000000"] = ready
-                state = "ready" if ready else "waiting" if files else "missing"
-                report.append(
-                    {"entity": entity.name, "file_date": date, "data_files": files, "ready_files": ready, "state": state}
-                )
-    schema = "entity string, file_date string, data_files bigint, ready_files bigint, state string"
-    return small_frame(lake.spark, report, schema)
+                report.append({"entity": entity.name, "file_date": date, "data_files": files, "ready_files": ready})
+    state = F.expr("CASE WHEN ready_files > 0 THEN 'ready' WHEN data_files > 0 THEN 'waiting' ELSE 'missing' END")
+    schema = "entity string, file_date string, data_files bigint, ready_files bigint"
+    return small_frame(lake.spark, report, schema).withColumn("state", state)
 
 
 def archive_path() -> Column:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager, nullcontext
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType, VarcharType
 
 from lakeloom.context import check_load_id, utc_now
+from lakeloom.errors import SettingsError
 from lakeloom.functions.text import quote_name
 from lakeloom.functions.times import load_time
 from lakeloom.lake import storage
@@ -82,75 +85,99 @@ def _sized_columns(table: Table, rows: DataFrame) -> str:
 
 
 def _write(lake: Lake, entity: Entity, table: Table, source: DataFrame, load_ids: list[str]) -> None:
-    target, state = entity.target, table.state()
+    target, state, newest = entity.target, table.state(), max(load_ids, default=None)
     rows = scan_loads(source, load_ids)
     merged = target.mode == "upsert" and entity.merge_order
-    rows, columns = _shape(lake, target, _one_row_per_key(entity, rows) if merged else rows)
-    if target.mode == "upsert" and len(load_ids) > 1 and not merged:
-        rows = last_load_per_key(rows, target.keys)
+    staged, columns = _shape(lake, target, _one_row_per_key(entity, rows) if merged else rows)
+    overlapping = target.mode == "upsert" and len(load_ids) > 1 and not merged
+    rows = last_load_per_key(staged, target.keys) if overlapping else staged
     rows = select_ordered(rows, table.schema().names if state else columns)
     is_text = not (target.mapping or target.columns or target.audit_user)
     declared = _sized_columns(table, rows) if is_text else None
 
     if state is None:
-        table.create(rows, target.mode == "append" and "load_id" in columns, declared, max(load_ids))
-    elif state.by_load and not target.cleanup:
+        table.create(rows, target.mode == "append" and "load_id" in columns, declared, newest)
+    elif state.by_load and target.mode == "append" and not target.cleanup:
         table.write_loads(rows, load_ids, declared)
     else:
         kept = table.read()
         if "load_id" in kept.columns:
-            kept = kept.where(~F.col("load_id").isin(load_ids))
+            kept = kept.where(~F.col("load_id").isin(load_ids).eqNullSafe(True))
         if target.mode == "upsert":
-            table.replace(upsert_by_key(kept, rows, target.keys), max(load_ids), declared)
+            table.replace(upsert_by_key(kept, rows, target.keys, staged_keys=staged), newest, declared)
         else:
-            table.replace(replace_where(kept, target.cleanup or "false", rows), max(load_ids), declared)
+            table.replace(replace_where(kept, target.cleanup or "false", rows), newest, declared)
     if state is None or declared not in (None, state.declared_columns):
         entry = {"table_name": table.name, "definition": table.definition(), "logged_at": utc_now()}
         lake.ledger("definitions").append([entry])
 
 
+def _first_outdated_load(table: Table, target: Target, changed_at: Mapping[str, datetime]) -> str | None:
+    """The oldest load that the table holds and that has changed since the table was written."""
+    state = table.state()
+    if not (state and state.last_load):
+        return None
+    written = datetime.fromisoformat(state.written_at)
+    outdated = [load_id for load_id, moment in changed_at.items() if load_id <= state.last_load and moment > written]
+    if outdated and target.mode == "append" and target.cleanup != "true" and "load_id" not in table.schema().names:
+        raise SettingsError(f"{table.name} has no load_id column by which to replace the changed loads {outdated}")
+    return min(outdated, default=None)
+
+
+@contextmanager
+def _ledger_entry(lake: Lake, entity: Entity, loads: Mapping[str, int]) -> Iterator[None]:
+    target = entity.target
+    entry = {
+        "load_id": max(loads),
+        "source_uri": lake.enriched(entity),
+        "row_count": sum(loads.values()),
+        "load_statement": f"{target.mode} loads {min(loads)} to {max(loads)} into {target.schema}.{target.table}",
+        "load_status": "failed",
+        "load_table_schema": target.schema,
+        "load_table_name": target.table,
+        "load_start_time": utc_now(),
+    }
+    try:
+        yield
+        entry["load_status"] = "success"
+    finally:
+        lake.ledger("loads").append([{**entry, "load_end_time": utc_now()}])
+
+
 def load_target(
-    lake: Lake, entity: Entity, source: DataFrame, through: str | None = None, again: Collection[str] = ()
+    lake: Lake,
+    entity: Entity,
+    source: DataFrame,
+    through: str | None = None,
+    changed_at: Mapping[str, datetime] | None = None,
 ) -> dict[str, int]:
     """Bring the entity's target up to date with ``source``, and return the rows per load that it took.
 
-    Pending loads are those above the load ledger's offset, up to ``through``. Loads named in ``again`` have changed
-    since they were taken; they are applied anew, and so is every later one. Having nothing to do is a success.
+    Pending loads are those above the load ledger's offset, up to ``through``; having none is a success.
+    ``changed_at`` says when loads last changed. One that changed after it was taken is applied anew, and so is
+    every later one.
 
     The table notes its newest load together with its rows, and the ledger is written last. After a stop between
     the two, the next run finds the loads in the table and only completes the ledger.
     """
     target = entity.need("target")
     table = lake.table(target.schema, target.table)
-    with logged_stage(lake, entity.domain, entity.name, "model", again) as counts:
-        offset = ledger_offset(lake, target) or ""
-        is_pending = (F.col("load_id") > offset) | (F.col("load_id") >= F.lit(min(again, default=None)))
+    with logged_stage(lake, entity.domain, entity.name, "model", changed_at or ()) as counts:
+        outdated = _first_outdated_load(table, target, changed_at or {})
+        is_pending = (F.col("load_id") > (ledger_offset(lake, target) or "")) | (F.col("load_id") >= F.lit(outdated))
         pending = count_load(scan_loads(source.where(is_pending), through=through))
-        if not pending:
-            return {}
-        if target.latest_only:
-            pending = {max(pending): pending[max(pending)]}
+        if pending and target.latest_only:
+            pending = dict([max(pending.items())])
         counts.update(pending)
+
         state = table.state()
-        applied = state.last_load if state and state.last_load and not again else ""
-        entry = {
-            "load_id": max(pending),
-            "source_uri": lake.enriched(entity),
-            "row_count": sum(pending.values()),
-            "load_statement": f"{target.mode} loads {min(pending)} to {max(pending)} into {table.name}",
-            "load_status": "failed",
-            "load_table_schema": target.schema,
-            "load_table_name": target.table,
-            "load_start_time": utc_now(),
-        }
-        try:
-            if fresh := [load_id for load_id in pending if load_id > applied]:
+        held = state and state.last_load or ""
+        fresh = [load_id for load_id in pending if load_id > held or (outdated and load_id >= outdated)]
+        with _ledger_entry(lake, entity, pending) if pending else nullcontext():
+            if fresh or state is None:
                 _write(lake, entity, table, source, fresh)
-            else:
+            elif pending:
                 table.register()
-            entry["load_status"] = "success"
-        finally:
-            lake.ledger("loads").append([{**entry, "load_end_time": utc_now()}])
     return pending
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import replace
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +18,11 @@ from lakeloom.operators.loads import count_load
 from lakeloom.operators.shaping import rename_positional
 from lakeloom.plans.run_log import empty_status, logged_stage
 from lakeloom.session import concurrently
-from lakeloom.settings import Entity
-from lakeloom.sinks.layers import write_load_partition
+from lakeloom.settings import Entity, FileFormat
+from lakeloom.sinks.layers import write_empty_load, write_load_partition
 from lakeloom.sources.delimited import header_names
 from lakeloom.sources.drop_folder import source_folder
-from lakeloom.sources.files import intact, scan_files, scan_folders
+from lakeloom.sources.files import readable, scan_files, scan_folders
 from lakeloom.sources.loads import scan_loads
 from lakeloom.sources.whole_files import FILE_KEYS, PROBLEM
 
@@ -60,13 +62,13 @@ def readable_records(lake: Lake, entity: Entity, records: DataFrame) -> Iterator
 
     A damaged file fails that write. If the format allows skipping, it goes to the ledger of skipped files instead.
     """
-    if not entity.files.format.skip_damaged:
-        refusal = F.raise_error(F.concat_ws(": ", F.lit("Damaged file"), "file_path", PROBLEM))
-        yield records.where(F.when(F.isnull(PROBLEM), True).otherwise(refusal)).drop(PROBLEM)
+    form = entity.files.format
+    if not form.skip_damaged:
+        yield readable(records, form)
         return
     records.persist()
     try:
-        yield intact(records)
+        yield readable(records, form)
         skipped = records.where(F.isnotnull(PROBLEM)).select(*FILE_KEYS, F.col(PROBLEM).alias("problem"))
         origin = {"domain": entity.domain, "entity": entity.name, "run_id": lake.run.run_id}
         lake.ledger("skipped_files").append_frame(add_constants(skipped, origin))
@@ -97,25 +99,29 @@ def promote_files(lake: Lake, entity: Entity, files: DataFrame) -> DataFrame:
     return promote_to_raw(lake, entity, entity_records(entity, files), list(count_load(files)))
 
 
+def _columns_by_load(files: DataFrame, form: FileFormat) -> dict[str, tuple[str, ...]]:
+    names = files.select("load_id", F.posexplode(header_names(F.col("file_bytes"), form)).alias("place", "name"))
+    distinct = names.groupBy("load_id", "name").agg(F.min("place").alias("place")).select("load_id", "place", "name")
+    by_load = groupby(sorted(distinct.collect()), key=lambda row: row.load_id)
+    return {load_id: tuple(row.name for row in rows) for load_id, rows in by_load}
+
+
 def store_drifting_loads(lake: Lake, entity: Entity, files: DataFrame) -> Mapping[str, tuple[str, ...]]:
     """Store each load of delimited files with just the columns that its headers name, in lower case.
 
     Returns those names by load. Loads with the same columns are written together.
     """
-    form = entity.need("files").format
-    names = files.select("load_id", F.posexplode(header_names(F.col("file_bytes"), form)))
-    columns: dict[str, tuple[str, ...]] = {}
-    for load_id, _, name in sorted(names.groupBy("load_id", "col").min("pos").select("load_id", "min(pos)", "col").collect()):
-        columns[load_id] = (*columns.get(load_id, ()), name)
+    form, folder = replace(entity.need("files").format, check_header=False), lake.raw(entity)
+    columns = _columns_by_load(files, form)
 
     def store(shape: tuple[str, ...]) -> None:
         load_ids = [load_id for load_id in columns if columns[load_id] == shape]
         with logged_stage(lake, entity.domain, entity.name, "raw", load_ids, empty_status(entity)) as counts:
-            rows = intact(scan_files(scan_loads(files, load_ids), form, shape)).drop("file_path")
-            counts.update(count_load(write_load_partition(rows.hint("rebalance", "load_id"), lake.raw(entity), load_ids)))
-            for load_id in (load_id for load_id in load_ids if not counts[load_id]):
-                # An empty file keeps the columns of a load that has headers only.
-                rows.drop("load_id").limit(0).write.parquet(f"{lake.raw(entity)}/load_id={load_id}", mode="overwrite")
+            rows = readable(scan_files(scan_loads(files, load_ids), form, shape), form).drop("file_path")
+            counts.update(count_load(write_load_partition(rows.hint("rebalance", "load_id"), folder, load_ids)))
+            for load_id in load_ids:
+                if not counts[load_id]:
+                    write_empty_load(rows, folder, load_id)
 
     concurrently(lake.spark, store, set(columns.values()))
     return columns

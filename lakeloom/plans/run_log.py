@@ -6,6 +6,7 @@ import time
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,24 +36,24 @@ def logged_stage(
     started = utc_now()
     counts = dict.fromkeys(load_ids, 0)
 
-    def log(outcome: Callable[[int], tuple[str, str | None]]) -> None:
-        common = {"domain": domain, "entity": name, "stage": stage, "run_id": lake.run.run_id}
-        times = {"started_at": started, "ended_at": utc_now()}
-        lake.ledger("runs").append(
-            {**common, **times, "load_id": load_id, "row_count": rows, **dict(zip(("run_status", "error"), outcome(rows)))}
-            for load_id, rows in (counts or {None: 0}).items()
-        )
+    def log(error: str | None = None) -> None:
+        common = {"domain": domain, "entity": name, "stage": stage, "run_id": lake.run.run_id, "started_at": started}
+        entries = []
+        for load_id, rows in (counts or {None: 0}).items():
+            status = "failed" if error else "succeeded" if rows else if_empty
+            outcome = {"run_status": status, "error": None if status == "succeeded" else error or "Nothing to load"}
+            entries.append({**common, **outcome, "load_id": load_id, "row_count": rows, "ended_at": utc_now()})
+        lake.ledger("runs").append(entries)
 
     try:
         yield counts
     except Exception as error:
-        message = f"{type(error).__name__}: {error}"[:_ERROR_CHARACTERS]
-        log(lambda rows: ("failed", message))
+        log(f"{type(error).__name__}: {error}"[:_ERROR_CHARACTERS])
         raise
-    log(lambda rows: ("succeeded", None) if rows or if_empty == "succeeded" else (if_empty, "Nothing to load"))
+    log()
     if if_empty == "failed" and not (counts and all(counts.values())):
-        empty = [load_id for load_id, rows in counts.items() if not rows]
-        raise NoDataError(f"{domain}.{name} has nothing for stage {stage} in {empty or 'any load'}; soft failure is off")
+        empty = [load_id for load_id, rows in counts.items() if not rows] or "any load"
+        raise NoDataError(f"{domain}.{name} has nothing for stage {stage} in {empty}, and soft failure is off")
 
 
 def _finished(lake: Lake, domain: str) -> DataFrame:
@@ -60,20 +61,16 @@ def _finished(lake: Lake, domain: str) -> DataFrame:
     return runs.where((F.col("domain") == domain) & F.expr("run_status != 'failed' AND load_id IS NOT NULL"))
 
 
-def unfinished_loads(lake: Lake, entity: Entity, stages: list[str]) -> dict[str, list[str]]:
-    """For each stage but the first, the loads that an earlier stage has worked on since it last did."""
+def unfinished_loads(lake: Lake, entity: Entity, stages: list[str]) -> dict[str, dict[str, datetime]]:
+    """For each stage but the first, the loads that an earlier stage has worked on since it last did, and when."""
     runs = _finished(lake, entity.domain).where(F.col("entity") == entity.name)
-    times = runs.groupBy("load_id").pivot("stage", stages).agg(F.max("ended_at")).collect()
-
-    def is_behind(ended: tuple, place: int) -> bool:
-        earlier = [moment for moment in ended[:place] if moment]
-        return bool(earlier) and (ended[place] is None or ended[place] < max(earlier))
-
-    return {
-        stage: sorted(load_id for load_id, *ended in times if is_behind(ended, place))
-        for place, stage in enumerate(stages)
-        if place
-    }
+    behind = {stage: {} for stage in stages[1:]}
+    for load_id, *ended in sorted(runs.groupBy("load_id").pivot("stage", stages).agg(F.max("ended_at")).collect()):
+        for place, stage in enumerate(stages[1:], 1):
+            changed = max(filter(None, ended[:place]), default=None)
+            if changed and (ended[place] is None or ended[place] < changed):
+                behind[stage][load_id] = changed
+    return behind
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any, TypeVar
+from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -16,9 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakeloom.errors import SettingsError
-
-Item = TypeVar("Item")
-Result = TypeVar("Result")
+from lakeloom.lake import storage
 
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -28,6 +27,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 def build_session(
     app_name: str = "lakeloom", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -56,10 +57,29 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared storage, so that losing an executor does not compute them again."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now, into a table in shared storage that outlives any executor, and return that table.
+
+    Unlike a checkpoint, which inherits an estimate, a table has a measured size. So Spark cannot mistake the large
+    output of a small input for something that it may broadcast.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "rows")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out to all cores ahead of costly work, if their files are too few and too small to be split that far.
+
+    Nested records and documents compress so well that a few megabytes can keep one core busy for a minute. A table
+    of any real size is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    files = [] if rows.isStreaming else rows.inputFiles()
+    if 0 < len(files) < cores and sum(storage.size(unquote(uri)) for uri in files) < cores * _SMALLEST_SPLIT_BYTES:
+        return rows.repartition(cores)
+    return rows
 
 
 def arrow_rows(rows: Iterable[Mapping[str, Any]], schema: str) -> pa.Table:
@@ -72,7 +92,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema:
     return spark.createDataFrame(arrow_rows(rows, schema), schema)
 
 
-def concurrently(
+def concurrently[Item, Result](
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 6
 ) -> list[Result]:
     """Run independent Spark actions side by side. All are tried before the first failure is raised."""

@@ -32,7 +32,8 @@ class FileFormat:
 
     ``escape`` makes the next character of a quoted field literal; the default means doubled quotes.
     With ``member_pattern`` the file is a zip archive, and the members whose base name matches are of ``kind``.
-    ``cell_types`` says per workbook column how numbers are written: text, integer, date or timestamp.
+    ``cell_types`` says per workbook column what its numbers are: a number, integer, date or timestamp.
+    With ``check_header`` a file is damaged if its header lacks a picked column or has the wrong number of them.
     ``splittable`` declares one record per line (or per element) and no preamble, which lets many tasks share
     one large file.
     """
@@ -48,7 +49,7 @@ class FileFormat:
     cell_types: Mapping[str, str] = field(default_factory=dict)
     member_pattern: str | None = None
     splittable: bool = False
-    allow_missing_columns: bool = False
+    check_header: bool = True
     skip_damaged: bool = False
 
     def __post_init__(self) -> None:
@@ -56,7 +57,7 @@ class FileFormat:
         _require(len(self.delimiter) == len(self.escape) == 1, "Delimiter and escape are single characters")
         _require(self.kind != "xml" or self.row_tag, "XML needs a row tag")
         for cell_type in self.cell_types.values():
-            _require_one_of("A cell type", cell_type, "text", "integer", "date", "timestamp")
+            _require_one_of("A cell type", cell_type, "number", "integer", "date", "timestamp")
         whole_file_only = self.kind == "xlsx" or self.member_pattern or self.skip_rows or self.skip_damaged
         _require(
             not (self.splittable and whole_file_only),

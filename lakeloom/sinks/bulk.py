@@ -50,7 +50,7 @@ def bulk_push(rows: DataFrame, key: str, send: Sender, concurrency: int = 8, bat
             errors = list(send(BulkBatch(text.getvalue(), key, hashlib.sha256(text.getvalue().encode()).hexdigest())))
             yield pa.record_batch(
                 {
-                    "record_key": pa.array([record[key_place] for record in chunk], pa.string()),
+                    "record_key": pa.array([record[key_place] or "" for record in chunk], pa.string()),
                     "header_line": pa.repeat(",".join(headers), len(chunk)),
                     "outcome": pa.array(["rejected" if error else "accepted" for error in errors], pa.string()),
                     "error_code": pa.array(errors, pa.string()),

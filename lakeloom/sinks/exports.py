@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import gzip
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeloom.errors import SettingsError
@@ -24,12 +23,14 @@ _FILL = 0.8
 
 
 def export_csv(rows: DataFrame, folder: str, max_file_bytes: int = 96_000_000, parallel: bool = True) -> int:
-    """Replace a folder's content with fully quoted CSV files, each with a header; return the number of rows.
+    """Replace the export in a folder with fully quoted CSV files, each with a header; return the number of rows.
 
     Spark limits files by rows, not bytes. So the limit is estimated from the average row, the files are measured,
     and in the rare case that long rows cluster in one of them the export is repeated with fewer rows per file.
     Serial output fills one file after the other in a single task, for receivers that want few files.
     """
+    if storage.has_subfolders(folder) or any(info.extension != "csv" for info in storage.list_files(folder)):
+        raise SettingsError(f"{folder} holds something other than an earlier export and will not be replaced")
     text = stringify_columns(rows)
     quoted_size = " + ".join(
         f"""coalesce(octet_length(replace({quote_name(name)}, '"', '""')), 0) + 3""" for name in text.columns
@@ -55,6 +56,11 @@ def read_export(spark: SparkSession, path: str, schema: StructType, delimiter: s
     return spark.read.options(**_READ_BACK).csv(path, schema, sep=delimiter)
 
 
+def _copy(spark: SparkSession, targets: Mapping[str, str]) -> None:
+    files = ({"file_uri": source, "targets": [target]} for source, target in targets.items())
+    copy_files(small_frame(spark, files, "file_uri string, targets array<string>"))
+
+
 def export_gzip(rows: DataFrame, path: str, delimiter: str = "|") -> None:
     """Write one gzip file of delimited text with a single unquoted header line.
 
@@ -66,7 +72,7 @@ def export_gzip(rows: DataFrame, path: str, delimiter: str = "|") -> None:
     stringify_columns(rows).write.options(**_KEEP_TEXT).csv(parts, sep=delimiter, compression="gzip")
     with storage.create(f"{parts}/header.gz") as header:
         header.write(gzip.compress(f"{delimiter.join(rows.columns)}\n".encode()))
-    copy_files(small_frame(spark, [{"file_uri": f"{parts}/", "targets": [path]}], "file_uri string, targets array<string>"))
+    _copy(spark, {f"{parts}/": path})
 
 
 def deliver_marked(spark: SparkSession, staging: str, delivery: str, stem: str) -> None:
@@ -74,13 +80,7 @@ def deliver_marked(spark: SparkSession, staging: str, delivery: str, stem: str)
 
     Names follow from the staged files' order, so a repeated delivery overwrites the files of an interrupted one.
     """
-
-    def copy(numbered: Sequence[tuple[int, str]], ending: str) -> None:
-        plan = ({"name": name, "target": f"{delivery}/{stem}_{number:05d}{ending}"} for number, name in numbered)
-        files = small_frame(spark, plan, "name string, target string")
-        copy_files(files.select(F.concat(F.lit(f"{staging}/"), "name").alias("file_uri"), F.array("target").alias("targets")))
-
-    *others, last = enumerate((info.base_name for info in storage.list_files(staging)), 1)
+    *others, last = (f"{staging}/{info.base_name}" for info in storage.list_files(staging))
     if others:
-        copy(others, ".csv")
-    copy([last], FINAL_SUFFIX)
+        _copy(spark, {source: f"{delivery}/{stem}_{number:05d}.csv" for number, source in enumerate(others, 1)})
+    _copy(spark, {last: f"{delivery}/{stem}_{len(others) + 1:05d}{FINAL_SUFFIX}"})

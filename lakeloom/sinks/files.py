@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructType
 
 from lakeloom.lake import storage
-from lakeloom.session import checkpoint
+from lakeloom.session import materialize
 
 # Called in tasks with the path of each file that the lake no longer needs in the drop folder, possibly twice.
 Release = Callable[[str], None]
@@ -62,7 +62,7 @@ def copy_files(files: DataFrame) -> DataFrame:
             yield batch.select(names).append_column("size_bytes", sizes).append_column("sha256", digests)
 
     receipt = StructType(kept.fields[:]).add("size_bytes", LongType()).add("sha256", StringType())
-    return checkpoint(_spread(files, "targets").mapInArrow(copy_batches, receipt))
+    return materialize(_spread(files, "targets").mapInArrow(copy_batches, receipt))
 
 
 def release_files(files: DataFrame, release: Release) -> None:

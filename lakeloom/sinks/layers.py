@@ -6,6 +6,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
+from lakeloom.context import check_load_id
 from lakeloom.lake import storage
 from lakeloom.sources.loads import read_stored, scan_loads
 
@@ -34,6 +35,11 @@ def overwrite_partitions(rows: DataFrame, folder: str, *partition_columns: str)
     writer.parquet(folder, mode="overwrite")
 
 
+def write_empty_load(like: DataFrame, folder: str, load_id: str) -> None:
+    """Store a load that has these columns but no rows, which a partitioned write would pass over."""
+    like.drop("load_id").where("false").write.parquet(f"{folder}/load_id={check_load_id(load_id)}", mode="overwrite")
+
+
 def write_load_partition(rows: DataFrame, folder: str, load_ids: Collection[str]) -> DataFrame:
     """Make ``rows`` the content of these loads, and return them as stored.
 
@@ -47,6 +53,5 @@ def write_load_partition(rows: DataFrame, folder: str, load_ids: Collection[str]
     overwrite_partitions(rows, folder, "load_id")
     for load_id, names in before.items():
         if names and names == file_names(load_id):
-            nothing = rows.sparkSession.createDataFrame([], rows.drop("load_id").schema)
-            nothing.write.parquet(f"{folder}/load_id={load_id}", mode="overwrite")
+            write_empty_load(rows, folder, load_id)
     return scan_loads(read_stored(rows.sparkSession, folder, rows.schema), load_ids)

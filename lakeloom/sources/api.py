@@ -13,11 +13,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.functions.text import is_complete_json, quote_name, sql_text
+from lakeloom.functions.json_text import parse_complete_json
+from lakeloom.functions.text import quote_name, sql_text
 from lakeloom.functions.urls import without_query
 from lakeloom.operators.joins import join_lookup
 from lakeloom.operators.ranking import last_n_per_entity, running_totals
-from lakeloom.session import checkpoint
+from lakeloom.session import materialize, spread
 from lakeloom.settings import ApiSource, Entity
 
 MAX_ATTEMPTS = 10
@@ -41,9 +42,8 @@ def serves(api: ApiSource) -> Column:
 
 def page_records(api: ApiSource, record_type: str = "string") -> Column:
     """The record array of a good response, by default as JSON texts; null for any other response."""
-    body = F.col("body")
-    envelope = F.from_json(body, f"{quote_name(api.records_key)} array<{record_type}>")
-    return F.when((F.col("http_status") == 200) & is_complete_json(body), envelope[api.records_key])
+    envelope = parse_complete_json(F.col("body"), f"struct<{quote_name(api.records_key)} array<{record_type}>>")
+    return F.when(F.col("http_status") == 200, envelope[api.records_key])
 
 
 def stated_total(api: ApiSource) -> Column:
@@ -80,7 +80,7 @@ def unwrap_envelope(responses: DataFrame, api: ApiSource, record_schema: str | N
     records = page_records(api, f"struct<{record_schema or api.record_schema}>")
     about_page = {"feed": without_query(F.col("url")), "stated_total": stated_total(api)}
     return (
-        responses.where(serves(api) & (F.col("http_status") == 200))
+        spread(responses.where(serves(api) & (F.col("http_status") == 200)))
         .withColumns(about_page)
         .select("response_id", "load_id", "url", *about_page, F.posexplode(records).alias("record_pos", "record"))
         .withColumn("record_pos", F.col("record_pos") + 1)
@@ -89,7 +89,7 @@ def unwrap_envelope(responses: DataFrame, api: ApiSource, record_schema: str | N
 
 def page_facts(responses: DataFrame, entities: Sequence[Entity]) -> DataFrame:
     """The responses with their number of ``records`` (null unless good) and stated ``total`` in place of bodies."""
-    return responses.select(
+    return spread(responses).select(
         "response_id",
         "listing_id",
         "load_id",
@@ -114,7 +114,7 @@ def settle_listings(facts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Settl
     or once its records number the total that the page states, and ``failed`` if a page is missing before that.
     All pages are judged at once: page n is reached if it is the n-th good one.
     """
-    facts = checkpoint(facts)
+    facts = materialize(facts)
     page = ["listing_id", "page_num"]
     attempts = last_n_per_entity(facts.where("page_num >= 1"), page, [F.asc("response_id")], max_attempts)
     good = (
@@ -125,7 +125,7 @@ def settle_listings(facts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Settl
     )
     so_far = {"pages_taken": "pages", "records_taken": "records"}
     reached = running_totals(good, ["listing_id"], "block", ["page_num"], so_far).where("pages_taken = page_num")
-    reached = checkpoint(reached)
+    reached = materialize(reached)
 
     progress = F.struct("pages_taken", "records_taken", "total")
     ends = reached.groupBy("listing_id").agg(

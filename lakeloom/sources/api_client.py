@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from lakeloom.context import utc_now
 from lakeloom.errors import SettingsError
 from lakeloom.operators.shaping import union_feeds
-from lakeloom.session import checkpoint
+from lakeloom.session import materialize
 from lakeloom.settings import Entity
 from lakeloom.sources.api import MAX_ATTEMPTS, entity_setting, page_facts, settle_listings
 
@@ -99,8 +99,9 @@ def _fetch(pages: DataFrame, transport: Transport, max_attempts: int, retry_seco
     def attempts(page: dict) -> Iterator[dict]:
         parameters = json.loads(page["parameters"] or "{}")
         for attempt in range(1, max_attempts + 1):
+            request = PageRequest(page["listing_id"], page["url"], parameters, page["page_num"], attempt)
             try:
-                status, body = transport(PageRequest(page["listing_id"], page["url"], parameters, page["page_num"], attempt))
+                status, body = transport(request)
             except (OSError, HTTPException):
                 status, body = None, None
             yield {**page, "http_status": status, "fetched_at": utc_now(), "body": body}
@@ -131,20 +132,21 @@ def scan_paged_api(
     still call for, so one long listing is spread over all tasks. A wave is stored before it is used, so nothing
     is fetched again when a later step fails.
     """
-    listings = checkpoint(listings).withColumn(
+    listings = materialize(listings).withColumn(
         "records_key", entity_setting(entities, lambda entity: entity.api.records_key)
     )
     needed = "coalesce(ceil(last_total / records_taken * pages_taken), 2 * pages_taken)"
-    next_pages = f"sequence(pages_taken + 1, greatest(pages_taken + 1, least({needed}, {_GROWTH_PER_WAVE} * pages_taken)))"
+    last_page = f"greatest(pages_taken + 1, least({needed}, {_GROWTH_PER_WAVE} * pages_taken))"
+    next_pages = F.explode(F.expr(f"CAST(sequence(pages_taken + 1, {last_page}) AS array<int>)"))
     wanted = listings.select("listing_id", F.lit(1).alias("page_num"))
     waves, facts = [], []
     while not waves or not wanted.isEmpty():
         pages = wanted.join(listings, "listing_id").repartition(concurrency, "listing_id", "page_num")
         response_id = F.monotonically_increasing_id() + (len(waves) << 53)
         fetched = _fetch(pages, transport, max_attempts, retry_seconds)
-        waves.append(checkpoint(fetched.select(response_id.alias("response_id"), "*")))
-        facts.append(checkpoint(page_facts(waves[-1], entities)))
+        waves.append(materialize(fetched.select(response_id.alias("response_id"), "*")))
+        facts.append(materialize(page_facts(waves[-1], entities)))
         progress = settle_listings(union_feeds(facts), max_attempts).listings
         unfinished = progress.where("state != 'complete' AND pages_taken = last_asked")
-        wanted = checkpoint(unfinished.selectExpr("listing_id", f"explode(CAST({next_pages} AS array<int>)) AS page_num"))
+        wanted = materialize(unfinished.select("listing_id", next_pages.alias("page_num")))
     return union_feeds(waves)

@@ -95,11 +95,11 @@ def scan_csv(files: DataFrame, form: FileFormat, columns: Sequence[str], by_posi
     names = F.col("_names")
     if by_position or not form.header:
         places = F.lit(list(range(len(columns))))
-        misfit = F.lit(form.header) & (F.array_size(names) != len(columns))
+        misfit = F.lit(form.header and form.check_header) & (F.array_size(names) != len(columns))
     else:
         wanted = F.lit([name.lower() for name in columns])
         places = F.transform(wanted, lambda name: F.array_position(names, name).cast("int") - 1)
-        misfit = F.lit(not form.allow_missing_columns) & F.array_contains("_places", -1)
+        misfit = F.lit(form.check_header) & F.array_contains("_places", -1)
     complaint = F.concat(F.lit(f"Expected the columns {list(columns)}, found "), names.cast("string"))
 
     records, problem = F.col("_records"), F.col(PROBLEM)

@@ -12,9 +12,11 @@ from xml.etree import ElementTree
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from lakeloom.functions.text import is_complete_json
+from lakeloom.functions.arrays import computed_once
+from lakeloom.functions.json_text import parse_complete_json
+from lakeloom.functions.text import quote_name
 from lakeloom.settings import FileFormat
 from lakeloom.sources.delimited import file_text
 from lakeloom.sources.whole_files import FILE_KEYS, PROBLEM, parse_each_file
@@ -26,13 +28,12 @@ def text_schema(columns: Sequence[str]) -> StructType:
 
 def scan_json(files: DataFrame, form: FileFormat, columns: Sequence[str]) -> DataFrame:
     """One row per object of files that are one JSON array each. ``columns`` are case-sensitive keys."""
-    text = F.col("_text")
-    is_array = text.rlike(r"\A\s*\[") & is_complete_json(text)
-    objects = F.when(is_array, F.from_json(text, ArrayType(text_schema(columns))))
+    keys = ", ".join(f"{quote_name(name)} string" for name in columns)
+    objects = parse_complete_json(F.col("_text"), f"array<struct<{keys}>>")
     # An intact file is exploded behind one extra element, so only a damaged one yields a row without a position.
     padded = F.concat(F.array(F.lit(None)), objects)
     return (
-        files.withColumn("_text", file_text(F.col("file_bytes"), form.encoding))
+        files.withColumn("_text", computed_once(file_text(F.col("file_bytes"), form.encoding)))
         .select(*FILE_KEYS, PROBLEM, F.posexplode_outer(padded).alias("_position", "_object"))
         .where("_object IS NOT NULL OR _position IS NULL")
         .withColumn(PROBLEM, F.coalesce(PROBLEM, F.when(F.isnull("_position"), "Not one complete JSON array")))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lakeloom.functions.text import sql_text
 from lakeloom.lake import storage
 from lakeloom.operators.joins import match_existence
-from lakeloom.session import checkpoint, small_frame
+from lakeloom.session import materialize, small_frame
 from lakeloom.settings import Entity
 
 MARKER_EXTENSION = "ok"
@@ -43,7 +43,7 @@ def list_drop_folder(spark: SparkSession, root: str, entities: Sequence[Entity])
 
     folders = small_frame(spark, ({"folder": name} for name in set(map(source_folder, entities))), "folder string")
     listing = folders.mapInArrow(list_folders, "file_path string, modified_at timestamp_ntz, is_empty boolean")
-    return checkpoint(listing).withColumn("file_uri", F.concat(F.lit(f"{root}/"), "file_path"))
+    return materialize(listing).withColumn("file_uri", F.concat(F.lit(f"{root}/"), "file_path"))
 
 
 def _classify(drop: DataFrame, entities: Sequence[Entity], extension: str | None) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lakeloom.functions.text import empty_to_null, quote_name
 from lakeloom.operators.lineage import derive_load_id
 from lakeloom.operators.shaping import rename_positional, require_columns
+from lakeloom.session import spread
 from lakeloom.settings import FileFormat, ObjectSource
 from lakeloom.sources.delimited import scan_csv
 from lakeloom.sources.documents import scan_json, scan_xml, scan_zip, text_schema
@@ -22,7 +23,7 @@ _READERS = {"json": scan_json, "xml": scan_xml, "xlsx": scan_excel}
 
 def scan_files(files: DataFrame, form: FileFormat, columns: Sequence[str], by_position: bool = False) -> DataFrame:
     """The records of files held in a frame: ``columns``, ``file_path``, ``load_id`` and ``_problem``."""
-    files = files.select(*FILE_KEYS, "file_bytes", F.lit(None).cast("string").alias(PROBLEM))
+    files = spread(files).select(*FILE_KEYS, "file_bytes", F.lit(None).cast("string").alias(PROBLEM))
     if form.member_pattern:
         files = scan_zip(files, form.member_pattern)
     if form.kind == "csv":
@@ -30,15 +31,18 @@ def scan_files(files: DataFrame, form: FileFormat, columns: Sequence[str], by_po
     return _READERS[form.kind](files, form, columns)
 
 
-def intact(records: DataFrame) -> DataFrame:
-    """The records without the rows that stand for damaged files."""
-    return records.where(F.isnull(PROBLEM)).drop(PROBLEM)
+def readable(records: DataFrame, form: FileFormat) -> DataFrame:
+    """The records of intact files. A damaged file fails the job that reads it, unless the format allows skipping."""
+    refusal = F.raise_error(F.concat_ws(": ", F.lit("Damaged file"), "file_path", PROBLEM))
+    return records.where(
+        F.when(F.isnull(PROBLEM), True).otherwise(False if form.skip_damaged else refusal)
+    ).drop(PROBLEM)
 
 
 def scan_object_extract(files: DataFrame, form: FileFormat, source: ObjectSource) -> DataFrame:
     """A CRM extract's listed fields and modification stamp in lower case. A field that a file lacks is null."""
     fields = list(dict.fromkeys(name.lower() for name in (*source.fields, source.stamp_field)))
-    return intact(scan_files(files, replace(form, allow_missing_columns=True), fields)).drop("file_path")
+    return readable(scan_files(files, replace(form, check_header=False), fields), form).drop("file_path")
 
 
 def scan_folders(

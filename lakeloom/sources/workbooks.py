@@ -33,7 +33,8 @@ def _elements(book: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTre
 
 
 def _sheet_part(book: zipfile.ZipFile, name: str | None) -> str:
-    parts = {link.get("Id"): link.get("Target") for link in _elements(book, "xl/_rels/workbook.xml.rels", "Relationship")}
+    links = _elements(book, "xl/_rels/workbook.xml.rels", "Relationship")
+    parts = {link.get("Id"): link.get("Target") for link in links}
     for sheet in _elements(book, "xl/workbook.xml", "sheet"):
         if name in (None, sheet.get("name")):
             (link,) = (value for key, value in sheet.items() if key.endswith("}id"))
@@ -72,7 +73,7 @@ def scan_excel(files: DataFrame, form: FileFormat, columns: Sequence[str]) -> Da
 
     Columns are given by letter. Without a sheet name the first sheet is read.
     """
-    cell_types = {_column_number(letters): form.cell_types.get(letters, "text") for letters in columns}
+    cell_types = {_column_number(letters): form.cell_types.get(letters, "number") for letters in columns}
     sheet, last_skipped = form.sheet, form.skip_rows + form.header
 
     def cells(row: ElementTree.Element, shared: Sequence[str]) -> list[str | None]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.lake import storage
 from lakeloom.lake.layout import Lake
-from lakeloom.session import checkpoint
+from lakeloom.session import materialize
 from lakeloom.sinks.layers import overwrite_partitions
 from lakeloom.sources.loads import read_stored
 
@@ -47,7 +47,7 @@ def merge_batch(
     spark = rows.sparkSession
     pending, marker = f"{folder}_pending/rows", f"{folder}_pending/batch_id"
     if storage.read_text(marker) != str(batch_id):
-        fresh = checkpoint(merge(rows))
+        fresh = materialize(merge(rows))
         touched = [value for (value,) in fresh.select(partition).distinct().collect()]
         stored = read_stored(spark, folder, rows.schema).where(F.col(partition).isin(touched))
         merge(stored.unionByName(fresh)).hint("rebalance", partition).write.parquet(pending, mode="overwrite")

@@ -13,7 +13,7 @@ from lakeloom.lake.layout import Lake
 from lakeloom.operators.lineage import source_lineage
 from lakeloom.plans.land_files import archive_path
 from lakeloom.plans.raw import entity_records, readable_records, standardize
-from lakeloom.session import checkpoint, concurrently
+from lakeloom.session import concurrently, materialize
 from lakeloom.settings import Entity
 from lakeloom.sinks.files import Release, copy_files, release_files
 from lakeloom.sources.drop_folder import data_files, list_drop_folder, source_folder
@@ -57,7 +57,7 @@ def stream_files(
 
     def write(files: DataFrame, batch_id: int) -> None:
         with readable_records(lake, entity, standardize(entity, entity_records(entity, files))) as records:
-            rows = checkpoint(records.hint("rebalance", "load_id"))
+            rows = materialize(records.hint("rebalance", "load_id"))
         concurrently(files.sparkSession, lambda target: append_batch(rows, batch_id, target), targets)
         archived = _archive(lake, files).select("file_path", "modified_millis")
         archived.write.parquet(f"{receipts}/batch_id={batch_id}", mode="overwrite")

@@ -25,7 +25,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
     }
     os.environ.setdefault("JAVA_TOOL_OPTIONS", f"-Dderby.system.home={home} -XX:TieredStopAtLevel=1")
-    session = build_session("tests", "local[8]", settings)
+    session = build_session("tests", "local[8,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

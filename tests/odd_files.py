@@ -26,7 +26,10 @@ def workbook(sheets: Mapping[str, str], shared: Sequence[str] = ()) -> bytes:
     """A workbook from the XML of each sheet's rows and of each shared string."""
     listed = "".join(f'<sheet name="{name}" sheetId="9" r:id="to-{name}"/>' for name in sheets)
     links = "".join(f'<Relationship Id="to-{name}" Target="worksheets/{name}.xml"/>' for name in sheets)
-    parts = {f"xl/worksheets/{name}.xml": f"<worksheet {_SHEETS}><sheetData>{rows}</sheetData></worksheet>" for name, rows in sheets.items()}
+    parts = {
+        f"xl/worksheets/{name}.xml": f"<worksheet {_SHEETS}><sheetData>{rows}</sheetData></worksheet>"
+        for name, rows in sheets.items()
+    }
     parts["xl/workbook.xml"] = f"<workbook {_SHEETS} {_LINKS}><sheets>{listed}</sheets></workbook>"
     parts["xl/_rels/workbook.xml.rels"] = f"<Relationships>{links}</Relationships>"
     if shared:
@@ -35,7 +38,8 @@ def workbook(sheets: Mapping[str, str], shared: Sequence[str] = ()) -> bytes:
 
 
 def _entry(number: int, content: str, options: str = "None") -> str:
-    return f"{{id: 1, content: {content}, contentType: x, fieldCode: CustomField_{number}, name: n, optionList: {options}}}"
+    code = f"CustomField_{number}"
+    return f"{{id: 1, content: {content}, contentType: x, fieldCode: {code}, name: n, optionList: {options}}}"
 
 
 _OPTIONS = (
@@ -43,10 +47,24 @@ _OPTIONS = (
     "{key: 2, value: Two, subOptionList: }, {key: 1, value: Again, subOptionList: }"
 )
 _EQUIPMENT = [
-    {"id": "1", "corpId": "None", "corpName": "", "other": [1], "bizField": ", ".join([_entry(894, "1"), _entry(894, "a, b: c")])},
-    {"id": "2", "corpid": "wrong case", "bizField": ", ".join([_entry(746, "4, 9, 1", _OPTIONS), _entry(679, "01", _OPTIONS)])},
+    {
+        "id": "1",
+        "corpId": "None",
+        "corpName": "",
+        "other": [1],
+        "bizField": ", ".join([_entry(894, "1"), _entry(894, "a, b: c")]),
+    },
+    {
+        "id": "2",
+        "corpid": "wrong case",
+        "bizField": ", ".join([_entry(746, "4, 9, 1", _OPTIONS), _entry(679, "01", _OPTIONS)]),
+    },
     {"id": None, "corpName": 'é"\n', "bizField": _entry(680, "2", _OPTIONS) + ", " + _entry(680, "1", _OPTIONS)[:-1]},
-    {"bizField": ", ".join([_entry(678, "None"), _entry(677, "", _OPTIONS), _entry(746, "1", ""), _entry(894, "x\ny")])},
+    {
+        "bizField": ", ".join(
+            [_entry(678, "None"), _entry(677, "", _OPTIONS), _entry(746, "1", ""), _entry(894, "x\ny")]
+        )
+    },
     {},
 ]
 _FIELD = "{id: 7, fieldName: a, b, contentType: text, content: %s, fieldCode: CustomField_7}"
@@ -54,7 +72,8 @@ _LIST_SHEET = (
     '<row r="2"><c r="A2" t="s"><v>0</v></c></row>'
     '<row r="3"><c r="B3" t="s"><v>1</v></c><c r="E3"><v>20.0</v></c></row>'
     '<row r="5"><c r="C5"><v>1</v></c><c r="D5" t="inlineStr"><is><t></t></is></c></row>'
-    '<row r="9"><c r="A9" t="inlineStr"><is><t> nan </t></is></c><c r="B9"><v>7</v></c><c r="D9" t="s"><v>2</v></c></row>'
+    '<row r="9"><c r="A9" t="inlineStr"><is><t> nan </t></is></c>'
+    '<c r="B9"><v>7</v></c><c r="D9" t="s"><v>2</v></c></row>'
 )
 _SHARED = ["<t>Hospital</t>", "<t>007</t>", "<r><t>rich </t></r><r><t>text</t></r>"]
 _READINGS = "".join(f"u{n % 3},t{n % 7},2024-09-{10 + n % 4} 00:00:00,1\n" for n in range(60))
@@ -97,7 +116,8 @@ _FILES = {
     "hospital/hospital_2_20240924.xlsx": workbook({"list": _LIST_SHEET}, _SHARED)[:-30],
     "academy/academy_20240924.zip": archive(
         {
-            "day log/log_1.csv": f'{LOG_HEADER}\r\nu1,"a\\""\nb",2024-09-20 00:00:00\r\n\r\nu1,,2024-09-20 00:00:00,5\r\n',
+            "day log/log_1.csv": f'{LOG_HEADER}\r\nu1,"a\\""\nb",2024-09-20 00:00:00\r\n'
+            '\r\nu1,,2024-09-20 00:00:00,5\r\n',
             "log_22.csv": f"{LOG_HEADER}\nNone,x,2024-09-20 00:00:00,1\nu2,x,soon,1\n{_READINGS * 2}",
             "log_3.csv": "",
             "log_4.csv.bak": f"{LOG_HEADER}\nstray",

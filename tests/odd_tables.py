@@ -9,7 +9,9 @@ from decimal import Decimal
 
 from tests.odd_files import ODD_FILES
 
-TEXTS = [None, "", "None", "nan", "NULL", "null", " a ", "[x]", 'say "hi"', "a\\", "甲\u00a0乙", "😀e\u0301", "a\r\nb", "a,b|c"]
+TEXTS = [
+    None, "", "None", "nan", "NULL", "null", " a ", "[x]", 'say "hi"', "a\\", "甲\u00a0乙", "😀e\u0301", "a\r\nb", "a,b|c"
+]
 TIMES = [
     "2024-03-10 02:30:00",
     "2024-09-30 23:59:59",
@@ -26,8 +28,12 @@ TIMES = [
     "",
     None,
 ]
-NUMBERS = ["1", "23", "12", "3", "3.0", "-3.7", "1e2", " 12 ", "+7", ".5", "2.675", "1000000.5", "99999999999", "1d", "n/a"]
-CONTENTS = [None, "", "None", "null", "1", "02", "3", "4", "0", "12", "9", "[3,1]", '["02", 2]', "[]", "[x]", "[null]", '[""]']
+NUMBERS = [
+    "1", "23", "12", "3", "3.0", "-3.7", "1e2", " 12 ", "+7", ".5", "2.675", "1000000.5", "99999999999", "1d", "n/a"
+]
+CONTENTS = [
+    None, "", "None", "null", "1", "02", "3", "4", "0", "12", "9", "[3,1]", '["02", 2]', "[]", "[x]", "[null]", '[""]'
+]
 ATTENDANCE = ["1:02:03", "1:02:00", " 5:01 ", "7", "1：02", "9:30 am", "PM", "1:2:3:4", "1234567:00"]
 CONTACTS = ["ex1", "ex2", "ex3", "EX1", "", "ex4"]
 REPS = ["R1", "R2", "R3", "R9", None]
@@ -43,7 +49,9 @@ class _Maker(random.Random):
         return self.of(None, *([make() for _ in range(count)] for count in (0, 1, most, most)))
 
     def moment(self):
-        return datetime(2024, 3, 10, 2, 30) + timedelta(days=self.of(0, 0, 1, 29, 30, 196, 202), hours=self.of(0, 0, -2.5))
+        return datetime(2024, 3, 10, 2, 30) + timedelta(
+            days=self.of(0, 0, 1, 29, 30, 196, 202), hours=self.of(0, 0, -2.5)
+        )
 
     def option(self, nested=True):
         option = {"option_key": self.of("1", "01", "2", "3", "0", "12", "", None), "option_value": self.choice(TEXTS)}
@@ -92,7 +100,9 @@ class _Maker(random.Random):
             "corp_level": self.choice(TEXTS),
             "corp_size": self.of(None, -1, 0, 1, 4, 5, 9999, 10000, 10001),
             "industry_type_id": self.of(None, 1, 2, 18, 19),
-            "corp_city": self.of(None, [], [None], ["11", "1101"], ["20"], ["20", "2001"], ["20", "1101"], ["30", "1"], ["9"]),
+            "corp_city": self.of(
+                None, [], [None], ["11", "1101"], ["20"], ["20", "2001"], ["20", "1101"], ["30", "1"], ["9"]
+            ),
             "custom_field": self.fields(24950, 24961, 25058),
         }
 
@@ -150,11 +160,17 @@ class _Maker(random.Random):
             about["url"] = f"https://x.example/{endpoint}" + self.of("", "?a=1?b", "?in=folder")
             for page_num in self.of([1], [1, 1, 2, 2], [1, 1, 2, 2, 3, 3], [0, 1, 3], [2]):
                 records, total = [self.api_record() for _ in range(self.of(0, 4, 4, 4, 4))], self.of(None, 4, 8, 12)
-                envelope = {"total": total, "records": records} if "customer" in endpoint else {"paging": {"total": total}, "data": records}
+                envelope = {"total": total, "records": records} if "customer" in endpoint else {
+                    "paging": {"total": total}, "data": records
+                }
                 body = json.dumps(envelope, ensure_ascii=self.of(True, False), separators=(",", ":"))
-                flawed = [(200, body[:-1]), (200, body + "x"), (500, body), (None, body), (200, None), (200, '{"data":{}}')]
+                flawed = [
+                    (200, body[:-1]), (200, body + "x"), (500, body), (None, body), (200, None), (200, '{"data":{}}')
+                ]
                 answers = [self.choice(flawed) for _ in range(self.of(0, 0, 0, 1, 9, 10))] + [(200, body)]
-                pages += [{**about, "page_num": page_num, "http_status": status, "body": text} for status, text in answers]
+                pages += [
+                    {**about, "page_num": page_num, "http_status": status, "body": text} for status, text in answers
+                ]
         return [{**page, "response_id": number, "fetched_at": self.moment()} for number, page in enumerate(pages)]
 
     def comment(self):
@@ -183,7 +199,9 @@ class _Maker(random.Random):
             "territory_code": self.of("T1", "T1", "T2", "t1", None),
             "is_supplement": self.of("true", "false", "false", "TRUE", "", None),
             "sale_date": self.of(None, date(2023, 12, 31), date(2024, 1, 1), date(2024, 3, 31), date(2024, 4, 1)),
-            "updated_at": self.of(None, self.moment(), datetime(2024, 2, 29, 16, 0, 0, 120000), datetime(1969, 12, 31, 23, 59, 59, 5)),
+            "updated_at": self.of(
+                None, self.moment(), datetime(2024, 2, 29, 16, 0, 0, 120000), datetime(1969, 12, 31, 23, 59, 59, 5)
+            ),
             **{name: self.choice(QUANTITIES) for name in ("sales_qty", "all_sales_qty", "quantity")},
         }
 
@@ -220,10 +238,13 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     return {
         "biz_records": make.versions("record_id", range(350), 500, make.activity),
         "crm_corps": make.versions("corp_id", range(12), 80, make.hospital),
-        "crm_contacts": make.versions("external_user_id", CONTACTS * 8 + [f"c{n}" for n in range(60)], 250, make.contact),
+        "crm_contacts": make.versions(
+            "external_user_id", CONTACTS * 8 + [f"c{n}" for n in range(60)], 250, make.contact
+        ),
         "api_pages": make.api_pages(),
         "inbound_files": [
-            {"file_path": path, "modified_at": make.moment(), "file_bytes": content} for path, content in ODD_FILES.items()
+            {"file_path": path, "modified_at": make.moment(), "file_bytes": content}
+            for path, content in ODD_FILES.items()
         ],
         "comment_loads": with_copies(make.comment, 400),
         "published_sales": with_copies(make.sale, 1500),
@@ -235,7 +256,13 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
             area("30", "South"),
         ],
         "rep_roster": [
-            {"list_position": place, "rep_id": rep, "rep_name": name, "manager_id": boss, "sales_region": make.choice(TEXTS)}
+            {
+                "list_position": place,
+                "rep_id": rep,
+                "rep_name": name,
+                "manager_id": boss,
+                "sales_region": make.choice(TEXTS),
+            }
             for place, (rep, name, boss) in enumerate(roster)
         ],
         "load_ledger": with_copies(make.ledger_entry, 25),

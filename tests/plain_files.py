@@ -97,7 +97,9 @@ def _text(element: minidom.Element, tag: str) -> str:
 
 def _members(content: bytes) -> Iterator[dict]:
     for member in minidom.parseString(content).getElementsByTagName("member"):
-        values = {"id": member.getAttribute("id"), **{tag: _text(member, tag) for tag in ("name", "unionid", "score", "bio")}}
+        values = {
+            "id": member.getAttribute("id"), **{tag: _text(member, tag) for tag in ("name", "unionid", "score", "bio")}
+        }
         yield {name: value.strip(" \t\r\n") or None for name, value in values.items()}
 
 

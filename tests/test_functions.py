@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.functions import casts, custom_fields, text, times, urls
 from lakeloom.functions.arrays import computed_once, json_items, latest_elements
+from lakeloom.functions.json_text import parse_complete_json
 from lakeloom.operators.lineage import derive_load_id
 from lakeloom.operators.lookups import lookup_code, lookup_range
 from lakeloom.settings import CustomList
@@ -24,11 +25,21 @@ def any_ansi_mode(spark, request):
     ("data_type", "expected"),
     [
         ("int", {"3.0": 3, "-3.7": -3, "1e2": 100, " 12 ": 12, "2.99999999999999999999": 2, "2147483647.9": 2**31 - 1}),
-        ("int", {"1e-999999999": 0, "0e999": 0, **dict.fromkeys(["2147483648", "1e999999999", "1d", "NaN", "\t1", "", None])}),
+        (
+            "int",
+            {
+                "1e-999999999": 0,
+                "0e999": 0,
+                **dict.fromkeys(["2147483648", "1e999999999", "1d", "NaN", "\t1", "", None]),
+            },
+        ),
         ("bigint", {"9007199254740993.5": 9007199254740993, "9223372036854775808": None}),
         ("boolean", {"true": True, "TRUE": False, "1": False, None: False}),
         ("timestamp", {"2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30), "2024-01-01 00:00:00.0": None}),
-        ("datetime", dict.fromkeys(["2023-02-29 00:00:00", "2024-01-01", "2024-01-01 00:00:60", "0000-01-01 00:00:00"])),
+        (
+            "datetime",
+            dict.fromkeys(["2023-02-29 00:00:00", "2024-01-01", "2024-01-01 00:00:60", "0000-01-01 00:00:00"]),
+        ),
         ("date", {"2024-02-29": date(2024, 2, 29), "2024-2-9": None, "2024-02-29 ": None}),
         ("nvarchar(2)", {"longer": "longer"}),
     ],
@@ -57,7 +68,6 @@ def test_mapping_casts(any_ansi_mode, data_type, expected):
         (times.load_time, {"20240310023000": datetime(2024, 3, 10, 2, 30), "20241399000000": None}),
         (text.normalize_codes, {"002": "2", "000": "0", "0": "0", "01a": "01a", "": "", "0" + "9" * 30: "9" * 30}),
         (text.strip_white_space, {" a b　\n": "ab"}),
-        (text.is_complete_json, {'{"a":[1]}': True, " [] ": True, '{"a":[1]': False, "[1],[2]": False, "": False, None: False}),
         (custom_fields.chosen_keys, {'[3, "01"]': ["3", "01"], "[]": [], "[x]": ["[x]"], "[[1]]": ["[[1]]"], "": None}),
         (custom_fields.content_text, {"[3,1]": "3, 1", "[]": "", "[03]": "[03]", None: None}),
         (lambda value: json_items(custom_fields.array_items(value)), {'[3,"a\\"]"]': '["3", "a\\"]"]', "[]": "[]"}),
@@ -81,15 +91,39 @@ def test_number_functions(spark, function, expected):
     assert_values(spark, function, expected, "int")
 
 
+def test_only_complete_json_is_parsed(spark):
+    sound = {' {"a": 1, "b": [2]} ': ("1", [2]), '{"b": "not a list", "a": "kept"}': ("kept", None), "{}": (None, None)}
+    broken = [
+        '{"a": 1, "b": [2]',
+        '{"a": 1, "b":',
+        '{"a": 1}}',
+        '{"a": 1} {}',
+        "{'a': 1}",
+        '{"a": 1, "c": "\n"}',
+        "[]",
+        "",
+        None,
+    ]
+    assert_values(
+        spark, lambda it: parse_complete_json(it, "struct<a string, b array<int>>"), sound | dict.fromkeys(broken)
+    )
+
+
 def test_options_are_decoded_in_the_order_chosen_under_any_names(spark):
     names = CustomList("fields", option_key="k", option_value="v")
     options = [("01", "A"), ("1", "later"), ("3", "C")]
-    rows = frame(spark, "keys array<string>, options array<struct<k string, v string>>", [(["3", "1", "9", "003"], options)])
-    assert rows.select(custom_fields.decode_options(F.col("keys"), F.col("options"), names)).first()[0] == ["C", "A", "C"]
+    rows = frame(
+        spark, "keys array<string>, options array<struct<k string, v string>>", [(["3", "1", "9", "003"], options)]
+    )
+    assert rows.select(
+        custom_fields.decode_options(F.col("keys"), F.col("options"), names)
+    ).first()[0] == ["C", "A", "C"]
 
 
 def test_all_elements_tied_at_the_latest_time_are_kept(spark):
-    rows = frame(spark, "items array<struct<id string, at string>>", [([("a", "1"), ("c", "2"), (None, "2"), ("b", "2")],)])
+    rows = frame(
+        spark, "items array<struct<id string, at string>>", [([("a", "1"), ("c", "2"), (None, "2"), ("b", "2")],)]
+    )
     assert rows.select(latest_elements(F.col("items"), "at", "id")).first()[0] == ["c", "b"]
 
 

@@ -26,7 +26,9 @@ FLOW_KEYS = ("doc no", "sale date", "client code", "product code", "qty", "note"
     ],
 )
 def test_raw_layer_holds_every_record_and_logs_every_load(spark, data_dir, lake, job, entity, keys):
-    expected = [(*map(record.get, keys or record), file.path, file.load_id) for file, record in records(data_dir, entity)]
+    expected = [
+        (*map(record.get, keys or record), file.path, file.load_id) for file, record in records(data_dir, entity)
+    ]
     assert expected and bag(job(spark, data_dir, lake)) == bag(expected)
 
     files = list(data_files(data_dir, entity))
@@ -69,7 +71,9 @@ def test_stranded_files_are_those_that_landing_leaves(spark, data_dir):
 def test_account_columns_are_matched_by_name(spark, data_dir, job, columns):
     result = job(spark, data_dir)
     assert result.columns == [*columns, "load_id"]
-    assert bag(result) == bag((*map(record.get, columns), file.load_id) for file, record in records(data_dir, "account"))
+    assert bag(result) == bag(
+        (*map(record.get, columns), file.load_id) for file, record in records(data_dir, "account")
+    )
 
 
 def test_stage_is_rebuilt_when_its_names_change(spark, data_dir):
@@ -94,9 +98,13 @@ def test_load_summaries(spark, data_dir):
     def summary(files):
         rows = sum(len(file.records) for file in files)
         size, empty = sum(len(file.content) for file in files), sum(not file.records for file in files)
-        return len(files), size, rows, empty, ",".join(file.path for file in files), "succeeded" if rows else "soft_failed"
+        return len(files), size, rows, empty, ",".join(
+            file.path for file in files
+        ), "succeeded" if rows else "soft_failed"
 
-    assert bag(layers.summarize_csv_loads(spark, data_dir)) == bag((*key, *summary(files)) for key, files in loads.items())
+    assert bag(layers.summarize_csv_loads(spark, data_dir)) == bag(
+        (*key, *summary(files)) for key, files in loads.items()
+    )
 
 
 def test_flow_table_keeps_each_documents_last_valid_load(spark, data_dir):
@@ -109,7 +117,9 @@ def test_flow_table_keeps_each_documents_last_valid_load(spark, data_dir):
         day = real_time(day, "%Y-%m-%d")
         if file.ready and document and day and re.fullmatch(r"-?[0-9]{1,14}(\.[0-9]{1,4})?", quantity or ""):
             key = hashlib.sha256(document.encode()).hexdigest()
-            row = (document, day.date(), code(client), code(product), Decimal(quantity), note, key, file.path, file.load_id)
+            row = (
+                document, day.date(), code(client), code(product), Decimal(quantity), note, key, file.path, file.load_id
+            )
             by_document[document][file.load_id].append(row)
     expected = [row for loads in by_document.values() for row in loads[max(loads)]]
     assert bag(layers.files_to_model(spark, data_dir)) == bag(expected)
@@ -142,7 +152,9 @@ def test_loose_fields_are_recovered_and_garbled_text_is_quarantined(spark, data_
     expected = []
     for file, record in records(data_dir, "opportunity"):
         for position, entry in enumerate(outer_entries(record["customfield"]), 1):
-            *before, content, code = cut_at(entry.removeprefix("id: "), "fieldName", "contentType", "content", "fieldCode")
+            *before, content, code = cut_at(
+                entry.removeprefix("id: "), "fieldName", "contentType", "content", "fieldCode"
+            )
             expected.append((file.path, record["id"], position, *before, None if content == "None" else content, code))
     assert bag(old_exports.parse_loose_fields(spark, data_dir, lake)) == bag(expected)
 
@@ -165,7 +177,9 @@ def test_loose_equipment_is_decoded(spark, data_dir):
         labels = ("content", "contentType", "fieldCode", "name", "optionList")
         entries = [cut_at(entry, *labels) for entry in outer_entries(record.get("bizField"))]
         values = {code: decode(content, options) for _, content, _, code, _, options in entries}
-        expected.append((file.path, record.get("id"), *(values.get(f"CustomField_{n}") for n in (894, 746, 679, 678, 680, 677))))
+        expected.append(
+            (file.path, record.get("id"), *(values.get(f"CustomField_{n}") for n in (894, 746, 679, 678, 680, 677)))
+        )
     assert bag(old_exports.decode_loose_equipment(spark, data_dir)) == bag(expected)
 
 

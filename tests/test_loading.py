@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import AnalysisException
 
+from lakeloom.context import utc_now
 from lakeloom.errors import SettingsError
 from lakeloom.jobs.datasets import read_table
 from lakeloom.jobs.feeds.entities import CALLS, MESSAGES
@@ -50,10 +51,25 @@ def test_a_stop_before_the_ledger_doubles_nothing(spark, lake, staged, target, e
     assert load_target(lake, entity, staged) == {TWO: 3, THREE: 1}
     assert load_target(lake, entity, staged) == {}
     assert bag(spark.table(lake.table("model", "things").name)) == bag(expected)
-    assert bag(lake.ledger("loads").read().select("load_id", "row_count", "load_status")) == bag([(ONE, 3, "success"), (THREE, 4, "success")])
+    assert bag(
+        lake.ledger("loads").read().select("load_id", "row_count", "load_status")
+    ) == bag([(ONE, 3, "success"), (THREE, 4, "success")])
     assert lake.ledger("definitions").read().count() == 1
 
 
+def test_a_changed_load_is_replaced_or_refused_but_never_doubled(spark, lake, staged):
+    by_load = entity_with()
+    without_load = replace(by_load, target=Target("model", "ids", columns="id int"))
+    before = {TWO: utc_now()}
+    for entity in (by_load, without_load):
+        load_target(lake, entity, staged)
+        assert load_target(lake, entity, staged, changed_at=before) == {}
+    load_target(lake, by_load, staged.distinct(), changed_at={TWO: utc_now()})
+    assert bag(read_target(lake, by_load.target)) == bag(set(STAGED))
+    with pytest.raises(SettingsError, match="no load_id column"):
+        load_target(lake, without_load, staged, changed_at={TWO: utc_now()})
+
+
 def test_a_stop_while_rewriting_leaves_the_old_rows(lake, staged):
     entity = entity_with(mode="upsert", keys=("id",), columns="id int")
     load_target(lake, entity, staged, through=ONE)
@@ -64,7 +80,9 @@ def test_a_stop_while_rewriting_leaves_the_old_rows(lake, staged):
 
 
 def test_text_columns_are_sized_from_the_data_and_grow_with_it(spark, lake):
-    entity, rows = entity_with(), frame(spark, "a string, b string, load_id string", [("x" * 64, None, ONE), ("x" * 200, "y", TWO)])
+    entity, rows = entity_with(), frame(
+        spark, "a string, b string, load_id string", [("x" * 64, None, ONE), ("x" * 200, "y", TWO)]
+    )
     load_target(lake, entity, rows, through=ONE)
     load_target(lake, entity, rows)
     first, second = (row.definition for row in lake.ledger("definitions").read().orderBy("logged_at").collect())
@@ -135,7 +153,9 @@ def test_calls_loaded_at_once_after_a_stop_equal_those_loaded_in_runs(spark, odd
 
 def test_every_kind_of_source_through_one_entry_point(spark, odd_dir, lake, database):
     spark.range(3).write.jdbc(database.url, "numbers")
-    from_database = Entity("shop", "numbers", "mssql_shop", database=DatabaseSource("shop", "numbers"), standard_columns=("n",))
+    from_database = Entity(
+        "shop", "numbers", "mssql_shop", database=DatabaseSource("shop", "numbers"), standard_columns=("n",)
+    )
     outcomes = [
         (from_database, ("succeeded", 3)),
         (Entity("shop", "copy", "table_numbers"), ("succeeded", 4)),

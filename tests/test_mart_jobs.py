@@ -56,7 +56,9 @@ def test_awards(spark, data_dir):
         tracks = {
             "certificates": [min(tests)[0] for tests in courses.values()],
             "full_scores": [min(moments) for moments in full_scores if moments],
-            "titles": {title: moment for moment, title in sorted((it for it in readings if it[1]), reverse=True)}.values(),
+            "titles": {
+                title: moment for moment, title in sorted((it for it in readings if it[1]), reverse=True)
+            }.values(),
         }
         for course, tests in courses.items():
             expected.append((contact, "certificate", course, min(tests)[0], max(score for _, score in tests)))
@@ -116,10 +118,14 @@ def test_scores_rank_held_out_contacts(spark, scale, least_area):
 def test_scores_are_uninformed_without_both_labels(spark, tmp_path):
     def contact(name, added, standing):
         fields = [{"field_code": "CustomField_27331", "content": standing}]
-        return {"external_user_id": name, "update_time": datetime(2024, 9, 1), "add_time": added, "custom_fields": fields}
+        return {
+            "external_user_id": name, "update_time": datetime(2024, 9, 1), "add_time": added, "custom_fields": fields
+        }
 
     early, late = datetime(2024, 3, 31), datetime(2024, 4, 1)
-    contacts = [contact("a", early, "[1]"), contact("b", early, "null"), contact("c", late, "12"), contact("d", None, "01")]
+    contacts = [
+        contact("a", early, "[1]"), contact("b", early, "null"), contact("c", late, "12"), contact("d", None, "01")
+    ]
     scored = score_potential_contacts(spark, write_tables(tmp_path, crm_contacts=contacts))
     assert bag(scored) == bag([("b", None, 0.5), ("c", False, 0.5), ("d", True, 0.5)])
 
@@ -138,5 +144,7 @@ def test_refresh_retries_stops_resumes_and_publishes_eighteen_views(spark, sampl
     quarter_to_date = """
         SELECT client_code, product_code, coalesce(sum(quantity), 0) AS quantity FROM market_flows
         WHERE sale_date BETWEEN '2024-07-01' AND '2024-09-30' AND client_code + product_code IS NOT NULL GROUP BY ALL"""
-    for view, stated in (("doctors", sql.CONTACT_PROFILES_SQL), ("my_subordinates", sql.TEAMS_SQL), ("sales_qtd", quarter_to_date)):
+    for view, stated in (
+        ("doctors", sql.CONTACT_PROFILES_SQL), ("my_subordinates", sql.TEAMS_SQL), ("sales_qtd", quarter_to_date)
+    ):
         assert_matches_sql(database.read(spark, view), sample_dir, stated)

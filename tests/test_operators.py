@@ -26,10 +26,25 @@ def test_each_reason_and_its_boundaries(spark, tmp_path):
     def row(client, system="current", quantity="0", **other):
         keys = {"year_month": 202401, "sales_year": 2024, "market_code": 3, "product_code": 1, "client_code": client}
         amounts = dict.fromkeys(("sales_qty", "all_sales_qty", "quantity"), Decimal(quantity))
-        return {**keys, **amounts, "source_system": system, "territory_type_name": "CORE", "territory_code": "T", **other}
-
-    pairs = {1: ("0.01", "0"), 2: ("0", "0.99"), 3: ("0", "-1"), 4: ("5", "0"), 5: ("5", "0"), 6: ("5", "0"), 7: ("0", "5"), 8: ("5", "0")}
-    sales = [row(client, system, amount) for client, both in pairs.items() for system, amount in zip(("current", "legacy"), both)]
+        return {
+            **keys, **amounts, "source_system": system, "territory_type_name": "CORE", "territory_code": "T", **other
+        }
+
+    pairs = {
+        1: ("0.01", "0"),
+        2: ("0", "0.99"),
+        3: ("0", "-1"),
+        4: ("5", "0"),
+        5: ("5", "0"),
+        6: ("5", "0"),
+        7: ("0", "5"),
+        8: ("5", "0"),
+    }
+    sales = [
+        row(client, system, amount)
+        for client, both in pairs.items()
+        for system, amount in zip(("current", "legacy"), both)
+    ]
     data_dir = write_tables(
         tmp_path,
         published_sales=[*sales, row(3), row(3, "legacy", "-1")],
@@ -87,15 +102,22 @@ def hour(number):
 
 
 @few_examples
-@given(st.dictionaries(st.integers(0, 120), st.sampled_from(["a", "a", "b", None]), min_size=8), st.lists(st.integers(0, 130)))
+@given(
+    st.dictionaries(st.integers(0, 120), st.sampled_from(["a", "a", "b", None]), min_size=8),
+    st.lists(st.integers(0, 130)),
+)
 def test_history_and_state_at_a_moment(spark, states, moments):
-    versions = frame(spark, "key int, at timestamp_ntz, state string", [(1, hour(n), state) for n, state in states.items()] * 2)
+    versions = frame(
+        spark, "key int, at timestamp_ntz, state string", [(1, hour(n), state) for n, state in states.items()] * 2
+    )
     starts = [next(run) for _, run in groupby(sorted(states), states.get)]
     ends = [*map(hour, starts[1:]), None]
     runs = [(1, number, states[n], hour(n), end, end is None) for number, (n, end) in enumerate(zip(starts, ends), 1)]
     assert bag(timeline.state_history(versions, "key", "at", ["state"])) == bag(runs)
 
-    expected = [(1, hour(n), states.get(max((at for at in states if at <= n), default=None))) for n in [*moments, *states]]
+    expected = [
+        (1, hour(n), states.get(max((at for at in states if at <= n), default=None))) for n in [*moments, *states]
+    ]
     expected += [(2, hour(130), None), (None, hour(130), None), (1, None, None)]
     asked = frame(spark, "key int, asked timestamp_ntz", [row[:2] for row in expected])
     assert bag(timeline.as_of(asked, versions, "key", "asked", "at")) == bag(expected)
@@ -117,7 +139,9 @@ def test_shortest_chains_around_a_long_circle_with_a_shortcut(spark):
         for end in range(40)
         if start != end
     }
-    assert {row[:2]: row.depth for row in graphs.shortest_chains(frame(spark, "a int, b int", links)).collect()} == depths
+    assert {
+        row[:2]: row.depth for row in graphs.shortest_chains(frame(spark, "a int, b int", links)).collect()
+    } == depths
 
 
 @few_examples
@@ -133,7 +157,9 @@ def test_upserting_loads_together_equals_upserting_them_in_turn(spark, staged):
 
 
 @few_examples
-@given(st.lists(st.tuples(st.sampled_from(["1", "2", "", None]), st.sampled_from(["0", "5.01", "x", None])), min_size=3))
+@given(
+    st.lists(st.tuples(st.sampled_from(["1", "2", "", None]), st.sampled_from(["0", "5.01", "x", None])), min_size=3)
+)
 def test_valid_and_quarantined_rows_add_up_to_the_input(spark, rows):
     rules = [Rule("once", "unique", "id"), Rule("small", "range", "n", high=5)]
     valid, invalid = quality.quality_split(frame(spark, "id string, n string", rows), rules)
@@ -146,7 +172,9 @@ def test_valid_and_quarantined_rows_add_up_to_the_input(spark, rows):
 @given(st.integers(1, 400), st.none() | st.integers(1, 150))
 def test_slices_tile_their_range(spark, hours, step):
     history = periods.HistoryRange(hour(0), hour(hours), step and timedelta(hours=step))
-    slices = periods.backfill_slices(spark, history).withColumn("found", history.slice_of(F.col("slice_start"))).collect()
+    slices = periods.backfill_slices(spark, history).withColumn(
+        "found", history.slice_of(F.col("slice_start"))
+    ).collect()
     assert (slices[0].slice_start, slices[-1].slice_end) == (hour(0), hour(hours))
     assert all(before.slice_end == after.slice_start for before, after in pairwise(slices))
     assert all(piece.slice_start < piece.slice_end and piece.found == piece.slice_no for piece in slices)
@@ -169,7 +197,9 @@ def test_widths_at_their_thresholds(spark):
 
 def test_export_validation_knows_sql_types_and_refuses_unknown_headers(spark):
     rows = frame(spark, "key int, born string", [(1, "2024-02-30"), (2, "2024-02-29"), (3, "")])
-    assert bag(quality.validate_export(rows, "key", [TargetField("Born", "date")])) == bag([(1, "Born", "type", "2024-02-30")])
+    assert bag(
+        quality.validate_export(rows, "key", [TargetField("Born", "date")])
+    ) == bag([(1, "Born", "type", "2024-02-30")])
     with pytest.raises(SettingsError, match="born"):
         quality.validate_export(rows, "key", [TargetField("Name")])
 
@@ -188,13 +218,19 @@ def test_flattening_applies_its_steps_in_order(spark):
     fields = {"name": "deep.Name", "wrong_case": "deep.name", "kind": "note", "copy": "note"}
     layout = {"columns": ("kind", "name", "wrong_case", "copy", "tags", "deep", "late"), "fields": fields}
     spec = FlatSpec(**layout, constants={"kind": "constant", "late": "constant"})
-    flat = flatten.flatten_entity(records, spec, lambda rows: rows.withColumns({"late": F.lit("null"), "helper": F.lit(1)}))
+    flat = flatten.flatten_entity(
+        records, spec, lambda rows: rows.withColumns({"late": F.lit("null"), "helper": F.lit(1)})
+    )
     assert bag(flat) == bag([("constant", None, None, "[it's]", "1, 2", '{"Name":"nan","list":["x"]}', "null")])
     assert flatten.flatten_entity(records, FlatSpec(("note",), strip_punctuation=True)).first().note == "its"
 
 
 def test_an_area_may_be_a_single_code(spark):
-    tree = frame(spark, "area_code string, area_label string, children array<struct<area_code string, area_label string>>", [("1", "North", None)])
+    tree = frame(
+        spark,
+        "area_code string, area_label string, children array<struct<area_code string, area_label string>>",
+        [("1", "North", None)],
+    )
     located = lookup_hierarchy(frame(spark, "area string", [("1",), ("2",)]), "area", tree)
     assert bag(located) == bag([("1", "North", "North"), ("2", None, None)])
 
@@ -205,4 +241,6 @@ def test_settings_that_do_not_fit_the_columns_are_refused(spark):
         shaping.rename_positional(rows, ["x", "y"])
     with pytest.raises(SettingsError, match="gone"):
         shaping.apply_column_mapping(rows, [ColumnMapping("x", source="gone")])
-    assert shaping.rename_positional(shaping.select_ordered(rows, ["c", "a"]), ["a", "c"]).first().asDict() == {"a": 3, "c": 1}
+    assert shaping.rename_positional(
+        shaping.select_ordered(rows, ["c", "a"]), ["a", "c"]
+    ).first().asDict() == {"a": 3, "c": 1}

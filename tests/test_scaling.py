@@ -18,6 +18,7 @@ from lakeloom.jobs.sales.reports import sales_period_to_date
 from lakeloom.operators.flatten import flatten_entity
 from lakeloom.operators.joins import join_lookup
 from lakeloom.operators.ranking import last_n_per_entity
+from lakeloom.session import materialize, spread
 from lakeloom.sources.drop_folder import with_readiness
 from tests.support import final_plan, session_settings
 
@@ -52,11 +53,33 @@ def test_flattening_neither_shuffles_nor_leaves_the_jvm(spark, sample_dir):
     assert not re.search("Exchange|Python|Arrow", plan) and plan.count("from_json") == 1
 
 
-def test_filters_on_records_do_not_parse_files_and_pages_again(spark, sample_dir):
-    flows = final_plan(entity_rows(spark, sample_dir, FLOW).where("doc_no > '' AND qty != note"))
-    assert flows.count("cast(file_bytes") == 1 and not re.search("Exchange|Python|Arrow", flows)
-    assert final_plan(entity_rows(spark, sample_dir, EQUIPMENT).where("id > corp_id")).count("from_json") == 1
-    assert final_plan(feed_records(spark, sample_dir, CALLS).where("record.id > '5'")).count("from_json") == 1
+@pytest.mark.parametrize(
+    ("read", "entity", "condition", "parser"),
+    [
+        (entity_rows, FLOW, "doc_no > '' AND qty != note", "regexp_extract_all"),
+        (entity_rows, EQUIPMENT, "id > corp_id OR id < corp_name", "from_json"),
+        (feed_records, CALLS, "record.id > '1'", "from_json"),
+    ],
+)
+def test_files_and_pages_are_parsed_in_the_jvm_and_not_again_for_a_filter(
+    spark, sample_dir, read, entity, condition, parser
+):
+    records = read(spark, sample_dir, entity)
+    filtered = final_plan(records.where(condition))
+    assert 0 < filtered.count(parser) == final_plan(records).count(parser) <= 3
+    assert not re.search("Python|Arrow", filtered)
+
+
+def test_only_tables_of_few_files_are_spread(spark, tmp_path):
+    for files, shuffles in ((1, 1), (8, 0)):
+        spark.range(0, 100, 1, files).write.parquet(f"{tmp_path}/{files}")
+        assert final_plan(spread(spark.read.parquet(f"{tmp_path}/{files}"))).count("Exchange") == shuffles
+
+
+def test_a_large_result_of_a_small_input_is_not_broadcast(spark, skewed):
+    grown = materialize(spark.range(1).selectExpr("explode(sequence(1L, 100000L)) AS key"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        assert "Broadcast" not in final_plan(skewed.join(grown, "key").agg(F.max("value")))
 
 
 def test_scans_read_only_what_is_needed(spark, sample_dir):

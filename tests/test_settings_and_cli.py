@@ -62,24 +62,42 @@ def test_a_cluster_must_name_its_shared_folder(master):
 def test_listing_and_running_jobs(spark, sample_dir, tmp_path, capsys):
     assert main(["jobs"]) == 0
     assert "reconcile_sales" in capsys.readouterr().out
-    assert main(["run", "recording_manifest", "--data-dir", sample_dir, "--lake", str(tmp_path), "--output", f"{tmp_path}/out"]) == 0
-    assert spark.read.parquet(f"{tmp_path}/out").count() == spark.read.parquet(f"{tmp_path}/manifests/calls/*").count() > 0
+    assert main(
+        ["run", "recording_manifest", "--data-dir", sample_dir, "--lake", str(tmp_path), "--output", f"{tmp_path}/out"]
+    ) == 0
+    assert spark.read.parquet(f"{tmp_path}/out").count() == spark.read.parquet(
+        f"{tmp_path}/manifests/calls/*"
+    ).count() > 0
     assert main(["run", "no_such_job", "--data-dir", sample_dir]) == 2
 
 
 def test_the_example_settings_end_to_end(spark, tmp_path, database, capsys):
     spark.range(3).write.jdbc(database.url, "customers")
     ticket = {"id": 1, "agent": {"name": "Ann"}, "tags": ["a", "b"]}
-    write_tables(tmp_path, api_pages=[{"endpoint": "/ticket/list", "http_status": 200, "body": json.dumps({"data": [ticket]})}])
+    write_tables(
+        tmp_path, api_pages=[{"endpoint": "/ticket/list", "http_status": 200, "body": json.dumps({"data": [ticket]})}]
+    )
     write_files(tmp_path, {"databases.json": json.dumps({"shop": {"url": database.url}})})
-    places = {"lake": "lake", "drop-folder": "drop", "databases": "databases.json", "api-responses": "api_pages.parquet"}
-    command = ["ingest", "--settings", EXAMPLE, "--to-model", *(f"--{flag}={tmp_path / place}" for flag, place in places.items())]
+    places = {
+        "lake": "lake", "drop-folder": "drop", "databases": "databases.json", "api-responses": "api_pages.parquet"
+    }
+    command = [
+        "ingest",
+        "--settings",
+        EXAMPLE,
+        "--to-model",
+        *(f"--{flag}={tmp_path / place}" for flag, place in places.items()),
+    ]
 
-    for day, lines in (("20240101", "A;2024-01-01;5\nB;2024-01-01;-1"), ("20240102", "A;2024-01-02;6.5"), ("20240103", "")):
+    for day, lines in (
+        ("20240101", "A;2024-01-01;5\nB;2024-01-01;-1"), ("20240102", "A;2024-01-02;6.5"), ("20240103", "")
+    ):
         delivery = {f"orders_{day}.csv": f"Daily orders\nOrder No;Placed;Amount\n{lines}", f"orders_{day}.ok": ""}
         write_files(tmp_path / "drop/inbound/orders", delivery)
         assert main([*command, "--load-id", f"{day}000000"]) == 0, capsys.readouterr().out
-    assert bag(spark.table("shop.orders").select("order_no", "placed_on", "amount")) == bag([("A", date(2024, 1, 2), Decimal("6.5"))])
+    assert bag(
+        spark.table("shop.orders").select("order_no", "placed_on", "amount")
+    ) == bag([("A", date(2024, 1, 2), Decimal("6.5"))])
     assert spark.table("shop.customers").count() == 3
     assert spark.read.parquet(f"{tmp_path}/lake/raw/support/tickets").first()[:4] == ("1", "Ann", "a, b", "web")
     assert main(["ingest", "--settings", EXAMPLE, "--lake", str(tmp_path / "lake"), "--entity", "customers"]) == 1

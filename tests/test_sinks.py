@@ -9,6 +9,7 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
@@ -90,6 +91,13 @@ def test_quoted_csv_replaces_the_folder_and_reads_back_intact(spark, tmp_path):
     assert name.endswith(".csv") and content.startswith(b'"one","two"\n"') and b'\n"",""\n' in content
 
 
+@pytest.mark.parametrize("name", ["notes.txt", "inner/part.csv"])
+def test_a_folder_with_other_content_is_not_replaced(spark, tmp_path, name):
+    with pytest.raises(SettingsError, match="other than an earlier export"):
+        exports.export_csv(spark.range(1), write_files(tmp_path, {name: "keep"}))
+    assert files_under(tmp_path) == {name: b"keep"}
+
+
 def test_no_file_exceeds_the_cap_even_where_long_rows_cluster(spark, tmp_path):
     rows = spark.range(0, 1000, 1, 2).selectExpr("id", "IF(id < 30, repeat('\"é', 250), '') AS text")
     exports.export_csv(rows, str(tmp_path), max_file_bytes=20_000)
@@ -122,7 +130,9 @@ def test_the_final_file_comes_last_and_an_interrupted_delivery_is_completed(spar
     for _ in range(2):
         delivered = files_under(outbound.export_marked_batch(lake, job, rows.repartition(7), str(destination)))
         assert sorted(delivered) == ["ids_00001.csv", "ids_00002.csv", "ids_00003_final.csv"]
-        assert bag(row for content in delivered.values() for row in csv_rows(content)[1:]) == bag((str(n), "20241001000000") for n in range(90))
+        assert bag(
+            row for content in delivered.values() for row in csv_rows(content)[1:]
+        ) == bag((str(n), "20241001000000") for n in range(90))
     assert bag(lake.ledger("runs").read().select("run_status", "row_count")) == bag([("succeeded", 90)])
 
 
@@ -154,13 +164,31 @@ def test_bulk_push_is_bounded_repeatable_and_reports_rejections(spark, lake, tmp
         sends = [tuple(map(float, content.split())) for content in files_under(inbox).values()]
         assert sum(count for _, _, count in sends) == rejection.value.outcomes.count() == 100
         assert max(sum(start <= moment < end for start, end, _ in sends) for moment, _, _ in sends) <= 2
-    assert bag(rejection.value.outcomes.where("outcome = 'rejected'").select("record_key", "error_code")) == bag([("13", "UNLUCKY")])
+    assert bag(
+        rejection.value.outcomes.where("outcome = 'rejected'").select("record_key", "error_code")
+    ) == bag([("13", "UNLUCKY")])
     with pytest.raises(SettingsError, match="surprise"):
         outbound.push_bulk(lake, PUSH, spark.range(1).withColumn("surprise", F.lit(1)), send)
 
 
+def test_a_task_that_is_lost_after_sending_repeats_the_same_batches(spark, lake, tmp_path):
+    inbox = Path(write_files(tmp_path / "inbox", {".keep": ""}))
+
+    def send(batch):
+        count = batch.csv_text.count("\n") - 1
+        (inbox / batch.idempotency_key).write_text(str(count))
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionResetError
+        return [None] * count
+
+    assert outbound.push_bulk(lake, PUSH, spark.range(50), send).count() == 50
+    assert sum(map(int, files_under(inbox).values())) == 50
+
+
 def test_publishing_overwrites_and_names_the_table_that_failed(spark, lake, database):
-    queries = [TableQuery("good", "SELECT * FROM {numbers}"), TableQuery("bad", "SELECT 1 DIV (id - 4) AS id FROM {numbers}")]
+    queries = [
+        TableQuery("good", "SELECT * FROM {numbers}"), TableQuery("bad", "SELECT 1 DIV (id - 4) AS id FROM {numbers}")
+    ]
     outbound.publish_queries(lake, queries, {"numbers": spark.range(2)}, database)
     with pytest.raises(StepsFailedError, match="failed for bad$"):
         outbound.publish_queries(lake, queries, {"numbers": spark.range(3, 6)}, database, Retry(1, 0))

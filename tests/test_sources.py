@@ -15,7 +15,7 @@ from lakeloom.sinks.layers import overwrite_partitions
 from lakeloom.sources.api import page_facts, settle_listings
 from lakeloom.sources.api_client import HttpTransport, PageRequest, scan_paged_api
 from lakeloom.sources.drop_folder import list_drop_folder, scan_ready_files
-from lakeloom.sources.files import intact, scan_files, scan_folders
+from lakeloom.sources.files import readable, scan_files, scan_folders
 from lakeloom.sources.loads import scan_external_table, scan_loads, scan_parquet_merged
 from tests.odd_files import archive, workbook
 from tests.support import bag, final_plan, files_under, frame, session_settings, write_files
@@ -44,7 +44,7 @@ def test_whatever_python_writes_as_csv_is_read_back(spark, form, dialect):
     rows = [["".join(make.choices('a ,|\t"\\\r\n#$億', k=make.randrange(5))) for _ in range(3)] for _ in range(500)]
     text = io.StringIO()
     csv.writer(text, delimiter=form.delimiter, **dialect).writerows([["a.x", "B", 'c"'], *rows])
-    found = intact(scan(spark, text.getvalue().encode(form.encoding), form, ['c"', "a.x", "b"]))
+    found = readable(scan(spark, text.getvalue().encode(form.encoding), form, ['c"', "a.x", "b"]), form)
     assert bag(found) == bag((c or None, a or None, b or None) for a, b, c in rows)
 
 
@@ -54,7 +54,9 @@ def test_a_huge_field_full_of_quotes_is_read_whole(spark):
 
 
 def test_a_header_that_does_not_fit_is_a_problem(spark):
-    for found in (scan(spark, b"a,b\n1,2\n3,4", FileFormat(), ["x"], by_position=True), scan(spark, b"a\n1", FileFormat(), ["x"])):
+    for found in (
+        scan(spark, b"a,b\n1,2\n3,4", FileFormat(), ["x"], by_position=True), scan(spark, b"a\n1", FileFormat(), ["x"])
+    ):
         (row,) = found.collect()
         assert row.x is None and "Expected the columns" in row["_problem"]
 
@@ -62,13 +64,17 @@ def test_a_header_that_does_not_fit_is_a_problem(spark):
 def test_archive_members_may_be_of_any_kind(spark):
     content = archive({"in/a.json": '[{"k": 1}]', "b.xml": '<r xmlns="urn:x"><row><k>2</k></row></r>'})
     assert bag(scan(spark, content, FileFormat("json", member_pattern=r".*\.json"), ["k"])) == bag([("1", None)])
-    assert bag(scan(spark, content, FileFormat("xml", row_tag="row", member_pattern=r"b\.xml"), ["k"])) == bag([("2", None)])
+    assert bag(
+        scan(spark, content, FileFormat("xml", row_tag="row", member_pattern=r"b\.xml"), ["k"])
+    ) == bag([("2", None)])
 
 
 def test_workbook_cell_types(spark):
     cells = '<c><v>45536.75</v></c><c><v>45536</v></c><c><v>2.5</v></c><c t="b"><v>1</v></c><c r="AA1"><v>2E3</v></c>'
     form = FileFormat("xlsx", header=False, cell_types={"A": "timestamp", "B": "date"})
-    found = intact(scan(spark, workbook({"only": f"<row>{cells}</row>"}), form, ["AA", "A", "B", "C", "D", "E"]))
+    found = readable(
+        scan(spark, workbook({"only": f"<row>{cells}</row>"}), form, ["AA", "A", "B", "C", "D", "E"]), form
+    )
     assert bag(found) == bag([("2000", "2024-09-01 18:00:00", "2024-09-01", "2.5", "true", None)])
 
 
@@ -85,14 +91,19 @@ def test_a_splittable_file_is_streamed(spark, tmp_path, kind, columns, head, lin
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
         found = scan_folders(spark, [folder], FileFormat(kind, row_tag="row", splittable=True), columns)
         assert kind == "xml" or found.rdd.getNumPartitions() > 1
-        assert bag(intact(found)) == bag((f"a, {n}", f"{n:04}", f"file:{folder}/a b+c", LOAD) for n in range(2000))
+        assert bag(found) == bag((f"a, {n}", f"{n:04}", f"file:{folder}/a b+c", LOAD, None) for n in range(2000))
 
 
 @pytest.mark.parametrize(("markers", "ready"), [("own", "a"), ("any", "ab"), ("none", "abc")])
 def test_what_a_marker_releases(spark, tmp_path, markers, ready):
     names = ["a-20240101.csv", "a-20240101.ok", "b-20240101.csv", "c-20240102.csv", "d-20240101.csv"]
     root = write_files(tmp_path, {f"from/shop/{name}": "" for name in names})
-    entity = Entity("shop", "sales", "sftp", files=FileSource("csv", folder="from/{domain}/", pattern="(a|b|c)-{date}", markers=markers))
+    entity = Entity(
+        "shop",
+        "sales",
+        "sftp",
+        files=FileSource("csv", folder="from/{domain}/", pattern="(a|b|c)-{date}", markers=markers),
+    )
     found = scan_ready_files(list_drop_folder(spark, root, [entity]), entity)
     assert sorted(row.file_path[10] for row in found.collect()) == list(ready)
 
@@ -108,7 +119,9 @@ def test_an_external_table_discovers_late_loads_without_copying(spark, tmp_path)
     for _ in range(2):
         assert bag(scan_external_table(spark, "late_loads", folder, ["id"])) == bag(rows)
     assert files_under(folder) == stored
-    assert "PartitionFilters: [isnotnull(load_id" in final_plan(scan_loads(scan_parquet_merged(spark, folder), after=LOAD))
+    assert "PartitionFilters: [isnotnull(load_id" in final_plan(
+        scan_loads(scan_parquet_merged(spark, folder), after=LOAD)
+    )
 
 
 def test_listings_are_fetched_with_retries_until_they_end(spark):
@@ -123,7 +136,10 @@ def test_listings_are_fetched_with_retries_until_they_end(spark):
     listings = frame(
         spark,
         "listing_id bigint, load_id string, endpoint string, url string, parameters string",
-        [(n, LOAD, "/things", "u", json.dumps(dict(zip(("size", "total", "failures"), shape)))) for n, shape in enumerate(shapes)],
+        [
+            (n, LOAD, "/things", "u", json.dumps(dict(zip(("size", "total", "failures"), shape))))
+            for n, shape in enumerate(shapes)
+        ],
     )
     things = [Entity("shop", "things", "api", api=ApiSource(("/things",), "id string", "items", "count"))]
     responses = scan_paged_api(listings, things, serve, max_attempts=3, retry_seconds=0)

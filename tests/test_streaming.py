@@ -64,7 +64,9 @@ def test_only_newer_versions_replace_and_untouched_ranges_stay(lake, arrive):
     far_range = files_under(lake.path("current", "activity_records", "key_bucket=7"))
     arrive("biz_records", [version(1, 4), version(2, 6), version(-3, 1)])
     current = with_a_replay(lambda: stream_current_records(lake, folder))
-    assert bag(current.select("record_id", "rep_id")) == bag([(1, "day 5"), (2, "day 6"), (-3, "day 1"), (7_000_000, "day 5")])
+    assert bag(current.select("record_id", "rep_id")) == bag(
+        [(1, "day 5"), (2, "day 6"), (-3, "day 1"), (7_000_000, "day 5")]
+    )
     assert far_range and files_under(lake.path("current", "activity_records", "key_bucket=7")) == far_range
 
 
@@ -75,7 +77,10 @@ def test_redelivered_calls_count_once_however_late(lake, arrive):
 
     folder = arrive("api_pages", [page((1, "2024-01-01", 9), status=502)])
     assert stream_daily_call_totals(lake, folder).isEmpty()
-    arrive("api_pages", [page((1, "2024-01-01", None), (2, "2024-01-01", 7), (3, "2024-09-01", None), (None, "2024-09-01", 1))])
+    arrive(
+        "api_pages",
+        [page((1, "2024-01-01", None), (2, "2024-01-01", 7), (3, "2024-09-01", None), (None, "2024-09-01", 1))],
+    )
     stream_daily_call_totals(lake, folder)
     arrive("api_pages", [page((1, "2024-01-01", 5), (2, "2024-01-01", 3), (2, "2024-01-02", 0), (4, "2024-13-01", 1))])
     totals = with_a_replay(lambda: stream_daily_call_totals(lake, folder))
@@ -96,6 +101,10 @@ def test_each_file_reaches_both_targets_once_and_is_archived(spark, lake, tmp_pa
     with_a_replay(run)
     for target in targets:
         stored = spark.read.parquet(target).select("doc_no", "file_path")
-        assert bag(stored) == bag([("D1", "inbound/flow/flow_20240102.csv")] * 2 + [("D2", "inbound/flow/flow_20240101.csv")])
-    assert sorted(files_under(lake.path("archive"))) == [f"crm/flow/2024010{day}/flow_2024010{day}.csv" for day in (1, 2, 3)]
+        assert bag(stored) == bag(
+            [("D1", "inbound/flow/flow_20240102.csv")] * 2 + [("D2", "inbound/flow/flow_20240101.csv")]
+        )
+    assert sorted(files_under(lake.path("archive"))) == [
+        f"crm/flow/2024010{day}/flow_2024010{day}.csv" for day in (1, 2, 3)
+    ]
     assert list(files_under(root)) == ["inbound/flow/flow_20240102_old.csv"]
