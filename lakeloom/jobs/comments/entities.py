@@ -64,7 +64,7 @@ TYPED_COMMENTS = Entity(
         keys=("id",),
         columns="""
             id string, content_id int, user_id int, likes int, comment_text string,
-            created_at timestamp_ntz, updated_at timestamp_ntz, is_pinned boolean""",
+            created_at timestamp_ntz, updated_at timestamp_ntz, is_pinned boolean, load_id string""",
         audit_user="etl",
     ),
 )

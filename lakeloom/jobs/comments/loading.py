@@ -59,7 +59,7 @@ def upsert_typed_model(spark: SparkSession, data_dir: str, lake: Lake | None = N
     (history_load,) = comments.agg(F.min("load_id")).first()
     load_target(lake, entities.TYPED_COMMENTS, comments, through=history_load)
     load_target(lake, entities.TYPED_COMMENTS, comments)
-    return read_target(lake, entities.TYPED_COMMENTS.target)
+    return read_target(lake, entities.TYPED_COMMENTS.target).drop("load_id")
 
 
 def append_comments(lake: Lake, comments: DataFrame) -> DataFrame:

@@ -47,18 +47,25 @@ def make_folder(uri: str) -> None:
     system.create_dir(path)
 
 
-def list_files(folder: str) -> list[fs.FileInfo]:
-    """The files directly in ``folder``, by name, less those that Spark treats as hidden."""
+def _entries(folder: str, recursive: bool = False) -> list[fs.FileInfo]:
+    """What a folder holds, less the names that Spark treats as hidden."""
     system, path = _resolve(folder)
-    found = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-    visible = (info for info in found if info.is_file and not info.base_name.startswith(("_", ".")))
-    return sorted(visible, key=lambda info: info.base_name)
+    found = system.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=recursive))
+    return [info for info in found if not info.base_name.startswith(("_", "."))]
+
+
+def list_files(folder: str) -> list[fs.FileInfo]:
+    """The files directly in ``folder``, by name."""
+    return sorted((info for info in _entries(folder) if info.is_file), key=lambda info: info.base_name)
+
+
+def files_below(folder: str) -> set[str]:
+    """The paths of the files in ``folder`` and all its subfolders."""
+    return {info.path for info in _entries(folder, recursive=True) if info.is_file}
 
 
 def has_subfolders(folder: str) -> bool:
-    system, path = _resolve(folder)
-    found = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-    return any(not info.is_file and not info.base_name.startswith(("_", ".")) for info in found)
+    return any(not info.is_file for info in _entries(folder))
 
 
 def read_chunks(uri: str) -> Iterator[bytes]:

@@ -1,40 +1,56 @@
 """Parquet catalog tables that can be changed safely.
 
-Plain Parquet has no DELETE or MERGE, and a folder cannot be overwritten from itself. So a table has two
-folders: a change is written to the idle one, and a small pointer file then makes it the live one. A stop at any
-moment leaves either the old rows or the new. One writer per table is assumed.
+Plain Parquet has no DELETE or MERGE, and a folder cannot be overwritten from itself. So each partition of a table
+has two folders. A change is written to the idle folders of the partitions that it touches, and a small pointer
+file then makes those the live ones. A stop at any moment leaves either the old rows or the new. One writer per
+table is assumed.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Collection
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeloom.context import utc_now
 from lakeloom.errors import SettingsError
 from lakeloom.functions.text import quote_name, sql_text
 from lakeloom.lake import storage
-from lakeloom.sinks.layers import write_load_partition
+from lakeloom.operators.shaping import union_feeds
+from lakeloom.session import small_frame
+from lakeloom.sinks.layers import overwrite_partitions
+
+# Spark's name for the partition of null values. A table without partitions keeps its rows under the name WHOLE.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+WHOLE = ""
 
 
 @dataclass(frozen=True)
 class TableState:
-    """The content of the pointer file. ``last_load`` is the newest load that the rows reflect."""
+    """The content of the pointer file.
+
+    ``slots`` names each partition's live folder, and ``last_load`` the newest load that the rows reflect.
+    """
 
-    slot: str
     columns: str
     declared_columns: str
-    by_load: bool
+    partition_by: str | None = None
+    slots: dict[str, str] = field(default_factory=dict)
     last_load: str | None = None
     written_at: str | None = None
+    in_catalog: bool = False
 
-    def advanced(self, slot: str, load_id: str | None, declared_columns: str | None) -> TableState:
-        newest = max(filter(None, [self.last_load, load_id]), default=None)
-        return replace(self, slot=slot, last_load=newest, declared_columns=declared_columns or self.declared_columns)
+    @property
+    def partition_name(self) -> str:
+        """SQL for the name of a row's partition."""
+        if not self.partition_by:
+            return sql_text(WHOLE)
+        return f"coalesce(CAST({quote_name(self.partition_by)} AS string), '{NULL_PARTITION}')"
 
 
 @dataclass(frozen=True)
@@ -50,86 +66,160 @@ class Table:
     def name(self) -> str:
         return f"{self.database}.{self.table}"
 
-    def state(self) -> TableState | None:
-        """What the pointer file says now, or ``None`` if the table has not been created."""
-        text = storage.read_text(f"{self.folder}/_table.json")
-        return TableState(**json.loads(text)) if text else None
-
     def exists(self) -> bool:
-        return self.state() is not None
+        return storage.exists(self._pointer)
+
+    def state(self) -> TableState:
+        if (text := storage.read_text(self._pointer)) is None:
+            raise SettingsError(f"The table {self.name} has not been created")
+        return TableState(**json.loads(text))
 
     def schema(self) -> StructType:
         return StructType.fromDDL(self.state().columns)
 
-    def read(self) -> DataFrame:
-        state = self.state()
-        return self.spark.read.schema(state.columns).parquet(f"{self.folder}/{state.slot}")
-
     def definition(self) -> str:
         """The statement that declares the table to the catalog."""
         state = self.state()
-        partitions = " PARTITIONED BY (load_id)" if state.by_load else ""
-        return f"CREATE TABLE {self._sql_name} ({state.declared_columns}) USING parquet{partitions}"
+        partitioned = f" PARTITIONED BY ({quote_name(state.partition_by)})" if state.partition_by else ""
+        return f"CREATE TABLE {self._sql_name} ({state.declared_columns}) USING parquet{partitioned}"
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of all partitions, or of the named ones."""
+        state, schema = self.state(), self.schema()
+        folders = [self._location(state, name) for name in state.slots if partitions is None or name in partitions]
+        if not folders:
+            return small_frame(self.spark, [], state.columns)
+        rows = self.spark.read.schema(schema).option("basePath", self.folder).parquet(*folders)
+        return rows.selectExpr(*map(quote_name, schema.names))
+
+    def partitions_of(self, *frames: DataFrame) -> list[str]:
+        """The names of the partitions to which rows of these frames belong."""
+        state = self.state()
+        if not state.partition_by:
+            return [WHOLE]
+        names = union_feeds(rows.selectExpr(f"{state.partition_name} AS name") for rows in frames)
+        return [name for (name,) in names.distinct().collect()]
 
     def create(
-        self, rows: DataFrame, by_load: bool = False, declared_columns: str | None = None, last_load: str | None = None
+        self,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        declared_columns: str | None = None,
+        last_load: str | None = None,
     ) -> None:
         """Define the table, or define it anew, with the columns of ``rows``, and fill it with them.
 
-        ``by_load`` keeps a folder per load. ``declared_columns`` may give the catalog narrower types.
+        ``partition_by`` is a column of integers, dates or ids. ``declared_columns`` may give narrower types.
         """
         columns = ", ".join(f"{quote_name(name)} {data_type}" for name, data_type in rows.dtypes)
-        self._swap(rows, TableState(self._idle_slot(), columns, declared_columns or columns, by_load, last_load))
-
-    def replace(self, rows: DataFrame, last_load: str | None = None, declared_columns: str | None = None) -> None:
-        """Replace all rows, matching columns by name. ``rows`` may be computed from the table itself."""
-        self._swap(self._fit(rows), self.state().advanced(self._idle_slot(), last_load, declared_columns))
+        self._write(rows, TableState(columns, declared_columns or columns, partition_by, last_load=last_load))
+
+    def replace(
+        self,
+        rows: DataFrame,
+        partitions: Collection[str] | None = None,
+        last_load: str | None = None,
+        declared_columns: str | None = None,
+    ) -> None:
+        """Make ``rows``, matched by column name, the content of the named partitions or else of the whole table.
 
-    def write_loads(self, rows: DataFrame, load_ids: Collection[str], declared_columns: str | None = None) -> None:
-        """Add or replace whole loads of a table that is kept by load, without touching the others."""
+        The rows may be computed from the table itself.
+        """
         state = self.state()
-        write_load_partition(self._fit(rows), f"{self.folder}/{state.slot}", load_ids)
-        self._commit(state.advanced(state.slot, max(load_ids), declared_columns))
+        casts = [(quote_name(column.name), column.dataType.simpleString()) for column in self.schema()]
+        remaining = replace(
+            state,
+            slots={name: slot for name, slot in state.slots.items() if not (partitions is None or name in partitions)},
+            last_load=max(filter(None, [state.last_load, last_load]), default=None),
+            declared_columns=declared_columns or state.declared_columns,
+        )
+        self._write(rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in casts)), remaining)
 
     def register(self) -> None:
         """Declare the table to the catalog afresh. It is external, so forgetting a definition leaves the files."""
         home = sql_text(self.folder.rsplit("/", 1)[0])
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(self.database)} LOCATION {home}")
-        if self.spark.catalog.tableExists(self._sql_name):
-            if self.spark.catalog.getTable(self._sql_name).tableType != "EXTERNAL":
-                raise SettingsError(f"{self.name} already names a table that does not belong to this lake")
+        if self._is_in_catalog():
             self.spark.sql(f"DROP TABLE {self._sql_name}")
         state = self.state()
-        self.spark.sql(f"{self.definition()} LOCATION {sql_text(f'{self.folder}/{state.slot}')}")
-        if state.by_load:
-            self.spark.catalog.recoverPartitions(self._sql_name)
+        location = self.folder if state.partition_by else self._location(state, WHOLE)
+        self.spark.sql(f"{self.definition()} LOCATION {sql_text(location)}")
+        self._point_catalog(state, {} if state.partition_by else state.slots)
 
     @property
     def _sql_name(self) -> str:
         return f"{quote_name(self.database)}.{quote_name(self.table)}"
 
-    def _idle_slot(self) -> str:
-        state = self.state()
-        return "b" if state and state.slot == "a" else "a"
-
-    def _fit(self, rows: DataFrame) -> DataFrame:
-        casts = [(quote_name(field.name), field.dataType.simpleString()) for field in self.schema()]
-        return rows.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in casts))
-
-    def _swap(self, rows: DataFrame, state: TableState) -> None:
-        partitions = ["load_id"] if state.by_load else None
-        rows.write.parquet(f"{self.folder}/{state.slot}", mode="overwrite", partitionBy=partitions)
-        self._commit(state)
-
-    def _commit(self, state: TableState) -> None:
-        before = self.state()
-        stamped = replace(state, written_at=utc_now().isoformat())
-        storage.write_text(f"{self.folder}/_table.json", json.dumps(asdict(stamped)))
-        known = before is not None and self.spark.catalog.tableExists(self._sql_name)
-        unchanged = known and (before.declared_columns, before.by_load) == (state.declared_columns, state.by_load)
-        if unchanged and not state.by_load:
-            self.spark.sql(f"ALTER TABLE {self._sql_name} SET LOCATION {sql_text(f'{self.folder}/{state.slot}')}")
-        elif unchanged and before.slot == state.slot:
-            self.spark.catalog.recoverPartitions(self._sql_name)
+    @property
+    def _pointer(self) -> str:
+        return f"{self.folder}/_table.json"
+
+    def _is_in_catalog(self) -> bool:
+        if not self.spark.catalog.tableExists(self._sql_name):
+            return False
+        if not self.exists() or self.spark.catalog.getTable(self._sql_name).tableType != "EXTERNAL":
+            raise SettingsError(f"{self.name} already names a table that does not belong to this lake")
+        return True
+
+    def _location(self, state: TableState, partition: str) -> str:
+        slot = f"{self.folder}/_slot={state.slots[partition]}"
+        return f"{slot}/{state.partition_by}={partition}" if state.partition_by else slot
+
+    def _write(self, rows: DataFrame, state: TableState) -> None:
+        """Add the partitions of ``rows`` to those that ``state`` keeps, and make that the table."""
+        registered = self._is_in_catalog()
+        before = self.state() if self.exists() else None
+        if before and before.partition_by != state.partition_by:
+            raise SettingsError(f"{self.name} is partitioned by {before.partition_by}, which cannot be changed")
+        live_in_a = [name for name, slot in before.slots.items() if slot == "a"] if before else []
+        if state.partition_by:
+            written = self._write_partitions(rows, state, live_in_a)
+        else:
+            written = {WHOLE: "b" if live_in_a else "a"}
+            rows.write.parquet(self._location(replace(state, slots=written), WHOLE), mode="overwrite")
+        if stray := sorted(written.keys() & state.slots.keys()):
+            raise SettingsError(f"Rows for the partitions {stray} of {self.name}, which were not to be replaced")
+        state = replace(state, slots=state.slots | written, written_at=utc_now().isoformat(), in_catalog=False)
+        storage.write_text(self._pointer, json.dumps(asdict(state)))
+
+        if registered and before.in_catalog and before.declared_columns == state.declared_columns:
+            self._point_catalog(state, before.slots)
         else:
             self.register()
+
+    def _write_partitions(self, rows: DataFrame, state: TableState, live_in_a: list[str]) -> dict[str, str]:
+        """Write each row to the idle folder of its partition, and return the slots that were filled."""
+
+        def files() -> set[str]:
+            return {path for slot in "ab" for path in storage.files_below(f"{self.folder}/_slot={slot}")}
+
+        listed = ", ".join(map(sql_text, live_in_a)) or "NULL"
+        placed = rows.withColumn("_slot", F.expr(f"IF({state.partition_name} IN ({listed}), 'b', 'a')"))
+        earlier = files()
+        overwrite_partitions(placed, self.folder, "_slot", state.partition_by)
+        written = {}
+        for path in files() - earlier:
+            if not (found := re.search(r"/_slot=(.)/[^/]*=([\w.-]+)/[^/]*\Z", path)):
+                raise SettingsError(f"{self.name} needs plain partition values, unlike that of {path}")
+            written[found[2]] = found[1]
+        return written
+
+    def _point_catalog(self, state: TableState, known: dict[str, str]) -> None:
+        """Bring the catalog from the slots that it knows to those of ``state``, adding before it takes away."""
+
+        def partition(name: str) -> str:
+            value = "NULL" if name == NULL_PARTITION else sql_text(name)
+            return f"PARTITION ({quote_name(state.partition_by)} = {value})" if state.partition_by else ""
+
+        def alter(change: str) -> None:
+            self.spark.sql(f"ALTER TABLE {self._sql_name} {change}")
+
+        locations = {name: f"LOCATION {sql_text(self._location(state, name))}" for name in state.slots}
+        if added := state.slots.keys() - known.keys():
+            alter("ADD " + " ".join(f"{partition(name)} {locations[name]}" for name in added))
+        for name in state.slots.keys() & known.keys():
+            if state.slots[name] != known[name]:
+                alter(f"{partition(name)} SET {locations[name]}")
+        if gone := known.keys() - state.slots.keys():
+            alter("DROP " + ", ".join(map(partition, gone)))
+        storage.write_text(self._pointer, json.dumps(asdict(replace(state, in_catalog=True))))

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.functions.text import quote_name
 from lakeloom.operators.joins import join_lookup
-from lakeloom.operators.ranking import last_n_per_entity
 
 TARGET_KEYS = ("load_table_schema", "load_table_name")
 FILE_LIST_CHARACTERS = 65_000
 
+_PATH_SHARES = 512
+
 
 def count_load(rows: DataFrame) -> dict[str, int]:
     """The number of rows by load id, in load order. There is one entry per folder of the table."""
@@ -49,9 +50,16 @@ def last_success_offset(ledger: DataFrame) -> DataFrame:
 def file_lists(files: DataFrame, keys: Sequence[str], characters: int = FILE_LIST_CHARACTERS) -> DataFrame:
     """Per key, the sorted ``file_path`` values joined by commas and cut to what a ledger's text column holds.
 
-    A path and its comma take at least two characters, so only the first paths of a key are gathered.
+    Each key's paths are dealt into many shares, and only those that fit the list of their share are brought together.
     """
-    first = last_n_per_entity(files.select(*keys, "file_path"), keys, [F.asc("file_path")], characters // 2 + 1)
+
+    def fitting(paths: DataFrame, *groups: Column | str) -> DataFrame:
+        earlier = Window.partitionBy(*groups).orderBy("file_path").rowsBetween(Window.unboundedPreceding, -1)
+        start = F.coalesce(F.sum(F.length("file_path") + 1).over(earlier), F.lit(0))
+        return paths.withColumn("_start", start).where(F.col("_start") <= characters)
+
+    share = F.pmod(F.xxhash64("file_path"), _PATH_SHARES)
+    first = fitting(fitting(files.select(*keys, "file_path"), *keys, share), *keys)
     joined = F.array_join(F.sort_array(F.collect_list("file_path")), ",")
     return first.groupBy(*keys).agg(F.substring(joined, 1, characters).alias("file_list"))
 

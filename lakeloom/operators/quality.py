@@ -12,6 +12,7 @@ from lakeloom.functions.arrays import computed_once
 from lakeloom.functions.casts import cast_model_text, cast_text, parse_decimal
 from lakeloom.functions.text import empty_to_null, matches, quote_name, sql_text
 from lakeloom.operators.joins import join_lookup
+from lakeloom.session import materialize
 from lakeloom.settings import OutboundJob, Rule, TargetField
 
 FIELD_FORMS = {"digits": "[0-9]+", "email": "[^@]+@[^@]+"}
@@ -52,11 +53,12 @@ def check_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     checked = rows
     for rule in rules:
         if rule.kind == "unique":
-            # Counting and joining back only the repeated keys spreads a hot key, which a window would not.
+            # A window would gather a hot key in one task. The repeated keys are usually few, and once they are
+            # stored Spark can see that and need not shuffle the rows at all.
             keys = [name for name in dict.fromkeys(["load_id", rule.column]) if name in rows.columns]
             counts = rows.dropna(subset=keys).groupBy(*keys).agg(F.count("*").alias("_copies"))
             repeated = counts.where("_copies > 1").withColumnRenamed("_copies", f"_copies_{rule.name}")
-            checked = join_lookup(checked, repeated, keys)
+            checked = join_lookup(checked, materialize(repeated), keys)
     broken = F.concat_ws(",", *(F.when(~_holds(rule).eqNullSafe(True), rule.name) for rule in rules))
     return checked.select(*map(quote_name, rows.columns), computed_once(broken).alias("failed_rules"))
 

@@ -26,7 +26,7 @@ from lakeloom.sources.loads import scan_loads
 
 def _nested_records(responses: DataFrame, entities: Sequence[Entity]) -> DataFrame:
     """One row per record, as the JSON text that it is, so that keys which no setting knows yet are kept too."""
-    records = spread(responses).select(
+    records = responses.select(
         entity_name(entities).alias("entity"),
         "load_id",
         "listing_id",
@@ -60,7 +60,7 @@ def land_records(lake: Lake, entity: Entity, responses: DataFrame) -> DataFrame:
     with logged_stage(lake, entity.domain, entity.name, "landing") as counts:
         own = responses.where(serves(entity.need("api")))
         counts.update(dict.fromkeys(count_load(own), 0))
-        _write_records(lake, own, [entity])
+        _write_records(lake, spread(own), [entity])
         landed = scan_loads(read_landed_records(lake, entity), list(counts))
         counts.update(count_load(landed))
     return landed
@@ -74,8 +74,10 @@ def land_flat(lake: Lake, entity: Entity, records: DataFrame, *rules: EntityRule
 
 def land_listings(lake: Lake, entities: Sequence[Entity], responses: DataFrame) -> DataFrame:
     """Land each page of the complete listings once, and nothing of the failed ones; return the listings' log."""
-    listings, taken = settle_listings(page_facts(responses, entities))
-    stored = _write_records(lake, responses.join(taken, "response_id", "left_semi"), entities)
+    listings, surplus = settle_listings(page_facts(responses, entities))
+    # Usually few responses are surplus. Once that is known, the bodies need not be shuffled to leave them out.
+    taken = spread(responses).join(materialize(surplus), "response_id", "left_anti")
+    stored = _write_records(lake, taken, entities)
     landed = scan_loads(stored, list(count_load(responses)))
     per_file = materialize(landed.groupBy("listing_id", F.col("_metadata.file_path").alias("file_path")).count())
     totals = per_file.groupBy("listing_id").agg(
@@ -96,7 +98,7 @@ def land_history(lake: Lake, entity: Entity, responses: DataFrame, history: Hist
     """
     load_id = lake.run.load_id
     with logged_stage(lake, entity.domain, entity.name, "backfill", [load_id]) as counts:
-        records = _nested_records(responses.where(serves(entity.need("api"))), [entity])
+        records = _nested_records(spread(responses.where(serves(entity.need("api")))), [entity])
         dated = records.withColumn("moment", computed_once(F.get_json_object("record", f"$.{time_key}")))
         dated = dated.withColumn("moment", computed_once(parse_time(F.col("moment"))))
         sliced = dated.withColumn("slice_no", history.slice_of(F.col("moment"))).where("slice_no IS NOT NULL")

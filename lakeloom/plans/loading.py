@@ -17,9 +17,10 @@ from lakeloom.functions.times import load_time
 from lakeloom.lake import storage
 from lakeloom.lake.layout import Lake
 from lakeloom.lake.tables import Table
+from lakeloom.operators.joins import join_lookup
 from lakeloom.operators.lineage import AUDIT_COLUMNS, add_audit_columns
 from lakeloom.operators.loads import count_load, high_water_mark
-from lakeloom.operators.merge import last_load_per_key, replace_where, upsert_by_key
+from lakeloom.operators.merge import last_load_per_key, upsert_by_key
 from lakeloom.operators.quality import profile_widths
 from lakeloom.operators.ranking import latest_per_key, sort_keys
 from lakeloom.operators.shaping import apply_column_mapping, cast_typed, select_ordered, stringify_columns
@@ -27,8 +28,8 @@ from lakeloom.plans.run_log import logged_stage
 from lakeloom.session import small_frame
 from lakeloom.settings import ColumnMapping, Entity, Target
 from lakeloom.sinks.layers import write_load_partition
-from lakeloom.sinks.tables import reload_on_drift
-from lakeloom.sources.loads import scan_loads
+from lakeloom.sinks.tables import clean_and_insert, reload_on_drift
+from lakeloom.sources.loads import loads_condition, scan_loads
 
 
 def ledger_offset(lake: Lake, target: Target) -> str | None:
@@ -72,8 +73,8 @@ def _one_row_per_key(entity: Entity, rows: DataFrame) -> DataFrame:
 
 def _sized_columns(table: Table, rows: DataFrame) -> str:
     """Declarations for text columns that hold ``rows``. An existing width changes only if it is too small."""
-    state = table.state()
-    declared = {field.name: field.dataType for field in StructType.fromDDL(state.declared_columns)} if state else {}
+    fields = StructType.fromDDL(table.state().declared_columns) if table.exists() else []
+    declared = {field.name: field.dataType for field in fields}
 
     def column_type(name: str, longest: int | None, needed: str) -> str:
         current = declared.get(name)
@@ -84,38 +85,51 @@ def _sized_columns(table: Table, rows: DataFrame) -> str:
     return ", ".join(f"{quote_name(name)} {column_type(name, longest, needed)}" for name, _, longest, needed in widths)
 
 
+def _apply(
+    table: Table, target: Target, rows: DataFrame, staged: DataFrame, load_ids: list[str], **notes: str | None
+) -> None:
+    """Change an existing table by ``rows``, which are what remains of the ``staged`` rows of these loads."""
+    by_load = table.state().partition_by == "load_id"
+    reloaded = loads_condition(load_ids if "load_id" in rows.columns else ())
+    if target.mode == "upsert":
+        superseded = join_lookup(table.read(), staged.select(*target.keys).distinct(), target.keys, "left_semi")
+        others = () if by_load else (table.read().where(reloaded), staged)
+        touched = {*table.partitions_of(superseded, *others), *(load_ids if by_load else ())}
+        kept = table.read(touched).where(f"({reloaded}) IS NOT TRUE")
+        table.replace(upsert_by_key(kept, rows, target.keys, staged_keys=staged), touched, **notes)
+    elif target.cleanup == "true":
+        table.replace(rows, **notes)
+    elif by_load and not target.cleanup:
+        table.replace(rows, load_ids, **notes)
+    else:
+        clean_and_insert(table, f"({reloaded}) OR ({target.cleanup or 'false'})", rows, **notes)
+
+
 def _write(lake: Lake, entity: Entity, table: Table, source: DataFrame, load_ids: list[str]) -> None:
-    target, state, newest = entity.target, table.state(), max(load_ids, default=None)
+    target, definition = entity.target, table.definition() if table.exists() else None
     rows = scan_loads(source, load_ids)
     merged = target.mode == "upsert" and entity.merge_order
     staged, columns = _shape(lake, target, _one_row_per_key(entity, rows) if merged else rows)
     overlapping = target.mode == "upsert" and len(load_ids) > 1 and not merged
     rows = last_load_per_key(staged, target.keys) if overlapping else staged
-    rows = select_ordered(rows, table.schema().names if state else columns)
+    rows = select_ordered(rows, table.schema().names if definition else columns)
     is_text = not (target.mapping or target.columns or target.audit_user)
-    declared = _sized_columns(table, rows) if is_text else None
-
-    if state is None:
-        table.create(rows, target.mode == "append" and "load_id" in columns, declared, newest)
-    elif state.by_load and target.mode == "append" and not target.cleanup:
-        table.write_loads(rows, load_ids, declared)
+    notes = {
+        "last_load": max(load_ids, default=None),
+        "declared_columns": _sized_columns(table, rows) if is_text else None,
+    }
+    if definition:
+        _apply(table, target, rows, staged, load_ids, **notes)
     else:
-        kept = table.read()
-        if "load_id" in kept.columns:
-            kept = kept.where(~F.col("load_id").isin(load_ids).eqNullSafe(True))
-        if target.mode == "upsert":
-            table.replace(upsert_by_key(kept, rows, target.keys, staged_keys=staged), newest, declared)
-        else:
-            table.replace(replace_where(kept, target.cleanup or "false", rows), newest, declared)
-    if state is None or declared not in (None, state.declared_columns):
+        table.create(rows, target.partition_by or ("load_id" if "load_id" in columns else None), **notes)
+    if table.definition() != definition:
         entry = {"table_name": table.name, "definition": table.definition(), "logged_at": utc_now()}
         lake.ledger("definitions").append([entry])
 
 
 def _first_outdated_load(table: Table, target: Target, changed_at: Mapping[str, datetime]) -> str | None:
     """The oldest load that the table holds and that has changed since the table was written."""
-    state = table.state()
-    if not (state and state.last_load):
+    if not (table.exists() and (state := table.state()).last_load):
         return None
     written = datetime.fromisoformat(state.written_at)
     outdated = [load_id for load_id, moment in changed_at.items() if load_id <= state.last_load and moment > written]
@@ -170,11 +184,10 @@ def load_target(
             pending = dict([max(pending.items())])
         counts.update(pending)
 
-        state = table.state()
-        held = state and state.last_load or ""
+        held = (table.state().last_load or "") if table.exists() else ""
         fresh = [load_id for load_id in pending if load_id > held or (outdated and load_id >= outdated)]
         with _ledger_entry(lake, entity, pending) if pending else nullcontext():
-            if fresh or state is None:
+            if fresh or not table.exists():
                 _write(lake, entity, table, source, fresh)
             elif pending:
                 table.register()

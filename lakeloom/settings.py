@@ -244,6 +244,8 @@ class Target:
     ``append`` adds the pending loads after removing the rows for which ``cleanup`` is true (``true`` truncates).
     ``upsert`` replaces the rows that share ``keys`` with a pending row. Rows are shaped by ``mapping``, or
     converted to the typed ``columns`` (by name, or through ``expressions``), or else copied as text.
+
+    A run rewrites only the partitions that it changes. ``partition_by`` is ``load_id`` if the table has that column.
     """
 
     schema: str
@@ -256,6 +258,7 @@ class Target:
     audit_user: str | None = None
     cleanup: str | None = None
     latest_only: bool = False
+    partition_by: str | None = None
 
     def __post_init__(self) -> None:
         _require_one_of("A target's mode", self.mode, "append", "upsert")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +10,7 @@ from lakeloom.errors import SettingsError
 from lakeloom.lake.tables import Table
 from lakeloom.operators.merge import replace_where
 from lakeloom.operators.shaping import select_ordered, stringify_columns
-from lakeloom.session import concurrently
+from lakeloom.session import concurrently, materialize
 
 
 def full_refresh(table: Table, source: DataFrame) -> None:
@@ -18,9 +18,26 @@ def full_refresh(table: Table, source: DataFrame) -> None:
     table.replace(select_ordered(source, table.schema().names))
 
 
-def clean_and_insert(table: Table, cleanup: str, rows: DataFrame) -> None:
-    """Remove the rows for which the SQL condition is true and insert ``rows``: both, or on failure neither."""
-    table.replace(replace_where(table.read(), cleanup, select_ordered(rows, table.schema().names)))
+def clean_and_insert(table: Table, cleanup: str, rows: DataFrame, **notes: str | None) -> None:
+    """Remove the rows for which the SQL condition is true and insert ``rows``: both, or on failure neither.
+
+    Only partitions that lose or gain rows are rewritten. ``notes`` go to :meth:`Table.replace`.
+    """
+    rows = select_ordered(rows, table.schema().names)
+    touched = table.partitions_of(table.read().where(cleanup), rows)
+    table.replace(replace_where(table.read(touched), cleanup, rows), touched, **notes)
+
+
+def merge_into(table: Table, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> list[str]:
+    """Reduce ``rows`` together with the stored rows of their partitions, and return those partitions.
+
+    This suits tables in which a key never changes partition. A ``merge`` that ignores repeats makes it repeatable.
+    """
+    fresh = materialize(merge(rows))
+    if touched := table.partitions_of(fresh):
+        merged = merge(table.read(touched).unionByName(fresh))
+        table.replace(merged.hint("rebalance", table.state().partition_by), touched)
+    return touched
 
 
 def reload_on_drift(stage: Table, rows: DataFrame) -> str:

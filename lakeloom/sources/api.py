@@ -101,10 +101,10 @@ def page_facts(responses: DataFrame, entities: Sequence[Entity]) -> DataFrame:
 
 
 class Settlement(NamedTuple):
-    """A row per listing with how it ended, and the ``response_id`` of every page of the complete ones."""
+    """A row per listing with how it ended, and the ``response_id`` of the good responses that are not to be landed."""
 
     listings: DataFrame
-    taken: DataFrame
+    surplus: DataFrame
 
 
 def settle_listings(facts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Settlement:
@@ -149,4 +149,5 @@ def settle_listings(facts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Settl
     )
     stops = ends.selectExpr("listing_id", "stop.pages_taken AS last_page")
     taken = join_lookup(reached, stops, ["listing_id"], "inner").where("page_num <= last_page")
-    return Settlement(listings, taken.select("response_id"))
+    surplus = facts.where("records > 0").select("response_id").join(taken, "response_id", "left_anti")
+    return Settlement(listings, surplus)

@@ -24,13 +24,18 @@ def scan_parquet_merged(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(StructType(merged.fields[:]).add("load_id", StringType())).parquet(folder)
 
 
+def loads_condition(load_ids: Collection[str]) -> str:
+    """SQL that is true for the rows of these loads."""
+    return f"load_id IN ({', '.join(map(sql_text, load_ids))})" if load_ids else "false"
+
+
 def scan_loads(
     rows: DataFrame, load_ids: Collection[str] | None = None, after: str | None = None, through: str | None = None
 ) -> DataFrame:
     """The named loads, or those in a range. The folders of the others are not opened."""
     load_id = F.col("load_id")
     if load_ids is not None:
-        rows = rows.where(f"load_id IN ({', '.join(map(sql_text, load_ids))})" if load_ids else "false")
+        rows = rows.where(loads_condition(load_ids))
     if after is not None:
         rows = rows.where(load_id > after)
     if through is not None:

@@ -1,4 +1,4 @@
-"""Running a stream, and two ways to write a micro-batch so that replaying it changes nothing."""
+"""Running a stream, and appending a micro-batch so that replaying it changes nothing."""
 
 from __future__ import annotations
 
@@ -7,11 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.lake import storage
 from lakeloom.lake.layout import Lake
-from lakeloom.session import materialize
 from lakeloom.sinks.layers import overwrite_partitions
-from lakeloom.sources.loads import read_stored
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -34,24 +31,3 @@ def run_stream(lake: Lake, name: str, stream: DataFrame, write: BatchWriter, eve
 def append_batch(rows: DataFrame, batch_id: int, folder: str) -> None:
     """Add rows to their loads. Each batch has its own subfolder in a load, which a replay overwrites."""
     overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id)), folder, "load_id", "batch_id")
-
-
-def merge_batch(
-    rows: DataFrame, batch_id: int, folder: str, partition: str, merge: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Merge rows into just those partitions of a table that they touch, and return these partitions' new content.
-
-    ``merge`` reduces stored and new rows together, and the partition column is never null. The result is complete
-    in a side folder before any partition is replaced, so a replay after a stop in mid-replacement starts from there.
-    """
-    spark = rows.sparkSession
-    pending, marker = f"{folder}_pending/rows", f"{folder}_pending/batch_id"
-    if storage.read_text(marker) != str(batch_id):
-        fresh = materialize(merge(rows))
-        touched = [value for (value,) in fresh.select(partition).distinct().collect()]
-        stored = read_stored(spark, folder, rows.schema).where(F.col(partition).isin(touched))
-        merge(stored.unionByName(fresh)).hint("rebalance", partition).write.parquet(pending, mode="overwrite")
-        storage.write_text(marker, str(batch_id))
-    merged = spark.read.schema(rows.schema).parquet(pending)
-    overwrite_partitions(merged, folder, partition)
-    return merged

@@ -11,12 +11,20 @@ from pyspark.sql import functions as F
 
 from lakeloom.functions.times import year_month
 from lakeloom.lake.layout import Lake
+from lakeloom.lake.tables import Table
 from lakeloom.operators.ranking import newest_versions
-from lakeloom.sinks.layers import overwrite_partitions
-from lakeloom.sources.loads import read_stored
-from lakeloom.streaming.batches import merge_batch, run_stream
+from lakeloom.session import small_frame
+from lakeloom.sinks.tables import merge_into
+from lakeloom.streaming.batches import run_stream
 
-CALL_TOTALS_SCHEMA = "call_date date, calls bigint, connected_calls bigint, talk_seconds bigint"
+SCHEMA = "current"
+
+
+def _table(lake: Lake, name: str, like: DataFrame, partition_by: str) -> Table:
+    table = lake.table(SCHEMA, name)
+    if not table.exists():
+        table.create(small_frame(lake.spark, [], like.schema.toNullable().toDDL()), partition_by)
+    return table
 
 
 def stream_newest_versions(
@@ -33,14 +41,14 @@ def stream_newest_versions(
     The key is an integer that rises with time. Neighbouring keys share a partition, so a pull of recent records
     touches few of them, while ``buckets`` bounds the number of partitions whatever the keys are.
     """
-    folder = lake.path("current", name)
     placed = versions.withColumn("key_bucket", F.expr(f"CAST(pmod({key} DIV {keys_per_range}, {buckets}) AS int)"))
+    table = _table(lake, name, placed, "key_bucket")
 
     def write(rows: DataFrame, batch_id: int) -> None:
-        merge_batch(rows, batch_id, folder, "key_bucket", lambda merged: newest_versions(merged, key))
+        merge_into(table, rows, lambda merged: newest_versions(merged, key))
 
     run_stream(lake, name, placed, write, every)
-    return read_stored(lake.spark, folder, placed.schema).drop("key_bucket")
+    return table.read().drop("key_bucket")
 
 
 def stream_call_totals(lake: Lake, name: str, calls: DataFrame, every: str | None = None) -> DataFrame:
@@ -49,19 +57,23 @@ def stream_call_totals(lake: Lake, name: str, calls: DataFrame, every: str | Non
     A call that is delivered again counts once, with its longest talk time. The distinct calls are stored by month,
     and a batch totals only the months that it touches.
     """
-    distinct_calls, totals = lake.path("current", f"{name}_calls"), lake.path("current", name)
 
     def one_row_per_call(rows: DataFrame) -> DataFrame:
         return rows.groupBy("month", "call_id", "begin_at").agg(F.max("talk_seconds").alias("talk_seconds"))
 
-    def write(rows: DataFrame, batch_id: int) -> None:
-        months = merge_batch(rows, batch_id, distinct_calls, "month", one_row_per_call)
-        daily = months.groupBy("month", F.col("begin_at").cast("date").alias("call_date")).agg(
+    def daily(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("month", F.col("begin_at").cast("date").alias("call_date")).agg(
             F.count("*").alias("calls"),
             F.count_if(F.col("talk_seconds") > 0).alias("connected_calls"),
             F.coalesce(F.sum("talk_seconds"), F.lit(0)).alias("talk_seconds"),
         )
-        overwrite_partitions(daily, totals, "month")
 
-    run_stream(lake, name, calls.withColumn("month", year_month("begin_at")), write, every)
-    return read_stored(lake.spark, totals, CALL_TOTALS_SCHEMA).drop("month")
+    placed = calls.withColumn("month", year_month("begin_at"))
+    distinct_calls, totals = _table(lake, f"{name}_calls", placed, "month"), _table(lake, name, daily(placed), "month")
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        if months := merge_into(distinct_calls, rows, one_row_per_call):
+            totals.replace(daily(distinct_calls.read(months)), months)
+
+    run_stream(lake, name, placed, write, every)
+    return totals.read().drop("month")

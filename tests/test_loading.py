@@ -70,6 +70,18 @@ def test_a_changed_load_is_replaced_or_refused_but_never_doubled(spark, lake, st
         load_target(lake, without_load, staged, changed_at={TWO: utc_now()})
 
 
+@pytest.mark.parametrize("partition_by", [None, "id"])
+def test_an_upsert_leaves_partitions_without_its_keys_alone(spark, lake, staged, partition_by):
+    entity = entity_with(mode="upsert", keys=("id",), columns="id int, load_id string", partition_by=partition_by)
+    for load_id in (ONE, TWO):
+        load_target(lake, entity, staged, through=load_id)
+    files = set(read_target(lake, entity.target).inputFiles())
+    load_target(lake, entity, staged)
+    result = read_target(lake, entity.target)
+    assert files < set(result.inputFiles())
+    assert bag(result) == bag([(1, ONE), (None, ONE), (2, TWO), (2, TWO), (None, TWO), (3, THREE)])
+
+
 def test_a_stop_while_rewriting_leaves_the_old_rows(lake, staged):
     entity = entity_with(mode="upsert", keys=("id",), columns="id int")
     load_target(lake, entity, staged, through=ONE)

@@ -20,17 +20,17 @@ from lakeloom.settings import OutboundJob, TableQuery, TargetField
 from lakeloom.sinks import exports
 from lakeloom.sinks.layers import write_json_chunks
 from lakeloom.sinks.tables import clean_and_insert, full_refresh, snapshot_tables
-from tests.support import Stop, bag, files_under, frame, write_files
+from tests.support import Stop, bag, files_under, frame, stopped_at, write_files
 
 
 def csv_rows(content):
     return list(csv.reader(io.StringIO(content.decode(), newline="")))
 
 
-@pytest.fixture
-def table(spark, lake):
+@pytest.fixture(params=[None, "id"], ids=["whole", "partitioned"])
+def table(spark, lake, request):
     table = lake.table("model", "things")
-    table.create(frame(spark, "name string, id int", [("a", 1), ("b", 2), ("c", None)]))
+    table.create(frame(spark, "name string, id int", [("a", 1), ("b", 2), ("c", None)]), request.param)
     return table
 
 
@@ -58,6 +58,26 @@ def test_a_failed_change_leaves_the_table_as_it_was(spark, table):
     assert bag(spark.table(table.name)) == bag(table.read()) == before
 
 
+def test_a_stop_before_the_catalog_is_updated_is_made_good_by_the_next_change(spark, table):
+    with stopped_at("lakeloom.lake.tables.Table._point_catalog"):
+        clean_and_insert(table, "id = 1", frame(spark, "id int, name string", [(1, "new")]))
+    assert spark.table(table.name).count() == 3
+    clean_and_insert(table, "id IS NULL", frame(spark, "id int, name string", [(None, "newer")]))
+    assert bag(spark.table(table.name)) == bag([("new", 1), ("b", 2), ("newer", None)])
+
+
+def test_a_change_rewrites_only_the_partitions_that_it_touches(spark, lake):
+    table = lake.table("model", "months")
+    table.create(spark.range(12).selectExpr("id", "id % 4 AS month"), "month")
+    untouched = set(table.read(["0", "3"]).inputFiles())
+    clean_and_insert(table, "id = 1", spark.sql("SELECT 20L AS id, 2L AS month"))
+    assert untouched == set(table.read(["0", "3"]).inputFiles())
+    assert bag(spark.table(table.name).select("id")) == bag((n,) for n in (0, *range(2, 12), 20))
+    with pytest.raises(SettingsError, match="not to be replaced"):
+        table.replace(spark.sql("SELECT 1L AS id, 3L AS month"), ["2"])
+    assert table.read().count() == 12
+
+
 def test_a_table_is_declared_again_to_a_catalog_that_forgot_it(spark, table):
     spark.sql(f"DROP TABLE {table.name}")
     table.replace(table.read().where("id = 1"))

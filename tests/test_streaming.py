@@ -14,6 +14,7 @@ from lakeloom.jobs.crm.activities import stream_current_records
 from lakeloom.jobs.datasets import SCHEMAS
 from lakeloom.jobs.feeds.landing import stream_daily_call_totals
 from lakeloom.jobs.inbound.entities import FLOW
+from lakeloom.lake.tables import Table
 from lakeloom.session import small_frame
 from lakeloom.streaming import batches
 from lakeloom.streaming.files import stream_files
@@ -30,15 +31,15 @@ def arrive(spark, tmp_path):
     return add
 
 
-def with_a_replay(run):
-    """Fail a run just after its batch has been written but before that is recorded, and run it again."""
-    write = batches.overwrite_partitions
+def with_a_replay(run, owner=batches, name="overwrite_partitions"):
+    """Fail a run just after its batch has first written something but before that is recorded, and run it again."""
+    write = getattr(owner, name)
 
     def write_then_fail(*arguments):
         write(*arguments)
         raise OSError("lost after writing")
 
-    with mock.patch.object(batches, "overwrite_partitions", write_then_fail), pytest.raises(StreamingQueryException):
+    with mock.patch.object(owner, name, write_then_fail), pytest.raises(StreamingQueryException):
         run()
     return run()
 
@@ -61,13 +62,14 @@ def test_only_newer_versions_replace_and_untouched_ranges_stay(lake, arrive):
 
     folder = arrive("biz_records", [version(1, 5), version(2, 5), version(2, 5), version(7_000_000, 5)])
     stream_current_records(lake, folder)
-    far_range = files_under(lake.path("current", "activity_records", "key_bucket=7"))
+    table = lake.table("current", "activity_records")
+    far_range = table.read(["7"]).inputFiles()
     arrive("biz_records", [version(1, 4), version(2, 6), version(-3, 1)])
-    current = with_a_replay(lambda: stream_current_records(lake, folder))
+    current = with_a_replay(lambda: stream_current_records(lake, folder), Table, "replace")
     assert bag(current.select("record_id", "rep_id")) == bag(
         [(1, "day 5"), (2, "day 6"), (-3, "day 1"), (7_000_000, "day 5")]
     )
-    assert far_range and files_under(lake.path("current", "activity_records", "key_bucket=7")) == far_range
+    assert far_range and table.read(["7"]).inputFiles() == far_range
 
 
 def test_redelivered_calls_count_once_however_late(lake, arrive):
@@ -83,7 +85,7 @@ def test_redelivered_calls_count_once_however_late(lake, arrive):
     )
     stream_daily_call_totals(lake, folder)
     arrive("api_pages", [page((1, "2024-01-01", 5), (2, "2024-01-01", 3), (2, "2024-01-02", 0), (4, "2024-13-01", 1))])
-    totals = with_a_replay(lambda: stream_daily_call_totals(lake, folder))
+    totals = with_a_replay(lambda: stream_daily_call_totals(lake, folder), Table, "replace")
     assert bag(totals) == bag([(date(2024, 1, 1), 2, 2, 12), (date(2024, 1, 2), 1, 0, 0), (date(2024, 9, 1), 1, 0, 0)])
 
 
