@@ -21,11 +21,14 @@ _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 _ITEM = f"(?:{_NUMBER}|{_STRING}){_SPACE}"
 _ARRAY = rf"{_SPACE}\[{_SPACE}(?:{_ITEM}(?:,{_SPACE}{_ITEM})*+)?\]{_SPACE}"
+# The usual array, such as [3,1], which is cheaper to split than to parse.
+_PLAIN_NUMBERS = r"\[[1-9][0-9]*+(?:,[1-9][0-9]*+)*+\]"
 
 
 def array_items(content: Column) -> Column:
     """The elements, as text, of content that is an array. Null for any other content."""
-    return F.when(matches(content, _ARRAY), F.from_json(content, "array<string>"))
+    plain = F.when(matches(content, _PLAIN_NUMBERS), F.split(F.btrim(content, F.lit("[]")), ","))
+    return F.when(content.contains("["), plain.when(matches(content, _ARRAY), F.from_json(content, "array<string>")))
 
 
 def chosen_keys(content: Column, items: Column | None = None) -> Column:

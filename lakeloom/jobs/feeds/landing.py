@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +14,10 @@ from lakeloom.jobs.datasets import QUARTER_CLOSE, SCHEMAS, job_lake, read_table
 from lakeloom.jobs.feeds.entities import ALL_FEEDS, CALLS
 from lakeloom.jobs.feeds.flatten import call_rule, feed_records
 from lakeloom.lake.layout import Lake
-from lakeloom.operators.flatten import flatten_entity
 from lakeloom.operators.loads import high_water_mark
 from lakeloom.operators.periods import HistoryRange, midnight
-from lakeloom.plans.ingest import carry_to_model
-from lakeloom.plans.land_api import account_for_slices, land_history, land_listings, land_records, read_landed_records
+from lakeloom.plans.ingest import carry_to_model, read_flat_records
+from lakeloom.plans.land_api import account_for_slices, land_history, land_listings, land_records
 from lakeloom.plans.loading import ledger_offset, read_target
 from lakeloom.sinks.layers import write_landing
 from lakeloom.sources.api import serves, unwrap_envelope
@@ -77,13 +74,8 @@ def recording_manifest(spark: SparkSession, data_dir: str, lake: Lake | None = N
 
 def load_calls(lake: Lake, responses: DataFrame, roster: DataFrame) -> None:
     """Carry the pulls that the call table does not have yet from their responses through all layers into it."""
-    spec = replace(CALLS.flat, columns=(*CALLS.flat.columns, "load_id"))
-
-    def flat_calls(load_ids: Collection[str]) -> DataFrame:
-        return flatten_entity(scan_loads(read_landed_records(lake, CALLS), load_ids), spec, call_rule(roster))
-
     land_records(lake, CALLS, scan_loads(responses, after=ledger_offset(lake, CALLS.target)))
-    carry_to_model(lake, CALLS, flat_calls)
+    carry_to_model(lake, CALLS, lambda *loads: read_flat_records(*loads, call_rule(roster)))
 
 
 def api_to_model(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

@@ -60,7 +60,7 @@ def cast_typed(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def apply_column_mapping(rows: DataFrame, mapping: Sequence[ColumnMapping]) -> DataFrame:
     """Rename, cast and derive columns. Active lines are taken in the source's column order, derived ones last."""
-    active = [line for line in mapping if line.active.upper() == "Y"]
+    active = [line for line in mapping if line.is_active]
     require_columns(rows, (line.source for line in active if line.source))
     places = {name: place for place, name in enumerate(rows.columns)}
     active.sort(key=lambda line: places.get(line.source, len(places)))

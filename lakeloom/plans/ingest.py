@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from contextlib import suppress
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +14,13 @@ from lakeloom.context import check_load_id
 from lakeloom.errors import SettingsError
 from lakeloom.lake import storage
 from lakeloom.lake.layout import Lake
-from lakeloom.operators.flatten import flatten_entity, render_flat_text
+from lakeloom.operators.flatten import EntityRule, flatten_entity, render_flat_text
+from lakeloom.operators.lineage import derive_load_id
 from lakeloom.operators.shaping import select_ordered, stringify_columns
 from lakeloom.plans.enriched import promote_to_enriched
-from lakeloom.plans.land_api import land_records
+from lakeloom.plans.land_api import land_records, read_landed_records
 from lakeloom.plans.land_database import land_database
-from lakeloom.plans.land_files import land_files, land_object
+from lakeloom.plans.land_files import land_files
 from lakeloom.plans.loading import load_target
 from lakeloom.plans.raw import landed_records, promote_to_raw
 from lakeloom.plans.run_log import empty_status, logged_stage, unfinished_loads
@@ -28,7 +30,7 @@ from lakeloom.sinks.files import Release
 from lakeloom.sinks.layers import write_landing
 from lakeloom.sources.database import JDBC_URLS, Database
 from lakeloom.sources.drop_folder import list_drop_folder
-from lakeloom.sources.loads import scan_parquet_merged
+from lakeloom.sources.loads import scan_loads, scan_parquet_merged
 
 
 @dataclass(frozen=True)
@@ -48,64 +50,79 @@ def _connected[Connection](connection: Connection | None, entity: Entity) -> Con
     return connection
 
 
-def _drop(lake: Lake, entity: Entity, connections: Connections) -> DataFrame:
+def _land_files(lake: Lake, entity: Entity, connections: Connections, load_id: str) -> None:
     drop = _connected(connections.drop_folder, entity)
-    return list_drop_folder(lake.spark, drop, [entity]) if isinstance(drop, str) else drop
+    listing = list_drop_folder(lake.spark, drop, [entity]) if isinstance(drop, str) else drop
+    land_files(lake, [entity], listing, load_id, connections.release)
 
 
-def _picked(entity: Entity, landed: DataFrame, load_id: str) -> DataFrame:
-    return select_ordered(landed, entity.source_columns or landed.columns).withColumn("load_id", F.lit(load_id))
+def _land_database(lake: Lake, entity: Entity, connections: Connections, load_id: str) -> None:
+    database = _connected(connections.databases.get(entity.need("database").connection), entity)
+    land_database(lake, entity, database, load_id)
 
 
-def _from_files(lake: Lake, entity: Entity, connections: Connections, load_id: str) -> DataFrame:
-    land_files(lake, [entity], _drop(lake, entity, connections), load_id, connections.release)
-    return landed_records(lake, entity, [load_id])
+def _land_table(lake: Lake, entity: Entity, connections: Connections, load_id: str) -> None:
+    with logged_stage(lake, entity.domain, entity.name, "landing", [load_id]) as counts:
+        table = _connected(connections.tables.get(entity.source_system.partition("_")[2]), entity)
+        counts[load_id] = write_landing(stringify_columns(table), lake.landing(entity, load_id)).count()
 
 
-def _from_database(lake: Lake, entity: Entity, connections: Connections, load_id: str) -> DataFrame:
-    database = _connected(connections.databases.get(entity.need("database").connection), entity)
-    return _picked(entity, land_database(lake, entity, database, load_id), load_id)
+def _land_responses(lake: Lake, entity: Entity, connections: Connections, load_id: str) -> None:
+    land_records(lake, entity, _connected(connections.api_responses, entity).withColumn("load_id", F.lit(load_id)))
 
 
-def _from_table(lake: Lake, entity: Entity, connections: Connections, load_id: str) -> DataFrame:
-    with logged_stage(lake, entity.domain, entity.name, "landing", [load_id]) as counts:
-        table = _connected(connections.tables.get(entity.source_system.partition("_")[2]), entity)
-        landed = write_landing(stringify_columns(table), lake.landing(entity, load_id))
-        counts[load_id] = landed.count()
-    return _picked(entity, landed, load_id)
+def _picked(entity: Entity, rows: DataFrame) -> DataFrame:
+    return select_ordered(rows, [*entity.source_columns, "load_id"]) if entity.source_columns else rows
+
 
+def _read_extracts(lake: Lake, entity: Entity, load_ids: Collection[str]) -> DataFrame:
+    rows = lake.spark.read.parquet(*(lake.landing(entity, load_id) for load_id in load_ids), mergeSchema=True)
+    return _picked(entity, rows.withColumn("load_id", derive_load_id(F.col("_metadata.file_path"))))
 
-def _from_api(lake: Lake, entity: Entity, connections: Connections, load_id: str) -> DataFrame:
-    responses = _connected(connections.api_responses, entity).withColumn("load_id", F.lit(load_id))
-    landed = land_records(lake, entity, responses)
-    flat = flatten_entity(landed, entity.flat) if entity.flat else render_flat_text(landed.select("record.*"))
-    return _picked(entity, flat, load_id)
 
+def read_flat_records(lake: Lake, entity: Entity, load_ids: Collection[str], *rules: EntityRule) -> DataFrame:
+    """An entity's landed API records, flattened by its layout or else with one column per top-level key."""
+    records = scan_loads(read_landed_records(lake, entity), load_ids)
+    if not entity.flat:
+        return _picked(entity, render_flat_text(records.select("record.*", "load_id")))
+    spec = replace(entity.flat, columns=tuple(dict.fromkeys([*entity.flat.columns, "load_id"])))
+    return _picked(entity, flatten_entity(records, spec, *rules))
 
-def _from_crm_object(lake: Lake, entity: Entity, connections: Connections, load_id: str) -> DataFrame:
-    return _picked(entity, land_object(lake, entity, _drop(lake, entity, connections), load_id), load_id)
 
+LandedReader = Callable[[Lake, Entity, Collection[str]], DataFrame]
 
-# By the first word of an entity's source system. Each lands a load and returns its picked columns.
-READERS = {
-    "sftp": _from_files,
-    "api": _from_api,
-    "crm": _from_crm_object,
-    "table": _from_table,
-    **dict.fromkeys(JDBC_URLS, _from_database),
+
+class SourceKind(NamedTuple):
+    """How to land one load from a kind of source, and how to read the picked columns of landed loads."""
+
+    land: Callable[[Lake, Entity, Connections, str], None]
+    read: LandedReader
+
+
+# By the first word of an entity's source system.
+SOURCE_KINDS = {
+    **dict.fromkeys(("sftp", "crm"), SourceKind(_land_files, landed_records)),
+    **dict.fromkeys(JDBC_URLS, SourceKind(_land_database, _read_extracts)),
+    "table": SourceKind(_land_table, _read_extracts),
+    "api": SourceKind(_land_responses, read_flat_records),
 }
 
 
+def _source_kind(entity: Entity) -> SourceKind:
+    if entity.system not in SOURCE_KINDS:
+        raise SettingsError(f"{entity} has the unsupported source system {entity.source_system}")
+    return SOURCE_KINDS[entity.system]
+
+
 def ingest(
     lake: Lake, entities: Sequence[Entity], connections: Connections, domain: str, name: str, load_id: str
 ) -> int:
     """Carry one load of one entity through landing to the raw layer, and return its number of rows."""
     entity = find_entity(entities, domain, name)
     with logged_stage(lake, domain, name, "ingest", [check_load_id(load_id)], empty_status(entity)) as counts:
-        if entity.system not in READERS:
-            raise SettingsError(f"{entity} has the unsupported source system {entity.source_system}")
-        records = READERS[entity.system](lake, entity, connections, load_id)
-        counts[load_id] = promote_to_raw(lake, entity, records, [load_id]).count()
+        kind = _source_kind(entity)
+        kind.land(lake, entity, connections, load_id)
+        counts[load_id] = promote_to_raw(lake, entity, kind.read(lake, entity, [load_id]), [load_id]).count()
     return counts[load_id]
 
 
@@ -123,16 +140,15 @@ def ingest_all(lake: Lake, entities: Sequence[Entity], connections: Connections,
     return runs.where((F.col("run_id") == lake.run.run_id) & (F.col("load_id") == load_id))
 
 
-def carry_to_model(lake: Lake, entity: Entity, records: Callable[[Collection[str]], DataFrame] | None = None) -> None:
+def carry_to_model(lake: Lake, entity: Entity, read: LandedReader | None = None) -> None:
     """Take every landed load through whichever of the raw, enriched and model stages it still lacks.
 
-    The run log tells where each load stands, so this resumes after a stop, and a load that received a late file
-    goes through all stages again. ``records`` reads landed loads; by default they are the entity's files.
+    The ledgers tell where each load stands, so this resumes after a stop, and a load that received a late file goes
+    through all stages again. ``read`` replaces the usual reader of the entity's landed loads.
     """
     behind = unfinished_loads(lake, entity, ["landing", "raw", "enriched", "model"])
-    if behind["raw"] and (records or entity.system == "sftp"):
-        landed = records(behind["raw"]) if records else landed_records(lake, entity, behind["raw"])
-        promote_to_raw(lake, entity, landed, behind["raw"])
+    if behind["raw"]:
+        promote_to_raw(lake, entity, (read or _source_kind(entity).read)(lake, entity, behind["raw"]), behind["raw"])
     if behind["enriched"] and storage.has_subfolders(lake.raw(entity)):
         promote_to_enriched(lake, entity, scan_parquet_merged(lake.spark, lake.raw(entity)), behind["enriched"])
     if behind["model"] and entity.target and storage.has_subfolders(lake.enriched(entity)):

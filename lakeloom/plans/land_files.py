@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.context import check_load_id
+from lakeloom.context import check_load_id, utc_now
 from lakeloom.errors import SettingsError
+from lakeloom.functions.times import time_literal
 from lakeloom.lake.layout import Lake
 from lakeloom.operators.joins import join_lookup, without_match
 from lakeloom.operators.loads import count_load
@@ -80,30 +81,24 @@ def land_files(
         .withColumn("archive_path", archive_path())
         .withColumn("targets", F.array(F.concat(root, "landing_path"), F.concat(root, "archive_path")))
     )
-    receipts = copy_files(copies)
+    receipts = ledger.append_frame(copy_files(copies).withColumn("logged_at", time_literal(utc_now())))
 
     landed = receipts.groupBy("domain", "entity", "load_id").count().collect()
     for entity in entities:
         with logged_stage(lake, entity.domain, entity.name, "landing") as counts:
             counts.update(row[2:] for row in landed if row[:2] == (entity.domain, entity.name))
-    stored = ledger.append_frame(receipts)
     if release:
         markers = join_lookup(marker_files(drop, *entities), ready.select("release_key"), ["release_key"], "left_semi")
         release_files(ready.select("file_path").union(markers.select("file_path")), release)
-    return stored
+    return receipts
 
 
-def land_object(lake: Lake, entity: Entity, drop: DataFrame, load_id: str | None = None) -> DataFrame:
-    """Land a CRM object's bulk extract: its listed fields and modification stamp, under lower-case names."""
-    with logged_stage(lake, entity.domain, entity.name, "landing") as counts:
-        source = entity.need("crm_object")
-        if (source.origin, source.destination) != ("crm", "lake"):
-            raise SettingsError(f"{entity} goes from {source.origin} to {source.destination}, not from crm to lake")
+def land_object(lake: Lake, entity: Entity, drop: DataFrame) -> DataFrame:
+    """Land a CRM object's bulk extracts as Parquet, each under the load of its date, and return them as stored."""
+    with logged_stage(lake, entity.domain, entity.name, "extract") as counts:
         files = data_files(drop, entity)
-        if load_id:
-            files = files.withColumn("load_id", F.lit(check_load_id(load_id)))
-        counts.update(dict.fromkeys([load_id] if load_id else count_load(files), 0))
-        rows = scan_object_extract(files, entity.files.format, source)
+        rows = scan_object_extract(files, entity.files.format, entity.need("crm_object"))
+        counts.update(dict.fromkeys(count_load(files), 0))
         folder = lake.landed_records(entity.domain, entity.name)
         stored = write_load_partition(rows.hint("rebalance", "load_id"), folder, list(counts))
         counts.update(count_load(stored))

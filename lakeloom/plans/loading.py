@@ -8,28 +8,19 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType, VarcharType
 
 from lakeloom.context import check_load_id, utc_now
 from lakeloom.errors import SettingsError
-from lakeloom.functions.text import quote_name
-from lakeloom.functions.times import load_time
 from lakeloom.lake import storage
 from lakeloom.lake.layout import Lake
 from lakeloom.lake.tables import Table
-from lakeloom.operators.joins import join_lookup
-from lakeloom.operators.lineage import AUDIT_COLUMNS, add_audit_columns
 from lakeloom.operators.loads import count_load, high_water_mark
-from lakeloom.operators.merge import last_load_per_key, upsert_by_key
-from lakeloom.operators.quality import profile_widths
-from lakeloom.operators.ranking import latest_per_key, sort_keys
-from lakeloom.operators.shaping import apply_column_mapping, cast_typed, select_ordered, stringify_columns
 from lakeloom.plans.run_log import logged_stage
 from lakeloom.session import small_frame
-from lakeloom.settings import ColumnMapping, Entity, Target
+from lakeloom.settings import Entity, Target
 from lakeloom.sinks.layers import write_load_partition
-from lakeloom.sinks.tables import clean_and_insert, reload_on_drift
-from lakeloom.sources.loads import loads_condition, scan_loads
+from lakeloom.sinks.targets import write_target
+from lakeloom.sources.loads import scan_loads
 
 
 def ledger_offset(lake: Lake, target: Target) -> str | None:
@@ -44,84 +35,10 @@ def read_target(lake: Lake, target: Target) -> DataFrame:
     return table.read() if table.exists() or not target.columns else small_frame(lake.spark, [], target.columns)
 
 
-def _shape(lake: Lake, target: Target, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-    """The rows as the target wants them, still with their ``load_id``, and the target's own columns."""
-    if target.mapping:
-        stage = lake.table(f"{target.schema}_stage", target.table)
-        reload_on_drift(stage, rows)
-        columns = apply_column_mapping(rows, target.mapping).columns
-        lineage = [] if "load_id" in columns else [ColumnMapping("load_id", source="load_id")]
-        rows = apply_column_mapping(stage.read(), [*target.mapping, *lineage])
-    elif target.columns:
-        schema = StructType.fromDDL(target.columns)
-        columns = list(schema.names)
-        rows = rows.withColumns({name: F.expr(text) for name, text in target.expressions.items()})
-        rows = cast_typed(rows, schema if "load_id" in columns else schema.add("load_id", StringType()))
-    else:
-        rows, columns = stringify_columns(rows), rows.columns
-    if target.audit_user:
-        rows = add_audit_columns(rows, load_time(F.col("load_id")), target.audit_user)
-        columns = list(dict.fromkeys([*columns, *AUDIT_COLUMNS]))
-    return rows, columns
-
-
-def _one_row_per_key(entity: Entity, rows: DataFrame) -> DataFrame:
-    keyed = F.expr(" AND ".join(f"{quote_name(key)} IS NOT NULL" for key in entity.need("primary_keys")))
-    order = [F.desc("load_id"), *sort_keys(entity.merge_order)]
-    return latest_per_key(rows.where(keyed), entity.primary_keys, order).union(rows.where(~keyed))
-
-
-def _sized_columns(table: Table, rows: DataFrame) -> str:
-    """Declarations for text columns that hold ``rows``. An existing width changes only if it is too small."""
-    fields = StructType.fromDDL(table.state().declared_columns) if table.exists() else []
-    declared = {field.name: field.dataType for field in fields}
-
-    def column_type(name: str, longest: int | None, needed: str) -> str:
-        current = declared.get(name)
-        outgrown = isinstance(current, VarcharType) and (longest or 0) > current.length
-        return needed.replace("varchar(max)", "string") if current is None or outgrown else current.simpleString()
-
-    widths = profile_widths(rows).collect()
-    return ", ".join(f"{quote_name(name)} {column_type(name, longest, needed)}" for name, _, longest, needed in widths)
-
-
-def _apply(
-    table: Table, target: Target, rows: DataFrame, staged: DataFrame, load_ids: list[str], **notes: str | None
-) -> None:
-    """Change an existing table by ``rows``, which are what remains of the ``staged`` rows of these loads."""
-    by_load = table.state().partition_by == "load_id"
-    reloaded = loads_condition(load_ids if "load_id" in rows.columns else ())
-    if target.mode == "upsert":
-        superseded = join_lookup(table.read(), staged.select(*target.keys).distinct(), target.keys, "left_semi")
-        others = () if by_load else (table.read().where(reloaded), staged)
-        touched = {*table.partitions_of(superseded, *others), *(load_ids if by_load else ())}
-        kept = table.read(touched).where(f"({reloaded}) IS NOT TRUE")
-        table.replace(upsert_by_key(kept, rows, target.keys, staged_keys=staged), touched, **notes)
-    elif target.cleanup == "true":
-        table.replace(rows, **notes)
-    elif by_load and not target.cleanup:
-        table.replace(rows, load_ids, **notes)
-    else:
-        clean_and_insert(table, f"({reloaded}) OR ({target.cleanup or 'false'})", rows, **notes)
-
-
 def _write(lake: Lake, entity: Entity, table: Table, source: DataFrame, load_ids: list[str]) -> None:
-    target, definition = entity.target, table.definition() if table.exists() else None
-    rows = scan_loads(source, load_ids)
-    merged = target.mode == "upsert" and entity.merge_order
-    staged, columns = _shape(lake, target, _one_row_per_key(entity, rows) if merged else rows)
-    overlapping = target.mode == "upsert" and len(load_ids) > 1 and not merged
-    rows = last_load_per_key(staged, target.keys) if overlapping else staged
-    rows = select_ordered(rows, table.schema().names if definition else columns)
-    is_text = not (target.mapping or target.columns or target.audit_user)
-    notes = {
-        "last_load": max(load_ids, default=None),
-        "declared_columns": _sized_columns(table, rows) if is_text else None,
-    }
-    if definition:
-        _apply(table, target, rows, staged, load_ids, **notes)
-    else:
-        table.create(rows, target.partition_by or ("load_id" if "load_id" in columns else None), **notes)
+    definition = table.definition() if table.exists() else None
+    stage = lake.table(f"{entity.target.schema}_stage", entity.target.table)
+    write_target(table, stage, entity, scan_loads(source, load_ids), load_ids)
     if table.definition() != definition:
         entry = {"table_name": table.name, "definition": table.definition(), "logged_at": utc_now()}
         lake.ledger("definitions").append([entry])
@@ -133,7 +50,7 @@ def _first_outdated_load(table: Table, target: Target, changed_at: Mapping[str,
         return None
     written = datetime.fromisoformat(state.written_at)
     outdated = [load_id for load_id, moment in changed_at.items() if load_id <= state.last_load and moment > written]
-    if outdated and target.mode == "append" and target.cleanup != "true" and "load_id" not in table.schema().names:
+    if outdated and target.mode == "append" and not target.truncates and "load_id" not in table.schema().names:
         raise SettingsError(f"{table.name} has no load_id column by which to replace the changed loads {outdated}")
     return min(outdated, default=None)
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
 from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,17 +28,22 @@ from lakeloom.sources.loads import scan_loads
 from lakeloom.sources.whole_files import FILE_KEYS, PROBLEM
 
 
-def _picked(entity: Entity) -> dict:
-    return {
-        "form": entity.need("files").format,
-        "columns": entity.source_columns or entity.need("standard_columns"),
-        "by_position": not entity.source_columns,
-    }
+class _Reading(NamedTuple):
+    form: FileFormat
+    columns: Sequence[str]
+    by_position: bool
+
+
+def _reading(entity: Entity) -> _Reading:
+    form = entity.need("files").format
+    if entity.crm_object:
+        return _Reading(replace(form, check_header=False), entity.crm_object.columns(), False)
+    return _Reading(form, entity.source_columns or entity.need("standard_columns"), not entity.source_columns)
 
 
 def entity_records(entity: Entity, files: DataFrame) -> DataFrame:
     """The picked columns of an entity's data files, which are held in a frame."""
-    return scan_files(files, **_picked(entity))
+    return scan_files(files, *_reading(entity))
 
 
 def landed_records(lake: Lake, entity: Entity, load_ids: Collection[str]) -> DataFrame:
@@ -45,7 +51,7 @@ def landed_records(lake: Lake, entity: Entity, load_ids: Collection[str]) -> Dat
     folders = [lake.landing(entity, load_id) for load_id in load_ids]
     for folder in folders:
         storage.make_folder(folder)
-    records = scan_folders(lake.spark, folders, **_picked(entity))
+    records = scan_folders(lake.spark, folders, *_reading(entity))
     return records.withColumn("file_path", source_lineage(F.col("file_path"), source_folder(entity)))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lakeloom.context import utc_now
 from lakeloom.errors import NoDataError, StepsFailedError
 from lakeloom.lake.layout import Lake
+from lakeloom.operators.shaping import union_feeds
 from lakeloom.session import concurrently
 from lakeloom.settings import Entity
 
@@ -62,8 +63,15 @@ def _finished(lake: Lake, domain: str) -> DataFrame:
 
 
 def unfinished_loads(lake: Lake, entity: Entity, stages: list[str]) -> dict[str, dict[str, datetime]]:
-    """For each stage but the first, the loads that an earlier stage has worked on since it last did, and when."""
-    runs = _finished(lake, entity.domain).where(F.col("entity") == entity.name)
+    """For each stage but the first, the loads that an earlier stage has worked on since it last did, and when.
+
+    A landing counts from the moment that its own ledger has it, because its source will not be read again, even if
+    a stop kept it out of the run log.
+    """
+    as_run = ("domain", "entity", "load_id", "'landing' AS stage", "logged_at AS ended_at")
+    landings = (lake.ledger(name).read().selectExpr(*as_run) for name in ("offsets", "landed_files"))
+    is_its = (F.col("domain") == entity.domain) & (F.col("entity") == entity.name)
+    runs = union_feeds([_finished(lake, entity.domain), *landings]).where(is_its)
     behind = {stage: {} for stage in stages[1:]}
     for load_id, *ended in sorted(runs.groupBy("load_id").pivot("stage", stages).agg(F.max("ended_at")).collect()):
         for place, stage in enumerate(stages[1:], 1):

@@ -131,6 +131,12 @@ class ObjectSource:
     origin: str = "crm"
     destination: str = "lake"
 
+    def columns(self) -> tuple[str, ...]:
+        """The listed fields and the modification stamp, in lower case. Only a job into the lake has any."""
+        direction = f"from {self.origin} to {self.destination}"
+        _require(direction == "from crm to lake", f"This extract goes {direction}, not from crm to lake")
+        return tuple(dict.fromkeys(name.lower() for name in (*self.fields, self.stamp_field)))
+
 
 @dataclass(frozen=True)
 class CustomList:
@@ -236,6 +242,10 @@ class ColumnMapping:
     def __post_init__(self) -> None:
         _require(bool(self.source) != bool(self.derive), f"{self.target} needs either a source or a derivation")
 
+    @property
+    def is_active(self) -> bool:
+        return self.active.upper() == "Y"
+
 
 @dataclass(frozen=True)
 class Target:
@@ -264,6 +274,11 @@ class Target:
         _require_one_of("A target's mode", self.mode, "append", "upsert")
         _require(self.mode != "upsert" or self.keys, "An upsert needs key columns")
         _require(not (self.columns and self.mapping), "A target takes a column list or a mapping, not both")
+        _require(self.mode == "append" or not self.cleanup, "An upsert takes no clean-up")
+
+    @property
+    def truncates(self) -> bool:
+        return (self.cleanup or "").strip().lower() == "true"
 
 
 @dataclass(frozen=True)

@@ -41,8 +41,7 @@ def readable(records: DataFrame, form: FileFormat) -> DataFrame:
 
 def scan_object_extract(files: DataFrame, form: FileFormat, source: ObjectSource) -> DataFrame:
     """A CRM extract's listed fields and modification stamp in lower case. A field that a file lacks is null."""
-    fields = list(dict.fromkeys(name.lower() for name in (*source.fields, source.stamp_field)))
-    return readable(scan_files(files, replace(form, check_header=False), fields), form).drop("file_path")
+    return readable(scan_files(files, replace(form, check_header=False), source.columns()), form).drop("file_path")
 
 
 def scan_folders(

@@ -23,6 +23,10 @@ def spark(tmp_path_factory):
         # A zone with daylight saving, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
+        # These only shorten the start of each tiny job.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
+        "spark.sql.ui.explainMode": "simple",
     }
     os.environ.setdefault("JAVA_TOOL_OPTIONS", f"-Dderby.system.home={home} -XX:TieredStopAtLevel=1")
     session = build_session("tests", "local[8,2]", settings)

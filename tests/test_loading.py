@@ -1,6 +1,7 @@
 """Loading warehouse tables, and whole runs that are stopped and started again."""
 
 from dataclasses import replace
+from functools import partial
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -11,10 +12,10 @@ from lakeloom.jobs.datasets import read_table
 from lakeloom.jobs.feeds.entities import CALLS, MESSAGES
 from lakeloom.jobs.feeds.landing import api_to_model, load_calls
 from lakeloom.jobs.inbound.entities import ACCOUNT, FLOW, MEMBER
-from lakeloom.plans.ingest import Connections, carry_to_model, ingest_all
+from lakeloom.plans.ingest import Connections, carry_to_model, ingest, ingest_all
 from lakeloom.plans.land_files import land_files
 from lakeloom.plans.loading import ledger_offset, load_target, read_target, rerun_load
-from lakeloom.settings import ColumnMapping, DatabaseSource, Entity, Target
+from lakeloom.settings import ColumnMapping, DatabaseSource, Entity, FileSource, Target
 from lakeloom.sinks.layers import overwrite_partitions
 from lakeloom.sources.drop_folder import list_drop_folder
 from tests.odd_files import FLOW_HEADER
@@ -155,6 +156,24 @@ def test_files_reach_the_model_through_stops_and_late_arrivals(spark, lake, tmp_
     assert bag(documents) == bag([("A", "20240101"), ("B", "20240102"), ("C", "7_20240101")])
 
 
+@pytest.mark.parametrize(
+    ("source", "ledger"), [("mysql", "offsets"), ("mysql", "runs"), ("sftp", "landed_files"), ("sftp", "runs")]
+)
+def test_a_restart_under_a_new_load_id_neither_loses_nor_doubles_rows(spark, lake, database, tmp_path, source, ledger):
+    spark.range(2).write.jdbc(database.url, "things")
+    drop = write_files(tmp_path / "drop", {"inbound/things/things_20240101.csv": "id\n0\n1"})
+    sources = {"files": FileSource("csv"), "database": DatabaseSource("shop", "things", "incremental", "id", files=1)}
+    entity = replace(
+        entity_with(columns="id int"), source_system=source, standard_columns=("id",), soft_fail=True, **sources
+    )
+    run = partial(ingest, lake, [entity], Connections(drop, databases={"shop": database}), "shop", "things")
+    with stopped_before_ledger(ledger):
+        run(ONE)
+    run(TWO)
+    carry_to_model(lake, entity)
+    assert bag(read_target(lake, entity.target)) == bag([(0,), (1,)])
+
+
 def test_calls_loaded_at_once_after_a_stop_equal_those_loaded_in_runs(spark, odd_dir, lake):
     sources = [read_table(spark, odd_dir, name) for name in ("api_pages", "rep_roster")]
     with stopped_before_ledger("loads"):
