@@ -66,6 +66,18 @@ def find_field(fields: Column, code: Column | str, names: CustomList) -> Column:
     return F.get(fields, _position(fields, code, names))
 
 
+def find_fields(fields: Column, codes: Sequence[str], names: CustomList) -> Column:
+    """:func:`find_field` for several codes at once, as an array. The fields' own codes are gathered only once."""
+
+    def pick(backwards: Column) -> Column:
+        size = F.array_size(backwards)
+        return F.transform(
+            F.lit(codes), lambda code: F.get(fields, size - F.array_position(backwards, code).cast("int"))
+        )
+
+    return with_value(F.reverse(fields[names.code]), pick)
+
+
 def find_content(fields: Column, code: Column | str, names: CustomList, last: bool = True) -> Column:
     """The content of the last (or first) field with this code, or null. The scan can skip the option lists."""
     return F.get(fields[names.content], _position(fields, code, names, last))

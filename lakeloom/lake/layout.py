@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
 from lakeloom.context import RunContext, check_load_id
+from lakeloom.errors import SettingsError
+from lakeloom.lake import storage
 from lakeloom.lake.ledgers import LEDGER_SCHEMAS, Ledger
 from lakeloom.lake.tables import Table
-from lakeloom.session import scratch_folder
+from lakeloom.session import is_single_machine, scratch_folder
 from lakeloom.settings import Entity
 
 
@@ -26,6 +29,10 @@ class Lake:
     run: RunContext = field(default_factory=RunContext)
     catalog_prefix: str = ""
 
+    def __post_init__(self) -> None:
+        if not (storage.is_uri(self.root) or (os.path.isabs(self.root) and is_single_machine(self.spark))):
+            raise SettingsError(f"A lake's root is a full URI, or on one machine an absolute path, not {self.root}")
+
     @classmethod
     def scratch(cls, spark: SparkSession, run: RunContext | None = None) -> Lake:
         """A new, empty lake in the shared checkpoint folder."""

@@ -18,18 +18,27 @@ from pyarrow import fs
 
 CHUNK_BYTES = 8 << 20
 
+_file_systems: dict[str, tuple[fs.FileSystem, str]] = {}
+
+
+def is_uri(path: str) -> bool:
+    return re.match(r"\w+:/", path) is not None
+
 
 def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
-    remote = re.fullmatch(r"(?!file:)(\w+://[^/]*)(.*)", uri, re.DOTALL)
-    if not remote:
+    if uri.startswith("file:") or not is_uri(uri):
         return fs.LocalFileSystem(), os.path.abspath(re.sub(r"^file:(//)?", "", uri))
-    system, base = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", remote[1]))
-    return system, base.rstrip("/") + remote[2]
+    scheme, host, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", uri, re.DOTALL).groups("")
+    address = f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{host}"
+    if address not in _file_systems:
+        _file_systems[address] = fs.FileSystem.from_uri(address)
+    system, base = _file_systems[address]
+    return system, base.rstrip("/") + path
 
 
 def absolute(uri: str) -> str:
     """A URI as it is, or a plain path made absolute, so that it means the same to the catalog and to tasks."""
-    return uri if re.match(r"\w+:/", uri) else os.path.abspath(uri)
+    return uri if is_uri(uri) else os.path.abspath(uri)
 
 
 def exists(uri: str) -> bool:
@@ -72,9 +81,9 @@ def read_chunks(uri: str) -> Iterator[bytes]:
     """The bytes of a file as stored, a bounded piece at a time."""
     system, path = _resolve(uri)
     with system.open_input_file(path) as source:
-        size = source.size()
-        for start in range(0, size, CHUNK_BYTES):
-            yield source.read(min(CHUNK_BYTES, size - start))
+        length = source.size()
+        for start in range(0, length, CHUNK_BYTES):
+            yield source.read(min(CHUNK_BYTES, length - start))
 
 
 @contextmanager

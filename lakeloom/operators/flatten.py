@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, DataType, MapType, StringType, StructType
 
 from lakeloom.functions.arrays import join_items, json_items
-from lakeloom.functions.custom_fields import array_items, chosen_keys, decode_options, find_field
+from lakeloom.functions.custom_fields import array_items, chosen_keys, decode_options, find_fields
 from lakeloom.functions.text import NULL_WORDS, quote_name, sql_text, strip_white_space
 from lakeloom.settings import CustomField, CustomList, FlatSpec
 
@@ -38,15 +38,15 @@ def pivot_custom_fields(records: DataFrame, names: CustomList, wanted: Sequence[
             parts.append(join_items(tidy).alias("label"))
         return F.struct(*parts)
 
-    def column(field: CustomField) -> Column:
-        slot = f"_custom[{codes.index(field.code)}]"
-        if field.part == "json":
-            return F.coalesce(json_items(F.expr(f"{slot}.items")), F.expr(f"{slot}.text"))
-        return F.expr(f"{slot}.{field.part}")
+    def column(decoded: Column, field: CustomField) -> Column:
+        found = decoded[codes.index(field.code)]
+        value = F.coalesce(json_items(found["items"]), found["text"]) if field.part == "json" else found[field.part]
+        return value.alias(field.column)
 
-    picked = F.transform(F.lit(codes), lambda code: find_field(F.col(names.path), code, names))
-    decoded = records.withColumn("_custom", F.transform(F.transform(picked, parse), render))
-    return decoded.withColumns({field.column: column(field) for field in wanted}).drop("_custom")
+    decoded = F.transform(F.transform(find_fields(F.col(names.path), codes, names), parse), render)
+    # As a generator's output the columns are plain values to what follows, which keeps its compiled code small.
+    row = F.transform(F.array(decoded), lambda all_fields: F.struct(*(column(all_fields, it) for it in wanted)))
+    return records.drop(*(field.column for field in wanted)).select("*", F.inline(row))
 
 
 def _has_path(data_type: DataType, path: Sequence[str]) -> bool:
@@ -108,7 +108,10 @@ def normalize_nulls(rows: DataFrame) -> DataFrame:
     words = ", ".join(map(sql_text, NULL_WORDS))
     names = [(quote_name(name), data_type == "string") for name, data_type in rows.dtypes]
     return rows.selectExpr(
-        *(f"IF({name} IN ({words}), NULL, {name}) AS {name}" if is_text else name for name, is_text in names)
+        *(
+            f"IF({name} IN ({words}), NULL, {name}) AS {name}" if is_text else name
+            for name, is_text in names
+        )
     )
 
 

@@ -112,7 +112,7 @@ def settle_listings(facts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Settl
 
     A page is its first good response among the first ``max_attempts``. A listing is ``complete`` at an empty page
     or once its records number the total that the page states, and ``failed`` if a page is missing before that.
-    All pages are judged at once: page n is reached if it is the n-th good one.
+    All pages are decided at once: page n is reached if it is the n-th good one.
     """
     facts = materialize(facts)
     page = ["listing_id", "page_num"]

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.functions.arrays import computed_once
-from lakeloom.functions.text import empty_to_null
+from lakeloom.functions.text import quote_name
 from lakeloom.settings import FileFormat
 from lakeloom.sources.whole_files import FILE_KEYS, PROBLEM
 
@@ -111,9 +111,14 @@ def scan_csv(files: DataFrame, form: FileFormat, columns: Sequence[str], by_posi
     )
     body = F.when(problem.isNull(), F.slice(records, 1 + form.header, F.array_size(records))).otherwise(F.array())
     complaints = F.when(problem.isNotNull(), F.array(problem)).otherwise(F.array())
-    split = located.select(
-        *FILE_KEYS, "_places", F.inline(F.arrays_zip(body.alias("_record"), complaints.alias(PROBLEM)))
-    ).withColumn("_fields", computed_once(_split(F.col("_record"), form)))
-    picked = (F.expr(f"get(_fields, _places[{place}])") for place in range(len(columns)))
-    values = (empty_to_null(_unquote(field, form)).alias(name) for field, name in zip(picked, columns))
-    return split.select(*values, *FILE_KEYS, PROBLEM)
+    lines = F.inline(F.arrays_zip(body.alias("_record"), complaints.alias(PROBLEM)))
+    picked = F.transform("_places", lambda place: F.get("_fields", place))
+    values = F.transform(
+        F.transform(picked, lambda field: _unquote(field, form)), lambda text: F.when(text != "", text)
+    )
+    return (
+        located.select(*FILE_KEYS, "_places", lines)
+        .withColumn("_fields", computed_once(_split(F.col("_record"), form)))
+        .withColumn("_values", computed_once(values))
+        .selectExpr(*(f"_values[{at}] AS {quote_name(name)}" for at, name in enumerate(columns)), *FILE_KEYS, PROBLEM)
+    )

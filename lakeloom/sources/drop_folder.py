@@ -6,10 +6,8 @@ the content as ``file_bytes`` or its address as ``file_uri``.
 
 from __future__ import annotations
 
-import operator
 import re
 from collections.abc import Iterator, Sequence
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -47,21 +45,24 @@ def list_drop_folder(spark: SparkSession, root: str, entities: Sequence[Entity])
 
 
 def _classify(drop: DataFrame, entities: Sequence[Entity], extension: str | None) -> DataFrame:
+    """The files named like an entity's, with the given extension or else the entity's own."""
+
     def case(entity: Entity) -> str:
         files = entity.need("files")
         name = files.pattern.replace("{entity}", re.escape(entity.name)).replace("{date}", "(?<date>[0-9]{8})")
-        ending = re.escape(extension or files.extension)
-        pattern = sql_text(rf"\A(?<stem>{re.escape(source_folder(entity))}/(?:{name}))\.{ending}\z")
-        date, stem = (f"regexp_replace(file_path, {pattern}, {sql_text(group)})" for group in ("${date}", "${stem}"))
-        release_key = {"none": "CAST(NULL AS string)", "own": stem, "any": f"{sql_text(str(entity))} || {date}"}
-        return (
-            f"WHEN file_path RLIKE {pattern} THEN named_struct('domain', {sql_text(entity.domain)}, "
-            f"'entity', {sql_text(entity.name)}, 'file_date', {date}, 'release_key', {release_key[files.markers]})"
-        )
-
-    in_folders = reduce(operator.or_, (F.col("file_path").startswith(f"{source_folder(e)}/") for e in entities))
-    found = drop.where(in_folders).withColumn("_found", F.expr(f"CASE {' '.join(map(case, entities))} END"))
-    return found.where("_found IS NOT NULL").selectExpr(*drop.columns, "_found.*")
+        ending = f".{extension or files.extension}"
+        pattern = sql_text(rf"\A{re.escape(source_folder(entity))}/(?:{name}){re.escape(ending)}\z")
+        facts = {"domain": entity.domain, "entity": entity.name, "markers": files.markers, "ending": ending}
+        settings = ", ".join(f"{sql_text(value)} AS {key}" for key, value in facts.items())
+        date = f"regexp_replace(file_path, {pattern}, {sql_text('${date}')})"
+        return f"WHEN file_path RLIKE {pattern} THEN array(struct(struct({settings}) AS _of, {date} AS file_date))"
+
+    in_folders = " OR ".join(f"startswith(file_path, {sql_text(source_folder(entity) + '/')})" for entity in entities)
+    release_key = """CASE _of.markers
+        WHEN 'own' THEN left(file_path, length(file_path) - length(_of.ending))
+        WHEN 'any' THEN concat_ws('/', _of.domain, _of.entity, file_date) END AS release_key"""
+    found = drop.where(in_folders).selectExpr("*", f"inline(CASE {' '.join(map(case, entities))} END)")
+    return found.selectExpr(*drop.columns, "_of.domain", "_of.entity", "file_date", release_key)
 
 
 def data_files(drop: DataFrame, *entities: Entity) -> DataFrame:

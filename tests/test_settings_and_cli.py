@@ -7,14 +7,17 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyarrow import fs
 
 from lakeloom.cli import main
 from lakeloom.context import RunContext
 from lakeloom.errors import SettingsError
+from lakeloom.lake import storage
+from lakeloom.lake.layout import Lake
 from lakeloom.session import shared_folder
 from lakeloom.settings import DatabaseSource, FileFormat, FileSource, FlatSpec, Rule, Target, read_entities
 from lakeloom.sources.database import Database
-from tests.support import bag, write_files, write_tables
+from tests.support import bag, files_under, write_files, write_tables
 
 EXAMPLE = str(Path(__file__).parent.parent / "examples" / "entities.json")
 
@@ -57,6 +60,19 @@ def test_a_cluster_must_name_its_shared_folder(master):
     session.conf.get.return_value = "hdfs://shared/checkpoints"
     shared_folder(session)
     session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs://shared/checkpoints")
+    with pytest.raises(SettingsError, match="full URI"):
+        Lake(session, "/only/on/this/machine")
+
+
+def test_remote_addresses_never_fall_back_to_the_local_disk(tmp_path):
+    with pytest.raises(ValueError, match="Unrecognized filesystem"):
+        storage.write_text("unheardof:/lake/file", "x")
+    bucket = (fs.LocalFileSystem(), str(tmp_path))
+    with mock.patch.dict(storage._file_systems, {"s3://bucket": bucket}):
+        storage.write_text("s3a://bucket/a b/file", "x")
+        with pytest.raises(ValueError, match="leaves its folder"):
+            storage.write_text("s3a://bucket/a/../../file", "x")
+    assert files_under(tmp_path) == {"a b/file": b"x"}
 
 
 def test_listing_and_running_jobs(spark, sample_dir, tmp_path, capsys):
