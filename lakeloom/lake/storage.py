@@ -46,11 +46,6 @@ def exists(uri: str) -> bool:
     return system.get_file_info(path).type != fs.FileType.NotFound
 
 
-def size(uri: str) -> int:
-    system, path = _resolve(uri)
-    return system.get_file_info(path).size or 0
-
-
 def make_folder(uri: str) -> None:
     system, path = _resolve(uri)
     system.create_dir(path)

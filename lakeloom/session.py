@@ -8,7 +8,6 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -17,7 +16,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakeloom.errors import SettingsError
-from lakeloom.lake import storage
 
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -32,6 +30,7 @@ SESSION_DEFAULTS = {
 }
 
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_COSTLY_TASK_BYTES = 128 << 10
 
 
 def build_session(
@@ -78,16 +77,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores ahead of costly work, if their files are too few and too small to be split that far.
+    """Deal rows out to more tasks ahead of costly work, if there are too few bytes for Spark to split them that far.
 
-    Nested records and documents compress so well that a few megabytes can keep one core busy for a minute. A table
-    of any real size is not shuffled.
+    Nested records and documents compress so well that a few megabytes keep one core busy for a long time. A table
+    of any real size is not shuffled, and neither is one that is too small to matter.
     """
+    if rows.isStreaming:
+        return rows
+    # The optimizer's figure costs nothing, whereas a large table's list of files would itself be large.
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    files = [] if rows.isStreaming else rows.inputFiles()
-    if 0 < len(files) < cores and sum(storage.size(unquote(uri)) for uri in files) < cores * _SMALLEST_SPLIT_BYTES:
-        return rows.repartition(cores)
-    return rows
+    tasks = min(cores, size // _COSTLY_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else rows
 
 
 def arrow_rows(rows: Iterable[Mapping[str, Any]], schema: str) -> pa.Table:

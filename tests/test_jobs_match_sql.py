@@ -1,5 +1,7 @@
 """Each job against its restatement in SQL, on sample data and on awkward rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lakeloom.jobs.comments import loading as comments
@@ -73,9 +75,23 @@ STATED_IN_SQL = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, started side by side because each spends most of its time waiting for Spark."""
+
+    def compare(job, data_dir):
+        assert_matches_sql(job(spark, data_dir), data_dir, STATED_IN_SQL[job])
+
+    tests = (item for item in request.session.items if item.originalname == test_job_matches_its_sql.__name__)
+    selected = [(test.callspec.params["job"], test.callspec.params["tables"]) for test in tests]
+    with ThreadPoolExecutor(6) as pool:
+        yield {(job, tables): pool.submit(compare, job, request.getfixturevalue(tables)) for job, tables in selected}
+
+
 @pytest.mark.parametrize("job", STATED_IN_SQL, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), data_dir, STATED_IN_SQL[job])
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
+def test_job_matches_its_sql(comparisons, tables, job):
+    comparisons[job, tables].result()
 
 
 def test_enriched_rows_match_sql_and_have_distinct_record_ids(spark, data_dir):

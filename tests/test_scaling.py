@@ -70,10 +70,14 @@ def test_files_and_pages_are_parsed_in_the_jvm_and_not_again_for_a_filter(
     assert not re.search("Python|Arrow", filtered)
 
 
-def test_only_tables_of_few_files_are_spread(spark, tmp_path):
-    for files, shuffles in ((1, 1), (8, 0)):
-        spark.range(0, 100, 1, files).write.parquet(f"{tmp_path}/{files}")
-        assert final_plan(spread(spark.read.parquet(f"{tmp_path}/{files}"))).count("Exchange") == shuffles
+@pytest.mark.parametrize(("count", "tasks"), [(100, 1), (50_000, 3), (1_000_000, 8), (10**18, 1)])
+def test_only_inputs_of_a_few_megabytes_are_spread(spark, count, tasks):
+    assert spread(spark.range(0, count, 1, 1)).rdd.getNumPartitions() == tasks
+
+
+def test_spreading_copes_with_the_enormous_estimate_of_a_join(spark):
+    joined = spark.range(10**18).join(spark.range(10**18), "id")
+    assert spread(joined) is joined
 
 
 def test_a_large_result_of_a_small_input_is_not_broadcast(spark, skewed):
