@@ -72,10 +72,15 @@ def has_subfolders(folder: str) -> bool:
     return any(not info.is_file for info in _entries(folder))
 
 
+def open_file(uri: str) -> pa.NativeFile:
+    """A file as stored, for reading and seeking."""
+    system, path = _resolve(uri)
+    return system.open_input_file(path)
+
+
 def read_chunks(uri: str) -> Iterator[bytes]:
     """The bytes of a file as stored, a bounded piece at a time."""
-    system, path = _resolve(uri)
-    with system.open_input_file(path) as source:
+    with open_file(uri) as source:
         length = source.size()
         for start in range(0, length, CHUNK_BYTES):
             yield source.read(min(CHUNK_BYTES, length - start))
