@@ -12,7 +12,7 @@ from lakeloom.errors import StepsFailedError
 from lakeloom.functions.text import BLANK_WORDS, NULL_WORDS
 from lakeloom.jobs.crm.outbound import export_contact_batch
 from lakeloom.jobs.feeds.landing import api_to_model
-from lakeloom.jobs.marts import engagement, learning, reps, sql
+from lakeloom.jobs.marts import awards, engagement, reps, sql
 from lakeloom.jobs.marts.potential import score_potential_contacts
 from lakeloom.jobs.marts.refresh import refresh_customer_marts
 from lakeloom.plans.run_log import Retry
@@ -64,8 +64,8 @@ def test_awards(spark, data_dir):
             expected.append((contact, "certificate", course, min(tests)[0], max(score for _, score in tests)))
         for track, moments in tracks.items():
             earned = ((f"{track}_{nth}", moment) for nth, moment in enumerate(sorted(moments), 1))
-            expected += [(contact, "badge", code, moment, None) for code, moment in earned if code in learning.BADGES]
-    assert bag(learning.learner_badges_certificates(spark, data_dir).drop("award_title")) == bag(expected)
+            expected += [(contact, "badge", code, moment, None) for code, moment in earned if code in awards.BADGES]
+    assert bag(awards.learner_badges_certificates(spark, data_dir).drop("award_title")) == bag(expected)
 
 
 def test_call_table_keeps_the_last_delivery_of_each_call(spark, data_dir):
