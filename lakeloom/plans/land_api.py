@@ -17,7 +17,7 @@ from lakeloom.operators.flatten import EntityRule, flatten_entity
 from lakeloom.operators.loads import count_load, file_lists
 from lakeloom.operators.periods import HistoryRange, backfill_slices
 from lakeloom.plans.run_log import logged_stage
-from lakeloom.session import materialize, spread
+from lakeloom.session import materialize
 from lakeloom.settings import Entity
 from lakeloom.sinks.layers import write_json_chunks
 from lakeloom.sources.api import by_envelope, entity_name, page_facts, page_records, serves, settle_listings
@@ -60,7 +60,7 @@ def land_records(lake: Lake, entity: Entity, responses: DataFrame) -> DataFrame:
     with logged_stage(lake, entity.domain, entity.name, "landing") as counts:
         own = responses.where(serves(entity.need("api")))
         counts.update(dict.fromkeys(count_load(own), 0))
-        _write_records(lake, spread(own), [entity])
+        _write_records(lake, own, [entity])
         landed = scan_loads(read_landed_records(lake, entity), list(counts))
         counts.update(count_load(landed))
     return landed
@@ -76,7 +76,7 @@ def land_listings(lake: Lake, entities: Sequence[Entity], responses: DataFrame)
     """Land each page of the complete listings once, and nothing of the failed ones; return the listings' log."""
     listings, surplus = settle_listings(page_facts(responses, entities))
     # Usually few responses are surplus. Once that is known, the bodies need not be shuffled to leave them out.
-    taken = spread(responses).join(materialize(surplus), "response_id", "left_anti")
+    taken = responses.join(materialize(surplus), "response_id", "left_anti")
     stored = _write_records(lake, taken, entities)
     landed = scan_loads(stored, list(count_load(responses)))
     per_file = materialize(landed.groupBy("listing_id", F.col("_metadata.file_path").alias("file_path")).count())
@@ -98,7 +98,7 @@ def land_history(lake: Lake, entity: Entity, responses: DataFrame, history: Hist
     """
     load_id = lake.run.load_id
     with logged_stage(lake, entity.domain, entity.name, "backfill", [load_id]) as counts:
-        records = _nested_records(spread(responses.where(serves(entity.need("api")))), [entity])
+        records = _nested_records(responses.where(serves(entity.need("api"))), [entity])
         dated = records.withColumn("moment", computed_once(F.get_json_object("record", f"$.{time_key}")))
         dated = dated.withColumn("moment", computed_once(parse_time(F.col("moment"))))
         sliced = dated.withColumn("slice_no", history.slice_of(F.col("moment"))).where("slice_no IS NOT NULL")

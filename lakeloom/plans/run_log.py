@@ -18,8 +18,6 @@ from lakeloom.operators.shaping import union_feeds
 from lakeloom.session import concurrently
 from lakeloom.settings import Entity
 
-_ERROR_CHARACTERS = 4000
-
 
 def empty_status(entity: Entity) -> str:
     """The status of a load of this entity that has no rows."""
@@ -49,7 +47,7 @@ def logged_stage(
     try:
         yield counts
     except Exception as error:
-        log(f"{type(error).__name__}: {error}"[:_ERROR_CHARACTERS])
+        log(f"{type(error).__name__}: {error}")
         raise
     log()
     if if_empty == "failed" and not (counts and all(counts.values())):

@@ -29,9 +29,6 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
-_SMALLEST_SPLIT_BYTES = 4 << 20
-_COSTLY_TASK_BYTES = 128 << 10
-
 
 def build_session(
     app_name: str = "lakeloom", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -76,21 +73,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to more tasks ahead of costly work, if there are too few bytes for Spark to split them that far.
-
-    Nested records and documents compress so well that a few megabytes keep one core busy for a long time. A table
-    of any real size is not shuffled, and neither is one that is too small to matter.
-    """
-    if rows.isStreaming:
-        return rows
-    # The optimizer's figure costs nothing, whereas a large table's list of files would itself be large.
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _COSTLY_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES else rows
-
-
 def arrow_rows(rows: Iterable[Mapping[str, Any]], schema: str) -> pa.Table:
     """An Arrow table of a few rows given by column name; missing columns are null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(schema)))

@@ -1,5 +1,6 @@
 """Properties of the plans that decide whether jobs survive large and skewed data."""
 
+import os
 import re
 
 import pytest
@@ -18,7 +19,7 @@ from lakeloom.jobs.sales.reports import sales_period_to_date
 from lakeloom.operators.flatten import flatten_entity
 from lakeloom.operators.joins import join_lookup
 from lakeloom.operators.ranking import last_n_per_entity
-from lakeloom.session import materialize, spread
+from lakeloom.session import materialize
 from lakeloom.sources.drop_folder import with_readiness
 from tests.support import final_plan, session_settings
 
@@ -70,14 +71,11 @@ def test_files_and_pages_are_parsed_in_the_jvm_and_not_again_for_a_filter(
     assert not re.search("Python|Arrow", filtered)
 
 
-@pytest.mark.parametrize(("count", "tasks"), [(100, 1), (50_000, 3), (1_000_000, 8), (10**18, 1)])
-def test_only_inputs_of_a_few_megabytes_are_spread(spark, count, tasks):
-    assert spread(spark.range(0, count, 1, 1)).rdd.getNumPartitions() == tasks
-
-
-def test_spreading_copes_with_the_enormous_estimate_of_a_join(spark):
-    joined = spark.range(10**18).join(spark.range(10**18), "id")
-    assert spread(joined) is joined
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.1"])
+def test_reading_files_and_pages_shuffles_nothing_at_any_size(spark, sample_dir, size):
+    data_dir = os.path.join(os.path.dirname(sample_dir), size)
+    for records in (entity_rows(spark, data_dir, FLOW), feed_records(spark, data_dir, CALLS)):
+        assert "Exchange" not in final_plan(records.select("load_id"))
 
 
 def test_a_large_result_of_a_small_input_is_not_broadcast(spark, skewed):
