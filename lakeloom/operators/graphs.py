@@ -2,41 +2,73 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.operators.joins import join_lookup
 from lakeloom.session import materialize
 
+# A task holds so many Arrow batches of links at a time, by default a million links.
+_BATCHES_PER_BLOCK = 100
+
 
-def _both_ways(links: DataFrame) -> DataFrame:
+def _distinct_links(links: DataFrame) -> DataFrame:
     one, two = (F.col(name) for name in links.columns)
-    pairs = F.array(F.struct(one.alias("node"), two.alias("other")), F.struct(two.alias("node"), one.alias("other")))
-    return links.where(one != two).select(F.inline(pairs)).distinct()
+    return links.where(one != two).select(F.least(one, two).alias("node"), F.greatest(one, two).alias("other")).distinct()
+
+
+def _least_reachable(starts: np.ndarray, ends: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` numbered nodes, the least number that these links lead to."""
+    roots = np.arange(count)
+    while (apart := roots[starts] != roots[ends]).any():
+        starts, ends = roots[starts[apart]], roots[ends[apart]]
+        np.minimum.at(roots, np.maximum(starts, ends), np.minimum(starts, ends))
+        while not np.array_equal(roots, roots[roots]):
+            roots = roots[roots]
+    return roots
+
+
+def _moves(edges: DataFrame, step: int) -> DataFrame:
+    """For each node, as its ``component``, the first node that it reaches within any one block of links.
+
+    What comes first goes by a fresh hash in each pass, so that no order of ids along a chain can slow them down.
+    """
 
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in map(pa.Table.from_batches, batched(batches, _BATCHES_PER_BLOCK)):
+            ends = pa.concat_tables(block.select([at, at + 2]).rename_columns(["id", "rank"]) for at in (0, 1))
+            nodes = ends.group_by(["rank", "id"]).aggregate([]).sort_by([("rank", "ascending"), ("id", "ascending")])
+            numbers = pc.index_in(ends["id"], nodes["id"]).to_numpy()
+            firsts = nodes.take(_least_reachable(*np.split(numbers, 2), len(nodes)))
+            yield from pa.table({"node": nodes["id"], "id": firsts["id"], "rank": firsts["rank"]}).to_batches()
 
-def _priority(node: str, step: int) -> Column:
-    # The first pass goes by the ids themselves, which folds a star around its least id at once. Later passes go
-    # by a fresh hash, so that no order of ids along a chain can slow them down.
-    rank = F.xxhash64(node, F.lit(step)) if step else F.lit(0)
-    return F.struct(rank.alias("rank"), F.col(node).alias("id"))
+    id_type = dict(edges.dtypes)["node"]
+    ranked = edges.select("node", "other", *(F.xxhash64(end, F.lit(step)).alias(f"{end}_rank") for end in edges.columns))
+    reached = ranked.mapInArrow(contract, f"node {id_type}, id {id_type}, rank long")
+    return reached.groupBy("node").agg(F.min_by("id", "rank").alias("component"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node that the two columns of ``links`` join to another.
 
-    A component is named by one of its nodes. Each pass moves every node to the first of itself and its
-    neighbours, and keeps only the links that still join different places, so the graph shrinks by a constant
-    share per pass (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    A component is named by one of its nodes. Each pass moves every node to the first that it reaches nearby, and
+    keeps only the links that still join different places, so the graph shrinks by a constant share per pass
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Links are dealt to tasks by both
+    ends, so a node with very many of them is in many blocks, and brings together one row from each.
     """
-    edges = materialize(_both_ways(links))
+    edges = materialize(_distinct_links(links))
     passes: list[DataFrame] = []
     while not passes or not edges.isEmpty():
-        first = F.least(F.min(_priority("other", len(passes))), _priority("node", len(passes)))
-        moves = materialize(edges.groupBy("node").agg(first["id"].alias("component")))
-        moved = join_lookup(edges, moves, ["node"]).select(F.col("component").alias("start"), "other").distinct()
+        moves = materialize(_moves(edges, len(passes)))
+        moved = join_lookup(edges, moves.toDF("node", "start"), ["node"])
         moved = join_lookup(moved, moves.toDF("other", "end"), ["other"]).select("start", "end")
-        edges = materialize(_both_ways(moved))
+        edges = materialize(_distinct_links(moved))
         passes.append(moves)
 
     components = passes.pop()
