@@ -11,6 +11,22 @@ class NoDataError(RuntimeError):
     """An entity that does not allow soft failure has nothing to load."""
 
 
+class IncompleteListingError(RuntimeError):
+    """An API left a page of a listing unanswered."""
+
+
+class DamagedFileError(ValueError):
+    """A file is not an intact document of its format."""
+
+
+class InvalidRowsError(RuntimeError):
+    """Of ``unloaded`` rows, ``invalid`` do not fit the receiver's fields, so none was sent."""
+
+    def __init__(self, message: str, unloaded: int, invalid: int) -> None:
+        super().__init__(message)
+        self.unloaded, self.invalid = unloaded, invalid
+
+
 class StepsFailedError(RuntimeError):
     """Some steps of a stage have used up their attempts."""
 

@@ -31,8 +31,15 @@ LEDGER_SCHEMAS = {
         landing_path string, archive_path string, size_bytes bigint, sha256 string, logged_at timestamp_ntz""",
     "skipped_files": "domain string, entity string, load_id string, run_id string, file_path string, problem string",
     "listings": """
-        listing_id bigint, entity string, load_id string, run_id string, state string, pages_taken bigint,
-        records_taken bigint, records_landed bigint, file_count bigint, file_list string""",
+        listing_id bigint, entity string, load_id string, run_id string, endpoint string, parameters string,
+        state string, last_asked bigint, pages_taken bigint, records_taken bigint, records_landed bigint,
+        file_count bigint""",
+    "listing_files": """
+        listing_id bigint, entity string, load_id string, run_id string, file_path string, row_count bigint,
+        logged_at timestamp_ntz""",
+    "exports": """
+        domain string, entity string, load_id string, run_id string, job_status string, unloaded_rows bigint,
+        invalid_rows bigint, error string, started_at timestamp_ntz, ended_at timestamp_ntz""",
     "load_summaries": """
         entity string, load_id string, file_count bigint, byte_count bigint, row_count bigint, empty_files bigint,
         file_list string, load_status string, started_at timestamp_ntz, ended_at timestamp_ntz""",

@@ -1,12 +1,13 @@
 """What a team writes down about an entity: where it comes from, how it is shaped and where it goes.
 
 Every class is plain data, so the same settings can be written in Python or read from JSON with
-:func:`read_entities`.
+:func:`read_settings`.
 """
 
 from __future__ import annotations
 
 import dataclasses
+import encodings
 import json
 import types
 import typing
@@ -55,6 +56,7 @@ class FileFormat:
     def __post_init__(self) -> None:
         _require_one_of("A file kind", self.kind, "csv", "json", "xml", "xlsx")
         _require(len(self.delimiter) == len(self.escape) == 1, "Delimiter and escape are single characters")
+        _require(encodings.search_function(self.encoding.lower()), f"There is no encoding {self.encoding!r}")
         _require(self.kind != "xml" or self.row_tag, "XML needs a row tag")
         for cell_type in self.cell_types.values():
             _require_one_of("A cell type", cell_type, "number", "integer", "date", "timestamp")
@@ -112,14 +114,45 @@ class DatabaseSource:
         _require(self.mode == "customized" or self.table, "Full and incremental mode need a table")
 
 
+@dataclass(frozen=True)
+class RequestWindow:
+    """The half-open range of time that a pull asks for, sent under ``start_key`` and ``end_key``.
+
+    It runs from the midnight ``first_day`` days after the run's UTC date, or from the ISO date ``history_start``, to
+    the midnight ``end_day`` days after it. With ``step_days`` it is asked for in slices of that length.
+    """
+
+    start_key: str
+    end_key: str
+    first_day: int = -3
+    end_day: int = 3
+    history_start: str | None = None
+    step_days: int | None = None
+
+
 @dataclass(frozen=True)
 class ApiSource:
-    """Paged listings. An endpoint ending in ``*`` stands for every endpoint with that beginning."""
+    """Paged listings. An endpoint ending in ``*`` stands for every endpoint with that beginning.
+
+    With a ``url`` the endpoints below it are pulled, each request carrying ``parameters``, the page size and the
+    ``window``. Without one, someone else fetches the responses; unless ``strict`` is off, a listing that is
+    incomplete among them fails the load.
+    """
 
     endpoints: tuple[str, ...]
     record_schema: str
     records_key: str = "data"
     total_path: str = "paging.total"
+    url: str | None = None
+    parameters: Mapping[str, Any] = field(default_factory=dict)
+    page_size: int = 1000
+    page_size_key: str = "pageSize"
+    window: RequestWindow | None = None
+    strict: bool = True
+
+    def __post_init__(self) -> None:
+        has_wildcard = any(name.endswith("*") for name in self.endpoints)
+        _require(not (self.url and has_wildcard), "Endpoints that are pulled must be named in full")
 
 
 @dataclass(frozen=True)
@@ -253,9 +286,11 @@ class Target:
 
     ``append`` adds the pending loads after removing the rows for which ``cleanup`` is true (``true`` truncates).
     ``upsert`` replaces the rows that share ``keys`` with a pending row. Rows are shaped by ``mapping``, or
-    converted to the typed ``columns`` (by name, or through ``expressions``), or else copied as text.
+    converted to the typed ``columns`` (by name, or through ``expressions``), or else copied as text, with their
+    ``load_id`` unless ``keep_load_id`` is off.
 
-    A run rewrites only the partitions that it changes. ``partition_by`` is ``load_id`` if the table has that column.
+    A run rewrites only the partitions that it changes. Without ``partition_by`` a partition is one load, or for an
+    upsert a range of about ``range_rows`` keys of one load.
     """
 
     schema: str
@@ -269,12 +304,15 @@ class Target:
     cleanup: str | None = None
     latest_only: bool = False
     partition_by: str | None = None
+    keep_load_id: bool = True
+    range_rows: int = 2_000_000
 
     def __post_init__(self) -> None:
         _require_one_of("A target's mode", self.mode, "append", "upsert")
         _require(self.mode != "upsert" or self.keys, "An upsert needs key columns")
         _require(not (self.columns and self.mapping), "A target takes a column list or a mapping, not both")
         _require(self.mode == "append" or not self.cleanup, "An upsert takes no clean-up")
+        _require(self.range_rows > 0, "A key range has at least one row")
 
     @property
     def truncates(self) -> bool:
@@ -334,7 +372,12 @@ class TargetField:
 
 @dataclass(frozen=True)
 class OutboundJob:
-    """A hand-over of rows to another system. ``key`` names the field by which the receiver knows a record."""
+    """A hand-over of rows to another system.
+
+    ``query`` reads the ``source`` system, naming each table in braces, and ``target`` is ``files`` or ``bulk``. ``key``
+    names the field by which a bulk receiver knows a record. With ``check_values`` nothing is pushed unless every row
+    fits the receiver's ``fields``.
+    """
 
     name: str
     batch_column: str = "batch_id"
@@ -344,6 +387,11 @@ class OutboundJob:
     concurrency: int = 8
     batch_rows: int = 10_000
     active: bool = True
+    domain: str = "outbound"
+    query: str | None = None
+    source: str = "warehouse"
+    target: str = "files"
+    check_values: bool = True
 
 
 @dataclass(frozen=True)
@@ -373,13 +421,17 @@ def _from_json(value: Any, hint: Any) -> Any:
     return value
 
 
+def read_settings[Setting](text: str, kind: type[Setting]) -> tuple[Setting, ...]:
+    """Entities, outbound jobs or queries from a JSON list whose keys are the field names of these classes."""
+    return _from_json(json.loads(text), tuple[kind, ...])
+
+
 def read_entities(text: str) -> tuple[Entity, ...]:
-    """Entities from a JSON list whose keys are the field names of the classes in this module."""
-    return _from_json(json.loads(text), tuple[Entity, ...])
+    return read_settings(text, Entity)
 
 
-def find_entity(entities: Iterable[Entity], domain: str, name: str) -> Entity:
-    """The one entity with this domain and name."""
+def find_entity[Named: (Entity, OutboundJob)](entities: Iterable[Named], domain: str, name: str) -> Named:
+    """The one entity or outbound job with this domain and name."""
     found = [entity for entity in entities if (entity.domain, entity.name) == (domain, name)]
     _require(len(found) == 1, f"Expected one entity {domain}.{name} in the settings, found {len(found)}")
     return found[0]
