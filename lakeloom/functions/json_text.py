@@ -6,24 +6,42 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lakeloom.functions.arrays import with_value
+from lakeloom.functions.text import quote_name
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flawed"}
 
 
 def parse_complete_json(text: Column, data_type: str) -> Column:
-    """The value of text that is exactly one JSON document, and null for any other text.
+    """The value of text that is exactly one JSON document of this type, and null for any other text.
 
-    ``from_json`` alone salvages the beginning of a cut-off document and ignores what follows a complete one. So
-    the text is wrapped in an object whose last key is reached only after one complete value. A document in which a
-    value merely has an unexpected type is told from a broken one by a second pass, and keeps its other values.
+    ``from_json`` alone salvages the beginning of a cut-off document and ignores what follows a complete one. So the
+    text is made the first of two items of a list, in an object whose last key is reached only after that list.
     """
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"reached":true}'))
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',null],"reached":true}'))
+    parsed = F.from_json(wrapped, f"items array<{data_type}>, reached boolean, flawed string", _STRICT)
 
-    def parse(*fields: str) -> Column:
-        return F.from_json(wrapped, ", ".join([*fields, "reached boolean", "flawed string"]), _STRICT)
+    def if_sound(whole: Column) -> Column:
+        items = whole["items"]
+        is_alone = (F.size(items) == 2) & F.get(items, 1).isNull()
+        return F.when(whole["reached"] & whole["flawed"].isNull() & is_alone, F.get(items, 0))
 
-    def is_sound(parsed: Column) -> Column:
-        return parsed["reached"] & parsed["flawed"].isNull()
+    return with_value(parsed, if_sound)
 
-    well_formed = with_value(parse(), is_sound)
-    return with_value(parse(f"value {data_type}"), lambda it: F.when(is_sound(it) | well_formed, it["value"]))
+
+def parse_json_records(text: Column, record_type: str, key: str | None = None) -> Column:
+    """The elements of a complete document that is an array, or that has one under ``key``; else null.
+
+    With the type ``string`` they are JSON texts. If an element does not fit a struct type, the array is read again
+    one element at a time: one that is no object is then null, and a value of another type costs only itself.
+    """
+
+    def elements(element_type: str) -> Column:
+        if key is None:
+            return parse_complete_json(text, f"array<{element_type}>")
+        return parse_complete_json(text, f"struct<{quote_name(key)} array<{element_type}>>")[key]
+
+    def record(element: Column) -> Column:
+        return F.when(element.startswith("{"), F.from_json(element, record_type))
+
+    texts = elements("string")
+    return texts if record_type == "string" else F.coalesce(elements(record_type), F.transform(texts, record))

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 from itertools import groupby
 from typing import NamedTuple
@@ -18,7 +17,7 @@ from lakeloom.operators.lineage import source_lineage
 from lakeloom.operators.loads import count_load
 from lakeloom.operators.shaping import rename_positional
 from lakeloom.plans.run_log import empty_status, logged_stage
-from lakeloom.session import concurrently
+from lakeloom.session import concurrently, materialize
 from lakeloom.settings import Entity, FileFormat
 from lakeloom.sinks.layers import write_empty_load, write_load_partition
 from lakeloom.sources.delimited import header_names
@@ -62,24 +61,18 @@ def standardize(entity: Entity, records: DataFrame) -> DataFrame:
     return rename_positional(records, entity.standard_columns, keep=[*FILE_KEYS, PROBLEM])
 
 
-@contextmanager
-def readable_records(lake: Lake, entity: Entity, records: DataFrame) -> Iterator[DataFrame]:
-    """The records of intact files, for the block to write.
+def readable_records(lake: Lake, entity: Entity, records: DataFrame) -> DataFrame:
+    """The records of intact files.
 
-    A damaged file fails that write. If the format allows skipping, it goes to the ledger of skipped files instead.
+    A damaged file fails the job that uses them. If the format allows skipping, the files are parsed now instead,
+    and the damaged ones go to the ledger of skipped files.
     """
-    form = entity.files.format
-    if not form.skip_damaged:
-        yield readable(records, form)
-        return
-    records.persist()
-    try:
-        yield readable(records, form)
-        skipped = records.where(F.isnotnull(PROBLEM)).select(*FILE_KEYS, F.col(PROBLEM).alias("problem"))
+    if entity.files.format.skip_damaged:
+        records = materialize(records)
+        skipped = records.where(F.isnotnull(PROBLEM)).select(*FILE_KEYS, F.col(PROBLEM).alias("problem")).distinct()
         origin = {"domain": entity.domain, "entity": entity.name, "run_id": lake.run.run_id}
         lake.ledger("skipped_files").append_frame(add_constants(skipped, origin))
-    finally:
-        records.unpersist()
+    return readable(records, entity.files.format)
 
 
 def promote_to_raw(lake: Lake, entity: Entity, records: DataFrame, load_ids: Collection[str]) -> DataFrame:
@@ -90,12 +83,8 @@ def promote_to_raw(lake: Lake, entity: Entity, records: DataFrame, load_ids: Col
     with logged_stage(lake, entity.domain, entity.name, "raw", load_ids, empty_status(entity)) as counts:
         rows = standardize(entity, records)
         if PROBLEM in rows.columns:
-            with readable_records(lake, entity, rows) as readable:
-                # Rebalancing packs many small files into few, and spreads the rows of a very large one.
-                named = readable.withColumnRenamed("file_path", "input_file_name").hint("rebalance", "load_id")
-                stored = write_load_partition(named, lake.raw(entity), load_ids)
-        else:
-            stored = write_load_partition(rows, lake.raw(entity), load_ids)
+            rows = readable_records(lake, entity, rows).withColumnRenamed("file_path", "input_file_name")
+        stored = write_load_partition(rows, lake.raw(entity), load_ids)
         counts.update(count_load(stored))
     return stored
 

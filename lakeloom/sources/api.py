@@ -13,8 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.functions.json_text import parse_complete_json
-from lakeloom.functions.text import quote_name, sql_text
+from lakeloom.functions.json_text import parse_json_records
+from lakeloom.functions.text import sql_text
 from lakeloom.functions.urls import without_query
 from lakeloom.operators.joins import join_lookup
 from lakeloom.operators.ranking import last_n_per_entity, running_totals
@@ -42,8 +42,7 @@ def serves(api: ApiSource) -> Column:
 
 def page_records(api: ApiSource, record_type: str = "string") -> Column:
     """The record array of a good response, by default as JSON texts; null for any other response."""
-    envelope = parse_complete_json(F.col("body"), f"struct<{quote_name(api.records_key)} array<{record_type}>>")
-    return F.when(F.col("http_status") == 200, envelope[api.records_key])
+    return F.when(F.col("http_status") == 200, parse_json_records(F.col("body"), record_type, api.records_key))
 
 
 def stated_total(api: ApiSource) -> Column:
@@ -93,6 +92,7 @@ def page_facts(responses: DataFrame, entities: Sequence[Entity]) -> DataFrame:
         "response_id",
         "listing_id",
         "load_id",
+        "endpoint",
         "page_num",
         entity_name(entities).alias("entity"),
         F.array_size(by_envelope(entities, lambda api: page_records(api, "struct<unread int>"))).alias("records"),
@@ -134,12 +134,13 @@ def settle_listings(facts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Settl
     )
     listings = (
         facts.groupBy("listing_id")
-        .agg(F.min("entity").alias("entity"), F.min("load_id").alias("load_id"), F.max("page_num").alias("last_asked"))
+        .agg(*(F.min(name).alias(name) for name in ("entity", "load_id", "endpoint")), F.max("page_num").alias("last_asked"))
         .join(ends, "listing_id", "left")
         .selectExpr(
             "listing_id",
             "entity",
             "load_id",
+            "endpoint",
             "IF(stop IS NULL, 'failed', 'complete') AS state",
             "coalesce(stop.pages_taken, furthest.pages_taken, 0) AS pages_taken",
             "coalesce(stop.records_taken, furthest.records_taken, 0) AS records_taken",

@@ -1,13 +1,17 @@
 """Delimited text held in a column, split into records and fields inside the JVM.
 
 Spark's CSV reader takes one header for all files, cannot skip a preamble, and rewrites line breaks within quotes.
-Partner files need all three to be otherwise, so their records are found with regular expressions instead.
+Partner files need all three to be otherwise, so their records are found with regular expressions instead. A
+stored file is first cut into pieces of whole records, so that its size does not matter.
 """
 
 from __future__ import annotations
 
 import codecs
-from collections.abc import Sequence
+import io
+import re
+from collections.abc import Iterator, Sequence
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,6 +22,8 @@ from lakeloom.functions.text import quote_name
 from lakeloom.settings import FileFormat
 from lakeloom.sources.whole_files import FILE_KEYS, PROBLEM
 
+_PIECE_CHARACTERS = 1 << 20
+
 
 def file_text(content: Column, encoding: str) -> Column:
     """The text of a file without its byte order mark. Undecodable bytes become replacement characters."""
@@ -34,7 +40,8 @@ def file_text(content: Column, encoding: str) -> Column:
 
 
 def _literal(character: str) -> str:
-    return rf"\x{{{ord(character):x}}}"
+    """A pattern for one character that means the same to Java and to Python."""
+    return rf"\x{ord(character):02x}" if character.isascii() else character
 
 
 def _quoted_text(form: FileFormat) -> str:
@@ -47,12 +54,34 @@ def _field(form: FileFormat) -> str:
     return rf'(?:"{_quoted_text(form)}"?)?+(?:[^{_literal(form.delimiter)}\r\n]++|\r(?!\n))*+'
 
 
+def _record(form: FileFormat) -> str:
+    return f"{_field(form)}(?:{_literal(form.delimiter)}{_field(form)})*+"
+
+
+def record_pieces(file: BinaryIO, form: FileFormat, characters: int = _PIECE_CHARACTERS) -> Iterator[bytes]:
+    """A file as small UTF-8 files without a preamble, each with the header and a run of whole records."""
+    stream = io.TextIOWrapper(file, form.encoding, "replace", newline="\n")
+    for _ in range(form.skip_rows):
+        stream.readline()
+    whole_records = re.compile(rf'(?:[^"\n]*+\n|{_record(form)}\r?\n)*+')
+    first_record = re.compile(rf"(?:\r?\n)*+{_record(form)}\r?\n" if form.header else "")
+    header, pending = None, stream.read(1).removeprefix("\N{BYTE ORDER MARK}")
+    while more := stream.read(characters):
+        pending += more
+        if header is None and (found := first_record.match(pending)):
+            header, pending = found[0], pending[found.end() :]
+        if header is not None and len(more) == characters and (end := whole_records.match(pending).end()):
+            yield (header + pending[:end]).encode()
+            pending = pending[end:]
+    yield ((header or "") + pending).encode()
+
+
 def file_records(content: Column, form: FileFormat, first_only: bool = False) -> Column:
     """The records of a file after its preamble, header included and empty lines left out."""
     text = file_text(content, form.encoding)
     if form.skip_rows:
         text = F.regexp_replace(text, rf"\A(?:[^\n]*+\n?){{{form.skip_rows}}}", "")
-    record = f"({_field(form)}(?:{_literal(form.delimiter)}{_field(form)})*+)"
+    record = f"({_record(form)})"
     if first_only:
         return F.array_remove(F.array(F.regexp_extract(text, rf"\A(?:\r?\n)*+{record}", 1)), "")
     return F.array_remove(F.regexp_extract_all(text, F.lit(rf"{record}(?:\r?\n|\z)"), 1), "")

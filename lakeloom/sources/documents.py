@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import codecs
 import io
 import posixpath
 import re
-import zipfile
 from collections.abc import Iterator, Sequence
+from typing import BinaryIO
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -15,11 +16,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lakeloom.functions.arrays import computed_once
-from lakeloom.functions.json_text import parse_complete_json
+from lakeloom.functions.json_text import parse_json_records
 from lakeloom.functions.text import quote_name
 from lakeloom.settings import FileFormat
-from lakeloom.sources.delimited import file_text
-from lakeloom.sources.whole_files import FILE_KEYS, PROBLEM, parse_each_file
+from lakeloom.sources.delimited import file_text, record_pieces
+from lakeloom.sources.whole_files import (
+    FILE_KEYS,
+    PROBLEM,
+    damaged_if,
+    open_archive,
+    open_member,
+    parse_each_file,
+    xml_elements,
+)
+
+# The first bytes by which an XML document shows its encoding without naming it.
+_XML_SIGNATURES = {
+    codecs.BOM_UTF8: "utf-8-sig",
+    codecs.BOM_UTF16_LE: "utf-16",
+    codecs.BOM_UTF16_BE: "utf-16",
+    b"<\0": "utf-16-le",
+    b"\0<": "utf-16-be",
+}
 
 
 def text_schema(columns: Sequence[str]) -> StructType:
@@ -29,7 +47,7 @@ def text_schema(columns: Sequence[str]) -> StructType:
 def scan_json(files: DataFrame, form: FileFormat, columns: Sequence[str]) -> DataFrame:
     """One row per object of files that are one JSON array each. ``columns`` are case-sensitive keys."""
     keys = ", ".join(f"{quote_name(name)} string" for name in columns)
-    objects = parse_complete_json(F.col("_text"), f"array<struct<{keys}>>")
+    objects = parse_json_records(F.col("_text"), f"struct<{keys}>")
     # An intact file is exploded behind one extra element, so only a damaged one yields a row without a position.
     padded = F.concat(F.array(F.lit(None)), objects)
     return (
@@ -41,12 +59,21 @@ def scan_json(files: DataFrame, form: FileFormat, columns: Sequence[str]) -> Dat
     )
 
 
+def _xml_text(file: BinaryIO, default_encoding: str) -> io.TextIOWrapper:
+    start = file.read(256)
+    file.seek(0)
+    declared = re.match(rb"""<\?xml[^>]*\sencoding\s*=\s*["']([\w.-]+)""", start)
+    shown = (encoding for signature, encoding in _XML_SIGNATURES.items() if start.startswith(signature))
+    with damaged_if(LookupError):
+        return io.TextIOWrapper(file, next(shown, declared[1].decode() if declared else default_encoding), newline="")
+
+
 def scan_xml(files: DataFrame, form: FileFormat, columns: Sequence[str]) -> DataFrame:
     """One row per ``row_tag`` element, at any depth. A column is a child's name, or ``@name`` for an attribute.
 
-    Spark's own XML reader returns the first rows of a cut-off document, which must not reach the lake.
+    The format's encoding is for documents that state none. Spark's own XML reader is not used because it returns
+    the first rows of a cut-off document, which must not reach the lake.
     """
-    row_tag = form.row_tag
 
     def value(row: ElementTree.Element, column: str) -> str | None:
         if column.startswith("@"):
@@ -56,22 +83,24 @@ def scan_xml(files: DataFrame, form: FileFormat, columns: Sequence[str]) -> Data
             text = "" if child is None else "".join(child.itertext())
         return text.strip(" \t\r\n") or None
 
-    def rows(content: bytes) -> Iterator[list[str | None]]:
-        for _, element in ElementTree.iterparse(io.BytesIO(content)):
-            if element.tag.rpartition("}")[2] == row_tag:
-                yield [value(element, column) for column in columns]
-                element.clear()
+    def rows(file: BinaryIO) -> Iterator[list[str | None]]:
+        for element in xml_elements(_xml_text(file, form.encoding), form.row_tag):
+            yield [value(element, column) for column in columns]
 
     return parse_each_file(files, rows, columns)
 
 
-def scan_zip(archives: DataFrame, member_pattern: str) -> DataFrame:
-    """The members whose base name fits the pattern, as files that carry their archive's path and load."""
+def scan_zip(archives: DataFrame, form: FileFormat) -> DataFrame:
+    """The members whose base name fits the format's pattern, as files that carry their archive's path and load.
+
+    Members are inflated one at a time, and delimited ones a piece of :func:`record_pieces` at a time.
+    """
 
-    def members(content: bytes) -> Iterator[list[bytes]]:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+    def members(file: BinaryIO) -> Iterator[Sequence[bytes]]:
+        with open_archive(file) as archive:
             for member in archive.infolist():
-                if re.fullmatch(member_pattern, posixpath.basename(member.filename)):
-                    yield [archive.read(member)]
+                if re.fullmatch(form.member_pattern, posixpath.basename(member.filename)):
+                    with open_member(archive, member) as content:
+                        yield from zip(record_pieces(content, form) if form.kind == "csv" else [content.read()])
 
     return parse_each_file(archives, members, ["file_bytes"], pa.binary())

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,22 +13,26 @@ from lakeloom.functions.text import empty_to_null, quote_name
 from lakeloom.operators.lineage import derive_load_id
 from lakeloom.operators.shaping import rename_positional, require_columns
 from lakeloom.settings import FileFormat, ObjectSource
-from lakeloom.sources.delimited import scan_csv
+from lakeloom.sources.delimited import record_pieces, scan_csv
 from lakeloom.sources.documents import scan_json, scan_xml, scan_zip, text_schema
-from lakeloom.sources.whole_files import FILE_KEYS, PROBLEM
+from lakeloom.sources.whole_files import FILE_KEYS, PROBLEM, parse_each_file
 from lakeloom.sources.workbooks import scan_excel
 
 _READERS = {"json": scan_json, "xml": scan_xml, "xlsx": scan_excel}
 
 
 def scan_files(files: DataFrame, form: FileFormat, columns: Sequence[str], by_position: bool = False) -> DataFrame:
-    """The records of files held in a frame: ``columns``, ``file_path``, ``load_id`` and ``_problem``."""
-    files = files.select(*FILE_KEYS, "file_bytes", F.lit(None).cast("string").alias(PROBLEM))
+    """The records of files that a frame holds or names: ``columns``, ``file_path``, ``load_id`` and ``_problem``."""
+    source = "file_bytes" if "file_bytes" in files.columns else "file_uri"
+    files = files.select(*FILE_KEYS, source, F.lit(None).cast("string").alias(PROBLEM))
     if form.member_pattern:
-        files = scan_zip(files, form.member_pattern)
-    if form.kind == "csv":
-        return scan_csv(files, form, columns, by_position)
-    return _READERS[form.kind](files, form, columns)
+        files = scan_zip(files, form)
+    if form.kind != "csv":
+        return _READERS[form.kind](files, form, columns)
+    if "file_uri" in files.columns:
+        files = parse_each_file(files, lambda file: zip(record_pieces(file, form)), ["file_bytes"], pa.binary())
+    in_pieces = form.member_pattern or source == "file_uri"
+    return scan_csv(files, replace(form, encoding="utf-8", skip_rows=0) if in_pieces else form, columns, by_position)
 
 
 def readable(records: DataFrame, form: FileFormat) -> DataFrame:
@@ -48,11 +53,13 @@ def scan_folders(
 ) -> DataFrame:
     """Like :func:`scan_files`, for the files in load folders.
 
-    A file is read whole by one task, up to 2 GB, unless its format is ``splittable``.
+    One task streams a file of any size, and many share it if its format is ``splittable``. Only a JSON array is
+    read whole, which limits it to 2 GB; larger ones are to be sent as JSON Lines.
     """
     if form.splittable:
         return _scan_splittable(spark, list(folders), form, columns, by_position)
-    files = spark.read.format("binaryFile").load(list(folders)).selectExpr("path AS file_path", "content AS file_bytes")
+    source = "content AS file_bytes" if form.kind == "json" and not form.member_pattern else "path AS file_uri"
+    files = spark.read.format("binaryFile").load(list(folders)).selectExpr("path AS file_path", source)
     return scan_files(files.withColumn("load_id", derive_load_id(F.col("file_path"))), form, columns, by_position)
 
 

@@ -1,63 +1,122 @@
 """What the readers of whole files have in common.
 
-They take a frame with a row per file (``file_path``, ``load_id``, ``file_bytes``) and return a row per record,
-as text. A file that cannot be read gives no records but one row that says why in ``_problem``.
+They take a frame with a row per file (``file_path``, ``load_id``, and ``file_bytes`` or ``file_uri``) and return a
+row per record, as text. A file that cannot be read gives no records but one row that says why in ``_problem``.
 """
 
 from __future__ import annotations
 
+import io
+import lzma
 import zipfile
 import zlib
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from xml.etree.ElementTree import ParseError
+from contextlib import contextmanager
+from typing import BinaryIO
+from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from lakeloom.errors import DamagedFileError
+from lakeloom.lake import storage
+
 FILE_KEYS = ("file_path", "load_id")
 PROBLEM = "_problem"
 
-_BATCH_ROWS = 10_000
-_DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ParseError,
-    EOFError,
-    OSError,
-    LookupError,
-    ValueError,
-    OverflowError,
-    RuntimeError,
-)
+_BATCH_ROWS, _BATCH_LENGTH = 10_000, 4 << 20
+# Only what a file's content can cause. Any other error, such as a store that does not answer, fails the task.
+_DAMAGE = (DamagedFileError, zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, ElementTree.ParseError, UnicodeError)
+
+
+@contextmanager
+def damaged_if(*errors: type[Exception]) -> Iterator[None]:
+    """Blame the file for these errors of the block."""
+    try:
+        yield
+    except errors as error:
+        raise DamagedFileError(f"{type(error).__name__}: {error}") from error
+
+
+def open_archive(file: BinaryIO) -> zipfile.ZipFile:
+    with damaged_if(NotImplementedError):
+        return zipfile.ZipFile(file)
+
+
+def open_member(archive: zipfile.ZipFile, member: zipfile.ZipInfo | str) -> BinaryIO:
+    """A member's content. One that is missing, misplaced, encrypted or compressed in an unknown way is damage."""
+    with damaged_if(KeyError, RuntimeError):
+        info = archive.getinfo(member) if isinstance(member, str) else member
+        if info.header_offset < 0:
+            raise DamagedFileError(f"{info.filename} lies before the start of its archive")
+        return archive.open(info)
+
+
+def xml_elements(stream: BinaryIO | io.TextIOBase, tag: str) -> Iterator[ElementTree.Element]:
+    """The elements with a tag, in any namespace and at any depth. What has been passed is let go of."""
+    parents, inside = [], 0
+    for event, element in ElementTree.iterparse(stream, ("start", "end")):
+        wanted = element.tag.rpartition("}")[2] == tag
+        if event == "start":
+            parents.append(element)
+            inside += wanted
+            continue
+        parents.pop()
+        inside -= wanted
+        if wanted:
+            yield element
+        if parents and (wanted or not inside):
+            parents[-1].remove(element)
+
+
+def _batched(rows: Iterable[Sequence]) -> Iterator[list[Sequence]]:
+    batch, length = [], 0
+    for row in rows:
+        batch.append(row)
+        length += sum(len(value) for value in row if value)
+        if len(batch) >= _BATCH_ROWS or length >= _BATCH_LENGTH:
+            yield batch
+            batch, length = [], 0
+    if batch:
+        yield batch
 
 
 def parse_each_file(
     files: DataFrame,
-    parse: Callable[[bytes], Iterable[Sequence]],
+    parse: Callable[[BinaryIO], Iterable[Sequence]],
     columns: Sequence[str],
     value_type: pa.DataType = pa.string(),
 ) -> DataFrame:
-    """Run ``parse`` on every file, in tasks. A file that fails half-way contributes nothing but its problem."""
+    """Stream every file through ``parse``, in tasks. A file that fails half-way contributes nothing but its problem.
+
+    So each is first read to its end. If its rows are more than one batch they are not held, but read again.
+    """
     lineage = [*FILE_KEYS, PROBLEM]
     schema = pa.schema([*((name, value_type) for name in columns), *((name, pa.string()) for name in lineage)])
     no_values = [[None] * len(columns)]
 
-    def read(content: bytes, problem: str | None) -> tuple[list[Sequence], str | None]:
-        if problem:
-            return no_values, problem
+    def rows_of(source: bytes | str) -> Iterator[Sequence]:
+        with io.BytesIO(source) if isinstance(source, bytes) else io.BufferedReader(storage.open_file(source), 1 << 20) as file:
+            yield from parse(file)
+
+    def checked(source: bytes | str) -> tuple[Iterable[Sequence], str | None]:
         try:
-            return list(parse(content)), None
+            batches = _batched(rows_of(source))
+            first, more = next(batches, []), deque(batches, maxlen=1)
         except _DAMAGE as error:
             return no_values, f"{type(error).__name__}: {error}"
+        return rows_of(source) if more else first, None
+
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        for file in (file for batch in batches for file in zip(*batch.columns)):
+            path, load_id, problem, source = (value.as_py() for value in file)
+            rows, problem = (no_values, problem) if problem else checked(source)
+            yield from ((*row, path, load_id, problem) for row in rows)
 
     def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, load_id, known_problem, content in zip(*batch.columns):
-                rows, problem = read(content.as_py(), known_problem.as_py())
-                for start in range(0, len(rows), _BATCH_ROWS):
-                    piece = rows[start : start + _BATCH_ROWS]
-                    origin = (pa.repeat(value, len(piece)) for value in (path, load_id, pa.scalar(problem, "string")))
-                    yield pa.record_batch([*zip(*piece), *origin], schema=schema)
-
-    return files.select(*lineage, "file_bytes").mapInArrow(parse_batches, from_arrow_schema(schema))
+        return (pa.record_batch(list(zip(*rows)), schema=schema) for rows in _batched(records(batches)))
+
+    source_column = "file_bytes" if "file_bytes" in files.columns else "file_uri"
+    return files.select(*lineage, source_column).mapInArrow(parse_batches, from_arrow_schema(schema))

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-import io
 import posixpath
 import re
 import zipfile
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
+from typing import BinaryIO
 from xml.etree import ElementTree
 
 from pyspark.sql import DataFrame
 
 from lakeloom.settings import FileFormat
-from lakeloom.sources.whole_files import parse_each_file
+from lakeloom.sources.whole_files import damaged_if, open_archive, open_member, parse_each_file, xml_elements
 
 # Day zero of a workbook's serial dates.
 SERIAL_EPOCH = datetime(1899, 12, 30)
@@ -25,11 +25,8 @@ def _column_number(cell_name: str) -> int:
 
 
 def _elements(book: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
-    with book.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.rpartition("}")[2] == tag:
-                yield element
-                element.clear()
+    with open_member(book, part) as stream:
+        yield from xml_elements(stream, tag)
 
 
 def _sheet_part(book: zipfile.ZipFile, name: str | None) -> str:
@@ -84,8 +81,9 @@ def scan_excel(files: DataFrame, form: FileFormat, columns: Sequence[str]) -> Da
                 values[column] = _cell_text(cell, shared, cell_types[column]) or None
         return list(values.values())
 
-    def rows(content: bytes) -> Iterator[list[str | None]]:
-        with zipfile.ZipFile(io.BytesIO(content)) as book:
+    def rows(file: BinaryIO) -> Iterator[list[str | None]]:
+        # A reference that leads nowhere, or a number that is none.
+        with open_archive(file) as book, damaged_if(LookupError, ValueError, OverflowError):
             has_shared = "xl/sharedStrings.xml" in book.namelist()
             shared = list(map(_string, _elements(book, "xl/sharedStrings.xml", "si"))) if has_shared else []
             number = 0

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from lakeloom.lake.layout import Lake
 from lakeloom.sinks.layers import overwrite_partitions
@@ -14,6 +16,7 @@ BatchWriter = Callable[[DataFrame, int], None]
 
 # A file source ignores files that are a week older than the newest it has seen, unless told otherwise.
 WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxBytesPerTrigger": str(64 << 30), "maxFileAge": "36500d"}
+_POLL_SECONDS = 1
 
 
 def watch_parquet(lake: Lake, folder: str, schema: str) -> DataFrame:
@@ -21,11 +24,36 @@ def watch_parquet(lake: Lake, folder: str, schema: str) -> DataFrame:
     return lake.spark.readStream.options(**WATCH_OPTIONS).schema(schema).parquet(folder)
 
 
-def run_stream(lake: Lake, name: str, stream: DataFrame, write: BatchWriter, every: str | None = None) -> None:
-    """Process what has arrived and return, or with an interval such as ``5 minutes`` keep running."""
+def _last_committed(query: StreamingQuery) -> int | None:
+    """The newest batch that will not be replayed. An idle trigger reports the number that the next batch will get."""
+    progress = query.lastProgress
+    return None if progress is None else progress.batchId - ("addBatch" not in progress.durationMs)
+
+
+def run_stream(
+    lake: Lake,
+    name: str,
+    stream: DataFrame,
+    write: BatchWriter,
+    every: str | None = None,
+    committed: Callable[[float], None] = lambda batch_id: None,
+) -> None:
+    """Process what has arrived and return, or with an interval such as ``5 minutes`` keep running.
+
+    ``committed`` is told, as the stream goes, up to which batch number nothing will be replayed.
+    """
     writer = stream.writeStream.option("checkpointLocation", lake.path("checkpoints", name)).foreachBatch(write)
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer.trigger(**trigger).start().awaitTermination()
+    if not every:
+        writer.trigger(availableNow=True).start().awaitTermination()
+        committed(math.inf)
+        return
+    query, told = writer.trigger(processingTime=every).start(), None
+    try:
+        while not query.awaitTermination(_POLL_SECONDS):
+            if (newest := _last_committed(query)) != told:
+                committed(told := newest)
+    finally:
+        query.stop()
 
 
 def append_batch(rows: DataFrame, batch_id: int, folder: str) -> None:

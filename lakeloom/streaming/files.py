@@ -50,25 +50,27 @@ def stream_files(
 ) -> None:
     """Append the records of each new data file under ``root`` to every target folder, and archive the file.
 
-    Files need no marker. ``release`` gets the archived files only once the stream has caught up, so a batch that is
+    Files need no marker. ``release`` gets an archived file only once its batch is committed, so a batch that is
     replayed after a stop still finds them. A file that changed after it was taken is not released.
     """
     receipts = lake.path("streamed_files", entity.domain, entity.name)
 
     def write(files: DataFrame, batch_id: int) -> None:
-        with readable_records(lake, entity, standardize(entity, entity_records(entity, files))) as records:
-            rows = materialize(records.hint("rebalance", "load_id"))
+        records = readable_records(lake, entity, standardize(entity, entity_records(entity, files)))
+        rows = materialize(records.hint("rebalance", "load_id"))
         concurrently(files.sparkSession, lambda target: append_batch(rows, batch_id, target), targets)
         archived = _archive(lake, files).select("file_path", "modified_millis")
         archived.write.parquet(f"{receipts}/batch_id={batch_id}", mode="overwrite")
 
-    run_stream(lake, f"{entity}.files", _watch(lake, entity, root), write, every)
+    def hand_back(last_batch: float) -> None:
+        present = data_files(list_drop_folder(lake.spark, root, [entity]), entity)
+        # Spark's file source passes over empty files without a row.
+        empty = _archive(lake, present.where("is_empty")).select("file_path")
+        if release:
+            taken = read_stored(lake.spark, receipts, "file_path string, modified_millis bigint, batch_id bigint")
+            stamped = present.withColumn("modified_millis", epoch_millis(F.col("modified_at")))
+            final = taken.where(F.col("batch_id") <= last_batch)
+            unchanged = stamped.join(final, ["file_path", "modified_millis"], "left_semi")
+            release_files(unchanged.select("file_path").union(empty), release)
 
-    present = data_files(list_drop_folder(lake.spark, root, [entity]), entity)
-    # Spark's file source passes over empty files without a row.
-    empty = _archive(lake, present.where("is_empty")).select("file_path")
-    if release:
-        taken = read_stored(lake.spark, receipts, "file_path string, modified_millis bigint")
-        stamped = present.withColumn("modified_millis", epoch_millis(F.col("modified_at")))
-        unchanged = stamped.join(taken, ["file_path", "modified_millis"], "left_semi")
-        release_files(unchanged.select("file_path").union(empty), release)
+    run_stream(lake, f"{entity}.files", _watch(lake, entity, root), write, every, hand_back)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.functions import casts, custom_fields, text, times, urls
 from lakeloom.functions.arrays import computed_once, json_items, latest_elements
-from lakeloom.functions.json_text import parse_complete_json
+from lakeloom.functions.json_text import parse_complete_json, parse_json_records
 from lakeloom.operators.lineage import derive_load_id
 from lakeloom.operators.lookups import lookup_code, lookup_range
 from lakeloom.settings import CustomList
@@ -92,12 +92,14 @@ def test_number_functions(spark, function, expected):
 
 
 def test_only_complete_json_is_parsed(spark):
-    sound = {' {"a": 1, "b": [2]} ': ("1", [2]), '{"b": "not a list", "a": "kept"}': ("kept", None), "{}": (None, None)}
+    sound = {' {"a": 1, "b": [2]} ': ("1", [2]), "{}": (None, None)}
     broken = [
         '{"a": 1, "b": [2]',
         '{"a": 1, "b":',
         '{"a": 1}}',
         '{"a": 1} {}',
+        '{"a": 1}, {}',
+        '{"a": 1}, "x": 1',
         "{'a': 1}",
         '{"a": 1, "c": "\n"}',
         "[]",
@@ -109,6 +111,11 @@ def test_only_complete_json_is_parsed(spark):
     )
 
 
+def test_a_value_of_another_type_costs_only_itself(spark):
+    expected = {'[{"b": "not a list", "a": "kept"}, 1]': [("kept", None), None], '{"a": "no array"}': None, "[]": []}
+    assert_values(spark, lambda it: parse_json_records(it, "struct<a string, b array<int>>"), expected)
+
+
 def test_options_are_decoded_in_the_order_chosen_under_any_names(spark):
     names = CustomList("fields", option_key="k", option_value="v")
     options = [("01", "A"), ("1", "later"), ("3", "C")]

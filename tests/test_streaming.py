@@ -2,6 +2,8 @@
 
 import json
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from unittest import mock
 
@@ -110,3 +112,19 @@ def test_each_file_reaches_both_targets_once_and_is_archived(spark, lake, tmp_pa
         f"crm/flow/2024010{day}/flow_2024010{day}.csv" for day in (1, 2, 3)
     ]
     assert list(files_under(root)) == ["inbound/flow/flow_20240102_old.csv"]
+
+
+def test_a_running_stream_releases_files_as_it_goes(spark, lake, tmp_path):
+    root = write_files(tmp_path / "drop", {"inbound/flow/flow_20240101.csv": f"{FLOW_HEADER}\n,D1"})
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(
+            stream_files, lake, FLOW, root, [lake.path("flows")], lambda path: os.remove(f"{root}/{path}"), "1 second"
+        )
+        deadline = time.monotonic() + 120
+        while os.listdir(f"{root}/inbound/flow") and not running.done() and time.monotonic() < deadline:
+            time.sleep(0.2)
+        left, was_running = os.listdir(f"{root}/inbound/flow"), not running.done()
+        for query in spark.streams.active:
+            query.stop()
+        running.result()
+    assert was_running and not left and spark.read.parquet(lake.path("flows")).count() == 1
