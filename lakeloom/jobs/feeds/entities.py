@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
+from datetime import datetime
 
-from lakeloom.settings import ApiSource, CustomList, Entity, FlatSpec, Ordering, Rule, Target
+from lakeloom.settings import ApiSource, CustomList, Entity, FlatSpec, Ordering, RequestWindow, Rule, Target
+
+CALL_HISTORY_START = datetime(2022, 2, 23)
+WINDOW_KEYS = ("startTime", "endTime")
 
 OPPORTUNITY_FIELDS = CustomList("record.customField", code="fieldCode")
 
@@ -157,3 +162,14 @@ ASSIGNMENTS = _plain_feed(
 )
 
 ALL_FEEDS = (CALLS, OPPORTUNITIES, MATERIALS, BROWSING, FOLLOWED_CUSTOMERS, MESSAGES, COURSES, ASSIGNMENTS)
+
+
+def pulled_feeds(url: str) -> list[Entity]:
+    """All feeds as they are pulled from ``url``: calls in slices of their history, opportunities around the run date."""
+    history = RequestWindow(*WINDOW_KEYS, history_start=CALL_HISTORY_START.isoformat(), step_days=6)
+    special = {
+        CALLS.name: {"page_size": 200, "window": history},
+        OPPORTUNITIES.name: {"window": RequestWindow(*WINDOW_KEYS)},
+        MATERIALS.name: {"endpoints": ("/material/folder", "/material/markting", "/material/shared")},
+    }
+    return [replace(feed, api=replace(feed.api, url=url, **special.get(feed.name, {}))) for feed in ALL_FEEDS]

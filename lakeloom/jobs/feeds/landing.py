@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,22 +11,21 @@ from lakeloom.functions.casts import parse_time
 from lakeloom.functions.text import empty_to_null
 from lakeloom.functions.urls import recording_name
 from lakeloom.jobs.datasets import QUARTER_CLOSE, SCHEMAS, job_lake, read_table
-from lakeloom.jobs.feeds.entities import ALL_FEEDS, CALLS
+from lakeloom.jobs.feeds.entities import ALL_FEEDS, CALL_HISTORY_START, CALLS, WINDOW_KEYS, pulled_feeds
 from lakeloom.jobs.feeds.flatten import call_rule, feed_records
 from lakeloom.lake.layout import Lake
 from lakeloom.operators.loads import high_water_mark
 from lakeloom.operators.periods import HistoryRange, midnight
 from lakeloom.plans.ingest import carry_to_model, read_flat_records
-from lakeloom.plans.land_api import account_for_slices, land_history, land_listings, land_records
-from lakeloom.plans.loading import ledger_offset, read_target
+from lakeloom.plans.land_api import account_for_slices, land_history, land_listings, land_records, stored_records
+from lakeloom.plans.loading import read_target
+from lakeloom.plans.pull_api import ApiClient, pull_entities
+from lakeloom.plans.run_log import finished_loads
 from lakeloom.sinks.layers import write_landing
 from lakeloom.sources.api import serves, unwrap_envelope
-from lakeloom.sources.loads import scan_loads
 from lakeloom.streaming.batches import watch_parquet
 from lakeloom.streaming.upserts import stream_call_totals
 
-CALL_HISTORY_START = datetime(2022, 2, 23)
-
 # What a recording's storage key has in place of a missing start time, agent or number.
 NO_TIME = "1900-01-01 00:00:00"
 NO_AGENT = "empty_agent_name"
@@ -39,6 +38,23 @@ def land_api_pages(spark: SparkSession, data_dir: str, lake: Lake | None = None)
     return log.select("listing_id", "state", "pages_taken", "records_taken", "records_landed")
 
 
+def pull_feeds(lake: Lake, url: str, client: ApiClient) -> DataFrame:
+    """Pull every feed from the API at ``url`` into this run's load, and account for each endpoint and window."""
+    feeds, load_id = pulled_feeds(url), lake.run.load_id
+    log = pull_entities(lake, feeds, client, load_id)
+    landed = stored_records(lake, CALLS.domain, [(feed.name, load_id) for feed in feeds])
+    ids = landed.groupBy("listing_id").agg(F.count_distinct(F.get_json_object("record", "$.id")).alias("id_count"))
+    start, end = (parse_time(F.get_json_object("parameters", f"$.{key}")) for key in WINDOW_KEYS)
+    return log.join(ids, "listing_id", "left").select(
+        "endpoint",
+        start.alias("window_start"),
+        end.alias("window_end"),
+        F.col("last_asked").alias("pages_requested"),
+        "records_landed",
+        F.coalesce("id_count", F.lit(0)).alias("id_count"),
+    )
+
+
 def backfill_call_history(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, step: timedelta | None = timedelta(days=6)
 ) -> DataFrame:
@@ -73,8 +89,8 @@ def recording_manifest(spark: SparkSession, data_dir: str, lake: Lake | None = N
 
 
 def load_calls(lake: Lake, responses: DataFrame, roster: DataFrame) -> None:
-    """Carry the pulls that the call table does not have yet from their responses through all layers into it."""
-    land_records(lake, CALLS, scan_loads(responses, after=ledger_offset(lake, CALLS.target)))
+    """Carry the pulls that have not been landed yet, however late, through all layers into the call table."""
+    land_records(lake, CALLS, responses.where(~F.col("load_id").isin(finished_loads(lake, CALLS, "landing"))))
     carry_to_model(lake, CALLS, lambda *loads: read_flat_records(*loads, call_rule(roster)))
 
 

@@ -18,10 +18,11 @@ from lakeloom.operators.flatten import EntityRule, flatten_entity, render_flat_t
 from lakeloom.operators.lineage import derive_load_id
 from lakeloom.operators.shaping import select_ordered, stringify_columns
 from lakeloom.plans.enriched import promote_to_enriched
-from lakeloom.plans.land_api import land_records, read_landed_records
+from lakeloom.plans.land_api import land_fetched, read_landed_records
 from lakeloom.plans.land_database import land_database
 from lakeloom.plans.land_files import land_files
 from lakeloom.plans.loading import load_target
+from lakeloom.plans.pull_api import ApiClient, pull_entities
 from lakeloom.plans.raw import landed_records, promote_to_raw
 from lakeloom.plans.run_log import empty_status, logged_stage, unfinished_loads
 from lakeloom.session import concurrently
@@ -42,6 +43,7 @@ class Connections:
     api_responses: DataFrame | None = None
     databases: Mapping[str, Database] = field(default_factory=dict)
     tables: Mapping[str, DataFrame] = field(default_factory=dict)
+    api_client: ApiClient | None = None
 
 
 def _connected[Connection](connection: Connection | None, entity: Entity) -> Connection:
@@ -67,8 +69,11 @@ def _land_table(lake: Lake, entity: Entity, connections: Connections, load_id: s
         counts[load_id] = write_landing(stringify_columns(table), lake.landing(entity, load_id)).count()
 
 
-def _land_responses(lake: Lake, entity: Entity, connections: Connections, load_id: str) -> None:
-    land_records(lake, entity, _connected(connections.api_responses, entity).withColumn("load_id", F.lit(load_id)))
+def _land_api(lake: Lake, entity: Entity, connections: Connections, load_id: str) -> None:
+    if entity.need("api").url:
+        pull_entities(lake, [entity], _connected(connections.api_client, entity), load_id)
+    else:
+        land_fetched(lake, entity, _connected(connections.api_responses, entity), load_id)
 
 
 def _picked(entity: Entity, rows: DataFrame) -> DataFrame:
@@ -104,7 +109,7 @@ SOURCE_KINDS = {
     **dict.fromkeys(("sftp", "crm"), SourceKind(_land_files, landed_records)),
     **dict.fromkeys(JDBC_URLS, SourceKind(_land_database, _read_extracts)),
     "table": SourceKind(_land_table, _read_extracts),
-    "api": SourceKind(_land_responses, read_flat_records),
+    "api": SourceKind(_land_api, read_flat_records),
 }
 
 

@@ -7,22 +7,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.errors import SettingsError
+from lakeloom.context import utc_now
+from lakeloom.errors import IncompleteListingError, SettingsError
 from lakeloom.functions.arrays import computed_once
 from lakeloom.functions.casts import parse_time
+from lakeloom.functions.times import time_literal
 from lakeloom.functions.urls import without_query
 from lakeloom.lake import storage
 from lakeloom.lake.layout import Lake
 from lakeloom.operators.flatten import EntityRule, flatten_entity
-from lakeloom.operators.loads import count_load, file_lists
+from lakeloom.operators.loads import count_load
 from lakeloom.operators.periods import HistoryRange, backfill_slices
 from lakeloom.plans.run_log import logged_stage
-from lakeloom.session import materialize
+from lakeloom.session import materialize, small_frame
 from lakeloom.settings import Entity
-from lakeloom.sinks.layers import write_json_chunks
+from lakeloom.sinks.layers import replace_json_partitions, write_json_chunks
 from lakeloom.sources.api import by_envelope, entity_name, page_facts, page_records, serves, settle_listings
 from lakeloom.sources.loads import scan_loads
 
+# An entity's name and a load id.
+EntityLoad = tuple[str, str]
+
+_STORED = "listing_id bigint, response_id bigint, record_pos int, url string, record string, load_id string"
+
 
 def _nested_records(responses: DataFrame, entities: Sequence[Entity]) -> DataFrame:
     """One row per record, as the JSON text that it is, so that keys which no setting knows yet are kept too."""
@@ -37,30 +44,47 @@ def _nested_records(responses: DataFrame, entities: Sequence[Entity]) -> DataFra
     return records.withColumn("record_pos", F.col("record_pos") + 1)
 
 
-def _write_records(lake: Lake, responses: DataFrame, entities: Sequence[Entity]) -> DataFrame:
+def _domain(entities: Sequence[Entity]) -> str:
     domain, *others = {entity.domain for entity in entities}
     if others:
         raise SettingsError("Listings are landed one domain at a time")
-    records = _nested_records(responses, entities).hint("rebalance", "entity", "load_id")
-    return write_json_chunks(records, lake.landed_records(domain), "entity", "load_id")
+    return domain
+
+
+def _folders(lake: Lake, domain: str, loads: Sequence[EntityLoad]) -> list[str]:
+    return [f"{lake.landed_records(domain, name)}/load_id={load_id}" for name, load_id in loads]
+
+
+def stored_records(lake: Lake, domain: str, loads: Sequence[EntityLoad]) -> DataFrame:
+    """The landed records of these loads as JSON texts, each with its ``file_path``. No other load is listed."""
+    if not (folders := list(filter(storage.exists, _folders(lake, domain, loads)))):
+        return small_frame(lake.spark, [], f"{_STORED}, entity string, file_path string")
+    reader = lake.spark.read.option("basePath", lake.landed_records(domain))
+    return reader.json(folders, f"{_STORED}, entity string").select("*", "_metadata.file_path")
+
+
+def _replace_loads(lake: Lake, domain: str, records: DataFrame, loads: Sequence[EntityLoad]) -> None:
+    """Make the records of these loads their whole content."""
+    is_named = F.concat_ws("/", "entity", "load_id").isin(["/".join(load) for load in loads])
+    rows = records.where(is_named).hint("rebalance", "entity", "load_id")
+    replace_json_partitions(rows, lake.landed_records(domain), ["entity", "load_id"], _folders(lake, domain, loads))
 
 
 def read_landed_records(lake: Lake, entity: Entity) -> DataFrame:
     """An entity's landed records, with ``record`` typed by its settings."""
     folder = lake.landed_records(entity.domain, entity.name)
     storage.make_folder(folder)
-    schema = "listing_id bigint, response_id bigint, record_pos int, url string, record string, load_id string"
-    return lake.spark.read.json(folder, schema).withColumns(
+    return lake.spark.read.json(folder, _STORED).withColumns(
         {"record": F.from_json("record", entity.api.record_schema), "feed": without_query(F.col("url"))}
     )
 
 
 def land_records(lake: Lake, entity: Entity, responses: DataFrame) -> DataFrame:
-    """Land the records of all the entity's good responses under their loads, and return them as stored."""
+    """Land the records of all the entity's good responses as their loads, and return them as stored."""
     with logged_stage(lake, entity.domain, entity.name, "landing") as counts:
         own = responses.where(serves(entity.need("api")))
         counts.update(dict.fromkeys(count_load(own), 0))
-        _write_records(lake, own, [entity])
+        _replace_loads(lake, entity.domain, _nested_records(own, [entity]), [(entity.name, load) for load in counts])
         landed = scan_loads(read_landed_records(lake, entity), list(counts))
         counts.update(count_load(landed))
     return landed
@@ -72,23 +96,59 @@ def land_flat(lake: Lake, entity: Entity, records: DataFrame, *rules: EntityRule
     return write_json_chunks(flat, lake.landing(entity, lake.run.load_id))
 
 
+def land_taken(
+    lake: Lake,
+    entities: Sequence[Entity],
+    responses: DataFrame,
+    surplus: DataFrame,
+    loads: Sequence[EntityLoad],
+    kept: DataFrame | None = None,
+) -> DataFrame:
+    """Replace these loads by the records of all but the ``surplus`` responses, plus ``kept``; return them as stored."""
+    # Usually few responses are surplus. Once that is known, the bodies need not be shuffled to leave them out.
+    records = _nested_records(responses.join(materialize(surplus), "response_id", "left_anti"), entities)
+    domain = _domain(entities)
+    _replace_loads(lake, domain, records if kept is None else records.union(kept.select(records.columns)), loads)
+    return stored_records(lake, domain, loads)
+
+
+def log_listings(lake: Lake, listings: DataFrame, stored: DataFrame) -> DataFrame:
+    """Log how each listing ended and how many of the ``stored`` records are its own, and return that log.
+
+    A second ledger gets a row per listing and file. For each load, the rows with the last ``logged_at`` are current.
+    """
+    run = {"run_id": F.lit(lake.run.run_id), "logged_at": time_literal(utc_now())}
+    per_file = stored.groupBy("listing_id", "entity", "load_id", "file_path").agg(F.count("*").alias("row_count"))
+    files = lake.ledger("listing_files").append_frame(per_file.withColumns(run))
+    totals = files.groupBy("listing_id").agg(F.sum("row_count").alias("records_landed"), F.count("*").alias("file_count"))
+    log = listings.join(totals, "listing_id", "left").fillna(0, ["records_landed", "file_count"])
+    return lake.ledger("listings").append_frame(log.withColumns(run))
+
+
 def land_listings(lake: Lake, entities: Sequence[Entity], responses: DataFrame) -> DataFrame:
-    """Land each page of the complete listings once, and nothing of the failed ones; return the listings' log."""
+    """Land each page of the complete listings once, and nothing of the failed ones; return the listings' log.
+
+    What was landed earlier for these listings is replaced, and the other listings of their loads stay.
+    """
     listings, surplus = settle_listings(page_facts(responses, entities))
-    # Usually few responses are surplus. Once that is known, the bodies need not be shuffled to leave them out.
-    taken = responses.join(materialize(surplus), "response_id", "left_anti")
-    stored = _write_records(lake, taken, entities)
-    landed = scan_loads(stored, list(count_load(responses)))
-    per_file = materialize(landed.groupBy("listing_id", F.col("_metadata.file_path").alias("file_path")).count())
-    totals = per_file.groupBy("listing_id").agg(
-        F.sum("count").alias("records_landed"), F.count("*").alias("file_count")
-    )
-    log = (
-        listings.join(totals.join(file_lists(per_file, ["listing_id"]), "listing_id"), "listing_id", "left")
-        .fillna(0, ["records_landed", "file_count"])
-        .withColumn("run_id", F.lit(lake.run.run_id))
-    )
-    return lake.ledger("listings").append_frame(log)
+    loads = responses.select(entity_name(entities), "load_id").distinct().collect()
+    others = stored_records(lake, _domain(entities), loads).join(responses.select("listing_id"), "listing_id", "left_anti")
+    return log_listings(lake, listings, land_taken(lake, entities, responses, surplus, loads, others))
+
+
+def land_fetched(lake: Lake, entity: Entity, responses: DataFrame, load_id: str) -> None:
+    """Land, as one load, the good responses that someone else fetched, and log how each of their listings ended.
+
+    If the entity is strict and a listing is incomplete, nothing is landed.
+    """
+    own = responses.where(serves(entity.need("api"))).withColumn("load_id", F.lit(load_id))
+    listings = materialize(settle_listings(page_facts(own, [entity])).listings)
+    refused = entity.api.strict and listings.where("state = 'failed'").count()
+    if not refused:
+        land_records(lake, entity, own)
+    log_listings(lake, listings, stored_records(lake, entity.domain, [] if refused else [(entity.name, load_id)]))
+    if refused:
+        raise IncompleteListingError(f"{refused} listings of {entity} are incomplete; the listings ledger says which")
 
 
 def land_history(lake: Lake, entity: Entity, responses: DataFrame, history: HistoryRange, time_key: str) -> DataFrame:

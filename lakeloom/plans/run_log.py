@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lakeloom.context import utc_now
 from lakeloom.errors import NoDataError, StepsFailedError
 from lakeloom.lake.layout import Lake
+from lakeloom.operators.loads import count_load
 from lakeloom.operators.shaping import union_feeds
 from lakeloom.session import concurrently
 from lakeloom.settings import Entity
@@ -60,6 +61,12 @@ def _finished(lake: Lake, domain: str) -> DataFrame:
     return runs.where((F.col("domain") == domain) & F.expr("run_status != 'failed' AND load_id IS NOT NULL"))
 
 
+def finished_loads(lake: Lake, entity: Entity, stage: str) -> list[str]:
+    """The loads of an entity that have been through a stage."""
+    runs = _finished(lake, entity.domain).where((F.col("entity") == entity.name) & (F.col("stage") == stage))
+    return list(count_load(runs))
+
+
 def unfinished_loads(lake: Lake, entity: Entity, stages: list[str]) -> dict[str, dict[str, datetime]]:
     """For each stage but the first, the loads that an earlier stage has worked on since it last did, and when.
 
@@ -88,12 +95,18 @@ class Retry:
 
 
 def run_steps(
-    lake: Lake, domain: str, stage: str, steps: Mapping[str, Callable[[], int]], retry: Retry, resume: bool = True
+    lake: Lake,
+    domain: str,
+    stage: str,
+    steps: Mapping[str, Callable[[], int]],
+    retry: Retry,
+    resume: bool = True,
+    unrepeatable: Collection[str] = (),
 ) -> None:
     """Run a stage's independent steps side by side, logging the row count that each returns.
 
     With ``resume``, steps that have succeeded for this run's load id are skipped. A failing step does not stop the
-    others; the error at the end names every step that has used up its attempts.
+    others; the error at the end names every step that has used up its attempts. ``unrepeatable`` steps get one.
     """
     load_id = lake.run.load_id
     done = set()
@@ -102,7 +115,7 @@ def run_steps(
         done = {name for (name,) in runs.select("entity").collect()}
 
     def attempt(name: str) -> Exception | None:
-        for attempts_left in reversed(range(retry.attempts)):
+        for attempts_left in reversed(range(1 if name in unrepeatable else retry.attempts)):
             try:
                 with logged_stage(lake, domain, name, stage, [load_id]) as counts:
                     counts[load_id] = steps[name]()

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from lakeloom.context import check_load_id
 from lakeloom.lake import storage
@@ -20,15 +20,35 @@ def write_landing(rows: DataFrame, folder: str, files: int | None = None) -> Dat
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def _json_writer(rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
+    options = {"maxRecordsPerFile": RECORDS_PER_JSON_FILE, "partitionOverwriteMode": overwrite_mode, **_JSON_OPTIONS}
+    return rows.write.format("json").mode("overwrite").options(**options)
+
+
+def _untouched_by(write: Callable[[], None], folders: Iterable[str]) -> list[str]:
+    """Run a partitioned write, and return those of the folders that still hold the files of an earlier one."""
+
+    def first_file(folder: str) -> str | None:
+        return next((info.base_name for info in storage.list_files(folder)), None)
+
+    before = {folder: first_file(folder) for folder in folders}
+    write()
+    return [folder for folder, name in before.items() if name and storage.exists(f"{folder}/{name}")]
+
+
 def write_json_chunks(rows: DataFrame, folder: str, *partition_columns: str) -> DataFrame:
-    """Overwrite a folder, or only the partitions written, with JSON Lines files, and return it as stored."""
-    rows.write.options(
-        maxRecordsPerFile=RECORDS_PER_JSON_FILE, partitionOverwriteMode="dynamic", **_JSON_OPTIONS
-    ).partitionBy(*partition_columns).json(folder, mode="overwrite")
-    storage.make_folder(folder)
+    """Overwrite a whole folder with JSON Lines files, and return it as stored."""
+    _json_writer(rows, "static").partitionBy(*partition_columns).save(folder)
     return rows.sparkSession.read.options(**_JSON_OPTIONS).json(folder, rows.schema)
 
 
+def replace_json_partitions(rows: DataFrame, folder: str, columns: Sequence[str], subfolders: Iterable[str]) -> None:
+    """Make ``rows``, which may be read from them, the content of these partitions' folders, even if that is none."""
+    writer = _json_writer(rows, "dynamic").partitionBy(*columns)
+    for emptied in _untouched_by(lambda: writer.save(folder), subfolders):
+        _json_writer(rows.drop(*columns).where("false"), "static").save(emptied)
+
+
 def overwrite_partitions(rows: DataFrame, folder: str, *partition_columns: str) -> None:
     """Replace the Parquet partitions for which there are rows. Nothing changes until all tasks have succeeded."""
     writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_columns)
@@ -45,13 +65,7 @@ def write_load_partition(rows: DataFrame, folder: str, load_ids: Collection[str]
 
     The rows may be computed from the folder itself. A load that had rows and now has none ends up empty.
     """
-
-    def file_names(load_id: str) -> list[str]:
-        return [info.base_name for info in storage.list_files(f"{folder}/load_id={load_id}")]
-
-    before = {load_id: file_names(load_id) for load_id in load_ids}
-    overwrite_partitions(rows, folder, "load_id")
-    for load_id, names in before.items():
-        if names and names == file_names(load_id):
-            write_empty_load(rows, folder, load_id)
+    folders = {f"{folder}/load_id={load_id}": load_id for load_id in load_ids}
+    for emptied in _untouched_by(lambda: overwrite_partitions(rows, folder, "load_id"), folders):
+        write_empty_load(rows, folder, folders[emptied])
     return scan_loads(read_stored(rows.sparkSession, folder, rows.schema), load_ids)

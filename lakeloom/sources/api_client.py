@@ -23,7 +23,7 @@ from lakeloom.errors import SettingsError
 from lakeloom.operators.shaping import union_feeds
 from lakeloom.session import materialize
 from lakeloom.settings import Entity
-from lakeloom.sources.api import MAX_ATTEMPTS, entity_setting, page_facts, settle_listings
+from lakeloom.sources.api import MAX_ATTEMPTS, Settlement, entity_setting, page_facts, settle_listings
 
 _RESPONSE_SCHEMA = """
     listing_id bigint, load_id string, endpoint string, url string, page_num int, http_status int,
@@ -124,8 +124,8 @@ def scan_paged_api(
     concurrency: int = 8,
     max_attempts: int = MAX_ATTEMPTS,
     retry_seconds: float = 5,
-) -> DataFrame:
-    """Fetch all pages of ``listings`` and return every attempt as a response.
+) -> tuple[DataFrame, Settlement]:
+    """Fetch all pages of ``listings``. Returns every attempt as a response, and how the listings ended.
 
     A listing has ``listing_id``, ``load_id``, ``endpoint``, ``url`` and ``parameters`` (a JSON object or null).
     The first wave asks for every first page. Each later one asks at once for the pages that the stated totals
@@ -135,7 +135,7 @@ def scan_paged_api(
     listings = materialize(listings).withColumn(
         "records_key", entity_setting(entities, lambda entity: entity.api.records_key)
     )
-    needed = "coalesce(ceil(last_total / records_taken * pages_taken), 2 * pages_taken)"
+    needed = "coalesce(ceil(double(last_total) * pages_taken / records_taken), 2 * pages_taken)"
     last_page = f"greatest(pages_taken + 1, least({needed}, {_GROWTH_PER_WAVE} * pages_taken))"
     next_pages = F.explode(F.expr(f"CAST(sequence(pages_taken + 1, {last_page}) AS array<int>)"))
     wanted = listings.select("listing_id", F.lit(1).alias("page_num"))
@@ -146,7 +146,7 @@ def scan_paged_api(
         fetched = _fetch(pages, transport, max_attempts, retry_seconds)
         waves.append(materialize(fetched.select(response_id.alias("response_id"), "*")))
         facts.append(materialize(page_facts(waves[-1], entities)))
-        progress = settle_listings(union_feeds(facts), max_attempts).listings
-        unfinished = progress.where("state != 'complete' AND pages_taken = last_asked")
+        settlement = settle_listings(union_feeds(facts), max_attempts)
+        unfinished = settlement.listings.where("state != 'complete' AND pages_taken = last_asked")
         wanted = materialize(unfinished.select("listing_id", next_pages.alias("page_num")))
-    return union_feeds(waves)
+    return union_feeds(waves), settlement

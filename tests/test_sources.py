@@ -4,6 +4,7 @@ import csv
 import io
 import json
 import random
+from dataclasses import replace
 from unittest import mock
 from urllib.error import HTTPError
 
@@ -12,8 +13,8 @@ import pytest
 from lakeloom.errors import SettingsError
 from lakeloom.settings import ApiSource, Entity, FileFormat, FileSource
 from lakeloom.sinks.layers import overwrite_partitions
-from lakeloom.sources.api import page_facts, settle_listings
 from lakeloom.sources.api_client import HttpTransport, PageRequest, scan_paged_api
+from lakeloom.sources.delimited import record_pieces
 from lakeloom.sources.drop_folder import list_drop_folder, scan_ready_files
 from lakeloom.sources.files import readable, scan_files, scan_folders
 from lakeloom.sources.loads import scan_external_table, scan_loads, scan_parquet_merged
@@ -47,6 +48,11 @@ def test_whatever_python_writes_as_csv_is_read_back(spark, form, dialect):
     found = readable(scan(spark, text.getvalue().encode(form.encoding), form, ['c"', "a.x", "b"]), form)
     assert bag(found) == bag((c or None, a or None, b or None) for a, b, c in rows)
 
+    pieces = list(record_pieces(io.BytesIO(text.getvalue().encode(form.encoding)), form, characters=7))
+    files = frame(spark, "file_path string, load_id string, file_bytes binary", [("f", LOAD, piece) for piece in pieces])
+    in_pieces = scan_files(files, replace(form, encoding="utf-8"), found.columns).drop("file_path", "load_id")
+    assert len(pieces) > 400 and bag(readable(in_pieces, form)) == bag(found)
+
 
 def test_a_huge_field_full_of_quotes_is_read_whole(spark):
     found = scan(spark, b'"' + b'x""\n' * 300_000 + b'",end', FileFormat(header=False), ["text", "last"])
@@ -69,6 +75,36 @@ def test_archive_members_may_be_of_any_kind(spark):
     ) == bag([("2", None)])
 
 
+def test_xml_is_decoded_as_it_declares_or_else_as_configured(spark):
+    form, body = FileFormat("xml", row_tag="row"), "<all><row><name>病房</name></row></all>"
+    for content, encoding in (
+        (f'<?xml version="1.0" encoding="GBK"?>{body}'.encode("gbk"), "utf-8"),
+        (body.encode("gbk"), "gbk"),
+        (body.encode("utf-16"), "gbk"),
+    ):
+        assert bag(scan(spark, content, replace(form, encoding=encoding), ["name"])) == bag([("病房", None)])
+    assert "UnicodeDecodeError" in scan(spark, body.encode("gbk"), form, ["name"]).first()["_problem"]
+
+
+def test_a_json_file_is_exactly_one_array_whose_objects_count(spark):
+    assert bag(scan(spark, b'[{"id": "1"}, 5, {"id": 2}]', FileFormat("json"), ["id"])) == bag([("1", None), ("2", None)])
+    assert bag(scan(spark, b'[{"id":"1"}],"x":1', FileFormat("json"), ["id"])) == bag([(None, "Not one complete JSON array")])
+
+
+def test_large_stored_files_are_read_in_pieces_and_count_only_if_whole(spark, tmp_path):
+    text = ("报表\nid,note\n" + "".join(f'{n},"{"医" * 999}\n"\n' for n in range(4000))).encode("gbk")
+    form = FileFormat(encoding="gbk", skip_rows=1, skip_damaged=True)
+    assert [len(piece) < 4 << 20 for piece in record_pieces(io.BytesIO(text), form)] == [True] * 4
+    whole = archive({"a.csv": text, "z.csv": ""})
+    # The damage is made up for the test: the last member is not where the archive's index says.
+    folders = {"plain": {"a b+c%": text}, "zipped": {"whole": whole, "damaged": whole.replace(b"z.csv", b"y.csv", 1)}}
+    for name, files in folders.items():
+        folder = write_files(tmp_path / name / LOAD, files)
+        found = scan_folders(spark, [folder], replace(form, member_pattern=".*" if name == "zipped" else None), ["id", "note"])
+        totals = found.selectExpr("count(id)", "count(DISTINCT id)", "min(length(note))", "count(_problem)").first()
+        assert totals == (4000, 4000, 1000, len(files) - 1)
+
+
 def test_workbook_cell_types(spark):
     cells = '<c><v>45536.75</v></c><c><v>45536</v></c><c><v>2.5</v></c><c t="b"><v>1</v></c><c r="AA1"><v>2E3</v></c>'
     form = FileFormat("xlsx", header=False, cell_types={"A": "timestamp", "B": "date"})
@@ -142,8 +178,8 @@ def test_listings_are_fetched_with_retries_until_they_end(spark):
         ],
     )
     things = [Entity("shop", "things", "api", api=ApiSource(("/things",), "id string", "items", "count"))]
-    responses = scan_paged_api(listings, things, serve, max_attempts=3, retry_seconds=0)
-    outcomes = settle_listings(page_facts(responses, things)).listings.orderBy("listing_id")
+    responses, settlement = scan_paged_api(listings, things, serve, max_attempts=3, retry_seconds=0)
+    outcomes = settlement.listings.orderBy("listing_id")
     assert [(row.state, row.pages_taken, row.records_taken) for row in outcomes.collect()] == [
         ("complete", 3, 5),
         ("complete", 4, 5),
