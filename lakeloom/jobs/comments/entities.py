@@ -19,6 +19,9 @@ COMMENTS = Entity(
     target=Target("model", "comments"),
 )
 
+# For readers who want the comments' own columns and nothing else.
+BARE_COMMENTS = replace(COMMENTS, target=replace(COMMENTS.target, keep_load_id=False))
+
 # For a source that resends everything with each load.
 RESENT_COMMENTS = replace(COMMENTS, target=replace(COMMENTS.target, latest_only=True, cleanup="true"))
 

@@ -13,7 +13,7 @@ from lakeloom.operators.loads import describe_loads, last_success_offset
 from lakeloom.operators.quality import profile_widths, score_rules
 from lakeloom.operators.ranking import latest_per_key, sort_keys
 from lakeloom.plans.enriched import promote_to_enriched
-from lakeloom.plans.loading import load_target, read_target, rerun_load
+from lakeloom.plans.loading import load_skipped, load_target, read_target, rerun_load, succeeded_loads
 from lakeloom.sources.loads import read_stored
 from lakeloom.streaming.batches import watch_parquet
 from lakeloom.streaming.loads import stream_loads
@@ -69,6 +69,16 @@ def append_comments(lake: Lake, comments: DataFrame) -> DataFrame:
     return loads.withColumn("appended", F.col("load_id").isin(appended))
 
 
+def fill_comment_gaps(lake: Lake, comments: DataFrame) -> DataFrame:
+    """Append the loads that the offset has passed over. Returns the table, with what the ledger then says."""
+    target = entities.BARE_COMMENTS.target
+    before = succeeded_loads(lake, target)
+    load_skipped(lake, entities.BARE_COMMENTS, comments)
+    after = succeeded_loads(lake, target)
+    added, offset = F.lit(len(after) - len(before)), F.lit(max(after, default=None))
+    return read_target(lake, target).withColumns({"loads_added": added.cast("long"), "offset_after": offset.cast("string")})
+
+
 def replace_comments(lake: Lake, comments: DataFrame) -> DataFrame:
     """Replace the comment table with only the newest pending load, and return it."""
     load_target(lake, entities.RESENT_COMMENTS, comments)

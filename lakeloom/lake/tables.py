@@ -1,21 +1,21 @@
-"""Parquet catalog tables that can be changed safely.
+"""Parquet tables that can be changed safely.
 
 Plain Parquet has no DELETE or MERGE, and a folder cannot be overwritten from itself. So each partition of a table
 has two folders. A change is written to the idle folders of the partitions that it touches, and a small pointer
-file then makes those the live ones. A stop at any moment leaves either the old rows or the new. One writer per
-table is assumed.
+file then makes those the live ones. In the catalog the table is a view of its live folders, which one statement
+switches. A stop at any moment leaves either the old rows or the new. One writer per table is assumed.
 """
 
 from __future__ import annotations
 
 import json
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from lakeloom.context import utc_now
 from lakeloom.errors import SettingsError
@@ -30,16 +30,26 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 WHOLE = ""
 
 
+def _ddl(types: Mapping[str, str]) -> str:
+    return ", ".join(f"{quote_name(name)} {data_type}" for name, data_type in types.items())
+
+
+def _is_among(value: str, names: Iterable[str]) -> str:
+    listed = ", ".join(map(sql_text, names))
+    return f"{value} IN ({listed})" if listed else "false"
+
+
 @dataclass(frozen=True)
 class TableState:
     """The content of the pointer file.
 
-    ``slots`` names each partition's live folder, and ``last_load`` the newest load that the rows reflect.
+    Readers see only the ``declared`` columns of those ``stored``. A partition is named by its values, joined by
+    slashes. ``slots`` names each partition's live folder, and ``last_load`` the newest load that the rows reflect.
     """
 
-    columns: str
-    declared_columns: str
-    partition_by: str | None = None
+    stored: dict[str, str]
+    declared: dict[str, str]
+    partition_by: list[str]
     slots: dict[str, str] = field(default_factory=dict)
     last_load: str | None = None
     written_at: str | None = None
@@ -48,14 +58,18 @@ class TableState:
     @property
     def partition_name(self) -> str:
         """SQL for the name of a row's partition."""
-        if not self.partition_by:
-            return sql_text(WHOLE)
-        return f"coalesce(CAST({quote_name(self.partition_by)} AS string), '{NULL_PARTITION}')"
+        values = [f"coalesce(CAST({quote_name(name)} AS string), '{NULL_PARTITION}')" for name in self.partition_by]
+        return " || '/' || ".join(values) or sql_text(WHOLE)
+
+    def slots_of(self, partitions: Collection[str] | None) -> dict[str, str]:
+        """The slots of all partitions or of the named ones. A first value alone names all partitions that have it."""
+        wanted = set(self.slots if partitions is None else partitions)
+        return {name: slot for name, slot in self.slots.items() if wanted & {name, name.split("/")[0]}}
 
 
 @dataclass(frozen=True)
 class Table:
-    """The catalog table ``database.table``, kept under ``folder``."""
+    """The table that the catalog knows as ``database.table``, kept under ``folder``."""
 
     spark: SparkSession
     database: str
@@ -74,23 +88,20 @@ class Table:
             raise SettingsError(f"The table {self.name} has not been created")
         return TableState(**json.loads(text))
 
-    def schema(self) -> StructType:
-        return StructType.fromDDL(self.state().columns)
+    def columns(self) -> list[str]:
+        return list(self.state().declared)
 
     def definition(self) -> str:
-        """The statement that declares the table to the catalog."""
+        """The statement that would create the table as its readers see it."""
+        return f"CREATE TABLE {self._sql_name()} ({_ddl(self.state().declared)})"
+
+    def read(self, partitions: Collection[str] | None = None, undeclared: bool = False) -> DataFrame:
+        """The rows of all partitions or of the named ones, if asked also with their ``undeclared`` columns."""
         state = self.state()
-        partitioned = f" PARTITIONED BY ({quote_name(state.partition_by)})" if state.partition_by else ""
-        return f"CREATE TABLE {self._sql_name} ({state.declared_columns}) USING parquet{partitioned}"
-
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of all partitions, or of the named ones."""
-        state, schema = self.state(), self.schema()
-        folders = [self._location(state, name) for name in state.slots if partitions is None or name in partitions]
-        if not folders:
-            return small_frame(self.spark, [], state.columns)
-        rows = self.spark.read.schema(schema).option("basePath", self.folder).parquet(*folders)
-        return rows.selectExpr(*map(quote_name, schema.names))
+        folders = [self._location(state, name, slot) for name, slot in state.slots_of(partitions).items()]
+        reader = self.spark.read.schema(_ddl(state.stored)).option("basePath", self.folder)
+        rows = reader.parquet(*folders) if folders else small_frame(self.spark, [], _ddl(state.stored))
+        return rows.selectExpr(*map(quote_name, state.stored if undeclared else state.declared))
 
     def partitions_of(self, *frames: DataFrame) -> list[str]:
         """The names of the partitions to which rows of these frames belong."""
@@ -101,125 +112,117 @@ class Table:
         return [name for (name,) in names.distinct().collect()]
 
     def create(
-        self,
-        rows: DataFrame,
-        partition_by: str | None = None,
-        declared_columns: str | None = None,
-        last_load: str | None = None,
+        self, rows: DataFrame, *partition_by: str, declared: dict[str, str] | None = None, last_load: str | None = None
     ) -> None:
         """Define the table, or define it anew, with the columns of ``rows``, and fill it with them.
 
-        ``partition_by`` is a column of integers, dates or ids. ``declared_columns`` may give narrower types.
+        Partition columns hold integers or dates of which there are thousands at most. ``declared`` may leave
+        columns out or give them narrower types.
         """
-        columns = ", ".join(f"{quote_name(name)} {data_type}" for name, data_type in rows.dtypes)
-        self._write(rows, TableState(columns, declared_columns or columns, partition_by, last_load=last_load))
-
-    def replace(
-        self,
-        rows: DataFrame,
-        partitions: Collection[str] | None = None,
-        last_load: str | None = None,
-        declared_columns: str | None = None,
-    ) -> None:
+        stored = dict(rows.dtypes)
+        self._write(rows, TableState(stored, declared or stored, list(partition_by), last_load=last_load), None)
+
+    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, last_load: str | None = None) -> None:
         """Make ``rows``, matched by column name, the content of the named partitions or else of the whole table.
 
         The rows may be computed from the table itself.
         """
         state = self.state()
-        casts = [(quote_name(column.name), column.dataType.simpleString()) for column in self.schema()]
-        remaining = replace(
-            state,
-            slots={name: slot for name, slot in state.slots.items() if not (partitions is None or name in partitions)},
-            last_load=max(filter(None, [state.last_load, last_load]), default=None),
-            declared_columns=declared_columns or state.declared_columns,
-        )
-        self._write(rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in casts)), remaining)
+        casts = (f"CAST({quote_name(name)} AS {kind}) AS {quote_name(name)}" for name, kind in state.stored.items())
+        last_load = max(filter(None, [state.last_load, last_load]), default=None)
+        self._write(rows.selectExpr(*casts), replace(state, last_load=last_load), partitions)
+
+    def redeclare(self, declared: dict[str, str]) -> None:
+        """Widen text columns or add columns, which are null in the rows so far. No file is touched."""
+        state = self.state()
+        added = {name: re.sub(r"^varchar.*", "string", kind) for name, kind in declared.items()}
+        self._save(replace(state, stored=state.stored | added | state.stored, declared=declared, in_catalog=False))
+        self.register()
 
     def register(self) -> None:
-        """Declare the table to the catalog afresh. It is external, so forgetting a definition leaves the files."""
+        """Declare the table to the catalog afresh. Its folders are external, so forgetting them leaves the files."""
+        state, folders = self.state(), self._sql_name("__folders")
         home = sql_text(self.folder.rsplit("/", 1)[0])
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(self.database)} LOCATION {home}")
-        if self._is_in_catalog():
-            self.spark.sql(f"DROP TABLE {self._sql_name}")
-        state = self.state()
-        location = self.folder if state.partition_by else self._location(state, WHOLE)
-        self.spark.sql(f"{self.definition()} LOCATION {sql_text(location)}")
-        self._point_catalog(state, {} if state.partition_by else state.slots)
+        self.spark.sql(f"DROP TABLE IF EXISTS {folders}")
+        self.spark.sql(
+            f"CREATE TABLE {folders} ({_ddl(state.stored | state.declared)}, _slot string) USING parquet "
+            f"PARTITIONED BY ({', '.join(map(quote_name, ['_slot', *state.partition_by]))}) "
+            f"LOCATION {sql_text(self.folder)}"
+        )
+        self._point_catalog(state, state.slots)
 
-    @property
-    def _sql_name(self) -> str:
-        return f"{quote_name(self.database)}.{quote_name(self.table)}"
+    def _sql_name(self, suffix: str = "") -> str:
+        return f"{quote_name(self.database)}.{quote_name(self.table + suffix)}"
 
     @property
     def _pointer(self) -> str:
         return f"{self.folder}/_table.json"
 
-    def _is_in_catalog(self) -> bool:
-        if not self.spark.catalog.tableExists(self._sql_name):
+    def _save(self, state: TableState) -> None:
+        storage.write_text(self._pointer, json.dumps(asdict(state)))
+
+    def _is_in_catalog(self, suffix: str, kind: str) -> bool:
+        if not self.spark.catalog.tableExists(self._sql_name(suffix)):
             return False
-        if not self.exists() or self.spark.catalog.getTable(self._sql_name).tableType != "EXTERNAL":
-            raise SettingsError(f"{self.name} already names a table that does not belong to this lake")
+        if not self.exists() or self.spark.catalog.getTable(self._sql_name(suffix)).tableType != kind:
+            raise SettingsError(f"{self.name}{suffix} already names a table that does not belong to this lake")
         return True
 
-    def _location(self, state: TableState, partition: str) -> str:
-        slot = f"{self.folder}/_slot={state.slots[partition]}"
-        return f"{slot}/{state.partition_by}={partition}" if state.partition_by else slot
+    def _location(self, state: TableState, partition: str, slot: str) -> str:
+        values = zip(["_slot", *state.partition_by], [slot, *filter(None, partition.split("/"))])
+        return "/".join([self.folder, *(f"{column}={value}" for column, value in values)])
 
-    def _write(self, rows: DataFrame, state: TableState) -> None:
-        """Add the partitions of ``rows`` to those that ``state`` keeps, and make that the table."""
-        registered = self._is_in_catalog()
-        before = self.state() if self.exists() else None
-        if before and before.partition_by != state.partition_by:
+    def _write(self, rows: DataFrame, state: TableState, partitions: Collection[str] | None) -> None:
+        registered = all([self._is_in_catalog("", "VIEW"), self._is_in_catalog("__folders", "EXTERNAL")])
+        before = self.state() if self.exists() else state
+        if before.partition_by != state.partition_by:
             raise SettingsError(f"{self.name} is partitioned by {before.partition_by}, which cannot be changed")
-        live_in_a = [name for name, slot in before.slots.items() if slot == "a"] if before else []
-        if state.partition_by:
-            written = self._write_partitions(rows, state, live_in_a)
-        else:
-            written = {WHOLE: "b" if live_in_a else "a"}
-            rows.write.parquet(self._location(replace(state, slots=written), WHOLE), mode="overwrite")
-        if stray := sorted(written.keys() & state.slots.keys()):
-            raise SettingsError(f"Rows for the partitions {stray} of {self.name}, which were not to be replaced")
-        state = replace(state, slots=state.slots | written, written_at=utc_now().isoformat(), in_catalog=False)
-        storage.write_text(self._pointer, json.dumps(asdict(state)))
-
-        if registered and before.in_catalog and before.declared_columns == state.declared_columns:
-            self._point_catalog(state, before.slots)
+        replaced = before.slots_of(partitions)
+        written = self._write_idle_slots(rows, before, partitions)
+        kept = {name: slot for name, slot in before.slots.items() if name not in replaced}
+        state = replace(state, slots=kept | written, written_at=utc_now().isoformat(), in_catalog=False)
+        self._save(state)
+        if registered and before.in_catalog and before.declared == state.declared:
+            self._point_catalog(state, written)
         else:
             self.register()
 
-    def _write_partitions(self, rows: DataFrame, state: TableState, live_in_a: list[str]) -> dict[str, str]:
+    def _write_idle_slots(self, rows: DataFrame, state: TableState, partitions: Collection[str] | None) -> dict[str, str]:
         """Write each row to the idle folder of its partition, and return the slots that were filled."""
 
         def files() -> set[str]:
-            return {path for slot in "ab" for path in storage.files_below(f"{self.folder}/_slot={slot}")}
-
-        listed = ", ".join(map(sql_text, live_in_a)) or "NULL"
-        placed = rows.withColumn("_slot", F.expr(f"IF({state.partition_name} IN ({listed}), 'b', 'a')"))
+            names = [WHOLE] if partitions is None else partitions
+            return {it for name in names for slot in "ab" for it in storage.files_below(self._location(state, name, slot))}
+
+        name = f"({state.partition_name})"
+        slot = f"IF({_is_among(name, (it for it, live in state.slots_of(partitions).items() if live == 'a'))}, 'b', 'a')"
+        if partitions is not None:
+            named = f"{_is_among(name, partitions)} OR " + _is_among(f"substring_index({name}, '/', 1)", partitions)
+            slot = f"IF({named}, {slot}, raise_error('Rows for a partition that was not to be replaced: ' || {name}))"
         earlier = files()
-        overwrite_partitions(placed, self.folder, "_slot", state.partition_by)
+        overwrite_partitions(rows.withColumn("_slot", F.expr(slot)), self.folder, "_slot", *state.partition_by)
         written = {}
         for path in files() - earlier:
-            if not (found := re.search(r"/_slot=(.)/[^/]*=([\w.-]+)/[^/]*\Z", path)):
-                raise SettingsError(f"{self.name} needs plain partition values, unlike that of {path}")
-            written[found[2]] = found[1]
+            filled, *values = (part.rpartition("=")[2] for part in path.split("/")[-2 - len(state.partition_by) : -1])
+            if not all(re.fullmatch(r"[\w.-]+", value) for value in values):
+                raise SettingsError(f"{self.name} needs plain partition values, unlike those of {path}")
+            written["/".join(values)] = filled
         return written
 
-    def _point_catalog(self, state: TableState, known: dict[str, str]) -> None:
-        """Bring the catalog from the slots that it knows to those of ``state``, adding before it takes away."""
-
-        def partition(name: str) -> str:
-            value = "NULL" if name == NULL_PARTITION else sql_text(name)
-            return f"PARTITION ({quote_name(state.partition_by)} = {value})" if state.partition_by else ""
-
-        def alter(change: str) -> None:
-            self.spark.sql(f"ALTER TABLE {self._sql_name} {change}")
-
-        locations = {name: f"LOCATION {sql_text(self._location(state, name))}" for name in state.slots}
-        if added := state.slots.keys() - known.keys():
-            alter("ADD " + " ".join(f"{partition(name)} {locations[name]}" for name in added))
-        for name in state.slots.keys() & known.keys():
-            if state.slots[name] != known[name]:
-                alter(f"{partition(name)} SET {locations[name]}")
-        if gone := known.keys() - state.slots.keys():
-            alter("DROP " + ", ".join(map(partition, gone)))
-        storage.write_text(self._pointer, json.dumps(asdict(replace(state, in_catalog=True))))
+    def _point_catalog(self, state: TableState, written: Mapping[str, str]) -> None:
+        """Tell the catalog of the ``written`` folders, and then switch the view to the live ones."""
+
+        def partition(name: str, slot: str) -> str:
+            values = ("NULL" if value == NULL_PARTITION else sql_text(value) for value in [slot, *name.split("/")])
+            settings = (f"{quote_name(it)} = {value}" for it, value in zip(["_slot", *state.partition_by], values))
+            return f"PARTITION ({', '.join(settings)})"
+
+        view, folders = self._sql_name(), self._sql_name("__folders")
+        if written:
+            self.spark.sql(f"ALTER TABLE {folders} ADD IF NOT EXISTS {' '.join(starmap(partition, written.items()))}")
+        live = _is_among(f"(_slot || {state.partition_name})", (slot + name for name, slot in state.slots.items()))
+        verb = "ALTER" if self.spark.catalog.tableExists(view) else "CREATE"
+        columns = ", ".join(map(quote_name, state.declared))
+        self.spark.sql(f"{verb} VIEW {view} AS SELECT {columns} FROM {folders} WHERE {live}")
+        self._save(replace(state, in_catalog=True))

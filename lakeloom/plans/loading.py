@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager
+from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.context import check_load_id, utc_now
-from lakeloom.errors import SettingsError
+from lakeloom.errors import NoDataError, SettingsError
 from lakeloom.lake import storage
 from lakeloom.lake.layout import Lake
 from lakeloom.lake.tables import Table
-from lakeloom.operators.loads import count_load, high_water_mark
+from lakeloom.operators.loads import count_load
 from lakeloom.plans.run_log import logged_stage
 from lakeloom.session import small_frame
 from lakeloom.settings import Entity, Target
@@ -23,10 +24,15 @@ from lakeloom.sinks.targets import write_target
 from lakeloom.sources.loads import scan_loads
 
 
-def ledger_offset(lake: Lake, target: Target) -> str | None:
-    """The newest load that the load ledger records as a success for this target."""
+def succeeded_loads(lake: Lake, target: Target) -> list[str]:
+    """The loads that the load ledger records as a success for this target."""
     is_its = (F.col("load_table_schema") == target.schema) & (F.col("load_table_name") == target.table)
-    return high_water_mark(lake.ledger("loads").read().where(is_its).where("load_status = 'success'"), "load_id")
+    return list(count_load(lake.ledger("loads").read().where(is_its).where("load_status = 'success'")))
+
+
+def ledger_offset(lake: Lake, target: Target) -> str | None:
+    """The newest load that has succeeded."""
+    return max(succeeded_loads(lake, target), default=None)
 
 
 def read_target(lake: Lake, target: Target) -> DataFrame:
@@ -35,34 +41,43 @@ def read_target(lake: Lake, target: Target) -> DataFrame:
     return table.read() if table.exists() or not target.columns else small_frame(lake.spark, [], target.columns)
 
 
-def _write(lake: Lake, entity: Entity, table: Table, source: DataFrame, load_ids: list[str]) -> None:
+def _write(lake: Lake, entity: Entity, table: Table, source: DataFrame, loads: Mapping[str, int]) -> None:
     definition = table.definition() if table.exists() else None
-    stage = lake.table(f"{entity.target.schema}_stage", entity.target.table)
-    write_target(table, stage, entity, scan_loads(source, load_ids), load_ids)
-    if table.definition() != definition:
-        entry = {"table_name": table.name, "definition": table.definition(), "logged_at": utc_now()}
-        lake.ledger("definitions").append([entry])
+    try:
+        write_target(table, lake.table(f"{entity.target.schema}_stage", entity.target.table), entity, source, loads)
+    finally:
+        if table.exists() and table.definition() != definition:
+            entry = {"table_name": table.name, "definition": table.definition(), "logged_at": utc_now()}
+            lake.ledger("definitions").append([entry])
+
+
+def _last_load(table: Table) -> str:
+    return (table.state().last_load or "") if table.exists() else ""
 
 
-def _first_outdated_load(table: Table, target: Target, changed_at: Mapping[str, datetime]) -> str | None:
-    """The oldest load that the table holds and that has changed since the table was written."""
-    if not (table.exists() and (state := table.state()).last_load):
-        return None
-    written = datetime.fromisoformat(state.written_at)
-    outdated = [load_id for load_id, moment in changed_at.items() if load_id <= state.last_load and moment > written]
-    if outdated and target.mode == "append" and not target.truncates and "load_id" not in table.schema().names:
-        raise SettingsError(f"{table.name} has no load_id column by which to replace the changed loads {outdated}")
-    return min(outdated, default=None)
+def _outdated_loads(table: Table, changed_at: Mapping[str, datetime]) -> list[str]:
+    """The loads that the table has moved past and that have changed since it was written."""
+    if not (held := _last_load(table)):
+        return []
+    written = datetime.fromisoformat(table.state().written_at)
+    return [load_id for load_id, moment in changed_at.items() if load_id <= held and moment > written]
+
+
+def _to_apply_again(table: Table, target: Target, outdated: list[str]) -> Column:
+    """True for the outdated loads and, where a load can override or remove earlier rows, for those after them."""
+    if outdated and not target.truncates and "load_id" not in table.state().stored:
+        raise SettingsError(f"{table.name} has no load_id column by which to replace the loads {outdated}")
+    if outdated and (target.mode == "upsert" or target.cleanup or target.latest_only):
+        return F.col("load_id").between(min(outdated), _last_load(table))
+    return F.col("load_id").isin(outdated)
 
 
 @contextmanager
-def _ledger_entry(lake: Lake, entity: Entity, loads: Mapping[str, int]) -> Iterator[None]:
+def _ledger_entries(lake: Lake, entity: Entity, loads: Mapping[str, int]) -> Iterator[None]:
     target = entity.target
-    entry = {
-        "load_id": max(loads),
+    common = {
         "source_uri": lake.enriched(entity),
-        "row_count": sum(loads.values()),
-        "load_statement": f"{target.mode} loads {min(loads)} to {max(loads)} into {target.schema}.{target.table}",
+        "load_statement": f"{target.mode} into {target.schema}.{target.table}",
         "load_status": "failed",
         "load_table_schema": target.schema,
         "load_table_name": target.table,
@@ -70,9 +85,10 @@ def _ledger_entry(lake: Lake, entity: Entity, loads: Mapping[str, int]) -> Itera
     }
     try:
         yield
-        entry["load_status"] = "success"
+        common["load_status"] = "success"
     finally:
-        lake.ledger("loads").append([{**entry, "load_end_time": utc_now()}])
+        common["load_end_time"] = utc_now()
+        lake.ledger("loads").append({**common, "load_id": load_id, "row_count": rows} for load_id, rows in loads.items())
 
 
 def load_target(
@@ -85,8 +101,8 @@ def load_target(
     """Bring the entity's target up to date with ``source``, and return the rows per load that it took.
 
     Pending loads are those above the load ledger's offset, up to ``through``; having none is a success.
-    ``changed_at`` says when loads last changed. One that changed after it was taken is applied anew, and so is
-    every later one.
+    ``changed_at`` says when loads last changed. One that came late or changed after it was taken is applied anew,
+    so that the table ends as if all had come in order.
 
     The table notes its newest load together with its rows, and the ledger is written last. After a stop between
     the two, the next run finds the loads in the table and only completes the ledger.
@@ -94,16 +110,18 @@ def load_target(
     target = entity.need("target")
     table = lake.table(target.schema, target.table)
     with logged_stage(lake, entity.domain, entity.name, "model", changed_at or ()) as counts:
-        outdated = _first_outdated_load(table, target, changed_at or {})
-        is_pending = (F.col("load_id") > (ledger_offset(lake, target) or "")) | (F.col("load_id") >= F.lit(outdated))
-        pending = count_load(scan_loads(source.where(is_pending), through=through))
+        outdated = _outdated_loads(table, changed_at or {})
+        pending = count_load(scan_loads(source, after=ledger_offset(lake, target), through=through))
+        fresh = {load_id: rows for load_id, rows in pending.items() if load_id > _last_load(table)}
+        if outdated:
+            again = dict.fromkeys(outdated, 0) | count_load(source.where(_to_apply_again(table, target, outdated)))
+            pending, fresh = again | pending, again | fresh
         if pending and target.latest_only:
             pending = dict([max(pending.items())])
+            fresh = {load_id: rows for load_id, rows in pending.items() if load_id in fresh}
         counts.update(pending)
 
-        held = (table.state().last_load or "") if table.exists() else ""
-        fresh = [load_id for load_id in pending if load_id > held or (outdated and load_id >= outdated)]
-        with _ledger_entry(lake, entity, pending) if pending else nullcontext():
+        with _ledger_entries(lake, entity, pending):
             if fresh or not table.exists():
                 _write(lake, entity, table, source, fresh)
             elif pending:
@@ -111,6 +129,32 @@ def load_target(
     return pending
 
 
+def load_named(lake: Lake, entity: Entity, source: DataFrame, *load_ids: str) -> dict[str, int]:
+    """Take the named loads whatever the offset, in place of any earlier copy, and return the rows per load taken.
+
+    No other load is read, unless later loads override or clean up earlier ones: those are then applied again.
+    """
+    target, named = entity.need("target"), list(map(check_load_id, load_ids))
+    table = lake.table(target.schema, target.table)
+    with logged_stage(lake, entity.domain, entity.name, "model", named) as counts:
+        passed = [load_id for load_id in named if load_id <= _last_load(table) and not target.truncates]
+        again = _to_apply_again(table, replace(target, latest_only=False), passed)
+        loads = count_load(source.where(F.col("load_id").isin(named) | again))
+        if missing := sorted(set(named) - set(loads)):
+            raise NoDataError(f"{entity} has no rows in the loads {missing}")
+        counts.update(loads)
+        with _ledger_entries(lake, entity, loads):
+            _write(lake, entity, table, source, loads)
+    return loads
+
+
+def load_skipped(lake: Lake, entity: Entity, source: DataFrame) -> dict[str, int]:
+    """Take the loads below the offset that never succeeded, which no ordinary run would go back for."""
+    succeeded, load_id = succeeded_loads(lake, entity.need("target")), F.col("load_id")
+    skipped = count_load(source.where((load_id < max(succeeded, default="")) & ~load_id.isin(succeeded)))
+    return load_named(lake, entity, source, *skipped) if skipped else {}
+
+
 def rerun_load(spark: SparkSession, folder: str, load_id: str, correct: Callable[[DataFrame], DataFrame]) -> None:
     """Replace one load of a layered table with a corrected version of itself. No other load is even listed."""
     load_folder = f"{folder}/load_id={check_load_id(load_id)}"

@@ -15,17 +15,17 @@ from lakeloom.session import concurrently, materialize
 
 def full_refresh(table: Table, source: DataFrame) -> None:
     """Replace all rows with the source's columns of the same names. The table keeps its definition."""
-    table.replace(select_ordered(source, table.schema().names))
+    table.replace(select_ordered(source, list(table.state().stored)))
 
 
-def clean_and_insert(table: Table, cleanup: str, rows: DataFrame, **notes: str | None) -> None:
+def clean_and_insert(table: Table, cleanup: str, rows: DataFrame, last_load: str | None = None) -> None:
     """Remove the rows for which the SQL condition is true and insert ``rows``: both, or on failure neither.
 
-    Only partitions that lose or gain rows are rewritten. ``notes`` go to :meth:`Table.replace`.
+    Only partitions that lose or gain rows are rewritten.
     """
-    rows = select_ordered(rows, table.schema().names)
-    touched = table.partitions_of(table.read().where(cleanup), rows)
-    table.replace(replace_where(table.read(touched), cleanup, rows), touched, **notes)
+    rows = select_ordered(rows, list(table.state().stored))
+    touched = table.partitions_of(table.read(undeclared=True).where(cleanup), rows)
+    table.replace(replace_where(table.read(touched, undeclared=True), cleanup, rows), touched, last_load=last_load)
 
 
 def merge_into(table: Table, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> list[str]:
@@ -36,14 +36,14 @@ def merge_into(table: Table, rows: DataFrame, merge: Callable[[DataFrame], DataF
     fresh = materialize(merge(rows))
     if touched := table.partitions_of(fresh):
         merged = merge(table.read(touched).unionByName(fresh))
-        table.replace(merged.hint("rebalance", table.state().partition_by), touched)
+        table.replace(merged.hint("rebalance", *table.state().partition_by), touched)
     return touched
 
 
 def reload_on_drift(stage: Table, rows: DataFrame) -> str:
     """Make ``rows``, as text, the content of a stage table. Says if it had to ``create``, ``rebuild`` or ``reuse``."""
     exists = stage.exists()
-    if exists and set(stage.schema().names) == set(rows.columns):
+    if exists and set(stage.columns()) == set(rows.columns):
         stage.replace(rows)
         return "reuse"
     stage.create(stringify_columns(rows))

@@ -1,25 +1,35 @@
-"""Writing staged loads to a warehouse table in the shape and manner that its settings ask for."""
+"""Writing staged loads to a warehouse table in the shape and manner that its settings ask for.
+
+A table always stores each row's load, whether or not its readers see it. So a new load only adds a folder, and a
+corrected one can be taken back.
+"""
 
 from __future__ import annotations
 
+import math
+import re
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType, VarcharType
+from pyspark.sql.types import StringType, StructType
 
 from lakeloom.functions.text import quote_name
 from lakeloom.functions.times import load_time
 from lakeloom.lake.tables import Table
-from lakeloom.operators.joins import join_lookup
+from lakeloom.operators.joins import join_lookup, without_match
 from lakeloom.operators.lineage import AUDIT_COLUMNS, add_audit_columns
 from lakeloom.operators.merge import last_load_per_key, upsert_by_key
 from lakeloom.operators.quality import profile_widths
 from lakeloom.operators.ranking import latest_per_key, sort_keys
 from lakeloom.operators.shaping import apply_column_mapping, cast_typed, select_ordered, stringify_columns
+from lakeloom.session import materialize
 from lakeloom.settings import ColumnMapping, Entity, Target
 from lakeloom.sinks.tables import clean_and_insert, reload_on_drift
-from lakeloom.sources.loads import loads_condition
+from lakeloom.sources.loads import loads_condition, scan_loads
+
+_KEY_RANGE = "_key_range"
 
 
 class _Shaped(NamedTuple):
@@ -29,11 +39,10 @@ class _Shaped(NamedTuple):
     columns: list[str]
 
 
-def _mapped(rows: DataFrame, target: Target, stage: Table) -> _Shaped:
-    reload_on_drift(stage, rows)
+def _mapped(rows: DataFrame, target: Target) -> _Shaped:
     keeps_load_id = any(line.target == "load_id" and line.is_active for line in target.mapping)
     lineage = [] if keeps_load_id else [ColumnMapping("load_id", source="load_id")]
-    mapped = apply_column_mapping(stage.read(), [*target.mapping, *lineage])
+    mapped = apply_column_mapping(rows, [*target.mapping, *lineage])
     return _Shaped(mapped, [name for name in mapped.columns if keeps_load_id or name != "load_id"])
 
 
@@ -44,95 +53,139 @@ def _typed(rows: DataFrame, target: Target) -> _Shaped:
     return _Shaped(cast_typed(rows, schema if "load_id" in columns else schema.add("load_id", StringType())), columns)
 
 
-def _shape(rows: DataFrame, target: Target, stage: Table) -> _Shaped:
+def _shape(rows: DataFrame, target: Target) -> _Shaped:
     if target.mapping:
-        rows, columns = _mapped(rows, target, stage)
+        rows, columns = _mapped(rows, target)
     elif target.columns:
         rows, columns = _typed(rows, target)
     else:
-        rows, columns = stringify_columns(rows), rows.columns
+        rows = stringify_columns(rows)
+        columns = [name for name in rows.columns if target.keep_load_id or name != "load_id"]
     if target.audit_user:
         rows = add_audit_columns(rows, load_time(F.col("load_id")), target.audit_user)
         columns = list(dict.fromkeys([*columns, *AUDIT_COLUMNS]))
     return _Shaped(rows, columns)
 
 
-def _one_row_per_key(rows: DataFrame, entity: Entity) -> DataFrame:
+def _merged(rows: DataFrame, entity: Entity) -> DataFrame:
+    """One row per key if the entity's upsert has a merge order, and else all rows."""
+    if not (entity.target.mode == "upsert" and entity.merge_order):
+        return rows
     keyed = F.expr(" AND ".join(f"{quote_name(key)} IS NOT NULL" for key in entity.need("primary_keys")))
     order = [F.desc("load_id"), *sort_keys(entity.merge_order)]
     return latest_per_key(rows.where(keyed), entity.primary_keys, order).union(rows.where(~keyed))
 
 
-def _sized_columns(table: Table, rows: DataFrame) -> str:
-    """Declarations for text columns that hold ``rows``. An existing width changes only if it is too small."""
-    fields = StructType.fromDDL(table.state().declared_columns) if table.exists() else []
-    declared = {field.name: field.dataType for field in fields}
+def _declarations(known: dict[str, str], rows: DataFrame, target: Target) -> dict[str, str]:
+    """The ``known`` columns and those that ``rows`` add. Plain text is sized to fit; a width never shrinks."""
+    if target.mapping or target.columns or target.audit_user:
+        return known | dict(rows.dtypes) | known
 
-    def column_type(name: str, longest: int | None, needed: str) -> str:
-        current = declared.get(name)
-        outgrown = isinstance(current, VarcharType) and (longest or 0) > current.length
-        return needed.replace("varchar(max)", "string") if current is None or outgrown else current.simpleString()
+    def holds(name: str, longest: int | None) -> bool:
+        width = re.fullmatch(r"varchar\(([0-9]+)\)", known.get(name, ""))
+        return name in known and (not width or (longest or 0) <= int(width[1]))
 
     widths = profile_widths(rows).collect()
-    return ", ".join(f"{quote_name(name)} {column_type(name, longest, needed)}" for name, _, longest, needed in widths)
+    return known | {
+        name: needed.replace("varchar(max)", "string") for name, _, longest, needed in widths if not holds(name, longest)
+    }
+
+
+def _partition_columns(table: Table, target: Target) -> list[str]:
+    if table.exists():
+        return table.state().partition_by
+    if target.partition_by:
+        return [target.partition_by]
+    return ["load_id", _KEY_RANGE] if target.mode == "upsert" else ["load_id"]
+
 
+def _in_key_ranges(rows: DataFrame, target: Target, row_count: int) -> DataFrame:
+    """Cut loads into ranges of keys, so that a later change of one key rewrites one range and not its whole load."""
+    ranges = max(1, math.ceil(row_count / target.range_rows))
+    dealt = rows.repartitionByRange(ranges, "load_id", *map(quote_name, target.keys))
+    return dealt.withColumn(_KEY_RANGE, F.spark_partition_id())
 
-def _regrouped(rows: DataFrame, partition_by: str | None) -> DataFrame:
+
+def _regrouped(rows: DataFrame, partition_by: list[str]) -> DataFrame:
     """Rows that a join has scattered by key, gathered again so that not every task writes to every partition."""
-    return rows.hint("rebalance", partition_by) if partition_by else rows
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
-def _earlier_copy(rows: DataFrame, load_ids: list[str]) -> str:
+def _earlier_copy(table: Table, load_ids: list[str]) -> str:
     """SQL for the stored rows that came from these same loads, as far as the table can tell."""
-    return loads_condition(load_ids if "load_id" in rows.columns else ())
+    return loads_condition(load_ids if "load_id" in table.state().stored else ())
 
 
-def append_loads(table: Table, target: Target, rows: DataFrame, load_ids: list[str], **notes: str | None) -> None:
+def append_loads(table: Table, target: Target, rows: DataFrame, load_ids: list[str]) -> None:
     """Run the target's clean-up and add the rows of these loads, in place of any earlier copy of them."""
     if target.truncates:
-        table.replace(rows, **notes)
-    elif table.state().partition_by == "load_id" and not target.cleanup:
-        table.replace(rows, load_ids, **notes)
+        table.replace(rows, last_load=max(load_ids))
+    elif table.state().partition_by[:1] == ["load_id"] and not target.cleanup:
+        table.replace(rows, load_ids, last_load=max(load_ids))
     else:
-        clean_and_insert(table, f"{_earlier_copy(rows, load_ids)} OR ({target.cleanup or 'false'})", rows, **notes)
+        cleanup = f"{_earlier_copy(table, load_ids)} OR ({target.cleanup or 'false'})"
+        clean_and_insert(table, cleanup, rows, max(load_ids))
+
+
+def _uncovered_rows(table: Table, entity: Entity, source: DataFrame, keys: DataFrame, load_ids: list[str]) -> DataFrame:
+    """The older rows of the keys that these loads had overridden and, now that they are corrected, no longer have."""
+    nothing = table.read([], undeclared=True)
+    if entity.target.latest_only or min(load_ids) > (table.state().last_load or ""):
+        return nothing
+    held = table.read(undeclared=True).where(_earlier_copy(table, load_ids)).select(*keys.columns).dropna().distinct()
+    withdrawn = materialize(without_match(held, keys, keys.columns))
+    if withdrawn.isEmpty():
+        return nothing
+    older = _shape(_merged(source.where(F.col("load_id") < min(load_ids)), entity), entity.target).rows
+    found = last_load_per_key(join_lookup(older, withdrawn, keys.columns, "left_semi"), keys.columns)
+    return materialize(select_ordered(found.withColumn(_KEY_RANGE, F.lit(0)), nothing.columns))
 
 
-def upsert_loads(table: Table, keys: DataFrame, rows: DataFrame, load_ids: list[str], **notes: str | None) -> None:
-    """Replace the stored rows that have one of the staged ``keys`` by the rows of these loads.
+def upsert_loads(table: Table, keys: DataFrame, rows: DataFrame, uncovered: DataFrame, load_ids: list[str]) -> None:
+    """Replace the stored rows that have one of the staged ``keys`` by the rows of these loads, and add ``uncovered``.
 
     Only key columns are read to find the partitions that hold such rows, and only those partitions are rewritten.
     """
-    reloaded = _earlier_copy(rows, load_ids)
-    superseded = join_lookup(table.read(), keys.distinct(), keys.columns, "left_semi")
+    reloaded, stored = _earlier_copy(table, load_ids), table.read(undeclared=True)
+    superseded = join_lookup(stored, keys.distinct(), keys.columns, "left_semi")
     partition_by = table.state().partition_by
-    if partition_by == "load_id":
-        touched = {*table.partitions_of(superseded), *load_ids}
+    if partition_by[:1] == ["load_id"]:
+        touched = {*table.partitions_of(superseded, uncovered), *load_ids}
     else:
-        touched = table.partitions_of(superseded, table.read().where(reloaded), rows)
-    kept = table.read(touched).where(f"({reloaded}) IS NOT TRUE")
-    table.replace(_regrouped(upsert_by_key(kept, rows, keys.columns, keys), partition_by), touched, **notes)
+        touched = table.partitions_of(superseded, uncovered, stored.where(reloaded), rows)
+    kept = table.read(touched, undeclared=True).where(f"({reloaded}) IS NOT TRUE")
+    merged = upsert_by_key(kept, select_ordered(rows, kept.columns).union(uncovered), keys.columns, keys)
+    table.replace(_regrouped(merged, partition_by), touched, last_load=max(load_ids))
 
 
-def write_target(table: Table, stage: Table, entity: Entity, loads: DataFrame, load_ids: list[str]) -> None:
-    """Shape the rows of these loads for the entity's target, and create or change the table with them.
+def write_target(table: Table, stage: Table, entity: Entity, source: DataFrame, loads: Mapping[str, int]) -> None:
+    """Shape these loads of ``source``, given with their row counts, and create or change the entity's table.
 
-    ``stage`` is used only by a column mapping. A table of plain text gets its widths from the data.
+    ``stage`` is used only by a column mapping. A column that the table lacks is added to it, and a table of plain
+    text gets its widths from the data.
     """
-    target = entity.target
+    target, load_ids = entity.target, list(loads)
     upserts = target.mode == "upsert"
-    merges = upserts and bool(entity.merge_order)
-    staged, columns = _shape(_one_row_per_key(loads, entity) if merges else loads, target, stage)
-    rows = last_load_per_key(staged, target.keys) if upserts and not merges and len(load_ids) > 1 else staged
-    rows = select_ordered(rows, table.schema().names if table.exists() else columns)
-    is_text = not (target.mapping or target.columns or target.audit_user)
-    notes = {
-        "last_load": max(load_ids, default=None),
-        "declared_columns": _sized_columns(table, rows) if is_text else None,
-    }
+    taken = _merged(scan_loads(source, load_ids), entity)
+    if target.mapping:
+        reload_on_drift(stage, taken)
+        taken = stage.read()
+    staged, columns = _shape(taken, target)
+    rows = last_load_per_key(staged, target.keys) if upserts and not entity.merge_order and len(loads) > 1 else staged
+    partition_by = _partition_columns(table, target)
+    if _KEY_RANGE in partition_by:
+        rows = _in_key_ranges(rows, target, sum(loads.values()))
+
+    known = table.state().declared if table.exists() else {}
+    declared = _declarations(known, select_ordered(staged, columns), target)
     if not table.exists():
-        partition_by = target.partition_by or ("load_id" if "load_id" in columns else None)
-        table.create(_regrouped(rows, partition_by) if upserts else rows, partition_by, **notes)
-    elif upserts:
-        upsert_loads(table, staged.select(*target.keys), rows, load_ids, **notes)
+        rows = _regrouped(rows, partition_by) if upserts and target.partition_by else rows
+        table.create(rows, *partition_by, declared=declared, last_load=max(load_ids, default=None))
+        return
+    if declared != known:
+        table.redeclare(declared)
+    if upserts:
+        keys = staged.select(*target.keys)
+        upsert_loads(table, keys, rows, _uncovered_rows(table, entity, source, keys, load_ids), load_ids)
     else:
-        append_loads(table, target, rows, load_ids, **notes)
+        append_loads(table, target, rows, load_ids)

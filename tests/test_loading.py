@@ -1,20 +1,23 @@
 """Loading warehouse tables, and whole runs that are stopped and started again."""
 
+import random
 from dataclasses import replace
 from functools import partial
+from unittest import mock
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from lakeloom.context import utc_now
-from lakeloom.errors import SettingsError
+from lakeloom.errors import NoDataError, SettingsError
 from lakeloom.jobs.datasets import read_table
 from lakeloom.jobs.feeds.entities import CALLS, MESSAGES
 from lakeloom.jobs.feeds.landing import api_to_model, load_calls
 from lakeloom.jobs.inbound.entities import ACCOUNT, FLOW, MEMBER
+from lakeloom.lake import storage
 from lakeloom.plans.ingest import Connections, carry_to_model, ingest, ingest_all
 from lakeloom.plans.land_files import land_files
-from lakeloom.plans.loading import ledger_offset, load_target, read_target, rerun_load
+from lakeloom.plans.loading import ledger_offset, load_named, load_skipped, load_target, read_target, rerun_load
 from lakeloom.settings import ColumnMapping, DatabaseSource, Entity, FileSource, Target
 from lakeloom.sinks.layers import overwrite_partitions
 from lakeloom.sources.drop_folder import list_drop_folder
@@ -54,21 +57,80 @@ def test_a_stop_before_the_ledger_doubles_nothing(spark, lake, staged, target, e
     assert bag(spark.table(lake.table("model", "things").name)) == bag(expected)
     assert bag(
         lake.ledger("loads").read().select("load_id", "row_count", "load_status")
-    ) == bag([(ONE, 3, "success"), (THREE, 4, "success")])
+    ) == bag([(ONE, 3, "success"), (TWO, 3, "success"), (THREE, 1, "success")])
     assert lake.ledger("definitions").read().count() == 1
 
 
-def test_a_changed_load_is_replaced_or_refused_but_never_doubled(spark, lake, staged):
-    by_load = entity_with()
-    without_load = replace(by_load, target=Target("model", "ids", columns="id int"))
-    before = {TWO: utc_now()}
-    for entity in (by_load, without_load):
-        load_target(lake, entity, staged)
-        assert load_target(lake, entity, staged, changed_at=before) == {}
-    load_target(lake, by_load, staged.distinct(), changed_at={TWO: utc_now()})
-    assert bag(read_target(lake, by_load.target)) == bag(set(STAGED))
+@pytest.mark.parametrize(
+    "target",
+    [
+        {"keep_load_id": False},
+        {"mode": "upsert", "keys": ("id",), "columns": "id string, note string", "range_rows": 2},
+        {"mode": "upsert", "keys": ("id",), "columns": "id string, note string", "partition_by": "id"},
+    ],
+)
+def test_late_retried_and_corrected_loads_end_as_one_fresh_run_would(spark, lake, target):
+    make, entity, sent = random.Random(len(str(target))), entity_with(**target), {}
+    # Load two overrides key b and then withdraws it; the rest is left to chance.
+    deliveries = [(TWO, ["b", None]), (ONE, "ab"), (TWO, ["c", None]), (THREE, "ac"), (THREE, "")]
+    deliveries += [(make.choice([ONE, TWO, THREE]), make.choices([*"abcd", None], k=4)) for _ in range(2)]
+    for number, (load_id, keys) in enumerate(deliveries):
+        sent[load_id] = [(key, f"delivery {number}", load_id) for key in keys]
+        rows = [row for load_id in sorted(sent) for row in sent[load_id]]
+        source = frame(spark, "id string, note string, load_id string", rows)
+        load_target(lake, entity, source, changed_at={load_id: utc_now()})
+        last_load = {key: load_id for key, _, load_id in rows if key and "keys" in target}
+        expected = [(key, note) for key, note, load_id in rows if last_load.get(key, load_id) == load_id]
+        assert bag(spark.table(lake.table("model", "things").name)) == bag(expected)
+
+
+@pytest.mark.parametrize("target", [{}, {"mode": "upsert", "keys": ("id",)}])
+def test_a_table_that_does_not_know_its_loads_refuses_to_take_one_twice(lake, staged, target):
+    entity = entity_with(columns="id string", **target)
+    lake.table("model", "things").create(staged.drop("load_id"), last_load=THREE)
     with pytest.raises(SettingsError, match="no load_id column"):
-        load_target(lake, without_load, staged, changed_at={TWO: utc_now()})
+        load_target(lake, entity, staged, changed_at={TWO: utc_now()})
+
+
+def test_a_mapped_append_keeps_every_earlier_file_and_lists_no_other_load(lake, staged):
+    entity = entity_with(mapping=(ColumnMapping("n", "int", source="id"),))
+    load_target(lake, entity, staged, through=TWO)
+    files = set(read_target(lake, entity.target).inputFiles())
+    with mock.patch.object(storage, "files_below", wraps=storage.files_below) as listing:
+        load_target(lake, entity, staged)
+    assert files < set(read_target(lake, entity.target).inputFiles())
+    listed = {folder.rsplit("/", 1)[1] for (folder,), _ in listing.call_args_list if "/model/things" in folder}
+    assert listed == {f"load_id={THREE}"}
+
+
+def test_an_upsert_of_one_key_rewrites_one_range_of_the_history(spark, lake):
+    entity = entity_with(mode="upsert", keys=("id",), columns="id int", range_rows=100)
+    rows = frame(spark, "id int, load_id string", [*((n, ONE) for n in range(1000)), (500, TWO)])
+    load_target(lake, entity, rows, through=ONE)
+    files = set(read_target(lake, entity.target).inputFiles())
+    load_target(lake, entity, rows)
+    result = read_target(lake, entity.target)
+    assert spark.read.parquet(*set(result.inputFiles()) - files).count() < 150
+    assert bag(result) == bag((n,) for n in range(1000))
+
+
+def test_a_new_source_column_widens_a_text_table(spark, lake, staged):
+    entity = entity_with(keep_load_id=False)
+    load_target(lake, entity, staged.dropna(), through=ONE)
+    load_target(lake, entity, staged.where("id = '3'").selectExpr("'x' AS added", "*"))
+    assert bag(spark.table(lake.table("model", "things").name)) == bag([("1", None), ("2", None), ("3", "x")])
+    assert lake.ledger("definitions").read().where("definition LIKE '%`added` varchar%'").count() == 1
+
+
+def test_named_and_skipped_loads_fill_gaps_without_moving_the_offset(lake, staged):
+    for entity in (entity_with(), replace(entity_with(), target=Target("model", "keyed", "upsert", ("id",)))):
+        assert load_named(lake, entity, staged, TWO) == {TWO: 3}
+        assert ONE in load_skipped(lake, entity, staged) and load_skipped(lake, entity, staged) == {}
+        overridden = bag([("2", ONE)] if entity.target.keys else [])
+        assert bag(read_target(lake, entity.target)) == bag(STAGED[:-1]) - overridden
+        assert ledger_offset(lake, entity.target) == TWO
+    with pytest.raises(NoDataError):
+        load_named(lake, entity, staged, "20200101000000")
 
 
 @pytest.mark.parametrize("partition_by", [None, "id"])
@@ -155,6 +217,10 @@ def test_files_reach_the_model_through_stops_and_late_arrivals(spark, lake, tmp_
     documents = read_target(lake, FLOW.target).select("doc_no", "note")
     assert bag(documents) == bag([("A", "20240101"), ("B", "20240102"), ("C", "7_20240101")])
 
+    deliver("20240102", "D")
+    carry_to_model(lake, FLOW)
+    assert bag(read_target(lake, FLOW.target).select("doc_no")) == bag("ABBCD")
+
 
 @pytest.mark.parametrize(
     ("source", "ledger"), [("mysql", "offsets"), ("mysql", "runs"), ("sftp", "landed_files"), ("sftp", "runs")]
@@ -187,6 +253,7 @@ def test_every_kind_of_source_through_one_entry_point(spark, odd_dir, lake, data
     from_database = Entity(
         "shop", "numbers", "mssql_shop", database=DatabaseSource("shop", "numbers"), standard_columns=("n",)
     )
+    lenient_messages = replace(MESSAGES, api=replace(MESSAGES.api, strict=False))
     outcomes = [
         (from_database, ("succeeded", 3)),
         (Entity("shop", "copy", "table_numbers"), ("succeeded", 4)),
@@ -195,7 +262,7 @@ def test_every_kind_of_source_through_one_entry_point(spark, odd_dir, lake, data
         (Entity("shop", "unknown", "fax"), ("failed", 0)),
         (MEMBER, ("succeeded", 2)),
         (ACCOUNT, ("succeeded", 5)),
-        (MESSAGES, ("succeeded", len(list(api_records(odd_dir, "/sms/list"))))),
+        (lenient_messages, ("succeeded", len(list(api_records(odd_dir, "/sms/list"))))),
         (replace(FLOW, name="optional"), ("soft_failed", 0)),
         (replace(FLOW, name="required", soft_fail=False), ("failed", 0)),
     ]
