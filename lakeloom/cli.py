@@ -1,4 +1,4 @@
-"""The command line: ``python -m lakeloom jobs | run | ingest``."""
+"""The command line: ``python -m lakeloom jobs | run | ingest | load | export | publish``."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,10 +19,16 @@ from lakeloom.context import LOAD_ID_FORMAT, RunContext, check_load_id
 from lakeloom.errors import NoDataError, SettingsError
 from lakeloom.lake import storage
 from lakeloom.lake.layout import Lake
+from lakeloom.plans.export import Outlets, export_all
 from lakeloom.plans.ingest import Connections, carry_to_model, ingest_all
+from lakeloom.plans.loading import load_named, load_skipped
+from lakeloom.plans.outbound import export_queries, publish_queries
+from lakeloom.plans.pull_api import ApiClient
 from lakeloom.session import build_session
-from lakeloom.settings import read_entities
+from lakeloom.settings import Entity, OutboundJob, TableQuery, read_settings
+from lakeloom.sources.api_client import HttpTransport
 from lakeloom.sources.database import Database
+from lakeloom.sources.loads import scan_parquet_merged
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -45,19 +52,36 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data-dir", required=True, help="folder that holds the source tables")
     run.add_argument("--lake", help="root of the lake for a job that writes; by default a new scratch lake")
     run.add_argument("--output", help="new folder for the result as Parquet; by default some rows are shown")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=JSON", help="a job argument, as in year=2023")
 
     ingest = commands.add_parser("ingest", help="carry configured entities to the raw layer, or further")
-    ingest.add_argument("--settings", required=True, help="JSON file with a list of entities")
-    ingest.add_argument("--lake", required=True, help="root of the lake")
-    ingest.add_argument("--domain", help="only the entities of this domain")
-    ingest.add_argument("--entity", help="only the entity of this name")
     ingest.add_argument("--drop-folder", help="folder into which partners deliver files")
     ingest.add_argument("--api-responses", help="Parquet table of fetched API responses")
-    ingest.add_argument("--databases", help='JSON file of connections: {"name": {"url": ..., "options": {...}}}')
-    ingest.add_argument("--table", action="append", default=[], metavar="NAME=PATH", help="a Parquet source table")
+    ingest.add_argument("--transport", metavar="MODULE:NAME", help="what sends API requests; by default JSON over HTTP")
     ingest.add_argument("--to-model", action="store_true", help="go on to the enriched layer and the target table")
 
-    for command in (run, ingest):
+    load = commands.add_parser("load", help="load enriched loads into their target, whatever its offset")
+    load.add_argument("loads", nargs="*", help="load ids; by default those that the offset has passed over")
+
+    export = commands.add_parser("export", help="run configured outbound jobs")
+    export.add_argument("--sender", metavar="MODULE:NAME", help="what sends batches to the bulk interface")
+
+    publish = commands.add_parser("publish", help="write configured queries to database tables or gzip files")
+    publish.add_argument("--database", help="name of the connection to write to, instead of a destination")
+
+    for command in (ingest, load, export, publish):
+        command.add_argument("--settings", required=True, help="JSON file with a list of entities, jobs or queries")
+        command.add_argument("--lake", required=True, help="root of the lake")
+    for command in (ingest, load, export):
+        command.add_argument("--domain", help="only those of this domain")
+        command.add_argument("--entity", help="only that of this name")
+    for command in (ingest, export, publish):
+        command.add_argument("--table", action="append", default=[], metavar="NAME=PATH", help="a Parquet source table")
+    for command in (ingest, publish):
+        command.add_argument("--databases", help='JSON file of connections: {"name": {"url": ..., "options": {...}}}')
+    for command in (export, publish):
+        command.add_argument("--destination", help="folder into which files are delivered")
+    for command in (run, ingest, load, export, publish):
         command.add_argument("--load-id", help="the run's UTC time as yyyyMMddHHmmss; by default now")
     return parser
 
@@ -76,6 +100,29 @@ def _read_file(uri: str) -> str:
     return text
 
 
+def _assignments(texts: Sequence[str]) -> dict[str, str]:
+    if malformed := [text for text in texts if "=" not in text]:
+        raise SettingsError(f"Expected NAME=VALUE, not {malformed[0]}")
+    return dict(text.split("=", 1) for text in texts)
+
+
+def _tables(spark: SparkSession, arguments: argparse.Namespace) -> dict[str, DataFrame]:
+    return {name: spark.read.parquet(path) for name, path in _assignments(arguments.table).items()}
+
+
+def _databases(arguments: argparse.Namespace) -> dict[str, Database]:
+    connections = json.loads(_read_file(arguments.databases)) if arguments.databases else {}
+    return {name: Database(**connection) for name, connection in connections.items()}
+
+
+def _chosen[Named: (Entity, OutboundJob)](arguments: argparse.Namespace, kind: type[Named]) -> list[Named]:
+    configured = read_settings(_read_file(arguments.settings), kind)
+    chosen = [it for it in configured if arguments.domain in (None, it.domain) and arguments.entity in (None, it.name)]
+    if not chosen:
+        raise SettingsError("Nothing in the settings has that domain and name")
+    return chosen
+
+
 def _list_jobs(arguments: argparse.Namespace) -> int:
     for name, job in find_jobs().items():
         print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
@@ -85,9 +132,14 @@ def _list_jobs(arguments: argparse.Namespace) -> int:
 def _run_job(arguments: argparse.Namespace) -> int:
     if not (job := find_jobs().get(arguments.job)):
         raise SettingsError(f"There is no job {arguments.job}; 'lakeloom jobs' lists them")
+    accepted = list(inspect.signature(job).parameters)[2:]
+    options = {name: json.loads(value, parse_float=Decimal) for name, value in _assignments(arguments.set).items()}
+    if unknown := sorted(set(options) - (set(accepted) - {"lake"})):
+        raise SettingsError(f"{arguments.job} takes no {', '.join(unknown)}")
     spark = build_session(arguments.job)
-    writes = "lake" in inspect.signature(job).parameters
-    result = job(spark, arguments.data_dir, **({"lake": _lake(spark, arguments, arguments.job)} if writes else {}))
+    if "lake" in accepted:
+        options["lake"] = _lake(spark, arguments, arguments.job)
+    result = job(spark, arguments.data_dir, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -96,20 +148,13 @@ def _run_job(arguments: argparse.Namespace) -> int:
 
 
 def _ingest(arguments: argparse.Namespace) -> int:
-    entities = [
-        entity
-        for entity in read_entities(_read_file(arguments.settings))
-        if arguments.domain in (None, entity.domain) and arguments.entity in (None, entity.name)
-    ]
-    if not entities:
-        raise SettingsError("No entity in the settings has that domain and name")
-    databases = json.loads(_read_file(arguments.databases)) if arguments.databases else {}
-    spark = build_session("ingest")
+    entities, spark = _chosen(arguments, Entity), build_session("ingest")
     connections = Connections(
         drop_folder=arguments.drop_folder and storage.absolute(arguments.drop_folder),
         api_responses=arguments.api_responses and spark.read.parquet(arguments.api_responses),
-        databases={name: Database(**connection) for name, connection in databases.items()},
-        tables={name: spark.read.parquet(path) for name, path in (table.split("=", 1) for table in arguments.table)},
+        databases=_databases(arguments),
+        tables=_tables(spark, arguments),
+        api_client=ApiClient(pkgutil.resolve_name(arguments.transport) if arguments.transport else HttpTransport()),
     )
     lake = _lake(spark, arguments, "ingest")
     runs = ingest_all(lake, entities, connections, lake.run.load_id).collect()
@@ -122,11 +167,45 @@ def _ingest(arguments: argparse.Namespace) -> int:
     return int(any(run.run_status == "failed" for run in runs))
 
 
+def _load(arguments: argparse.Namespace) -> int:
+    lake = _lake(build_session("load"), arguments, "load")
+    for entity in (entity for entity in _chosen(arguments, Entity) if entity.target):
+        source = scan_parquet_merged(lake.spark, lake.enriched(entity))
+        loads = load_named(lake, entity, source, *arguments.loads) if arguments.loads else load_skipped(lake, entity, source)
+        print(f"{entity}: {sum(loads.values())} rows from {len(loads)} loads")
+    return 0
+
+
+def _export(arguments: argparse.Namespace) -> int:
+    outbound, lake = _chosen(arguments, OutboundJob), _lake(build_session("export"), arguments, "export")
+    senders = {job.name: pkgutil.resolve_name(arguments.sender) for job in outbound if arguments.sender}
+    outlets = Outlets(_tables(lake.spark, arguments), arguments.destination and storage.absolute(arguments.destination), senders)
+    runs = export_all(lake, outbound, outlets, lake.run.load_id).orderBy("domain", "entity").collect()
+    for run in runs:
+        print(f"{run.domain}.{run.entity}: {run.job_status}, {run.unloaded_rows} rows {run.error or ''}".rstrip())
+    return int(any(run.job_status == "failed" for run in runs))
+
+
+def _publish(arguments: argparse.Namespace) -> int:
+    queries, database = read_settings(_read_file(arguments.settings), TableQuery), _databases(arguments).get(arguments.database)
+    if bool(database) == bool(arguments.destination):
+        raise SettingsError("Name either one of the databases or a destination")
+    lake = _lake(build_session("publish"), arguments, "publish")
+    if database:
+        publish_queries(lake, queries, _tables(lake.spark, arguments), database)
+    else:
+        export_queries(lake, queries, _tables(lake.spark, arguments), storage.absolute(arguments.destination))
+    return 0
+
+
+_COMMANDS = {"jobs": _list_jobs, "run": _run_job, "ingest": _ingest, "load": _load, "export": _export, "publish": _publish}
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     arguments = _parser().parse_args(argv)
     try:
-        return {"jobs": _list_jobs, "run": _run_job, "ingest": _ingest}[arguments.command](arguments)
+        return _COMMANDS[arguments.command](arguments)
     except (SettingsError, NoDataError) as error:
         print(f"lakeloom: {error}", file=sys.stderr)
         return 2

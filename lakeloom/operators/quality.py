@@ -98,12 +98,8 @@ def target_fields(headers: Sequence[str], fields: Sequence[TargetField]) -> list
     return [known[header.lower()] for header in headers]
 
 
-def validate_export(rows: DataFrame, key: str, fields: Sequence[TargetField]) -> DataFrame:
-    """One row per ``key``, ``field_name`` and broken ``rule`` (required, type or length), with the ``bad_value``.
-
-    Null and empty text are missing, which only a required field minds.
-    """
-    headers = [name for name in rows.columns if name != key]
+def _field_checks(headers: Sequence[str], fields: Sequence[TargetField]) -> Column:
+    """An array with, for each header and rule, what is wrong with a row, or null."""
     checks = []
     for header, field in zip(headers, target_fields(headers, fields)):
         value = empty_to_null(F.col(quote_name(header)).cast("string"))
@@ -116,8 +112,21 @@ def validate_export(rows: DataFrame, key: str, fields: Sequence[TargetField]) ->
         for rule, condition in broken.items():
             found = F.struct(F.lit(field.name).alias("field_name"), F.lit(rule).alias("rule"), value.alias("bad_value"))
             checks.append(F.when(condition, found))
-    findings = rows.select(key, F.explode(F.array(*checks)).alias("finding"))
-    return findings.where("finding IS NOT NULL").select(key, "finding.*")
+    return F.array(*checks)
+
+
+def validate_export(rows: DataFrame, key: str, fields: Sequence[TargetField]) -> DataFrame:
+    """One row per ``key``, ``field_name`` and broken ``rule`` (required, type or length), with the ``bad_value``.
+
+    Null and empty text are missing, which only a required field minds.
+    """
+    checks = _field_checks([name for name in rows.columns if name != key], fields)
+    return rows.select(key, F.explode(checks).alias("finding")).where("finding IS NOT NULL").select(key, "finding.*")
+
+
+def invalid_export_rows(rows: DataFrame, fields: Sequence[TargetField]) -> DataFrame:
+    """The rows that break any rule of :func:`validate_export` in any column."""
+    return rows.where(F.exists(_field_checks(rows.columns, fields), lambda finding: finding.isNotNull()))
 
 
 def profile_widths(rows: DataFrame) -> DataFrame:

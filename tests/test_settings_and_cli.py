@@ -87,12 +87,31 @@ def test_listing_and_running_jobs(spark, sample_dir, tmp_path, capsys):
     assert main(["run", "no_such_job", "--data-dir", sample_dir]) == 2
 
 
+def test_a_job_takes_its_period_from_the_command_line(spark, sample_dir, tmp_path):
+    command = ["run", "reconcile_sales", "--data-dir", sample_dir, "--output", f"{tmp_path}/out"]
+    assert main([*command, "--set", "year=2023", "--set", "month=5", "--set", "tolerance=0.5"]) == 0
+    assert set(bag(spark.read.parquet(f"{tmp_path}/out").selectExpr("year_month", "qty_diff > 0.5"))) == {(202305, True)}
+    assert main([*command, "--set", "week=1"]) == 2
+
+
+def test_exports_run_from_stored_settings(spark, tmp_path, capsys):
+    query = "SELECT * FROM {numbers} WHERE id > 0"
+    jobs = [{"name": "ids", "query": query}, {"name": "off", "active": False}, {"name": "fax", "target": "fax"}]
+    write_files(tmp_path, {"jobs.json": json.dumps(jobs), "queries.json": json.dumps([{"table": "ids", "query": query}])})
+    spark.range(0, 3, 1, 1).write.parquet(f"{tmp_path}/numbers")
+    common = [f"--lake={tmp_path}/lake", f"--table=numbers={tmp_path}/numbers", f"--destination={tmp_path}/out"]
+    assert main(["export", f"--settings={tmp_path}/jobs.json", "--load-id=20240101000000", *common]) == 1
+    outcomes = [line.split(" rows")[0] for line in capsys.readouterr().out.splitlines()]
+    assert outcomes == ["outbound.fax: failed, 0", "outbound.ids: succeeded, 2", "outbound.off: skipped, 0"]
+    assert main(["publish", f"--settings={tmp_path}/queries.json", *common]) == 0
+    assert sorted(files_under(tmp_path / "out")) == ["ids.csv.gz", "outbound/ids/20240101000000/ids_00001_final.csv"]
+
+
 def test_the_example_settings_end_to_end(spark, tmp_path, database, capsys):
     spark.range(3).write.jdbc(database.url, "customers")
     ticket = {"id": 1, "agent": {"name": "Ann"}, "tags": ["a", "b"]}
-    write_tables(
-        tmp_path, api_pages=[{"endpoint": "/ticket/list", "http_status": 200, "body": json.dumps({"data": [ticket]})}]
-    )
+    page = {"response_id": 1, "listing_id": 1, "page_num": 1, "endpoint": "/ticket/list", "http_status": 200}
+    write_tables(tmp_path, api_pages=[{**page, "body": json.dumps({"paging": {"total": 1}, "data": [ticket]})}])
     write_files(tmp_path, {"databases.json": json.dumps({"shop": {"url": database.url}})})
     places = {
         "lake": "lake", "drop-folder": "drop", "databases": "databases.json", "api-responses": "api_pages.parquet"
@@ -114,6 +133,8 @@ def test_the_example_settings_end_to_end(spark, tmp_path, database, capsys):
     assert bag(
         spark.table("shop.orders").select("order_no", "placed_on", "amount")
     ) == bag([("A", date(2024, 1, 2), Decimal("6.5"))])
+    again = ["load", "20240101000000", "--settings", EXAMPLE, "--lake", str(tmp_path / "lake"), "--entity", "customers"]
+    assert main(again) == 0 and "3 rows from 1 loads" in capsys.readouterr().out
     assert spark.table("shop.customers").count() == 3
     assert spark.read.parquet(f"{tmp_path}/lake/raw/support/tickets").first()[:4] == ("1", "Ann", "a, b", "web")
     assert main(["ingest", "--settings", EXAMPLE, "--lake", str(tmp_path / "lake"), "--entity", "customers"]) == 1

@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
-from lakeloom.errors import RejectedRowsError, SettingsError, StepsFailedError
+from lakeloom.errors import InvalidRowsError, RejectedRowsError, SettingsError, StepsFailedError
 from lakeloom.plans import outbound
 from lakeloom.plans.run_log import Retry
 from lakeloom.settings import OutboundJob, TableQuery, TargetField
@@ -27,10 +27,10 @@ def csv_rows(content):
     return list(csv.reader(io.StringIO(content.decode(), newline="")))
 
 
-@pytest.fixture(params=[None, "id"], ids=["whole", "partitioned"])
+@pytest.fixture(params=[(), ("id",)], ids=["whole", "partitioned"])
 def table(spark, lake, request):
     table = lake.table("model", "things")
-    table.create(frame(spark, "name string, id int", [("a", 1), ("b", 2), ("c", None)]), request.param)
+    table.create(frame(spark, "name string, id int", [("a", 1), ("b", 2), ("c", None)]), *request.param)
     return table
 
 
@@ -66,6 +66,18 @@ def test_a_stop_before_the_catalog_is_updated_is_made_good_by_the_next_change(sp
     assert bag(spark.table(table.name)) == bag([("new", 1), ("b", 2), ("newer", None)])
 
 
+def test_readers_of_the_catalog_see_either_all_old_rows_or_all_new(spark, table):
+    seen, run = [], spark.sql
+
+    def run_and_read(statement):
+        run(statement)
+        seen.append("".join(sorted(row.name for row in spark.table(table.name).collect())))
+
+    with mock.patch.object(spark, "sql", run_and_read):
+        table.replace(table.read().selectExpr("upper(name) AS name", "id + 1 AS id"))
+    assert seen == ["abc", "ABC"]
+
+
 def test_a_change_rewrites_only_the_partitions_that_it_touches(spark, lake):
     table = lake.table("model", "months")
     table.create(spark.range(12).selectExpr("id", "id % 4 AS month"), "month")
@@ -73,13 +85,13 @@ def test_a_change_rewrites_only_the_partitions_that_it_touches(spark, lake):
     clean_and_insert(table, "id = 1", spark.sql("SELECT 20L AS id, 2L AS month"))
     assert untouched == set(table.read(["0", "3"]).inputFiles())
     assert bag(spark.table(table.name).select("id")) == bag((n,) for n in (0, *range(2, 12), 20))
-    with pytest.raises(SettingsError, match="not to be replaced"):
+    with pytest.raises(PySparkException, match="not to be replaced"):
         table.replace(spark.sql("SELECT 1L AS id, 3L AS month"), ["2"])
     assert table.read().count() == 12
 
 
 def test_a_table_is_declared_again_to_a_catalog_that_forgot_it(spark, table):
-    spark.sql(f"DROP TABLE {table.name}")
+    spark.sql(f"DROP VIEW {table.name}")
     table.replace(table.read().where("id = 1"))
     assert bag(spark.table(table.name)) == bag([("a", 1)])
 
@@ -191,6 +203,20 @@ def test_bulk_push_is_bounded_repeatable_and_reports_rejections(spark, lake, tmp
         outbound.push_bulk(lake, PUSH, spark.range(1).withColumn("surprise", F.lit(1)), send)
 
 
+def test_nothing_is_pushed_if_a_value_does_not_fit(spark, lake):
+    job = replace(PUSH, fields=(TargetField("Id", "digits", max_length=1), TargetField("BATCH")))
+    with pytest.raises(InvalidRowsError) as refusal:
+        outbound.push_bulk(lake, job, spark.range(-1, 12), send=None)
+    assert (refusal.value.unloaded, refusal.value.invalid) == (13, 3)
+
+
+def test_only_overwrites_are_published_again_after_a_failure(lake, database):
+    queries = [TableQuery("whole", "SELECT 1 AS n"), TableQuery("added", "SELECT 1 AS n", "append")]
+    with mock.patch.object(outbound, "publish_jdbc", side_effect=OSError) as publish, pytest.raises(StepsFailedError):
+        outbound.publish_queries(lake, queries, {}, database, Retry(3, 0))
+    assert sorted(call.args[2] for call in publish.call_args_list) == ["added", "whole", "whole", "whole"]
+
+
 def test_a_task_that_is_lost_after_sending_repeats_the_same_batches(spark, lake, tmp_path):
     inbox = Path(write_files(tmp_path / "inbox", {".keep": ""}))
 
