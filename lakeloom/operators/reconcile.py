@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.errors import SettingsError
-from lakeloom.operators.joins import collapse_copies, expand_copies, join_lookup
+from lakeloom.operators.joins import collapse_copies, join_lookup
 
 COPIES = "_copies"
 
@@ -19,16 +19,13 @@ def diff_join(
 ) -> DataFrame:
     """Pairs with equal keys whose two ``quantities`` are more than ``tolerance`` apart, by ``qty_diff``.
 
-    Apart from the keys, the sides share no column names. Identical rows are joined once and the pair carries
-    its number of copies, so a heavily repeated row is compared once instead of once per pair.
+    Apart from the keys, the sides share no column names. Identical rows of ``right``, best the narrower side, are
+    joined once, and a pair carries their number in ``_copies``. So a row that both sides repeat heavily costs one
+    comparison per left row, and ``left`` is shuffled only for the join, in which Spark can split a hot key.
     """
-    pairs = collapse_copies(left, "_left").join(collapse_copies(right, "_right"), list(keys))
-    return (
-        pairs.withColumn("qty_diff", F.abs(F.col(quantities[0]) - F.col(quantities[1])))
-        .where(F.col("qty_diff") > F.lit(tolerance))
-        .withColumn(COPIES, F.col("_left") * F.col("_right"))
-        .drop("_left", "_right")
-    )
+    pairs = left.join(collapse_copies(right, COPIES), list(keys))
+    apart = pairs.withColumn("qty_diff", F.abs(F.col(quantities[0]) - F.col(quantities[1])))
+    return apart.where(F.col("qty_diff") > F.lit(tolerance))
 
 
 def reconcile(
@@ -38,7 +35,7 @@ def reconcile(
     rules: Mapping[str, str],
     reasons: Collection[str] | None = None,
 ) -> DataFrame:
-    """Explain the result of :func:`diff_join`, returning one row per pair with its ``reason``.
+    """Explain the result of :func:`diff_join` by adding each pair's ``reason``.
 
     ``evidence`` has at most one row per key. ``rules`` maps each reason to a SQL condition over a pair and its
     evidence; the first that is true wins, and none gives null. ``reasons`` keeps only pairs with those reasons.
@@ -49,7 +46,7 @@ def reconcile(
         if unknown := set(reasons) - set(rules):
             raise SettingsError(f"Unknown reasons {sorted(unknown)}")
         explained = explained.where(F.col("reason").isin(*reasons))
-    return expand_copies(explained, COPIES)
+    return explained
 
 
 def compare_datasets(sides: Mapping[str, DataFrame], keys: Sequence[str], values: Sequence[str]) -> DataFrame:

@@ -70,7 +70,8 @@ def land_files(
     pass ``release``, which gets each file and marker once both copies and the ledger are written.
     """
     ledger = lake.ledger("landed_files")
-    ready = scan_ready_files(drop, *entities)
+    # Names decide what is copied where. Content that the frame holds is joined once that is known.
+    ready = scan_ready_files(drop.drop("file_bytes"), *entities)
     fresh = without_match(ready, ledger.read(), ["domain", "entity", "file_path", "modified_at"])
     if load_id:
         fresh = fresh.withColumn("load_id", F.lit(check_load_id(load_id)))
@@ -81,6 +82,8 @@ def land_files(
         .withColumn("archive_path", archive_path())
         .withColumn("targets", F.array(F.concat(root, "landing_path"), F.concat(root, "archive_path")))
     )
+    if "file_bytes" in drop.columns:
+        copies = data_files(drop, *entities).select("file_path", "file_bytes").join(copies, "file_path")
     receipts = ledger.append_frame(copy_files(copies).withColumn("logged_at", time_literal(utc_now())))
 
     landed = receipts.groupBy("domain", "entity", "load_id").count().collect()

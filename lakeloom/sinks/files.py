@@ -62,7 +62,8 @@ def copy_files(files: DataFrame) -> DataFrame:
             yield batch.select(names).append_column("size_bytes", sizes).append_column("sha256", digests)
 
     receipt = StructType(kept.fields[:]).add("size_bytes", LongType()).add("sha256", StringType())
-    return materialize(_spread(files, "targets").mapInArrow(copy_batches, receipt))
+    tasks = files if source == "file_bytes" else _spread(files, "targets")
+    return materialize(tasks.mapInArrow(copy_batches, receipt))
 
 
 def release_files(files: DataFrame, release: Release) -> None:

@@ -2,6 +2,7 @@
 
 import os
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from lakeloom.jobs.sales.reports import sales_period_to_date
 from lakeloom.operators.flatten import flatten_entity
 from lakeloom.operators.joins import join_lookup
 from lakeloom.operators.ranking import last_n_per_entity
+from lakeloom.plans.land_files import land_files
 from lakeloom.session import materialize
 from lakeloom.sources.drop_folder import with_readiness
 from tests.support import final_plan, session_settings
@@ -94,6 +96,25 @@ def test_scans_read_only_what_is_needed(spark, sample_dir):
         assert final_plan(reconcile_sales(spark, sample_dir, month=1)).count("EqualTo(year_month,202401)") == 4
 
 
+def test_the_reconciliation_reads_only_the_months_in_question(spark, sample_dir):
+    with session_settings(spark, {**LIKE_LARGE_DATA, "spark.sql.maxMetadataStringLength": "5000"}):
+        plan = final_plan(reconcile_sales(spark, sample_dir))
+    (legacy_scan,) = (line for line in plan.splitlines() if "EqualTo(source_system,legacy)" in line)
+    assert "In(year_month, [202401," in legacy_scan and plan.count("Exchange") == 6
+
+
+def test_landing_shuffles_file_contents_at_most_once(spark, odd_dir, lake):
+    with session_settings(spark, LIKE_LARGE_DATA), mock.patch("lakeloom.sinks.files.materialize", wraps=materialize) as run:
+        land_files(lake, [FLOW], read_table(spark, odd_dir, "inbound_files"))
+        plan = run.call_args.args[0]._jdf.queryExecution().executedPlan().initialPlan()
+
+    def shuffles_of_contents(node):
+        below = sum(shuffles_of_contents(node.children().apply(at)) for at in range(node.children().size()))
+        return below + (node.nodeName() == "Exchange" and "file_bytes" in node.schema().toDDL())
+
+    assert shuffles_of_contents(plan) == 1
+
+
 def test_the_three_periods_share_one_shuffle_and_one_sort(spark, sample_dir):
     plan = final_plan(sales_period_to_date(spark, sample_dir))
     assert (plan.count("Exchange"), plan.count("Sort [")) == (2, 1)
