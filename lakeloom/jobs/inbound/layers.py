@@ -12,6 +12,7 @@ from lakeloom.functions.times import time_literal
 from lakeloom.jobs.datasets import job_lake, read_table
 from lakeloom.jobs.inbound import entities
 from lakeloom.lake.layout import Lake
+from lakeloom.operators.joins import join_lookup
 from lakeloom.operators.loads import summarize_loads
 from lakeloom.operators.shaping import union_feeds
 from lakeloom.plans.ingest import carry_to_model
@@ -153,3 +154,25 @@ def files_to_model(spark: SparkSession, data_dir: str, lake: Lake | None = None)
     land_files(lake, [entities.FLOW], drop)
     carry_to_model(lake, entities.FLOW)
     return read_target(lake, entities.FLOW.target)
+
+
+def late_file_reload(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Show what the flow files that came after their date change: load the punctual ones first, and then all.
+
+    A late file joins its own load, so it overrides older loads but no newer one. ``previous_load_id`` is the load
+    that a document was taken from without the late files.
+    """
+    lake, flow = lake or job_lake(spark, "reload_flows"), entities.FLOW
+    drop = read_table(spark, data_dir, "inbound_files")
+    late = data_files(drop, flow).where(F.replace(F.to_date("modified_at").cast("string"), F.lit("-")) > F.col("file_date"))
+
+    def load(files: DataFrame) -> DataFrame:
+        land_files(lake, [flow], files)
+        carry_to_model(lake, flow)
+        return read_target(lake, flow.target)
+
+    punctual = load(drop.join(late.select("file_path"), "file_path", "left_anti"))
+    previous = materialize(punctual.selectExpr("doc_no", "load_id AS previous_load_id").distinct())
+    load(drop)
+    # The next scheduled run, which finds nothing left to do.
+    return join_lookup(load(drop), previous, ["doc_no"]).drop("sys_primary_key")

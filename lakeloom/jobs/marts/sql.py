@@ -167,3 +167,20 @@ CALL_DURATIONS_SQL = f"""
 SELECT rep_id, list_sort(list(call_record.call_duration)) AS durations
 FROM {_RECORDS} WHERE template_name = 'call' AND call_record.call_duration > 0 GROUP BY ALL
 """
+
+MONTH_END_SNAPSHOTS_SQL = """
+WITH days AS (SELECT last_day(make_date(2024, range, 1)) AS snapshot_date FROM range(1, 10)),
+contacts AS (
+    SELECT DISTINCT ON (snapshot_date, external_user_id)
+           snapshot_date, external_user_id, major_follow_user AS rep_id, corp_id, lead_status
+    FROM days JOIN crm_contacts ON update_time::date <= snapshot_date ORDER BY update_time DESC),
+records AS (
+    SELECT DISTINCT ON (snapshot_date, record_id) snapshot_date, external_user_id, template_name, create_time
+    FROM days JOIN biz_records ON update_time::date <= snapshot_date ORDER BY update_time DESC),
+activities AS (
+    SELECT * FROM records WHERE template_name IN ('visit', 'call', 'meeting') AND create_time::date <= snapshot_date)
+SELECT contacts.*,
+       count(*) FILTER (create_time >= date_trunc('month', snapshot_date)) AS mtd_activities,
+       count(*) FILTER (create_time >= date_trunc('quarter', snapshot_date)) AS qtd_activities
+FROM contacts LEFT JOIN activities USING (snapshot_date, external_user_id) GROUP BY ALL
+"""

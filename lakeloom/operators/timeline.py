@@ -1,16 +1,21 @@
 """Records that change over time: their history, and their state at a given moment.
 
-A window over all versions of a key would put a much-edited record into one task. Both operators therefore work
+A window over all versions of a key would put a much-edited record into one task. The operators therefore work
 a day at a time, and bring together only one summary row per key and day to link the days.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeloom.operators.joins import join_lookup
+from lakeloom.operators.ranking import latest_per_key
+from lakeloom.session import materialize
+
 
 def state_history(versions: DataFrame, key: str, time: str, tracked: Sequence[str]) -> DataFrame:
     """One row per run of consecutive versions that agree in the ``tracked`` columns, null equal to null.
@@ -72,30 +77,48 @@ def state_history(versions: DataFrame, key: str, time: str, tracked: Sequence[st
 def as_of(rows: DataFrame, versions: DataFrame, key: str, time: str, version_time: str) -> DataFrame:
     """Add the other columns of the newest version that is not later than each row's ``time``, or nulls.
 
-    Rows never multiply, and no row is compared with more than one version.
+    Rows never multiply, and no row is compared with more than one version. Only on a day that has a new version are
+    a key's rows sorted together; on any other they take the day's opening state in a join that Spark can split.
     """
     values = [name for name in versions.columns if name not in (key, version_time)]
     datable = F.col(key).isNotNull() & F.col(time).isNotNull()
+    day = F.col("_at").cast("date")
     asked = rows.where(datable).select(key, F.col(time).alias("_at"), F.struct(*rows.columns).alias("_row"))
-    known = (
-        versions.dropna(subset=[key, version_time])
-        .distinct()
-        .select(key, F.col(version_time).alias("_at"), F.struct(*values).alias("_state"))
-    )
-    events = asked.unionByName(known, allowMissingColumns=True).withColumn("_day", F.col("_at").cast("date"))
+    known = versions.dropna(subset=[key, version_time]).distinct()
+    known = known.select(key, F.col(version_time).alias("_at"), F.struct(*values).alias("_state"))
+    asked, known = asked.withColumn("_day", day), known.withColumn("_day", day)
 
     is_version = F.col("_state").isNotNull()
     days_before = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    openings = (
-        events.groupBy(key, "_day")
+    opening = F.last("_closing", ignorenulls=True).over(days_before)
+    days = (
+        asked.unionByName(known, allowMissingColumns=True)
+        .groupBy(key, "_day")
         .agg(F.max_by("_state", F.when(is_version, F.col("_at"))).alias("_closing"))
-        .select(key, "_day", F.last("_closing", ignorenulls=True).over(days_before).alias("_opening"))
+        .select(key, "_day", opening.alias("_opening"), F.isnotnull("_closing").alias("_changes"))
     )
+    placed = materialize(join_lookup(asked, days, [key, "_day"]))
     so_far = Window.partitionBy(key, "_day").orderBy("_at", ~is_version).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        events.join(openings, [key, "_day"])
+        placed.where("_changes")
+        .unionByName(known, allowMissingColumns=True)
         .withColumn("_found", F.coalesce(F.last("_state", ignorenulls=True).over(so_far), "_opening"))
         .where(~is_version)
         .select("_row.*", "_found.*")
+        .union(placed.where("NOT _changes").select("_row.*", "_opening.*"))
         .unionByName(rows.where(~datable), allowMissingColumns=True)
     )
+
+
+def known_on(versions: DataFrame, key: str, time: str, days: Collection[date]) -> DataFrame:
+    """For each of the days, as ``snapshot_date``, the newest version of each record that had arrived by its end.
+
+    All days are served by one pass. Of the versions that arrive between two of them only the last is shuffled, so a
+    key never brings more rows together than there are days.
+    """
+    calendar = F.lit(sorted(set(days))).cast("array<date>")
+    first_seen = F.size(F.filter(calendar, lambda day: day < F.col(time).cast("date")))
+    seen = versions.withColumn("_from", first_seen).where(F.col("_from") < F.size(calendar))
+    until = F.coalesce(F.lead("_from").over(Window.partitionBy(key).orderBy("_from")), F.size(calendar))
+    spans = latest_per_key(seen, [key, "_from"], [F.desc(time)]).withColumn("_days", until - F.col("_from"))
+    return spans.withColumn("snapshot_date", F.explode(F.slice(calendar, F.col("_from") + 1, "_days"))).drop("_from", "_days")

@@ -107,7 +107,7 @@ def test_load_summaries(spark, data_dir):
     )
 
 
-def test_flow_table_keeps_each_documents_last_valid_load(spark, data_dir):
+def last_valid_loads(data_dir, left_out=()):
     def code(text):
         return int(text) if re.fullmatch(r"[0-9]{1,18}", text or "") else None
 
@@ -115,14 +115,26 @@ def test_flow_table_keeps_each_documents_last_valid_load(spark, data_dir):
     for file, record in records(data_dir, "flow"):
         document, day, client, product, quantity, note = map(record.get, FLOW_KEYS)
         day = real_time(day, "%Y-%m-%d")
-        if file.ready and document and day and re.fullmatch(r"-?[0-9]{1,14}(\.[0-9]{1,4})?", quantity or ""):
+        ready = file.ready and file.path not in left_out
+        if ready and document and day and re.fullmatch(r"-?[0-9]{1,14}(\.[0-9]{1,4})?", quantity or ""):
             key = hashlib.sha256(document.encode()).hexdigest()
             row = (
                 document, day.date(), code(client), code(product), Decimal(quantity), note, key, file.path, file.load_id
             )
             by_document[document][file.load_id].append(row)
-    expected = [row for loads in by_document.values() for row in loads[max(loads)]]
-    assert bag(layers.files_to_model(spark, data_dir)) == bag(expected)
+    return [row for loads in by_document.values() for row in loads[max(loads)]]
+
+
+def test_flow_table_keeps_each_documents_last_valid_load(spark, data_dir):
+    assert bag(layers.files_to_model(spark, data_dir)) == bag(last_valid_loads(data_dir))
+
+
+def test_late_files_end_where_punctual_ones_would(spark, sample_dir):
+    arrivals = {row["file_path"]: f"{row['modified_at']:%Y%m%d}" for row in table_rows(sample_dir, "inbound_files")}
+    late = {file.path for file in data_files(sample_dir, "flow") if arrivals[file.path] > file.load_id[:8]}
+    previous = {row[0]: row[-1] for row in last_valid_loads(sample_dir, late)}
+    expected = [(*row[:6], *row[7:], previous.get(row[0])) for row in last_valid_loads(sample_dir)]
+    assert late and bag(layers.late_file_reload(spark, sample_dir)) == bag(expected)
 
 
 def cut_at(text, *labels):
@@ -163,7 +175,7 @@ def test_loose_fields_are_recovered_and_garbled_text_is_quarantined(spark, data_
     assert bag(quarantined.select("customfield")) == bag((text,) for text in texts if not is_intact(text))
 
 
-def test_loose_equipment_is_decoded(spark, data_dir):
+def test_loose_equipment_is_decoded_and_garbled_text_is_quarantined(spark, data_dir, lake):
     def decode(content, options):
         if content in ("", "None"):
             return None
@@ -180,7 +192,11 @@ def test_loose_equipment_is_decoded(spark, data_dir):
         expected.append(
             (file.path, record.get("id"), *(values.get(f"CustomField_{n}") for n in (894, 746, 679, 678, 680, 677)))
         )
-    assert bag(old_exports.decode_loose_equipment(spark, data_dir)) == bag(expected)
+    assert bag(old_exports.decode_loose_equipment(spark, data_dir, lake)) == bag(expected)
+
+    texts = [record.get("bizField") for _, record in records(data_dir, "equipment")]
+    quarantined = spark.read.schema("biz_field string").parquet(lake.quarantine(entities.EQUIPMENT))
+    assert bag(quarantined.select("biz_field")) == bag((text,) for text in texts if not is_intact(text))
 
 
 def test_export_is_compared_with_the_api(spark, data_dir):

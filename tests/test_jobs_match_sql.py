@@ -14,7 +14,7 @@ from lakeloom.jobs.feeds import landing
 from lakeloom.jobs.feeds import sql as feeds_sql
 from lakeloom.jobs.inbound import layers
 from lakeloom.jobs.inbound import sql as inbound_sql
-from lakeloom.jobs.marts import engagement, equipment, profiles, reps
+from lakeloom.jobs.marts import engagement, equipment, history, profiles, reps
 from lakeloom.jobs.marts import sql as marts_sql
 from lakeloom.jobs.sales import reconciliation, reports
 from lakeloom.jobs.sales import sql as sales_sql
@@ -69,6 +69,7 @@ STATED_IN_SQL = {
     engagement.last_three_per_channel: marts_sql.LATEST_TOUCHES_SQL,
     engagement.calls_trailing_30_days: marts_sql.CALL_DAYS_SQL,
     equipment.equipment_brand_share: marts_sql.BRAND_SHARES_SQL,
+    history.mart_month_end_history: marts_sql.MONTH_END_SNAPSHOTS_SQL,
     reps.opportunity_points: marts_sql.OPPORTUNITY_POINTS_SQL,
     reps.rep_monthly_report: marts_sql.REP_MONTHS_SQL,
     reps.rep_subordinates: marts_sql.TEAMS_SQL,
