@@ -3,31 +3,33 @@
 This is an exact set-similarity join on the words of lines.
 
 1. One count over all words gives the global order, rarest first.
-2. Each line posts its prefix in that order. A semi-join with the length and positional filters finds the lines that
-   have any possible partner. It stops at the first, and moves no text.
-3. Only those lines are fetched. They collapse into distinct word sets, which are paired by the same filters and
-   verified on the words themselves.
+2. Of the lines with the same set of words only the first goes on, as its size and its prefix in that order.
+3. A semi-join of the prefixes, with the length and positional filters, finds those that have any possible partner.
+   It stops at the first, and moves no text.
+4. Only their lines are fetched. They are paired by the same filters and verified on the words themselves.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeloom.functions.arrays import computed_once, with_value
 from lakeloom.llm.frames import helper_name, named, store, with_derived, with_looked_up
 from lakeloom.llm.similarity import JaccardBound
 from lakeloom.llm.words import WORD_PATTERN
 
-# Words are counted in so many slots by their hash, which bounds the table of rarities to one megabyte. Sharing a
-# slot can make a word seem more common than it is; that costs comparisons but never a match.
-_RARITY_SLOTS = 1 << 20
-_LEVELS_PER_DOUBLING, _TOP_LEVEL = 3, 127
-# A token is a word's level of frequency above 56 bits of its hash, so that tokens sort by rarity.
-_HASH_BITS = 56
-# A token that may occur over 2^16 times is not gathered in one task of the semi-join; its lines are always fetched.
-_FIRST_CROWDED_TOKEN = (16 * _LEVELS_PER_DOUBLING) << _HASH_BITS
+# Words are counted in 2^22 slots by their hash. A slot keeps the logarithm of its count in four bits, and sixteen
+# slots make a cell, so the table of rarities has two megabytes whatever the corpus. Sharing a slot can make a word
+# seem more common than it is; that costs comparisons but never a match.
+_CELL_BITS = 18
+_LEAST_LEVEL, _TOP_LEVEL = -8, 7
+# A token is a word's level above 60 bits of its hash, so that tokens sort by rarity.
+_HASH_BITS = 60
+# Tokens of this level may occur any number of times, so the semi-join does not gather them but lets them through.
+_CROWDED_LEVEL = _TOP_LEVEL
 # From this size on a line gets a second word of parity bits.
-_LONG_LINE = 64
+_LONG_LINE = 80
 
 
 def _plain(text: Column) -> Column:
@@ -37,129 +39,124 @@ def _plain(text: Column) -> Column:
     return F.lower(text)
 
 
-def _rarities(texts: DataFrame) -> Column:
-    """A binary literal that has the level of frequency, over all texts, of each slot of words."""
-    words = texts.select(F.explode(F.split(F.replace(_plain(F.col("text")), F.lit("\n"), F.lit(" ")), " ")).alias("word"))
-    counts = words.where("word != ''").groupBy(F.xxhash64("word").bitwiseAND(_RARITY_SLOTS - 1).alias("slot")).count()
-    level = F.least(F.floor(_LEVELS_PER_DOUBLING * F.log2("count")), F.lit(_TOP_LEVEL))
-    packed = counts.groupBy(F.col("slot") % 64).agg(F.collect_list(F.col("slot") * 256 + level).alias("entries"))
-    levels = bytearray(_RARITY_SLOTS)
-    for row in packed.collect():
-        for entry in row.entries:
-            levels[entry // 256] = entry % 256
-    return F.lit(bytes(levels))
-
-
-def _tokens(words: Column, rarities: Column) -> Column:
-    """The tokens of the distinct words, rarest first."""
-
-    def token(word_hash: Column) -> Column:
-        slot = word_hash.bitwiseAND(_RARITY_SLOTS - 1).cast("int")
-        level = F.ascii(F.substring(rarities, slot + 1, 1).cast("string")).cast("long")
-        return F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _HASH_BITS))
-
-    hashes = F.array_remove(F.array_distinct(F.transform(words, lambda word: F.xxhash64(word))), F.xxhash64(F.lit("")))
-    return F.sort_array(F.transform(hashes, token))
+def _rarities(texts: DataFrame) -> DataFrame:
+    """One row with the array of cells, counted over all texts. A hash's top bits choose the cell, others the slot."""
+    words = F.explode(F.split(F.replace(_plain(F.col("text")), F.lit("\n"), F.lit(" ")), " ")).alias("word")
+    slot = F.xxhash64("word").bitwiseAND(-1 << 64 - _CELL_BITS | 60).alias("slot")
+    levels = texts.select(words).where("word != ''").groupBy(slot).count().selectExpr(
+        f"shiftrightunsigned(slot, {64 - _CELL_BITS}) AS cell",
+        f"shiftleft(least(floor(log2(count)) + {_LEAST_LEVEL}, {_TOP_LEVEL}) & 15, 60 - int(slot & 60)) AS bits",
+    )
+    every_cell = texts.sparkSession.range(1 << _CELL_BITS).withColumn("bits", F.lit(0))
+    cells = levels.union(every_cell).groupBy("cell").agg(F.bit_or("bits").alias("bits"))
+    return store(cells.agg(F.sort_array(F.collect_list(F.struct("cell", "bits")))["bits"].alias("cells")))
 
 
-def _summaries(lines: DataFrame, bound: JaccardBound) -> DataFrame:
-    """Replace ``tokens`` by what the filters need: ``size``, ``prefix`` and parity bits.
+def _distinct_sets(texts: DataFrame, bound: JaccardBound) -> DataFrame:
+    """The first line with each set of words, and every line without words, with what the filters need.
 
     Each token flips one of 64 bits of ``parity``. In long lines, half of the tokens also flip it in ``half_parity``.
     """
+    numbered = F.posexplode(F.split(_plain(F.col("text")), "\n")).alias("number", "line")
+    hashes = "array_remove(array_distinct(transform(split(line, ' '), word -> xxhash64(word))), xxhash64(''))"
+    cell = f"coalesce(cells[int(shiftrightunsigned(h, {64 - _CELL_BITS}))], 0L)"
+    token = f"shiftleft({cell}, int(h & 60)) & {-1 << _HASH_BITS} | shiftrightunsigned(h, {64 - _HASH_BITS})"
+    lines = (
+        texts.withColumn("version", computed_once(F.xxhash64("text")))
+        .select("id", "version", numbered)
+        .withColumn("cells", _rarities(texts).scalar())
+        .selectExpr("id", "version", "number", f"sort_array(transform({hashes}, h -> {token})) AS tokens")
+    )
     size = F.size("tokens")
-    parity = F.expr("aggregate(tokens, 0L, (bits, t) -> bits ^ shiftleft(1L, CAST(t & 63 AS int)))")
-    half = F.expr("aggregate(tokens, 0L, (bits, t) -> bits ^ shiftleft(shiftright(t, 6) & 1, CAST(t & 63 AS int)))")
-    return lines.withColumns(
-        {
-            "size": size,
-            "parity": parity,
-            "half_parity": F.when(size >= _LONG_LINE, half),
-            "prefix": F.slice("tokens", 1, bound.prefix_length(size)),
-        }
-    ).drop("tokens")
-
-
-def _postings(summaries: DataFrame, *keys: str) -> DataFrame:
-    kept = *keys, "size", "parity", "half_parity"
-    exploded = summaries.select(*kept, F.posexplode_outer("prefix").alias("position", "token"))
-    return exploded.where("token IS NOT NULL").select("token", *kept, F.expr("size - position").alias("rest"))
+    half = F.expr("aggregate(tokens, 0L, (bits, t) -> bits ^ shiftleft(shiftright(t, 6) & 1, int(t & 63)))")
+    summary = {
+        "size": size,
+        "fingerprint": F.when(size > 0, F.xxhash64("tokens")).otherwise(F.xxhash64("id", "number")),
+        "parity": F.expr("aggregate(tokens, 0L, (bits, t) -> bits ^ shiftleft(1L, int(t & 63)))"),
+        "half_parity": F.when(size >= _LONG_LINE, half),
+        "prefix": F.slice("tokens", 1, bound.prefix_length(size)),
+    }
+    rank = F.rank().over(Window.partitionBy("fingerprint", "parity").orderBy("id", "number"))
+    firsts = lines.withColumns(summary).drop("tokens").withColumn("rank", rank).where("rank = 1")
+    return store(firsts.drop("fingerprint", "rank").withColumn("node", F.monotonically_increasing_id()))
 
 
 def _may_match(bound: JaccardBound) -> Column:
-    """The length and positional filters on the postings ``one`` and ``other``, and a bound from their parity bits.
+    """Whether the postings ``one`` and ``other`` pass the prefix, length and positional filters, and their parities.
 
     Every bit that differs proves a word that only one line has (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
     """
     whole, half = F.expr("one.parity ^ other.parity"), F.expr("one.half_parity ^ other.half_parity")
     unshared = F.coalesce(F.bit_count(half) + F.bit_count(whole.bitwiseXOR(half)), F.bit_count(whole))
     size, other_size = F.col("one.size"), F.col("other.size")
-    return bound.may_match("one", "other") & bound.suffices(F.shiftright(size + other_size - unshared, 1), size, other_size)
-
-
-def _suspects(texts: DataFrame, rarities: Column, bound: JaccardBound) -> DataFrame:
-    """Per id, the ``numbers`` of the lines that pass the filters with any other line."""
-    lines = texts.select("id", F.posexplode(F.split(_plain(F.col("text")), "\n")).alias("number", "line"))
-    tokens = lines.select("id", "number", _tokens(F.split("line", " "), rarities).alias("tokens"))
-    # A posting of a crowded token gets a negative key of its own, under which it matches itself.
-    own_key = F.xxhash64("id", "number").bitwiseOR(F.lit(-(1 << 63)))
-    key = F.when(F.col("token") < _FIRST_CROWDED_TOKEN, F.col("token")).otherwise(own_key)
-    postings = _postings(_summaries(tokens, bound), "id", "number").withColumn("token", key).hint("merge")
-    elsewhere = F.expr("one.id != other.id OR one.number != other.number")
-    partner = F.expr("one.token = other.token") & (F.expr("one.token < 0") | (_may_match(bound) & elsewhere))
-    suspects = postings.alias("one").join(postings.alias("other"), partner, "left_semi")
-    return suspects.select("id", "number").repartition("id").groupBy("id").agg(F.collect_set("number").alias("numbers"))
-
-
-def _fetch(texts: DataFrame, suspects: DataFrame) -> DataFrame:
-    """The sorted distinct ``words`` of each suspect line and their ``digest``."""
-    found = texts.join(suspects, "id").select(
-        "id", "numbers", F.xxhash64("text").alias("version"), F.split("text", "\n").alias("lines")
+    in_reach = F.expr("one.token = other.token AND other.size <= one.reach AND one.size <= other.reach")
+    return in_reach & bound.suffices(F.shiftright(size + other_size - unshared, 1), size, other_size)
+
+
+def _live_postings(sets: DataFrame, bound: JaccardBound) -> DataFrame:
+    """One row per set and prefix token under which it passes the filters with any other set."""
+    summary = "node", "size", "parity", "half_parity"
+    is_crowded = F.col("token") >= _CROWDED_LEVEL << _HASH_BITS
+    reach = bound.largest_partner(F.col("size"), F.expr("size - position")).alias("reach")
+    postings = (
+        sets.select(*summary, F.posexplode("prefix").alias("position", "token"))
+        .select("token", F.when(is_crowded, F.col("node") + 1).otherwise(0).alias("alone"), *summary, reach)
+        .hint("merge")
     )
-    chosen = F.transform("numbers", lambda at: F.struct(at.alias("number"), F.get("lines", at).alias("line")))
-    words = F.array_join(F.sort_array(F.array_remove(F.array_distinct(F.split(_plain(F.col("line")), " ")), "")), " ")
-    lines = found.select("id", "version", F.inline(chosen)).select("id", "version", "number", words.alias("words"))
-    return lines.withColumn("digest", F.substring(F.unhex(F.sha2("words", 256)), 1, 16))
+    # A posting of a crowded token has a key of its own, under which it matches itself.
+    partner = F.expr("one.alone > 0") | (_may_match(bound) & F.expr("one.node != other.node"))
+    same_key = F.expr("one.token = other.token AND one.alone = other.alone")
+    return store(postings.alias("one").join(postings.alias("other"), same_key & partner, "left_semi").drop("alone"))
+
 
+def _fetch(texts: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``place`` and the ``line`` of each of these sets."""
+    wanted = sets.groupBy("id", "version").agg(F.collect_list(F.struct("node", "number")).alias("wanted"))
+    found = texts.withColumn("version", F.xxhash64("text")).join(wanted, ["id", "version"])
+    lines = "transform(wanted, it -> struct(it.node AS node, struct(id, it.number) AS place, lines[it.number] AS line))"
+    return store(found.select("id", "wanted", F.split("text", "\n").alias("lines")).selectExpr(f"inline({lines})"))
 
-def _verified(pairs: DataFrame, sets: DataFrame, bound: JaccardBound) -> DataFrame:
+
+def _verified(pairs: DataFrame, lines: DataFrame, bound: JaccardBound) -> DataFrame:
     """Of pairs of a ``node`` and an ``earlier`` one, the nodes whose words prove similar."""
-    words = sets.select("node", "words")
-    both = pairs.join(words, "node").join(words.toDF("earlier", "earlier_words"), "earlier")
-    return both.where(bound.similar(F.split("words", " "), F.split("earlier_words", " "))).select("node")
+
+    def words(line: str) -> Column:
+        return F.array_remove(F.array_distinct(F.split(_plain(F.col(line)), " ")), "")
+
+    by_node = lines.select("node", "line")
+    both = pairs.join(by_node, "node").join(by_node.toDF("earlier", "earlier_line"), "earlier")
+    similar = with_value(F.array(words("line"), words("earlier_line")), lambda two: bound.similar(two[0], two[1]))
+    return both.where(similar).select("node")
 
 
-def _matched_sets(sets: DataFrame, bound: JaccardBound) -> DataFrame:
+def _matched_sets(postings: DataFrame, lines: DataFrame, bound: JaccardBound) -> DataFrame:
     """The nodes of the sets that resemble a set that occurs earlier.
 
     One match is enough. So each set first tries the likeliest of a few leaders, the earliest sets of its tokens,
     which settles a crowd of near copies with one comparison each. Only the rest meet all their earlier candidates.
     """
-    postings = _postings(sets, "node", "place")
-    earlier = F.expr("one.token = other.token") & _may_match(bound) & F.expr("other.place < one.place")
-    alike = "token", F.expr("size - rest"), F.floor(2 * F.log2("size"))
-    leader = F.min(F.struct("place", "node", "size", "rest", "parity", "half_parity")).alias("leader")
-    cells = postings.groupBy(*alike).agg(leader, F.count("*").alias("followers"))
-    leaders = cells.where("followers > 1").select("token", "leader.*")
+    postings = store(postings.join(lines.select("node", "place"), "node"))
+    earlier = _may_match(bound) & F.expr("other.place < one.place")
+    alike = "token", F.expr("reach - size"), F.floor(2 * F.log2("size"))
+    leader = F.min(F.struct("place", "node", "size", "reach", "parity", "half_parity")).alias("leader")
+    cells = postings.groupBy(*alike).agg(leader, F.count("*").alias("members"))
+    leaders = cells.where("members > 1").select("token", "leader.*")
     likeliest = F.min_by("other.node", F.expr("bit_count(one.parity ^ other.parity)")).alias("earlier")
     tries = postings.alias("one").join(leaders.alias("other"), earlier).groupBy("one.node").agg(likeliest)
-    settled = store(_verified(tries, sets, bound))
+    settled = store(_verified(tries, lines, bound))
 
     candidates = postings.join(settled, "node", "left_anti").alias("one").join(postings.alias("other"), earlier)
     pairs = candidates.select("one.node", F.col("other.node").alias("earlier")).distinct()
-    return settled.union(store(_verified(pairs, sets, bound).distinct()))
+    return settled.union(_verified(pairs, lines, bound))
 
 
-def _repeated_lines(texts: DataFrame, bound: JaccardBound) -> DataFrame:
-    """The ``id``, ``version`` (a hash of the text) and line ``number`` of every line to remove."""
-    rarities = _rarities(texts)
-    lines = store(_fetch(texts, store(_suspects(texts, rarities, bound)))).where("words != ''")
-    place = F.struct("id", "number")
-    distinct = lines.groupBy("digest").agg(F.min(place).alias("place"), F.first("words").alias("words"))
-    tokens = distinct.withColumn("tokens", _tokens(F.split("words", " "), rarities))
-    sets = store(_summaries(tokens, bound).withColumn("node", F.monotonically_increasing_id()))
-    originals = sets.join(_matched_sets(sets, bound), "node", "left_anti").select("digest", "place.*")
-    return lines.join(originals, ["id", "number", "digest"], "left_anti").select("id", "version", "number")
+def _kept_lines(texts: DataFrame, bound: JaccardBound) -> DataFrame:
+    """Per ``document``, which is an id and a hash of the text, the ``numbers`` of the lines that stay."""
+    sets = _distinct_sets(texts, bound)
+    postings = _live_postings(sets, bound)
+    matched = _matched_sets(postings, _fetch(texts, sets.join(postings, "node", "left_semi")), bound)
+    kept = sets.join(matched, "node", "left_anti").groupBy(F.struct("id", "version").alias("document"))
+    return store(kept.agg(F.sort_array(F.collect_set("number")).alias("numbers")))
 
 
 def remove_similar_lines(
@@ -175,23 +172,24 @@ def remove_similar_lines(
     Rows that share an id all stay; of their lines with the same number, neither is the earlier. Other columns pass
     through, except that one named ``n_lines_removed`` is replaced.
     """
-    bound = JaccardBound(threshold)
     texts = docs.select(named(doc_id).alias("id"), named(text).alias("text")).dropna()
-    removals = _repeated_lines(texts, bound).groupBy(F.struct("id", "version").alias("document"))
-    removed = helper_name()
+    takes_part, kept = named(doc_id).isNotNull() & named(text).isNotNull(), helper_name()
     marked = with_looked_up(
         docs,
         F.struct(named(doc_id).alias("id"), F.xxhash64(named(text)).alias("version")),
-        store(removals.agg(F.collect_set("number").alias("numbers"))),
-        lambda found: {removed: found["numbers"]},
+        _kept_lines(texts, JaccardBound(threshold)),
+        lambda found: {kept: F.coalesce(found["numbers"], F.array())},
     )
 
     def rewrite(lines: Column) -> dict[str, Column]:
-        kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed), lambda at: lines[at])
+        remaining = F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
         return {
-            text: F.when(F.isnull(removed), named(text)).otherwise(F.array_join(kept, "\n")),
-            "n_lines_removed": F.coalesce(F.array_size(removed), F.lit(0)).cast("long"),
+            text: F.when(takes_part, remaining).otherwise(named(text)),
+            "n_lines_removed": F.when(takes_part, F.size(lines) - F.size(kept)).otherwise(0).cast("long"),
         }
 
-    result = with_derived(marked, F.when(F.isnotnull(removed), F.split(named(text), "\n")), rewrite).drop(removed)
-    return result.where(F.expr("n_lines_removed = 0") | named(text).rlike(WORD_PATTERN)) if drop_emptied else result
+    result = with_derived(marked, F.split(named(text), "\n"), rewrite).drop(kept)
+    if not drop_emptied:
+        return result
+    has_content = computed_once(F.expr("n_lines_removed = 0") | named(text).rlike(WORD_PATTERN))
+    return result.withColumn(kept, has_content).where(kept).drop(kept)

@@ -34,6 +34,14 @@ class JaccardBound:
         """Whether sets of these sizes with so many tokens in common are similar."""
         return overlap.cast("long") * (self._part + self._whole) >= (size.cast("long") + other_size) * self._part
 
+    def largest_partner(self, size: Column, rest: Column) -> Column:
+        """The size up to which a set can be similar to this one, if they first meet at a token with this ``rest``.
+
+        Testing it both ways is the positional filter, and since a rest never exceeds its size, the length filter too.
+        """
+        total = F.call_function("div", rest.cast("long") * (self._part + self._whole), F.lit(self._part))
+        return total - size
+
     def may_match(self, one: str, other: str) -> Column:
         """The length and positional filters, for two structs or tables with the ``size`` and ``rest`` of a token.
 
