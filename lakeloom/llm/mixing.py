@@ -3,7 +3,7 @@
 Every document of a source has the same expected number of copies. Its whole part is certain. The fractions are
 settled by the cube method (Deville and Tillé, "Efficient balanced sampling", 2004): they move at random, but only
 in directions that change neither the source's number of words nor its number of documents. Blocks of a source fly
-side by side, their undecided documents fly again together, and at most two per source are left to be rounded.
+side by side, their undecided documents fly again together, and at most eight per source are left to be rounded.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from lakeloom.settings import Ordering
 Weigh = Callable[[DataFrame], DataFrame]
 
 _SETTLED = 1e-9
+_LANDING_UNITS, _LAST_FLIGHTS = 8, 16
 
 
 @dataclass(frozen=True)
@@ -86,15 +87,15 @@ def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
         words_per_weight, full_sources = totals.words / totals.weight, totals.full
 
 
-def fly(sizes: Sequence[int], chances: Sequence[float], random: np.random.Generator) -> list[float]:
-    """Move all but two of the chances to 0 or 1, keeping each one's expectation, their sum and their sum by size.
+def fly(sizes: Sequence[int], chances: Sequence[float], random: np.random.Generator, left: int = 2) -> list[float]:
+    """Move all but ``left`` of the chances to 0 or 1, keeping each one's expectation, their sum and their sum by size.
 
     ``sizes`` fall. Each step takes the two largest undecided documents and the smallest, so that those left at the
     end are small.
     """
     chances = list(chances)
     undecided = deque(unit for unit, chance in enumerate(chances) if 0 < chance < 1)
-    while len(undecided) > 2:
+    while len(undecided) > left:
         units = undecided.popleft(), undecided.popleft(), undecided.pop()
         large, middle, small = (sizes[unit] for unit in units)
         # The cross product of the two constraints spans their null space, unless the sizes are all equal.
@@ -111,16 +112,25 @@ def fly(sizes: Sequence[int], chances: Sequence[float], random: np.random.Genera
     return chances
 
 
-def land(sizes: Sequence[int], chances: Sequence[float]) -> list[float]:
-    """Round the few undecided chances in the way that changes the sum by size least, and then their sum."""
-    undecided = [unit for unit, chance in enumerate(chances) if 0 < chance < 1]
+def land(sizes: Sequence[int], chances: Sequence[float]) -> np.ndarray:
+    """Round the few undecided chances so that their sum by size changes least, and their sum by less than two."""
+    rounded = np.array(chances)
+    undecided = np.flatnonzero((rounded > 0) & (rounded < 1))
+    outcomes = np.array(list(product((0.0, 1.0), repeat=len(undecided))))
+    moves = outcomes - rounded[undecided]
+    in_words, in_documents = np.abs(moves @ np.take(sizes, undecided)), np.abs(moves.sum(axis=1))
+    rounded[undecided] = outcomes[np.lexsort((in_documents, in_words, in_documents > 2 - _SETTLED))[0]]
+    return rounded
 
-    def imbalance(outcome: tuple[float, ...]) -> tuple[float, float]:
-        moves = [taken - chances[unit] for unit, taken in zip(undecided, outcome)]
-        return abs(sum(move * sizes[unit] for unit, move in zip(undecided, moves))), abs(sum(moves))
 
-    rounded = dict(zip(undecided, min(product((0.0, 1.0), repeat=len(undecided)), key=imbalance)))
-    return [rounded.get(unit, chance) for unit, chance in enumerate(chances)]
+def finish(sizes: Sequence[int], chances: Sequence[float], random: np.random.Generator) -> np.ndarray:
+    """The best balanced of several last flights and landings.
+
+    One flight can spend the small documents before a very large one is decided, and then nothing makes up for it.
+    """
+    flights = _LAST_FLIGHTS if len(sizes) > _LANDING_UNITS else 1
+    outcomes = (land(sizes, fly(sizes, chances, random, _LANDING_UNITS)) for _ in range(flights))
+    return min(outcomes, key=lambda outcome: abs((outcome - chances) @ sizes))
 
 
 def _settle(units: DataFrame, recipe: Recipe) -> DataFrame:
@@ -128,10 +138,9 @@ def _settle(units: DataFrame, recipe: Recipe) -> DataFrame:
 
     def fly_block(block: pa.Table) -> pa.Table:
         block = block.sort_by([("words", "descending"), ("draw", "ascending")])
-        sizes = block["words"].to_pylist()
-        chances = fly(sizes, block["chance"].to_pylist(), np.random.default_rng(abs(block["draw"][0].as_py())))
-        if block["blocks"][0].as_py() == 1:
-            chances = land(sizes, chances)
+        decide = finish if block["blocks"][0].as_py() == 1 else fly
+        random = np.random.default_rng(abs(block["draw"][0].as_py()))
+        chances = decide(block["words"].to_pylist(), block["chance"].to_pylist(), random)
         return block.set_column(block.schema.get_field_index("chance"), "chance", pa.array(chances, pa.float64()))
 
     draw, blocks = F.xxhash64("key", "at_most", F.lit(recipe.seed)), F.ceil(F.col("at_most") / recipe.block_rows)
