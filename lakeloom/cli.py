@@ -171,7 +171,8 @@ def _load(arguments: argparse.Namespace) -> int:
     lake = _lake(build_session("load"), arguments, "load")
     for entity in (entity for entity in _chosen(arguments, Entity) if entity.target):
         source = scan_parquet_merged(lake.spark, lake.enriched(entity))
-        loads = load_named(lake, entity, source, *arguments.loads) if arguments.loads else load_skipped(lake, entity, source)
+        take = load_named if arguments.loads else load_skipped
+        loads = take(lake, entity, source, *arguments.loads)
         print(f"{entity}: {sum(loads.values())} rows from {len(loads)} loads")
     return 0
 
@@ -179,7 +180,8 @@ def _load(arguments: argparse.Namespace) -> int:
 def _export(arguments: argparse.Namespace) -> int:
     outbound, lake = _chosen(arguments, OutboundJob), _lake(build_session("export"), arguments, "export")
     senders = {job.name: pkgutil.resolve_name(arguments.sender) for job in outbound if arguments.sender}
-    outlets = Outlets(_tables(lake.spark, arguments), arguments.destination and storage.absolute(arguments.destination), senders)
+    destination = arguments.destination and storage.absolute(arguments.destination)
+    outlets = Outlets(_tables(lake.spark, arguments), destination, senders)
     runs = export_all(lake, outbound, outlets, lake.run.load_id).orderBy("domain", "entity").collect()
     for run in runs:
         print(f"{run.domain}.{run.entity}: {run.job_status}, {run.unloaded_rows} rows {run.error or ''}".rstrip())
@@ -187,7 +189,8 @@ def _export(arguments: argparse.Namespace) -> int:
 
 
 def _publish(arguments: argparse.Namespace) -> int:
-    queries, database = read_settings(_read_file(arguments.settings), TableQuery), _databases(arguments).get(arguments.database)
+    queries = read_settings(_read_file(arguments.settings), TableQuery)
+    database = _databases(arguments).get(arguments.database)
     if bool(database) == bool(arguments.destination):
         raise SettingsError("Name either one of the databases or a destination")
     lake = _lake(build_session("publish"), arguments, "publish")
@@ -198,7 +201,14 @@ def _publish(arguments: argparse.Namespace) -> int:
     return 0
 
 
-_COMMANDS = {"jobs": _list_jobs, "run": _run_job, "ingest": _ingest, "load": _load, "export": _export, "publish": _publish}
+_COMMANDS = {
+    "jobs": _list_jobs,
+    "run": _run_job,
+    "ingest": _ingest,
+    "load": _load,
+    "export": _export,
+    "publish": _publish,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -76,7 +76,8 @@ def fill_comment_gaps(lake: Lake, comments: DataFrame) -> DataFrame:
     load_skipped(lake, entities.BARE_COMMENTS, comments)
     after = succeeded_loads(lake, target)
     added, offset = F.lit(len(after) - len(before)), F.lit(max(after, default=None))
-    return read_target(lake, target).withColumns({"loads_added": added.cast("long"), "offset_after": offset.cast("string")})
+    logged = {"loads_added": added.cast("long"), "offset_after": offset.cast("string")}
+    return read_target(lake, target).withColumns(logged)
 
 
 def replace_comments(lake: Lake, comments: DataFrame) -> DataFrame:

@@ -165,7 +165,7 @@ ALL_FEEDS = (CALLS, OPPORTUNITIES, MATERIALS, BROWSING, FOLLOWED_CUSTOMERS, MESS
 
 
 def pulled_feeds(url: str) -> list[Entity]:
-    """All feeds as they are pulled from ``url``: calls in slices of their history, opportunities around the run date."""
+    """All feeds as pulled from ``url``: calls in slices of their history, opportunities around the run date."""
     history = RequestWindow(*WINDOW_KEYS, history_start=CALL_HISTORY_START.isoformat(), step_days=6)
     special = {
         CALLS.name: {"page_size": 200, "window": history},

@@ -164,7 +164,8 @@ def late_file_reload(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     """
     lake, flow = lake or job_lake(spark, "reload_flows"), entities.FLOW
     drop = read_table(spark, data_dir, "inbound_files")
-    late = data_files(drop, flow).where(F.replace(F.to_date("modified_at").cast("string"), F.lit("-")) > F.col("file_date"))
+    arrival_date = F.replace(F.to_date("modified_at").cast("string"), F.lit("-"))
+    late = data_files(drop, flow).where(arrival_date > F.col("file_date"))
 
     def load(files: DataFrame) -> DataFrame:
         land_files(lake, [flow], files)

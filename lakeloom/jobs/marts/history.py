@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
 from collections.abc import Collection
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,9 @@ def customer_snapshots(spark: SparkSession, data_dir: str, days: Collection[date
         "external_user_id", "update_time", "major_follow_user AS rep_id", "corp_id", "lead_status"
     )
     active_on = F.when(F.col("template_name").isin(*_COUNTED), F.col("create_time").cast("date")).alias("active_on")
-    records = read_table(spark, data_dir, "biz_records").select("record_id", "update_time", "external_user_id", active_on)
+    records = read_table(spark, data_dir, "biz_records").select(
+        "record_id", "update_time", "external_user_id", active_on
+    )
     keys, day = ["snapshot_date", "external_user_id"], F.col("snapshot_date")
     activities = (
         known_on(records, "record_id", "update_time", days)
@@ -51,6 +54,6 @@ def mart_month_end_history(
 ) -> DataFrame:
     """Keep the customer mart as of each month's end of a year so far. The month just closed is published first."""
     lake = lake or job_lake(spark, "month_end")
-    *earlier, latest = (date(year + number // 12, number % 12 + 1, 1) - timedelta(days=1) for number in range(1, month + 1))
+    *earlier, latest = (date(year, number, monthrange(year, number)[1]) for number in range(1, month + 1))
     history = add_snapshots(lake, data_dir, [latest])
     return add_snapshots(lake, data_dir, earlier) if earlier else history

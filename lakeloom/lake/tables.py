@@ -188,15 +188,19 @@ class Table:
         else:
             self.register()
 
-    def _write_idle_slots(self, rows: DataFrame, state: TableState, partitions: Collection[str] | None) -> dict[str, str]:
+    def _write_idle_slots(
+        self, rows: DataFrame, state: TableState, partitions: Collection[str] | None
+    ) -> dict[str, str]:
         """Write each row to the idle folder of its partition, and return the slots that were filled."""
 
         def files() -> set[str]:
             names = [WHOLE] if partitions is None else partitions
-            return {it for name in names for slot in "ab" for it in storage.files_below(self._location(state, name, slot))}
+            folders = (self._location(state, name, slot) for name in names for slot in "ab")
+            return {path for folder in folders for path in storage.files_below(folder)}
 
         name = f"({state.partition_name})"
-        slot = f"IF({_is_among(name, (it for it, live in state.slots_of(partitions).items() if live == 'a'))}, 'b', 'a')"
+        live_in_a = (partition for partition, live in state.slots_of(partitions).items() if live == "a")
+        slot = f"IF({_is_among(name, live_in_a)}, 'b', 'a')"
         if partitions is not None:
             named = f"{_is_among(name, partitions)} OR " + _is_among(f"substring_index({name}, '/', 1)", partitions)
             slot = f"IF({named}, {slot}, raise_error('Rows for a partition that was not to be replaced: ' || {name}))"

@@ -20,7 +20,8 @@ _BATCHES_PER_BLOCK = 100
 
 def _distinct_links(links: DataFrame) -> DataFrame:
     one, two = (F.col(name) for name in links.columns)
-    return links.where(one != two).select(F.least(one, two).alias("node"), F.greatest(one, two).alias("other")).distinct()
+    ends = F.least(one, two).alias("node"), F.greatest(one, two).alias("other")
+    return links.where(one != two).select(*ends).distinct()
 
 
 def _least_reachable(starts: np.ndarray, ends: np.ndarray, count: int) -> np.ndarray:
@@ -49,7 +50,7 @@ def _moves(edges: DataFrame, step: int) -> DataFrame:
             yield from pa.table({"node": nodes["id"], "id": firsts["id"], "rank": firsts["rank"]}).to_batches()
 
     id_type = dict(edges.dtypes)["node"]
-    ranked = edges.select("node", "other", *(F.xxhash64(end, F.lit(step)).alias(f"{end}_rank") for end in edges.columns))
+    ranked = edges.withColumns({f"{end}_rank": F.xxhash64(end, F.lit(step)) for end in ("node", "other")})
     reached = ranked.mapInArrow(contract, f"node {id_type}, id {id_type}, rank long")
     return reached.groupBy("node").agg(F.min_by("id", "rank").alias("component"))
 

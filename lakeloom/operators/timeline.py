@@ -121,4 +121,5 @@ def known_on(versions: DataFrame, key: str, time: str, days: Collection[date]) -
     seen = versions.withColumn("_from", first_seen).where(F.col("_from") < F.size(calendar))
     until = F.coalesce(F.lead("_from").over(Window.partitionBy(key).orderBy("_from")), F.size(calendar))
     spans = latest_per_key(seen, [key, "_from"], [F.desc(time)]).withColumn("_days", until - F.col("_from"))
-    return spans.withColumn("snapshot_date", F.explode(F.slice(calendar, F.col("_from") + 1, "_days"))).drop("_from", "_days")
+    dated = spans.withColumn("snapshot_date", F.explode(F.slice(calendar, F.col("_from") + 1, "_days")))
+    return dated.drop("_from", "_days")

@@ -22,7 +22,7 @@ from lakeloom.sinks.exports import read_export
 
 @dataclass(frozen=True)
 class Outlets:
-    """The ``tables`` that queries may name, the folder in which each job delivers files, and the bulk senders by job."""
+    """The ``tables`` that queries may name, the folder in which jobs deliver files, and the bulk senders by job."""
 
     tables: Mapping[str, DataFrame] = field(default_factory=dict)
     destination: str | None = None

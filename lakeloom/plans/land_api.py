@@ -16,6 +16,7 @@ from lakeloom.functions.urls import without_query
 from lakeloom.lake import storage
 from lakeloom.lake.layout import Lake
 from lakeloom.operators.flatten import EntityRule, flatten_entity
+from lakeloom.operators.joins import without_match
 from lakeloom.operators.loads import count_load
 from lakeloom.operators.periods import HistoryRange, backfill_slices
 from lakeloom.plans.run_log import logged_stage
@@ -120,7 +121,9 @@ def log_listings(lake: Lake, listings: DataFrame, stored: DataFrame) -> DataFram
     run = {"run_id": F.lit(lake.run.run_id), "logged_at": time_literal(utc_now())}
     per_file = stored.groupBy("listing_id", "entity", "load_id", "file_path").agg(F.count("*").alias("row_count"))
     files = lake.ledger("listing_files").append_frame(per_file.withColumns(run))
-    totals = files.groupBy("listing_id").agg(F.sum("row_count").alias("records_landed"), F.count("*").alias("file_count"))
+    totals = files.groupBy("listing_id").agg(
+        F.sum("row_count").alias("records_landed"), F.count("*").alias("file_count")
+    )
     log = listings.join(totals, "listing_id", "left").fillna(0, ["records_landed", "file_count"])
     return lake.ledger("listings").append_frame(log.withColumns(run))
 
@@ -132,7 +135,8 @@ def land_listings(lake: Lake, entities: Sequence[Entity], responses: DataFrame)
     """
     listings, surplus = settle_listings(page_facts(responses, entities))
     loads = responses.select(entity_name(entities), "load_id").distinct().collect()
-    others = stored_records(lake, _domain(entities), loads).join(responses.select("listing_id"), "listing_id", "left_anti")
+    earlier = stored_records(lake, _domain(entities), loads)
+    others = without_match(earlier, responses, ["listing_id"])
     return log_listings(lake, listings, land_taken(lake, entities, responses, surplus, loads, others))
 
 

@@ -88,7 +88,7 @@ def _ledger_entries(lake: Lake, entity: Entity, loads: Mapping[str, int]) -> Ite
         common["load_status"] = "success"
     finally:
         common["load_end_time"] = utc_now()
-        lake.ledger("loads").append({**common, "load_id": load_id, "row_count": rows} for load_id, rows in loads.items())
+        lake.ledger("loads").append({**common, "load_id": load, "row_count": rows} for load, rows in loads.items())
 
 
 def load_target(

@@ -35,7 +35,9 @@ def request_windows(window: RequestWindow | None, run: RunContext) -> list[dict[
     """The request parameters of each slice of a window; without a window, one request without any."""
     if window is None:
         return [{}]
-    start = datetime.fromisoformat(window.history_start) if window.history_start else midnight(run.utc_date, window.first_day)
+    start = midnight(run.utc_date, window.first_day)
+    if window.history_start:
+        start = datetime.fromisoformat(window.history_start)
     step = None if window.step_days is None else timedelta(days=window.step_days)
     slices = HistoryRange(start, midnight(run.utc_date, window.end_day), step).slices()
     return [{window.start_key: f"{low:{TIME_FORMAT}}", window.end_key: f"{high:{TIME_FORMAT}}"} for low, high in slices]
@@ -71,7 +73,8 @@ def pull_entities(lake: Lake, entities: Sequence[Entity], client: ApiClient, loa
 
     landed = dict(log.groupBy("entity").sum("records_landed").collect())
     for entity in entities:
-        with suppress(IncompleteListingError), logged_stage(lake, entity.domain, entity.name, "landing", [load_id]) as counts:
+        stage = logged_stage(lake, entity.domain, entity.name, "landing", [load_id])
+        with suppress(IncompleteListingError), stage as counts:
             if entity.name in failed:
                 raise IncompleteListingError("A page stayed unanswered")
             counts[load_id] = landed[entity.name]

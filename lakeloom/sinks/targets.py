@@ -87,7 +87,9 @@ def _declarations(known: dict[str, str], rows: DataFrame, target: Target) -> dic
 
     widths = profile_widths(rows).collect()
     return known | {
-        name: needed.replace("varchar(max)", "string") for name, _, longest, needed in widths if not holds(name, longest)
+        name: needed.replace("varchar(max)", "string")
+        for name, _, longest, needed in widths
+        if not holds(name, longest)
     }
 
 

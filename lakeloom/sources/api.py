@@ -134,7 +134,10 @@ def settle_listings(facts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Settl
     )
     listings = (
         facts.groupBy("listing_id")
-        .agg(*(F.min(name).alias(name) for name in ("entity", "load_id", "endpoint")), F.max("page_num").alias("last_asked"))
+        .agg(
+            *(F.min(name).alias(name) for name in ("entity", "load_id", "endpoint")),
+            F.max("page_num").alias("last_asked"),
+        )
         .join(ends, "listing_id", "left")
         .selectExpr(
             "listing_id",

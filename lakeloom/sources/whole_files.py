@@ -28,7 +28,15 @@ PROBLEM = "_problem"
 
 _BATCH_ROWS, _BATCH_LENGTH = 10_000, 4 << 20
 # Only what a file's content can cause. Any other error, such as a store that does not answer, fails the task.
-_DAMAGE = (DamagedFileError, zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, ElementTree.ParseError, UnicodeError)
+_DAMAGE = (
+    DamagedFileError,
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    EOFError,
+    ElementTree.ParseError,
+    UnicodeError,
+)
 
 
 @contextmanager
@@ -98,7 +106,8 @@ def parse_each_file(
     no_values = [[None] * len(columns)]
 
     def rows_of(source: bytes | str) -> Iterator[Sequence]:
-        with io.BytesIO(source) if isinstance(source, bytes) else io.BufferedReader(storage.open_file(source), 1 << 20) as file:
+        stream = io.BytesIO(source) if isinstance(source, bytes) else storage.open_file(source)
+        with io.BufferedReader(stream, 1 << 18) as file:
             yield from parse(file)
 
     def checked(source: bytes | str) -> tuple[Iterable[Sequence], str | None]:

@@ -67,10 +67,12 @@ def test_a_backfill_with_another_step_replaces_the_earlier_slices(spark, sample_
 
 def test_a_pull_that_comes_late_is_loaded_without_overriding_newer_ones(spark, lake):
     def pull(number, load_id, **talk_times):
-        calls = [{"id": key[1:], "beginAt": "2024-01-01 10:00:00", "talkTime": time} for key, time in talk_times.items()]
+        begin = "2024-01-01 10:00:00"
+        calls = [{"id": key[1:], "beginAt": begin, "talkTime": time} for key, time in talk_times.items()]
         return page(number, calls, load_id=load_id, endpoint="/call/search")
 
-    first, second, roster = pull(1, ONE, c1=10, c2=20), pull(2, TWO, c2=21), small_frame(spark, [], SCHEMAS["rep_roster"])
+    first, second = pull(1, ONE, c1=10, c2=20), pull(2, TWO, c2=21)
+    roster = small_frame(spark, [], SCHEMAS["rep_roster"])
     load_calls(lake, responses(spark, second), roster)
     load_calls(lake, responses(spark, first, second), roster)
     assert bag(read_target(lake, CALLS.target).select("call_id", "talk_seconds")) == bag([(1, 10), (2, 21)])
@@ -105,7 +107,8 @@ def test_a_pull_sends_each_slice_and_a_failed_one_keeps_what_was_landed(spark, l
         return Entity("shop", name, "api", api=api)
 
     client, history = ApiClient(echo, 2, retry_seconds=0), RequestWindow("from", "to", 0, 1, "2024-09-25", step_days=4)
-    assert ingest(lake, [configured("things", "a:/", history)], Connections(api_client=client), "shop", "things", ONE) == 2
+    things = configured("things", "a:/", history)
+    assert ingest(lake, [things], Connections(api_client=client), "shop", "things", ONE) == 2
     slices = ["2024-09-25 00:00:00 2024-09-29 00:00:00", "2024-09-29 00:00:00 2024-10-02 00:00:00"]
     recent = configured("recent", "a:", RequestWindow("from", "to"))
     with pytest.raises(IncompleteListingError, match="of things stayed"):

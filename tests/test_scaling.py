@@ -104,7 +104,8 @@ def test_the_reconciliation_reads_only_the_months_in_question(spark, sample_dir)
 
 
 def test_landing_shuffles_file_contents_at_most_once(spark, odd_dir, lake):
-    with session_settings(spark, LIKE_LARGE_DATA), mock.patch("lakeloom.sinks.files.materialize", wraps=materialize) as run:
+    watching = mock.patch("lakeloom.sinks.files.materialize", wraps=materialize)
+    with session_settings(spark, LIKE_LARGE_DATA), watching as run:
         land_files(lake, [FLOW], read_table(spark, odd_dir, "inbound_files"))
         plan = run.call_args.args[0]._jdf.queryExecution().executedPlan().initialPlan()
 

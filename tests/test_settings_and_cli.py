@@ -90,14 +90,16 @@ def test_listing_and_running_jobs(spark, sample_dir, tmp_path, capsys):
 def test_a_job_takes_its_period_from_the_command_line(spark, sample_dir, tmp_path):
     command = ["run", "reconcile_sales", "--data-dir", sample_dir, "--output", f"{tmp_path}/out"]
     assert main([*command, "--set", "year=2023", "--set", "month=5", "--set", "tolerance=0.5"]) == 0
-    assert set(bag(spark.read.parquet(f"{tmp_path}/out").selectExpr("year_month", "qty_diff > 0.5"))) == {(202305, True)}
+    report = spark.read.parquet(f"{tmp_path}/out")
+    assert set(bag(report.selectExpr("year_month", "qty_diff > 0.5"))) == {(202305, True)}
     assert main([*command, "--set", "week=1"]) == 2
 
 
 def test_exports_run_from_stored_settings(spark, tmp_path, capsys):
     query = "SELECT * FROM {numbers} WHERE id > 0"
     jobs = [{"name": "ids", "query": query}, {"name": "off", "active": False}, {"name": "fax", "target": "fax"}]
-    write_files(tmp_path, {"jobs.json": json.dumps(jobs), "queries.json": json.dumps([{"table": "ids", "query": query}])})
+    queries = [{"table": "ids", "query": query}]
+    write_files(tmp_path, {"jobs.json": json.dumps(jobs), "queries.json": json.dumps(queries)})
     spark.range(0, 3, 1, 1).write.parquet(f"{tmp_path}/numbers")
     common = [f"--lake={tmp_path}/lake", f"--table=numbers={tmp_path}/numbers", f"--destination={tmp_path}/out"]
     assert main(["export", f"--settings={tmp_path}/jobs.json", "--load-id=20240101000000", *common]) == 1

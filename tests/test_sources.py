@@ -49,7 +49,7 @@ def test_whatever_python_writes_as_csv_is_read_back(spark, form, dialect):
     assert bag(found) == bag((c or None, a or None, b or None) for a, b, c in rows)
 
     pieces = list(record_pieces(io.BytesIO(text.getvalue().encode(form.encoding)), form, characters=7))
-    files = frame(spark, "file_path string, load_id string, file_bytes binary", [("f", LOAD, piece) for piece in pieces])
+    files = frame(spark, "file_path string, load_id string, file_bytes binary", [("f", LOAD, it) for it in pieces])
     in_pieces = scan_files(files, replace(form, encoding="utf-8"), found.columns).drop("file_path", "load_id")
     assert len(pieces) > 400 and bag(readable(in_pieces, form)) == bag(found)
 
@@ -87,8 +87,9 @@ def test_xml_is_decoded_as_it_declares_or_else_as_configured(spark):
 
 
 def test_a_json_file_is_exactly_one_array_whose_objects_count(spark):
-    assert bag(scan(spark, b'[{"id": "1"}, 5, {"id": 2}]', FileFormat("json"), ["id"])) == bag([("1", None), ("2", None)])
-    assert bag(scan(spark, b'[{"id":"1"}],"x":1', FileFormat("json"), ["id"])) == bag([(None, "Not one complete JSON array")])
+    form = FileFormat("json")
+    assert bag(scan(spark, b'[{"id": "1"}, 5, {"id": 2}]', form, ["id"])) == bag([("1", None), ("2", None)])
+    assert bag(scan(spark, b'[{"id":"1"}],"x":1', form, ["id"])) == bag([(None, "Not one complete JSON array")])
 
 
 def test_large_stored_files_are_read_in_pieces_and_count_only_if_whole(spark, tmp_path):
@@ -100,7 +101,8 @@ def test_large_stored_files_are_read_in_pieces_and_count_only_if_whole(spark, tm
     folders = {"plain": {"a b+c%": text}, "zipped": {"whole": whole, "damaged": whole.replace(b"z.csv", b"y.csv", 1)}}
     for name, files in folders.items():
         folder = write_files(tmp_path / name / LOAD, files)
-        found = scan_folders(spark, [folder], replace(form, member_pattern=".*" if name == "zipped" else None), ["id", "note"])
+        packed = replace(form, member_pattern=".*" if name == "zipped" else None)
+        found = scan_folders(spark, [folder], packed, ["id", "note"])
         totals = found.selectExpr("count(id)", "count(DISTINCT id)", "min(length(note))", "count(_problem)").first()
         assert totals == (4000, 4000, 1000, len(files) - 1)
 

@@ -29,7 +29,8 @@ def record(record_id, template, created, updated=None, rep="R1", contact="ann",
 
 
 def contact(key, updated, rep, corp):
-    return {"external_user_id": key, "update_time": updated, "major_follow_user": rep, "corp_id": corp, "real_name": key}
+    owners = {"major_follow_user": rep, "corp_id": corp}
+    return {"external_user_id": key, "update_time": updated, "real_name": key, **owners}
 
 
 def survey(record_id, corp, devices, brand):
@@ -93,7 +94,7 @@ TABLES = {
             browse_list=[
                 {"id": 1, "desc": "shown", **readings({"count": 1, "duration": 9}, {"count": 2})},
                 {"id": 2, "desc": "also", **readings()},
-                {"id": 3, "desc": "hidden", "content": "nan", "externalUserid": "ann", "newsTime": "2024-02-19 00:00:00"},
+                {"id": 3, "desc": "hidden", "content": "nan", "externalUserid": "ann", "newsTime": str(day(2, 19))},
             ],
             opportunity_list=[
                 opportunity(1, "999", 5),
