@@ -51,10 +51,12 @@ def _unshared_counts(texts: DataFrame, width: int, bound: JaccardBound) -> DataF
         shingles = shingle_hashes(data, width)
         return shingles[shingles < end]
 
-    postings = texts.select("id", F.explode_outer(map_texts(F.col("text"), "array<long>", lambda: leading)).alias("token"))
+    shingles = map_texts(F.col("text"), "array<long>", lambda: leading)
+    postings = texts.select("id", F.explode_outer(shingles).alias("token"))
     owners = postings.where("token IS NOT NULL").groupBy("token").agg(F.min("id").alias("id"), F.count("*").alias("n"))
     tallies = owners.where("n = 1").select("id", F.lit(False).alias("is_row")).union(texts.select("id", F.lit(True)))
-    counts = tallies.groupBy("id").agg(F.count_if("is_row").alias("rows"), F.count_if(~F.col("is_row")).alias("unshared"))
+    is_row = F.col("is_row")
+    counts = tallies.groupBy("id").agg(F.count_if(is_row).alias("rows"), F.count_if(~is_row).alias("unshared"))
     return counts.where("rows = 1").drop("rows")
 
 
@@ -165,7 +167,8 @@ def _groups(index: _Index) -> DataFrame:
         # The first hub is the set with the least of its own before the token; later ones are drawn by a hash.
         rank = F.xxhash64("node", F.lit(step)) if step else -F.col("rest") / F.col("size")
         hub = F.min(F.struct(rank.alias("rank"), "node", "size", "rest", "group")).alias("hub")
-        met = join_lookup(postings, postings.where("outsider").groupBy("token").agg(hub), ["token"], "inner").alias("own")
+        hubs = postings.where("outsider").groupBy("token").agg(hub)
+        met = join_lookup(postings, hubs, ["token"], "inner").alias("own")
         apart = met.where(F.expr("own.group != hub.group") & index.bound.may_match("own", "hub"))
         groups = _merged(groups, index.verified(apart.select("own.node", "hub.node")))
         postings = _still_open(met.where("own.node != hub.node"), groups, index.bound)
@@ -186,7 +189,12 @@ def _texts(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 
 def jaccard_components(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, threshold: float = 0.75, orders: int = 3
+    docs: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    width: int = 5,
+    threshold: float = 0.75,
+    orders: int = 3,
 ) -> DataFrame:
     """For each row its id, ``n_shingles`` and ``component_id``, the least id that it reaches by links.
 
@@ -209,7 +217,12 @@ def jaccard_components(
 
 
 def jaccard_pairs(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, threshold: float = 0.75, orders: int = 3
+    docs: DataFrame,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    width: int = 5,
+    threshold: float = 0.75,
+    orders: int = 3,
 ) -> tuple[DataFrame, DataFrame]:
     """Every link between different shingle sets, and which documents have the same set.
 

@@ -34,6 +34,9 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _FIELDS_TYPE = "application/warc-fields"
 _HTTP_TYPE = "application/http"
 
+_RADIX_32_DIGITS = string.digits + string.ascii_uppercase[:22]
+_BASE32_ALPHABET = string.ascii_uppercase + "234567"
+
 _BATCH_BYTES, _BATCH_RECORDS = 4 << 20, 4096
 _ARCHIVE_BYTES_PER_TASK = 128 << 20
 
@@ -42,7 +45,7 @@ def payload_digest(payload: Column) -> Column:
     """SHA-1 in upper-case base32, as archives write it after ``sha1:``."""
     digest = F.sha1(payload)
     groups = (F.lpad(F.conv(F.substring(digest, start, 10), 16, 32), 8, "0") for start in range(1, 41, 10))
-    return F.translate(F.concat(*groups), string.digits + string.ascii_uppercase[:22], string.ascii_uppercase + "234567")
+    return F.translate(F.concat(*groups), _RADIX_32_DIGITS, _BASE32_ALPHABET)
 
 
 def _record_id(capture: str, kind: str) -> str:
@@ -60,7 +63,8 @@ def _capture_records(page: dict[str, Any], date: str) -> Iterator[tuple[list[tup
         return list(zip(names, (kind, record_id, date, uri, content_type)))
 
     payload = page["payload"]
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+    http_fields = [("Content-Type", "text/html; charset=utf-8"), ("Content-Length", len(payload))]
+    http = b"HTTP/1.1 200 OK\r\n" + format_fields(http_fields) + b"\r\n"
     fields = head("revisit" if page["original"] else "response", main_id, f"{_HTTP_TYPE}; msgtype=response")
     fields.append(("WARC-Payload-Digest", f"sha1:{page['digest']}"))
     if page["original"]:
@@ -116,10 +120,12 @@ def write_warc(
     )
     # Payloads count as equal by SHA-256, since different pages can be made to share a SHA-1.
     rows = rows.withColumn("content", F.sha2("payload", 256))
-    rows = rows.withColumn("capture", F.sha2(F.to_json(F.struct("id", "url", "content", F.lit(date))), 256).substr(1, 32))
+    identity = F.to_json(F.struct("id", "url", "content", F.lit(date)))
+    rows = rows.withColumn("capture", F.sha2(identity, 256).substr(1, 32))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        every = (page for batch in batches for at in range(0, len(batch), 256) for page in batch.slice(at, 256).to_pylist())
+        parts = (batch.slice(at, 256) for batch in batches for at in range(0, len(batch), 256))
+        every = (page for part in parts for page in part.to_pylist())
         distinct = (next(copies) for _, copies in groupby(every, itemgetter("capture")))
         for first in distinct:
             name = f"pages-{first['capture']}.warc.gz"
@@ -135,7 +141,7 @@ def write_warc(
             yield pa.record_batch({"path": [f"{folder}/{name}"], "length": [length]})
 
     ordered = _with_originals(rows, least_revisit_bytes).sortWithinPartitions("capture")
-    ordered = ordered.select("id", "url", "payload", "capture", "original", payload_digest(F.col("payload")).alias("digest"))
+    ordered = ordered.withColumn("digest", payload_digest(F.col("payload"))).drop("content")
     return store(ordered.mapInArrow(write, "path string, length long"))
 
 
@@ -234,7 +240,8 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         chosen = F.filter(F.coalesce("companions", F.array()), lambda record: record["record_type"] == kind)
         return F.array_sort(chosen, lambda one, other: F.when(one["record_id"] < other["record_id"], -1).otherwise(1))
 
-    companions = members.join(nested, "record_id").groupBy("capture_id").agg(F.collect_list("record").alias("companions"))
+    by_capture = members.join(nested, "record_id").groupBy("capture_id")
+    companions = by_capture.agg(F.collect_list("record").alias("companions"))
     responses = nested.where("record_type IN ('response', 'revisit')").select("record_id", "record")
     return (
         responses.toDF("capture_id", "response")

@@ -64,7 +64,7 @@ def test_every_link_between_different_sets_is_found(spark):
     sets = [shingles(text, 5) for text in texts]
     first = [sets.index(each) if each else at for at, each in enumerate(sets)]
     pairs, members = jaccard_pairs(documents(spark, texts))
-    assert bag(pairs) == bag(link for link in links(sets, 0.75) if first[link[0]] == link[0] != first[link[1]] == link[1])
+    assert bag(pairs) == bag(link for link in links(sets, 0.75) if set(link[:2]) <= set(first))
     assert bag(members) == bag(enumerate(first))
 
 
@@ -85,7 +85,8 @@ def test_crowds_of_near_copies_cost_a_few_comparisons_each(spark):
 
 def test_odd_ids_and_columns(spark):
     one, two = prose(1, 60), prose(2, 60)
-    rows = [(5, one), (5, one), (5, prose(3, 900)), (6, f"{one} more"), (None, one), (7, one), (7, two), (8, two), (9, None)]
+    rows = [(5, one), (5, one), (5, prose(3, 900)), (6, f"{one} more"), (None, one)]
+    rows += [(7, one), (7, two), (8, two), (9, None)]
     docs = with_clashing_columns(frame(spark, "doc_id long, text string", rows), "component_id", "later")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

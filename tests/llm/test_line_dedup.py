@@ -29,7 +29,8 @@ def edited_lines(seed):
     """Documents of short and long lines over a small vocabulary, most of which are edits of another line."""
     make = random.Random(seed)
     vocabulary = prose(seed, 400).split()
-    lines = [make.choices(vocabulary[: make.choice([9, 400])], k=make.choice([1, 4, 9, 30, 75, 200])) for _ in range(80)]
+    sizes = make.choices([1, 4, 9, 30, 75, 200], k=80)
+    lines = [make.choices(vocabulary[: make.choice([9, 400])], k=size) for size in sizes]
     for _ in range(500):
         words = make.choice(lines)
         change = 1 + len(words) // 8
@@ -78,7 +79,8 @@ def test_a_crowd_of_similar_lines_costs_a_few_comparisons_each(spark):
 
 
 def test_odd_ids_and_columns(spark):
-    rows = [(1, "a\nb"), (1, "a\nb"), (1, "c\na"), (None, "a\na"), (2, "b\n \nc"), (3, " "), (4, None), (5, "d\n" * 50_000)]
+    rows = [(1, "a\nb"), (1, "a\nb"), (1, "c\na"), (None, "a\na")]
+    rows += [(2, "b\n \nc"), (3, " "), (4, None), (5, "d\n" * 50_000)]
     docs = with_clashing_columns(frame(spark, "doc_id long, text string", rows), "numbers", "n_lines_removed")
     found = remove_similar_lines(docs, drop_emptied=True)
     assert found.columns == docs.columns

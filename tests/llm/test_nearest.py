@@ -16,7 +16,8 @@ def nearest(vectors, query_ids, k=10):
     for query_id in query_ids:
         query = vectors[query_id]
         others = {key: other for key, other in vectors.items() if key != query_id and len(other) == len(query)}
-        measured = sorted((math.sqrt(np.cumsum(np.subtract(query, other) ** 2)[-1]), key) for key, other in others.items())
+        squares = {key: np.cumsum(np.subtract(query, other) ** 2)[-1] for key, other in others.items()}
+        measured = sorted((math.sqrt(square), key) for key, square in squares.items())
         yield from ((query_id, rank, key, distance) for rank, (distance, key) in enumerate(measured[:k], 1))
 
 

@@ -31,8 +31,9 @@ def test_every_stage_takes_effect(spark, tmp_path):
     rows = [(n, text, None, "a" if n < 6 else None, 0) for n, text in enumerate(texts)]
     frame(spark, SCHEMAS["documents"], rows).write.parquet(f"{tmp_path}/documents.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
+    # The small source is taken twice, which leaves the long document a target of just under one and a half copies.
     assert bag(result.select("doc_id", "decoded_sha256")) == bag(
-        [(0, digest(texts[0])), (1, digest(other)), (6, digest(long))] * 2
+        [(0, digest(texts[0])), (1, digest(other))] * 2 + [(6, digest(long))]
     )
 
 

@@ -52,7 +52,8 @@ def test_random_rules_agree_with_trying_each_rule(spark, broadcast_rules):
     make = random.Random(1)
 
     def address():
-        return ".".join(make.choices("ab", k=make.randint(1, 4))), "/" + "".join(make.choices("x/", k=make.randrange(5)))
+        host = ".".join(make.choices("ab", k=make.randint(1, 4)))
+        return host, "/" + "".join(make.choices("x/", k=make.randrange(5)))
 
     rules = [(make.choice(["allow", "block"]), *address()) for _ in range(40)] + [("allow", "a.a", "")]
     addresses = [address() for _ in range(300)] + [("b.a.a", "")]
@@ -77,7 +78,8 @@ def test_a_shared_hash_prefix_is_not_enough(spark):
         if seen.setdefault(prefix, number) != number:
             break
     listed, lookalike = f"h{seen[prefix]}", f"h{number}"
-    judged = judge_urls(urls(spark, [f"x://{listed}/", f"x://{lookalike}/"]), url_rules(spark, [("block", listed, "/")]))
+    rules = url_rules(spark, [("block", listed, "/")])
+    judged = judge_urls(urls(spark, [f"x://{listed}/", f"x://{lookalike}/"]), rules)
     assert bag(judged.select("host", "verdict")) == bag([(listed, "block"), (lookalike, "allow")])
 
 

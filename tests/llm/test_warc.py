@@ -37,7 +37,8 @@ def test_pages_come_back_with_copies_as_revisits(spark, sample_dir, tmp_path):
         payload = (page["html"] or "").encode()
         first = firsts.setdefault(payload, page["page_id"])
         kind = ("response", None) if first == page["page_id"] else ("revisit", first)
-        expected.append((page["page_id"], len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind))
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        expected.append((page["page_id"], len(payload), digest, *kind))
     assert bag(archived_pages(spark, str(tmp_path))) == bag(expected)
 
 
@@ -51,7 +52,8 @@ def test_files_are_bounded_repeatable_and_hold_whole_transactions(spark, tmp_pat
         written.append(files_under(tmp_path))
     assert written[0] == written[1] and max(map(len, written[0].values())) < 8000
     assert bag(files) == bag((f"{tmp_path}/{name}", len(content)) for name, content in written[0].items())
-    assert all(gzip.decompress(content).startswith(b"WARC/1.1\r\nWARC-Type: warcinfo\r\n") for content in written[0].values())
+    for content in written[0].values():
+        assert gzip.decompress(content).startswith(b"WARC/1.1\r\nWARC-Type: warcinfo\r\n")
 
     captures = assemble_captures(read_warc(list_warc(spark, str(tmp_path)))).collect()
     by_url = {capture.response.target_uri: capture for capture in captures}
@@ -82,7 +84,7 @@ def test_transactions_are_assembled_across_files_whichever_record_names_the_othe
     files = {"1 %.warc": b"".join(plain), "in/2.warc.gz": gzip.compress(b"".join(zipped)), "3.warc": b"", "x.txt": "no"}
     records = with_clashing_columns(read_warc(list_warc(spark, write_files(tmp_path, files))), "record", "capture_id")
     found = {
-        row.capture_id: (row.response.payload, *([it.record_id for it in part] for part in (row.requests, row.metadata)))
+        row.capture_id: (row.response.payload, *([it.record_id for it in part] for part in row[2:]))
         for row in assemble_captures(records).collect()
     }
     assert found == {
