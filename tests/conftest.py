@@ -18,6 +18,7 @@ from tests.support import write_tables
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         # A zone with daylight saving, so that any dependence on the session's zone shows.
@@ -28,7 +29,9 @@ def spark(tmp_path_factory):
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
         "spark.sql.ui.explainMode": "simple",
     }
-    os.environ.setdefault("JAVA_TOOL_OPTIONS", f"-Dderby.system.home={home} -XX:TieredStopAtLevel=1")
+    # The quick compiler alone would get a code cache of 48 MB, which thousands of generated classes outgrow.
+    quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", f"-Dderby.system.home={home} {quick_start}")
     session = build_session("tests", "local[8,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
