@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from lakeloom.llm.frames import named, store
 from lakeloom.operators.joins import join_lookup
 
-_INDEX_SCHEMA = """
-    dimensions int, shard long, ids array<long>, points array<double>, layout array<long>, vantages array<long>,
-    radii array<double>"""
+# A tree's arrays are stored alongside its vectors: entry n is in the row with the n-th id.
+_TREE_COLUMNS = "layout long, vantage long, inner_radius double, outer_radius double"
 # Bounds are loosened by this share, so that rounding never decides what is skipped.
 _ROUNDING = 1e-9
 
@@ -36,8 +35,7 @@ class VantageTree:
 
     @classmethod
     def build(cls, ids: np.ndarray, points: np.ndarray, leaf_rows: int) -> VantageTree:
-        by_id = np.argsort(ids)
-        ids, points, layout = ids[by_id], points[by_id], np.arange(len(ids))
+        layout = np.arange(len(ids))
         inner_nodes = (1 << ((len(ids) - 1) // leaf_rows).bit_length()) - 1
         vantages, radii = np.zeros(inner_nodes, np.int64), np.zeros((inner_nodes, 2))
         stretches = [layout]
@@ -138,18 +136,31 @@ def _for_each(rows: DataFrame, others: DataFrame, part: str) -> DataFrame:
     return join_lookup(rows, last, ["dimensions"], "inner").withColumn(part, F.explode(F.sequence(F.lit(0), part)))
 
 
-def _flat(column: pa.ChunkedArray) -> np.ndarray:
-    return column.combine_chunks().flatten().to_numpy()
+def _matrix(rows: pa.Table) -> np.ndarray:
+    return rows["vector"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return _flat(rows["vector"]).astype(np.float64).reshape(len(rows), -1)
+def _with_tree(shard: pa.Table, leaf_rows: int) -> pa.Table:
+    shard = shard.sort_by("id")
+    tree = VantageTree.build(shard["id"].to_numpy(), _matrix(shard), leaf_rows)
+    names = (column.split()[0] for column in _TREE_COLUMNS.split(","))
+    for name, values in zip(names, map(pa.array, (tree.layout, tree.vantages, *tree.radii.T))):
+        shard = shard.append_column(name, pa.concat_arrays([values, pa.nulls(len(shard) - len(values), values.type)]))
+    return shard
+
+
+def _stored_tree(shard: pa.Table) -> VantageTree:
+    shard = shard.sort_by("id")
+    nodes = shard.select(["vantage", "inner_radius", "outer_radius"]).drop_null()
+    vantages, *radii = (column.to_numpy() for column in nodes.columns)
+    ids, layout = shard["id"].to_numpy(), shard["layout"].to_numpy()
+    return VantageTree(ids, _matrix(shard), layout, vantages, np.column_stack(radii))
 
 
 def build_index(
     vectors: DataFrame, vec_id: str = "vec_id", vector: str = "embedding", shard_rows: int = 8192, leaf_rows: int = 64
 ) -> DataFrame:
-    """Index every vector, now. The result has one row, a whole tree, per shard; it can be saved as a table.
+    """Index every vector, now. The result has a row per vector and can be saved as a table.
 
     Shards are dealt by id, so a crowd of equal vectors makes none larger. Vectors that are null, empty or zero, that
     hold a null or non-finite value, or whose id is null take no part. Of vectors that share an id the greatest
@@ -158,13 +169,12 @@ def build_index(
     if shard_rows < 1 or leaf_rows < 2:
         raise ValueError("A shard has at least one row, and a leaf room for two")
 
-    def build(rows: pa.Table) -> pa.Table:
-        tree = VantageTree.build(rows["id"].to_numpy(), _matrix(rows), leaf_rows)
-        arrays = {name: pa.array([values.ravel()]) for name, values in vars(tree).items()}
-        return pa.table({"dimensions": rows["dimensions"][:1], "shard": rows["shard"][:1], **arrays})
+    def build(shard: pa.Table) -> pa.Table:
+        return _with_tree(shard, leaf_rows)
 
     shards = _dealt(_usable(vectors, vec_id, vector), "shard", shard_rows)
-    return store(shards.groupBy("dimensions", "shard").applyInArrow(build, _INDEX_SCHEMA))
+    schema = f"{shards.schema.toDDL()}, {_TREE_COLUMNS}"
+    return store(shards.groupBy("dimensions", "shard").applyInArrow(build, schema))
 
 
 def search_index(
@@ -191,9 +201,7 @@ def search_index(
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         if not len(shard) or not len(block):
             return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()
-        ids, points, layout, vantages, radii = (_flat(shard[name]) for name in VantageTree.__annotations__)
-        tree = VantageTree(ids, points.reshape(len(ids), -1), layout, vantages, radii.reshape(-1, 2))
-        return TreeSearch(tree, block["id"].to_numpy(), _matrix(block), k, relaxation).run()
+        return TreeSearch(_stored_tree(shard), block["id"].to_numpy(), _matrix(block), k, relaxation).run()
 
     blocks = _dealt(_usable(queries, vec_id, vector), "block", block_rows)
     cell = "dimensions", "shard", "block"

@@ -207,7 +207,7 @@ def read_warc(files: DataFrame) -> DataFrame:
 
 
 def _neighbours(records: DataFrame) -> DataFrame:
-    """Both directions of each concurrent-to reference between two records, with their types."""
+    """Both directions of each concurrent-to link between two records, with their types."""
     ends = records.select("record_id", "record_type")
     named_by = records.select("record_id", "record_type", F.explode("concurrent_to").alias("other_id"))
     links = store(named_by.join(ends.toDF("other_id", "other_type"), "other_id"))

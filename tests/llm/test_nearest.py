@@ -29,7 +29,7 @@ def test_factor_one_is_exact_across_shards_and_blocks_even_with_ties(spark):
     index = build_index(rows, shard_rows=250, leaf_rows=4)
     found = search_index(index, rows.where("vec_id % 9 = 0"), relaxation=1, block_rows=40)
     assert bag(found) == bag(nearest(vectors, range(0, 900, 9)))
-    assert index.count() == 4
+    assert index.count() == 900 and index.select("shard").distinct().count() == 4
 
 
 def test_a_greater_factor_prunes_more_and_stays_within_it():
