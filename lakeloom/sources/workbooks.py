@@ -82,7 +82,7 @@ def scan_excel(files: DataFrame, form: FileFormat, columns: Sequence[str]) -> Da
         return list(values.values())
 
     def rows(file: BinaryIO) -> Iterator[list[str | None]]:
-        # A reference that leads nowhere, or a number that is none.
+        # A link that leads nowhere, or a number that is none.
         with open_archive(file) as book, damaged_if(LookupError, ValueError, OverflowError):
             has_shared = "xl/sharedStrings.xml" in book.namelist()
             shared = list(map(_string, _elements(book, "xl/sharedStrings.xml", "si"))) if has_shared else []

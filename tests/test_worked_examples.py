@@ -33,7 +33,7 @@ def contact(key, updated, rep, corp):
     return {"external_user_id": key, "update_time": updated, "real_name": key, **owners}
 
 
-def survey(record_id, corp, devices, brand):
+def inventory(record_id, corp, devices, brand):
     fields = [custom(894, devices), custom(746, brand, _1="Acme", _2="Bolt")]
     return record(record_id, "equipment", day(1, 2), contact=None, corp=corp, biz_field=fields)
 
@@ -76,10 +76,10 @@ TABLES = {
         record(3, "call", day(2, 18), call_record={"call_result": "missed"}),
         record(4, "call", day(2, 19), rep="R2", call_record={"call_result": "answered", "call_duration": 5}),
         record(5, "meeting", day(2, 1), biz_field=[custom(474, " 1:02:03"), custom(473, "None"), custom(472, "[3,1]")]),
-        survey(6, 1, "3", '["01", 2]'),
-        survey(7, 1, "1", "2"),
-        survey(8, 9, "2", "7"),
-        survey(9, 9, "two", "1"),
+        inventory(6, 1, "3", '["01", 2]'),
+        inventory(7, 1, "1", "2"),
+        inventory(8, 9, "2", "7"),
+        inventory(9, 9, "two", "1"),
     ],
     "market_flows": [
         {"flow_id": n, "client_code": 1, "sales_year": year, "quantity": Decimal("2.5")}
