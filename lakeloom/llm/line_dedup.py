@@ -2,7 +2,7 @@
 
 This is an exact set-similarity join on the words of lines.
 
-1. One count over all words gives the global order, rarest first.
+1. One count over all lines gives the global order, rarest first.
 2. Of the lines with the same set of words only the first goes on, as its size and its prefix in that order.
 3. A semi-join of the prefixes, with the length and positional filters, finds those that have any possible partner.
    It stops at the first, and moves no text.
@@ -11,6 +11,7 @@ This is an exact set-similarity join on the words of lines.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,49 +25,53 @@ from lakeloom.llm.words import WORD_PATTERN
 # seem more common than it is; that costs comparisons but never a match.
 _CELL_BITS = 18
 _LEAST_LEVEL, _TOP_LEVEL = -8, 7
-# A token is a word's level above 60 bits of its hash, so that tokens sort by rarity.
+# A token is a word's level above 60 bits of its hash, so that tokens sort by rarity. At the least level it is unique.
 _HASH_BITS = 60
 # Tokens of this level may occur any number of times, so the semi-join does not gather them but lets them through.
 _CROWDED_LEVEL = _TOP_LEVEL
 # From this size on a line gets a second word of parity bits.
 _LONG_LINE = 80
+_SAME_TOKEN = "one.token = other.token"
 
 
 def _plain(text: Column) -> Column:
     """Lower case, with a space for all ASCII white space but the line feed."""
-    for character in "\t\v\f\r":
-        text = F.replace(text, F.lit(character), F.lit(" "))
-    return F.lower(text)
+    return F.lower(F.regexp_replace(text, r"[\x09\x0B-\x0D]", " "))
 
 
-def _rarities(texts: DataFrame) -> DataFrame:
-    """One row with the array of cells, counted over all texts. A hash's top bits choose the cell, others the slot."""
-    words = F.explode(F.split(F.replace(_plain(F.col("text")), F.lit("\n"), F.lit(" ")), " ")).alias("word")
-    slot = F.xxhash64("word").bitwiseAND(-1 << 64 - _CELL_BITS | 60).alias("slot")
-    levels = texts.select(words).where("word != ''").groupBy(slot).count().selectExpr(
+def _hashed_lines(texts: DataFrame) -> DataFrame:
+    """For each line its ``id``, ``version`` (a hash of the text), ``number`` and the ``hashes`` of its words."""
+    numbered = F.posexplode(F.split(_plain(F.col("text")), "\n")).alias("number", "line")
+    lines = texts.withColumn("version", computed_once(F.xxhash64("text"))).select("id", "version", numbered)
+    hashes = "array_remove(array_distinct(transform(split(line, ' '), word -> xxhash64(word))), xxhash64(''))"
+    return lines.withColumn("hashes", F.expr(hashes)).drop("line")
+
+
+def _rarities(lines: DataFrame) -> DataFrame:
+    """One row with the array of cells, counted over all lines. A hash's top bits choose the cell, others the slot."""
+    slot = F.col("hash").bitwiseAND(-1 << 64 - _CELL_BITS | 60).alias("slot")
+    levels = lines.select(F.explode("hashes").alias("hash")).groupBy(slot).count().selectExpr(
         f"shiftrightunsigned(slot, {64 - _CELL_BITS}) AS cell",
         f"shiftleft(least(floor(log2(count)) + {_LEAST_LEVEL}, {_TOP_LEVEL}) & 15, 60 - int(slot & 60)) AS bits",
     )
-    every_cell = texts.sparkSession.range(1 << _CELL_BITS).withColumn("bits", F.lit(0))
+    every_cell = lines.sparkSession.range(1 << _CELL_BITS).withColumn("bits", F.lit(0))
     cells = levels.union(every_cell).groupBy("cell").agg(F.bit_or("bits").alias("bits"))
     return store(cells.agg(F.sort_array(F.collect_list(F.struct("cell", "bits")))["bits"].alias("cells")))
 
 
+def _with_tokens(lines: DataFrame) -> DataFrame:
+    """Replace the ``hashes`` by sorted ``tokens``. The optimizer makes the cells a constant of the lambda."""
+    cell = f"cells[int(shiftrightunsigned(h, {64 - _CELL_BITS}))]"
+    token = f"shiftleft({cell}, int(h & 60)) & {-1 << _HASH_BITS} | shiftrightunsigned(h, {64 - _HASH_BITS})"
+    tokens = f"sort_array(transform(hashes, h -> coalesce({token}, 0L))) AS tokens"
+    return lines.withColumn("cells", _rarities(lines).scalar()).selectExpr("id", "version", "number", tokens)
+
+
 def _distinct_sets(texts: DataFrame, bound: JaccardBound) -> DataFrame:
     """The first line with each set of words, and every line without words, with what the filters need.
 
     Each token flips one of 64 bits of ``parity``. In long lines, half of the tokens also flip it in ``half_parity``.
     """
-    numbered = F.posexplode(F.split(_plain(F.col("text")), "\n")).alias("number", "line")
-    hashes = "array_remove(array_distinct(transform(split(line, ' '), word -> xxhash64(word))), xxhash64(''))"
-    cell = f"coalesce(cells[int(shiftrightunsigned(h, {64 - _CELL_BITS}))], 0L)"
-    token = f"shiftleft({cell}, int(h & 60)) & {-1 << _HASH_BITS} | shiftrightunsigned(h, {64 - _HASH_BITS})"
-    lines = (
-        texts.withColumn("version", computed_once(F.xxhash64("text")))
-        .select("id", "version", numbered)
-        .withColumn("cells", _rarities(texts).scalar())
-        .selectExpr("id", "version", "number", f"sort_array(transform({hashes}, h -> {token})) AS tokens")
-    )
     size = F.size("tokens")
     half = F.expr("aggregate(tokens, 0L, (bits, t) -> bits ^ shiftleft(shiftright(t, 6) & 1, int(t & 63)))")
     summary = {
@@ -77,36 +82,43 @@ def _distinct_sets(texts: DataFrame, bound: JaccardBound) -> DataFrame:
         "prefix": F.slice("tokens", 1, bound.prefix_length(size)),
     }
     rank = F.rank().over(Window.partitionBy("fingerprint", "parity").orderBy("id", "number"))
-    firsts = lines.withColumns(summary).drop("tokens").withColumn("rank", rank).where("rank = 1")
-    return store(firsts.drop("fingerprint", "rank").withColumn("node", F.monotonically_increasing_id()))
+    # Finding the words is the costliest step, and both counting and ordering need them.
+    lines = _hashed_lines(texts).persist(StorageLevel.DISK_ONLY)
+    try:
+        firsts = _with_tokens(lines).withColumns(summary).drop("tokens").withColumn("rank", rank).where("rank = 1")
+        return store(firsts.drop("fingerprint", "rank").withColumn("node", F.monotonically_increasing_id()))
+    finally:
+        lines.unpersist(blocking=True)
 
 
 def _may_match(bound: JaccardBound) -> Column:
-    """Whether the postings ``one`` and ``other`` pass the prefix, length and positional filters, and their parities.
+    """Whether the postings ``one`` and ``other`` pass the length and positional filters, and their parities.
 
     Every bit that differs proves a word that only one line has (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
     """
     whole, half = F.expr("one.parity ^ other.parity"), F.expr("one.half_parity ^ other.half_parity")
     unshared = F.coalesce(F.bit_count(half) + F.bit_count(whole.bitwiseXOR(half)), F.bit_count(whole))
     size, other_size = F.col("one.size"), F.col("other.size")
-    in_reach = F.expr("one.token = other.token AND other.size <= one.reach AND one.size <= other.reach")
+    in_reach = F.expr("other.size <= one.reach AND one.size <= other.reach")
     return in_reach & bound.suffices(F.shiftright(size + other_size - unshared, 1), size, other_size)
 
 
 def _live_postings(sets: DataFrame, bound: JaccardBound) -> DataFrame:
     """One row per set and prefix token under which it passes the filters with any other set."""
-    summary = "node", "size", "parity", "half_parity"
-    is_crowded = F.col("token") >= _CROWDED_LEVEL << _HASH_BITS
+    summary, token = ("node", "size", "parity", "half_parity"), F.col("token")
     reach = bound.largest_partner(F.col("size"), F.expr("size - position")).alias("reach")
+    # A posting of a crowded token gets a key of its own, under which it matches itself.
+    is_crowded = token >= _CROWDED_LEVEL << _HASH_BITS
+    key = F.when(is_crowded, F.xxhash64("node", "token")).otherwise(token).alias("token")
     postings = (
         sets.select(*summary, F.posexplode("prefix").alias("position", "token"))
-        .select("token", F.when(is_crowded, F.col("node") + 1).otherwise(0).alias("alone"), *summary, reach)
+        .where(F.shiftright(token, _HASH_BITS) > _LEAST_LEVEL)
+        .select(key, F.when(is_crowded, token).alias("crowded"), *summary, reach)
         .hint("merge")
     )
-    # A posting of a crowded token has a key of its own, under which it matches itself.
-    partner = F.expr("one.alone > 0") | (_may_match(bound) & F.expr("one.node != other.node"))
-    same_key = F.expr("one.token = other.token AND one.alone = other.alone")
-    return store(postings.alias("one").join(postings.alias("other"), same_key & partner, "left_semi").drop("alone"))
+    partner = (_may_match(bound) & F.expr("one.node != other.node")) | F.expr("one.crowded = other.crowded")
+    live = postings.alias("one").join(postings.alias("other"), F.expr(_SAME_TOKEN) & partner, "left_semi")
+    return store(live.withColumn("token", F.coalesce("crowded", "token")).drop("crowded"))
 
 
 def _fetch(texts: DataFrame, sets: DataFrame) -> DataFrame:
@@ -136,7 +148,7 @@ def _matched_sets(postings: DataFrame, lines: DataFrame, bound: JaccardBound) ->
     which settles a crowd of near copies with one comparison each. Only the rest meet all their earlier candidates.
     """
     postings = store(postings.join(lines.select("node", "place"), "node"))
-    earlier = _may_match(bound) & F.expr("other.place < one.place")
+    earlier = F.expr(_SAME_TOKEN) & _may_match(bound) & F.expr("other.place < one.place")
     alike = "token", F.expr("reach - size"), F.floor(2 * F.log2("size"))
     leader = F.min(F.struct("place", "node", "size", "reach", "parity", "half_parity")).alias("leader")
     cells = postings.groupBy(*alike).agg(leader, F.count("*").alias("members"))
@@ -155,8 +167,10 @@ def _kept_lines(texts: DataFrame, bound: JaccardBound) -> DataFrame:
     sets = _distinct_sets(texts, bound)
     postings = _live_postings(sets, bound)
     matched = _matched_sets(postings, _fetch(texts, sets.join(postings, "node", "left_semi")), bound)
-    kept = sets.join(matched, "node", "left_anti").groupBy(F.struct("id", "version").alias("document"))
-    return store(kept.agg(F.sort_array(F.collect_set("number")).alias("numbers")))
+    kept = sets.join(matched, "node", "left_anti").select(F.struct("id", "version").alias("document"), "number")
+    # A document's sets are scattered over all tasks, so there is nothing to combine before the shuffle.
+    by_document = kept.repartition("document").groupBy("document")
+    return store(by_document.agg(F.sort_array(F.collect_set("number")).alias("numbers")))
 
 
 def remove_similar_lines(
