@@ -41,7 +41,7 @@ def _moves(edges: DataFrame, step: int) -> DataFrame:
     What comes first goes by a fresh hash in each pass, so that no order of ids along a chain can slow them down.
     """
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def follow_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in map(pa.Table.from_batches, batched(batches, _BATCHES_PER_BLOCK)):
             ends = pa.concat_tables(block.select([at, at + 2]).rename_columns(["id", "rank"]) for at in (0, 1))
             nodes = ends.group_by(["rank", "id"]).aggregate([]).sort_by([("rank", "ascending"), ("id", "ascending")])
@@ -51,7 +51,7 @@ def _moves(edges: DataFrame, step: int) -> DataFrame:
 
     id_type = dict(edges.dtypes)["node"]
     ranked = edges.withColumns({f"{end}_rank": F.xxhash64(end, F.lit(step)) for end in ("node", "other")})
-    reached = ranked.mapInArrow(contract, f"node {id_type}, id {id_type}, rank long")
+    reached = ranked.mapInArrow(follow_links, f"node {id_type}, id {id_type}, rank long")
     return reached.groupBy("node").agg(F.min_by("id", "rank").alias("component"))
 
 

@@ -177,7 +177,7 @@ def test_cleanup_runs_before_the_insert_and_its_failure_inserts_nothing(lake, st
     load_target(lake, entity_with(mapping=mapping), staged, through=ONE)
     with pytest.raises(AnalysisException):
         load_target(lake, entity_with(mapping=mapping, cleanup="missing > 1"), staged)
-    assert lake.ledger("loads").read().where("load_status = 'failed'").count() == 1
+    assert bag(lake.ledger("loads").read().where("load_status = 'failed'").select("load_id")) == bag([(TWO,), (THREE,)])
     load_target(lake, entity_with(mapping=mapping, cleanup="n > 1"), staged)
     assert bag(lake.table("model", "things").read()) == bag([(1,), (None,), (2,), (2,), (None,), (3,)])
 
