@@ -1,4 +1,4 @@
-"""Marts and flattened feeds on a few made-up records, against results worked out by hand."""
+"""Jobs on a few made-up records, against results worked out by hand."""
 
 import json
 from datetime import date, datetime
@@ -6,9 +6,13 @@ from decimal import Decimal
 
 import pytest
 
+from lakeloom.jobs.comments import loading as comments
+from lakeloom.jobs.crm import activities, outbound
 from lakeloom.jobs.crm import flatten as crm
 from lakeloom.jobs.feeds import flatten as feeds
+from lakeloom.jobs.feeds import landing
 from lakeloom.jobs.marts import engagement, equipment, history, profiles, reps
+from lakeloom.jobs.sales import reconciliation, reports
 from tests.support import bag, write_tables
 
 FEED = "https://api.example/folder"
@@ -181,14 +185,161 @@ EXAMPLES = [
 ]
 
 
+def sale(system, quantity, territory="T1", month=202409):
+    keys = {"market_code": 1, "product_code": 1, "client_code": 1, "territory_type_name": "A"}
+    period = {"year_month": month, "sales_year": month // 100}
+    return {"source_system": system, "sales_qty": Decimal(quantity), "territory_code": territory, **keys, **period}
+
+
+def delivery(flow_id, sold, quantity):
+    keys = {"client_code": 1, "product_code": 1, "sales_year": 2024, "year_month": 202400 + sold.month}
+    return {"flow_id": flow_id, "sale_date": sold.date(), "quantity": Decimal(quantity), **keys}
+
+
+def attempt(load_id, status):
+    return {"load_id": load_id, "load_status": status, "load_table_schema": "model", "load_table_name": "things"}
+
+
+STAGE_FIELDS = [
+    custom(470, "[2, 1, 7]", _1="CT scan", _2="MR"),
+    custom(495, "02", _2="Second"),
+    custom(497, "[1]", _1="Price talk"),
+    custom(496, "1", _1="Greeting"),
+]
+CALL = {"recfile": "a.b/c.wav?x=1.2", "start_time": "2024-01-05 09:30:00", "called_number": "7", "call_duration": 1999}
+
+DETAIL_TABLES = {
+    "area_tree": [
+        {"area_code": code, "area_label": label, "children": [{"area_code": f"{code}01", "area_label": "Town"}]}
+        for code, label in (("11", "Capital"), ("44", "South"))
+    ],
+    "rep_roster": [
+        {"list_position": place, "rep_id": rep, "rep_name": "Rui", "manager_id": manager}
+        for place, (rep, manager) in enumerate([("R1", "R2"), ("R2", "R3")])
+    ],
+    "crm_corps": [
+        {"corp_id": 1, "corp_size": 10_000, "industry_type_id": 3, "corp_city": ["44", "4401"]},
+        {"corp_id": 2, "corp_city": ["11", "1101"], "custom_field": [custom(24950, "1", _1="A")]},
+    ],
+    "crm_contacts": [
+        contact("ann", day(1, 1), "R1", 1) | {"mobile": "123", "gender": 2, "custom_fields": [custom(27331, "[12,2]")]},
+        contact("ann", day(1, 2), "R1", 1) | {"union_id": "u", "external_tags": [{"tag_name": "x"}, {}]},
+        contact("ann", day(1, 3), "R2", None) | {"mobile": "12 3", "email": "a@"},
+        contact("bo", day(1, 1), "R1", 1) | {"mobile": "9", "union_id": "u"},
+    ],
+    "biz_records": [
+        record(1, "visit", day(1, 5), biz_field=STAGE_FIELDS),
+        record(2, "call", day(1, 5), biz_field=STAGE_FIELDS, call_record=CALL),
+        inventory(3, 1, "007", '["01", 2]'),
+        record(4, "memo", day(1, 5), biz_field=[custom(1, '["002", 9]', _2="Two") | {"content_type": "checkbox"}]),
+    ],
+    "published_sales": [
+        sale("current", 5),
+        sale("current", 2, None),
+        *[sale("legacy", 3)] * 2,
+        sale("legacy", 1, "T2"),
+    ],
+    "market_flows": [delivery(1, day(3, 31), 1), delivery(2, day(4, 1), 2), delivery(3, day(4, 1), 2)],
+    "load_ledger": [attempt("1", "failed"), attempt("2", "failed"), attempt("2", "success"), attempt("3", "failed")],
+    "comment_loads": [
+        {"id": "7", "content_id": "1", "user_id": "23", "updated_at": "2024-01-02 00:00:00", "load_id": "1"},
+        {"id": "7", "content_id": "12", "user_id": "3", "updated_at": "2024-01-32 00:00:00", "load_id": "2"},
+    ],
+    "api_pages": list(
+        pages(
+            call_search=[
+                {"beginAt": str(day(1, 5)), "agentName": "Rui", "customerNumber": "7", "talkRecord": "r.mp3?v=1"},
+                {"talkRecord": "r.wav", "phoneInfo": {"City": "Town"}},
+            ],
+            opportunity_list=[
+                {"id": 1, "customField": [{"fieldCode": "CustomField_26914", "content": it} for it in ([3, "a"], 4)]}
+            ],
+        )
+    ),
+}
+
+DETAIL_EXAMPLES = [
+    (
+        crm.flatten_corps,
+        "corp_size size_label industry_label province city rank_24950 rank_24950_label",
+        [(10_000, "9", "医疗", "South", "Town", "", None), (0, None, None, "Capital", "Capital", "1", "A")],
+    ),
+    (
+        crm.flatten_contacts,
+        "corp_id gender_label is_potential is_important tags",
+        [(1, "女性", "N", "Y", None), (1, None, "N", "N", "x, "), (0, None, "N", "N", None), (1, None, "N", "N", None)],
+    ),
+    (
+        crm.flatten_visits,
+        "product_470 product_470_label stage_495 stage_495_label stage_detail stage_detail_label",
+        [("2, 1, 7", "MR, CTscan", "02", "Second", "1", "Price talk")],
+    ),
+    (
+        crm.flatten_phone_calls,
+        "product stage_detail remarks duration_seconds recording",
+        [("MR, CT scan", "Greeting", None, 1, "recording/20240105-093000-R1-7.wav")],
+    ),
+    (crm.flatten_equipment, "devices_894 scanner_brand_746 scanner_brand_746_label", [("007", "01, 2", "Acme, Bolt")]),
+    (activities.decode_custom_fields, "choice_pos choice_key choice_label", [(1, "2", "Two"), (2, "9", None)]),
+    (
+        outbound.validate_export_fields,
+        "field_name rule bad_value",
+        [("MobilePhone", "type", "12 3"), ("Email", "type", "a@"), ("AccountCode__c", "required", None)],
+    ),
+    (
+        feeds.flatten_call_center,
+        "rep_id phoneinfo_city recording",
+        [("R1", None, "recording/20240105-000000-Rui-7.mp3"), (None, "Town", None)],
+    ),
+    (feeds.flatten_opportunities, "id form_sent need", [("1", None, "3, a")]),
+    (
+        landing.recording_manifest,
+        "storage_key",
+        [
+            ("crm/calls/2024/1/5/20240105-000000-Rui-7.mp3",),
+            ("crm/calls/1900/1/1/19000101-000000-empty_agent_name-null_customer_number.wav",),
+        ],
+    ),
+    (
+        profiles.contact_history,
+        "external_user_id version_no valid_from valid_to",
+        [("ann", 1, day(1, 1), day(1, 3)), ("ann", 2, day(1, 3), None), ("bo", 1, day(1, 1), None)],
+    ),
+    (profiles.link_contact_identities, "", [("ann", "ann", 2), ("bo", "ann", 2)]),
+    (reps.rep_subordinates, "", [("R2", "R1", 1, 1), ("R3", "R2", 1, 1), ("R3", "R1", 2, 1)]),
+    (reconciliation.reconcile_reason_totals, "", [(202409, "unexplained", 2, 1, 4, 4)]),
+    (reconciliation.reconcile_control_totals, "", [(202409, 1, 2, 3, 7, 7, 0, 0, 0)]),
+    (reconciliation.reconcile_evidence, "year_month market_rows market_qty", [(202403, 1, 1), (202404, 2, 4)]),
+    (reconciliation.unmatched_sales_rows, "sales_qty cause", [(1, "other_territory"), (2, "null_key")]),
+    (reconciliation.resent_deliveries, "copies first_flow_id excess_qty", [(2, 2, 2)]),
+    (reports.reporting_period_sales, "", [(202409, None, 2, 1, 7)]),
+    (reports.sales_period_to_date, "day_qty mtd_qty qtd_qty ytd_qty", [(1, 1, 1, 1), (4, 4, 4, 5)]),
+    (comments.last_success_offsets, "", [("model", "things", "2", 1, 1)]),
+    (comments.merge_latest_per_key, "id load_id merged_rows", [("7", "1", 2)]),
+    (comments.hash_key_collisions, "key_count row_count key_list", [(2, 2, "12|3,1|23")]),
+]
+
+
 @pytest.fixture(scope="module")
 def example_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("examples"), **TABLES)
 
 
-@pytest.mark.parametrize(("job", "columns", "expected"), EXAMPLES, ids=[job.__name__ for job, *_ in EXAMPLES])
-def test_worked_example(spark, example_dir, job, columns, expected):
-    assert bag(job(spark, example_dir).selectExpr(*columns.split() or "*")) == bag(expected)
+@pytest.fixture(scope="module")
+def detail_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("details"), **DETAIL_TABLES)
+
+
+@pytest.mark.parametrize(
+    ("tables", "job", "columns", "expected"),
+    [
+        pytest.param(tables, *example, id=example[0].__name__)
+        for tables, examples in (("example_dir", EXAMPLES), ("detail_dir", DETAIL_EXAMPLES))
+        for example in examples
+    ],
+)
+def test_worked_example(request, spark, tables, job, columns, expected):
+    assert bag(job(spark, request.getfixturevalue(tables)).selectExpr(*columns.split() or "*")) == bag(expected)
 
 
 def test_running_a_snapshot_date_again_replaces_only_that_date(example_dir, lake):
