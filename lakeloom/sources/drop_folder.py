@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from lakeloom.settings import Entity
 
 MARKER_EXTENSION = "ok"
 
+_FILES_PER_BATCH = 10_000
+
 
 def source_folder(entity: Entity) -> str:
     """Where the entity's files arrive, relative to the drop folder."""
@@ -31,9 +34,8 @@ def list_drop_folder(spark: SparkSession, root: str, entities: Sequence[Entity])
     """A snapshot of the entities' folders under ``root``. Unlike Spark's file sources it includes empty files."""
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for folder in batch["folder"].to_pylist():
-                found = storage.list_files(f"{root}/{folder}")
+        for folder in (folder for batch in batches for folder in batch["folder"].to_pylist()):
+            for found in batched(storage.list_files(f"{root}/{folder}"), _FILES_PER_BATCH):
                 paths = pa.array([f"{folder}/{info.base_name}" for info in found], pa.string())
                 times = pa.array([info.mtime_ns // 1000 for info in found], pa.timestamp("us"))
                 empty = pa.array([info.size == 0 for info in found], pa.bool_())
