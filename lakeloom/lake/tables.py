@@ -178,6 +178,9 @@ class Table:
         before = self.state() if self.exists() else state
         if before.partition_by != state.partition_by:
             raise SettingsError(f"{self.name} is partitioned by {before.partition_by}, which cannot be changed")
+        if before.slots and not before.in_catalog:
+            # After a stop the view may still show the folders that are about to be overwritten.
+            self.register()
         replaced = before.slots_of(partitions)
         written = self._write_idle_slots(rows, before, partitions)
         kept = {name: slot for name, slot in before.slots.items() if name not in replaced}

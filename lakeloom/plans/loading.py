@@ -56,11 +56,16 @@ def _last_load(table: Table) -> str:
 
 
 def _outdated_loads(table: Table, changed_at: Mapping[str, datetime]) -> list[str]:
-    """The loads that the table has moved past and that have changed since it was written."""
+    """The changed loads that the table has moved past.
+
+    Applying one again is harmless if the table stores each row's load. If not, it is taken to hold all that changed
+    before it was last written.
+    """
     if not (held := _last_load(table)):
         return []
-    written = datetime.fromisoformat(table.state().written_at)
-    return [load_id for load_id, moment in changed_at.items() if load_id <= held and moment > written]
+    state = table.state()
+    since = datetime.min if "load_id" in state.stored else datetime.fromisoformat(state.written_at)
+    return [load_id for load_id, moment in changed_at.items() if load_id <= held and moment > since]
 
 
 def _to_apply_again(table: Table, target: Target, outdated: list[str]) -> Column:

@@ -92,6 +92,15 @@ def test_a_table_that_does_not_know_its_loads_refuses_to_take_one_twice(lake, st
         load_target(lake, entity, staged, changed_at={TWO: utc_now()})
 
 
+def test_a_correction_is_applied_even_if_another_load_was_written_since(lake, staged):
+    entity = entity_with(columns="id string, load_id string")
+    load_target(lake, entity, staged, through=TWO)
+    corrected_at = utc_now()
+    load_named(lake, entity, staged, THREE)
+    load_target(lake, entity, staged.distinct(), changed_at={TWO: corrected_at})
+    assert bag(read_target(lake, entity.target)) == bag(set(STAGED))
+
+
 def test_a_mapped_append_keeps_every_earlier_file_and_lists_no_other_load(lake, staged):
     entity = entity_with(mapping=(ColumnMapping("n", "int", source="id"),))
     load_target(lake, entity, staged, through=TWO)
