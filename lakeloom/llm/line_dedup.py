@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeloom.functions.arrays import computed_once, with_value
+from lakeloom.functions.arrays import computed_once
 from lakeloom.llm.frames import helper_name, named, store, with_derived, with_looked_up
 from lakeloom.llm.similarity import JaccardBound
 from lakeloom.llm.words import WORD_PATTERN
@@ -36,7 +36,9 @@ _SAME_TOKEN = "one.token = other.token"
 
 def _plain(text: Column) -> Column:
     """Lower case, with a space for all ASCII white space but the line feed."""
-    return F.lower(F.regexp_replace(text, r"[\x09\x0B-\x0D]", " "))
+    for character in "\t\v\f\r":
+        text = F.replace(text, F.lit(character), F.lit(" "))
+    return F.lower(text)
 
 
 def _hashed_lines(texts: DataFrame) -> DataFrame:
@@ -62,7 +64,8 @@ def _rarities(lines: DataFrame) -> DataFrame:
 def _with_tokens(lines: DataFrame) -> DataFrame:
     """Replace the ``hashes`` by sorted ``tokens``. The optimizer makes the cells a constant of the lambda."""
     cell = f"cells[int(shiftrightunsigned(h, {64 - _CELL_BITS}))]"
-    token = f"shiftleft({cell}, int(h & 60)) & {-1 << _HASH_BITS} | shiftrightunsigned(h, {64 - _HASH_BITS})"
+    # The levels of the neighbouring slots stay in the lower bits, where they only scramble the hash.
+    token = f"shiftleft({cell}, int(h & 60)) ^ shiftrightunsigned(h, {64 - _HASH_BITS})"
     tokens = f"sort_array(transform(hashes, h -> coalesce({token}, 0L))) AS tokens"
     return lines.withColumn("cells", _rarities(lines).scalar()).selectExpr("id", "version", "number", tokens)
 
@@ -122,11 +125,11 @@ def _live_postings(sets: DataFrame, bound: JaccardBound) -> DataFrame:
 
 
 def _fetch(texts: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``place`` and the ``line`` of each of these sets."""
+    """The ``version``, ``place`` and ``line`` of each of these sets."""
     wanted = sets.groupBy("id", "version").agg(F.collect_list(F.struct("node", "number")).alias("wanted"))
     found = texts.withColumn("version", F.xxhash64("text")).join(wanted, ["id", "version"])
     lines = "transform(wanted, it -> struct(it.node AS node, struct(id, it.number) AS place, lines[it.number] AS line))"
-    return store(found.select("id", "wanted", F.split("text", "\n").alias("lines")).selectExpr(f"inline({lines})"))
+    return store(found.withColumn("lines", F.split("text", "\n")).selectExpr("version", f"inline({lines})"))
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, bound: JaccardBound) -> DataFrame:
@@ -137,8 +140,9 @@ def _verified(pairs: DataFrame, lines: DataFrame, bound: JaccardBound) -> DataFr
 
     by_node = lines.select("node", "line")
     both = pairs.join(by_node, "node").join(by_node.toDF("earlier", "earlier_line"), "earlier")
-    similar = with_value(F.array(words("line"), words("earlier_line")), lambda two: bound.similar(two[0], two[1]))
-    return both.where(similar).select("node")
+    split = both.select("node", words("line").alias("words"), words("earlier_line").alias("earlier_words"))
+    similar = computed_once(bound.similar(F.col("words"), F.col("earlier_words"))).alias("similar")
+    return split.select("node", similar).where("similar").drop("similar")
 
 
 def _matched_sets(postings: DataFrame, lines: DataFrame, bound: JaccardBound) -> DataFrame:
@@ -166,11 +170,15 @@ def _kept_lines(texts: DataFrame, bound: JaccardBound) -> DataFrame:
     """Per ``document``, which is an id and a hash of the text, the ``numbers`` of the lines that stay."""
     sets = _distinct_sets(texts, bound)
     postings = _live_postings(sets, bound)
-    matched = _matched_sets(postings, _fetch(texts, sets.join(postings, "node", "left_semi")), bound)
-    kept = sets.join(matched, "node", "left_anti").select(F.struct("id", "version").alias("document"), "number")
+    lines = _fetch(texts, sets.join(postings, "node", "left_semi"))
+    matched = lines.join(_matched_sets(postings, lines, bound), "node", "left_semi")
+    marks = sets.select("id", "version", "number").unionByName(
+        matched.selectExpr("place.id", "version", "place.number AS matched"), allowMissingColumns=True
+    )
+    numbers = F.sort_array(F.array_except(F.collect_list("number"), F.collect_list("matched"))).alias("numbers")
     # A document's sets are scattered over all tasks, so there is nothing to combine before the shuffle.
-    by_document = kept.repartition("document").groupBy("document")
-    return store(by_document.agg(F.sort_array(F.collect_set("number")).alias("numbers")))
+    kept = marks.repartition("id", "version").groupBy("id", "version").agg(numbers)
+    return store(kept.select(F.struct("id", "version").alias("document"), "numbers"))
 
 
 def remove_similar_lines(
