@@ -13,7 +13,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 
 from lakeloom.lake import storage
-from lakeloom.llm.frames import map_texts, map_values, named
+from lakeloom.llm.frames import map_texts, map_values, named, with_derived
 
 # The GPT-2 split pattern. Each of its matches is encoded on its own.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -100,3 +100,15 @@ def decode_ids(rows: DataFrame, rank_file: str, ids: str = "token_ids") -> DataF
         return lambda lists: [decode(entry.values) for entry in lists]
 
     return rows.withColumn("decoded", map_values(named(ids), "binary", prepare))
+
+
+def encode_and_decode(docs: DataFrame, rank_file: str, text: str = "text") -> DataFrame:
+    """:func:`encode_texts` followed by :func:`decode_ids`, in one Python worker per task instead of two."""
+    shipped = _shipped_codec(docs, rank_file)
+
+    def prepare() -> Callable[[bytes], tuple[np.ndarray, bytes | None]]:
+        codec = shipped()
+        return lambda data: (ids := codec.encode(data), codec.decode(pa.array(ids)))
+
+    both = map_texts(named(text), "token_ids array<int>, decoded binary", prepare)
+    return with_derived(docs, both, lambda result: {name: result[name] for name in ("token_ids", "decoded")})

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.errors import SettingsError
-from lakeloom.llm.byte_bpe import decode_ids, encode_texts
+from lakeloom.llm.byte_bpe import encode_and_decode
 from lakeloom.llm.frames import store
 from lakeloom.llm.jaccard_join import jaccard_components
 from lakeloom.llm.line_dedup import remove_similar_lines
@@ -64,13 +64,13 @@ def document_token_counts(spark: SparkSession, data_dir: str, model_file: str |
 
 def encode_with_receipts(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     """Add ``token_ids`` and what proves them: ``n_tokens``, and the SHA-256 of the ids and of their decoded bytes."""
-    rank_file = rank_file or tokenizer_file(RANK_FILE)
+    encoded = encode_and_decode(docs, rank_file or tokenizer_file(RANK_FILE))
     receipts = {
         "n_tokens": F.size("token_ids").cast("long"),
         "ids_sha256": F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256),
         "decoded_sha256": F.sha2("decoded", 256),
     }
-    return decode_ids(encode_texts(docs, rank_file), rank_file).withColumns(receipts).drop("decoded")
+    return encoded.withColumns(receipts).drop("decoded")
 
 
 def document_encodings(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
