@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -31,18 +32,29 @@ def helper_name() -> str:
     return f"_{uuid.uuid4().hex[:16]}"
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply these settings to the jobs run inside the block, and then put the caller's own back."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to shared storage now, and free the shuffle files behind them at once.
 
     The table survives the loss of executors, and a job of many steps needs only the local disk of its largest.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES, "false")
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with session_settings(rows.sparkSession, {_RELEASE_SHUFFLES: "true"}):
         return materialize(rows)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
 
 
 def with_derived(rows: DataFrame, value: Column, derive: Callable[[Column], Mapping[str, Column]]) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.functions.arrays import computed_once
-from lakeloom.llm.frames import helper_name, named, store, with_derived, with_looked_up
+from lakeloom.llm.frames import helper_name, named, session_settings, store, with_derived, with_looked_up
 from lakeloom.llm.similarity import JaccardBound
 from lakeloom.llm.words import WORD_PATTERN
 
@@ -32,13 +32,22 @@ _CROWDED_LEVEL = _TOP_LEVEL
 # From this size on a line gets a second word of parity bits.
 _LONG_LINE = 80
 _SAME_TOKEN = "one.token = other.token"
+# The keys here are hashes and the groups are many and small, so Spark's shortcuts for few distinct values only cost.
+_MANY_KEYS = {
+    "parquet.enable.dictionary": "false",
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
+}
 
 
 def _plain(text: Column) -> Column:
     """Lower case, with a space for all ASCII white space but the line feed."""
+    spaced, has_others = text, F.lit(False)
     for character in "\t\v\f\r":
-        text = F.replace(text, F.lit(character), F.lit(" "))
-    return F.lower(text)
+        spaced = F.replace(spaced, F.lit(character), F.lit(" "))
+        has_others |= text.contains(character)
+    # Searching is several times as fast as replacing, even where there is nothing to replace.
+    return F.lower(F.when(has_others, spaced).otherwise(text))
 
 
 def _hashed_lines(texts: DataFrame) -> DataFrame:
@@ -63,7 +72,7 @@ def _rarities(lines: DataFrame) -> DataFrame:
 
 def _with_tokens(lines: DataFrame) -> DataFrame:
     """Replace the ``hashes`` by sorted ``tokens``. The optimizer makes the cells a constant of the lambda."""
-    cell = f"cells[int(shiftrightunsigned(h, {64 - _CELL_BITS}))]"
+    cell = f"cells[shiftrightunsigned(h, {64 - _CELL_BITS})]"
     # The levels of the neighbouring slots stay in the lower bits, where they only scramble the hash.
     token = f"shiftleft({cell}, int(h & 60)) ^ shiftrightunsigned(h, {64 - _HASH_BITS})"
     tokens = f"sort_array(transform(hashes, h -> coalesce({token}, 0L))) AS tokens"
@@ -195,11 +204,13 @@ def remove_similar_lines(
     through, except that one named ``n_lines_removed`` is replaced.
     """
     texts = docs.select(named(doc_id).alias("id"), named(text).alias("text")).dropna()
+    with session_settings(docs.sparkSession, _MANY_KEYS):
+        kept_lines = _kept_lines(texts, JaccardBound(threshold))
     takes_part, kept = named(doc_id).isNotNull() & named(text).isNotNull(), helper_name()
     marked = with_looked_up(
         docs,
         F.struct(named(doc_id).alias("id"), F.xxhash64(named(text)).alias("version")),
-        _kept_lines(texts, JaccardBound(threshold)),
+        kept_lines,
         lambda found: {kept: F.coalesce(found["numbers"], F.array())},
     )
 
