@@ -25,6 +25,8 @@ from lakeloom.llm.words import WORD_PATTERN
 # seem more common than it is; that costs comparisons but never a match.
 _CELL_BITS = 18
 _LEAST_LEVEL, _TOP_LEVEL = -8, 7
+# A count is scaled to occurrences per 2^27 words, so that a large corpus does not put every slot at the top level.
+_SCALE_BITS = 27
 # A token is a word's level above 60 bits of its hash, so that tokens sort by rarity. At the least level it is unique.
 _HASH_BITS = 60
 # Tokens of this level may occur any number of times, so the semi-join does not gather them but lets them through.
@@ -61,9 +63,12 @@ def _hashed_lines(texts: DataFrame) -> DataFrame:
 def _rarities(lines: DataFrame) -> DataFrame:
     """One row with the array of cells, counted over all lines. A hash's top bits choose the cell, others the slot."""
     slot = F.col("hash").bitwiseAND(-1 << 64 - _CELL_BITS | 60).alias("slot")
+    words = lines.agg(F.sum(F.size("hashes"))).first()[0] or 0
+    scaled = f"floor(log2(count)) - {(words >> _SCALE_BITS).bit_length()}"
+    level = f"least(if(count = 1, 0, greatest({scaled}, 1)) + {_LEAST_LEVEL}, {_TOP_LEVEL})"
     levels = lines.select(F.explode("hashes").alias("hash")).groupBy(slot).count().selectExpr(
         f"shiftrightunsigned(slot, {64 - _CELL_BITS}) AS cell",
-        f"shiftleft(least(floor(log2(count)) + {_LEAST_LEVEL}, {_TOP_LEVEL}) & 15, 60 - int(slot & 60)) AS bits",
+        f"shiftleft({level} & 15, 60 - int(slot & 60)) AS bits",
     )
     every_cell = lines.sparkSession.range(1 << _CELL_BITS).withColumn("bits", F.lit(0))
     cells = levels.union(every_cell).groupBy("cell").agg(F.bit_or("bits").alias("bits"))

@@ -7,6 +7,7 @@ from unittest import mock
 import pytest
 
 from lakeloom.llm import line_dedup
+from lakeloom.llm.frames import session_settings
 from lakeloom.llm.line_dedup import remove_similar_lines
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.support import bag, final_plan, frame, table_rows
@@ -39,11 +40,11 @@ def edited_lines(seed):
     return ["\n".join(make.choice(" \t").join(words) for words in lines[at : at + 5]) for at in range(0, len(lines), 5)]
 
 
-@pytest.mark.parametrize(("threshold", "crowded_level"), [(0.8, 7), (0.6, -2)])
-def test_agrees_with_comparing_all_lines(spark, threshold, crowded_level):
+@pytest.mark.parametrize(("threshold", "crowded_level", "scale_bits"), [(0.8, 7, 27), (0.6, -2, 27), (0.8, 7, 12)])
+def test_agrees_with_comparing_all_lines(spark, threshold, crowded_level, scale_bits):
     long = prose(7, 20_000)
     texts = [*edited_lines(crowded_level), *ODD_TEXTS, *ODD_TEXTS, "a b c d\nD C b a e\r\n\na b c f", long, long[999:]]
-    with mock.patch.object(line_dedup, "_CROWDED_LEVEL", crowded_level):
+    with mock.patch.multiple(line_dedup, _CROWDED_LEVEL=crowded_level, _SCALE_BITS=scale_bits):
         found = remove_similar_lines(documents(spark, texts), threshold=threshold)
     assert bag(found) == without_repeats(texts, threshold)
 
@@ -78,6 +79,24 @@ def test_a_crowd_of_similar_lines_costs_a_few_comparisons_each(spark):
     assert sum(compared) < 2 * len(texts)
 
 
+def test_rarities_do_not_fade_as_the_corpus_grows(spark):
+    texts = [f"everywhere often{n % 4} seldom{n}" for n in range(64)]
+
+    def tokens(copies):
+        lines = line_dedup._hashed_lines(documents(spark, texts * copies).toDF("id", "text"))
+        with mock.patch.object(line_dedup, "_SCALE_BITS", 9):
+            return {tuple(row.tokens) for row in line_dedup._with_tokens(lines).select("tokens").distinct().collect()}
+
+    assert tokens(2) == tokens(256)
+
+
+def test_the_session_keeps_its_own_settings(spark):
+    with session_settings(spark, {"parquet.enable.dictionary": "true"}):
+        before = spark.conf.getAll
+        remove_similar_lines(documents(spark, ["a\na"]))
+        assert spark.conf.getAll == before
+
+
 def test_odd_ids_and_columns(spark):
     rows = [(1, "a\nb"), (1, "a\nb"), (1, "c\na"), (None, "a\na")]
     rows += [(2, "b\n \nc"), (3, " "), (4, None), (5, "d\n" * 50_000)]
