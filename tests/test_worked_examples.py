@@ -3,6 +3,7 @@
 import json
 from datetime import date, datetime
 from decimal import Decimal
+from hashlib import sha256
 
 import pytest
 
@@ -320,6 +321,68 @@ DETAIL_EXAMPLES = [
 ]
 
 
+def comment(load_day, key, content, user, likes, status, text):
+    times = {"created_at": "2024-01-01 08:00:00", "updated_at": f"2024-01-0{load_day} 09:00:00"}
+    values = {"likes": likes, "review_status": status, "comment_text": text, "load_id": f"2024010{load_day}000000"}
+    return {"id": key, "content_id": content, "user_id": user, **times, **values}
+
+
+def digests(*texts):
+    return tuple(sha256(text.encode()).hexdigest() for text in texts)
+
+
+LOAD_TABLES = {
+    "comment_loads": [
+        comment(1, "1", "12", "3", "5", "1", "good"),
+        comment(1, "2", "1", "23", "2000000", "1", "bad"),
+        comment(2, "1", "12", "x", "7", "9", "edited"),
+    ],
+    "biz_records": [
+        record(1, "visit", day(9, 22)),
+        record(1, "visit", day(9, 22), day(9, 27)),
+        record(2, "visit", day(9, 1)),
+        record(3, "visit", day(9, 21), day(9, 24)),
+    ],
+    "market_flows": [{"flow_id": 1, "updated_at": datetime(2024, 2, 29, 16, 30)}],
+}
+
+LOAD_EXAMPLES = [
+    (comments.quarantine_invalid_rows, "id failed_rules", [("2", "likes_range"), ("1", "user_pattern,status_allowed")]),
+    (
+        comments.quality_scorecard,
+        "row_count failed_rows sole_failures",
+        [(2, 1, 1)] + [(2, 0, 0)] * 5 + [(1, 1, 0)] * 2 + [(1, 0, 0)] * 4,
+    ),
+    (
+        comments.load_mapped_table,
+        "comment_id like_count origin body_length",
+        [(1, 5, "academy", 4), (2, 2_000_000, "academy", 3), (1, 7, "academy", 6)],
+    ),
+    (comments.upsert_typed_model, "id user_id comment_text", [("1", None, "edited"), ("2", 23, "bad")]),
+    (
+        comments.safe_hash_keys,
+        "stored_key safe_key",
+        [digests("123", '["12","3"]'), digests("123", '["1","23"]'), digests("12x", '["12","x"]')],
+    ),
+    (activities.recent_window_extract, "record_id update_time", [(1, day(9, 22)), (1, day(9, 27))]),
+    (
+        activities.late_record_versions,
+        "days_late versions caught covered_share",
+        [(0, 2, True, 0.5), (3, 1, True, 0.75), (5, 1, False, 1.0)],
+    ),
+    (
+        reports.delivery_business_dates,
+        "local_stamp local_yesterday local_year_back utc_date utc_time",
+        [("20240301003000", date(2024, 2, 29), date(2023, 3, 1), date(2024, 2, 29), "16:30:00")],
+    ),
+]
+
+
+@pytest.fixture(scope="module")
+def load_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("loads"), **LOAD_TABLES)
+
+
 @pytest.fixture(scope="module")
 def example_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("examples"), **TABLES)
@@ -334,7 +397,7 @@ def detail_dir(spark, tmp_path_factory):
     ("tables", "job", "columns", "expected"),
     [
         pytest.param(tables, *example, id=example[0].__name__)
-        for tables, examples in (("example_dir", EXAMPLES), ("detail_dir", DETAIL_EXAMPLES))
+        for tables, examples in dict(example_dir=EXAMPLES, detail_dir=DETAIL_EXAMPLES, load_dir=LOAD_EXAMPLES).items()
         for example in examples
     ],
 )
