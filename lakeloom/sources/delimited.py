@@ -22,7 +22,7 @@ from lakeloom.functions.text import quote_name
 from lakeloom.settings import FileFormat
 from lakeloom.sources.whole_files import FILE_KEYS, PROBLEM
 
-_PIECE_CHARACTERS = 1 << 20
+PIECE_CHARACTERS = 1 << 20
 
 
 def file_text(content: Column, encoding: str) -> Column:
@@ -58,7 +58,7 @@ def _record(form: FileFormat) -> str:
     return f"{_field(form)}(?:{_literal(form.delimiter)}{_field(form)})*+"
 
 
-def record_pieces(file: BinaryIO, form: FileFormat, characters: int = _PIECE_CHARACTERS) -> Iterator[bytes]:
+def record_pieces(file: BinaryIO, form: FileFormat, characters: int = PIECE_CHARACTERS) -> Iterator[bytes]:
     """A file as small UTF-8 files without a preamble, each with the header and a run of whole records."""
     stream = io.TextIOWrapper(file, form.encoding, "replace", newline="\n")
     for _ in range(form.skip_rows):

@@ -20,6 +20,7 @@ from lakeloom.functions.json_text import parse_json_records
 from lakeloom.functions.text import quote_name
 from lakeloom.settings import FileFormat
 from lakeloom.sources.delimited import file_text, record_pieces
+from lakeloom.sources.json_arrays import NOT_AN_ARRAY, array_pieces
 from lakeloom.sources.whole_files import (
     FILE_KEYS,
     PROBLEM,
@@ -30,6 +31,9 @@ from lakeloom.sources.whole_files import (
     xml_elements,
 )
 
+# The kinds of file that Spark parses, and how each is cut into small UTF-8 files of its kind.
+CUTTERS = {"csv": record_pieces, "json": array_pieces}
+
 # The first bytes by which an XML document shows its encoding without naming it.
 _XML_SIGNATURES = {
     codecs.BOM_UTF8: "utf-8-sig",
@@ -54,7 +58,7 @@ def scan_json(files: DataFrame, form: FileFormat, columns: Sequence[str]) -> Dat
         files.withColumn("_text", computed_once(file_text(F.col("file_bytes"), form.encoding)))
         .select(*FILE_KEYS, PROBLEM, F.posexplode_outer(padded).alias("_position", "_object"))
         .where("_object IS NOT NULL OR _position IS NULL")
-        .withColumn(PROBLEM, F.coalesce(PROBLEM, F.when(F.isnull("_position"), "Not one complete JSON array")))
+        .withColumn(PROBLEM, F.coalesce(PROBLEM, F.when(F.isnull("_position"), NOT_AN_ARRAY)))
         .select("_object.*", *FILE_KEYS, PROBLEM)
     )
 
@@ -93,14 +97,15 @@ def scan_xml(files: DataFrame, form: FileFormat, columns: Sequence[str]) -> Data
 def scan_zip(archives: DataFrame, form: FileFormat) -> DataFrame:
     """The members whose base name fits the format's pattern, as files that carry their archive's path and load.
 
-    Members are inflated one at a time, and delimited ones a piece of :func:`record_pieces` at a time.
+    Members are inflated one at a time, and delimited text and JSON a piece at a time.
     """
+    cut = CUTTERS.get(form.kind)
 
     def members(file: BinaryIO) -> Iterator[Sequence[bytes]]:
         with open_archive(file) as archive:
             for member in archive.infolist():
                 if re.fullmatch(form.member_pattern, posixpath.basename(member.filename)):
                     with open_member(archive, member) as content:
-                        yield from zip(record_pieces(content, form) if form.kind == "csv" else [content.read()])
+                        yield from zip(cut(content, form) if cut else [content.read()])
 
     return parse_each_file(archives, members, ["file_bytes"], pa.binary())

@@ -13,8 +13,8 @@ from lakeloom.functions.text import empty_to_null, quote_name
 from lakeloom.operators.lineage import derive_load_id
 from lakeloom.operators.shaping import rename_positional, require_columns
 from lakeloom.settings import FileFormat, ObjectSource
-from lakeloom.sources.delimited import record_pieces, scan_csv
-from lakeloom.sources.documents import scan_json, scan_xml, scan_zip, text_schema
+from lakeloom.sources.delimited import scan_csv
+from lakeloom.sources.documents import CUTTERS, scan_json, scan_xml, scan_zip, text_schema
 from lakeloom.sources.whole_files import FILE_KEYS, PROBLEM, parse_each_file
 from lakeloom.sources.workbooks import scan_excel
 
@@ -27,12 +27,14 @@ def scan_files(files: DataFrame, form: FileFormat, columns: Sequence[str], by_po
     files = files.select(*FILE_KEYS, source, F.lit(None).cast("string").alias(PROBLEM))
     if form.member_pattern:
         files = scan_zip(files, form)
-    if form.kind != "csv":
-        return _READERS[form.kind](files, form, columns)
-    if "file_uri" in files.columns:
-        files = parse_each_file(files, lambda file: zip(record_pieces(file, form)), ["file_bytes"], pa.binary())
-    in_pieces = form.member_pattern or source == "file_uri"
-    return scan_csv(files, replace(form, encoding="utf-8", skip_rows=0) if in_pieces else form, columns, by_position)
+    cut = CUTTERS.get(form.kind)
+    if cut and "file_uri" in files.columns:
+        files = parse_each_file(files, lambda file: zip(cut(file, form)), ["file_bytes"], pa.binary())
+    in_pieces = cut and (form.member_pattern or source == "file_uri")
+    held = replace(form, encoding="utf-8", skip_rows=0) if in_pieces else form
+    if form.kind == "csv":
+        return scan_csv(files, held, columns, by_position)
+    return _READERS[form.kind](files, held, columns)
 
 
 def readable(records: DataFrame, form: FileFormat) -> DataFrame:
@@ -53,13 +55,11 @@ def scan_folders(
 ) -> DataFrame:
     """Like :func:`scan_files`, for the files in load folders.
 
-    One task streams a file of any size, and many share it if its format is ``splittable``. Only a JSON array is
-    read whole, which limits it to 2 GB; larger ones are to be sent as JSON Lines.
+    One task streams a file of any size, and many share it if its format is ``splittable``.
     """
     if form.splittable:
         return _scan_splittable(spark, list(folders), form, columns, by_position)
-    source = "content AS file_bytes" if form.kind == "json" and not form.member_pattern else "path AS file_uri"
-    files = spark.read.format("binaryFile").load(list(folders)).selectExpr("path AS file_path", source)
+    files = spark.read.format("binaryFile").load(list(folders)).selectExpr("path AS file_path", "path AS file_uri")
     return scan_files(files.withColumn("load_id", derive_load_id(F.col("file_path"))), form, columns, by_position)
 
 

@@ -10,13 +10,14 @@ from urllib.error import HTTPError
 
 import pytest
 
-from lakeloom.errors import SettingsError
+from lakeloom.errors import DamagedFileError, SettingsError
 from lakeloom.settings import ApiSource, Entity, FileFormat, FileSource
 from lakeloom.sinks.layers import overwrite_partitions
 from lakeloom.sources.api_client import HttpTransport, PageRequest, scan_paged_api
 from lakeloom.sources.delimited import record_pieces
 from lakeloom.sources.drop_folder import list_drop_folder, scan_ready_files
 from lakeloom.sources.files import readable, scan_files, scan_folders
+from lakeloom.sources.json_arrays import array_pieces
 from lakeloom.sources.loads import scan_external_table, scan_loads, scan_parquet_merged
 from tests.odd_files import archive, workbook
 from tests.support import bag, final_plan, files_under, frame, session_settings, write_files
@@ -107,6 +108,33 @@ def test_large_stored_files_are_read_in_pieces_and_count_only_if_whole(spark, tm
         assert totals == (4000, 4000, 1000, len(files) - 1)
 
 
+def test_a_json_array_is_cut_only_between_its_elements():
+    elements = [{"a": '],"\\ 医😀', "b": [1, {"c": None}]}, -12.5e30, "x" * 90, [], False, 7] * 20
+    for characters in range(1, 60):
+        text = "\N{BYTE ORDER MARK} " + json.dumps(elements, indent=characters % 2, ensure_ascii=characters % 3 == 0)
+        pieces = list(array_pieces(io.BytesIO(text.encode()), FileFormat("json"), characters))
+        assert [it for piece in pieces for it in json.loads(piece) if it is not None] == elements
+        assert max(map(len, pieces)) < 400
+
+
+# The damage is made up for the test.
+@pytest.mark.parametrize("text", ["", "7", "{}", "[1,2", "[1,2,]", "[,1]", "[1,,2]", "[1 2]", "[1],2", "[NaN]", '["a'])
+def test_a_flawed_json_array_is_refused_wherever_it_is_cut(text):
+    for characters in (1, 2, 3, 100):
+        with pytest.raises(DamagedFileError):
+            list(array_pieces(io.BytesIO(text.encode()), FileFormat("json"), characters))
+
+
+def test_large_json_arrays_are_read_in_pieces_and_count_only_if_whole(spark, tmp_path):
+    text = json.dumps([{"id": n, "note": "医" * 999} for n in range(3000)], ensure_ascii=False).encode("gbk")
+    # The second file is cut off for the test.
+    folder = write_files(tmp_path / LOAD, {"whole": text, "cut": text[:-1], "none": b"[]"})
+    with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"}):
+        found = scan_folders(spark, [folder], FileFormat("json", encoding="gbk"), ["id", "note"])
+        totals = found.selectExpr("count(id)", "count(DISTINCT id)", "min(note)", "count(_problem)", "count(*)").first()
+    assert totals == (3000, 3000, "医" * 999, 1, 3001)
+
+
 def test_workbook_cell_types(spark):
     cells = '<c><v>45536.75</v></c><c><v>45536</v></c><c><v>2.5</v></c><c t="b"><v>1</v></c><c r="AA1"><v>2E3</v></c>'
     form = FileFormat("xlsx", header=False, cell_types={"A": "timestamp", "B": "date"})
