@@ -21,6 +21,9 @@ _JOBS = (
     jobs.document_token_counts,
     jobs.document_encodings,
     jobs.embedding_neighbours,
+    jobs.embedding_clusters,
+    jobs.document_loops,
+    jobs.document_personal_data,
 )
 
 

@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.errors import SettingsError
+from lakeloom.functions.arrays import computed_once
 from lakeloom.llm.byte_bpe import encode_and_decode
+from lakeloom.llm.clustering import cluster_vectors
 from lakeloom.llm.frames import store
 from lakeloom.llm.jaccard_join import jaccard_components
 from lakeloom.llm.line_dedup import remove_similar_lines
 from lakeloom.llm.mixing import Recipe, plan_mix, repeating_weights
 from lakeloom.llm.nearest import build_index, search_index
+from lakeloom.llm.periodic_runs import collapse_runs, most_repeated
+from lakeloom.llm.pii import find_personal_data
+from lakeloom.llm.pii_rules import CERTAIN_KINDS, DOUBTFUL_KINDS
 from lakeloom.llm.quality_classifier import score_quality, train_classifier
 from lakeloom.llm.quality_rules import judge_quality
 from lakeloom.llm.token_counts import count_tokens
 from lakeloom.llm.url_filter import judge_urls, url_rules
 from lakeloom.llm.warc import assemble_captures, payload_digest, read_warc, write_warc
-from lakeloom.session import scratch_folder
+from lakeloom.session import scratch_folder, small_frame
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -138,3 +144,62 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the quality classifier on the corpus' own weak labels, and score each document."""
     docs = read_corpus(spark, data_dir, "documents")
     return score_quality(docs, train_classifier(docs)).select("doc_id", "quality_score", "kept")
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str, dimensions: int = 64, clusters: int = 8) -> DataFrame:
+    """Each vector's cluster and squared distance, their sums, and a digest by which centroids can be compared."""
+    members, centroids = cluster_vectors(read_corpus(spark, data_dir, "embeddings"), dimensions, clusters, seed=3)
+    sums = dict(members.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38,0)"))).dropna().collect())
+    summary = (
+        {
+            "cluster": number,
+            "cluster_inertia": inertia,
+            "inertia": sum(sums.values()),
+            "centroid_sha256": hashlib.sha256(",".join(map(str, centroids[number])).encode()).hexdigest(),
+        }
+        for number, inertia in sums.items()
+    )
+    schema = "cluster int, cluster_inertia decimal(38,0), inertia decimal(38,0), centroid_sha256 string"
+    totals = {name: F.col(name).try_cast("long") for name in ("cluster_inertia", "inertia")}
+    described = members.join(small_frame(spark, summary, schema).withColumns(totals), "cluster", "left")
+    return described.select(*members.columns, *totals, "centroid_sha256")
+
+
+def describe_loops(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs, its most repeated one, and digests of all runs and of the words that stay."""
+    found = collapse_runs(docs).withColumn("top", most_repeated(F.col("runs")))
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    words = F.trim(F.regexp_replace(F.coalesce("collapsed", F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.*",
+        F.expr("1000 * top.length DIV top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2(words, 256).alias("collapsed_sha256"),
+    )
+
+
+def document_loops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document repeats itself in a loop."""
+    return describe_loops(read_corpus(spark, data_dir, "documents"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's findings as ``kind:start:end``, with counts and a digest of those that are certain."""
+
+    def of_kind(name: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"] == name)
+
+    def listed(names: list[str]) -> Column:
+        spans = F.concat(*map(of_kind, names))
+        return F.array_join(F.transform(spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"])), ",")
+
+    certain, doubtful = ([kind.name for kind in kinds] for kinds in (CERTAIN_KINDS, DOUBTFUL_KINDS))
+    found = find_personal_data(read_corpus(spark, data_dir, "documents"))
+    return found.select("doc_id", computed_once(F.col("spans")).alias("spans")).select(
+        "doc_id",
+        *(F.size(of_kind(name)).cast("long").alias(f"n_{name}") for name in certain),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(certain + doubtful).alias("spans"),
+    )
