@@ -35,6 +35,10 @@ class DeliveryError(RuntimeError):
     """A downstream system does not hold exactly what was sent to it."""
 
 
+class PushPausedError(DeliveryError):
+    """A push has sent as many batches as one run may, and has more."""
+
+
 class RejectedRowsError(DeliveryError):
     """A bulk interface refused some rows. ``outcomes`` has every row's result."""
 

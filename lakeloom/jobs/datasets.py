@@ -39,6 +39,7 @@ SCHEMAS = {
         response_id bigint, listing_id bigint, load_id string, endpoint string, url string, page_num int,
         http_status int, fetched_at timestamp_ntz, body string""",
     "inbound_files": "file_path string, modified_at timestamp_ntz, file_bytes binary",
+    "resent_files": "resend_id bigint, file_path string, modified_at timestamp_ntz, file_bytes binary",
     "comment_loads": """
         id string, content_id string, comment_type string, user_id string, open_id string, comment_text string,
         likes string, review_status string, approver_id string, approver_time string, created_at string,

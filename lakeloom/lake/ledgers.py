@@ -28,7 +28,9 @@ LEDGER_SCHEMAS = {
     "definitions": "table_name string, definition string, logged_at timestamp_ntz",
     "landed_files": """
         domain string, entity string, load_id string, file_path string, modified_at timestamp_ntz,
-        landing_path string, archive_path string, size_bytes bigint, sha256 string, logged_at timestamp_ntz""",
+        landing_path string, archive_path string, size_bytes bigint, sha256 string, unchanged boolean,
+        resend_id bigint, logged_at timestamp_ntz""",
+    "landed_responses": "domain string, entity string, load_id string, fingerprint string, logged_at timestamp_ntz",
     "skipped_files": "domain string, entity string, load_id string, run_id string, file_path string, problem string",
     "listings": """
         listing_id bigint, entity string, load_id string, run_id string, endpoint string, parameters string,

@@ -1,7 +1,7 @@
 """Whole-file operations that Spark's readers and writers lack. They work in tasks as well as outside them.
 
-Nothing here deletes. A file appears under its name only once it is complete, so a task that is lost and
-repeated leaves the same files as one that ran once.
+Nothing here deletes a path that it is given. A file appears under its name only once it is complete, so a task that
+is lost and repeated leaves the same files as one that ran once.
 """
 
 from __future__ import annotations
@@ -51,7 +51,7 @@ def make_folder(uri: str) -> None:
     system.create_dir(path)
 
 
-def _entries(folder: str, recursive: bool = False) -> list[fs.FileInfo]:
+def entries(folder: str, recursive: bool = False) -> list[fs.FileInfo]:
     """What a folder holds, less the names that Spark treats as hidden."""
     system, path = _resolve(folder)
     found = system.get_file_info(fs.FileSelector(path, allow_not_found=True, recursive=recursive))
@@ -60,16 +60,16 @@ def _entries(folder: str, recursive: bool = False) -> list[fs.FileInfo]:
 
 def list_files(folder: str) -> list[fs.FileInfo]:
     """The files directly in ``folder``, by name."""
-    return sorted((info for info in _entries(folder) if info.is_file), key=lambda info: info.base_name)
+    return sorted((info for info in entries(folder) if info.is_file), key=lambda info: info.base_name)
 
 
 def files_below(folder: str) -> set[str]:
     """The paths of the files in ``folder`` and all its subfolders."""
-    return {info.path for info in _entries(folder, recursive=True) if info.is_file}
+    return {info.path for info in entries(folder, recursive=True) if info.is_file}
 
 
 def has_subfolders(folder: str) -> bool:
-    return any(not info.is_file for info in _entries(folder))
+    return any(not info.is_file for info in entries(folder))
 
 
 def open_file(uri: str) -> pa.NativeFile:
@@ -100,6 +100,24 @@ def create(uri: str) -> Iterator[pa.NativeFile]:
     system.move(unfinished, path)
 
 
+@contextmanager
+def temporary_folder(parent: str, prefix: str = "") -> Iterator[str]:
+    """A new folder in ``parent``, which is removed with all its content when the block ends."""
+    folder = f"{parent}/{prefix}temporary-{uuid.uuid4().hex}"
+    system, path = _resolve(folder)
+    system.create_dir(path)
+    try:
+        yield folder
+    finally:
+        system.delete_dir(path)
+
+
+def move(uri: str, target: str) -> None:
+    """Give a file another name in the same file system."""
+    system, path = _resolve(uri)
+    system.move(path, _resolve(target)[1])
+
+
 def read_text(uri: str) -> str | None:
     """The content of a small UTF-8 file, or ``None`` if there is no such file."""
     return b"".join(read_chunks(uri)).decode() if exists(uri) else None

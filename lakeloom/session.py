@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -16,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakeloom.errors import SettingsError
+from lakeloom.lake import storage
 
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -29,6 +32,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def build_session(
     app_name: str = "lakeloom", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -58,21 +63,37 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The name of a new folder in shared storage."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_temporary_folder.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the scratch folders that it makes. No frame that reads one may outlive it."""
+    with storage.temporary_folder(shared_folder(spark)) as folder:
+        outer = _temporary_folder.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(outer)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``rows`` now, into a table in shared storage that outlives any executor, and return that table.
 
     Unlike a checkpoint, which inherits an estimate, a table has a measured size. So Spark cannot mistake the large
-    output of a small input for something that it may broadcast.
+    output of a small input for something that it may broadcast. ``options`` go to the Parquet writer.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder)
+    rows.write.options(**(options or {})).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def spread(work: DataFrame, *by: str) -> DataFrame:
+    """Deal a list of files to all cores. It is tiny however much it points to, so Spark would leave it to one task."""
+    return work.repartition(work.sparkSession.sparkContext.defaultParallelism, *by)
+
+
 def arrow_rows(rows: Iterable[Mapping[str, Any]], schema: str) -> pa.Table:
     """An Arrow table of a few rows given by column name; missing columns are null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(schema)))
@@ -88,5 +109,5 @@ def concurrently[Item, Result](
 ) -> list[Result]:
     """Run independent Spark actions side by side. All are tried before the first failure is raised."""
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]

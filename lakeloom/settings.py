@@ -35,8 +35,9 @@ class FileFormat:
     With ``member_pattern`` the file is a zip archive, and the members whose base name matches are of ``kind``.
     ``cell_types`` says per workbook column what its numbers are: a number, integer, date or timestamp.
     With ``check_header`` a file is damaged if its header lacks a picked column or has the wrong number of them.
-    ``splittable`` declares one record per line (or per element) and no preamble, which lets many tasks share
-    one large file.
+    A JSON file is an array, or an object that has one under ``records_key``. ``numbered`` adds ``record_no``, each
+    record's place in its file. ``splittable`` declares one record per line (or per element) and no preamble, which
+    lets Spark's own readers take the file. Delimited text is shared between tasks with or without that.
     """
 
     kind: str = "csv"
@@ -45,6 +46,7 @@ class FileFormat:
     escape: str = '"'
     encoding: str = "utf-8"
     skip_rows: int = 0
+    records_key: str | None = None
     row_tag: str | None = None
     sheet: str | None = None
     cell_types: Mapping[str, str] = field(default_factory=dict)
@@ -52,6 +54,7 @@ class FileFormat:
     splittable: bool = False
     check_header: bool = True
     skip_damaged: bool = False
+    numbered: bool = False
 
     def __post_init__(self) -> None:
         _require_one_of("A file kind", self.kind, "csv", "json", "xml", "xlsx")
@@ -60,10 +63,11 @@ class FileFormat:
         _require(self.kind != "xml" or self.row_tag, "XML needs a row tag")
         for cell_type in self.cell_types.values():
             _require_one_of("A cell type", cell_type, "number", "integer", "date", "timestamp")
-        whole_file_only = self.kind == "xlsx" or self.member_pattern or self.skip_rows or self.skip_damaged
+        _require(not self.numbered or self.kind in ("csv", "json"), "Only delimited text and JSON can be numbered")
+        is_framed = self.kind == "xlsx" or self.member_pattern or self.skip_rows or self.records_key
         _require(
-            not (self.splittable and whole_file_only),
-            "Workbooks, archives, preambles and skipping damaged files need whole files",
+            not (self.splittable and (is_framed or self.skip_damaged or self.numbered)),
+            "Workbooks, archives, preambles, envelopes, numbering and skipping damaged files rule out splittable",
         )
 
 
@@ -130,24 +134,56 @@ class RequestWindow:
     step_days: int | None = None
 
 
+@dataclass(frozen=True)
+class RequestStyle:
+    """How an API takes parameters: in the ``query`` of a GET, as a ``json`` body, or as JSON ``text`` after a prefix.
+
+    The page number is one of them, under ``page_key`` and counted from ``first_page``.
+    """
+
+    kind: str = "json"
+    body_prefix: str = ""
+    headers: Mapping[str, str] = field(default_factory=dict, repr=False)
+    page_key: str = "pageNum"
+    first_page: int = 1
+
+    def __post_init__(self) -> None:
+        _require_one_of("A request's kind", self.kind, "query", "json", "text")
+        _require(self.kind == "text" or not self.body_prefix, "Only a text body has a prefix")
+
+
+@dataclass(frozen=True)
+class RequestKeys:
+    """Asks for one listing per distinct value of a table's column, which is sent as text under ``parameter``."""
+
+    table: str
+    column: str
+    parameter: str
+
+
 @dataclass(frozen=True)
 class ApiSource:
     """Paged listings. An endpoint ending in ``*`` stands for every endpoint with that beginning.
 
-    With a ``url`` the endpoints below it are pulled, each request carrying ``parameters``, the page size and the
-    ``window``. Without one, someone else fetches the responses; unless ``strict`` is off, a listing that is
-    incomplete among them fails the load.
+    Without a ``record_schema`` each record reaches the raw layer whole, as the variant ``record``, in which rules and
+    a target's expressions find values like ``record:agent.name``.
+
+    With a ``url`` the endpoints below it are pulled in the ``request`` style, with ``parameters``, the page size if it
+    has a key, the ``window``, and each value of ``per_key`` in turn. Without one, someone else fetches the responses.
+    Unless ``strict`` is off, an incomplete listing fails the load, and so does a pulled one that ends below its total.
     """
 
     endpoints: tuple[str, ...]
-    record_schema: str
+    record_schema: str | None = None
     records_key: str = "data"
     total_path: str = "paging.total"
     url: str | None = None
+    request: RequestStyle = field(default_factory=RequestStyle)
     parameters: Mapping[str, Any] = field(default_factory=dict)
     page_size: int = 1000
-    page_size_key: str = "pageSize"
+    page_size_key: str | None = "pageSize"
     window: RequestWindow | None = None
+    per_key: RequestKeys | None = None
     strict: bool = True
 
     def __post_init__(self) -> None:
@@ -157,18 +193,23 @@ class ApiSource:
 
 @dataclass(frozen=True)
 class ObjectSource:
-    """A bulk extract of one CRM object. Its files are described by the entity's ``files``."""
+    """A bulk extract of one CRM object. Its files are described by the entity's ``files``.
 
-    fields: tuple[str, ...]
+    Without a list of ``fields``, loads reach the raw layer with all that their headers name.
+    """
+
+    fields: tuple[str, ...] = ()
     stamp_field: str = "SystemModstamp"
+    deletion_field: str | None = None
     origin: str = "crm"
     destination: str = "lake"
 
     def columns(self) -> tuple[str, ...]:
-        """The listed fields and the modification stamp, in lower case. Only a job into the lake has any."""
+        """The listed fields, the stamp and the deletion flag, in lower case. Only a job into the lake has any."""
         direction = f"from {self.origin} to {self.destination}"
         _require(direction == "from crm to lake", f"This extract goes {direction}, not from crm to lake")
-        return tuple(dict.fromkeys(name.lower() for name in (*self.fields, self.stamp_field)))
+        names = filter(None, (*self.fields, self.stamp_field, self.deletion_field))
+        return tuple(dict.fromkeys(name.lower() for name in names))
 
 
 @dataclass(frozen=True)
@@ -285,12 +326,15 @@ class Target:
     """The warehouse table that an entity's loads end in.
 
     ``append`` adds the pending loads after removing the rows for which ``cleanup`` is true (``true`` truncates).
-    ``upsert`` replaces the rows that share ``keys`` with a pending row. Rows are shaped by ``mapping``, or
-    converted to the typed ``columns`` (by name, or through ``expressions``), or else copied as text, with their
-    ``load_id`` unless ``keep_load_id`` is off.
+    ``upsert`` replaces the rows that share ``keys`` with a pending row. ``replicate`` keeps for each key the one row
+    with the greatest ``version`` columns, whichever load brought it. If the condition ``deleted`` is true for that
+    row, readers do not see it, but it stays to keep older versions out.
+
+    Rows are shaped by ``mapping``, or converted to the typed ``columns`` (by name, or through ``expressions``), or else
+    copied as text, with their ``load_id`` unless ``keep_load_id`` is off.
 
-    A run rewrites only the partitions that it changes. Without ``partition_by`` a partition is one load, or for an
-    upsert a range of about ``range_rows`` keys of one load.
+    A run rewrites only the partitions that it changes. Without ``partition_by`` a partition is one load, or in a table
+    with keys a range of about ``range_rows`` keys of one load.
     """
 
     schema: str
@@ -306,12 +350,16 @@ class Target:
     partition_by: str | None = None
     keep_load_id: bool = True
     range_rows: int = 2_000_000
+    version: tuple[str, ...] = ()
+    deleted: str | None = None
 
     def __post_init__(self) -> None:
-        _require_one_of("A target's mode", self.mode, "append", "upsert")
-        _require(self.mode != "upsert" or self.keys, "An upsert needs key columns")
+        _require_one_of("A target's mode", self.mode, "append", "upsert", "replicate")
+        _require(self.mode == "append" or self.keys, f"To {self.mode}, a target needs key columns")
+        _require(bool(self.version) == (self.mode == "replicate"), "A replica, and only a replica, has version columns")
+        _require(self.mode == "replicate" or not self.deleted, "Only a replica knows of deleted rows")
         _require(not (self.columns and self.mapping), "A target takes a column list or a mapping, not both")
-        _require(self.mode == "append" or not self.cleanup, "An upsert takes no clean-up")
+        _require(self.mode == "append" or not self.cleanup, "Only an append takes a clean-up")
         _require(self.range_rows > 0, "A key range has at least one row")
 
     @property
@@ -346,6 +394,10 @@ class Entity:
     country: str = "CN"
     soft_fail: bool = False
 
+    def __post_init__(self) -> None:
+        undeclared = self.api and not self.api.record_schema
+        _require(not (undeclared and self.flat), f"{self} needs a record schema to be flattened")
+
     @property
     def system(self) -> str:
         return self.source_system.split("_")[0]
@@ -374,9 +426,10 @@ class TargetField:
 class OutboundJob:
     """A hand-over of rows to another system.
 
-    ``query`` reads the ``source`` system, naming each table in braces, and ``target`` is ``files`` or ``bulk``. ``key``
-    names the field by which a bulk receiver knows a record. With ``check_values`` nothing is pushed unless every row
-    fits the receiver's ``fields``.
+    ``query`` reads the ``source`` system, naming each table in braces. ``target`` is ``files``, ``bulk``, or ``sync``
+    for a bulk push of only the rows that the receiver has not accepted before. ``key`` names the field by which a bulk
+    receiver knows a record. With ``check_values`` nothing is pushed unless every row fits the receiver's ``fields``.
+    ``batches_per_run`` is the receiver's quota: a push that needs more pauses, and goes on when it is run again.
     """
 
     name: str
@@ -386,6 +439,7 @@ class OutboundJob:
     max_file_bytes: int = 96_000_000
     concurrency: int = 8
     batch_rows: int = 10_000
+    batches_per_run: int | None = None
     active: bool = True
     domain: str = "outbound"
     query: str | None = None
