@@ -15,17 +15,13 @@ def parse_complete_json(text: Column, data_type: str) -> Column:
     """The value of text that is exactly one JSON document of this type, and null for any other text.
 
     ``from_json`` alone salvages the beginning of a cut-off document and ignores what follows a complete one. So the
-    text is made the first of two items of a list, in an object whose last key is reached only after that list.
+    text has to pass both as the only element of a list and as a member of an object whose last key is reached after
+    it. Whatever could follow a document in one of the two is an error in the other.
     """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',null],"reached":true}'))
-    parsed = F.from_json(wrapped, f"items array<{data_type}>, reached boolean, flawed string", _STRICT)
-
-    def if_sound(whole: Column) -> Column:
-        items = whole["items"]
-        is_alone = (F.size(items) == 2) & F.get(items, 1).isNull()
-        return F.when(whole["reached"] & whole["flawed"].isNull() & is_alone, F.get(items, 0))
-
-    return with_value(parsed, if_sound)
+    is_alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"reached":true}'))
+    parsed = F.from_json(wrapped, f"value {data_type}, reached boolean, flawed string", _STRICT)
+    return F.when(is_alone, with_value(parsed, lambda it: F.when(it["reached"] & it["flawed"].isNull(), it["value"])))
 
 
 def parse_json_records(text: Column, record_type: str, key: str | None = None) -> Column:

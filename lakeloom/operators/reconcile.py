@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.errors import SettingsError
+from lakeloom.functions.text import quote_name
 from lakeloom.operators.joins import collapse_copies, join_lookup
 
 COPIES = "_copies"
@@ -80,3 +81,23 @@ def compare_datasets(sides: Mapping[str, DataFrame], keys: Sequence[str], values
         .otherwise("different")
     )
     return by_key.select(*keys, ones, twos, outcome.alias("outcome"))
+
+
+def compare_by_position(sides: Mapping[str, DataFrame], position: str, values: Sequence[str]) -> DataFrame:
+    """Compare two named tables as text, row by row, null equal to null. Each has a ``position`` at most once.
+
+    Returns the position, an ``outcome`` (``equal``, ``different`` or ``only_<name>``), the ``differing_columns`` joined
+    by commas if there are any, and each side's values as a struct under its name.
+    """
+    one, two = (F.col(quote_name(side)) for side in sides)
+    texts = F.struct(*(F.col(quote_name(name)).cast("string").alias(name) for name in values))
+    first, second = (rows.select(position, texts.alias(side)) for side, rows in sides.items())
+    unequal = F.concat_ws(",", *(F.when(~one[name].eqNullSafe(two[name]), name) for name in values))
+    surplus = F.coalesce(*(F.when(other.isNull(), f"only_{side}") for side, other in zip(sides, (two, one))))
+    return first.join(second, position, "full").select(
+        position,
+        F.coalesce(surplus, F.when(unequal == "", "equal").otherwise("different")).alias("outcome"),
+        F.when(surplus.isNull() & (unequal != ""), unequal).alias("differing_columns"),
+        one,
+        two,
+    )

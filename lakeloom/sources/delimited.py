@@ -8,10 +8,12 @@ stored file is first cut into pieces of whole records, so that its size does not
 from __future__ import annotations
 
 import codecs
-import io
+import math
 import re
-from collections.abc import Iterator, Sequence
-from typing import BinaryIO
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,9 +22,17 @@ from pyspark.sql import functions as F
 from lakeloom.functions.arrays import computed_once
 from lakeloom.functions.text import quote_name
 from lakeloom.settings import FileFormat
-from lakeloom.sources.whole_files import FILE_KEYS, PROBLEM
+from lakeloom.sources.text_lines import LineReader
+from lakeloom.sources.whole_files import FILE_KEYS, PROBLEM, RECORD_NO, RECORDS_BEFORE
 
-PIECE_CHARACTERS = 1 << 20
+PIECE_SIZE = 1 << 20
+
+
+class Progress(NamedTuple):
+    """How many ``records`` end in some lines, and whether the last line ends ``inside`` quotes."""
+
+    records: int
+    inside: bool
 
 
 def file_text(content: Column, encoding: str) -> Column:
@@ -58,22 +68,62 @@ def _record(form: FileFormat) -> str:
     return f"{_field(form)}(?:{_literal(form.delimiter)}{_field(form)})*+"
 
 
-def record_pieces(file: BinaryIO, form: FileFormat, characters: int = PIECE_CHARACTERS) -> Iterator[bytes]:
-    """A file as small UTF-8 files without a preamble, each with the header and a run of whole records."""
-    stream = io.TextIOWrapper(file, form.encoding, "replace", newline="\n")
-    for _ in range(form.skip_rows):
-        stream.readline()
-    whole_records = re.compile(rf'(?:[^"\n]*+\n|{_record(form)}\r?\n)*+')
-    first_record = re.compile(rf"(?:\r?\n)*+{_record(form)}\r?\n" if form.header else "")
-    header, pending = None, stream.read(1).removeprefix("\N{BYTE ORDER MARK}")
-    while more := stream.read(characters):
-        pending += more
-        if header is None and (found := first_record.match(pending)):
-            header, pending = found[0], pending[found.end() :]
-        if header is not None and len(more) == characters and (end := whole_records.match(pending).end()):
-            yield (header + pending[:end]).encode()
-            pending = pending[end:]
-    yield ((header or "") + pending).encode()
+def _progress(form: FileFormat) -> Callable[[str, bool], Progress]:
+    """A function that follows the records through whole lines, given whether those start inside quotes."""
+    record_or_rest = re.compile(rf'(?:\r?\n)*+(?:[^"\n]*+\n|{_record(form)}\r?\n)|((?s:.+))')
+
+    def follow(lines: str, inside: bool) -> Progress:
+        *records, rest = record_or_rest.findall('"' * inside + lines + "\r\n\n")
+        return Progress(len(records), '"' in rest)
+
+    return follow
+
+
+def _rest_of_record(lines: Iterator[str], form: FileFormat, inside: bool = True) -> Iterator[str]:
+    """The lines through which the open record, or else the next one, runs."""
+    follow = _progress(form)
+    for line in lines:
+        yield line
+        ended, inside = follow(line, inside)
+        if ended:
+            return
+
+
+def open_records(file: BinaryIO, form: FileFormat) -> tuple[LineReader, str]:
+    """A stored file from its first record on, and its header."""
+    reader = LineReader(file, form.encoding)
+    deque(islice(reader.blocks(), form.skip_rows), maxlen=0)
+    return reader, "".join(_rest_of_record(reader.blocks(), form, inside=False)) if form.header else ""
+
+
+def survey_range(file: BinaryIO, form: FileFormat, start: int, end: int) -> list[Progress]:
+    """How far the lines that start in a range of bytes get if they begin outside quotes, and if they begin inside."""
+    (reader, _), follow = open_records(file, form), _progress(form)
+    reader.skip_to(start)
+    outcomes = [Progress(0, False), Progress(0, True)]
+    for lines in reader.blocks(PIECE_SIZE, end):
+        steps = {inside: follow(lines, inside) for inside in {outcome.inside for outcome in outcomes}}
+        outcomes = [Progress(records + steps[inside].records, steps[inside].inside) for records, inside in outcomes]
+    return outcomes
+
+
+def record_pieces(
+    file: BinaryIO,
+    form: FileFormat,
+    start: int = 0,
+    end: float = math.inf,
+    inside: bool = False,
+    size: int = PIECE_SIZE,
+) -> Iterator[tuple[bytes, int]]:
+    """The records that start in a range of bytes as small UTF-8 files with the header, and the number in each."""
+    (reader, header), follow = open_records(file, form), _progress(form)
+    reader.skip_to(start)
+    if inside:
+        deque(_rest_of_record(reader.blocks(end=end), form), maxlen=0)
+    for lines in reader.blocks(size, end):
+        records, is_open = follow(lines, False)
+        rest = _rest_of_record(reader.blocks(), form) if is_open else ()
+        yield "".join([header, lines, *rest]).encode(), records + is_open
 
 
 def file_records(content: Column, form: FileFormat, first_only: bool = False) -> Column:
@@ -133,21 +183,23 @@ def scan_csv(files: DataFrame, form: FileFormat, columns: Sequence[str], by_posi
 
     records, problem = F.col("_records"), F.col(PROBLEM)
     located = (
-        files.select(*FILE_KEYS, file_records(F.col("file_bytes"), form).alias("_records"), PROBLEM)
+        files.select(*FILE_KEYS, RECORDS_BEFORE, file_records(F.col("file_bytes"), form).alias("_records"), PROBLEM)
         .withColumn("_names", _names(records, form))
         .withColumn("_places", places)
         .withColumn(PROBLEM, F.coalesce(problem, F.when(misfit & (F.array_size(records) > 1), complaint)))
     )
     body = F.when(problem.isNull(), F.slice(records, 1 + form.header, F.array_size(records))).otherwise(F.array())
     complaints = F.when(problem.isNotNull(), F.array(problem)).otherwise(F.array())
-    lines = F.inline(F.arrays_zip(body.alias("_record"), complaints.alias(PROBLEM)))
+    lines = F.posexplode(F.arrays_zip(body.alias("record"), complaints.alias(PROBLEM))).alias("_position", "_line")
     picked = F.transform("_places", lambda place: F.get("_fields", place))
     values = F.transform(
         F.transform(picked, lambda field: _unquote(field, form)), lambda text: F.when(text != "", text)
     )
+    named = (f"_values[{at}] AS {quote_name(name)}" for at, name in enumerate(columns))
+    number = [f"{RECORDS_BEFORE} + _position + 1 AS {RECORD_NO}"] if form.numbered else []
     return (
-        located.select(*FILE_KEYS, "_places", lines)
-        .withColumn("_fields", computed_once(_split(F.col("_record"), form)))
+        located.select(*FILE_KEYS, RECORDS_BEFORE, "_places", lines)
+        .withColumn("_fields", computed_once(_split(F.col("_line.record"), form)))
         .withColumn("_values", computed_once(values))
-        .selectExpr(*(f"_values[{at}] AS {quote_name(name)}" for at, name in enumerate(columns)), *FILE_KEYS, PROBLEM)
+        .selectExpr(*named, *number, *FILE_KEYS, f"_line.{PROBLEM}")
     )

@@ -10,7 +10,6 @@ from collections.abc import Iterator, Sequence
 from typing import BinaryIO
 from xml.etree import ElementTree
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -23,8 +22,12 @@ from lakeloom.sources.delimited import file_text, record_pieces
 from lakeloom.sources.json_arrays import NOT_AN_ARRAY, array_pieces
 from lakeloom.sources.whole_files import (
     FILE_KEYS,
+    PIECE_COLUMNS,
     PROBLEM,
+    RECORD_NO,
+    RECORDS_BEFORE,
     damaged_if,
+    numbered_pieces,
     open_archive,
     open_member,
     parse_each_file,
@@ -32,7 +35,7 @@ from lakeloom.sources.whole_files import (
 )
 
 # The kinds of file that Spark parses, and how each is cut into small UTF-8 files of its kind.
-CUTTERS = {"csv": record_pieces, "json": array_pieces}
+_CUTTERS = {"csv": record_pieces, "json": array_pieces}
 
 # The first bytes by which an XML document shows its encoding without naming it.
 _XML_SIGNATURES = {
@@ -49,17 +52,18 @@ def text_schema(columns: Sequence[str]) -> StructType:
 
 
 def scan_json(files: DataFrame, form: FileFormat, columns: Sequence[str]) -> DataFrame:
-    """One row per object of files that are one JSON array each. ``columns`` are case-sensitive keys."""
+    """One row per object in the one array that each file is or holds. ``columns`` are case-sensitive keys."""
     keys = ", ".join(f"{quote_name(name)} string" for name in columns)
-    objects = parse_json_records(F.col("_text"), f"struct<{keys}>")
+    objects = F.array_compact(parse_json_records(F.col("_text"), f"struct<{keys}>", form.records_key))
     # An intact file is exploded behind one extra element, so only a damaged one yields a row without a position.
     padded = F.concat(F.array(F.lit(None)), objects)
+    number = [(F.col(RECORDS_BEFORE) + F.col("_position")).alias(RECORD_NO)] if form.numbered else []
     return (
         files.withColumn("_text", computed_once(file_text(F.col("file_bytes"), form.encoding)))
-        .select(*FILE_KEYS, PROBLEM, F.posexplode_outer(padded).alias("_position", "_object"))
+        .select(*FILE_KEYS, PROBLEM, RECORDS_BEFORE, F.posexplode_outer(padded).alias("_position", "_object"))
         .where("_object IS NOT NULL OR _position IS NULL")
         .withColumn(PROBLEM, F.coalesce(PROBLEM, F.when(F.isnull("_position"), NOT_AN_ARRAY)))
-        .select("_object.*", *FILE_KEYS, PROBLEM)
+        .select("_object.*", *number, *FILE_KEYS, PROBLEM)
     )
 
 
@@ -97,15 +101,16 @@ def scan_xml(files: DataFrame, form: FileFormat, columns: Sequence[str]) -> Data
 def scan_zip(archives: DataFrame, form: FileFormat) -> DataFrame:
     """The members whose base name fits the format's pattern, as files that carry their archive's path and load.
 
-    Members are inflated one at a time, and delimited text and JSON a piece at a time.
+    Members are inflated one at a time, and delimited text and JSON a piece at a time. Record numbers run on from one
+    member to the next.
     """
-    cut = CUTTERS.get(form.kind)
+    cut = _CUTTERS.get(form.kind)
 
-    def members(file: BinaryIO) -> Iterator[Sequence[bytes]]:
+    def members(file: BinaryIO) -> Iterator[tuple[bytes, int]]:
         with open_archive(file) as archive:
             for member in archive.infolist():
                 if re.fullmatch(form.member_pattern, posixpath.basename(member.filename)):
                     with open_member(archive, member) as content:
-                        yield from zip(cut(content, form) if cut else [content.read()])
+                        yield from cut(content, form) if cut else [(content.read(), 0)]
 
-    return parse_each_file(archives, members, ["file_bytes"], pa.binary())
+    return parse_each_file(archives, lambda file: numbered_pieces(members(file)), PIECE_COLUMNS)

@@ -1,11 +1,12 @@
 """Which files of a drop folder belong to which entity and date, and which of them are ready.
 
 A drop folder is a frame with a row per file: ``file_path`` (relative to the folder), ``modified_at``, and either
-the content as ``file_bytes`` or its address as ``file_uri``.
+the content as ``file_bytes`` or its ``file_uri`` and ``file_size``.
 """
 
 from __future__ import annotations
 
+import posixpath
 import re
 from collections.abc import Iterator, Sequence
 from itertools import batched
@@ -13,14 +14,16 @@ from itertools import batched
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from lakeloom.functions.text import sql_text
 from lakeloom.lake import storage
 from lakeloom.operators.joins import match_existence
-from lakeloom.session import materialize, small_frame
+from lakeloom.session import materialize, small_frame, spread
 from lakeloom.settings import Entity
 
 MARKER_EXTENSION = "ok"
+LISTING_SCHEMA = "file_path string, file_uri string, modified_at timestamp_ntz, file_size bigint"
 
 _FILES_PER_BATCH = 10_000
 
@@ -30,20 +33,38 @@ def source_folder(entity: Entity) -> str:
     return entity.need("files").folder.format(domain=entity.domain, entity=entity.name).rstrip("/")
 
 
+def _opened(listing: DataFrame, root: str, recursive: bool) -> DataFrame:
+    """A listing in which each folder, known by having no ``file_size``, is replaced by what it holds."""
+
+    def content(folder: str) -> Iterator[dict]:
+        for info in storage.entries(posixpath.join(root, folder)):
+            path = posixpath.join(folder, info.base_name)
+            if info.is_file:
+                moment = info.mtime_ns // 1000
+                yield {"file_path": path, "file_uri": f"{root}/{path}", "modified_at": moment, "file_size": info.size}
+            else:
+                yield from content(path) if recursive else [{"file_path": path}]
+
+    def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = (entry for batch in batches for entry in batch.to_pylist())
+        found = (it for entry in given for it in ([entry] if entry["file_uri"] else content(entry["file_path"])))
+        for entries in batched(found, _FILES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(entries), schema)
+
+    schema = to_arrow_schema(listing.schema)
+    return listing.mapInArrow(open_folders, LISTING_SCHEMA)
+
+
 def list_drop_folder(spark: SparkSession, root: str, entities: Sequence[Entity]) -> DataFrame:
     """A snapshot of the entities' folders under ``root``. Unlike Spark's file sources it includes empty files."""
+    folders = small_frame(spark, ({"file_path": name} for name in set(map(source_folder, entities))), LISTING_SCHEMA)
+    return materialize(_opened(folders, root, recursive=False).dropna(subset="file_size"))
+
 
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for folder in (folder for batch in batches for folder in batch["folder"].to_pylist()):
-            for found in batched(storage.list_files(f"{root}/{folder}"), _FILES_PER_BATCH):
-                paths = pa.array([f"{folder}/{info.base_name}" for info in found], pa.string())
-                times = pa.array([info.mtime_ns // 1000 for info in found], pa.timestamp("us"))
-                empty = pa.array([info.size == 0 for info in found], pa.bool_())
-                yield pa.record_batch({"file_path": paths, "modified_at": times, "is_empty": empty})
-
-    folders = small_frame(spark, ({"folder": name} for name in set(map(source_folder, entities))), "folder string")
-    listing = folders.mapInArrow(list_folders, "file_path string, modified_at timestamp_ntz, is_empty boolean")
-    return materialize(listing).withColumn("file_uri", F.concat(F.lit(f"{root}/"), "file_path"))
+def list_tree(spark: SparkSession, root: str) -> DataFrame:
+    """The files anywhere under ``root`` that Spark would read. Its subfolders are listed by many tasks."""
+    top = _opened(small_frame(spark, [{"file_path": ""}], LISTING_SCHEMA), root, recursive=False)
+    return _opened(spread(top, "file_path"), root, recursive=True)
 
 
 def _classify(drop: DataFrame, entities: Sequence[Entity], extension: str | None) -> DataFrame:

@@ -13,24 +13,39 @@ from lakeloom.functions.text import empty_to_null, quote_name
 from lakeloom.operators.lineage import derive_load_id
 from lakeloom.operators.shaping import rename_positional, require_columns
 from lakeloom.settings import FileFormat, ObjectSource
-from lakeloom.sources.delimited import scan_csv
-from lakeloom.sources.documents import CUTTERS, scan_json, scan_xml, scan_zip, text_schema
-from lakeloom.sources.whole_files import FILE_KEYS, PROBLEM, parse_each_file
+from lakeloom.sources.byte_ranges import cut_delimited
+from lakeloom.sources.delimited import open_records, scan_csv
+from lakeloom.sources.documents import scan_json, scan_xml, scan_zip, text_schema
+from lakeloom.sources.json_arrays import array_pieces
+from lakeloom.sources.whole_files import (
+    FILE_KEYS,
+    PIECE_COLUMNS,
+    PROBLEM,
+    RECORDS_BEFORE,
+    map_files,
+    numbered_pieces,
+    parse_each_file,
+)
 from lakeloom.sources.workbooks import scan_excel
 
 _READERS = {"json": scan_json, "xml": scan_xml, "xlsx": scan_excel}
 
 
 def scan_files(files: DataFrame, form: FileFormat, columns: Sequence[str], by_position: bool = False) -> DataFrame:
-    """The records of files that a frame holds or names: ``columns``, ``file_path``, ``load_id`` and ``_problem``."""
-    source = "file_bytes" if "file_bytes" in files.columns else "file_uri"
-    files = files.select(*FILE_KEYS, source, F.lit(None).cast("string").alias(PROBLEM))
+    """The records of files: ``columns``, ``record_no`` if asked for, ``file_path``, ``load_id`` and ``_problem``.
+
+    The frame holds each file as ``file_bytes``, or names it by ``file_uri`` and ``file_size``.
+    """
+    is_stored = "file_bytes" not in files.columns
+    source = ("file_uri", "file_size") if is_stored else ("file_bytes",)
+    files = files.selectExpr(*FILE_KEYS, *source, f"string(NULL) AS {PROBLEM}", f"0L AS {RECORDS_BEFORE}")
     if form.member_pattern:
         files = scan_zip(files, form)
-    cut = CUTTERS.get(form.kind)
-    if cut and "file_uri" in files.columns:
-        files = parse_each_file(files, lambda file: zip(cut(file, form)), ["file_bytes"], pa.binary())
-    in_pieces = cut and (form.member_pattern or source == "file_uri")
+    elif is_stored and form.kind == "csv":
+        files = cut_delimited(files, form)
+    elif is_stored and form.kind == "json":
+        files = parse_each_file(files, lambda file: numbered_pieces(array_pieces(file, form)), PIECE_COLUMNS)
+    in_pieces = form.kind in ("csv", "json") and (form.member_pattern or is_stored)
     held = replace(form, encoding="utf-8", skip_rows=0) if in_pieces else form
     if form.kind == "csv":
         return scan_csv(files, held, columns, by_position)
@@ -50,17 +65,28 @@ def scan_object_extract(files: DataFrame, form: FileFormat, source: ObjectSource
     return readable(scan_files(files, replace(form, check_header=False), source.columns()), form).drop("file_path")
 
 
+def _stored_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    listing = spark.read.format("binaryFile").load(list(folders))
+    files = listing.selectExpr("path AS file_path", "path AS file_uri", "length AS file_size")
+    return files.withColumn("load_id", derive_load_id(F.col("file_path")))
+
+
 def scan_folders(
     spark: SparkSession, folders: Sequence[str], form: FileFormat, columns: Sequence[str], by_position: bool = False
 ) -> DataFrame:
     """Like :func:`scan_files`, for the files in load folders.
 
-    One task streams a file of any size, and many share it if its format is ``splittable``.
+    Many tasks share a large file if it is delimited text or its format is ``splittable``. One task streams any other.
     """
     if form.splittable:
         return _scan_splittable(spark, list(folders), form, columns, by_position)
-    files = spark.read.format("binaryFile").load(list(folders)).selectExpr("path AS file_path", "path AS file_uri")
-    return scan_files(files.withColumn("load_id", derive_load_id(F.col("file_path"))), form, columns, by_position)
+    return scan_files(_stored_files(spark, folders), form, columns, by_position)
+
+
+def scan_headers(spark: SparkSession, folders: Sequence[str], form: FileFormat) -> DataFrame:
+    """The delimited files in load folders, cut down to their headers as ``file_bytes``. No more of them is read."""
+    files = _stored_files(spark, folders).withColumn(PROBLEM, F.lit(None).cast("string"))
+    return map_files(files, lambda file: [[open_records(file, form)[1].encode()]], {"file_bytes": pa.binary()})
 
 
 def _scan_splittable(

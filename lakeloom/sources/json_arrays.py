@@ -11,13 +11,12 @@ from typing import BinaryIO, NoReturn
 
 from lakeloom.errors import DamagedFileError
 from lakeloom.settings import FileFormat
-from lakeloom.sources.delimited import PIECE_CHARACTERS
+from lakeloom.sources.delimited import PIECE_SIZE
 from lakeloom.sources.whole_files import damaged_if
 
 NOT_AN_ARRAY = "Not one complete JSON array"
 
-_OPENING = re.compile(r"[ \t\r\n]*(?:\[[ \t\r\n]*|\Z)")
-_SEPARATOR = re.compile(r"[ \t\r\n]*,[ \t\r\n]*")
+_MARK = re.compile(r"[ \t\r\n]*([^ \t\r\n])[ \t\r\n]*")
 # A literal, number or escape that is merely cut off is reported at most so far from the end of the text.
 _CUT_OFF_WITHIN = 16
 
@@ -30,39 +29,60 @@ def _decoder() -> json.JSONDecoder:
     return json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=_refuse)
 
 
-def _end_of_whole_elements(start: str) -> int:
-    """In the start of an array, the end of the last element that a comma follows; 0 if there is none."""
-    if not (before := _OPENING.match(start)):
-        raise DamagedFileError(NOT_AN_ARRAY)
-    read_element = _decoder().raw_decode
+def _whole_elements(start: str, key: str | None) -> tuple[int, int]:
+    """In the start of a document, the end of the last element that a comma follows, and the objects up to there."""
+    read, end, objects = _decoder().raw_decode, 0, 0
     with suppress(json.JSONDecodeError):
-        while separator := _SEPARATOR.match(start, read_element(start, before.end())[1]):
-            before = separator
-    return before.start()
+        mark, name = _MARK.match(start), None
+        while mark and name != key:
+            name, after = read(start, mark.end())
+            if colon := _MARK.match(start, after):
+                after = colon.end() if name == key else read(start, colon.end())[1]
+            mark = _MARK.match(start, after)
+        if not mark or mark[1] != "[":
+            return 0, 0
+        while True:
+            element, after = read(start, mark.end())
+            if not (mark := _MARK.match(start, after)) or mark[1] != ",":
+                break
+            end, objects = after, objects + isinstance(element, dict)
+    return end, objects
+
 
+def _check(text: str, key: str | None, is_complete: bool) -> int:
+    """Refuse text with a flaw that more text could not mend, so that the rest of a damaged file is never held.
 
-def _check(text: str, is_complete: bool) -> None:
-    """Refuse text with a flaw that more text could not mend, so that the rest of a damaged file is never held."""
+    Returns the number of objects in the array of a complete text.
+    """
+    if (first := _MARK.match(text)) and first[1] != ("{" if key else "["):
+        raise DamagedFileError(NOT_AN_ARRAY)
     try:
-        _decoder().decode(text)
+        document = _decoder().decode(text)
     except json.JSONDecodeError as error:
         cut_off = error.msg.startswith("Unterminated string") or len(text) - error.pos <= _CUT_OFF_WITHIN
         if is_complete or not cut_off:
             raise DamagedFileError(NOT_AN_ARRAY) from error
+        return 0
+    if not isinstance(elements := document.get(key) if key else document, list):
+        raise DamagedFileError(NOT_AN_ARRAY)
+    return sum(isinstance(element, dict) for element in elements)
+
 
+def array_pieces(file: BinaryIO, form: FileFormat, size: int = PIECE_SIZE) -> Iterator[tuple[bytes, int]]:
+    """A file as small UTF-8 files of its form with whole elements, and the number of objects in each.
 
-def array_pieces(file: BinaryIO, form: FileFormat, characters: int = PIECE_CHARACTERS) -> Iterator[bytes]:
-    """A file as small UTF-8 arrays of whole elements. In all but the first, a null stands for what came before."""
-    stream = io.TextIOWrapper(file, form.encoding, "replace", newline="")
-    pending = stream.read(1).removeprefix("\N{BYTE ORDER MARK}") + stream.read(characters)
+    In all but the first, a null stands for what came before.
+    """
+    key, stream = form.records_key, io.TextIOWrapper(file, form.encoding, "replace", newline="")
+    opening, closing = (f"{{{json.dumps(key)}:[", "]}") if key else ("[", "]")
+    pending = stream.read(1).removeprefix("\N{BYTE ORDER MARK}") + stream.read(size)
     with damaged_if(RecursionError):
-        while more := stream.read(max(characters, len(pending) // 2)):
-            if end := _end_of_whole_elements(pending):
-                yield f"{pending[:end]}]".encode()
-                pending = f"[null{pending[end:]}"
-            _check(pending, is_complete=False)
+        while more := stream.read(max(size, len(pending) // 2)):
+            end, objects = _whole_elements(pending, key)
+            if end:
+                piece, pending = pending[:end] + closing, f"{opening}null{pending[end:]}"
+                # Only the first piece has members of the envelope, which have been skipped but not yet checked.
+                yield piece.encode(), objects if piece.startswith(opening) else _check(piece, key, is_complete=True)
+            _check(pending, key, is_complete=False)
             pending += more
-        if not _OPENING.match(pending):
-            raise DamagedFileError(NOT_AN_ARRAY)
-        _check(pending, is_complete=True)
-    yield pending.encode()
+        yield pending.encode(), _check(pending, key, is_complete=True)

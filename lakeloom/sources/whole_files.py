@@ -11,13 +11,13 @@ import lzma
 import zipfile
 import zlib
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import BinaryIO
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lakeloom.errors import DamagedFileError
@@ -25,6 +25,10 @@ from lakeloom.lake import storage
 
 FILE_KEYS = ("file_path", "load_id")
 PROBLEM = "_problem"
+RECORD_NO = "record_no"
+# A piece is a small UTF-8 file that holds some of a stored file's records.
+RECORDS_BEFORE = "_records_before"
+PIECE_COLUMNS = {"file_bytes": pa.binary(), RECORDS_BEFORE: pa.int64()}
 
 _BATCH_ROWS, _BATCH_LENGTH = 10_000, 4 << 20
 # Only what a file's content can cause. Any other error, such as a store that does not answer, fails the task.
@@ -79,11 +83,21 @@ def xml_elements(stream: BinaryIO | io.TextIOBase, tag: str) -> Iterator[Element
             parents[-1].remove(element)
 
 
+class _KeptOpen(io.BufferedReader):
+    """A file that stays open until its ``with`` block ends, although a parser's text wrapper tries to close it."""
+
+    def close(self) -> None:
+        pass
+
+    def __exit__(self, *details: object) -> None:
+        super().close()
+
+
 def _batched(rows: Iterable[Sequence]) -> Iterator[list[Sequence]]:
     batch, length = [], 0
     for row in rows:
         batch.append(row)
-        length += sum(len(value) for value in row if value)
+        length += sum(len(value) for value in row if isinstance(value, str | bytes))
         if len(batch) >= _BATCH_ROWS or length >= _BATCH_LENGTH:
             yield batch
             batch, length = [], 0
@@ -91,41 +105,55 @@ def _batched(rows: Iterable[Sequence]) -> Iterator[list[Sequence]]:
         yield batch
 
 
+def numbered_pieces(pieces: Iterable[tuple[bytes, int]], before: int = 0) -> Iterator[tuple[bytes, int]]:
+    """Turn each piece's own number of records into the number of those before it."""
+    for piece, records in pieces:
+        yield piece, before
+        before += records
+
+
+def map_files(
+    files: DataFrame, parse: Callable[..., Iterable[Sequence]], columns: Mapping[str, pa.DataType], *arguments: Column
+) -> DataFrame:
+    """Open each file in a task, and stream the rows that ``parse`` makes of it and of the values of ``arguments``."""
+    lineage = [*FILE_KEYS, PROBLEM]
+    schema = pa.schema({**columns, **dict.fromkeys(lineage, pa.string())})
+
+    def rows_of(path: str, load_id: str, problem: str | None, source: bytes | str, *values: object) -> Iterator[tuple]:
+        if not problem:
+            stream = io.BytesIO(source) if isinstance(source, bytes) else storage.open_file(source)
+            try:
+                with _KeptOpen(stream, 1 << 18) as file:
+                    yield from ((*row, path, load_id, None) for row in parse(file, *values))
+            except _DAMAGE as error:
+                problem = f"{type(error).__name__}: {error}"
+        if problem:
+            yield *[None] * len(columns), path, load_id, problem
+
+    def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        named = ((value.as_py() for value in file) for batch in batches for file in zip(*batch.columns))
+        for rows in _batched(row for file in named for row in rows_of(*file)):
+            yield pa.record_batch(list(zip(*rows)), schema=schema)
+
+    source_column = "file_bytes" if "file_bytes" in files.columns else "file_uri"
+    passed = (value.alias(f"_argument_{place}") for place, value in enumerate(arguments))
+    return files.select(*lineage, source_column, *passed).mapInArrow(parse_batches, from_arrow_schema(schema))
+
+
 def parse_each_file(
     files: DataFrame,
     parse: Callable[[BinaryIO], Iterable[Sequence]],
-    columns: Sequence[str],
-    value_type: pa.DataType = pa.string(),
+    columns: Sequence[str] | Mapping[str, pa.DataType],
 ) -> DataFrame:
-    """Stream every file through ``parse``, in tasks. A file that fails half-way contributes nothing but its problem.
+    """Like :func:`map_files`, by default for text columns. A file that fails half-way gives nothing but its problem.
 
     So each is first read to its end. If its rows are more than one batch they are not held, but read again.
     """
-    lineage = [*FILE_KEYS, PROBLEM]
-    schema = pa.schema([*((name, value_type) for name in columns), *((name, pa.string()) for name in lineage)])
-    no_values = [[None] * len(columns)]
-
-    def rows_of(source: bytes | str) -> Iterator[Sequence]:
-        stream = io.BytesIO(source) if isinstance(source, bytes) else storage.open_file(source)
-        with io.BufferedReader(stream, 1 << 18) as file:
-            yield from parse(file)
-
-    def checked(source: bytes | str) -> tuple[Iterable[Sequence], str | None]:
-        try:
-            batches = _batched(rows_of(source))
-            first, more = next(batches, []), deque(batches, maxlen=1)
-        except _DAMAGE as error:
-            return no_values, f"{type(error).__name__}: {error}"
-        return rows_of(source) if more else first, None
-
-    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        for file in (file for batch in batches for file in zip(*batch.columns)):
-            path, load_id, problem, source = (value.as_py() for value in file)
-            rows, problem = (no_values, problem) if problem else checked(source)
-            yield from ((*row, path, load_id, problem) for row in rows)
 
-    def parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch(list(zip(*rows)), schema=schema) for rows in _batched(records(batches)))
+    def if_intact(file: BinaryIO) -> Iterable[Sequence]:
+        batches = _batched(parse(file))
+        first, more = next(batches, []), deque(batches, maxlen=1)
+        file.seek(0)
+        return parse(file) if more else first
 
-    source_column = "file_bytes" if "file_bytes" in files.columns else "file_uri"
-    return files.select(*lineage, source_column).mapInArrow(parse_batches, from_arrow_schema(schema))
+    return map_files(files, if_intact, columns if isinstance(columns, Mapping) else dict.fromkeys(columns, pa.string()))

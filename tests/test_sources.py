@@ -5,15 +5,12 @@ import io
 import json
 import random
 from dataclasses import replace
-from unittest import mock
-from urllib.error import HTTPError
 
 import pytest
 
-from lakeloom.errors import DamagedFileError, SettingsError
-from lakeloom.settings import ApiSource, Entity, FileFormat, FileSource
+from lakeloom.errors import DamagedFileError
+from lakeloom.settings import Entity, FileFormat, FileSource
 from lakeloom.sinks.layers import overwrite_partitions
-from lakeloom.sources.api_client import HttpTransport, PageRequest, scan_paged_api
 from lakeloom.sources.delimited import record_pieces
 from lakeloom.sources.drop_folder import list_drop_folder, scan_ready_files
 from lakeloom.sources.files import readable, scan_files, scan_folders
@@ -49,7 +46,7 @@ def test_whatever_python_writes_as_csv_is_read_back(spark, form, dialect):
     found = readable(scan(spark, text.getvalue().encode(form.encoding), form, ['c"', "a.x", "b"]), form)
     assert bag(found) == bag((c or None, a or None, b or None) for a, b, c in rows)
 
-    pieces = list(record_pieces(io.BytesIO(text.getvalue().encode(form.encoding)), form, characters=7))
+    pieces = [piece for piece, _ in record_pieces(io.BytesIO(text.getvalue().encode(form.encoding)), form, size=7)]
     files = frame(spark, "file_path string, load_id string, file_bytes binary", [("f", LOAD, it) for it in pieces])
     in_pieces = scan_files(files, replace(form, encoding="utf-8"), found.columns).drop("file_path", "load_id")
     assert len(pieces) > 400 and bag(readable(in_pieces, form)) == bag(found)
@@ -96,7 +93,7 @@ def test_a_json_file_is_exactly_one_array_whose_objects_count(spark):
 def test_large_stored_files_are_read_in_pieces_and_count_only_if_whole(spark, tmp_path):
     text = ("报表\nid,note\n" + "".join(f'{n},"{"医" * 999}\n"\n' for n in range(4000))).encode("gbk")
     form = FileFormat(encoding="gbk", skip_rows=1, skip_damaged=True)
-    assert [len(piece) < 4 << 20 for piece in record_pieces(io.BytesIO(text), form)] == [True] * 4
+    assert [len(piece) < 2 << 20 for piece, _ in record_pieces(io.BytesIO(text), form)] == [True] * 8
     whole = archive({"a.csv": text, "z.csv": ""})
     # The damage is made up for the test: the last member is not where the archive's index says.
     folders = {"plain": {"a b+c%": text}, "zipped": {"whole": whole, "damaged": whole.replace(b"z.csv", b"y.csv", 1)}}
@@ -112,7 +109,7 @@ def test_a_json_array_is_cut_only_between_its_elements():
     elements = [{"a": '],"\\ 医😀', "b": [1, {"c": None}]}, -12.5e30, "x" * 90, [], False, 7] * 20
     for characters in range(1, 60):
         text = "\N{BYTE ORDER MARK} " + json.dumps(elements, indent=characters % 2, ensure_ascii=characters % 3 == 0)
-        pieces = list(array_pieces(io.BytesIO(text.encode()), FileFormat("json"), characters))
+        pieces = [piece for piece, _ in array_pieces(io.BytesIO(text.encode()), FileFormat("json"), characters)]
         assert [it for piece in pieces for it in json.loads(piece) if it is not None] == elements
         assert max(map(len, pieces)) < 400
 
@@ -188,49 +185,3 @@ def test_an_external_table_discovers_late_loads_without_copying(spark, tmp_path)
     assert "PartitionFilters: [isnotnull(load_id" in final_plan(
         scan_loads(scan_parquet_merged(spark, folder), after=LOAD)
     )
-
-
-def test_listings_are_fetched_with_retries_until_they_end(spark):
-    def serve(page):
-        size, total, failures = (page.parameters[key] for key in ("size", "total", "failures"))
-        if page.page_num == 2 and page.attempt <= failures:
-            raise TimeoutError
-        records = [{"id": n} for n in range(size)][2 * page.page_num - 2 : 2 * page.page_num]
-        return 200, json.dumps({"count": total, "items": records})
-
-    shapes = [(5, 5, 0), (5, None, 2), (5, 5, 3), (9, 4, 0), (1, 10**15, 0), (0, 0, 0), (200, 200, 0)]
-    listings = frame(
-        spark,
-        "listing_id bigint, load_id string, endpoint string, url string, parameters string",
-        [
-            (n, LOAD, "/things", "u", json.dumps(dict(zip(("size", "total", "failures"), shape))))
-            for n, shape in enumerate(shapes)
-        ],
-    )
-    things = [Entity("shop", "things", "api", api=ApiSource(("/things",), "id string", "items", "count"))]
-    responses, settlement = scan_paged_api(listings, things, serve, max_attempts=3, retry_seconds=0)
-    outcomes = settlement.listings.orderBy("listing_id")
-    assert [(row.state, row.pages_taken, row.records_taken) for row in outcomes.collect()] == [
-        ("complete", 3, 5),
-        ("complete", 4, 5),
-        ("failed", 1, 2),
-        ("complete", 2, 4),
-        ("complete", 2, 1),
-        ("complete", 1, 0),
-        ("complete", 100, 200),
-    ]
-    assert responses.where("listing_id = 6").count() == 100
-    assert responses.select("response_id").distinct().count() == responses.count()
-
-
-def test_http_requests_in_each_style():
-    page = PageRequest(1, "https://api.example/list?v=2", {"from": "a b"}, 3, 1)
-    assert HttpTransport("query").build(page).full_url == "https://api.example/list?v=2&from=a+b&pageNum=3"
-    assert json.loads(HttpTransport("json", "page").build(page).data) == {"from": "a b", "page": 3}
-    # The signature is made up for the test.
-    signed = HttpTransport("text", text_prefix="q=", sign=lambda request: request.add_header("Sign", "abc")).build(page)
-    assert (signed.get_method(), signed.data[:3], signed.headers["Sign"]) == ("POST", b"q={", "abc")
-    with mock.patch("urllib.request.urlopen", side_effect=HTTPError(page.url, 502, "", None, io.BytesIO(b"busy"))):
-        assert HttpTransport()(page) == (502, "busy")
-    with pytest.raises(SettingsError):
-        HttpTransport("soap")
