@@ -1,4 +1,4 @@
-"""The command line: ``python -m lakeloom jobs | run | ingest | load | export | publish``."""
+"""The command line: ``python -m lakeloom jobs | run | ingest | load | export | publish | compare``."""
 
 from __future__ import annotations
 
@@ -19,17 +19,19 @@ from lakeloom.context import LOAD_ID_FORMAT, RunContext, check_load_id
 from lakeloom.errors import NoDataError, SettingsError
 from lakeloom.lake import storage
 from lakeloom.lake.layout import Lake
+from lakeloom.plans.compare import FileSet, compare_files
 from lakeloom.plans.export import Outlets, export_all
 from lakeloom.plans.ingest import Connections, carry_to_model, ingest_all
 from lakeloom.plans.loading import load_named, load_skipped
 from lakeloom.plans.outbound import export_queries, publish_queries
-from lakeloom.plans.pull_api import ApiClient
 from lakeloom.session import build_session
-from lakeloom.settings import Entity, OutboundJob, TableQuery, read_settings
-from lakeloom.sources.api_client import HttpTransport
+from lakeloom.settings import Entity, FileFormat, OutboundJob, TableQuery, read_settings
+from lakeloom.sources.api_client import ApiClient
 from lakeloom.sources.database import Database
 from lakeloom.sources.loads import scan_parquet_merged
 
+_SIDES = ("left", "right")
+
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions under ``lakeloom.jobs`` that need nothing but a session and a data folder, by name."""
@@ -57,7 +59,8 @@ def _parser() -> argparse.ArgumentParser:
     ingest = commands.add_parser("ingest", help="carry configured entities to the raw layer, or further")
     ingest.add_argument("--drop-folder", help="folder into which partners deliver files")
     ingest.add_argument("--api-responses", help="Parquet table of fetched API responses")
-    ingest.add_argument("--transport", metavar="MODULE:NAME", help="what sends API requests; by default JSON over HTTP")
+    ingest.add_argument("--transport", metavar="MODULE:NAME", help="what sends API requests; by default HTTP")
+    ingest.add_argument("--api-filter", default="true", help="SQL that picks listings, such as by window_start")
     ingest.add_argument("--to-model", action="store_true", help="go on to the enriched layer and the target table")
 
     load = commands.add_parser("load", help="load enriched loads into their target, whatever its offset")
@@ -69,6 +72,13 @@ def _parser() -> argparse.ArgumentParser:
     publish = commands.add_parser("publish", help="write configured queries to database tables or gzip files")
     publish.add_argument("--database", help="name of the connection to write to, instead of a destination")
 
+    compare = commands.add_parser("compare", help="compare two folders of files record by record, in file order")
+    compare.add_argument("--columns", nargs="+", required=True, help="the columns to compare")
+    compare.add_argument("--output", help="new folder for every record's outcome as Parquet")
+    for side in _SIDES:
+        compare.add_argument(side, help="a folder of CSV or JSON files")
+        compare.add_argument(f"--{side}-format", default="{}", metavar="JSON", help="its file format; by default CSV")
+
     for command in (ingest, load, export, publish):
         command.add_argument("--settings", required=True, help="JSON file with a list of entities, jobs or queries")
         command.add_argument("--lake", required=True, help="root of the lake")
@@ -154,7 +164,8 @@ def _ingest(arguments: argparse.Namespace) -> int:
         api_responses=arguments.api_responses and spark.read.parquet(arguments.api_responses),
         databases=_databases(arguments),
         tables=_tables(spark, arguments),
-        api_client=ApiClient(pkgutil.resolve_name(arguments.transport) if arguments.transport else HttpTransport()),
+        api_client=ApiClient(pkgutil.resolve_name(arguments.transport)) if arguments.transport else ApiClient(),
+        api_filter=arguments.api_filter,
     )
     lake = _lake(spark, arguments, "ingest")
     runs = ingest_all(lake, entities, connections, lake.run.load_id).collect()
@@ -201,6 +212,20 @@ def _publish(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _compare(arguments: argparse.Namespace) -> int:
+    given, spark = vars(arguments), build_session("compare")
+    forms = read_settings(f"[{arguments.left_format}, {arguments.right_format}]", FileFormat)
+    sides = {side: FileSet(storage.absolute(given[side]), form) for side, form in zip(_SIDES, forms)}
+    compared = compare_files(spark, sides, arguments.columns)
+    if arguments.output:
+        compared.write.parquet(arguments.output)
+        compared = spark.read.parquet(arguments.output)
+    totals = dict(sorted(compared.groupBy("outcome").count().collect()))
+    for outcome, records in totals.items():
+        print(f"{outcome}: {records}")
+    return int(any(outcome != "equal" for outcome in totals))
+
+
 _COMMANDS = {
     "jobs": _list_jobs,
     "run": _run_job,
@@ -208,6 +233,7 @@ _COMMANDS = {
     "load": _load,
     "export": _export,
     "publish": _publish,
+    "compare": _compare,
 }
 
 

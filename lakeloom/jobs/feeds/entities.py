@@ -6,10 +6,22 @@ from collections.abc import Mapping
 from dataclasses import replace
 from datetime import datetime
 
-from lakeloom.settings import ApiSource, CustomList, Entity, FlatSpec, Ordering, RequestWindow, Rule, Target
+from lakeloom.settings import (
+    ApiSource,
+    CustomList,
+    Entity,
+    FlatSpec,
+    Ordering,
+    RequestKeys,
+    RequestStyle,
+    RequestWindow,
+    Rule,
+    Target,
+)
 
 CALL_HISTORY_START = datetime(2022, 2, 23)
 WINDOW_KEYS = ("startTime", "endTime")
+PER_REP = RequestKeys("rep_roster", "rep_id", "repId")
 
 OPPORTUNITY_FIELDS = CustomList("record.customField", code="fieldCode")
 
@@ -173,3 +185,19 @@ def pulled_feeds(url: str) -> list[Entity]:
         MATERIALS.name: {"endpoints": ("/material/folder", "/material/markting", "/material/shared")},
     }
     return [replace(feed, api=replace(feed.api, url=url, **special.get(feed.name, {}))) for feed in ALL_FEEDS]
+
+
+def rep_feeds(url: str) -> list[Entity]:
+    """The feeds that are asked for one rep at a time. Their pages have a fixed size, and each has its own style."""
+
+    def per_rep(name: str, feed: Entity, style: RequestStyle, **parameters: str) -> Entity:
+        asking = {"request": replace(style, headers={"X-Feed": name}), "parameters": parameters, "per_key": PER_REP}
+        api = replace(feed.api, url=url, page_size_key=None, **asking)
+        return Entity("crm", name, "api", api=api, soft_fail=True)
+
+    form_text = RequestStyle("text", body_prefix="data=")
+    return [
+        per_rep("customers", FOLLOWED_CUSTOMERS, RequestStyle("query", page_key="current")),
+        per_rep("messages", MESSAGES, RequestStyle("json", first_page=0)),
+        *(per_rep(stage, OPPORTUNITIES, form_text, saleProcessName=stage) for stage in ("signed", "lost")),
+    ]

@@ -11,18 +11,29 @@ from lakeloom.functions.casts import parse_time
 from lakeloom.functions.text import empty_to_null
 from lakeloom.functions.urls import recording_name
 from lakeloom.jobs.datasets import QUARTER_CLOSE, SCHEMAS, job_lake, read_table
-from lakeloom.jobs.feeds.entities import ALL_FEEDS, CALL_HISTORY_START, CALLS, WINDOW_KEYS, pulled_feeds
+from lakeloom.jobs.feeds.entities import (
+    ALL_FEEDS,
+    CALL_HISTORY_START,
+    CALLS,
+    PER_REP,
+    WINDOW_KEYS,
+    pulled_feeds,
+    rep_feeds,
+)
 from lakeloom.jobs.feeds.flatten import call_rule, feed_records
 from lakeloom.lake.layout import Lake
+from lakeloom.operators.joins import join_lookup
 from lakeloom.operators.loads import high_water_mark
 from lakeloom.operators.periods import HistoryRange, midnight
+from lakeloom.operators.ranking import running_totals
 from lakeloom.plans.ingest import carry_to_model, read_flat_records
-from lakeloom.plans.land_api import account_for_slices, land_history, land_listings, land_records, stored_records
+from lakeloom.plans.land_api import account_for_slices, land_history, land_listings, land_responses, stored_records
 from lakeloom.plans.loading import read_target
-from lakeloom.plans.pull_api import ApiClient, pull_entities
-from lakeloom.plans.run_log import finished_loads
+from lakeloom.plans.pull_api import pull_entities
+from lakeloom.session import materialize
 from lakeloom.sinks.layers import write_landing
 from lakeloom.sources.api import serves, unwrap_envelope
+from lakeloom.sources.api_client import ApiClient
 from lakeloom.streaming.batches import watch_parquet
 from lakeloom.streaming.upserts import stream_call_totals
 
@@ -55,6 +66,26 @@ def pull_feeds(lake: Lake, url: str, client: ApiClient) -> DataFrame:
     )
 
 
+def pull_rep_feeds(lake: Lake, url: str, client: ApiClient, roster: DataFrame) -> DataFrame:
+    """Pull every rostered rep's own records into this run's load, and say where each stands in its listing."""
+    feeds, load_id = rep_feeds(url), lake.run.load_id
+    log = pull_entities(lake, feeds, client, load_id, {PER_REP.table: roster})
+    reps = log.select("listing_id", F.from_json("parameters", "map<string, string>")[PER_REP.parameter].alias("rep_id"))
+    landed = stored_records(lake, CALLS.domain, [(feed.name, load_id) for feed in feeds])
+    keys = F.from_json("record", "id string, externalUserId string").alias("record")
+    records = materialize(landed.select("entity", "listing_id", "page_num", "record_pos", keys))
+    pages = records.groupBy("listing_id", "page_num").count().withColumn("block", F.expr("page_num DIV 1000"))
+    ends = running_totals(pages, ["listing_id"], "block", ["page_num"], {"through_page": "count"})
+    return join_lookup(records, join_lookup(ends, reps, ["listing_id"]), ["listing_id", "page_num"]).selectExpr(
+        "entity",
+        "rep_id",
+        "through_page - count + record_pos AS listing_pos",
+        "page_num",
+        "try_cast(record.id AS bigint) AS source_id",
+        "record.externalUserId AS external_user_id",
+    )
+
+
 def backfill_call_history(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, step: timedelta | None = timedelta(days=6)
 ) -> DataFrame:
@@ -85,12 +116,12 @@ def recording_manifest(spark: SparkSession, data_dir: str, lake: Lake | None = N
     """Write the list of call recordings for a downloader to fetch."""
     lake = lake or job_lake(spark, "recording_manifest")
     manifest = attachment_manifest(feed_records(spark, data_dir, CALLS), f"{CALLS.domain}/{CALLS.name}")
-    return write_landing(manifest, lake.path("manifests", CALLS.name, lake.run.load_id))
+    return write_landing(manifest, lake.path("manifests", CALLS.name, lake.run.load_id)).rows
 
 
 def load_calls(lake: Lake, responses: DataFrame, roster: DataFrame) -> None:
-    """Carry the pulls that have not been landed yet, however late, through all layers into the call table."""
-    land_records(lake, CALLS, responses.where(~F.col("load_id").isin(finished_loads(lake, CALLS, "landing"))))
+    """Carry the pulls that are new or have been retried, however late, through all layers into the call table."""
+    land_responses(lake, [CALLS], responses)
     carry_to_model(lake, CALLS, lambda *loads: read_flat_records(*loads, call_rule(roster)))
 
 
@@ -107,10 +138,14 @@ def api_to_model(spark: SparkSession, data_dir: str, lake: Lake | None = None) -
 
 def stream_daily_call_totals(lake: Lake, folder: str, every: str | None = None) -> DataFrame:
     """Keep the call centre's daily totals up to date from the responses that arrive in a folder."""
-    responses = watch_parquet(lake, folder, SCHEMAS["api_pages"])
-    calls = unwrap_envelope(responses, CALLS.api, "id string, beginAt string, talkTime string").select(
-        F.col("record.id").alias("call_id"),
-        parse_time(F.col("record.beginAt")).alias("begin_at"),
-        F.col("record.talkTime").try_cast("bigint").alias("talk_seconds"),
-    )
-    return stream_call_totals(lake, "call_totals", calls.dropna(subset=["call_id", "begin_at"]), every)
+
+    def calls(responses: DataFrame) -> DataFrame:
+        records = unwrap_envelope(responses, CALLS.api, "id string, beginAt string, talkTime string")
+        return records.select(
+            F.col("record.id").alias("call_id"),
+            parse_time(F.col("record.beginAt")).alias("begin_at"),
+            F.col("record.talkTime").try_cast("bigint").alias("talk_seconds"),
+        ).dropna(subset=["call_id", "begin_at"])
+
+    arriving = watch_parquet(lake, folder, SCHEMAS["api_pages"])
+    return stream_call_totals(lake, "call_totals", arriving.transform(calls), every)

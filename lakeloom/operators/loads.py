@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from lakeloom.errors import SettingsError
 from lakeloom.functions.text import quote_name
 from lakeloom.operators.joins import join_lookup
 
@@ -14,6 +16,8 @@ TARGET_KEYS = ("load_table_schema", "load_table_name")
 FILE_LIST_CHARACTERS = 65_000
 
 _PATH_SHARES = 512
+# A sketch of frequent items is exact until it is full, and this one has room for more loads than one write may hold.
+_MOST_LOADS = 100_000
 
 
 def count_load(rows: DataFrame) -> dict[str, int]:
@@ -21,6 +25,36 @@ def count_load(rows: DataFrame) -> dict[str, int]:
     return dict(sorted(rows.groupBy("load_id").count().collect()))
 
 
+def count_written(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    """Have ``write`` store the rows, and count them on the way instead of in a job of their own.
+
+    ``write`` must not shuffle: only in a job's last stage does a repeated task count once.
+    """
+    observation = Observation()
+    write(rows.observe(observation, F.count("*").alias("rows")))
+    return observation.get["rows"]
+
+
+class LoadTally:
+    """Like :func:`count_written`, by load: write its ``rows``, and then ask it. The loads need not be known before.
+
+    ``by`` names the load's column, after any columns that the counts are to be kept apart by.
+    """
+
+    def __init__(self, rows: DataFrame, *by: str) -> None:
+        group = f"concat_ws('/', {', '.join(f'string({quote_name(name)})' for name in by)})"
+        self._observation = Observation()
+        sketch = F.expr(f"approx_top_k({group}, {_MOST_LOADS}, {2 * _MOST_LOADS})")
+        self.rows = rows.observe(self._observation, sketch.alias("groups"))
+
+    def loads(self, *values: str) -> Counter[str]:
+        """The number of rows in each load, in load order, of those that have these values in the other columns."""
+        groups, prefix = self._observation.get["groups"], "".join(f"{value}/" for value in values)
+        if len(groups) == _MOST_LOADS:
+            raise SettingsError(f"One write cannot count {_MOST_LOADS} loads or more")
+        return Counter({name.removeprefix(prefix): size for name, size in sorted(groups) if name.startswith(prefix)})
+
+
 def describe_loads(rows: DataFrame, key: str) -> DataFrame:
     """Each load's ``row_count`` and its number of distinct non-null keys."""
     return rows.groupBy("load_id").agg(F.count("*").alias("row_count"), F.count_distinct(key).alias(f"{key}_count"))

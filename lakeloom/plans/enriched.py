@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame
 
 from lakeloom.lake.layout import Lake
 from lakeloom.operators.lineage import add_hash_key, add_record_id, add_system_columns
-from lakeloom.operators.loads import count_load
 from lakeloom.operators.quality import quality_split
 from lakeloom.plans.run_log import logged_stage
 from lakeloom.session import concurrently
 from lakeloom.settings import Entity
-from lakeloom.sinks.layers import write_load_partition
+from lakeloom.sinks.layers import clear_loads, write_load_partition
 from lakeloom.sources.loads import scan_loads
 
 
@@ -28,12 +27,17 @@ class Enrichment(NamedTuple):
 def promote_to_enriched(
     lake: Lake, entity: Entity, raw: DataFrame, load_ids: Collection[str] | None = None
 ) -> Enrichment:
-    """Enrich the named loads of ``raw``, or all of them, and log the number of input rows of each."""
+    """Enrich the named loads of ``raw``, or all of them, and log the number of input rows of each.
+
+    The two outputs are written side by side, and those writes are the only passes over the rows.
+    """
     with logged_stage(lake, entity.domain, entity.name, "enriched", load_ids or ()) as counts:
-        rows = scan_loads(raw, load_ids)
-        counts.update(count_load(rows))
-        valid, invalid = quality_split(rows, entity.rules)
+        valid, invalid = quality_split(scan_loads(raw, load_ids), entity.rules)
         keyed = add_hash_key(add_record_id(valid), entity.primary_keys, entity.safe_hash_key)
         stamped = add_system_columns(keyed, entity, lake.run)
-        writes = [(stamped, lake.enriched(entity)), (invalid, lake.quarantine(entity))]
-        return Enrichment(*concurrently(lake.spark, lambda write: write_load_partition(*write, list(counts)), writes))
+        outputs = [(stamped, lake.enriched(entity)), (invalid, lake.quarantine(entity))]
+        enriched, quarantined = concurrently(lake.spark, lambda output: write_load_partition(*output), outputs)
+        counts.update(enriched.size + quarantined.size)
+        for output, written in zip(outputs, (enriched, quarantined)):
+            clear_loads(*output, set(counts) - set(written.size))
+    return Enrichment(enriched.rows, quarantined.rows)

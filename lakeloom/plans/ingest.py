@@ -21,22 +21,26 @@ from lakeloom.plans.enriched import promote_to_enriched
 from lakeloom.plans.land_api import land_fetched, read_landed_records
 from lakeloom.plans.land_database import land_database
 from lakeloom.plans.land_files import land_files
-from lakeloom.plans.loading import load_target
-from lakeloom.plans.pull_api import ApiClient, pull_entities
+from lakeloom.plans.loading import load_target, newest_load
+from lakeloom.plans.pull_api import pull_entities
 from lakeloom.plans.raw import landed_records, promote_to_raw
 from lakeloom.plans.run_log import empty_status, logged_stage, unfinished_loads
 from lakeloom.session import concurrently
 from lakeloom.settings import Entity, find_entity
 from lakeloom.sinks.files import Release
 from lakeloom.sinks.layers import write_landing
+from lakeloom.sources.api_client import ApiClient
 from lakeloom.sources.database import JDBC_URLS, Database
 from lakeloom.sources.drop_folder import list_drop_folder
-from lakeloom.sources.loads import scan_loads, scan_parquet_merged
+from lakeloom.sources.loads import scan_parquet_merged
 
 
 @dataclass(frozen=True)
 class Connections:
-    """How a run reaches its sources. ``drop_folder`` is a folder's URI, or a frame with a row per file."""
+    """How a run reaches its sources. ``drop_folder`` is a folder's URI, or a frame with a row per file.
+
+    ``tables`` are sources themselves or hold the keys of API requests. ``api_filter`` picks the listings to pull.
+    """
 
     drop_folder: DataFrame | str | None = None
     release: Release | None = None
@@ -44,6 +48,7 @@ class Connections:
     databases: Mapping[str, Database] = field(default_factory=dict)
     tables: Mapping[str, DataFrame] = field(default_factory=dict)
     api_client: ApiClient | None = None
+    api_filter: str = "true"
 
 
 def _connected[Connection](connection: Connection | None, entity: Entity) -> Connection:
@@ -66,12 +71,13 @@ def _land_database(lake: Lake, entity: Entity, connections: Connections, load_id
 def _land_table(lake: Lake, entity: Entity, connections: Connections, load_id: str) -> None:
     with logged_stage(lake, entity.domain, entity.name, "landing", [load_id]) as counts:
         table = _connected(connections.tables.get(entity.source_system.partition("_")[2]), entity)
-        counts[load_id] = write_landing(stringify_columns(table), lake.landing(entity, load_id)).count()
+        counts[load_id] = write_landing(stringify_columns(table), lake.landing(entity, load_id)).size
 
 
 def _land_api(lake: Lake, entity: Entity, connections: Connections, load_id: str) -> None:
     if entity.need("api").url:
-        pull_entities(lake, [entity], _connected(connections.api_client, entity), load_id)
+        client = _connected(connections.api_client, entity)
+        pull_entities(lake, [entity], client, load_id, connections.tables, connections.api_filter)
     else:
         land_fetched(lake, entity, _connected(connections.api_responses, entity), load_id)
 
@@ -86,8 +92,10 @@ def _read_extracts(lake: Lake, entity: Entity, load_ids: Collection[str]) -> Dat
 
 
 def read_flat_records(lake: Lake, entity: Entity, load_ids: Collection[str], *rules: EntityRule) -> DataFrame:
-    """An entity's landed API records, flattened by its layout or else with one column per top-level key."""
-    records = scan_loads(read_landed_records(lake, entity), load_ids)
+    """An entity's landed API records: flattened by its layout, with a column per declared key, or else whole."""
+    records = read_landed_records(lake, entity, load_ids)
+    if not entity.api.record_schema:
+        return _picked(entity, records.select("endpoint", "response_id", "record_pos", "record", "load_id"))
     if not entity.flat:
         return _picked(entity, render_flat_text(records.select("record.*", "load_id")))
     spec = replace(entity.flat, columns=tuple(dict.fromkeys([*entity.flat.columns, "load_id"])))
@@ -127,7 +135,7 @@ def ingest(
     with logged_stage(lake, domain, name, "ingest", [check_load_id(load_id)], empty_status(entity)) as counts:
         kind = _source_kind(entity)
         kind.land(lake, entity, connections, load_id)
-        counts[load_id] = promote_to_raw(lake, entity, kind.read(lake, entity, [load_id]), [load_id]).count()
+        counts[load_id] = promote_to_raw(lake, entity, kind.read(lake, entity, [load_id]), [load_id]).size[load_id]
     return counts[load_id]
 
 
@@ -155,6 +163,10 @@ def carry_to_model(lake: Lake, entity: Entity, read: LandedReader | None = None)
     if behind["raw"]:
         promote_to_raw(lake, entity, (read or _source_kind(entity).read)(lake, entity, behind["raw"]), behind["raw"])
     if behind["enriched"] and storage.has_subfolders(lake.raw(entity)):
-        promote_to_enriched(lake, entity, scan_parquet_merged(lake.spark, lake.raw(entity)), behind["enriched"])
+        raw = scan_parquet_merged(lake.spark, lake.raw(entity), behind["enriched"])
+        promote_to_enriched(lake, entity, raw, behind["enriched"])
     if behind["model"] and entity.target and storage.has_subfolders(lake.enriched(entity)):
-        load_target(lake, entity, scan_parquet_merged(lake.spark, lake.enriched(entity)), changed_at=behind["model"])
+        # Only a load that is late or corrected can have anything to do with the others.
+        needed = behind["model"] if min(behind["model"]) > newest_load(lake, entity.target) else None
+        enriched = scan_parquet_merged(lake.spark, lake.enriched(entity), needed)
+        load_target(lake, entity, enriched, changed_at=behind["model"])

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
+from contextlib import ExitStack
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.context import utc_now
@@ -17,32 +21,19 @@ from lakeloom.lake import storage
 from lakeloom.lake.layout import Lake
 from lakeloom.operators.flatten import EntityRule, flatten_entity
 from lakeloom.operators.joins import without_match
-from lakeloom.operators.loads import count_load
 from lakeloom.operators.periods import HistoryRange, backfill_slices
 from lakeloom.plans.run_log import logged_stage
 from lakeloom.session import materialize, small_frame
 from lakeloom.settings import Entity
-from lakeloom.sinks.layers import replace_json_partitions, write_json_chunks
-from lakeloom.sources.api import by_envelope, entity_name, page_facts, page_records, serves, settle_listings
-from lakeloom.sources.loads import scan_loads
+from lakeloom.sinks.layers import Written, replace_json_partitions, write_json_chunks
+from lakeloom.sources.api import page_facts, record_texts, serves, settle_listings, whole_record, with_entity
 
 # An entity's name and a load id.
 EntityLoad = tuple[str, str]
 
-_STORED = "listing_id bigint, response_id bigint, record_pos int, url string, record string, load_id string"
-
-
-def _nested_records(responses: DataFrame, entities: Sequence[Entity]) -> DataFrame:
-    """One row per record, as the JSON text that it is, so that keys which no setting knows yet are kept too."""
-    records = responses.select(
-        entity_name(entities).alias("entity"),
-        "load_id",
-        "listing_id",
-        "response_id",
-        "url",
-        F.posexplode(by_envelope(entities, page_records)).alias("record_pos", "record"),
-    )
-    return records.withColumn("record_pos", F.col("record_pos") + 1)
+_STORED = """
+    listing_id bigint, response_id bigint, endpoint string, url string, page_num int, record_pos int, record string,
+    load_id string, entity string"""
 
 
 def _domain(entities: Sequence[Entity]) -> str:
@@ -52,49 +43,76 @@ def _domain(entities: Sequence[Entity]) -> str:
     return domain
 
 
-def _folders(lake: Lake, domain: str, loads: Sequence[EntityLoad]) -> list[str]:
-    return [f"{lake.landed_records(domain, name)}/load_id={load_id}" for name, load_id in loads]
-
-
-def stored_records(lake: Lake, domain: str, loads: Sequence[EntityLoad]) -> DataFrame:
+def stored_records(lake: Lake, domain: str, loads: Iterable[EntityLoad]) -> DataFrame:
     """The landed records of these loads as JSON texts, each with its ``file_path``. No other load is listed."""
-    if not (folders := list(filter(storage.exists, _folders(lake, domain, loads)))):
-        return small_frame(lake.spark, [], f"{_STORED}, entity string, file_path string")
+    named = (f"{lake.landed_records(domain, name)}/load_id={load_id}" for name, load_id in loads)
+    if not (folders := list(filter(storage.exists, named))):
+        return small_frame(lake.spark, [], f"{_STORED}, file_path string")
     reader = lake.spark.read.option("basePath", lake.landed_records(domain))
-    return reader.json(folders, f"{_STORED}, entity string").select("*", "_metadata.file_path")
+    return reader.json(folders, _STORED).select("*", "_metadata.file_path")
 
 
-def _replace_loads(lake: Lake, domain: str, records: DataFrame, loads: Sequence[EntityLoad]) -> None:
-    """Make the records of these loads their whole content."""
-    is_named = F.concat_ws("/", "entity", "load_id").isin(["/".join(load) for load in loads])
-    rows = records.where(is_named).hint("rebalance", "entity", "load_id")
-    replace_json_partitions(rows, lake.landed_records(domain), ["entity", "load_id"], _folders(lake, domain, loads))
+def _is_among(loads: Iterable[EntityLoad]) -> Column:
+    return F.concat_ws("/", "entity", "load_id").isin(["/".join(load) for load in loads])
 
 
-def read_landed_records(lake: Lake, entity: Entity) -> DataFrame:
-    """An entity's landed records, with ``record`` typed by its settings."""
-    folder = lake.landed_records(entity.domain, entity.name)
-    storage.make_folder(folder)
-    return lake.spark.read.json(folder, _STORED).withColumns(
-        {"record": F.from_json("record", entity.api.record_schema), "feed": without_query(F.col("url"))}
-    )
+def _replace_loads(
+    lake: Lake, entities: Sequence[Entity], responses: DataFrame, loads: Sequence[EntityLoad], kept: DataFrame | None
+) -> Counter[EntityLoad]:
+    """Make the records of the responses, and those ``kept``, the whole content of these loads."""
+    records = record_texts(with_entity(responses, entities).where(_is_among(loads)), entities)
+    if kept is not None:
+        records = records.union(kept.select(records.columns))
+    folder = lake.landed_records(_domain(entities))
+    return replace_json_partitions(records.hint("rebalance", "entity", "load_id"), folder, ["entity", "load_id"], loads)
+
 
+def read_landed_records(lake: Lake, entity: Entity, load_ids: Iterable[str]) -> DataFrame:
+    """Landed records of an entity, with ``record`` typed by its settings, or a variant if they have no schema."""
+    schema = entity.api.record_schema
+    texts = stored_records(lake, entity.domain, ((entity.name, load_id) for load_id in load_ids))
+    record = F.from_json("record", schema) if schema else whole_record("record")
+    return texts.drop("entity", "file_path").withColumns({"record": record, "feed": without_query(F.col("url"))})
 
-def land_records(lake: Lake, entity: Entity, responses: DataFrame) -> DataFrame:
-    """Land the records of all the entity's good responses as their loads, and return them as stored."""
-    with logged_stage(lake, entity.domain, entity.name, "landing") as counts:
-        own = responses.where(serves(entity.need("api")))
-        counts.update(dict.fromkeys(count_load(own), 0))
-        _replace_loads(lake, entity.domain, _nested_records(own, [entity]), [(entity.name, load) for load in counts])
-        landed = scan_loads(read_landed_records(lake, entity), list(counts))
-        counts.update(count_load(landed))
-    return landed
+
+def _fingerprints(responses: DataFrame) -> dict[EntityLoad, str]:
+    """For each load a digest of which responses it has, whatever their order. No body is read for it."""
+    digest = F.sum(F.xxhash64("response_id", "http_status", "fetched_at").cast("decimal(38,0)")).cast("string")
+    return {row[:2]: row[2] for row in sorted(responses.groupBy("entity", "load_id").agg(digest).collect())}
+
+
+def land_responses(lake: Lake, entities: Sequence[Entity], responses: DataFrame) -> list[EntityLoad]:
+    """Add the records of all good responses to their own loads, and return the loads that the responses belong to.
+
+    A ledger says which responses each load was last landed from, and a load is written again only if they differ, as
+    when a failed page has been retried since. Records of earlier responses that are not among these stay.
+    """
+    domain, ledger = _domain(entities), lake.ledger("landed_responses")
+    responses = with_entity(responses, entities).where(F.col("entity").isin([entity.name for entity in entities]))
+    landings = ledger.read().where(F.col("domain") == domain).groupBy("entity", "load_id")
+    seen = {row[:2]: row[2] for row in landings.agg(F.max_by("fingerprint", "logged_at")).collect()}
+    fingerprints = _fingerprints(responses)
+    if not (changed := [load for load, fingerprint in fingerprints.items() if fingerprint != seen.get(load)]):
+        return list(fingerprints)
+
+    with ExitStack() as stages:
+        counts = {}
+        for name, loads in groupby(changed, itemgetter(0)):
+            counts[name] = stages.enter_context(logged_stage(lake, domain, name, "landing", map(itemgetter(1), loads)))
+        kept = without_match(stored_records(lake, domain, changed), responses, ["response_id"])
+        for (name, load_id), size in _replace_loads(lake, entities, responses, changed, kept).items():
+            counts[name][load_id] = size
+    ledger.append(
+        {"domain": domain, "entity": name, "load_id": load_id, "fingerprint": fingerprint, "logged_at": utc_now()}
+        for (name, load_id), fingerprint in fingerprints.items() - seen.items()
+    )
+    return list(fingerprints)
 
 
 def land_flat(lake: Lake, entity: Entity, records: DataFrame, *rules: EntityRule) -> DataFrame:
     """Flatten records by the entity's layout into this run's landing folder, and return the rows as stored."""
     flat = flatten_entity(records, entity.need("flat"), *rules)
-    return write_json_chunks(flat, lake.landing(entity, lake.run.load_id))
+    return write_json_chunks(flat, lake.landing(entity, lake.run.load_id)).rows
 
 
 def land_taken(
@@ -104,13 +122,12 @@ def land_taken(
     surplus: DataFrame,
     loads: Sequence[EntityLoad],
     kept: DataFrame | None = None,
-) -> DataFrame:
-    """Replace these loads by the records of all but the ``surplus`` responses, plus ``kept``; return them as stored."""
+) -> Written[Counter[EntityLoad]]:
+    """Replace these loads by the records of all but the ``surplus`` responses, plus those ``kept``."""
     # Usually few responses are surplus. Once that is known, the bodies need not be shuffled to leave them out.
-    records = _nested_records(responses.join(materialize(surplus), "response_id", "left_anti"), entities)
-    domain = _domain(entities)
-    _replace_loads(lake, domain, records if kept is None else records.union(kept.select(records.columns)), loads)
-    return stored_records(lake, domain, loads)
+    taken = responses.join(materialize(surplus), "response_id", "left_anti")
+    sizes = _replace_loads(lake, entities, taken, loads, kept)
+    return Written(stored_records(lake, _domain(entities), loads), sizes)
 
 
 def log_listings(lake: Lake, listings: DataFrame, stored: DataFrame) -> DataFrame:
@@ -134,7 +151,7 @@ def land_listings(lake: Lake, entities: Sequence[Entity], responses: DataFrame)
     What was landed earlier for these listings is replaced, and the other listings of their loads stay.
     """
     listings, surplus = settle_listings(page_facts(responses, entities))
-    loads = responses.select(entity_name(entities), "load_id").distinct().collect()
+    loads = with_entity(responses, entities).select("entity", "load_id").distinct().collect()
     earlier = stored_records(lake, _domain(entities), loads)
     others = without_match(earlier, responses, ["listing_id"])
     return log_listings(lake, listings, land_taken(lake, entities, responses, surplus, loads, others))
@@ -149,7 +166,8 @@ def land_fetched(lake: Lake, entity: Entity, responses: DataFrame, load_id: str)
     listings = materialize(settle_listings(page_facts(own, [entity])).listings)
     refused = entity.api.strict and listings.where("state = 'failed'").count()
     if not refused:
-        land_records(lake, entity, own)
+        with logged_stage(lake, entity.domain, entity.name, "landing", [load_id]) as counts:
+            counts[load_id] = _replace_loads(lake, [entity], own, [(entity.name, load_id)], None).total()
     log_listings(lake, listings, stored_records(lake, entity.domain, [] if refused else [(entity.name, load_id)]))
     if refused:
         raise IncompleteListingError(f"{refused} listings of {entity} are incomplete; the listings ledger says which")
@@ -162,13 +180,12 @@ def land_history(lake: Lake, entity: Entity, responses: DataFrame, history: Hist
     """
     load_id = lake.run.load_id
     with logged_stage(lake, entity.domain, entity.name, "backfill", [load_id]) as counts:
-        records = _nested_records(responses.where(serves(entity.need("api"))), [entity])
+        records = record_texts(responses.where(serves(entity.need("api"))), [entity])
         dated = records.withColumn("moment", computed_once(F.get_json_object("record", f"$.{time_key}")))
         dated = dated.withColumn("moment", computed_once(parse_time(F.col("moment"))))
         sliced = dated.withColumn("slice_no", history.slice_of(F.col("moment"))).where("slice_no IS NOT NULL")
         rows = sliced.drop("entity", "moment").hint("rebalance", "slice_no")
-        landed = write_json_chunks(rows, lake.landing(entity, load_id), "slice_no")
-        counts[load_id] = landed.count()
+        landed, counts[load_id] = write_json_chunks(rows, lake.landing(entity, load_id), "slice_no")
     return landed.withColumn("record", F.from_json("record", entity.api.record_schema))
 
 

@@ -3,81 +3,101 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import suppress
-from dataclasses import dataclass
 from datetime import datetime, timedelta
+from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.context import TIME_FORMAT, RunContext, check_load_id
+from lakeloom.context import RunContext, check_load_id
 from lakeloom.errors import IncompleteListingError, SettingsError
 from lakeloom.lake.layout import Lake
 from lakeloom.operators.periods import HistoryRange, midnight
+from lakeloom.operators.shaping import select_ordered, stringify_columns
 from lakeloom.plans.land_api import land_taken, log_listings
 from lakeloom.plans.run_log import logged_stage
 from lakeloom.session import materialize, small_frame
-from lakeloom.settings import Entity, RequestWindow
-from lakeloom.sources.api_client import Transport, scan_paged_api
+from lakeloom.settings import Entity, RequestKeys, RequestWindow
+from lakeloom.sources.api import page_position, settle_listings
+from lakeloom.sources.api_client import ApiClient, Listing
+from lakeloom.sources.api_source import scan_paged_api
 
+# Each key is a listing, and like the files of a table the listings of a pull are planned on one machine.
+MOST_KEYS = 1_000_000
 
-@dataclass(frozen=True)
-class ApiClient:
-    """How to reach an API: through ``transport``, from so many tasks at once, waiting so long between attempts."""
 
-    transport: Transport
-    concurrency: int = 8
-    retry_seconds: float = 5
-
-
-def request_windows(window: RequestWindow | None, run: RunContext) -> list[dict[str, str]]:
-    """The request parameters of each slice of a window; without a window, one request without any."""
+def _windows(window: RequestWindow | None, run: RunContext) -> list[tuple[datetime | None, datetime | None]]:
     if window is None:
-        return [{}]
+        return [(None, None)]
     start = midnight(run.utc_date, window.first_day)
     if window.history_start:
         start = datetime.fromisoformat(window.history_start)
     step = None if window.step_days is None else timedelta(days=window.step_days)
-    slices = HistoryRange(start, midnight(run.utc_date, window.end_day), step).slices()
-    return [{window.start_key: f"{low:{TIME_FORMAT}}", window.end_key: f"{high:{TIME_FORMAT}}"} for low, high in slices]
+    return HistoryRange(start, midnight(run.utc_date, window.end_day), step).slices()
+
+
+def _keys(per_key: RequestKeys | None, tables: Mapping[str, DataFrame]) -> list[str | None]:
+    if per_key is None:
+        return [None]
+    if per_key.table not in tables:
+        raise SettingsError(f"There is no table {per_key.table} to take the requests' {per_key.parameter} from")
+    column = stringify_columns(select_ordered(tables[per_key.table], [per_key.column]))
+    keys = column.dropna().distinct().take(MOST_KEYS + 1)
+    if len(keys) > MOST_KEYS:
+        raise SettingsError(f"{per_key.table} has more than {MOST_KEYS} keys; pull it in parts, each as its own load")
+    return sorted(key for (key,) in keys)
 
 
-def _listings(entity: Entity, run: RunContext) -> Iterator[dict[str, str]]:
-    api = entity.need("api")
-    if not api.url:
-        raise SettingsError(f"{entity} has no url to pull from")
-    for endpoint in api.endpoints:
-        for bounds in request_windows(api.window, run):
-            parameters = json.dumps({**api.parameters, api.page_size_key: api.page_size, **bounds})
-            yield {"endpoint": endpoint, "url": api.url.rstrip("/") + endpoint, "parameters": parameters}
+def plan_listings(entities: Sequence[Entity], run: RunContext, tables: Mapping[str, DataFrame]) -> list[Listing]:
+    """A listing for each endpoint, key and slice of time that the entities' settings ask for."""
+    if unreachable := [str(entity) for entity in entities if not entity.need("api").url]:
+        raise SettingsError(f"There is no url to pull {', '.join(unreachable)} from")
+    keys = {per_key: _keys(per_key, tables) for per_key in {entity.api.per_key for entity in entities}}
+    return [
+        Listing(entity.name, entity.api, endpoint, key, *window)
+        for entity in entities
+        for endpoint in dict.fromkeys(entity.api.endpoints)
+        for key, window in product(keys[entity.api.per_key], _windows(entity.api.window, run))
+    ]
 
 
-def pull_entities(lake: Lake, entities: Sequence[Entity], client: ApiClient, load_id: str) -> DataFrame:
-    """Fetch every endpoint and slice of these entities, land the records as their load, and return the listings' log.
+def pull_entities(
+    lake: Lake,
+    entities: Sequence[Entity],
+    client: ApiClient,
+    load_id: str,
+    tables: Mapping[str, DataFrame] | None = None,
+    where: Column | str = "true",
+) -> DataFrame:
+    """Fetch the listings of these entities, land the records as their load, and return the listings' log.
 
-    Pulling a load again replaces it. An entity of which a page stays unanswered lands nothing and is logged as
-    failed; the error comes after the others have landed.
+    ``tables`` are those from which entities take their keys. ``where`` picks listings by ``endpoint``, ``listing_key``,
+    ``window_start`` or ``window_end``, to pull part of a history again, say; the others are never requested.
+
+    Pulling a load again replaces it. An entity lands nothing and is logged as failed if one of its pages stays
+    unanswered, or if it is strict and a listing runs out below its total. The error comes after the others have landed.
     """
-    planned = (listing for entity in entities for listing in _listings(entity, lake.run))
-    requests = small_frame(lake.spark, planned, "endpoint string, url string, parameters string").withColumns(
-        {"load_id": F.lit(check_load_id(load_id)), "listing_id": F.xxhash64(F.lit(load_id), "url", "parameters")}
-    )
-    responses, (listings, surplus) = scan_paged_api(
-        requests, entities, client.transport, client.concurrency, retry_seconds=client.retry_seconds
-    )
-    listings = materialize(listings.join(requests.select("listing_id", "parameters"), "listing_id"))
+    planned, load = plan_listings(entities, lake.run, tables or {}), F.lit(check_load_id(load_id))
+    responses = scan_paged_api(lake.spark, planned, client, where).withColumn("load_id", load)
+    listings, surplus = settle_listings(responses.withColumn("page_num", page_position(entities)), client.max_attempts)
+
+    sent = ({"listing_id": it.listing_id, "parameters": json.dumps(it.parameters)} for it in planned)
+    is_refused = F.col("is_short") & F.col("entity").isin([entity.name for entity in entities if entity.api.strict])
+    listings = listings.join(small_frame(lake.spark, sent, "listing_id long, parameters string"), "listing_id")
+    listings = materialize(listings.withColumn("state", F.when(is_refused, "failed").otherwise(F.col("state"))))
     failed = sorted(name for (name,) in listings.where("state = 'failed'").select("entity").distinct().collect())
-    loads = [(entity.name, load_id) for entity in entities if entity.name not in failed]
-    log = log_listings(lake, listings, land_taken(lake, entities, responses, surplus, loads))
 
-    landed = dict(log.groupBy("entity").sum("records_landed").collect())
+    loads = [(entity.name, load_id) for entity in entities if entity.name not in failed]
+    stored, landed = land_taken(lake, entities, responses, surplus, loads)
+    log = log_listings(lake, listings, stored)
     for entity in entities:
         stage = logged_stage(lake, entity.domain, entity.name, "landing", [load_id])
         with suppress(IncompleteListingError), stage as counts:
             if entity.name in failed:
-                raise IncompleteListingError("A page stayed unanswered")
-            counts[load_id] = landed[entity.name]
+                raise IncompleteListingError("A page stayed unanswered, or a listing ended below its total")
+            counts[load_id] = landed[entity.name, load_id]
     if failed:
-        raise IncompleteListingError(f"Pages of {', '.join(failed)} stayed unanswered; the listings ledger says which")
+        raise IncompleteListingError(f"Listings of {', '.join(failed)} stayed incomplete; their ledger says which")
     return log

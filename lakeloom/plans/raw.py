@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
-from itertools import groupby
+from itertools import chain, groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -19,12 +20,12 @@ from lakeloom.operators.shaping import rename_positional
 from lakeloom.plans.run_log import empty_status, logged_stage
 from lakeloom.session import concurrently, materialize
 from lakeloom.settings import Entity, FileFormat
-from lakeloom.sinks.layers import write_empty_load, write_load_partition
+from lakeloom.sinks.layers import Written, write_empty_load, write_load_partition
 from lakeloom.sources.delimited import header_names
 from lakeloom.sources.drop_folder import source_folder
-from lakeloom.sources.files import readable, scan_files, scan_folders
+from lakeloom.sources.files import readable, scan_files, scan_folders, scan_headers
 from lakeloom.sources.loads import scan_loads
-from lakeloom.sources.whole_files import FILE_KEYS, PROBLEM
+from lakeloom.sources.whole_files import FILE_KEYS, PROBLEM, RECORD_NO
 
 
 class _Reading(NamedTuple):
@@ -50,7 +51,12 @@ def landed_records(lake: Lake, entity: Entity, load_ids: Collection[str]) -> Dat
     folders = [lake.landing(entity, load_id) for load_id in load_ids]
     for folder in folders:
         storage.make_folder(folder)
-    records = scan_folders(lake.spark, folders, *_reading(entity))
+    form, columns, by_position = _reading(entity)
+    if entity.crm_object and not entity.crm_object.fields:
+        plain = replace(form, encoding="utf-8", skip_rows=0)
+        named = _columns_by_load(scan_headers(lake.spark, folders, form), plain).values()
+        columns = list(dict.fromkeys(filter(None, chain(entity.primary_keys, *named, columns))))
+    records = scan_folders(lake.spark, folders, form, columns, by_position)
     return records.withColumn("file_path", source_lineage(F.col("file_path"), source_folder(entity)))
 
 
@@ -58,7 +64,8 @@ def standardize(entity: Entity, records: DataFrame) -> DataFrame:
     """Give the picked columns the entity's standard names, if it has any."""
     if not entity.standard_columns:
         return records
-    return rename_positional(records, entity.standard_columns, keep=[*FILE_KEYS, PROBLEM])
+    number = [RECORD_NO] if entity.files and entity.files.format.numbered else []
+    return rename_positional(records, entity.standard_columns, keep=[*number, *FILE_KEYS, PROBLEM])
 
 
 def readable_records(lake: Lake, entity: Entity, records: DataFrame) -> DataFrame:
@@ -75,8 +82,8 @@ def readable_records(lake: Lake, entity: Entity, records: DataFrame) -> DataFram
     return readable(records, entity.files.format)
 
 
-def promote_to_raw(lake: Lake, entity: Entity, records: DataFrame, load_ids: Collection[str]) -> DataFrame:
-    """Replace these loads of the raw layer with the records, log each load, and return them as stored.
+def promote_to_raw(lake: Lake, entity: Entity, records: DataFrame, load_ids: Collection[str]) -> Written[Counter[str]]:
+    """Replace these loads of the raw layer with the records, and log each load.
 
     A load without rows fails unless the entity allows soft failure.
     """
@@ -85,13 +92,13 @@ def promote_to_raw(lake: Lake, entity: Entity, records: DataFrame, load_ids: Col
         if PROBLEM in rows.columns:
             rows = readable_records(lake, entity, rows).withColumnRenamed("file_path", "input_file_name")
         stored = write_load_partition(rows, lake.raw(entity), load_ids)
-        counts.update(count_load(stored))
+        counts.update(stored.size)
     return stored
 
 
 def promote_files(lake: Lake, entity: Entity, files: DataFrame) -> DataFrame:
     """:func:`promote_to_raw` for all loads of data files that are held in a frame."""
-    return promote_to_raw(lake, entity, entity_records(entity, files), list(count_load(files)))
+    return promote_to_raw(lake, entity, entity_records(entity, files), list(count_load(files))).rows
 
 
 def _columns_by_load(files: DataFrame, form: FileFormat) -> dict[str, tuple[str, ...]]:
@@ -113,7 +120,7 @@ def store_drifting_loads(lake: Lake, entity: Entity, files: DataFrame) -> Mappin
         load_ids = [load_id for load_id in columns if columns[load_id] == shape]
         with logged_stage(lake, entity.domain, entity.name, "raw", load_ids, empty_status(entity)) as counts:
             rows = readable(scan_files(scan_loads(files, load_ids), form, shape), form).drop("file_path")
-            counts.update(count_load(write_load_partition(rows.hint("rebalance", "load_id"), folder, load_ids)))
+            counts.update(write_load_partition(rows.hint("rebalance", "load_id"), folder, load_ids).size)
             for load_id in load_ids:
                 if not counts[load_id]:
                     write_empty_load(rows, folder, load_id)

@@ -1,52 +1,59 @@
-"""Writing loads so that running one again replaces it and leaves the others alone."""
+"""Writing loads so that running one again replaces it and leaves the others alone. Rows are counted on the way."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from lakeloom.context import check_load_id
 from lakeloom.lake import storage
-from lakeloom.sources.loads import read_stored, scan_loads
+from lakeloom.operators.loads import LoadTally, count_written
+from lakeloom.sources.loads import read_loads
 
 RECORDS_PER_JSON_FILE = 10_000
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
-def write_landing(rows: DataFrame, folder: str, files: int | None = None) -> DataFrame:
-    """Overwrite a load's folder with Parquet, in exactly ``files`` parts if given, and return it as stored."""
-    (rows.repartition(files) if files else rows).write.parquet(folder, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+class Written[Size](NamedTuple):
+    """Rows as they are now stored, and how many they are, in all or by load."""
 
-
-def _json_writer(rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-    options = {"maxRecordsPerFile": RECORDS_PER_JSON_FILE, "partitionOverwriteMode": overwrite_mode, **_JSON_OPTIONS}
-    return rows.write.format("json").mode("overwrite").options(**options)
+    rows: DataFrame
+    size: Size
 
 
-def _untouched_by(write: Callable[[], None], folders: Iterable[str]) -> list[str]:
-    """Run a partitioned write, and return those of the folders that still hold the files of an earlier one."""
+def write_landing(rows: DataFrame, folder: str, files: int | None = None) -> Written[int]:
+    """Overwrite a load's folder with Parquet, in exactly ``files`` parts if given."""
+    size = count_written(rows.repartition(files) if files else rows, lambda it: it.write.parquet(folder, "overwrite"))
+    return Written(rows.sparkSession.read.schema(rows.schema).parquet(folder), size)
 
-    def first_file(folder: str) -> str | None:
-        return next((info.base_name for info in storage.list_files(folder)), None)
 
-    before = {folder: first_file(folder) for folder in folders}
-    write()
-    return [folder for folder, name in before.items() if name and storage.exists(f"{folder}/{name}")]
+def _json_writer(rows: DataFrame, overwrite_mode: str, *partition_columns: str) -> DataFrameWriter:
+    options = {"maxRecordsPerFile": RECORDS_PER_JSON_FILE, "partitionOverwriteMode": overwrite_mode, **_JSON_OPTIONS}
+    return rows.write.format("json").mode("overwrite").options(**options).partitionBy(*partition_columns)
 
 
-def write_json_chunks(rows: DataFrame, folder: str, *partition_columns: str) -> DataFrame:
-    """Overwrite a whole folder with JSON Lines files, and return it as stored."""
-    _json_writer(rows, "static").partitionBy(*partition_columns).save(folder)
-    return rows.sparkSession.read.options(**_JSON_OPTIONS).json(folder, rows.schema)
+def write_json_chunks(rows: DataFrame, folder: str, *partition_columns: str) -> Written[int]:
+    """Overwrite a whole folder with JSON Lines files."""
+    size = count_written(rows, lambda it: _json_writer(it, "static", *partition_columns).save(folder))
+    return Written(rows.sparkSession.read.options(**_JSON_OPTIONS).json(folder, rows.schema), size)
 
 
-def replace_json_partitions(rows: DataFrame, folder: str, columns: Sequence[str], subfolders: Iterable[str]) -> None:
-    """Make ``rows``, which may be read from them, the content of these partitions' folders, even if that is none."""
-    writer = _json_writer(rows, "dynamic").partitionBy(*columns)
-    for emptied in _untouched_by(lambda: writer.save(folder), subfolders):
-        _json_writer(rows.drop(*columns).where("false"), "static").save(emptied)
+def replace_json_partitions(
+    rows: DataFrame, folder: str, columns: Sequence[str], partitions: Collection[tuple[str, ...]]
+) -> Counter[tuple[str, ...]]:
+    """Make ``rows``, which may be read from them, the content of these partitions, even if that is none."""
+    tally = LoadTally(rows, *columns)
+    _json_writer(tally.rows, "dynamic", *columns).save(folder)
+    written = tally.loads()
+    sizes = Counter({tuple(values): written["/".join(values)] for values in partitions})
+    for values, size in sizes.items():
+        subfolder = "/".join([folder, *map("=".join, zip(columns, values))])
+        if not size and storage.list_files(subfolder):
+            _json_writer(rows.drop(*columns).where("false"), "static").save(subfolder)
+    return sizes
 
 
 def overwrite_partitions(rows: DataFrame, folder: str, *partition_columns: str) -> None:
@@ -60,12 +67,20 @@ def write_empty_load(like: DataFrame, folder: str, load_id: str) -> None:
     like.drop("load_id").where("false").write.parquet(f"{folder}/load_id={check_load_id(load_id)}", mode="overwrite")
 
 
-def write_load_partition(rows: DataFrame, folder: str, load_ids: Collection[str]) -> DataFrame:
-    """Make ``rows`` the content of these loads, and return them as stored.
+def clear_loads(like: DataFrame, folder: str, load_ids: Collection[str]) -> None:
+    """Leave those of the loads that were stored earlier without rows."""
+    for load_id in load_ids:
+        if storage.list_files(f"{folder}/load_id={load_id}"):
+            write_empty_load(like, folder, load_id)
+
+
+def write_load_partition(rows: DataFrame, folder: str, load_ids: Collection[str] = ()) -> Written[Counter[str]]:
+    """Make ``rows`` the content of their loads and of the named ones, which end up empty if they have none now.
 
-    The rows may be computed from the folder itself. A load that had rows and now has none ends up empty.
+    The rows may be computed from the folder itself.
     """
-    folders = {f"{folder}/load_id={load_id}": load_id for load_id in load_ids}
-    for emptied in _untouched_by(lambda: overwrite_partitions(rows, folder, "load_id"), folders):
-        write_empty_load(rows, folder, folders[emptied])
-    return scan_loads(read_stored(rows.sparkSession, folder, rows.schema), load_ids)
+    tally = LoadTally(rows, "load_id")
+    overwrite_partitions(tally.rows, folder, "load_id")
+    sizes = tally.loads()
+    clear_loads(rows, folder, set(load_ids) - set(sizes))
+    return Written(read_loads(rows.sparkSession, folder, rows.schema, sizes), sizes)

@@ -1,12 +1,13 @@
 """Responses of paged listings, and the records in them.
 
 Responses are a frame with a row per attempt: ``response_id``, ``listing_id``, ``load_id``, ``endpoint``, ``url``,
-``page_num``, ``http_status`` and ``body``. A response is good if its status is 200 and its body is complete JSON
-that holds the record array.
+``page_num``, ``http_status`` and ``body``, and the ``entity`` that asked if that is known. A response is good if its
+status is 200 and its body is complete JSON that holds the record array.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -23,7 +24,7 @@ from lakeloom.settings import ApiSource, Entity
 
 MAX_ATTEMPTS = 10
 # What the records of an endpoint that no entity names are landed as.
-UNASSIGNED = Entity("", "unassigned", "api", api=ApiSource(("*",), record_schema=""))
+UNASSIGNED = Entity("", "unassigned", "api", api=ApiSource(("*",)))
 
 _PAGES_PER_BLOCK = 1000
 
@@ -49,25 +50,40 @@ def stated_total(api: ApiSource) -> Column:
     return F.get_json_object("body", f"$.{api.total_path}")
 
 
-def entity_setting(entities: Sequence[Entity], setting: Callable[[Entity], str]) -> Column:
-    """A setting of the first entity that names a response's endpoint."""
-    cases = (f"WHEN {_serves_sql(entity.api)} THEN {sql_text(setting(entity))}" for entity in (*entities, UNASSIGNED))
-    return F.expr(f"CASE {' '.join(cases)} END")
+def with_entity(responses: DataFrame, entities: Sequence[Entity]) -> DataFrame:
+    """Give responses that do not say which ``entity`` asked to the first that names their endpoint."""
+    if "entity" in responses.columns:
+        return responses
+    cases = (f"WHEN {_serves_sql(entity.api)} THEN {sql_text(entity.name)}" for entity in (*entities, UNASSIGNED))
+    return responses.withColumn("entity", F.expr(f"CASE {' '.join(cases)} END"))
 
 
-def entity_name(entities: Sequence[Entity]) -> Column:
-    return entity_setting(entities, lambda entity: entity.name)
+def _by_envelope(entities: Sequence[Entity], value: Callable[[ApiSource], Column]) -> Column:
+    """``value`` for the envelope of a response's entity. Entities that share an envelope share one expression."""
+    groups = defaultdict(list)
+    for entity in (*entities, UNASSIGNED):
+        groups[entity.api.records_key, entity.api.total_path].append(entity)
+    cases = (F.when(F.col("entity").isin([it.name for it in group]), value(group[0].api)) for group in groups.values())
+    return F.coalesce(*cases)
 
 
-def by_envelope(entities: Sequence[Entity], value: Callable[[ApiSource], Column]) -> Column:
-    """``value`` for the envelope of a response's entity. Entities that share an envelope share one expression."""
+def page_position(entities: Sequence[Entity]) -> Column:
+    """A response's page counted from 1, wherever its entity's API starts."""
+    first_pages = (F.when(F.col("entity") == entity.name, entity.api.request.first_page) for entity in entities)
+    return F.col("page_num") - F.coalesce(*first_pages, F.lit(1)) + 1
+
+
+def record_texts(responses: DataFrame, entities: Sequence[Entity]) -> DataFrame:
+    """One row per ``record``, as the JSON text that it is, with its ``record_pos`` from 1 and where it came from."""
+    origin = "entity", "load_id", "listing_id", "response_id", "endpoint", "url", "page_num"
+    records = F.posexplode(_by_envelope(entities, page_records)).alias("record_pos", "record")
+    return with_entity(responses, entities).select(*origin, records).withColumn("record_pos", F.col("record_pos") + 1)
 
-    def envelope(entity: Entity) -> str:
-        return f"{entity.api.records_key} {entity.api.total_path}"
 
-    own = entity_setting(entities, envelope)
-    sources = {envelope(entity): entity.api for entity in (*entities, UNASSIGNED)}
-    return F.coalesce(*(F.when(own == name, value(api)) for name, api in sources.items()))
+def whole_record(text: Column | str) -> Column:
+    """A record's JSON text as a variant. What a variant cannot hold, such as a repeated key, is kept as a string."""
+    as_string = F.to_variant_object(F.array(text)).cast("array<variant>")[0]
+    return F.coalesce(F.try_parse_json(text), as_string)
 
 
 def unwrap_envelope(responses: DataFrame, api: ApiSource, record_schema: str | None = None) -> DataFrame:
@@ -75,8 +91,10 @@ def unwrap_envelope(responses: DataFrame, api: ApiSource, record_schema: str | N
 
     The record is the struct ``record``, beside ``response_id``, ``record_pos`` (from 1), ``load_id``, ``url``, ``feed``
     (the URL without its query) and ``stated_total``. A ``record_schema`` with fewer keys saves parsing the others.
+    Without any schema the record is a variant with all its keys.
     """
-    records = page_records(api, f"struct<{record_schema or api.record_schema}>")
+    schema = record_schema or api.record_schema
+    records = page_records(api, f"struct<{schema}>") if schema else F.transform(page_records(api), whole_record)
     about_page = {"feed": without_query(F.col("url")), "stated_total": stated_total(api)}
     return (
         responses.where(serves(api) & (F.col("http_status") == 200))
@@ -87,17 +105,18 @@ def unwrap_envelope(responses: DataFrame, api: ApiSource, record_schema: str | N
 
 
 def page_facts(responses: DataFrame, entities: Sequence[Entity]) -> DataFrame:
-    """The responses with their number of ``records`` (null unless good) and stated ``total`` in place of bodies."""
-    return responses.select(
+    """A stored table of the responses with, in place of bodies, their ``records`` (null unless good) and ``total``."""
+    facts = with_entity(responses, entities).select(
         "response_id",
         "listing_id",
         "load_id",
         "endpoint",
-        "page_num",
-        entity_name(entities).alias("entity"),
-        F.array_size(by_envelope(entities, lambda api: page_records(api, "struct<unread int>"))).alias("records"),
-        by_envelope(entities, stated_total).try_cast("bigint").alias("total"),
+        "entity",
+        page_position(entities).alias("page_num"),
+        F.array_size(_by_envelope(entities, lambda api: page_records(api, "struct<unread int>"))).alias("records"),
+        _by_envelope(entities, stated_total).try_cast("bigint").alias("total"),
     )
+    return materialize(facts)
 
 
 class Settlement(NamedTuple):
@@ -112,9 +131,9 @@ def settle_listings(facts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Settl
 
     A page is its first good response among the first ``max_attempts``. A listing is ``complete`` at an empty page
     or once its records number the total that the page states, and ``failed`` if a page is missing before that.
-    All pages are decided at once: page n is reached if it is the n-th good one.
+    It ``is_short`` if it ended at an empty page below a total that it had stated. All pages are decided at once:
+    page n is reached if it is the n-th good one.
     """
-    facts = materialize(facts)
     page = ["listing_id", "page_num"]
     attempts = last_n_per_entity(facts.where("page_num >= 1"), page, [F.asc("response_id")], max_attempts)
     good = (
@@ -127,10 +146,11 @@ def settle_listings(facts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Settl
     reached = running_totals(good, ["listing_id"], "block", ["page_num"], so_far).where("pages_taken = page_num")
     reached = materialize(reached)
 
-    progress = F.struct("pages_taken", "records_taken", "total")
+    progress = F.struct("pages_taken", "records_taken", "records")
     ends = reached.groupBy("listing_id").agg(
         F.min(F.when(F.expr("records = 0 OR records_taken >= total"), progress)).alias("stop"),
         F.max(progress).alias("furthest"),
+        F.max("total").alias("promised"),
     )
     listings = (
         facts.groupBy("listing_id")
@@ -147,7 +167,7 @@ def settle_listings(facts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Settl
             "IF(stop IS NULL, 'failed', 'complete') AS state",
             "coalesce(stop.pages_taken, furthest.pages_taken, 0) AS pages_taken",
             "coalesce(stop.records_taken, furthest.records_taken, 0) AS records_taken",
-            "furthest.total AS last_total",
+            "(stop.records = 0 AND stop.records_taken < promised) IS TRUE AS is_short",
             "last_asked",
         )
     )

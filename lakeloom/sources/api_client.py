@@ -1,4 +1,4 @@
-"""Fetching paged listings from many tasks at once."""
+"""Asking a paged API for the pages of one listing."""
 
 from __future__ import annotations
 
@@ -6,147 +6,159 @@ import json
 import time
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import suppress
+from dataclasses import dataclass
+from datetime import datetime
+from functools import reduce
+from hashlib import blake2b
 from http.client import HTTPException
+from itertools import count, islice
+from operator import getitem
 from typing import NamedTuple
 from urllib.error import HTTPError
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from lakeloom.context import utc_now
-from lakeloom.errors import SettingsError
-from lakeloom.operators.shaping import union_feeds
-from lakeloom.session import materialize
-from lakeloom.settings import Entity
-from lakeloom.sources.api import MAX_ATTEMPTS, Settlement, entity_setting, page_facts, settle_listings
-
-_RESPONSE_SCHEMA = """
-    listing_id bigint, load_id string, endpoint string, url string, page_num int, http_status int,
-    fetched_at timestamp_ntz, body string"""
-
-# How far ahead of the pages already seen one wave may ask, so that an absurd total cannot flood the API.
-_GROWTH_PER_WAVE = 64
+from lakeloom.context import TIME_FORMAT, utc_now
+from lakeloom.settings import ApiSource, RequestStyle
+from lakeloom.sources.api import MAX_ATTEMPTS
 
 
 class PageRequest(NamedTuple):
-    """One attempt at one page. ``parameters`` are the listing's own, such as the bounds of a history slice."""
+    """One attempt at one page. ``parameters`` are the listing's own, and ``page_num`` counts as the API does."""
 
-    listing_id: int
     url: str
     parameters: Mapping[str, object]
     page_num: int
     attempt: int
+    style: RequestStyle
 
+    def build(self) -> urllib.request.Request:
+        """The request as it goes over the wire."""
+        style = self.style
+        parameters = {**self.parameters, style.page_key: self.page_num}
+        if style.kind == "query":
+            url = self.url + ("&" if "?" in self.url else "?") + urllib.parse.urlencode(parameters, doseq=True)
+            return urllib.request.Request(url, headers=dict(style.headers))
+        content_type = {"json": "application/json", "text": "text/plain"}[style.kind]
+        body = (style.body_prefix + json.dumps(parameters)).encode()
+        return urllib.request.Request(self.url, body, {"Content-Type": content_type, **style.headers})
 
+
+# Returns the status and the body of the response.
 Transport = Callable[[PageRequest], tuple[int | None, str | None]]
 
 
 @dataclass(frozen=True)
 class HttpTransport:
-    """Sends the parameters and page number as a ``query`` string, a ``json`` body, or JSON ``text`` after a prefix.
-
-    ``sign`` may change each request just before it leaves, so a retry carries a fresh signature or token.
-    """
+    """Sends requests over HTTP. ``sign`` may change each just before it leaves, so a retry has a fresh signature."""
 
-    style: str = "json"
-    page_key: str = "pageNum"
-    text_prefix: str = ""
-    headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     sign: Callable[[urllib.request.Request], None] | None = None
     timeout_seconds: float = 60
 
-    def __post_init__(self) -> None:
-        if self.style not in ("query", "json", "text"):
-            raise SettingsError(f"A request style is query, json or text, not {self.style!r}")
-
-    def build(self, page: PageRequest) -> urllib.request.Request:
-        parameters = {**page.parameters, self.page_key: page.page_num}
-        if self.style == "query":
-            url = page.url + ("&" if "?" in page.url else "?") + urllib.parse.urlencode(parameters)
-            request = urllib.request.Request(url, headers=dict(self.headers))
-        else:
-            content_type = {"json": "application/json", "text": "text/plain"}[self.style]
-            body = (self.text_prefix + json.dumps(parameters)).encode()
-            request = urllib.request.Request(page.url, body, {"Content-Type": content_type, **self.headers})
+    def __call__(self, page: PageRequest) -> tuple[int, str]:
+        request = page.build()
         if self.sign:
             self.sign(request)
-        return request
-
-    def __call__(self, page: PageRequest) -> tuple[int, str]:
         try:
-            response = urllib.request.urlopen(self.build(page), timeout=self.timeout_seconds)
+            response = urllib.request.urlopen(request, timeout=self.timeout_seconds)
         except HTTPError as refusal:
             response = refusal
         with response:
             return response.status, response.read().decode(errors="replace")
 
 
-def _is_good(status: int | None, body: str | None, records_key: str) -> bool:
-    try:
-        return status == 200 and isinstance(json.loads(body)[records_key], list)
-    except (TypeError, ValueError, KeyError):
-        return False
+class Listing(NamedTuple):
+    """One paged request of an entity: an endpoint, for one key and one half-open window of time if it has those."""
+
+    entity: str
+    api: ApiSource
+    endpoint: str
+    listing_key: str | None = None
+    window_start: datetime | None = None
+    window_end: datetime | None = None
+
+    @property
+    def url(self) -> str:
+        return self.api.url.rstrip("/") + self.endpoint
+
+    @property
+    def parameters(self) -> dict[str, object]:
+        api, parameters = self.api, dict(self.api.parameters)
+        if api.page_size_key:
+            parameters[api.page_size_key] = api.page_size
+        if api.per_key:
+            parameters[api.per_key.parameter] = self.listing_key
+        if api.window:
+            parameters[api.window.start_key] = f"{self.window_start:{TIME_FORMAT}}"
+            parameters[api.window.end_key] = f"{self.window_end:{TIME_FORMAT}}"
+        return parameters
+
+    @property
+    def listing_id(self) -> int:
+        identity = json.dumps([self.entity, self.url, self.parameters]).encode()
+        return int.from_bytes(blake2b(identity, digest_size=8).digest(), signed=True)
 
 
-def _fetch(pages: DataFrame, transport: Transport, max_attempts: int, retry_seconds: float) -> DataFrame:
-    schema = to_arrow_schema(StructType.fromDDL(_RESPONSE_SCHEMA))
+class PageRange(NamedTuple):
+    """So many ``pages`` of a listing, or all the rest, after the first ``skipped``."""
+
+    listing: Listing
+    skipped: int = 0
+    pages: int | None = None
+
+
+class Attempt(NamedTuple):
+    """What came of one request. Only a good response has a number of ``records``, and maybe a stated ``total``."""
+
+    page_num: int
+    attempt: int
+    fetched_at: datetime
+    http_status: int | None
+    body: str | None
+    records: int | None
+    total: int | None
+
+
+def _sizes(body: str | None, api: ApiSource) -> tuple[int | None, int | None]:
+    records = total = None
+    with suppress(TypeError, ValueError, LookupError, OverflowError, RecursionError):
+        # Handing them to int refuses NaN and Infinity, which are not JSON.
+        envelope = json.loads(body, parse_constant=int)
+        if isinstance(envelope[api.records_key], list):
+            records = len(envelope[api.records_key])
+            total = min(int(reduce(getitem, api.total_path.split("."), envelope)), 2**63 - 1)
+    return records, total
+
+
+@dataclass(frozen=True)
+class ApiClient:
+    """How to reach an API: through ``transport``, from so many tasks at once, waiting so long between attempts."""
+
+    transport: Transport = HttpTransport()
+    concurrency: int = 8
+    retry_seconds: float = 5
+    max_attempts: int = MAX_ATTEMPTS
+
+    def walk(self, pages: PageRange) -> Iterator[Attempt]:
+        """Ask for one page after the other, until one is empty or stays unanswered, or the total is met."""
+        taken = 0
+        for page_num in islice(count(pages.listing.api.request.first_page + pages.skipped), pages.pages):
+            for last in self._attempts(pages.listing, page_num):
+                yield last
+            taken += last.records or 0
+            if not last.records or (last.total is not None and taken >= last.total):
+                return
 
-    def attempts(page: dict) -> Iterator[dict]:
-        parameters = json.loads(page["parameters"] or "{}")
-        for attempt in range(1, max_attempts + 1):
-            request = PageRequest(page["listing_id"], page["url"], parameters, page["page_num"], attempt)
+    def _attempts(self, listing: Listing, page_num: int) -> Iterator[Attempt]:
+        for number in range(1, self.max_attempts + 1):
+            if number > 1:
+                time.sleep(self.retry_seconds)
+            request = PageRequest(listing.url, listing.parameters, page_num, number, listing.api.request)
             try:
-                status, body = transport(request)
+                status, body = self.transport(request)
             except (OSError, HTTPException):
                 status, body = None, None
-            yield {**page, "http_status": status, "fetched_at": utc_now(), "body": body}
-            if attempt == max_attempts or _is_good(status, body, page["records_key"]):
+            records, total = _sizes(body if status == 200 else None, listing.api)
+            yield Attempt(page_num, number, utc_now(), status, body, records, total)
+            if records is not None:
                 return
-            time.sleep(retry_seconds)
-
-    def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for page in batch.to_pylist():
-                yield pa.RecordBatch.from_pylist(list(attempts(page)), schema)
-
-    return pages.mapInArrow(fetch_batches, _RESPONSE_SCHEMA)
-
-
-def scan_paged_api(
-    listings: DataFrame,
-    entities: Sequence[Entity],
-    transport: Transport,
-    concurrency: int = 8,
-    max_attempts: int = MAX_ATTEMPTS,
-    retry_seconds: float = 5,
-) -> tuple[DataFrame, Settlement]:
-    """Fetch all pages of ``listings``. Returns every attempt as a response, and how the listings ended.
-
-    A listing has ``listing_id``, ``load_id``, ``endpoint``, ``url`` and ``parameters`` (a JSON object or null).
-    The first wave asks for every first page. Each later one asks at once for the pages that the stated totals
-    still call for, so one long listing is spread over all tasks. A wave is stored before it is used, so nothing
-    is fetched again when a later step fails.
-    """
-    listings = materialize(listings).withColumn(
-        "records_key", entity_setting(entities, lambda entity: entity.api.records_key)
-    )
-    needed = "coalesce(ceil(double(last_total) * pages_taken / records_taken), 2 * pages_taken)"
-    last_page = f"greatest(pages_taken + 1, least({needed}, {_GROWTH_PER_WAVE} * pages_taken))"
-    next_pages = F.explode(F.expr(f"CAST(sequence(pages_taken + 1, {last_page}) AS array<int>)"))
-    wanted = listings.select("listing_id", F.lit(1).alias("page_num"))
-    waves, facts = [], []
-    while not waves or not wanted.isEmpty():
-        pages = wanted.join(listings, "listing_id").repartition(concurrency, "listing_id", "page_num")
-        response_id = F.monotonically_increasing_id() + (len(waves) << 53)
-        fetched = _fetch(pages, transport, max_attempts, retry_seconds)
-        waves.append(materialize(fetched.select(response_id.alias("response_id"), "*")))
-        facts.append(materialize(page_facts(waves[-1], entities)))
-        settlement = settle_listings(union_feeds(facts), max_attempts)
-        unfinished = settlement.listings.where("state != 'complete' AND pages_taken = last_asked")
-        wanted = materialize(unfinished.select("listing_id", next_pages.alias("page_num")))
-    return union_feeds(waves), settlement

@@ -18,10 +18,23 @@ def read_stored(spark: SparkSession, folder: str, schema: StructType | str) -> D
     return spark.read.schema(schema).parquet(folder)
 
 
-def scan_parquet_merged(spark: SparkSession, folder: str) -> DataFrame:
-    """All loads with the union of their columns, matched by name. ``load_id`` stays text."""
-    merged = spark.read.parquet(folder, mergeSchema=True).drop("load_id").schema
-    return spark.read.schema(StructType(merged.fields[:]).add("load_id", StringType())).parquet(folder)
+def _load_folders(folder: str, load_ids: Collection[str]) -> list[str]:
+    return list(filter(storage.exists, (f"{folder}/load_id={load_id}" for load_id in load_ids)))
+
+
+def read_loads(spark: SparkSession, folder: str, schema: StructType, load_ids: Collection[str]) -> DataFrame:
+    """Those of the named loads that are stored. The folders of the others are not even listed."""
+    if folders := _load_folders(folder, load_ids):
+        return spark.read.schema(schema).option("basePath", folder).parquet(*folders)
+    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+
+
+def scan_parquet_merged(spark: SparkSession, folder: str, load_ids: Collection[str] | None = None) -> DataFrame:
+    """All loads, or only the named ones, with the union of their columns, matched by name. ``load_id`` stays text."""
+    folders = _load_folders(folder, load_ids or ()) or [folder]
+    merged = spark.read.parquet(*folders, mergeSchema=True).drop("load_id").schema
+    reader = spark.read.schema(StructType(merged.fields[:]).add("load_id", StringType())).option("basePath", folder)
+    return scan_loads(reader.parquet(*folders), load_ids)
 
 
 def loads_condition(load_ids: Collection[str]) -> str:

@@ -13,10 +13,11 @@ from lakeloom.jobs.feeds.landing import backfill_call_history, load_calls
 from lakeloom.plans.ingest import Connections, ingest
 from lakeloom.plans.land_api import land_listings, read_landed_records
 from lakeloom.plans.loading import read_target
-from lakeloom.plans.pull_api import ApiClient, pull_entities
+from lakeloom.plans.pull_api import pull_entities
 from lakeloom.session import small_frame
 from lakeloom.settings import ApiSource, Entity, RequestWindow
 from lakeloom.sources.api import unwrap_envelope
+from lakeloom.sources.api_client import ApiClient
 from tests.support import bag, files_under
 
 ONE, TWO = "20240101000000", "20240102000000"
@@ -38,7 +39,7 @@ def with_ids(ids):
 
 
 def landed_ids(lake, entity=THINGS):
-    return bag(read_landed_records(lake, entity).select("record.id"))
+    return bag(read_landed_records(lake, entity, [ONE]).select("record.id"))
 
 
 def test_a_retried_listing_replaces_only_itself(spark, lake):
@@ -78,6 +79,19 @@ def test_a_pull_that_comes_late_is_loaded_without_overriding_newer_ones(spark, l
     assert bag(read_target(lake, CALLS.target).select("call_id", "talk_seconds")) == bag([(1, 10), (2, 21)])
 
 
+def test_a_retried_pull_ends_as_a_fresh_run_would(spark, lake):
+    def pull(number, load_id, call, status=200):
+        calls = [{"id": call, "beginAt": "2024-01-01 10:00:00"}]
+        return page(number, calls, load_id=load_id, endpoint="/call/search", status=status)
+
+    roster, first_run = small_frame(spark, [], SCHEMAS["rep_roster"]), [pull(1, ONE, 1), pull(2, TWO, 2, status=500)]
+    for served in (first_run, [*first_run, pull(3, TWO, 2)], [pull(4, TWO, 3)], [pull(4, TWO, 3)]):
+        load_calls(lake, responses(spark, *served), roster)
+    assert bag(read_target(lake, CALLS.target).select("call_id")) == bag([(1,), (2,), (3,)])
+    landings = lake.ledger("runs").read().where("stage = 'landing'").select("load_id", "row_count")
+    assert bag(landings) == bag([(ONE, 1), (TWO, 0), (TWO, 1), (TWO, 2)])
+
+
 def test_an_odd_element_does_not_cost_its_page(spark, lake):
     served = responses(spark, page(1, [{"id": 3}, 5, [], {"id": 4}]))
     records = unwrap_envelope(served, THINGS.api).select("record_pos", "record.id")
