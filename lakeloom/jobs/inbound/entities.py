@@ -75,6 +75,32 @@ ACCOUNT = _dropped(
     crm_object=ObjectSource(("Id", "Name", "Phone", "OwnerId", "IsDeleted")),
 )
 
+_CRM_TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z"
+
+# The same extracts with every field that they bring. Stamps of this form sort as text in the order of time.
+ACCOUNT_REPLICA = Entity(
+    "crm_replica",
+    "account",
+    "crm",
+    files=FileSource("csv", FileFormat(numbered=True)),
+    crm_object=ObjectSource(stamp_field="SystemModstamp", deletion_field="IsDeleted"),
+    rules=(
+        Rule("id_present", "not_null", "id"),
+        Rule("stamp_form", "pattern", "systemmodstamp", pattern=_CRM_TIME),
+        Rule("real_stamp", "sql", condition="try_cast(left(systemmodstamp, 23) AS timestamp_ntz) IS NOT NULL"),
+    ),
+    primary_keys=("id",),
+    target=Target(
+        "model",
+        "accounts",
+        mode="replicate",
+        keys=("id",),
+        version=("systemmodstamp", "input_file_name", "record_no"),
+        deleted="isdeleted = 'true'",
+    ),
+    soft_fail=True,
+)
+
 OPPORTUNITY = _dropped(
     "opportunity",
     files=FileSource("csv", FileFormat(delimiter="|")),

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from itertools import starmap
@@ -43,8 +44,9 @@ def _is_among(value: str, names: Iterable[str]) -> str:
 class TableState:
     """The content of the pointer file.
 
-    Readers see only the ``declared`` columns of those ``stored``. A partition is named by its values, joined by
-    slashes. ``slots`` names each partition's live folder, and ``last_load`` the newest load that the rows reflect.
+    Readers see only the ``declared`` columns of those ``stored``, and only the rows for which ``hidden`` is not true. A
+    partition is named by its values, joined by slashes. ``slots`` names each partition's live folder, and
+    ``last_load`` the newest load that the rows reflect.
     """
 
     stored: dict[str, str]
@@ -54,6 +56,7 @@ class TableState:
     last_load: str | None = None
     written_at: str | None = None
     in_catalog: bool = False
+    hidden: str = "false"
 
     @property
     def partition_name(self) -> str:
@@ -61,6 +64,23 @@ class TableState:
         values = [f"coalesce(CAST({quote_name(name)} AS string), '{NULL_PARTITION}')" for name in self.partition_by]
         return " || '/' || ".join(values) or sql_text(WHOLE)
 
+    @property
+    def is_live(self) -> str:
+        """SQL that picks the live folders by plain conditions on the partition columns, which a catalog can apply."""
+
+        def equals_any(column: str, values: Collection[str]) -> str:
+            kind = self.stored.get(column, "string")
+            listed = ", ".join(f"CAST({sql_text(value)} AS {kind})" for value in values if value != NULL_PARTITION)
+            null = f" OR {quote_name(column)} IS NULL" if NULL_PARTITION in values else ""
+            return f"({quote_name(column)} IN ({listed or 'NULL'}){null})"
+
+        columns, groups = ["_slot", *self.partition_by], defaultdict(list)
+        for name, slot in self.slots.items():
+            *outer, last = slot, *filter(None, name.split("/"))
+            groups[tuple(outer)].append(last)
+        cases = (" AND ".join(map(equals_any, columns, [*zip(outer), last])) for outer, last in groups.items())
+        return " OR ".join(cases) or "false"
+
     def slots_of(self, partitions: Collection[str] | None) -> dict[str, str]:
         """The slots of all partitions or of the named ones. A first value alone names all partitions that have it."""
         wanted = set(self.slots if partitions is None else partitions)
@@ -69,12 +89,13 @@ class TableState:
 
 @dataclass(frozen=True)
 class Table:
-    """The table that the catalog knows as ``database.table``, kept under ``folder``."""
+    """The table that the catalog knows as ``database.table``, kept under ``folder``, if it is ``listed`` there."""
 
     spark: SparkSession
     database: str
     table: str
     folder: str
+    listed: bool = True
 
     @property
     def name(self) -> str:
@@ -96,12 +117,14 @@ class Table:
         return f"CREATE TABLE {self._sql_name()} ({_ddl(self.state().declared)})"
 
     def read(self, partitions: Collection[str] | None = None, undeclared: bool = False) -> DataFrame:
-        """The rows of all partitions or of the named ones, if asked also with their ``undeclared`` columns."""
+        """The rows of all partitions or of the named ones; with ``undeclared``, also what readers do not see."""
         state = self.state()
         folders = [self._location(state, name, slot) for name, slot in state.slots_of(partitions).items()]
         reader = self.spark.read.schema(_ddl(state.stored)).option("basePath", self.folder)
         rows = reader.parquet(*folders) if folders else small_frame(self.spark, [], _ddl(state.stored))
-        return rows.selectExpr(*map(quote_name, state.stored if undeclared else state.declared))
+        if undeclared:
+            return rows.selectExpr(*map(quote_name, state.stored))
+        return rows.where(f"({state.hidden}) IS NOT TRUE").selectExpr(*map(quote_name, state.declared))
 
     def partitions_of(self, *frames: DataFrame) -> list[str]:
         """The names of the partitions to which rows of these frames belong."""
@@ -112,7 +135,12 @@ class Table:
         return [name for (name,) in names.distinct().collect()]
 
     def create(
-        self, rows: DataFrame, *partition_by: str, declared: dict[str, str] | None = None, last_load: str | None = None
+        self,
+        rows: DataFrame,
+        *partition_by: str,
+        declared: dict[str, str] | None = None,
+        last_load: str | None = None,
+        hidden: str = "false",
     ) -> None:
         """Define the table, or define it anew, with the columns of ``rows``, and fill it with them.
 
@@ -120,7 +148,8 @@ class Table:
         columns out or give them narrower types.
         """
         stored = dict(rows.dtypes)
-        self._write(rows, TableState(stored, declared or stored, list(partition_by), last_load=last_load), None)
+        state = TableState(stored, declared or stored, list(partition_by), last_load=last_load, hidden=hidden)
+        self._write(rows, state, None)
 
     def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, last_load: str | None = None) -> None:
         """Make ``rows``, matched by column name, the content of the named partitions or else of the whole table.
@@ -174,11 +203,12 @@ class Table:
         return "/".join([self.folder, *(f"{column}={value}" for column, value in values)])
 
     def _write(self, rows: DataFrame, state: TableState, partitions: Collection[str] | None) -> None:
-        registered = all([self._is_in_catalog("", "VIEW"), self._is_in_catalog("__folders", "EXTERNAL")])
+        kinds = {"": "VIEW", "__folders": "EXTERNAL"}
+        registered = self.listed and all([self._is_in_catalog(*entry) for entry in kinds.items()])
         before = self.state() if self.exists() else state
         if before.partition_by != state.partition_by:
             raise SettingsError(f"{self.name} is partitioned by {before.partition_by}, which cannot be changed")
-        if before.slots and not before.in_catalog:
+        if self.listed and before.slots and not before.in_catalog:
             # After a stop the view may still show the folders that are about to be overwritten.
             self.register()
         replaced = before.slots_of(partitions)
@@ -188,7 +218,7 @@ class Table:
         self._save(state)
         if registered and before.in_catalog and before.declared == state.declared:
             self._point_catalog(state, written)
-        else:
+        elif self.listed:
             self.register()
 
     def _write_idle_slots(
@@ -228,7 +258,7 @@ class Table:
         view, folders = self._sql_name(), self._sql_name("__folders")
         if written:
             self.spark.sql(f"ALTER TABLE {folders} ADD IF NOT EXISTS {' '.join(starmap(partition, written.items()))}")
-        live = _is_among(f"(_slot || {state.partition_name})", (slot + name for name, slot in state.slots.items()))
+        live = f"({state.is_live}) AND ({state.hidden}) IS NOT TRUE"
         verb = "ALTER" if self.spark.catalog.tableExists(view) else "CREATE"
         columns = ", ".join(map(quote_name, state.declared))
         self.spark.sql(f"{verb} VIEW {view} AS SELECT {columns} FROM {folders} WHERE {live}")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.functions.text import quote_name
@@ -39,6 +39,26 @@ def without_match(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Dat
     return join_lookup(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
+def ranges_with_points(ranges: DataFrame, points: DataFrame) -> DataFrame:
+    """Of closed ranges, given as a name, a low and a high end, the names of those that hold any of the points.
+
+    This is a range join that forms no pairs, however much the ranges overlap. Ends and points are sorted together
+    by many tasks, and the gaps between the ends' row numbers tell how many points lie between them. So there may be
+    any number of points, while the ends, like the partitions of a table, are few enough for one task to add up.
+    """
+    ends = ranges.toDF("name", "low", "high").selectExpr("name", "stack(2, low, -1, high, 1) AS (value, side)")
+    events = ends.union(points.toDF("value").distinct().selectExpr("NULL", "value", "0")).orderBy("value", "side")
+    # Such a number is the task's above 33 bits that count its rows.
+    numbered = events.withColumn("number", F.monotonically_increasing_id())
+    task = F.shiftright("number", 33).alias("task")
+    marks = numbered.groupBy(task, "name", "side").agg(F.max("number").alias("number"))
+    in_order = Window.orderBy("number")
+    previous = F.greatest(F.lag("number").over(in_order), F.shiftleft("task", 33) - 1)
+    passed = marks.withColumn("points", F.col("number") - previous - F.abs("side"))
+    so_far = passed.select("name", "side", F.sum("points").over(in_order).alias("points"))
+    return so_far.groupBy("name").agg(F.sum(F.expr("side * points")).alias("held")).where("held > 0").select("name")
+
+
 def collapse_copies(rows: DataFrame, count: str) -> DataFrame:
     """Identical rows once, with their number in ``count``."""
     return rows.groupBy(*map(quote_name, rows.columns)).agg(F.count("*").alias(count))

@@ -36,9 +36,10 @@ def rename_positional(rows: DataFrame, names: Sequence[str], keep: Sequence[str]
     return rows.toDF(*(name if name in keep else next(fresh) for name in rows.columns))
 
 
-def stringify_columns(rows: DataFrame) -> DataFrame:
-    """Every column as text, the form in which the lake keeps what it receives."""
-    return rows.selectExpr(*(f"CAST({name} AS string) AS {name}" for name in map(quote_name, rows.columns)))
+def stringify_columns(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every column but those in ``keep`` as text, the form in which the lake keeps what it receives."""
+    kept, names = set(map(quote_name, keep)), map(quote_name, rows.columns)
+    return rows.selectExpr(*(name if name in kept else f"CAST({name} AS string) AS {name}" for name in names))
 
 
 def union_feeds(feeds: Iterable[DataFrame]) -> DataFrame:

@@ -12,15 +12,18 @@ from lakeloom.errors import SettingsError
 from lakeloom.functions.times import time_literal
 from lakeloom.lake.layout import Lake
 from lakeloom.operators.joins import join_lookup, without_match
-from lakeloom.operators.loads import count_load
+from lakeloom.operators.loads import LoadTally, count_load
+from lakeloom.operators.ranking import latest_per_key
 from lakeloom.plans.run_log import empty_status, logged_stage
-from lakeloom.session import small_frame
+from lakeloom.session import materialize, small_frame
 from lakeloom.settings import Entity
 from lakeloom.sinks.files import Release, copy_files, release_files
 from lakeloom.sinks.layers import write_load_partition
 from lakeloom.sources.drop_folder import data_files, marker_files, scan_ready_files, with_readiness
 from lakeloom.sources.files import scan_object_extract
 
+_FILE = ["domain", "entity", "file_path"]
+
 
 def sense_files(lake: Lake, entities: Sequence[Entity], drop: DataFrame, dates: Sequence[str] = ()) -> DataFrame:
     """Say for each entity and ``yyyyMMdd`` date whether its files are ``ready``, ``waiting`` or ``missing``.
@@ -42,9 +45,10 @@ def sense_files(lake: Lake, entities: Sequence[Entity], drop: DataFrame, dates:
     return small_frame(lake.spark, report, schema).withColumn("state", state)
 
 
-def archive_path() -> Column:
+def archive_path(*subfolders: Column) -> Column:
     """Where a data file is archived, relative to the lake."""
-    return F.expr("concat_ws('/', 'archive', domain, entity, file_date, substring_index(file_path, '/', -1))")
+    name = F.substring_index("file_path", "/", -1)
+    return F.concat_ws("/", F.lit("archive"), "domain", "entity", "file_date", *subfolders, name)
 
 
 def _landed_names(files: DataFrame, entities: Sequence[Entity]) -> Column:
@@ -60,42 +64,78 @@ def _landed_names(files: DataFrame, entities: Sequence[Entity]) -> Column:
     return names
 
 
+def _last_landed(lake: Lake) -> DataFrame:
+    """For each file that was ever landed, the ``known_sha256``, ``known_load`` and ``known_resend`` that came last."""
+    last = F.max_by(F.struct(F.col("sha256").alias("known_sha256"), F.col("load_id").alias("known_load")), "logged_at")
+    known = lake.ledger("landed_files").read().groupBy(*_FILE)
+    return known.agg(last.alias("last"), F.max("resend_id").alias("known_resend")).select("*", "last.*").drop("last")
+
+
+def _land(lake: Lake, entities: Sequence[Entity], files: DataFrame, drop: DataFrame) -> DataFrame:
+    """Copy those ``files`` of ``drop`` whose content is not their ``known_sha256``, and return their receipts."""
+    now, root = utc_now(), F.lit(lake.path(""))
+    # The archive keeps every version of a file.
+    version = F.when(F.isnotnull("known_sha256"), f"resent_{now:%Y%m%d%H%M%S%f}")
+    copies = (
+        files.withColumn("name", F.explode(_landed_names(files, entities)))
+        .withColumn("landing_path", F.concat_ws("/", F.lit("landing"), "domain", "load_id", "entity", "name"))
+        .withColumn("archive_path", archive_path(version))
+        .withColumn("targets", F.array(F.concat(root, "landing_path"), F.concat(root, "archive_path")))
+    )
+    # Names decide what is copied where. Content that the frame holds is joined once that is known.
+    if "file_bytes" in drop.columns:
+        copies = data_files(drop, *entities).select("file_path", "file_bytes").join(copies, "file_path")
+    unchanged = F.expr("sha256 <=> known_sha256")
+    outcome = {
+        "unchanged": unchanged,
+        "load_id": F.when(unchanged, F.col("known_load")).otherwise(F.col("load_id")),
+        **{path: F.when(~unchanged, F.col(path)) for path in ("landing_path", "archive_path")},
+        "logged_at": time_literal(now),
+    }
+    tally = LoadTally(copy_files(copies).withColumns(outcome), "domain", "entity", "unchanged", "load_id")
+    receipts = lake.ledger("landed_files").append_frame(tally.rows)
+    for entity in entities:
+        with logged_stage(lake, entity.domain, entity.name, "landing") as counts:
+            counts.update(tally.loads(entity.domain, entity.name, "false"))
+    return receipts.where("NOT unchanged")
+
+
 def land_files(
     lake: Lake, entities: Sequence[Entity], drop: DataFrame, load_id: str | None = None, release: Release | None = None
 ) -> DataFrame:
     """Copy the ready files that are new or changed to the landing layer and the archive, and return the receipts.
 
     Files go to the load of their own date unless ``load_id`` is given. The ledger of landed files keeps them from
-    being taken again. The drop folder belongs to someone else, so nothing is removed from it here: its owner may
-    pass ``release``, which gets each file and marker once both copies and the ledger are written.
+    being taken again, also if they come back with another time but the same content. The drop folder belongs to someone
+    else, so nothing is removed from it here: its owner may pass ``release``, which gets each file and marker once both
+    copies and the ledger are written.
     """
-    ledger = lake.ledger("landed_files")
-    # Names decide what is copied where. Content that the frame holds is joined once that is known.
     ready = scan_ready_files(drop.drop("file_bytes"), *entities)
-    fresh = without_match(ready, ledger.read(), ["domain", "entity", "file_path", "modified_at"])
+    unseen = without_match(ready, lake.ledger("landed_files").read(), [*_FILE, "modified_at"])
+    fresh = unseen.join(_last_landed(lake), _FILE, "left")
     if load_id:
         fresh = fresh.withColumn("load_id", F.lit(check_load_id(load_id)))
-    root = F.lit(lake.path(""))
-    copies = (
-        fresh.withColumn("name", F.explode(_landed_names(fresh, entities)))
-        .withColumn("landing_path", F.concat_ws("/", F.lit("landing"), "domain", "load_id", "entity", "name"))
-        .withColumn("archive_path", archive_path())
-        .withColumn("targets", F.array(F.concat(root, "landing_path"), F.concat(root, "archive_path")))
-    )
-    if "file_bytes" in drop.columns:
-        copies = data_files(drop, *entities).select("file_path", "file_bytes").join(copies, "file_path")
-    receipts = ledger.append_frame(copy_files(copies).withColumn("logged_at", time_literal(utc_now())))
-
-    landed = receipts.groupBy("domain", "entity", "load_id").count().collect()
-    for entity in entities:
-        with logged_stage(lake, entity.domain, entity.name, "landing") as counts:
-            counts.update(row[2:] for row in landed if row[:2] == (entity.domain, entity.name))
+    receipts = _land(lake, entities, fresh, drop)
     if release:
         markers = join_lookup(marker_files(drop, *entities), ready.select("release_key"), ["release_key"], "left_semi")
         release_files(ready.select("file_path").union(markers.select("file_path")), release)
     return receipts
 
 
+def land_resent_files(lake: Lake, entities: Sequence[Entity], resent: DataFrame) -> DataFrame:
+    """Let files that were sent again take the place of those landed from the same paths, and return the receipts.
+
+    ``resent`` is like a drop folder whose files need no marker, and in which a path may come many times with a rising
+    ``resend_id``. Its last delivery counts, and stays in the load of the file that it replaces. It is passed over if
+    its content is unchanged, if a later one has been taken already, or if its path was never landed.
+    """
+    delivery = ["file_path", "resend_id"]
+    newest = latest_per_key(data_files(resent.drop("file_bytes"), *entities), _FILE, [F.desc("resend_id")])
+    due = newest.join(_last_landed(lake), _FILE).where("known_resend IS NULL OR resend_id > known_resend")
+    due = materialize(due.withColumn("load_id", F.col("known_load")))
+    return _land(lake, entities, due, resent.join(due.select(delivery), delivery, "left_semi"))
+
+
 def land_object(lake: Lake, entity: Entity, drop: DataFrame) -> DataFrame:
     """Land a CRM object's bulk extracts as Parquet, each under the load of its date, and return them as stored."""
     with logged_stage(lake, entity.domain, entity.name, "extract") as counts:
@@ -104,5 +144,5 @@ def land_object(lake: Lake, entity: Entity, drop: DataFrame) -> DataFrame:
         counts.update(dict.fromkeys(count_load(files), 0))
         folder = lake.landed_records(entity.domain, entity.name)
         stored = write_load_partition(rows.hint("rebalance", "load_id"), folder, list(counts))
-        counts.update(count_load(stored))
-    return stored
+        counts.update(stored.size)
+    return stored.rows

@@ -36,15 +36,16 @@ def ledger_offset(lake: Lake, target: Target) -> str | None:
 
 
 def read_target(lake: Lake, target: Target) -> DataFrame:
-    """The rows of a target. One with a column list that no load has reached yet is empty."""
+    """The rows of a target. One that no load has reached yet is empty."""
     table = lake.table(target.schema, target.table)
-    return table.read() if table.exists() or not target.columns else small_frame(lake.spark, [], target.columns)
+    return table.read() if table.exists() else small_frame(lake.spark, [], target.columns or "load_id string")
 
 
 def _write(lake: Lake, entity: Entity, table: Table, source: DataFrame, loads: Mapping[str, int]) -> None:
     definition = table.definition() if table.exists() else None
+    stage = replace(lake.table(f"{entity.target.schema}_stage", entity.target.table), listed=False)
     try:
-        write_target(table, lake.table(f"{entity.target.schema}_stage", entity.target.table), entity, source, loads)
+        write_target(table, stage, entity, source, loads)
     finally:
         if table.exists() and table.definition() != definition:
             entry = {"table_name": table.name, "definition": table.definition(), "logged_at": utc_now()}
@@ -55,6 +56,11 @@ def _last_load(table: Table) -> str:
     return (table.state().last_load or "") if table.exists() else ""
 
 
+def newest_load(lake: Lake, target: Target) -> str:
+    """The newest load that the target's rows reflect, or '' if there is none."""
+    return _last_load(lake.table(target.schema, target.table))
+
+
 def _outdated_loads(table: Table, changed_at: Mapping[str, datetime]) -> list[str]:
     """The changed loads that the table has moved past.
 
@@ -154,8 +160,15 @@ def load_named(lake: Lake, entity: Entity, source: DataFrame, *load_ids: str) ->
 
 
 def load_skipped(lake: Lake, entity: Entity, source: DataFrame) -> dict[str, int]:
-    """Take the loads below the offset that never succeeded, which no ordinary run would go back for."""
-    succeeded, load_id = succeeded_loads(lake, entity.need("target")), F.col("load_id")
+    """Take the loads below the offset that never succeeded, which no ordinary run would go back for.
+
+    A target that takes only the latest load, or that every load replaces, has no such gaps. To put an older load back
+    into one, name it to :func:`load_named`.
+    """
+    target = entity.need("target")
+    if target.latest_only or target.truncates:
+        return {}
+    succeeded, load_id = succeeded_loads(lake, target), F.col("load_id")
     skipped = count_load(source.where((load_id < max(succeeded, default="")) & ~load_id.isin(succeeded)))
     return load_named(lake, entity, source, *skipped) if skipped else {}
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructType
 
 from lakeloom.lake import storage
-from lakeloom.session import materialize
+from lakeloom.session import materialize, spread
 
 # Called in tasks with the path of each file that the lake no longer needs in the drop folder, possibly twice.
 Release = Callable[[str], None]
@@ -39,16 +39,18 @@ def _write_to_all(chunks: Iterable[bytes], targets: Sequence[str]) -> tuple[int,
     return size, digest.hexdigest()
 
 
-def _spread(files: DataFrame, by: str) -> DataFrame:
-    # A list of addresses is tiny however much it points to, so Spark would leave it to a single task.
-    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, by)
+def _copy(source: bytes | str, targets: Sequence[str], known_sha256: str | None) -> tuple[int, str]:
+    if known_sha256 and (measured := _write_to_all(_chunks(source), []))[1] == known_sha256:
+        return measured
+    return _write_to_all(_chunks(source), targets)
 
 
 def copy_files(files: DataFrame) -> DataFrame:
     """Copy each file, now, to every URI in its ``targets``, reading it once and a piece at a time.
 
     The source is ``file_bytes`` or ``file_uri``; a URI ending in a slash stands for that folder's files joined in
-    name order. Returns the other columns with the ``size_bytes`` and ``sha256`` of what was written.
+    name order. A file with a ``known_sha256`` is checked first, and copied only if it has other content. Returns the
+    other columns with each file's ``size_bytes`` and ``sha256``.
     """
     source = "file_bytes" if "file_bytes" in files.columns else "file_uri"
     kept = files.drop(source, "targets").schema
@@ -56,13 +58,14 @@ def copy_files(files: DataFrame) -> DataFrame:
 
     def copy_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            done = [_write_to_all(_chunks(a.as_py()), b.as_py()) for a, b in zip(batch[source], batch["targets"])]
+            known = batch["known_sha256"] if "known_sha256" in names else pa.nulls(len(batch))
+            done = [_copy(*(value.as_py() for value in file)) for file in zip(batch[source], batch["targets"], known)]
             sizes = pa.array([size for size, _ in done], pa.int64())
             digests = pa.array([digest for _, digest in done], pa.string())
             yield batch.select(names).append_column("size_bytes", sizes).append_column("sha256", digests)
 
     receipt = StructType(kept.fields[:]).add("size_bytes", LongType()).add("sha256", StringType())
-    tasks = files if source == "file_bytes" else _spread(files, "targets")
+    tasks = files if source == "file_bytes" else spread(files, "targets")
     return materialize(tasks.mapInArrow(copy_batches, receipt))
 
 
@@ -75,5 +78,5 @@ def release_files(files: DataFrame, release: Release) -> None:
                 release(path)
             yield batch
 
-    paths = _spread(files.select("file_path"), "file_path")
+    paths = spread(files.select("file_path"), "file_path")
     paths.mapInArrow(tell, paths.schema).write.format("noop").mode("overwrite").save()

@@ -17,13 +17,14 @@ from pyspark.sql.types import StringType, StructType
 
 from lakeloom.functions.text import quote_name
 from lakeloom.functions.times import load_time
+from lakeloom.lake.key_bounds import KeyBounds
 from lakeloom.lake.tables import Table
 from lakeloom.operators.joins import join_lookup, without_match
 from lakeloom.operators.lineage import AUDIT_COLUMNS, add_audit_columns
 from lakeloom.operators.merge import last_load_per_key, upsert_by_key
 from lakeloom.operators.quality import profile_widths
 from lakeloom.operators.ranking import latest_per_key, sort_keys
-from lakeloom.operators.shaping import apply_column_mapping, cast_typed, select_ordered, stringify_columns
+from lakeloom.operators.shaping import apply_column_mapping, cast_typed, select_ordered, stringify_columns, union_feeds
 from lakeloom.session import materialize
 from lakeloom.settings import ColumnMapping, Entity, Target
 from lakeloom.sinks.tables import clean_and_insert, reload_on_drift
@@ -59,7 +60,7 @@ def _shape(rows: DataFrame, target: Target) -> _Shaped:
     elif target.columns:
         rows, columns = _typed(rows, target)
     else:
-        rows = stringify_columns(rows)
+        rows = stringify_columns(rows, keep=target.version)
         columns = [name for name in rows.columns if target.keep_load_id or name != "load_id"]
     if target.audit_user:
         rows = add_audit_columns(rows, load_time(F.col("load_id")), target.audit_user)
@@ -98,7 +99,7 @@ def _partition_columns(table: Table, target: Target) -> list[str]:
         return table.state().partition_by
     if target.partition_by:
         return [target.partition_by]
-    return ["load_id", _KEY_RANGE] if target.mode == "upsert" else ["load_id"]
+    return ["load_id"] if target.mode == "append" else ["load_id", _KEY_RANGE]
 
 
 def _in_key_ranges(rows: DataFrame, target: Target, row_count: int) -> DataFrame:
@@ -118,62 +119,107 @@ def _earlier_copy(table: Table, load_ids: list[str]) -> str:
     return loads_condition(load_ids if "load_id" in table.state().stored else ())
 
 
+def _is_by_load(table: Table) -> bool:
+    return table.state().partition_by[:1] == ["load_id"]
+
+
+def _stored_copy(table: Table, load_ids: list[str]) -> DataFrame | None:
+    """The stored rows of these same loads, or ``None`` if it is plain that there are none."""
+    state = table.state()
+    if min(load_ids) > (state.last_load or "") or (_is_by_load(table) and not state.slots_of(load_ids)):
+        return None
+    return table.read(load_ids if _is_by_load(table) else None, undeclared=True).where(_earlier_copy(table, load_ids))
+
+
 def append_loads(table: Table, target: Target, rows: DataFrame, load_ids: list[str]) -> None:
     """Run the target's clean-up and add the rows of these loads, in place of any earlier copy of them."""
     if target.truncates:
         table.replace(rows, last_load=max(load_ids))
-    elif table.state().partition_by[:1] == ["load_id"] and not target.cleanup:
+    elif _is_by_load(table) and not target.cleanup:
         table.replace(rows, load_ids, last_load=max(load_ids))
     else:
         cleanup = f"{_earlier_copy(table, load_ids)} OR ({target.cleanup or 'false'})"
         clean_and_insert(table, cleanup, rows, max(load_ids))
 
 
-def _uncovered_rows(table: Table, entity: Entity, source: DataFrame, keys: DataFrame, load_ids: list[str]) -> DataFrame:
-    """The older rows of the keys that these loads had overridden and, now that they are corrected, no longer have."""
-    nothing = table.read([], undeclared=True)
-    if entity.target.latest_only or min(load_ids) > (table.state().last_load or ""):
-        return nothing
-    held = table.read(undeclared=True).where(_earlier_copy(table, load_ids)).select(*keys.columns).dropna().distinct()
-    withdrawn = materialize(without_match(held, keys, keys.columns))
+def _rows_for(keys: DataFrame, source: DataFrame, entity: Entity) -> DataFrame:
+    """The rows of ``source`` that have one of these keys, shaped for the table."""
+    shaped = _shape(_merged(source, entity), entity.target).rows
+    return join_lookup(shaped, keys, keys.columns, "left_semi").withColumn(_KEY_RANGE, F.lit(0))
+
+
+def _uncovered_rows(
+    table: Table, entity: Entity, source: DataFrame, keys: DataFrame, load_ids: list[str]
+) -> list[DataFrame]:
+    """The older rows, if any, of the keys that these loads had overridden and, now corrected, no longer have."""
+    if entity.target.latest_only or (held := _stored_copy(table, load_ids)) is None:
+        return []
+    withdrawn = materialize(without_match(held.select(*keys.columns).dropna().distinct(), keys, keys.columns))
     if withdrawn.isEmpty():
-        return nothing
-    older = _shape(_merged(source.where(F.col("load_id") < min(load_ids)), entity), entity.target).rows
-    found = last_load_per_key(join_lookup(older, withdrawn, keys.columns, "left_semi"), keys.columns)
-    return materialize(select_ordered(found.withColumn(_KEY_RANGE, F.lit(0)), nothing.columns))
+        return []
+    older = _rows_for(withdrawn, source.where(F.col("load_id") < min(load_ids)), entity)
+    return [materialize(last_load_per_key(older, keys.columns))]
 
 
-def upsert_loads(table: Table, keys: DataFrame, rows: DataFrame, uncovered: DataFrame, load_ids: list[str]) -> None:
+def upsert_loads(table: Table, keys: DataFrame, rows: DataFrame, load_ids: list[str], *uncovered: DataFrame) -> None:
     """Replace the stored rows that have one of the staged ``keys`` by the rows of these loads, and add ``uncovered``.
 
-    Only key columns are read to find the partitions that hold such rows, and only those partitions are rewritten.
+    The table's key bounds say which partitions may hold such a key, and no other is opened or listed. The key columns
+    of those are read to find the ones that do, and only they are rewritten.
     """
-    reloaded, stored = _earlier_copy(table, load_ids), table.read(undeclared=True)
-    superseded = join_lookup(stored, keys.distinct(), keys.columns, "left_semi")
-    partition_by = table.state().partition_by
-    if partition_by[:1] == ["load_id"]:
-        touched = {*table.partitions_of(superseded, uncovered), *load_ids}
+    bounds, reloaded = KeyBounds(table, keys.columns), _earlier_copy(table, load_ids)
+    candidates = table.read(bounds.partitions_for(keys), undeclared=True)
+    superseded = join_lookup(candidates, keys.distinct(), keys.columns, "left_semi")
+    if _is_by_load(table):
+        touched = {*table.partitions_of(superseded, *uncovered), *load_ids}
     else:
-        touched = table.partitions_of(superseded, uncovered, stored.where(reloaded), rows)
+        touched = table.partitions_of(superseded, rows, *uncovered, *filter(None, [_stored_copy(table, load_ids)]))
     kept = table.read(touched, undeclared=True).where(f"({reloaded}) IS NOT TRUE")
-    merged = upsert_by_key(kept, select_ordered(rows, kept.columns).union(uncovered), keys.columns, keys)
-    table.replace(_regrouped(merged, partition_by), touched, last_load=max(load_ids))
+    added = select_ordered(union_feeds([rows, *uncovered]), kept.columns)
+    merged = _regrouped(upsert_by_key(kept, added, keys.columns, keys), table.state().partition_by)
+    with bounds.following(touched):
+        table.replace(merged, touched, last_load=max(load_ids))
+
+
+def _newest_versions(rows: DataFrame, target: Target) -> DataFrame:
+    order = [F.col(quote_name(name)).desc_nulls_last() for name in (*target.version, "load_id")]
+    return latest_per_key(rows.dropna(subset=list(target.keys)), target.keys, order)
+
+
+def replicate_loads(table: Table, entity: Entity, source: DataFrame, rows: DataFrame, load_ids: list[str]) -> None:
+    """Let the newest ``rows`` of these loads compete with the stored versions of their keys, and upsert the winners.
+
+    If a load is applied again, the keys that it held are open once more to all other loads that the table has taken.
+    """
+    target, of_these = entity.target, F.expr(loads_condition(load_ids))
+    challengers = [rows := materialize(rows)]
+    if (held := _stored_copy(table, load_ids)) is not None:
+        others = scan_loads(source, through=table.state().last_load).where(~of_these)
+        challengers.append(_rows_for(held.select(*target.keys), others, entity))
+    candidates = table.read(KeyBounds(table, target.keys).partitions_for(rows), undeclared=True).where(~of_these)
+    holders = join_lookup(candidates, rows, target.keys, "left_semi").select(*target.keys, *target.version, "load_id")
+    contest = union_feeds([*challengers, holders.withColumn("_is_stored", F.lit(True))])
+    winners = materialize(_newest_versions(contest, target).where("_is_stored IS NULL").drop("_is_stored"))
+    upsert_loads(table, winners.select(*target.keys), winners.where(of_these), load_ids, winners.where(~of_these))
 
 
 def write_target(table: Table, stage: Table, entity: Entity, source: DataFrame, loads: Mapping[str, int]) -> None:
     """Shape these loads of ``source``, given with their row counts, and create or change the entity's table.
 
-    ``stage`` is used only by a column mapping. A column that the table lacks is added to it, and a table of plain
-    text gets its widths from the data.
+    ``stage`` is used only by a column mapping. A column that the table lacks is added to it, one that the loads
+    lack is null, and a table of plain text gets its widths from the data.
     """
     target, load_ids = entity.target, list(loads)
-    upserts = target.mode == "upsert"
     taken = _merged(scan_loads(source, load_ids), entity)
     if target.mapping:
         reload_on_drift(stage, taken)
         taken = stage.read()
     staged, columns = _shape(taken, target)
-    rows = last_load_per_key(staged, target.keys) if upserts and not entity.merge_order and len(loads) > 1 else staged
+    rows = staged
+    if target.mode == "replicate":
+        rows = _newest_versions(staged, target)
+    elif target.mode == "upsert" and not entity.merge_order and len(loads) > 1:
+        rows = last_load_per_key(staged, target.keys)
     partition_by = _partition_columns(table, target)
     if _KEY_RANGE in partition_by:
         rows = _in_key_ranges(rows, target, sum(loads.values()))
@@ -181,13 +227,20 @@ def write_target(table: Table, stage: Table, entity: Entity, source: DataFrame,
     known = table.state().declared if table.exists() else {}
     declared = _declarations(known, select_ordered(staged, columns), target)
     if not table.exists():
-        rows = _regrouped(rows, partition_by) if upserts and target.partition_by else rows
-        table.create(rows, *partition_by, declared=declared, last_load=max(load_ids, default=None))
+        rows = _regrouped(rows, partition_by) if target.keys and target.partition_by else rows
+        newest = max(load_ids, default=None)
+        table.create(rows, *partition_by, declared=declared, last_load=newest, hidden=target.deleted or "false")
+        if target.mode != "append":
+            KeyBounds(table, target.keys).rebuild()
         return
     if declared != known:
         table.redeclare(declared)
-    if upserts:
+    lacking = {name: F.lit(None).cast(kind) for name, kind in table.state().stored.items() if name not in rows.columns}
+    rows = rows.withColumns(lacking)
+    if target.mode == "replicate":
+        replicate_loads(table, entity, source, rows, load_ids)
+    elif target.mode == "upsert":
         keys = staged.select(*target.keys)
-        upsert_loads(table, keys, rows, _uncovered_rows(table, entity, source, keys, load_ids), load_ids)
+        upsert_loads(table, keys, rows, load_ids, *_uncovered_rows(table, entity, source, keys, load_ids))
     else:
         append_loads(table, target, rows, load_ids)
