@@ -147,3 +147,35 @@ SELECT response_id, record_pos, record->>'talkRecord' AS url,
 FROM (SELECT *, coalesce({time_of("record->>'beginAt'")}, TIMESTAMP '1900-01-01') AS started FROM {_CALLS})
 WHERE (record->>'talkRecord') <> ''
 """
+
+KEY_DRIFT_SQL = f"""
+WITH RECURSIVE records AS MATERIALIZED (
+    SELECT endpoint, load_id, row_number() OVER () AS number, record
+    FROM (SELECT *, unnest({page_array("if(endpoint = '/customer/list', 'records', 'data')")}) AS record
+          FROM api_pages)),
+walk(endpoint, load_id, number, key_path, value) AS (
+    SELECT endpoint, load_id, number, NULL::varchar, record FROM records
+    UNION ALL
+    SELECT endpoint, load_id, number,
+           if(json_type(walk.value) = 'ARRAY', concat(key_path, '[]'), concat_ws('.', key_path, part.key)), part.value
+    FROM walk, json_each(walk.value) AS part WHERE json_type(walk.value) IN ('ARRAY', 'OBJECT')),
+typed AS (
+    SELECT *, CASE coalesce(json_type(value), 'NULL') WHEN 'VARCHAR' THEN 'string' WHEN 'NULL' THEN 'null'
+              WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' WHEN 'BOOLEAN' THEN 'boolean'
+              ELSE 'number' END AS kind
+    FROM walk WHERE key_path IS NOT NULL),
+paths AS MATERIALIZED (
+    SELECT endpoint, load_id, key_path, count(DISTINCT number) AS holders,
+           array_to_string(list_sort(list(DISTINCT kind)), ',') AS kinds
+    FROM typed GROUP BY ALL),
+loads AS (
+    SELECT *, lead(load_id) OVER (PARTITION BY endpoint ORDER BY load_id) AS next_load
+    FROM (SELECT DISTINCT endpoint, load_id FROM records)),
+previous AS (
+    SELECT endpoint, next_load AS load_id, key_path, kinds AS earlier
+    FROM paths JOIN loads USING (endpoint, load_id) WHERE next_load IS NOT NULL)
+SELECT endpoint, load_id, key_path, coalesce(holders, 0) AS record_count, coalesce(kinds, '') AS json_types,
+       CASE WHEN earlier IS NULL THEN 'added' WHEN kinds IS NULL THEN 'removed'
+            WHEN kinds <> earlier THEN 'retyped' ELSE 'same' END AS drift
+FROM paths FULL JOIN previous USING (endpoint, load_id, key_path)
+"""

@@ -10,7 +10,7 @@ from lakeloom.jobs.crm import activities, outbound
 from lakeloom.jobs.crm import flatten as crm
 from lakeloom.jobs.crm import sql as crm_sql
 from lakeloom.jobs.feeds import flatten as feeds
-from lakeloom.jobs.feeds import landing
+from lakeloom.jobs.feeds import landing, schemas
 from lakeloom.jobs.feeds import sql as feeds_sql
 from lakeloom.jobs.inbound import layers
 from lakeloom.jobs.inbound import sql as inbound_sql
@@ -51,6 +51,7 @@ STATED_IN_SQL = {
     landing.land_api_pages: feeds_sql.LISTING_OUTCOMES_SQL,
     landing.backfill_call_history: feeds_sql.CALL_HISTORY_SLICES_SQL,
     landing.recording_manifest: feeds_sql.RECORDING_MANIFEST_SQL,
+    schemas.discover_feed_schemas: feeds_sql.KEY_DRIFT_SQL,
     layers.sense_inbound_files: inbound_sql.READINESS_SQL,
     comments.quarantine_invalid_rows: comments_sql.QUARANTINED_COMMENTS_SQL,
     comments.quality_scorecard: comments_sql.RULE_SCORES_SQL,
