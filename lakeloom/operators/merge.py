@@ -1,4 +1,4 @@
-"""What a table holds after an upsert or a clean-up."""
+"""What a table holds after an upsert or a clean-up, and which rows would change it."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeloom.functions.text import quote_name
 from lakeloom.operators.joins import join_lookup, without_match
 
 
@@ -34,3 +35,14 @@ def last_load_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def replace_where(target: DataFrame, condition: str, fresh: DataFrame) -> DataFrame:
     """The target without the rows for which the SQL condition is true (unknown is not), plus the fresh rows."""
     return target.where(~F.expr(condition).eqNullSafe(True)).unionByName(fresh)
+
+
+def changed_rows(current: DataFrame, held: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``current`` that ``held``, which has one row per key, does not have exactly so. Null equals null.
+
+    ``action`` is ``insert`` for a key that is not held and ``update`` for one that is.
+    """
+    values = F.struct(*map(quote_name, current.columns))
+    compared = join_lookup(current, held.select(*map(quote_name, keys), values.alias("_held")), keys)
+    action = F.when(F.isnull("_held"), "insert").otherwise("update")
+    return compared.where(~values.eqNullSafe(F.col("_held"))).withColumn("action", action).drop("_held")

@@ -14,6 +14,7 @@ from lakeloom.errors import InvalidRowsError, RejectedRowsError, SettingsError
 from lakeloom.lake.layout import Lake
 from lakeloom.operators.quality import conform_export
 from lakeloom.plans.outbound import export_marked_batch, push_bulk
+from lakeloom.plans.sync import Sync
 from lakeloom.session import concurrently
 from lakeloom.settings import OutboundJob, find_entity
 from lakeloom.sinks.bulk import Sender
@@ -30,13 +31,15 @@ class Outlets:
 
 
 def _hand_over(lake: Lake, job: OutboundJob, outlets: Outlets, load_id: str) -> int:
-    if job.source != "warehouse" or job.target not in ("files", "bulk"):
-        raise SettingsError(f"{job.name} goes from {job.source} to {job.target}, not from warehouse to files or bulk")
+    if job.source != "warehouse" or job.target not in ("files", "bulk", "sync"):
+        raise SettingsError(f"{job.name} goes from {job.source} to {job.target}, which is not supported")
     if not (job.query and (outlets.destination if job.target == "files" else job.key and job.name in outlets.senders)):
         raise SettingsError(f"{job.name} needs a query, and a destination for files or a key and a sender for bulk")
     rows = lake.spark.sql(job.query, **outlets.tables)
     if job.target == "bulk":
         return push_bulk(lake, job, rows, outlets.senders[job.name], load_id).count()
+    if job.target == "sync":
+        return Sync(lake, job, rows, outlets.senders[job.name]).run(rows, load_id).count()
     folder = export_marked_batch(lake, job, rows, f"{outlets.destination}/{job.domain}/{job.name}", load_id)
     return read_export(lake.spark, folder, conform_export(rows, job, load_id).schema).count()
 

@@ -74,7 +74,8 @@ def unfinished_loads(lake: Lake, entity: Entity, stages: list[str]) -> dict[str,
     a stop kept it out of the run log.
     """
     as_run = ("domain", "entity", "load_id", "'landing' AS stage", "logged_at AS ended_at")
-    landings = (lake.ledger(name).read().selectExpr(*as_run) for name in ("offsets", "landed_files"))
+    copies = lake.ledger("landed_files").read().where("unchanged IS NOT TRUE")
+    landings = (entries.selectExpr(*as_run) for entries in (lake.ledger("offsets").read(), copies))
     is_its = (F.col("domain") == entity.domain) & (F.col("entity") == entity.name)
     runs = union_feeds([_finished(lake, entity.domain), *landings]).where(is_its)
     behind = {stage: {} for stage in stages[1:]}

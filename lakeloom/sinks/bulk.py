@@ -1,4 +1,9 @@
-"""Sending rows to a bulk interface."""
+"""Sending batches to a bulk interface so that a stopped push can go on where it was.
+
+Each batch is one CSV file of an export, which the whole cluster writes. Only the sending is held to the receiver's
+concurrency. As soon as a batch is acknowledged, its outcomes are stored as a receipt under its name, and a batch with
+a receipt is never sent again, neither by a repeated task nor by a later run.
+"""
 
 from __future__ import annotations
 
@@ -6,22 +11,28 @@ import csv
 import hashlib
 import io
 from collections.abc import Callable, Iterator, Sequence
-from itertools import islice
+from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
-from lakeloom.functions.text import quote_name
-from lakeloom.operators.shaping import stringify_columns
+from lakeloom.errors import DeliveryError
+from lakeloom.lake import storage
+from lakeloom.sources.loads import read_stored
 
 OUTCOME_SCHEMA = "record_key string, header_line string, outcome string, error_code string"
 
+# A wave is one Spark job. Short ones keep a push of many hours from using up the attempts of its tasks.
+_BATCHES_PER_TASK = 32
+
 
 class BulkBatch(NamedTuple):
     """Rows as CSV text with a header, to be upserted by ``key_field``.
 
-    A lost task is repeated, so a batch may be sent twice. It then has the same ``idempotency_key``.
+    A batch whose acknowledgement is lost is sent again, with the same ``idempotency_key``.
     """
 
     csv_text: str
@@ -33,30 +44,70 @@ class BulkBatch(NamedTuple):
 Sender = Callable[[BulkBatch], Sequence[str | None]]
 
 
-def bulk_push(rows: DataFrame, key: str, send: Sender, concurrency: int = 8, batch_rows: int = 10_000) -> DataFrame:
-    """Each row's outcome. Rows are sent when this frame is computed, so write it once and read that.
-
-    There are ``concurrency`` tasks and each sends one batch at a time. Rows are placed by their content, which
-    makes the batches of a repeated task or run the same.
-    """
-    headers = rows.columns
-    key_place = headers.index(key)
-
-    def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (record for batch in batches for record in zip(*(column.to_pylist() for column in batch.columns)))
-        while chunk := list(islice(records, batch_rows)):
-            text = io.StringIO()
-            csv.writer(text, quoting=csv.QUOTE_ALL, lineterminator="\n").writerows([headers, *chunk])
-            errors = list(send(BulkBatch(text.getvalue(), key, hashlib.sha256(text.getvalue().encode()).hexdigest())))
-            yield pa.record_batch(
-                {
-                    "record_key": pa.array([record[key_place] or "" for record in chunk], pa.string()),
-                    "header_line": pa.repeat(",".join(headers), len(chunk)),
-                    "outcome": pa.array(["rejected" if error else "accepted" for error in errors], pa.string()),
-                    "error_code": pa.array(errors, pa.string()),
-                }
-            )
-
-    columns = [quote_name(name) for name in headers]
-    placed = stringify_columns(rows).repartition(concurrency, *columns).sortWithinPartitions(*columns)
-    return placed.mapInArrow(send_all, OUTCOME_SCHEMA)
+@dataclass(frozen=True)
+class Outbox:
+    """The folders with the ``batches`` of one push and with their ``receipts``."""
+
+    batches: str
+    receipts: str
+
+    def row_count(self) -> int | None:
+        """The number of rows in the batches, or ``None`` until they are sealed."""
+        text = storage.read_text(f"{self.batches}/_sealed")
+        return text and int(text)
+
+    def seal(self, row_count: int) -> None:
+        """Declare the batches complete and fit to be sent. They must not change after this."""
+        storage.write_text(f"{self.batches}/_sealed", str(row_count))
+
+    def unsent(self) -> list[str]:
+        """The names of the batches that have not been acknowledged."""
+        acknowledged = {info.base_name for info in storage.list_files(self.receipts)}
+        names = [info.base_name for info in storage.list_files(self.batches)] if self.row_count() else []
+        return [name for name in names if f"{name}.parquet" not in acknowledged]
+
+    def outcomes(self, spark: SparkSession) -> DataFrame:
+        """The outcome of each row of the acknowledged batches."""
+        return read_stored(spark, self.receipts, OUTCOME_SCHEMA)
+
+    def deliver(self, name: str, key: str, send: Sender) -> None:
+        """Send one batch, unless it has a receipt, and store its receipt."""
+        if storage.exists(receipt := f"{self.receipts}/{name}.parquet"):
+            return
+        text = storage.read_text(f"{self.batches}/{name}")
+        csv.field_size_limit(max(len(text), csv.field_size_limit()))
+        records = csv.reader(io.StringIO(text, newline=""))
+        header = next(records)
+        place = header.index(key)
+        keys = [record[place] for record in records]
+        errors = list(send(BulkBatch(text, key, hashlib.sha256(f"{name}\n{text}".encode()).hexdigest())))
+        if len(errors) != len(keys):
+            raise DeliveryError(f"The receiver answered for {len(errors)} of the {len(keys)} rows of {name}")
+        outcomes = {
+            "record_key": keys,
+            "header_line": [",".join(header)] * len(keys),
+            "outcome": ["rejected" if error else "accepted" for error in errors],
+            "error_code": pa.array(errors, pa.string()),
+        }
+        with storage.create(receipt) as target:
+            pq.write_table(pa.table(outcomes), target)
+
+
+def _send_wave(spark: SparkSession, names: Sequence[str], deliver: Callable[[str], None], concurrency: int) -> None:
+    def deliver_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place in batch["id"].to_pylist():
+                deliver(names[place])
+            yield batch
+
+    places = spark.range(0, len(names), 1, min(concurrency, len(names)))
+    places.mapInArrow(deliver_each, places.schema).write.format("noop").mode("overwrite").save()
+
+
+def bulk_push(
+    spark: SparkSession, outbox: Outbox, key: str, send: Sender, concurrency: int = 8, allowance: int | None = None
+) -> int:
+    """Send at most ``allowance`` unacknowledged batches, ``concurrency`` at a time, and return how many are left."""
+    for wave in batched(outbox.unsent()[:allowance], concurrency * _BATCHES_PER_TASK):
+        _send_wave(spark, wave, lambda name: outbox.deliver(name, key, send), concurrency)
+    return len(outbox.unsent())

@@ -3,52 +3,89 @@
 from __future__ import annotations
 
 import gzip
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeloom.errors import SettingsError
 from lakeloom.functions.text import quote_name
 from lakeloom.lake import storage
 from lakeloom.operators.shaping import stringify_columns
-from lakeloom.session import scratch_folder, small_frame
+from lakeloom.session import concurrently, scratch_folder, small_frame
 from lakeloom.sinks.files import copy_files
 
 FINAL_SUFFIX = "_final.csv"
 
 _KEEP_TEXT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "lineSep": "\n"}
+_QUOTED = {"header": True, "quoteAll": True, "nullValue": "", "emptyValue": "", "maxRecordsPerFile": 0}
 _READ_BACK = {"header": True, "escape": '"', "multiLine": True, "lineSep": "\n", "mode": "FAILFAST"}
-_FILL = 0.8
+_FILE, _PLACE, _SIZE = "_file", "_place", "_size"
+
+
+def _file_numbers(room: int, most_rows: int | None) -> Column:
+    """For each row of a task, the file in which a running sum of ``_size`` puts it. Only sizes leave the JVM."""
+
+    @F.arrow_udf("long")
+    def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        file, free_bytes, free_rows = 0, room, most_rows or room
+        for sizes in batches:
+            starts, files, done = np.cumsum(np.append(0, sizes)), np.empty(len(sizes), np.int64), 0
+            while done < len(sizes):
+                fitting = min(np.searchsorted(starts, starts[done] + free_bytes, "right") - 1 - done, free_rows)
+                files[done : done + fitting] = file
+                free_bytes, free_rows = free_bytes - starts[done + fitting] + starts[done], free_rows - fitting
+                if (done := done + fitting) < len(sizes):
+                    file, free_bytes, free_rows = file + 1, room, most_rows or room
+            yield pa.array(files)
+
+    return pack(F.least(_SIZE, F.lit(room)))
+
+
+def _quoted(text: DataFrame) -> DataFrameWriter:
+    return text.write.options(**_QUOTED, **_KEEP_TEXT)
+
+
+def _write_packed(text: DataFrame, folder: str, room: int, most_rows: int | None) -> tuple[int, list[str]]:
+    """Write files with at most ``room`` bytes of rows each. Returns the number of rows, and the files in order."""
+    sizes = (f"""coalesce(octet_length(replace({quote_name(name)}, '"', '""')), 0) + 3L""" for name in text.columns)
+    sized = text.withColumn(_PLACE, F.monotonically_increasing_id()).withColumn(_SIZE, F.expr(" + ".join(sizes)))
+    # A place is the task's number above 33 bits that count its rows, and a file's number is made the same way.
+    file = F.shiftleft(F.shiftright(_PLACE, 33), 33) + _file_numbers(max(room, 1), most_rows)
+    written = Observation()
+    packed = sized.withColumn(_FILE, file).observe(written, F.count("*"), F.max(_SIZE), F.collect_set(_FILE))
+    _quoted(packed.sortWithinPartitions(_FILE, _PLACE).drop(_PLACE, _SIZE)).partitionBy(_FILE).csv(folder)
+    count, longest, files = written.get.values()
+    if room < (longest or 0):
+        raise SettingsError(f"A header and a row of {longest} bytes do not fit one file")
+    homes = (f"{folder}/{_FILE}={number}" for number in sorted(files))
+    return count, [f"{home}/{info.base_name}" for home in homes for info in storage.list_files(home)]
 
 
-def export_csv(rows: DataFrame, folder: str, max_file_bytes: int = 96_000_000, parallel: bool = True) -> int:
+def export_csv(
+    rows: DataFrame, folder: str, max_file_bytes: int = 96_000_000, parallel: bool = True, max_rows: int | None = None
+) -> int:
     """Replace the export in a folder with fully quoted CSV files, each with a header; return the number of rows.
 
-    Spark limits files by rows, not bytes. So the limit is estimated from the average row, the files are measured,
-    and in the rare case that long rows cluster in one of them the export is repeated with fewer rows per file.
-    Serial output fills one file after the other in a single task, for receivers that want few files.
+    The rows are computed once and not shuffled. Each task fills a file until the next row would take it over
+    ``max_file_bytes`` or ``max_rows``, and in name order the files keep the rows' order. They stay hidden until all
+    are written. Serial output fills one file after the other in a single task, for receivers that want few files.
     """
     if storage.has_subfolders(folder) or any(info.extension != "csv" for info in storage.list_files(folder)):
         raise SettingsError(f"{folder} holds something other than an earlier export and will not be replaced")
-    text = stringify_columns(rows)
-    quoted_size = " + ".join(
-        f"""coalesce(octet_length(replace({quote_name(name)}, '"', '""')), 0) + 3""" for name in text.columns
-    )
-    count, average, longest = text.selectExpr("count(*)", f"avg({quoted_size})", f"max({quoted_size})").first()
-    room = max_file_bytes - sum(len(name.encode()) + name.count('"') + 3 for name in text.columns)
-    if room < (longest or 0):
-        raise SettingsError(f"A header and a row of {longest} bytes do not fit a file of {max_file_bytes} bytes")
-    always_fitting = room // longest if count else 0
-    rows_per_file = int(_FILL * room / average) if count else 0
-    writer = (text if parallel else text.repartition(1)).write.options(header=True, quoteAll=True, **_KEEP_TEXT)
-    while True:
-        rows_per_file = max(rows_per_file, always_fitting)
-        writer.option("maxRecordsPerFile", rows_per_file).csv(folder, mode="overwrite", nullValue="", emptyValue="")
-        largest = max(info.size for info in storage.list_files(folder))
-        if largest <= max_file_bytes or rows_per_file == always_fitting:
-            return count
-        rows_per_file = int(min(rows_per_file, count) * min(0.5, _FILL * max_file_bytes / largest))
+    text = stringify_columns(rows if parallel else rows.repartition(1))
+    # An export without rows takes the earlier one's place. Its one file shows what a header costs.
+    _quoted(text.where("false")).csv(folder, mode="overwrite")
+    (header,) = storage.list_files(folder)
+    with storage.temporary_folder(folder, "_") as unfinished:
+        count, files = _write_packed(text, f"{unfinished}/files", max_file_bytes - header.size, max_rows)
+        names = [f"{folder}/part-{number:08d}.csv" for number in range(max(1, len(files)))]
+        storage.move(f"{folder}/{header.base_name}", names[0])
+        concurrently(rows.sparkSession, lambda pair: storage.move(*pair), zip(files, names), at_once=32)
+    return count
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType, delimiter: str = ",") -> DataFrame:

@@ -109,7 +109,7 @@ def test_snapshots_are_independent_and_never_overwritten(spark, lake, table):
 
 
 def test_json_files_hold_at_most_ten_thousand_records(spark, tmp_path):
-    assert write_json_chunks(spark.range(0, 25_000, 1, 1), str(tmp_path)).count() == 25_000
+    assert write_json_chunks(spark.range(0, 25_000, 1, 1), str(tmp_path)).size == 25_000
     assert sorted(content.count(b"\n") for content in files_under(tmp_path).values()) == [5000, 10_000, 10_000]
 
 
