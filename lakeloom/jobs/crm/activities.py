@@ -96,7 +96,7 @@ def late_record_versions(spark: SparkSession, data_dir: str, days_before: int =
 
 def stream_current_records(lake: Lake, folder: str, every: str | None = None) -> DataFrame:
     """Keep the table of current activity records up to date from the pulls that arrive in a folder."""
-    versions = watch_parquet(lake, folder, SCHEMAS["biz_records"]).selectExpr(
+    columns = (
         "record_id",
         "update_time",
         "create_time",
@@ -107,4 +107,5 @@ def stream_current_records(lake: Lake, folder: str, every: str | None = None) ->
         "coalesce(array_size(biz_field), 0) AS field_count",
         "call_record.call_result",
     )
+    versions = watch_parquet(lake, folder, SCHEMAS["biz_records"]).transform(lambda rows: rows.selectExpr(*columns))
     return stream_newest_versions(lake, "activity_records", versions, "record_id", every=every)

@@ -1,57 +1,92 @@
-"""Running a stream, and appending a micro-batch so that replaying it changes nothing."""
+"""Running a stream of arriving files, and appending a micro-batch so that replaying it changes nothing."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lakeloom.functions.text import sql_text
 from lakeloom.lake.layout import Lake
+from lakeloom.session import small_frame, temporary_scratch
 from lakeloom.sinks.layers import overwrite_partitions
+from lakeloom.sources.drop_folder import LISTING_SCHEMA, list_tree
+from lakeloom.streaming.arrivals import ArrivalLog
 
 BatchWriter = Callable[[DataFrame, int], None]
 
-# A file source ignores files that are a week older than the newest it has seen, unless told otherwise.
-WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxBytesPerTrigger": str(64 << 30), "maxFileAge": "36500d"}
-_POLL_SECONDS = 1
 
+class Watched(NamedTuple):
+    """A source of arriving files: how to list those that are there now, and how to read the rows of some of them."""
 
-def watch_parquet(lake: Lake, folder: str, schema: str) -> DataFrame:
-    """The Parquet files that arrive anywhere under a folder. A backlog is worked off in batches of bounded size."""
-    return lake.spark.readStream.options(**WATCH_OPTIONS).schema(schema).parquet(folder)
+    listing: Callable[[], DataFrame]
+    read: Callable[[DataFrame], DataFrame] = lambda files: files
 
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Watched:
+        """The same source, with ``step`` applied to the rows of each batch."""
+        return self._replace(read=lambda files: step(self.read(files)))
 
-def _last_committed(query: StreamingQuery) -> int | None:
-    """The newest batch that will not be replayed. An idle trigger reports the number that the next batch will get."""
-    progress = query.lastProgress
-    return None if progress is None else progress.batchId - ("addBatch" not in progress.durationMs)
+    def no_rows(self, lake: Lake) -> DataFrame:
+        """An empty frame with the columns of a batch."""
+        return self.read(small_frame(lake.spark, [], LISTING_SCHEMA))
+
+
+def watch_parquet(lake: Lake, folder: str, schema: str) -> Watched:
+    """The Parquet files that arrive anywhere under a folder. A batch's bounded list of them goes to Spark's reader."""
+
+    def read(files: DataFrame) -> DataFrame:
+        uris = [uri for (uri,) in files.where("file_size > 0").select("file_uri").collect()]
+        return lake.spark.read.schema(schema).parquet(*uris) if uris else small_frame(lake.spark, [], schema)
+
+    return Watched(lambda: list_tree(lake.spark, folder), read)
+
+
+def _work_off(query: StreamingQuery, log: ArrivalLog) -> bool:
+    """Publish one entry after the other, each once the last is committed. False if the query is stopped meanwhile."""
+    query.processAllAvailable()
+    while query.isActive and log.publish():
+        query.processAllAvailable()
+    return query.isActive
 
 
 def run_stream(
     lake: Lake,
     name: str,
-    stream: DataFrame,
+    source: Watched,
     write: BatchWriter,
     every: str | None = None,
-    committed: Callable[[float], None] = lambda batch_id: None,
+    committed: Callable[[DataFrame], None] | None = None,
 ) -> None:
     """Process what has arrived and return, or with an interval such as ``5 minutes`` keep running.
 
-    ``committed`` is told, as the stream goes, up to which batch number nothing will be replayed.
+    ``committed`` is given, after each poll, the files that are taken for good, still there and unchanged. The
+    intermediate tables of a poll or a batch are removed when it ends.
     """
-    writer = stream.writeStream.option("checkpointLocation", lake.path("checkpoints", name)).foreachBatch(write)
-    if not every:
-        writer.trigger(availableNow=True).start().awaitTermination()
-        committed(math.inf)
-        return
-    query, told = writer.trigger(processingTime=every).start(), None
+    spark, log = lake.spark, ArrivalLog(lake.spark, lake.path("arrivals", name))
+    pause = every and spark.sql(f"SELECT INTERVAL {sql_text(every)}").first()[0].total_seconds()
+
+    def write_batch(files: DataFrame, batch_id: int) -> None:
+        with temporary_scratch(spark):
+            write(source.read(files), batch_id)
+
+    def poll() -> None:
+        with temporary_scratch(spark):
+            log.poll(source.listing())
+
+    writer = log.stream().writeStream.option("checkpointLocation", lake.path("checkpoints", name))
+    query = writer.foreachBatch(write_batch).trigger(processingTime="1 second" if every else "0 seconds").start()
     try:
-        while not query.awaitTermination(_POLL_SECONDS):
-            if (newest := _last_committed(query)) != told:
-                committed(told := newest)
+        # What a stopped run has left comes first.
+        while _work_off(query, log):
+            poll()
+            if _work_off(query, log) and committed:
+                with temporary_scratch(spark):
+                    committed(source.listing().join(log.known(), ["file_path", "modified_at"], "left_semi"))
+            if not every or query.awaitTermination(pause):
+                break
     finally:
         query.stop()
 

@@ -7,37 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.functions.times import epoch_millis
-from lakeloom.lake import storage
 from lakeloom.lake.layout import Lake
-from lakeloom.operators.lineage import source_lineage
 from lakeloom.plans.land_files import archive_path
 from lakeloom.plans.raw import entity_records, readable_records, standardize
-from lakeloom.session import concurrently, materialize
+from lakeloom.session import concurrently, materialize, spread
 from lakeloom.settings import Entity
 from lakeloom.sinks.files import Release, copy_files, release_files
-from lakeloom.sources.drop_folder import data_files, list_drop_folder, source_folder
-from lakeloom.sources.loads import read_stored
-from lakeloom.streaming.batches import WATCH_OPTIONS, append_batch, run_stream
-
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def _watch(lake: Lake, entity: Entity, root: str) -> DataFrame:
-    folder = source_folder(entity)
-    storage.make_folder(f"{root}/{folder}")
-    options = {**WATCH_OPTIONS, "recursiveFileLookup": "false", "pathGlobFilter": f"*.{entity.files.extension}"}
-    watched = lake.spark.readStream.load(f"{root}/{folder}", "binaryFile", _BINARY_FILE_SCHEMA, **options)
-    drop = watched.select(
-        source_lineage(F.col("path"), folder).alias("file_path"),
-        F.unix_millis("modificationTime").alias("modified_millis"),
-        F.col("content").alias("file_bytes"),
-    )
-    return data_files(drop, entity)
-
-
-def _archive(lake: Lake, files: DataFrame) -> DataFrame:
-    return copy_files(files.withColumn("targets", F.array(F.concat(F.lit(lake.path("")), archive_path()))))
+from lakeloom.sources.drop_folder import data_files, list_drop_folder
+from lakeloom.streaming.batches import Watched, append_batch, run_stream
 
 
 def stream_files(
@@ -50,27 +27,20 @@ def stream_files(
 ) -> None:
     """Append the records of each new data file under ``root`` to every target folder, and archive the file.
 
-    Files need no marker. ``release`` gets an archived file only once its batch is committed, so a batch that is
-    replayed after a stop still finds them. A file that changed after it was taken is not released.
+    Files need no marker and may be of any size; an empty one is only archived. ``release`` gets an archived file only
+    once its batch is committed, so a batch that is replayed after a stop still finds them. A file that changed after it
+    was taken is not released.
     """
-    receipts = lake.path("streamed_files", entity.domain, entity.name)
 
-    def write(files: DataFrame, batch_id: int) -> None:
-        records = readable_records(lake, entity, standardize(entity, entity_records(entity, files)))
-        rows = materialize(records.hint("rebalance", "load_id"))
-        concurrently(files.sparkSession, lambda target: append_batch(rows, batch_id, target), targets)
-        archived = _archive(lake, files).select("file_path", "modified_millis")
-        archived.write.parquet(f"{receipts}/batch_id={batch_id}", mode="overwrite")
+    def listing() -> DataFrame:
+        return data_files(list_drop_folder(lake.spark, root, [entity]), entity)
 
-    def hand_back(last_batch: float) -> None:
-        present = data_files(list_drop_folder(lake.spark, root, [entity]), entity)
-        # Spark's file source passes over empty files without a row.
-        empty = _archive(lake, present.where("is_empty")).select("file_path")
-        if release:
-            taken = read_stored(lake.spark, receipts, "file_path string, modified_millis bigint, batch_id bigint")
-            stamped = present.withColumn("modified_millis", epoch_millis(F.col("modified_at")))
-            final = taken.where(F.col("batch_id") <= last_batch)
-            unchanged = stamped.join(final, ["file_path", "modified_millis"], "left_semi")
-            release_files(unchanged.select("file_path").union(empty), release)
+    def write(arrived: DataFrame, batch_id: int) -> None:
+        files = spread(materialize(data_files(arrived, entity)), "file_path")
+        records = standardize(entity, entity_records(entity, files.where("file_size > 0")))
+        rows = materialize(readable_records(lake, entity, records).hint("rebalance", "load_id"))
+        concurrently(files.sparkSession, lambda target: append_batch(rows, batch_id, target), targets)
+        copy_files(files.withColumn("targets", F.array(F.concat(F.lit(lake.path("")), archive_path()))))
 
-    run_stream(lake, f"{entity}.files", _watch(lake, entity, root), write, every, hand_back)
+    hand_back = release and (lambda files: release_files(files, release))
+    run_stream(lake, f"{entity}.files", Watched(listing), write, every, hand_back)

@@ -8,10 +8,10 @@ from lakeloom.lake.layout import Lake
 from lakeloom.operators.quality import quality_split
 from lakeloom.session import concurrently
 from lakeloom.settings import Entity
-from lakeloom.streaming.batches import append_batch, run_stream
+from lakeloom.streaming.batches import Watched, append_batch, run_stream
 
 
-def stream_loads(lake: Lake, entity: Entity, loads: DataFrame, target: str, every: str | None = None) -> None:
+def stream_loads(lake: Lake, entity: Entity, loads: Watched, target: str, every: str | None = None) -> None:
     """Append the valid rows of a stream to ``target`` by load, and the others to the entity's quarantine.
 
     Progress is kept by file, not by load id, so a load may arrive in pieces or after a newer one. A rule about

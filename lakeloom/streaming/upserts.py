@@ -15,7 +15,7 @@ from lakeloom.lake.tables import Table
 from lakeloom.operators.ranking import newest_versions
 from lakeloom.session import small_frame
 from lakeloom.sinks.tables import merge_into
-from lakeloom.streaming.batches import run_stream
+from lakeloom.streaming.batches import Watched, run_stream
 
 SCHEMA = "current"
 
@@ -30,7 +30,7 @@ def _table(lake: Lake, name: str, like: DataFrame, partition_by: str) -> Table:
 def stream_newest_versions(
     lake: Lake,
     name: str,
-    versions: DataFrame,
+    versions: Watched,
     key: str,
     keys_per_range: int = 1_000_000,
     buckets: int = 4096,
@@ -41,8 +41,9 @@ def stream_newest_versions(
     The key is an integer that rises with time. Neighbouring keys share a partition, so a pull of recent records
     touches few of them, while ``buckets`` bounds the number of partitions whatever the keys are.
     """
-    placed = versions.withColumn("key_bucket", F.expr(f"CAST(pmod({key} DIV {keys_per_range}, {buckets}) AS int)"))
-    table = _table(lake, name, placed, "key_bucket")
+    bucket = F.expr(f"CAST(pmod({key} DIV {keys_per_range}, {buckets}) AS int)")
+    placed = versions.transform(lambda rows: rows.withColumn("key_bucket", bucket))
+    table = _table(lake, name, placed.no_rows(lake), "key_bucket")
 
     def write(rows: DataFrame, batch_id: int) -> None:
         merge_into(table, rows, lambda merged: newest_versions(merged, key))
@@ -51,7 +52,7 @@ def stream_newest_versions(
     return table.read().drop("key_bucket")
 
 
-def stream_call_totals(lake: Lake, name: str, calls: DataFrame, every: str | None = None) -> DataFrame:
+def stream_call_totals(lake: Lake, name: str, calls: Watched, every: str | None = None) -> DataFrame:
     """Keep daily totals of a stream of ``call_id``, ``begin_at`` and ``talk_seconds``, and return them.
 
     A call that is delivered again counts once, with its longest talk time. The distinct calls are stored by month,
@@ -68,8 +69,9 @@ def stream_call_totals(lake: Lake, name: str, calls: DataFrame, every: str | Non
             F.coalesce(F.sum("talk_seconds"), F.lit(0)).alias("talk_seconds"),
         )
 
-    placed = calls.withColumn("month", year_month("begin_at"))
-    distinct_calls, totals = _table(lake, f"{name}_calls", placed, "month"), _table(lake, name, daily(placed), "month")
+    placed = calls.transform(lambda rows: rows.withColumn("month", year_month("begin_at")))
+    like = placed.no_rows(lake)
+    distinct_calls, totals = _table(lake, f"{name}_calls", like, "month"), _table(lake, name, daily(like), "month")
 
     def write(rows: DataFrame, batch_id: int) -> None:
         if months := merge_into(distinct_calls, rows, one_row_per_call):

@@ -4,7 +4,7 @@ import json
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from unittest import mock
 
 import pytest
@@ -16,9 +16,11 @@ from lakeloom.jobs.crm.activities import stream_current_records
 from lakeloom.jobs.datasets import SCHEMAS
 from lakeloom.jobs.feeds.landing import stream_daily_call_totals
 from lakeloom.jobs.inbound.entities import FLOW
+from lakeloom.lake import storage
 from lakeloom.lake.tables import Table
-from lakeloom.session import small_frame
-from lakeloom.streaming import batches
+from lakeloom.session import shared_folder, small_frame
+from lakeloom.sources.drop_folder import list_tree
+from lakeloom.streaming import arrivals, batches
 from lakeloom.streaming.files import stream_files
 from tests.odd_files import FLOW_HEADER
 from tests.support import bag, files_under, write_files
@@ -128,3 +130,35 @@ def test_a_running_stream_releases_files_as_it_goes(spark, lake, tmp_path):
             query.stop()
         running.result()
     assert was_running and not left and spark.read.parquet(lake.path("flows")).count() == 1
+
+
+def test_a_backlog_is_taken_in_bounded_batches_that_leave_only_a_position_behind(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(arrivals, "FILES_PER_ENTRY", 10)
+    files = {f"inbound/flow/flow_{n}_20240101.csv": f"{FLOW_HEADER}\n,D{n}" for n in range(30)}
+    root, scratch = write_files(tmp_path / "drop", files), storage.files_below(shared_folder(spark))
+    with_a_replay(lambda: stream_files(lake, FLOW, root, [lake.path("flows")]))
+    taken = spark.read.parquet(lake.path("flows"))
+    assert bag(taken.select("doc_no")) == bag((f"D{n}",) for n in range(30))
+    assert taken.select("batch_id").distinct().count() == 3
+    checkpoint = b"".join(files_under(lake.path("checkpoints")).values())
+    assert b'{"position": 3}' in checkpoint and b"flow_" not in checkpoint
+    assert storage.files_below(shared_folder(spark)) == scratch
+
+
+def test_the_log_remembers_only_what_is_or_lately_was_in_the_folder(spark, tmp_path, monkeypatch):
+    log = arrivals.ArrivalLog(spark, str(tmp_path / "log"))
+    root = write_files(tmp_path / "watched", {"a": "1", "day/1/b": "2", "day/_temporary/c": "3", ".d": "4"})
+
+    def new_files(hidden=""):
+        log.poll(list_tree(spark, root).where(f"file_path != '{hidden}'"))
+        published = log.publish()
+        found = sorted(row.file_path for row in log.known().where("is_new").collect())
+        assert published == bool(found) and not log.publish()
+        return found
+
+    assert new_files() == ["a", "day/1/b"]
+    assert new_files(hidden="a") == new_files() == new_files(hidden="a") == []
+    os.utime(f"{root}/a", (86400, 86400))
+    assert new_files() == ["a"]
+    monkeypatch.setattr(arrivals, "REMEMBERED_FOR", timedelta(0))
+    assert new_files(hidden="a") == [] and bag(log.known().select("file_path")) == bag([("day/1/b",)])
