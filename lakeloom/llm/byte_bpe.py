@@ -24,6 +24,9 @@ CHUNK_CHARACTERS = 32_768
 _SAFE_BOUNDARY = regex.compile(
     r"(?<=[\p{L}\p{N}\p{P}\p{S}])[ \t\r\n]|(?<=[0-9A-Za-zぁ-ゔァ-ヺ一-龥])\p{P}"
 )
+# Unicode's white space, which is the same in every version. tiktoken's regex engine keeps a stack entry for each
+# character of a run of it, and fails at a million.
+_SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
 
 def safe_chunks(text: str, length: int = CHUNK_CHARACTERS) -> Iterator[str]:
@@ -43,6 +46,7 @@ class ByteCodec:
         self._ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self._chunk_characters = chunk_characters
         self._splitting = self._encoding(SPLIT_PATTERN)
+        self._long_space = regex.compile(rf"(?<!{_SPACE})({_SPACE}{{{chunk_characters},}})(?={_SPACE}|\Z)")
 
     def _encoding(self, pattern: str) -> tiktoken.Encoding:
         return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={})
@@ -51,16 +55,15 @@ class ByteCodec:
     def _unsplitting(self) -> tiktoken.Encoding:
         return self._encoding("(?s).+")
 
-    def _encode_chunk(self, chunk: str) -> np.ndarray:
-        if len(chunk) <= 2 * self._chunk_characters:
-            return np.array(self._splitting.encode_ordinary(chunk), np.int32)
-        # A long stretch without a safe boundary can overflow the stack of tiktoken's own regex engine.
-        matches = (match[0] for match in regex.finditer(SPLIT_PATTERN, chunk))
-        return np.fromiter((token for match in matches for token in self._unsplitting.encode_ordinary(match)), np.int32)
+    def _encode_chunk(self, chunk: str) -> Iterator[list[int]]:
+        """tiktoken splits everything but a very long run of white space, whose match is known without it."""
+        parts = self._long_space.split(chunk) if len(chunk) > self._chunk_characters else [chunk]
+        for place, part in enumerate(parts):
+            yield (self._unsplitting if place % 2 else self._splitting).encode_ordinary(part)
 
     def encode(self, data: bytes) -> np.ndarray:
         chunks = safe_chunks(data.decode(errors="replace"), self._chunk_characters)
-        return np.concatenate([self._encode_chunk(chunk) for chunk in chunks])
+        return np.concatenate([np.array(ids, np.int32) for chunk in chunks for ids in self._encode_chunk(chunk)])
 
     def decode(self, ids: pa.Array | None) -> bytes | None:
         if ids is None or ids.null_count:
@@ -80,8 +83,8 @@ def _shipped_codec(rows: DataFrame, rank_file: str) -> Callable[[], ByteCodec]:
 def encode_texts(docs: DataFrame, rank_file: str, text: str = "text") -> DataFrame:
     """Add ``token_ids``, the ids of each whole text. There are no special tokens; their names are ordinary text.
 
-    Every row is kept, repeats included. Null and empty texts give no ids, and invalid UTF-8 is read as U+FFFD. An
-    input column named ``token_ids`` is replaced.
+    Every row is kept, repeats included, and an empty table stays empty. Null and empty texts give no ids, and invalid
+    UTF-8 is read as U+FFFD. An input column named ``token_ids`` is replaced.
     """
     codec = _shipped_codec(docs, rank_file)
     return docs.withColumn("token_ids", map_texts(named(text), "array<int>", lambda: codec().encode))

@@ -93,7 +93,7 @@ def count_tokens(docs: DataFrame, model_file: str, text: str = "text") -> DataFr
     trained as a unigram model is read as one, so its counts can differ from those of its own algorithm.
 
     Every row is kept, repeats included. Null and empty texts count 0, and invalid UTF-8 is read as U+FFFD. An input
-    column named ``n_tokens`` is replaced.
+    column named ``n_tokens`` is replaced, and an empty table stays empty.
     """
     stored = docs.sparkSession.sparkContext.broadcast(b"".join(storage.read_chunks(model_file)))
 

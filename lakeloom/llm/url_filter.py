@@ -92,7 +92,7 @@ def judge_urls(rows: DataFrame, rules: DataFrame, url: str = "url", default: str
 
     Every row is kept, repeats included. A null URL or one without ``://`` has an empty host and path and fits no
     rule. Rules without host or verdict are ignored, a null rule path is empty, and an unknown verdict is an error.
-    Input columns with the names of the added ones are replaced.
+    Input columns with the names of the added ones are replaced, and an empty table stays empty.
     """
     compiled = _compile(rules)
     shape = compiled.agg(

@@ -86,11 +86,17 @@ def test_counts_agree_with_sentencepiece_in_unigram_mode(sample_dir, model_file)
 
 
 @settings(max_examples=600, deadline=None)
-@given(text=st.text("ast'rel 1\n\t.,。東\u00a0\x1c\u0301😀", max_size=40) | st.text(max_size=20))
+@given(text=st.text("ast'rel 1\n\t.,。東\u00a0\x85\u180e\u3000\x1c\u0301😀", max_size=40) | st.text(max_size=20))
 def test_cutting_at_every_safe_boundary_changes_no_id(eager_codec, whole_text_encoder, text):
     assert eager_codec.encode(text.encode()).tolist() == whole_text_encoder(text)
 
 
+def test_recent_letters_are_split_alike_at_every_length(rank_file, whole_text_encoder):
+    codec = ByteCodec(Path(rank_file).read_bytes())
+    for text in ("\U00033479's" + filler * count + "'s" for filler in ("ab1", " \u3000\n") for count in (33, 23_333)):
+        assert codec.encode(text.encode()).tolist() == whole_text_encoder(text)
+
+
 def test_long_texts_are_cut_even_without_spaces():
     assert max(map(len, safe_chunks("東京です。" * 1000, 100))) < 110
 
