@@ -3,15 +3,13 @@
 Every document of a source has the same expected number of copies. Its whole part is certain. The fractions are
 settled by the cube method (Deville and Tillé, "Efficient balanced sampling", 2004): they move at random, but only
 in directions that change neither the source's number of words nor its number of documents. Blocks of a source fly
-side by side, their undecided documents fly again together, and at most eight per source are left to be rounded.
+side by side, their undecided documents fly again together, and at most two per source are left to land by lot.
 """
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +25,6 @@ from lakeloom.settings import Ordering
 Weigh = Callable[[DataFrame], DataFrame]
 
 _SETTLED = 1e-9
-_LANDING_UNITS, _LAST_FLIGHTS = 8, 16
 
 
 @dataclass(frozen=True)
@@ -87,50 +84,43 @@ def _targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
         words_per_weight, full_sources = totals.words / totals.weight, totals.full
 
 
-def fly(sizes: Sequence[int], chances: Sequence[float], random: np.random.Generator, left: int = 2) -> list[float]:
-    """Move all but ``left`` of the chances to 0 or 1, keeping each one's expectation, their sum and their sum by size.
+def _direction(sizes: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    """A move that changes neither total: the first document's chance rises, and all others share in making up for it.
 
-    ``sizes`` fall. Each step takes the two largest undecided documents and the smallest, so that those left at the
-    end are small.
+    Each takes on a part that goes by the room it has left, so no small document is used up to decide a large one.
     """
-    chances = list(chances)
-    undecided = deque(unit for unit, chance in enumerate(chances) if 0 < chance < 1)
-    while len(undecided) > left:
-        units = undecided.popleft(), undecided.popleft(), undecided.pop()
-        large, middle, small = (sizes[unit] for unit in units)
-        # The cross product of the two constraints spans their null space, unless the sizes are all equal.
-        direction = (middle - small, small - large, large - middle) if large != small else (1, -1, 0)
-        moving = [(unit, speed) for unit, speed in zip(units, direction) if speed]
-        forward = min(((speed > 0) - chances[unit]) / speed for unit, speed in moving)
-        back = min((chances[unit] - (speed < 0)) / speed for unit, speed in moving)
-        step = forward if random.random() * (forward + back) < back else -back
-        for unit, speed in moving:
-            chance = chances[unit] + step * speed
-            chances[unit] = chance if _SETTLED < chance < 1 - _SETTLED else float(round(chance))
-        undecided.extendleft(unit for unit in units[1::-1] if 0 < chances[unit] < 1)
-        undecided.extend(unit for unit in units[2:] if 0 < chances[unit] < 1)
-    return chances
-
-
-def land(sizes: Sequence[int], chances: Sequence[float]) -> np.ndarray:
-    """Round the few undecided chances so that their sum by size changes least, and their sum by less than two."""
-    rounded = np.array(chances)
-    undecided = np.flatnonzero((rounded > 0) & (rounded < 1))
-    outcomes = np.array(list(product((0.0, 1.0), repeat=len(undecided))))
-    moves = outcomes - rounded[undecided]
-    in_words, in_documents = np.abs(moves @ np.take(sizes, undecided)), np.abs(moves.sum(axis=1))
-    rounded[undecided] = outcomes[np.lexsort((in_documents, in_words, in_documents > 2 - _SETTLED))[0]]
-    return rounded
-
-
-def finish(sizes: Sequence[int], chances: Sequence[float], random: np.random.Generator) -> np.ndarray:
-    """The best balanced of several last flights and landings.
-
-    One flight can spend the small documents before a very large one is decided, and then nothing makes up for it.
+    if sizes[1] == sizes[-1]:
+        return np.concatenate([[0.0, 1.0, -1.0], np.zeros(len(sizes) - 3)])
+    room = chances[1:] * (1 - chances[1:])
+    offsets = sizes - room @ sizes[1:] / room.sum()
+    return np.concatenate([[1.0], -room * (1 / room.sum() + offsets[0] * offsets[1:] / (room @ offsets[1:] ** 2))])
+
+
+def fly(sizes: Sequence[int], chances: Sequence[float], random: np.random.Generator) -> np.ndarray:
+    """Move all but two of the chances to 0 or 1, keeping each one's expectation, their sum and their sum by size.
+
+    ``sizes`` fall. The largest undecided document is decided first, so that those left at the end are small.
+    """
+    sizes, chances = np.array(sizes, float), np.array(chances, float)
+    while len(units := np.flatnonzero(np.abs(chances - 0.5) < 0.5 - _SETTLED)) > 2:
+        moving = chances[units]
+        speeds = _direction(sizes[units], moving)
+        forward, back = (1 / np.maximum(way / (1 - moving), -way / moving).max() for way in (speeds, -speeds))
+        chances[units] += speeds * (forward if random.random() * (forward + back) < back else -back)
+    decided = (chances > 0.5).astype(float)
+    decided[units] = chances[units]
+    return decided
+
+
+def land(chances: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Decide the last two chances by one lot.
+
+    Each keeps its expectation, and they are taken together as seldom as that allows, which of all such landings has
+    the least expected squared imbalance.
     """
-    flights = _LAST_FLIGHTS if len(sizes) > _LANDING_UNITS else 1
-    outcomes = (land(sizes, fly(sizes, chances, random, _LANDING_UNITS)) for _ in range(flights))
-    return min(outcomes, key=lambda outcome: abs((outcome - chances) @ sizes))
+    landed, undecided = chances.copy(), np.flatnonzero((chances > 0) & (chances < 1))
+    landed[undecided] = np.diff(np.floor(np.cumsum(chances[undecided]) + random.random()), prepend=0)
+    return landed
 
 
 def _settle(units: DataFrame, recipe: Recipe) -> DataFrame:
@@ -138,9 +128,10 @@ def _settle(units: DataFrame, recipe: Recipe) -> DataFrame:
 
     def fly_block(block: pa.Table) -> pa.Table:
         block = block.sort_by([("words", "descending"), ("draw", "ascending")])
-        decide = finish if block["blocks"][0].as_py() == 1 else fly
         random = np.random.default_rng(abs(block["draw"][0].as_py()))
-        chances = decide(block["words"].to_pylist(), block["chance"].to_pylist(), random)
+        chances = fly(block["words"].to_numpy(), block["chance"].to_numpy(), random)
+        if block["blocks"][0].as_py() == 1:
+            chances = land(chances, random)
         return block.set_column(block.schema.get_field_index("chance"), "chance", pa.array(chances, pa.float64()))
 
     draw, blocks = F.xxhash64("key", "at_most", F.lit(recipe.seed)), F.ceil(F.col("at_most") / recipe.block_rows)
@@ -179,12 +170,13 @@ def plan_mix(
 ) -> DataFrame:
     """Add ``size`` in words, the ``source_size`` and ``target`` of the source, ``copies``, and the words ``taken``.
 
-    The words taken from a source miss its target by at most half of one document. The same rows and recipe give the
-    same mix however they are partitioned.
+    Every document of a source has exactly the same expected number of copies. The words taken from a source miss its
+    target by less than one document, and a small one unless a single document outweighs all the rest. The same rows
+    and recipe give the same mix however they are partitioned.
 
-    Every row is kept. A null text has size 0, a null source is a source, and a source without words or weight gives
-    nothing. Ids may be null or repeat; rows with the same id, source and text are drawn as one document. Input
-    columns with the names of the added ones are replaced.
+    Every row is kept, and an empty table stays empty. A null text has size 0, a null source is a source, and a source
+    without words or weight gives nothing. Ids may be null or repeat; rows with the same id, source and text are drawn
+    as one document. Input columns with the names of the added ones are replaced.
     """
     key = _key(doc_id, source, text)
     plan = _draw(docs, recipe, key, text)
