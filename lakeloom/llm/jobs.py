@@ -22,7 +22,7 @@ from lakeloom.llm.periodic_runs import collapse_runs, most_repeated
 from lakeloom.llm.pii import find_personal_data
 from lakeloom.llm.pii_rules import CERTAIN_KINDS, DOUBTFUL_KINDS
 from lakeloom.llm.quality_classifier import score_quality, train_classifier
-from lakeloom.llm.quality_rules import judge_quality
+from lakeloom.llm.quality_rules import judge_signals, measure_texts
 from lakeloom.llm.token_counts import count_tokens
 from lakeloom.llm.url_filter import judge_urls, url_rules
 from lakeloom.llm.warc import assemble_captures, payload_digest, read_warc, write_warc
@@ -98,7 +98,7 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 def document_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main signals of each document, and whether the vote of the quality rules keeps it."""
     signals = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    judged = judge_quality(read_corpus(spark, data_dir, "documents"))
+    judged = judge_signals(measure_texts(read_corpus(spark, data_dir, "documents")).drop("text"))
     return judged.select("doc_id", *signals, "base_failed", "kept", "quality_probability", "objections")
 
 

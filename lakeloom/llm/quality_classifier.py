@@ -14,15 +14,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.llm.frames import map_texts, named, with_derived
 from lakeloom.llm.label_model import LabelModel, Labeller
 from lakeloom.llm.quality_rules import QUALITY_RULES, fit_rules, text_signals
 from lakeloom.llm.words import window_hashes, word_hashes
+from lakeloom.session import small_frame
 
 MOST_FEATURE_BITS = 22
+MOST_TRAINING_ROWS = 1_000_000
 
 _ROWS_PER_LEARNER = 2_000
 _STEPS, _RIDGE = 200, 1e-5
@@ -82,6 +84,16 @@ def _fit_weights(texts: pa.ChunkedArray, labels: np.ndarray, dimensions: int) ->
     return seen, weights
 
 
+def _sample(texts: DataFrame, count: int) -> DataFrame:
+    """The ``count`` distinct texts with the least hashes, each with its ``place`` among them and its ``learner``."""
+    drawn = texts.withColumn("draw", F.xxhash64("text"))
+    draws = drawn.select("draw").distinct().orderBy("draw").take(count)
+    learners = math.ceil(len(draws) / _ROWS_PER_LEARNER)
+    places = ({"draw": draw, "place": place, "learner": place % learners} for place, (draw,) in enumerate(draws))
+    chosen = F.broadcast(small_frame(texts.sparkSession, places, "draw long, place int, learner int"))
+    return drawn.join(chosen, "draw").groupBy("learner", "place").agg(F.min("text").alias("text"))
+
+
 def train_classifier(
     docs: DataFrame,
     text: str = "text",
@@ -91,25 +103,15 @@ def train_classifier(
 ) -> QualityClassifier:
     """Fit the label model on all documents, and the scorer on at most ``training_rows`` of them, now.
 
-    The sample is chosen by a hash of the text, so reruns agree and copies count once; null and empty texts count
-    as one empty text. Learners of up to 2,000 texts each work side by side, and their weights are averaged. Without
-    documents every weight is 0.
+    The sample is the distinct texts with the least hashes, so reruns agree and copies neither fill nor empty it; null
+    and empty texts count as one empty text. Learners of up to 2,000 texts each work side by side, and their weights
+    are averaged. Only an empty table gives an empty sample, and then every weight is 0.
     """
-    if training_rows < 1 or not 8 <= feature_bits <= MOST_FEATURE_BITS:
-        raise ValueError(f"Train on at least one row, with 8 to {MOST_FEATURE_BITS} feature bits")
+    if not (1 <= training_rows <= MOST_TRAINING_ROWS and 8 <= feature_bits <= MOST_FEATURE_BITS):
+        raise ValueError(f"Train on 1 to {MOST_TRAINING_ROWS} rows, with 8 to {MOST_FEATURE_BITS} feature bits")
     dimensions = 1 << feature_bits
     model = fit_rules(docs, text, labellers)
-    wanted = max(1, min(training_rows, model.rows))
-    learners = math.ceil(wanted / _ROWS_PER_LEARNER)
-    draw = F.shiftrightunsigned(F.xxhash64("text"), 1)
-    sample = (
-        docs.select(F.coalesce(named(text), F.lit("")).cast("binary").alias("text"))
-        .where(draw / 2.0**63 <= wanted / max(1, model.rows))
-        .distinct()
-        .withColumn("learner", draw % learners)
-        .withColumn("place", F.row_number().over(Window.partitionBy("learner").orderBy(draw, "text")))
-        .where(F.col("place") <= min(_ROWS_PER_LEARNER, training_rows // learners))
-    )
+    sample = _sample(docs.select(F.coalesce(named(text), F.lit("")).cast("binary").alias("text")), training_rows)
     labelled = with_derived(sample, text_signals(F.col("text")), lambda signals: {"label": model.probability(signals)})
 
     def learn(rows: pa.Table) -> pa.Table:

@@ -8,8 +8,9 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from lakeloom.llm.frames import map_texts, named, with_derived
+from lakeloom.llm.frames import map_texts, named, store, with_derived
 from lakeloom.llm.label_model import LabelModel, Labeller, fit_label_model
 from lakeloom.llm.words import window_hashes, word_hashes
 
@@ -105,6 +106,29 @@ def fit_rules(docs: DataFrame, text: str = "text", rules: Sequence[Labeller] = Q
     return fit_label_model(docs, text_signals(named(text)), rules)
 
 
+def measure_texts(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Add a column for each of the :class:`Signals`."""
+    return with_derived(docs, text_signals(named(text)), lambda found: {name: found[name] for name in Signals._fields})
+
+
+def judge_signals(measured: DataFrame, model: LabelModel | None = None, least_probability: float = 0.5) -> DataFrame:
+    """:func:`judge_quality` for rows that have been through :func:`measure_texts` and need not have their texts.
+
+    If a model has to be fitted, the rows are stored first, so that each text is measured once.
+    """
+    signals, words = F.struct(*Signals._fields), F.col("n_words")
+    if model is None:
+        measured = store(measured)
+        model = fit_label_model(measured, signals, QUALITY_RULES)
+    verdict = {
+        "base_failed": (words < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEAT_PERCENT * words),
+        "quality_probability": model.probability(signals),
+        "objections": model.objections(signals),
+    }
+    kept = ~F.col("base_failed") & (F.col("quality_probability") >= least_probability)
+    return measured.withColumns(verdict).withColumn("kept", kept)
+
+
 def judge_quality(
     docs: DataFrame, text: str = "text", model: LabelModel | None = None, least_probability: float = 0.5
 ) -> DataFrame:
@@ -115,19 +139,7 @@ def judge_quality(
     one is first fitted on ``docs``. No text is shuffled.
 
     Each row is judged on its own, so ids may be null or repeat; repeated rows each count in the fit. Null and empty
-    texts have no words and fail. Input columns with the names of the added ones are replaced.
+    texts have no words and fail, and an empty table stays empty. Input columns with the names of the added ones are
+    replaced.
     """
-    model = model or fit_rules(docs, text)
-
-    def verdict(signals: Column) -> dict[str, Column]:
-        words = signals["n_words"]
-        failed = (words < LEAST_WORDS) | (100 * signals["n_repeat_words"] > MOST_REPEAT_PERCENT * words)
-        probability = model.probability(signals)
-        return {name: signals[name] for name in Signals._fields} | {
-            "base_failed": failed,
-            "quality_probability": probability,
-            "objections": model.objections(signals),
-            "kept": ~failed & (probability >= least_probability),
-        }
-
-    return with_derived(docs, text_signals(named(text)), verdict)
+    return judge_signals(measure_texts(docs, text), model, least_probability)
