@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
@@ -21,6 +23,9 @@ from lakeloom.session import materialize
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SLICE_LENGTH = 1 << 20
 
+# By session and setting: how many blocks of `tuned` are open, and the value to return to after the last.
+_tuning_lock, _open_blocks, _own_values = threading.Lock(), Counter(), {}
+
 
 def named(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backticks."""
@@ -33,28 +38,34 @@ def helper_name() -> str:
 
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply these settings to the jobs run inside the block, and then put the caller's own back."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
+def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings that Spark offers only per session, and that change neither results nor files, inside the block.
+
+    Blocks of several threads may overlap: the caller's own value is put back when the last of them ends.
+    """
+    with _tuning_lock:
         for name, value in settings.items():
+            _own_values.setdefault((spark, name), spark.conf.get(name))
+            _open_blocks[spark, name] += 1
             spark.conf.set(name, value)
+    try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _tuning_lock:
+            for name in settings:
+                _open_blocks[spark, name] -= 1
+                if not _open_blocks[spark, name]:
+                    del _open_blocks[spark, name]
+                    spark.conf.set(name, _own_values.pop((spark, name)))
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to shared storage now, and free the shuffle files behind them at once.
+def store(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Write ``rows`` to shared storage now, with these writer ``options``, and free the shuffle files behind them.
 
     The table survives the loss of executors, and a job of many steps needs only the local disk of its largest.
     """
-    with session_settings(rows.sparkSession, {_RELEASE_SHUFFLES: "true"}):
-        return materialize(rows)
+    with tuned(rows.sparkSession, {_RELEASE_SHUFFLES: "true"}):
+        return materialize(rows, options)
 
 
 def with_derived(rows: DataFrame, value: Column, derive: Callable[[Column], Mapping[str, Column]]) -> DataFrame:

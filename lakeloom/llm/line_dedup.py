@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.functions.arrays import computed_once
-from lakeloom.llm.frames import helper_name, named, session_settings, store, with_derived, with_looked_up
+from lakeloom.llm.frames import helper_name, named, store, tuned, with_derived, with_looked_up
 from lakeloom.llm.similarity import JaccardBound
-from lakeloom.llm.words import WORD_PATTERN
+from lakeloom.llm.words import has_words
 
 # Words are counted in 2^22 slots by their hash. A slot keeps the logarithm of its count in four bits, and sixteen
 # slots make a cell, so the table of rarities has two megabytes whatever the corpus. Sharing a slot can make a word
@@ -36,12 +36,15 @@ _LONG_LINE = 80
 _SAME_TOKEN = "one.token = other.token"
 # The keys here are hashes and the groups are many and small, so Spark's shortcuts for few distinct values only cost.
 _MANY_KEYS = {
-    "parquet.enable.dictionary": "false",
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
 }
 
 
+def _store(rows: DataFrame) -> DataFrame:
+    return store(rows, {"parquet.enable.dictionary": "false"})
+
+
 def _plain(text: Column) -> Column:
     """Lower case, with a space for all ASCII white space but the line feed."""
     spaced, has_others = text, F.lit(False)
@@ -72,7 +75,7 @@ def _rarities(lines: DataFrame) -> DataFrame:
     )
     every_cell = lines.sparkSession.range(1 << _CELL_BITS).withColumn("bits", F.lit(0))
     cells = levels.union(every_cell).groupBy("cell").agg(F.bit_or("bits").alias("bits"))
-    return store(cells.agg(F.sort_array(F.collect_list(F.struct("cell", "bits")))["bits"].alias("cells")))
+    return _store(cells.agg(F.sort_array(F.collect_list(F.struct("cell", "bits")))["bits"].alias("cells")))
 
 
 def _with_tokens(lines: DataFrame) -> DataFrame:
@@ -103,7 +106,7 @@ def _distinct_sets(texts: DataFrame, bound: JaccardBound) -> DataFrame:
     lines = _hashed_lines(texts).persist(StorageLevel.DISK_ONLY)
     try:
         firsts = _with_tokens(lines).withColumns(summary).drop("tokens").withColumn("rank", rank).where("rank = 1")
-        return store(firsts.drop("fingerprint", "rank").withColumn("node", F.monotonically_increasing_id()))
+        return _store(firsts.drop("fingerprint", "rank").withColumn("node", F.monotonically_increasing_id()))
     finally:
         lines.unpersist(blocking=True)
 
@@ -135,7 +138,7 @@ def _live_postings(sets: DataFrame, bound: JaccardBound) -> DataFrame:
     )
     partner = (_may_match(bound) & F.expr("one.node != other.node")) | F.expr("one.crowded = other.crowded")
     live = postings.alias("one").join(postings.alias("other"), F.expr(_SAME_TOKEN) & partner, "left_semi")
-    return store(live.withColumn("token", F.coalesce("crowded", "token")).drop("crowded"))
+    return _store(live.withColumn("token", F.coalesce("crowded", "token")).drop("crowded"))
 
 
 def _fetch(texts: DataFrame, sets: DataFrame) -> DataFrame:
@@ -143,7 +146,7 @@ def _fetch(texts: DataFrame, sets: DataFrame) -> DataFrame:
     wanted = sets.groupBy("id", "version").agg(F.collect_list(F.struct("node", "number")).alias("wanted"))
     found = texts.withColumn("version", F.xxhash64("text")).join(wanted, ["id", "version"])
     lines = "transform(wanted, it -> struct(it.node AS node, struct(id, it.number) AS place, lines[it.number] AS line))"
-    return store(found.withColumn("lines", F.split("text", "\n")).selectExpr("version", f"inline({lines})"))
+    return _store(found.withColumn("lines", F.split("text", "\n")).selectExpr("version", f"inline({lines})"))
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, bound: JaccardBound) -> DataFrame:
@@ -165,7 +168,7 @@ def _matched_sets(postings: DataFrame, lines: DataFrame, bound: JaccardBound) ->
     One match is enough. So each set first tries the likeliest of a few leaders, the earliest sets of its tokens,
     which settles a crowd of near copies with one comparison each. Only the rest meet all their earlier candidates.
     """
-    postings = store(postings.join(lines.select("node", "place"), "node"))
+    postings = _store(postings.join(lines.select("node", "place"), "node"))
     earlier = F.expr(_SAME_TOKEN) & _may_match(bound) & F.expr("other.place < one.place")
     alike = "token", F.expr("reach - size"), F.floor(2 * F.log2("size"))
     leader = F.min(F.struct("place", "node", "size", "reach", "parity", "half_parity")).alias("leader")
@@ -173,7 +176,7 @@ def _matched_sets(postings: DataFrame, lines: DataFrame, bound: JaccardBound) ->
     leaders = cells.where("members > 1").select("token", "leader.*")
     likeliest = F.min_by("other.node", F.expr("bit_count(one.parity ^ other.parity)")).alias("earlier")
     tries = postings.alias("one").join(leaders.alias("other"), earlier).groupBy("one.node").agg(likeliest)
-    settled = store(_verified(tries, lines, bound))
+    settled = _store(_verified(tries, lines, bound))
 
     candidates = postings.join(settled, "node", "left_anti").alias("one").join(postings.alias("other"), earlier)
     pairs = candidates.select("one.node", F.col("other.node").alias("earlier")).distinct()
@@ -192,24 +195,24 @@ def _kept_lines(texts: DataFrame, bound: JaccardBound) -> DataFrame:
     numbers = F.sort_array(F.array_except(F.collect_list("number"), F.collect_list("matched"))).alias("numbers")
     # A document's sets are scattered over all tasks, so there is nothing to combine before the shuffle.
     kept = marks.repartition("id", "version").groupBy("id", "version").agg(numbers)
-    return store(kept.select(F.struct("id", "version").alias("document"), "numbers"))
+    return _store(kept.select(F.struct("id", "version").alias("document"), "numbers"))
 
 
 def remove_similar_lines(
-    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.8, drop_emptied: bool = False
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.8, least_words: int = 0
 ) -> DataFrame:
     """Rewrite ``text`` without the lines that resemble an earlier line, and add ``n_lines_removed``.
 
     Lines end at line feeds and are ordered by id, then by their place in the text. Two resemble each other if their
     sets of lower-cased words have a Jaccard similarity of at least ``threshold``. The earlier line counts even if
-    it is removed itself. With ``drop_emptied``, documents that lose all their words are left out.
+    it is removed itself. A document that loses lines and is then left with fewer than ``least_words`` goes too.
 
     Lines without words stay, and so do null and empty texts. Rows with a null id take no part and stay as they are.
     Rows that share an id all stay; of their lines with the same number, neither is the earlier. Other columns pass
-    through, except that one named ``n_lines_removed`` is replaced.
+    through, except that one named ``n_lines_removed`` is replaced. An empty table stays empty.
     """
     texts = docs.select(named(doc_id).alias("id"), named(text).alias("text")).dropna()
-    with session_settings(docs.sparkSession, _MANY_KEYS):
+    with tuned(docs.sparkSession, _MANY_KEYS):
         kept_lines = _kept_lines(texts, JaccardBound(threshold))
     takes_part, kept = named(doc_id).isNotNull() & named(text).isNotNull(), helper_name()
     marked = with_looked_up(
@@ -227,7 +230,7 @@ def remove_similar_lines(
         }
 
     result = with_derived(marked, F.split(named(text), "\n"), rewrite).drop(kept)
-    if not drop_emptied:
+    if not least_words:
         return result
-    has_content = computed_once(F.expr("n_lines_removed = 0") | named(text).rlike(WORD_PATTERN))
+    has_content = computed_once(F.expr("n_lines_removed = 0") | has_words(named(text), least_words))
     return result.withColumn(kept, has_content).where(kept).drop(kept)

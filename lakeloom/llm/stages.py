@@ -1,6 +1,8 @@
 """The stages that turn raw documents into training tokens.
 
-Each takes a session, the documents that the stage before it kept, and the folder of the source tables.
+Each takes a session, the documents that the stage before it kept, and the folder of the source tables. All work on
+whole texts of any length and turn an empty table into an empty one. All but the last return exactly the columns that
+they were given, extra ones of any name included.
 """
 
 from __future__ import annotations
@@ -10,15 +12,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeloom.functions.arrays import computed_once
 from lakeloom.llm.frames import store
 from lakeloom.llm.jaccard_join import drop_near_duplicates
 from lakeloom.llm.jobs import TRAINING_MIX, encode_with_receipts, read_corpus
 from lakeloom.llm.line_dedup import remove_similar_lines
 from lakeloom.llm.mixing import mix_sources
-from lakeloom.llm.quality_rules import judge_quality
+from lakeloom.llm.quality_rules import LEAST_WORDS, judge_quality
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+_LEAST_SHARE_LEFT = 0.5
+
 
 def _packed(docs: DataFrame) -> DataFrame:
     """Id and text, with all other columns in ``others``, where the columns that an operator adds cannot hit them."""
@@ -35,26 +40,38 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def strip_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove lines that resemble earlier ones, and the documents that lose all their words by it.
+    """Remove lines that resemble earlier ones, and the documents of which that leaves only scraps.
+
+    What remains of a near copy is its few edited lines, which no later stage could trace to their original. So a
+    document goes if it loses more than half of its characters, or falls below the quality rules' least number of words.
 
-    ``n_chars`` is counted anew. Rows with a null id, and texts that are null or had no words, stay as they are.
+    ``n_chars`` is counted anew. Rows with a null id, and texts that are null or had no words, stay as they are. Rows
+    that share an id do not count as copies of each other.
     """
-    stripped = _unpacked(remove_similar_lines(_packed(docs), drop_emptied=True), docs.columns)
-    return stripped.withColumn("n_chars", F.length("text").cast("long"))
+    sized = _packed(docs).withColumn("least_chars", F.length("text") * _LEAST_SHARE_LEFT)
+    stripped = remove_similar_lines(sized, least_words=LEAST_WORDS).withColumn("text", computed_once(F.col("text")))
+    left = _unpacked(stripped.where("text IS NULL OR length(text) >= least_chars"), docs.columns)
+    return left.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the least id of each group of near copies. Rows with a null id or without words stay."""
+    """Keep the rows with the least id of each group of near copies. Rows with a null id or without words stay."""
     return drop_near_duplicates(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take each document zero, one or two times, under its own id, so that the sources reach their weights."""
+    """Take each document zero, one or two times, under its own id, so that the sources reach their weights.
+
+    A null source is a source, null and empty texts weigh nothing, and repeated rows are drawn together.
+    """
     return mix_sources(docs, TRAINING_MIX)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The token ids of every row, repeats included, with digests of the ids and of what they decode to."""
+    """The token ids of every row, repeats included, with digests of the ids and of what they decode to.
+
+    A null text is encoded as an empty one. Of the input's columns only ``doc_id`` and ``source`` are kept.
+    """
     encoded = encode_with_receipts(docs.select("doc_id", "source", "text"))
     return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "source", "token_ids")
 

@@ -20,6 +20,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
 
+def has_words(text: Column, count: int) -> Column:
+    """Whether a text has at least so many words, of which no more are looked at."""
+    return text.rlike(rf"\A(?:[\x20\x09-\x0D]*+{WORD_PATTERN}+){{{count}}}+")
+
+
 def word_hashes(words: Sequence[bytes]) -> np.ndarray:
     """A 64-bit hash of each word, the same in every process. ``bytes.split()`` gives a text's words."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))

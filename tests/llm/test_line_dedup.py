@@ -2,12 +2,13 @@
 
 import random
 import re
+from contextlib import ExitStack
 from unittest import mock
 
 import pytest
 
 from lakeloom.llm import line_dedup
-from lakeloom.llm.frames import session_settings
+from lakeloom.llm.frames import tuned
 from lakeloom.llm.line_dedup import remove_similar_lines
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.support import bag, final_plan, frame, table_rows
@@ -53,9 +54,10 @@ def test_sample_documents_are_cleaned_without_python(spark, sample_dir):
     texts = [row["text"] for row in table_rows(sample_dir, "documents")][:150]
     plans, store = [], line_dedup.store
 
-    def watching(rows):
+    def watching(rows, options):
+        assert spark.conf.get("parquet.enable.dictionary", None) is None
         plans.append(rows._jdf.queryExecution().executedPlan().toString())
-        return store(rows)
+        return store(rows, options)
 
     with mock.patch.object(line_dedup, "store", watching):
         found = remove_similar_lines(documents(spark, texts))
@@ -91,17 +93,25 @@ def test_rarities_do_not_fade_as_the_corpus_grows(spark):
 
 
 def test_the_session_keeps_its_own_settings(spark):
-    with session_settings(spark, {"parquet.enable.dictionary": "true"}):
-        before = spark.conf.getAll
-        remove_similar_lines(documents(spark, ["a\na"]))
-        assert spark.conf.getAll == before
+    def settings():
+        return {name: spark.conf.get(name) for name in line_dedup._MANY_KEYS}
+
+    before = settings()
+    remove_similar_lines(documents(spark, ["a\na"]))
+    assert settings() == before != line_dedup._MANY_KEYS
+    with ExitStack() as first, ExitStack() as second:
+        for job in (first, second):
+            job.enter_context(tuned(spark, line_dedup._MANY_KEYS))
+        first.close()
+        assert settings() == line_dedup._MANY_KEYS
+    assert settings() == before
 
 
 def test_odd_ids_and_columns(spark):
     rows = [(1, "a\nb"), (1, "a\nb"), (1, "c\na"), (None, "a\na")]
     rows += [(2, "b\n \nc"), (3, " "), (4, None), (5, "d\n" * 50_000)]
     docs = with_clashing_columns(frame(spark, "doc_id long, text string", rows), "numbers", "n_lines_removed")
-    found = remove_similar_lines(docs, drop_emptied=True)
+    found = remove_similar_lines(docs, least_words=1)
     assert found.columns == docs.columns
     assert bag(found.select("doc_id", "text", "n_lines_removed")) == bag(
         [(1, "a\nb", 0), (1, "a\nb", 0), (1, "c", 1), (None, "a\na", 0), (3, " ", 0), (4, None, 0), (5, "d\n", 49_999)]

@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from lakeloom.llm.jobs import SCHEMAS
+from lakeloom.llm.stages import strip_repeated_lines
 from lakeloom.session import materialize
 from tests.llm.support import prose, with_clashing_columns
 from tests.support import bag, frame
@@ -32,9 +33,18 @@ def test_every_stage_takes_effect(spark, tmp_path):
     frame(spark, SCHEMAS["documents"], rows).write.parquet(f"{tmp_path}/documents.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
     # The small source is taken twice, which leaves the long document a target of just under one and a half copies.
-    assert bag(result.select("doc_id", "decoded_sha256")) == bag(
-        [(0, digest(texts[0])), (1, digest(other))] * 2 + [(6, digest(long))]
-    )
+    certain = [(0, digest(texts[0])), (1, digest(other))] * 2
+    outcomes = [bag(certain + [(6, digest(long))] * copies) for copies in (1, 2)]
+    assert bag(result.select("doc_id", "decoded_sha256")) in outcomes
+
+
+def test_no_scrap_of_a_near_copy_goes_on(spark):
+    lines = [prose(n, 25) for n in range(20)]
+    rewritten = [*lines[:9], prose(50, 25), prose(51, 25), *lines[11:]]
+    texts = [[*lines, FOOTER], rewritten, [prose(60, 15), FOOTER], [prose(61, 40), lines[0]]]
+    docs = frame(spark, SCHEMAS["documents"], [(n, "\n".join(text), None, "a", 0) for n, text in enumerate(texts)])
+    left = strip_repeated_lines(spark, docs, "").select("doc_id", "text")
+    assert bag(left) == bag([(0, "\n".join(texts[0])), (3, prose(61, 40))])
 
 
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values(), ids=dict(corpus_pipeline.STAGES))
