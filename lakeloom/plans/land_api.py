@@ -154,7 +154,7 @@ def land_listings(lake: Lake, entities: Sequence[Entity], responses: DataFrame)
     loads = with_entity(responses, entities).select("entity", "load_id").distinct().collect()
     earlier = stored_records(lake, _domain(entities), loads)
     others = without_match(earlier, responses, ["listing_id"])
-    return log_listings(lake, listings, land_taken(lake, entities, responses, surplus, loads, others))
+    return log_listings(lake, listings, land_taken(lake, entities, responses, surplus, loads, others).rows)
 
 
 def land_fetched(lake: Lake, entity: Entity, responses: DataFrame, load_id: str) -> None:
