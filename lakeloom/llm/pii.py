@@ -21,7 +21,6 @@ from lakeloom.functions.arrays import with_value
 from lakeloom.functions.text import matches
 from lakeloom.llm.frames import named
 from lakeloom.llm.pii_rules import CERTAIN_KINDS, DOUBTFUL_KINDS, CertainKind, DoubtfulKind
-from lakeloom.operators.ranking import last_n_per_entity
 from lakeloom.session import materialize
 
 # Bounds the vote patterns that are collected to 3^8 for each kind.
@@ -38,7 +37,6 @@ _LEAST_RATES = np.array([[0.05, 0.01, 1e-4], [1e-4, 0.01, 0.2]])
 _MOST_RATES = np.array([[1, 1, 0.15], [0.04, 1, 1]])
 _MOST_STEPS, _CONVERGED = 500, 1e-9
 
-_EXAMPLES_PER_PATTERN = 1000
 # A span that nobody votes on is only presumed harmless, so it teaches less. A span unlike any seen scores low.
 _UNVOTED_WEIGHT, _INTERCEPT = 0.1, -1.0
 _TRAINING_STEPS, _RIDGE = 300, 0.1
@@ -168,10 +166,10 @@ def _candidates(text: Column, kinds: Sequence[DoubtfulKind]) -> Column:
     return F.transform(spans, lambda span: with_value(ballot(span), lambda cast: candidate(span, cast)))
 
 
-def _fit_vote_models(candidates: DataFrame) -> dict[str, VoteModel]:
+def _fit_vote_models(tallies: Sequence[Row]) -> dict[str, VoteModel]:
     models = {}
-    for kind, tallies in groupby(sorted(candidates.groupBy("kind", "votes").count().collect()), lambda row: row.kind):
-        _, votes, counts = zip(*tallies)
+    for kind, patterns in groupby(sorted(tallies), lambda row: row.kind):
+        _, votes, counts = zip(*patterns)
         models[kind] = VoteModel.fit(np.array(votes), np.array(counts))
     return models
 
@@ -199,18 +197,19 @@ def train_span_classifier(
 ) -> SpanClassifier:
     """Fit the vote models on all spans of all texts, and the classifier on at most ``training_spans`` of them, now.
 
-    The sample takes distinct spans from every pattern of votes in turn, up to 1,000 each and chosen by hash, so that
-    rare patterns are in it and reruns agree. Without any span the classifier accepts none.
+    Every pattern of votes has an equal number of places in the sample, and its spans compete for them by hash. So rare
+    patterns are in it, copies count once and reruns agree. Without any span the classifier accepts none.
     """
     if training_spans < 1 or not kinds or not all(0 < len(kind.labellers) <= MOST_LABELLERS for kind in kinds):
         raise ValueError(f"Train on at least one span and one kind, with 1 to {MOST_LABELLERS} labellers each")
     found = docs.select(F.inline(_candidates(named(text), kinds)))
     candidates = materialize(found.select("kind", "votes", "features"))
-    vote_models = _fit_vote_models(candidates)
-    draw = [F.xxhash64("features"), F.col("features")]
-    examples = last_n_per_entity(candidates.distinct(), ["kind", "votes"], draw, _EXAMPLES_PER_PATTERN, "turn")
-    sample = examples.orderBy("turn", "kind", "votes").take(training_spans)
-    return SpanClassifier(tuple(kinds), vote_models, _fit_weights(sample, vote_models))
+    tallies = candidates.groupBy("kind", "votes").count().collect()
+    place = F.pmod(F.xxhash64("features"), max(1, training_spans // max(1, len(tallies)))).alias("place")
+    winner = F.min_by("features", F.xxhash64("features")).alias("features")
+    examples = candidates.groupBy(place, "kind", "votes").agg(winner).orderBy("place", "kind", "votes")
+    vote_models = _fit_vote_models(tallies)
+    return SpanClassifier(tuple(kinds), vote_models, _fit_weights(examples.take(training_spans), vote_models))
 
 
 def find_personal_data(
