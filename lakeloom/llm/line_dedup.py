@@ -5,7 +5,8 @@ This is an exact set-similarity join on the words of lines.
 1. One count over all lines gives the global order, rarest first.
 2. Of the lines with the same set of words only the first goes on, as its size and its prefix in that order.
 3. A semi-join of the prefixes, with the length and positional filters, finds those that have any possible partner.
-   It stops at the first, and moves no text.
+   It stops at the first, and moves no text. Short lines of common words, as in tables and logs, meet under pairs of
+   those words, which far fewer lines share.
 4. Only their lines are fetched. They are paired by the same filters and verified on the words themselves.
 """
 
@@ -31,8 +32,11 @@ _SCALE_BITS = 27
 _HASH_BITS = 60
 # Tokens of this level may occur any number of times, so the semi-join does not gather them but lets them through.
 _CROWDED_LEVEL = _TOP_LEVEL
+# From this level on, tokens are posted in pairs by the sets whose prefix is short enough to have few pairs.
+_COMMON_LEVEL, _LONGEST_PAIRED_PREFIX = 2, 6
 # From this size on a line gets a second word of parity bits.
 _LONG_LINE = 80
+_SUMMARY = ("node", "size", "parity", "half_parity")
 _SAME_TOKEN = "one.token = other.token"
 # The keys here are hashes and the groups are many and small, so Spark's shortcuts for few distinct values only cost.
 _MANY_KEYS = {
@@ -90,6 +94,7 @@ def _with_tokens(lines: DataFrame) -> DataFrame:
 def _distinct_sets(texts: DataFrame, bound: JaccardBound) -> DataFrame:
     """The first line with each set of words, and every line without words, with what the filters need.
 
+    The ``prefix`` has one token more than the prefix filter asks for, so that it holds two of any similar set.
     Each token flips one of 64 bits of ``parity``. In long lines, half of the tokens also flip it in ``half_parity``.
     """
     size = F.size("tokens")
@@ -99,7 +104,7 @@ def _distinct_sets(texts: DataFrame, bound: JaccardBound) -> DataFrame:
         "fingerprint": F.when(size > 0, F.xxhash64("tokens")).otherwise(F.xxhash64("id", "number")),
         "parity": F.expr("aggregate(tokens, 0L, (bits, t) -> bits ^ shiftleft(1L, int(t & 63)))"),
         "half_parity": F.when(size >= _LONG_LINE, half),
-        "prefix": F.slice("tokens", 1, bound.prefix_length(size)),
+        "prefix": F.slice("tokens", 1, bound.prefix_length(size) + 1),
     }
     rank = F.rank().over(Window.partitionBy("fingerprint", "parity").orderBy("id", "number"))
     # Finding the words is the costliest step, and both counting and ordering need them.
@@ -123,19 +128,33 @@ def _may_match(bound: JaccardBound) -> Column:
     return in_reach & bound.suffices(F.shiftright(size + other_size - unshared, 1), size, other_size)
 
 
+def _postings(sets: DataFrame, bound: JaccardBound) -> DataFrame:
+    """Each set with every ``key`` under which it may meet a similar one, and the most tokens they could then share.
+
+    Similar sets meet under the ``first`` token that they have in common. If that is a common one and both are short,
+    they meet under the first two instead.
+    """
+    size, position, first = F.col("size"), F.col("position"), F.col("first")
+    tokens = sets.select("*", F.posexplode("prefix").alias("position", "first"))
+    tokens = tokens.where((position < bound.prefix_length(size)) & (F.shiftright(first, _HASH_BITS) > _LEAST_LEVEL))
+
+    def is_paired(size: Column) -> Column:
+        return (first >= _COMMON_LEVEL << _HASH_BITS) & (bound.prefix_length(size) <= _LONGEST_PAIRED_PREFIX)
+
+    always_paired = is_paired(bound.largest_partner(size, size)) & (bound.least_overlap(size) > 1)
+    singles = tokens.where(~always_paired).selectExpr(*_SUMMARY, "first", "first AS key", "size - position AS rest")
+    seconds = tokens.where(is_paired(size)).selectExpr("*", "posexplode(slice(prefix, position + 2, size))")
+    return singles.union(seconds.selectExpr(*_SUMMARY, "first", "xxhash64(first, col)", "size - position - pos"))
+
+
 def _live_postings(sets: DataFrame, bound: JaccardBound) -> DataFrame:
-    """One row per set and prefix token under which it passes the filters with any other set."""
-    summary, token = ("node", "size", "parity", "half_parity"), F.col("token")
-    reach = bound.largest_partner(F.col("size"), F.expr("size - position")).alias("reach")
+    """One row per set and key, as ``token``, under which it passes the filters with any other set."""
+    reach = bound.largest_partner(F.col("size"), F.col("rest")).alias("reach")
     # A posting of a crowded token gets a key of its own, under which it matches itself.
-    is_crowded = token >= _CROWDED_LEVEL << _HASH_BITS
-    key = F.when(is_crowded, F.xxhash64("node", "token")).otherwise(token).alias("token")
-    postings = (
-        sets.select(*summary, F.posexplode("prefix").alias("position", "token"))
-        .where(F.shiftright(token, _HASH_BITS) > _LEAST_LEVEL)
-        .select(key, F.when(is_crowded, token).alias("crowded"), *summary, reach)
-        .hint("merge")
-    )
+    is_crowded, key = F.col("first") >= _CROWDED_LEVEL << _HASH_BITS, F.col("key")
+    token = F.when(is_crowded, F.xxhash64("node", key)).otherwise(key).alias("token")
+    postings = _postings(sets, bound).select(token, F.when(is_crowded, key).alias("crowded"), *_SUMMARY, reach)
+    postings = postings.hint("merge")
     partner = (_may_match(bound) & F.expr("one.node != other.node")) | F.expr("one.crowded = other.crowded")
     live = postings.alias("one").join(postings.alias("other"), F.expr(_SAME_TOKEN) & partner, "left_semi")
     return _store(live.withColumn("token", F.coalesce("crowded", "token")).drop("crowded"))

@@ -1,5 +1,6 @@
 """Line deduplication, against comparing each line with every earlier one."""
 
+import math
 import random
 import re
 from contextlib import ExitStack
@@ -10,6 +11,7 @@ import pytest
 from lakeloom.llm import line_dedup
 from lakeloom.llm.frames import tuned
 from lakeloom.llm.line_dedup import remove_similar_lines
+from lakeloom.llm.similarity import JaccardBound
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns, words_of
 from tests.support import bag, final_plan, frame, table_rows
 
@@ -50,6 +52,31 @@ def test_agrees_with_comparing_all_lines(spark, threshold, crowded_level, scale_
     assert bag(found) == without_repeats(texts, threshold)
 
 
+@pytest.mark.parametrize("threshold", [0.8, 0.5, 1])
+def test_meeting_under_pairs_of_common_words_loses_no_match(spark, threshold):
+    make, vocabulary = random.Random(threshold), prose(3, 90).split()
+    lines = [make.sample(vocabulary, size) for size in range(1, 45) for _ in range(3)]
+    # Each line comes with some of the smallest subsets that still match it.
+    variants = [make.sample(words, math.ceil(threshold * len(words))) for words in lines for _ in range(4)]
+    texts = [" ".join(words) for words in make.sample(lines + variants, 5 * len(lines))]
+    with mock.patch.object(line_dedup, "_COMMON_LEVEL", -7):
+        found = remove_similar_lines(documents(spark, texts), threshold=threshold)
+    assert bag(found) == without_repeats(texts, threshold)
+
+
+def test_lines_from_a_small_vocabulary_meet_far_fewer_others(spark):
+    make, bound = random.Random(0), JaccardBound(0.8)
+    texts = [" ".join(map(str, make.sample(range(200), 12))) for _ in range(20_000)]
+    sets = line_dedup._distinct_sets(documents(spark, texts).toDF("id", "text"), bound)
+
+    def meetings():
+        return line_dedup._postings(sets, bound).groupBy("key").count().selectExpr("sum(count * count)").first()[0]
+
+    with mock.patch.object(line_dedup, "_LONGEST_PAIRED_PREFIX", 0):
+        under_single_words = meetings()
+    assert 5 * meetings() < under_single_words
+
+
 def test_sample_documents_are_cleaned_without_python(spark, sample_dir):
     texts = [row["text"] for row in table_rows(sample_dir, "documents")][:150]
     plans, store = [], line_dedup.store
