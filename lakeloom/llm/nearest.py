@@ -3,15 +3,22 @@
 A node splits its points at the median distance from one of them (Yianilos, 1993). By the triangle inequality, a
 query's distance to that point bounds its distance to everything on either side. A side is skipped if the bound,
 times a relaxation factor, exceeds the distance of the last neighbour found so far.
+
+Shards are made in the same spirit: a vector goes to the cell of the nearest of a few top-level vantage points. A query
+searches its own cell first, and is then sent only to the cells that the triangle inequality cannot rule out.
 """
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from lakeloom.llm.frames import named, store
@@ -21,6 +28,9 @@ from lakeloom.operators.joins import join_lookup
 _TREE_COLUMNS = "layout long, vantage long, inner_radius double, outer_radius double"
 # Bounds are loosened by this share, so that rounding never decides what is skipped.
 _ROUNDING = 1e-9
+# Bounds the components of all top-level vantage points, which every task holds, and their distances to a run of rows.
+MOST_VANTAGE_VALUES = 1 << 22
+_CELL = ["dimensions", "cell"]
 
 
 @dataclass(frozen=True)
@@ -117,6 +127,36 @@ class TreeSearch:
         self._distances[improved], self._rows[improved] = distances[best], found[best]
 
 
+@dataclass(frozen=True)
+class Cells:
+    """The top-level vantage ``points`` of one length. A cell has its point's id, and its vectors within a radius."""
+
+    ids: np.ndarray
+    points: np.ndarray
+    radii: np.ndarray
+
+    def _distances(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distance from each vector to each point, and by how much rounding may have changed it."""
+        norms = (vectors**2).sum(axis=1)[:, None] + (self.points**2).sum(axis=1)
+        return np.sqrt(np.maximum(norms - 2 * vectors @ self.points.T, 0)), np.sqrt(_ROUNDING * norms)
+
+    def place(self, rows: pa.Table) -> pa.Table:
+        """Add each vector's ``cell`` and its distance ``to_vantage``."""
+        distances, _ = self._distances(_matrix(rows))
+        placed = rows.append_column("cell", [self.ids[distances.argmin(axis=1)]])
+        return placed.append_column("to_vantage", [distances.min(axis=1)])
+
+    def route(self, queries: pa.Table) -> pa.Table:
+        """Each query once for every ``cell`` but its ``home`` that may have a vector within its ``reach``."""
+        distances, errors = self._distances(_matrix(queries))
+        slack = 4 * errors.max(axis=1, keepdims=True) + math.sqrt(_ROUNDING) * self.radii
+        # A cell's vectors are within its radius, and no nearer to any other point than to their own.
+        bounds = np.maximum(distances - self.radii, (distances - distances.min(axis=1, keepdims=True)) / 2) - slack
+        is_home = queries["home"].to_numpy()[:, None] == self.ids
+        query, cell = np.nonzero(~(bounds > queries["reach"].to_numpy()[:, None]) & ~is_home)
+        return pa.table({"id": queries["id"].take(query), "cell": self.ids[cell]})
+
+
 def _usable(vectors: DataFrame, vec_id: str, vector: str) -> DataFrame:
     rows = vectors.select(named(vec_id).cast("long").alias("id"), named(vector).alias("vector"))
     finite = F.forall("vector", lambda value: F.abs(value.cast("double")) < float("inf"))
@@ -124,16 +164,44 @@ def _usable(vectors: DataFrame, vec_id: str, vector: str) -> DataFrame:
     return store(rows.groupBy("id").agg(F.max("vector").alias("vector")).withColumn("dimensions", F.size("vector")))
 
 
+def _with_cells(
+    rows: DataFrame, vantages: list[Row], work: Callable[[Cells, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Apply ``work`` to short runs of rows of one length. Rows of a length without vantage points are passed over."""
+    by_length = defaultdict(list)
+    for vantage in vantages:
+        by_length[len(vantage.vector)].append((vantage.id, np.array(vantage.vector, np.float64), vantage.radius))
+    cells = {length: Cells(*map(np.array, zip(*found))) for length, found in by_length.items()}
+    shipped = rows.sparkSession.sparkContext.broadcast(cells)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in map(pa.table, batches):
+            for length in table["dimensions"].unique().to_pylist():
+                own, same = shipped.value[length], table.filter(pc.field("dimensions") == length)
+                step = max(1, MOST_VANTAGE_VALUES // len(own.ids))
+                for start in range(0, len(same), step):
+                    yield from work(own, same.slice(start, step)).to_batches()
+
+    return rows.where(F.col("dimensions").isin(list(cells))).mapInArrow(apply, schema)
+
+
+def _placed(rows: DataFrame, vantages: list[Row]) -> DataFrame:
+    """Store the rows with their ``cell`` and distance ``to_vantage``. A length without vantage points has one cell."""
+    placed = _with_cells(rows, vantages, Cells.place, f"{rows.schema.toDDL()}, cell long, to_vantage double")
+    others = rows.where(~F.col("dimensions").isin({len(vantage.vector) for vantage in vantages}))
+    return store(placed.union(others.selectExpr("*", "0L", "double(NULL)")))
+
+
 def _dealt(rows: DataFrame, part: str, rows_per_part: int) -> DataFrame:
-    """Add ``part``, which deals the vectors of each length out evenly by a hash of their id."""
-    parts = rows.groupBy("dimensions").agg(F.ceil(F.count("*") / rows_per_part).alias("parts"))
-    return join_lookup(rows, parts, ["dimensions"]).withColumn(part, F.pmod(F.xxhash64("id"), "parts")).drop("parts")
+    """Add ``part``, which deals the rows of each cell out evenly by a hash of their id."""
+    parts = rows.groupBy(*_CELL).agg(F.ceil(F.count("*") / rows_per_part).alias("parts"))
+    return join_lookup(rows, parts, _CELL).withColumn(part, F.pmod(F.xxhash64("id"), "parts")).drop("parts")
 
 
 def _for_each(rows: DataFrame, others: DataFrame, part: str) -> DataFrame:
-    """Repeat each row for every ``part`` of the ``others`` of its length."""
-    last = others.groupBy("dimensions").agg(F.max(part).alias(part))
-    return join_lookup(rows, last, ["dimensions"], "inner").withColumn(part, F.explode(F.sequence(F.lit(0), part)))
+    """Repeat each row for every ``part`` of the ``others`` in its cell."""
+    last = others.groupBy(*_CELL).agg(F.max(part).alias(part))
+    return join_lookup(rows, last, _CELL, "inner").withColumn(part, F.explode(F.sequence(F.lit(0), part)))
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
@@ -162,9 +230,12 @@ def build_index(
 ) -> DataFrame:
     """Index every vector, now. The result has a row per vector and can be saved as a table.
 
-    Shards are dealt by id, so a crowd of equal vectors makes none larger. Vectors that are null, empty or zero, that
-    hold a null or non-finite value, or whose id is null take no part. Of vectors that share an id the greatest
-    counts. Other columns are ignored.
+    The top-level vantage points are a sample by hash, two for every ``shard_rows`` vectors and at most
+    :data:`MOST_VANTAGE_VALUES` components in all. A large cell is dealt into several shards by id, so a crowd of equal
+    vectors makes none larger.
+
+    Vectors that are null, empty or zero, that hold a null or non-finite value, or whose id is null take no part. Of
+    vectors that share an id the greatest counts. Other columns are ignored.
     """
     if shard_rows < 1 or leaf_rows < 2:
         raise ValueError("A shard has at least one row, and a leaf room for two")
@@ -172,9 +243,13 @@ def build_index(
     def build(shard: pa.Table) -> pa.Table:
         return _with_tree(shard, leaf_rows)
 
-    shards = _dealt(_usable(vectors, vec_id, vector), "shard", shard_rows)
+    rows = _usable(vectors, vec_id, vector)
+    count, longest = rows.agg(F.count("*"), F.max("dimensions")).first()
+    wanted = min(2 * count // shard_rows, MOST_VANTAGE_VALUES // (longest or 1))
+    vantages = rows.orderBy(F.xxhash64("id", F.lit(1)), "id").selectExpr("id", "vector", "0D AS radius").take(wanted)
+    shards = _dealt(_placed(rows, vantages), "shard", shard_rows)
     schema = f"{shards.schema.toDDL()}, {_TREE_COLUMNS}"
-    return store(shards.groupBy("dimensions", "shard").applyInArrow(build, schema))
+    return store(shards.groupBy(*_CELL, "shard").applyInArrow(build, schema))
 
 
 def search_index(
@@ -190,7 +265,7 @@ def search_index(
 
     With ``relaxation`` 1 the search is exact. A greater factor skips more of each tree, and the neighbour at any rank
     is then at most that many times as far as the true one. Scores are always exact, and ties go to the smaller id.
-    Each task searches one shard for one block of about ``block_rows`` queries, so both sides may be of any size.
+    Each task searches one shard for about ``block_rows`` of the queries sent to it, so both sides may be of any size.
 
     A query never finds its own id, and only finds vectors of its length; with fewer than ``k`` it gets them all.
     Odd queries are treated as :func:`build_index` treats odd vectors, and empty tables give an empty result.
@@ -203,9 +278,21 @@ def search_index(
             return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()
         return TreeSearch(_stored_tree(shard), block["id"].to_numpy(), _matrix(block), k, relaxation).run()
 
-    blocks = _dealt(_usable(queries, vec_id, vector), "block", block_rows)
-    cell = "dimensions", "shard", "block"
-    cells = _for_each(index, blocks, "block").groupBy(*cell).cogroup(_for_each(blocks, index, "shard").groupBy(*cell))
-    found = cells.applyInArrow(search, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    def search_cells(visits: DataFrame) -> DataFrame:
+        blocks = _dealt(visits, "block", block_rows)
+        sides = _for_each(index, blocks, "block"), _for_each(blocks, index, "shard")
+        shards, askers = (side.groupBy(*_CELL, "shard", "block") for side in sides)
+        return shards.cogroup(askers).applyInArrow(search, "query_id long, vec_id long, score double")
+
+    def best(found: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+    radii = index.groupBy(F.col("cell").alias("id")).agg(F.max("to_vantage").alias("radius"))
+    vantages = sorted(index.select("id", "vector").join(radii.where("radius IS NOT NULL"), "id").collect())
+    asking = _placed(_usable(queries, vec_id, vector), vantages).drop("to_vantage")
+    at_home = store(best(search_cells(asking)))
+    reaches = at_home.where(F.col("rank") == k).selectExpr("query_id AS id", f"score / {relaxation}D AS reach")
+    informed = asking.withColumnRenamed("cell", "home").join(reaches, "id", "left").fillna(math.inf, "reach")
+    routes = store(_with_cells(informed, vantages, Cells.route, "id long, cell long"))
+    return best(at_home.drop("rank").union(search_cells(routes.join(asking.drop("cell"), "id"))))

@@ -1,9 +1,12 @@
 """Vantage-point search, against measuring every distance."""
 
 import math
+from unittest import mock
 
 import numpy as np
+import pytest
 
+from lakeloom.llm.frames import store
 from lakeloom.llm.jobs import embedding_neighbours
 from lakeloom.llm.nearest import TreeSearch, VantageTree, build_index, search_index
 from tests.llm.support import with_clashing_columns
@@ -29,7 +32,20 @@ def test_factor_one_is_exact_across_shards_and_blocks_even_with_ties(spark):
     index = build_index(rows, shard_rows=250, leaf_rows=4)
     found = search_index(index, rows.where("vec_id % 9 = 0"), relaxation=1, block_rows=40)
     assert bag(found) == bag(nearest(vectors, range(0, 900, 9)))
-    assert index.count() == 900 and index.select("shard").distinct().count() == 4
+    sizes = [size for *_, size in index.groupBy("cell", "shard").count().collect()]
+    assert sum(sizes) == 900 and len(sizes) >= 4 and max(sizes) <= 275
+
+
+def test_a_query_among_clustered_vectors_visits_few_cells_and_stays_exact(spark):
+    random = np.random.default_rng(2)
+    points = random.normal(size=(20, 16))[np.arange(4000) // 200] + 0.05 * random.normal(size=(4000, 16))
+    vectors, stored = dict(enumerate(points.tolist())), []
+    rows = frame(spark, SCHEMA, vectors.items())
+    index = build_index(rows, shard_rows=100, leaf_rows=8)
+    with mock.patch("lakeloom.llm.nearest.store", lambda it: stored.append(store(it)) or stored[-1]):
+        found = search_index(index, rows.where("vec_id % 100 = 0"), relaxation=1)
+    assert bag(found) == bag(nearest(vectors, range(0, 4000, 100)))
+    assert index.select("cell").distinct().count() == 80 and 0 < stored[-1].count() / 40 < 6
 
 
 def test_a_greater_factor_prunes_more_and_stays_within_it():
@@ -48,12 +64,13 @@ def test_recall_and_scores_on_the_sample(spark, sample_dir):
     assert len(found) == len(truth) and len(found & truth) >= 0.9 * len(truth)
 
 
-def test_odd_vectors(spark):
+@pytest.mark.parametrize("shard_rows", [3, 8192])
+def test_odd_vectors(spark, shard_rows):
     usable = {1: [1.0, 0.0], 2: [1.0, 0.0], 3: [4.0, 4.0], 4: [1.0, 2.0, 3.0], -5: [1e9, 1e9], 6: [1e9, 1e9 + 1]}
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     rows = [*usable.items(), (1, [1.0, 0.0]), (3, [3.0, 9.0]), (None, [1.0, 1.0]), *enumerate(unusable, 10)]
     vectors = with_clashing_columns(frame(spark, SCHEMA, rows), "shard", "vector", "score")
-    index = build_index(vectors)
+    index = build_index(vectors, shard_rows=shard_rows)
     assert bag(search_index(index, vectors)) == bag(nearest(usable, usable))
     assert search_index(index, vectors.limit(0)).isEmpty()
     assert search_index(build_index(vectors.limit(0)), vectors).isEmpty()
