@@ -70,7 +70,7 @@ class KeyBounds:
         return F.struct(*map(quote_name, self.keys)).try_cast(self._key_type())
 
     def _keyed(self, rows: DataFrame) -> DataFrame:
-        return rows.dropna(subset=list(map(quote_name, self.keys)))
+        return rows.where(" AND ".join(f"{quote_name(name)} IS NOT NULL" for name in self.keys))
 
     def _measure(self, partitions: Collection[str] | None) -> DataFrame:
         rows = self._keyed(self.table.read(partitions, undeclared=True))

@@ -75,10 +75,10 @@ def _outdated_loads(table: Table, changed_at: Mapping[str, datetime]) -> list[st
 
 
 def _to_apply_again(table: Table, target: Target, outdated: list[str]) -> Column:
-    """True for the outdated loads and, where a load can override or remove earlier rows, for those after them."""
+    """True for the outdated loads and, where a load cleans up or passes over earlier ones, for those after them."""
     if outdated and not target.truncates and "load_id" not in table.state().stored:
         raise SettingsError(f"{table.name} has no load_id column by which to replace the loads {outdated}")
-    if outdated and (target.mode == "upsert" or target.cleanup or target.latest_only):
+    if outdated and (target.cleanup or target.latest_only):
         return F.col("load_id").between(min(outdated), _last_load(table))
     return F.col("load_id").isin(outdated)
 
@@ -143,7 +143,7 @@ def load_target(
 def load_named(lake: Lake, entity: Entity, source: DataFrame, *load_ids: str) -> dict[str, int]:
     """Take the named loads whatever the offset, in place of any earlier copy, and return the rows per load taken.
 
-    No other load is read, unless later loads override or clean up earlier ones: those are then applied again.
+    Other loads are read only for keys that a corrected load gives up, or to run the clean-up of later loads again.
     """
     target, named = entity.need("target"), list(map(check_load_id, load_ids))
     table = lake.table(target.schema, target.table)

@@ -86,9 +86,9 @@ def _declarations(known: dict[str, str], rows: DataFrame, target: Target) -> dic
         width = re.fullmatch(r"varchar\(([0-9]+)\)", known.get(name, ""))
         return name in known and (not width or (longest or 0) <= int(width[1]))
 
-    widths = profile_widths(rows).collect()
+    widths, types = profile_widths(rows).collect(), dict(rows.dtypes)
     return known | {
-        name: needed.replace("varchar(max)", "string")
+        name: needed.replace("varchar(max)", "string") if types[name] == "string" else types[name]
         for name, _, longest, needed in widths
         if not holds(name, longest)
     }
@@ -142,25 +142,6 @@ def append_loads(table: Table, target: Target, rows: DataFrame, load_ids: list[s
         clean_and_insert(table, cleanup, rows, max(load_ids))
 
 
-def _rows_for(keys: DataFrame, source: DataFrame, entity: Entity) -> DataFrame:
-    """The rows of ``source`` that have one of these keys, shaped for the table."""
-    shaped = _shape(_merged(source, entity), entity.target).rows
-    return join_lookup(shaped, keys, keys.columns, "left_semi").withColumn(_KEY_RANGE, F.lit(0))
-
-
-def _uncovered_rows(
-    table: Table, entity: Entity, source: DataFrame, keys: DataFrame, load_ids: list[str]
-) -> list[DataFrame]:
-    """The older rows, if any, of the keys that these loads had overridden and, now corrected, no longer have."""
-    if entity.target.latest_only or (held := _stored_copy(table, load_ids)) is None:
-        return []
-    withdrawn = materialize(without_match(held.select(*keys.columns).dropna().distinct(), keys, keys.columns))
-    if withdrawn.isEmpty():
-        return []
-    older = _rows_for(withdrawn, source.where(F.col("load_id") < min(load_ids)), entity)
-    return [materialize(last_load_per_key(older, keys.columns))]
-
-
 def upsert_loads(table: Table, keys: DataFrame, rows: DataFrame, load_ids: list[str], *uncovered: DataFrame) -> None:
     """Replace the stored rows that have one of the staged ``keys`` by the rows of these loads, and add ``uncovered``.
 
@@ -181,25 +162,39 @@ def upsert_loads(table: Table, keys: DataFrame, rows: DataFrame, load_ids: list[
         table.replace(merged, touched, last_load=max(load_ids))
 
 
-def _newest_versions(rows: DataFrame, target: Target) -> DataFrame:
+def _prevailing(rows: DataFrame, target: Target) -> DataFrame:
+    """The rows that a table with keys holds once it has taken all of these."""
+    if target.mode == "upsert":
+        return last_load_per_key(rows, target.keys)
     order = [F.col(quote_name(name)).desc_nulls_last() for name in (*target.version, "load_id")]
     return latest_per_key(rows.dropna(subset=list(target.keys)), target.keys, order)
 
 
-def replicate_loads(table: Table, entity: Entity, source: DataFrame, rows: DataFrame, load_ids: list[str]) -> None:
-    """Let the newest ``rows`` of these loads compete with the stored versions of their keys, and upsert the winners.
+def _uncovered(
+    table: Table, entity: Entity, source: DataFrame, rows: DataFrame, load_ids: list[str]
+) -> list[DataFrame]:
+    """The other loads' rows, if any, for the keys of stored rows that these loads, now corrected, no longer have."""
+    target, identity = entity.target, [*entity.target.keys, *entity.target.version, "load_id"]
+    if target.latest_only or (held := _stored_copy(table, load_ids)) is None:
+        return []
+    withdrawn = materialize(without_match(held.select(*identity), rows, identity).select(*target.keys).dropna())
+    if withdrawn.isEmpty():
+        return []
+    others = scan_loads(source, through=table.state().last_load).where(~F.expr(loads_condition(load_ids)))
+    found = join_lookup(_shape(_merged(others, entity), target).rows, withdrawn, target.keys, "left_semi")
+    return [materialize(found.withColumn(_KEY_RANGE, F.lit(0)))]
 
-    If a load is applied again, the keys that it held are open once more to all other loads that the table has taken.
+
+def merge_loads(table: Table, entity: Entity, source: DataFrame, rows: DataFrame, load_ids: list[str]) -> None:
+    """Let ``rows``, which may be out of date, compete with the stored rows of their keys, and upsert the winners.
+
+    So a load that is late or corrected touches only its own keys, and the loads after it need not be applied again.
     """
-    target, of_these = entity.target, F.expr(loads_condition(load_ids))
-    challengers = [rows := materialize(rows)]
-    if (held := _stored_copy(table, load_ids)) is not None:
-        others = scan_loads(source, through=table.state().last_load).where(~of_these)
-        challengers.append(_rows_for(held.select(*target.keys), others, entity))
+    target, of_these, rows = entity.target, F.expr(loads_condition(load_ids)), materialize(rows)
     candidates = table.read(KeyBounds(table, target.keys).partitions_for(rows), undeclared=True).where(~of_these)
     holders = join_lookup(candidates, rows, target.keys, "left_semi").select(*target.keys, *target.version, "load_id")
-    contest = union_feeds([*challengers, holders.withColumn("_is_stored", F.lit(True))])
-    winners = materialize(_newest_versions(contest, target).where("_is_stored IS NULL").drop("_is_stored"))
+    rivals = [holders.withColumn("_is_stored", F.lit(True)), *_uncovered(table, entity, source, rows, load_ids)]
+    winners = materialize(_prevailing(union_feeds([rows, *rivals]), target).where("_is_stored IS NULL"))
     upsert_loads(table, winners.select(*target.keys), winners.where(of_these), load_ids, winners.where(~of_these))
 
 
@@ -215,11 +210,8 @@ def write_target(table: Table, stage: Table, entity: Entity, source: DataFrame,
         reload_on_drift(stage, taken)
         taken = stage.read()
     staged, columns = _shape(taken, target)
-    rows = staged
-    if target.mode == "replicate":
-        rows = _newest_versions(staged, target)
-    elif target.mode == "upsert" and not entity.merge_order and len(loads) > 1:
-        rows = last_load_per_key(staged, target.keys)
+    has_rivals = target.mode == "replicate" or (target.mode == "upsert" and not entity.merge_order and len(loads) > 1)
+    rows = _prevailing(staged, target) if has_rivals else staged
     partition_by = _partition_columns(table, target)
     if _KEY_RANGE in partition_by:
         rows = _in_key_ranges(rows, target, sum(loads.values()))
@@ -237,10 +229,9 @@ def write_target(table: Table, stage: Table, entity: Entity, source: DataFrame,
         table.redeclare(declared)
     lacking = {name: F.lit(None).cast(kind) for name, kind in table.state().stored.items() if name not in rows.columns}
     rows = rows.withColumns(lacking)
-    if target.mode == "replicate":
-        replicate_loads(table, entity, source, rows, load_ids)
-    elif target.mode == "upsert":
-        keys = staged.select(*target.keys)
-        upsert_loads(table, keys, rows, load_ids, *_uncovered_rows(table, entity, source, keys, load_ids))
-    else:
+    if target.mode == "append":
         append_loads(table, target, rows, load_ids)
+    elif target.mode == "upsert" and min(load_ids) > (table.state().last_load or ""):
+        upsert_loads(table, staged.select(*target.keys), rows, load_ids)
+    else:
+        merge_loads(table, entity, source, rows, load_ids)

@@ -60,6 +60,24 @@ def test_an_upsert_opens_no_partition_whose_bounds_exclude_its_keys(spark, lake)
     assert bag(read_target(lake, entity.target)) == bag(history + fresh) - bag([("a", 500, ONE), ("a", 500, TWO)])
 
 
+def test_correcting_an_old_load_leaves_the_files_of_later_ones(spark, lake):
+    entity, later = entity_with(columns="id int, load_id string"), [(2, TWO), (3, TWO), (4, THREE)]
+    load_target(lake, entity, frame(spark, "id int, load_id string", [(1, ONE), (2, ONE), *later]))
+    files = {uri for uri in read_target(lake, entity.target).inputFiles() if ONE not in uri}
+    corrected = frame(spark, "id int, load_id string", [(3, ONE), (5, ONE), *later])
+    assert load_target(lake, entity, corrected, changed_at={ONE: utc_now()}) == {ONE: 2}
+    result = read_target(lake, entity.target)
+    assert bag(result) == bag([(5, ONE), *later]) and files < set(result.inputFiles())
+
+
+def test_a_key_falls_back_to_a_load_between_two_that_are_corrected_together(spark, lake):
+    entity, kept = entity_with(columns="id int, load_id string"), [(1, ONE), (1, TWO), (1, TWO)]
+    load_target(lake, entity, frame(spark, "id int, load_id string", [*kept, (1, THREE)]))
+    corrected = frame(spark, "id int, load_id string", [*kept, (2, THREE)])
+    load_target(lake, entity, corrected, changed_at=dict.fromkeys([ONE, THREE], utc_now()))
+    assert bag(read_target(lake, entity.target)) == bag([(1, TWO), (1, TWO), (2, THREE)])
+
+
 def test_bounds_that_the_table_has_moved_past_are_measured_again(spark, lake):
     entity, table = entity_with(columns="id int, load_id string"), lake.table("model", "things")
     rows = frame(spark, "id int, load_id string", [(1, ONE), (5, TWO), (5, THREE)])
@@ -136,6 +154,7 @@ def test_ties_between_account_records_and_a_column_that_comes_later(spark, lake,
         assert bag(corrections.replicate_crm_object(spark, data_dir, lake)) == bag(
             [("A", "11", None, None, None, None, moment, TWO), ("B", None, None, "f", None, None, moment, ONE)]
         )
+    assert bag(spark.table(lake.table("model", "accounts").name)) == bag(read_target(lake, ACCOUNT_REPLICA.target))
     definitions = lake.ledger("definitions").read().orderBy("logged_at").collect()
     assert ["`fax`" in row.definition for row in definitions] == [False, True]
 
