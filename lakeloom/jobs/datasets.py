@@ -59,6 +59,7 @@ SCHEMAS = {
         children array<struct<
             area_code string, area_label string, children array<struct<area_code string, area_label string>>>>""",
     "rep_roster": "list_position bigint, rep_id string, rep_name string, manager_id string, sales_region string",
+    "course_catalog": "course_id bigint, course_name string, pass_mark int",
     "load_ledger": """
         load_id string, source_uri string, row_count bigint, load_statement string, load_status string,
         load_table_schema string, load_table_name string,

@@ -43,10 +43,11 @@ def test_last_five_readings(spark, data_dir):
 
 def test_awards(spark, data_dir):
     latest = {record.get("submitId"): record for _, record in api_records(data_dir, "/course/list")}
+    marks = {row["course_id"]: row["pass_mark"] for row in table_rows(data_dir, "course_catalog")}
     passes = defaultdict(lambda: defaultdict(list))
     for key, record in latest.items():
         moment, score = real_time(record.get("createdAt")), record.get("answerScore") or 0
-        if None not in (key, moment, record.get("courseId")) and score >= 80:
+        if None not in (key, moment, record.get("courseId")) and score >= (marks.get(record["courseId"]) or 80):
             passes[record.get("externalUserId")][str(record["courseId"])].append((moment, score))
 
     expected = []
