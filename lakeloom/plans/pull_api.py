@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
 from contextlib import suppress
 from datetime import datetime, timedelta
@@ -18,7 +17,7 @@ from lakeloom.operators.periods import HistoryRange, midnight
 from lakeloom.operators.shaping import select_ordered, stringify_columns
 from lakeloom.plans.land_api import land_taken, log_listings
 from lakeloom.plans.run_log import logged_stage
-from lakeloom.session import materialize, small_frame
+from lakeloom.session import materialize
 from lakeloom.settings import Entity, RequestKeys, RequestWindow
 from lakeloom.sources.api import page_position, settle_listings
 from lakeloom.sources.api_client import ApiClient, Listing
@@ -74,7 +73,7 @@ def pull_entities(
     """Fetch the listings of these entities, land the records as their load, and return the listings' log.
 
     ``tables`` are those from which entities take their keys. ``where`` picks listings by ``endpoint``, ``listing_key``,
-    ``window_start`` or ``window_end``, to pull part of a history again, say; the others are never requested.
+    ``window_start`` or ``window_end``, to pull part of a history again, say; nothing outside it is requested.
 
     Pulling a load again replaces it. An entity lands nothing and is logged as failed if one of its pages stays
     unanswered, or if it is strict and a listing runs out below its total. The error comes after the others have landed.
@@ -83,21 +82,22 @@ def pull_entities(
     responses = scan_paged_api(lake.spark, planned, client, where).withColumn("load_id", load)
     listings, surplus = settle_listings(responses.withColumn("page_num", page_position(entities)), client.max_attempts)
 
-    sent = ({"listing_id": it.listing_id, "parameters": json.dumps(it.parameters)} for it in planned)
     is_refused = F.col("is_short") & F.col("entity").isin([entity.name for entity in entities if entity.api.strict])
-    listings = listings.join(small_frame(lake.spark, sent, "listing_id long, parameters string"), "listing_id")
+    listings = listings.join(responses.select("listing_id", "parameters").distinct(), "listing_id")
     listings = materialize(listings.withColumn("state", F.when(is_refused, "failed").otherwise(F.col("state"))))
-    failed = sorted(name for (name,) in listings.where("state = 'failed'").select("entity").distinct().collect())
+    outcomes = listings.groupBy("entity").agg(F.expr("bool_or(state = 'failed')"), F.sum("records_taken")).collect()
+    failed = {name for name, has_failed, _ in outcomes if has_failed}
 
     loads = [(entity.name, load_id) for entity in entities if entity.name not in failed]
     stored, landed = land_taken(lake, entities, responses, surplus, loads)
+    failed |= {name for name, _, taken in outcomes if landed[name, load_id] != taken}
     log = log_listings(lake, listings, stored)
     for entity in entities:
         stage = logged_stage(lake, entity.domain, entity.name, "landing", [load_id])
         with suppress(IncompleteListingError), stage as counts:
             if entity.name in failed:
-                raise IncompleteListingError("A page stayed unanswered, or a listing ended below its total")
+                raise IncompleteListingError("A page stayed unanswered or unreadable, or a listing ended short")
             counts[load_id] = landed[entity.name, load_id]
     if failed:
-        raise IncompleteListingError(f"Listings of {', '.join(failed)} stayed incomplete; their ledger says which")
+        raise IncompleteListingError(f"Listings of {', '.join(sorted(failed))} stayed incomplete; see their ledger")
     return log

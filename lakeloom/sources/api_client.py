@@ -127,7 +127,8 @@ def _sizes(body: str | None, api: ApiSource) -> tuple[int | None, int | None]:
         if isinstance(envelope[api.records_key], list):
             records = len(envelope[api.records_key])
             total = min(int(reduce(getitem, api.total_path.split("."), envelope)), 2**63 - 1)
-    return records, total
+    # Some APIs say -1 when they do not know.
+    return records, None if total and total < 0 else total
 
 
 @dataclass(frozen=True)

@@ -1,11 +1,13 @@
 """Paged APIs as a Spark data source, with a row per attempt at a page.
 
-Its partitions are ranges of pages of one endpoint, key and window. A filter on any of those is pushed down, so that
-``window_start >= '2024-06-01'`` decides which bounds are sent to the API at all.
+Its partitions are ranges of pages of one endpoint, key and window. A filter on any of those is pushed down, so what it
+rules out is never requested. ``window_start >= a`` and ``window_end <= b`` become the bounds of the requests: slices
+outside them are dropped, and one that they cut through is narrowed.
 """
 
 from __future__ import annotations
 
+import json
 import operator
 import uuid
 from collections.abc import Iterator, Sequence
@@ -17,15 +19,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakeloom.operators.shaping import union_feeds
-from lakeloom.session import materialize
+from lakeloom.session import materialize, small_frame
 from lakeloom.sources.api_client import ApiClient, Listing, PageRange
 
-RESPONSE_SCHEMA = """
-    listing_id bigint, entity string, endpoint string, url string, listing_key string,
-    window_start timestamp_ntz, window_end timestamp_ntz,
+_LISTING_SCHEMA = """
+    entity string, endpoint string, url string, listing_key string,
+    window_start timestamp_ntz, window_end timestamp_ntz"""
+RESPONSE_SCHEMA = f"""listing_id bigint, {_LISTING_SCHEMA}, parameters string,
     page_num int, attempt int, fetched_at timestamp_ntz, http_status int, body string, records int, total bigint"""
 
-_LISTING_COLUMNS = ("listing_id", "entity", "endpoint", "url", "listing_key", "window_start", "window_end")
+_LISTING_COLUMNS = _LISTING_SCHEMA.split()[::2]
 _COMPARISONS = {
     datasource.EqualTo: operator.eq,
     datasource.GreaterThan: operator.gt,
@@ -35,6 +38,7 @@ _COMPARISONS = {
     datasource.In: lambda value, choices: value in choices,
     datasource.StringStartsWith: str.startswith,
 }
+_WINDOW_BOUNDS = {datasource.GreaterThanOrEqual: "window_start", datasource.LessThanOrEqual: "window_end"}
 
 # Most listings end within their first range. A lost task repeats at most its share of one wave.
 PAGES_PER_RANGE = 16
@@ -43,28 +47,47 @@ _GROWTH_PER_WAVE = 64
 _RANGES_PER_TASK = 1024
 
 
+def _narrowed(listing: Listing, filters: Sequence[datasource.Filter]) -> Listing:
+    """The listing with its window cut at those bounds that lie inside it."""
+    for condition in filters if listing.window_start else ():
+        column = _WINDOW_BOUNDS.get(type(condition))
+        if column and condition.attribute == (column,) and listing.window_start < condition.value < listing.window_end:
+            listing = listing._replace(**{column: condition.value})
+    return listing
+
+
+def _meets(listing: Listing, filters: Sequence[datasource.Filter]) -> bool:
+    values = (getattr(listing, condition.attribute[0]) for condition in filters)
+    return all(value is not None and _COMPARISONS[type(it)](value, it.value) for value, it in zip(values, filters))
+
+
 class PagedApiReader(datasource.DataSourceReader):
     """Reads ranges of pages. Each is a partition, unless there are more than the client may work on at once."""
 
     def __init__(self, schema: StructType, client: ApiClient, ranges: Sequence[PageRange]) -> None:
-        self._schema, self._client, self._ranges = to_arrow_schema(schema), client, ranges
+        self._schema, self._client, self._ranges, self._filters = to_arrow_schema(schema), client, ranges, []
 
     def pushFilters(self, filters: list[datasource.Filter]) -> Iterator[datasource.Filter]:
         for condition in filters:
-            compare = _COMPARISONS.get(type(condition))
-            if compare and condition.attribute[0] in _LISTING_COLUMNS:
-                values = ((getattr(it.listing, condition.attribute[0]), it) for it in self._ranges)
-                self._ranges = [it for value, it in values if value is not None and compare(value, condition.value)]
+            if type(condition) in _COMPARISONS and condition.attribute[0] in _LISTING_COLUMNS:
+                self._filters.append(condition)
             else:
                 yield condition
 
     def partitions(self) -> list[datasource.InputPartition]:
-        tasks = max(1, min(self._client.concurrency, len(self._ranges)))
-        return [datasource.InputPartition(self._ranges[task::tasks]) for task in range(tasks)]
+        # A listing keeps its id when its window is narrowed.
+        wanted = [
+            (pages.listing.listing_id, pages._replace(listing=listing))
+            for pages in self._ranges
+            if _meets(listing := _narrowed(pages.listing, self._filters), self._filters)
+        ]
+        tasks = max(1, min(self._client.concurrency, len(wanted)))
+        return [datasource.InputPartition(wanted[task::tasks]) for task in range(tasks)]
 
     def read(self, partition: datasource.InputPartition) -> Iterator[pa.RecordBatch]:
-        for pages in partition.value:
+        for listing_id, pages in partition.value:
             listing = {name: getattr(pages.listing, name) for name in _LISTING_COLUMNS}
+            listing |= {"listing_id": listing_id, "parameters": json.dumps(pages.listing.parameters)}
             attempts = [listing | attempt._asdict() for attempt in self._client.walk(pages)]
             yield pa.RecordBatch.from_pylist(attempts, self._schema)
 
@@ -121,6 +144,8 @@ def scan_paged_api(
     for, so one long listing is shared by all tasks and no page is asked for twice. A wave is stored before it is
     used, so nothing is fetched again when a later step fails.
     """
+    # A condition on anything but the listing fails here, as it would hide pages from the waves.
+    small_frame(spark, [], _LISTING_SCHEMA).where(where)
     waves, wanted = [], [PageRange(listing, 0, PAGES_PER_RANGE) for listing in listings]
     wave_size = client.concurrency * _RANGES_PER_TASK
     while wanted or not waves:

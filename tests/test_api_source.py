@@ -6,10 +6,12 @@ import uuid
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
+from pathlib import Path
 from unittest import mock
 from urllib.error import HTTPError
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lakeloom.errors import IncompleteListingError, SettingsError
@@ -25,6 +27,7 @@ from tests.support import bag, files_under, frame
 
 LOAD = "20240101000000"
 API = ApiSource(("/things",), "id string", "items", "count", url="https://api.example")
+WEEKS = RequestWindow("from", "to", history_start="2024-01-01", step_days=7)
 
 
 @pytest.fixture
@@ -66,6 +69,7 @@ def test_listings_are_fetched_with_retries_until_they_end(spark, journal):
         (5, 5, 3): ("failed", 1, 2),
         (9, 4, 0): ("complete", 2, 4),
         (1, 10**30, 0): ("complete", 2, 1),
+        (3, -1, 0): ("complete", 3, 3),
         (0, 0, 0): ("complete", 1, 0),
         (41, "41", 0): ("complete", 21, 41),
         (70, None, 0): ("complete", 36, 70),
@@ -90,7 +94,7 @@ def test_a_long_listing_is_shared_by_the_tasks_and_no_page_is_asked_for_twice(sp
 
 
 def test_a_time_filter_decides_which_bounds_are_requested(spark, lake, journal):
-    history = entity(window=RequestWindow("from", "to", history_start="2024-01-01", step_days=7))
+    history = entity(window=WEEKS)
     ranges = list(map(PageRange, plan_listings([history, entity("whole")], lake.run, {})))
     pages = partial(read_pages, spark, counting_api(journal), ranges)
     june = pages("window_start >= '2024-06-10' AND window_end < TIMESTAMP_NTZ '2024-07-01' AND page_num < 9")
@@ -107,6 +111,17 @@ def test_a_time_filter_decides_which_bounds_are_requested(spark, lake, journal):
     assert everything.select(F.spark_partition_id()).distinct().count() == 8
 
 
+def test_time_bounds_inside_a_slice_narrow_its_requests(lake, journal):
+    history = entity(parameters={"size": 40}, window=WEEKS)
+    span = "window_start >= '2024-06-12 08:00:00' AND window_end <= '2024-06-18'"
+    log = pull_entities(lake, [history], counting_api(journal), LOAD, where=span)
+    bounds = [("2024-06-12 08:00:00", "2024-06-17 00:00:00"), ("2024-06-17 00:00:00", "2024-06-18 00:00:00")]
+    assert bag((request["from"], request["to"]) for request in requests_in(journal)) == bag(bounds * 20)
+    assert sorted(json.loads(row.parameters)["from"] for row in log.collect()) == [start for start, _ in bounds]
+    with pytest.raises(AnalysisException, match="page_num"):
+        pull_entities(lake, [history], counting_api(journal), LOAD, where="page_num < 3")
+
+
 def test_pages_may_count_from_zero_and_a_short_listing_fails(lake, journal):
     client, misconfigured = counting_api(journal, first_page=0), entity(parameters={"size": 5})
     with pytest.raises(IncompleteListingError, match="things"):
@@ -153,6 +168,12 @@ def test_settings_alone_mix_request_styles_and_fan_out_over_a_table(spark, lake)
     ]
 
 
+def test_the_example_feeds_plan_a_listing_per_week_and_per_shop(spark, lake):
+    feeds = read_entities((Path(__file__).parent.parent / "examples" / "feeds.json").read_text())
+    listings = plan_listings(feeds, lake.run, {"shops": spark.range(3).toDF("shop_id")})
+    assert [listing.entity for listing in listings] == ["calls"] * 40 + ["reviews"] * 3
+
+
 def test_a_pull_without_keys_lands_nothing_and_one_without_their_table_is_refused(spark, lake, journal):
     keyed = entity(per_key=RequestKeys("shops", "id", "shop"))
     assert pull_entities(lake, [keyed], counting_api(journal), LOAD, {"shops": spark.range(0)}).isEmpty()
