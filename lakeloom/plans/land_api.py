@@ -27,6 +27,7 @@ from lakeloom.session import materialize, small_frame
 from lakeloom.settings import Entity
 from lakeloom.sinks.layers import Written, replace_json_partitions, write_json_chunks
 from lakeloom.sources.api import page_facts, record_texts, serves, settle_listings, whole_record, with_entity
+from lakeloom.sources.loads import load_folder
 
 # An entity's name and a load id.
 EntityLoad = tuple[str, str]
@@ -45,7 +46,7 @@ def _domain(entities: Sequence[Entity]) -> str:
 
 def stored_records(lake: Lake, domain: str, loads: Iterable[EntityLoad]) -> DataFrame:
     """The landed records of these loads as JSON texts, each with its ``file_path``. No other load is listed."""
-    named = (f"{lake.landed_records(domain, name)}/load_id={load_id}" for name, load_id in loads)
+    named = (load_folder(lake.landed_records(domain, name), load_id) for name, load_id in loads)
     if not (folders := list(filter(storage.exists, named))):
         return small_frame(lake.spark, [], f"{_STORED}, file_path string")
     reader = lake.spark.read.option("basePath", lake.landed_records(domain))

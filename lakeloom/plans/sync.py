@@ -15,14 +15,16 @@ from lakeloom.functions.text import quote_name
 from lakeloom.lake import storage
 from lakeloom.lake.layout import Lake
 from lakeloom.operators.merge import changed_rows
+from lakeloom.operators.shaping import union_feeds
 from lakeloom.plans.loading import load_target, read_target
 from lakeloom.plans.outbound import push_bulk
 from lakeloom.settings import Entity, OutboundJob, Target
 from lakeloom.sinks.bulk import Sender
 from lakeloom.sinks.layers import write_landing, write_load_partition
+from lakeloom.sources.documents import text_schema
 from lakeloom.sources.loads import read_loads
 
-_OUTCOME = "action string, outcome string, error_code string, load_id string"
+_OUTCOME = ("action", "outcome", "error_code", "load_id")
 
 
 class Sync:
@@ -35,7 +37,9 @@ class Sync:
 
     def __init__(self, lake: Lake, job: OutboundJob, like: DataFrame, send: Sender) -> None:
         self._lake, self._job, self._send = lake, replace(job, check_values=False), send
-        self._columns, self._folder = list(map(quote_name, like.columns)), lake.path("sync", job.domain, job.name)
+        self._folder = lake.path("sync", job.domain, job.name)
+        if not job.active or {name.lower() for name in like.columns} & set(_OUTCOME):
+            raise SettingsError(f"{job.name} is inactive, or has a column named like one of {_OUTCOME}")
         if not (keys := tuple(name for name in like.columns if name.lower() == (job.key or "").lower())):
             raise SettingsError(f"{job.name} needs a key that is one of the columns {like.columns}")
         target = Target("sync", f"{job.domain}_{job.name}", "upsert", keys, like.schema.toNullable().toDDL())
@@ -56,7 +60,7 @@ class Sync:
         if load_id > last:
             self._store_changes(current, load_id)
             self._push(load_id)
-        schema = StructType.fromDDL(f"{self._accepted.target.columns}, {_OUTCOME}")
+        schema = StructType([*StructType.fromDDL(self._accepted.target.columns), *text_schema(_OUTCOME)])
         return read_loads(self._lake.spark, f"{self._folder}/outcomes", schema, [load_id])
 
     @property
@@ -71,14 +75,14 @@ class Sync:
         keys = current.groupBy(self._record_key.alias("key")).count()
         if unfit := keys.where("count > 1 OR key IS NULL").first():
             raise SettingsError(f"{self._job.name} needs one row per key, but has {unfit['count']} for {unfit.key}")
-        target = self._accepted.target
-        write_landing(changed_rows(current, read_target(self._lake, target), target.keys), self._changes(load_id))
+        held = union_feeds([current.where("false"), read_target(self._lake, self._accepted.target)])
+        write_landing(changed_rows(current, held, self._accepted.target.keys), self._changes(load_id))
         storage.write_text(self._note, json.dumps([load_id, False]))
 
     def _push(self, load_id: str) -> None:
         changes = self._lake.spark.read.parquet(self._changes(load_id))
         try:
-            receipts = push_bulk(self._lake, self._job, changes.select(*self._columns), self._send, load_id)
+            receipts = push_bulk(self._lake, self._job, changes.drop("action"), self._send, load_id)
         except RejectedRowsError as rejection:
             receipts = rejection.outcomes
         answers = receipts.selectExpr("record_key AS _record_key", "outcome", "error_code", "batch_id AS load_id")

@@ -23,7 +23,8 @@ FINAL_SUFFIX = "_final.csv"
 _KEEP_TEXT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "lineSep": "\n"}
 _QUOTED = {"header": True, "quoteAll": True, "nullValue": "", "emptyValue": "", "maxRecordsPerFile": 0}
 _READ_BACK = {"header": True, "escape": '"', "multiLine": True, "lineSep": "\n", "mode": "FAILFAST"}
-_FILE, _PLACE, _SIZE = "_file", "_place", "_size"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_FILE, _PLACE, _SIZE = "_export_file", "_export_place", "_export_size"
 
 
 def _file_numbers(room: int, most_rows: int | None) -> Column:
@@ -78,13 +79,14 @@ def export_csv(
         raise SettingsError(f"{folder} holds something other than an earlier export and will not be replaced")
     text = stringify_columns(rows if parallel else rows.repartition(1))
     # An export without rows takes the earlier one's place. Its one file shows what a header costs.
-    _quoted(text.where("false")).csv(folder, mode="overwrite")
+    _quoted(text.where("false")).option(_MARK_SUCCESS, False).csv(folder, mode="overwrite")
     (header,) = storage.list_files(folder)
     with storage.temporary_folder(folder, "_") as unfinished:
+        storage.move(f"{folder}/{header.base_name}", header_only := f"{unfinished}/header.csv")
         count, files = _write_packed(text, f"{unfinished}/files", max_file_bytes - header.size, max_rows)
-        names = [f"{folder}/part-{number:08d}.csv" for number in range(max(1, len(files)))]
-        storage.move(f"{folder}/{header.base_name}", names[0])
-        concurrently(rows.sparkSession, lambda pair: storage.move(*pair), zip(files, names), at_once=32)
+        moves = [(file, f"{folder}/part-{number:08d}.csv") for number, file in enumerate(files or [header_only])]
+        concurrently(rows.sparkSession, lambda move: storage.move(*move), moves, at_once=32)
+    storage.write_text(f"{folder}/_SUCCESS", "")
     return count
 
 

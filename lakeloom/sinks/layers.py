@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from lakeloom.context import check_load_id
 from lakeloom.lake import storage
 from lakeloom.operators.loads import LoadTally, count_written
-from lakeloom.sources.loads import read_loads
+from lakeloom.sources.loads import load_folder, note_columns, read_loads
 
 RECORDS_PER_JSON_FILE = 10_000
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
@@ -70,7 +70,7 @@ def write_empty_load(like: DataFrame, folder: str, load_id: str) -> None:
 def clear_loads(like: DataFrame, folder: str, load_ids: Collection[str]) -> None:
     """Leave those of the loads that were stored earlier without rows."""
     for load_id in load_ids:
-        if storage.list_files(f"{folder}/load_id={load_id}"):
+        if storage.list_files(load_folder(folder, load_id)):
             write_empty_load(like, folder, load_id)
 
 
@@ -81,6 +81,7 @@ def write_load_partition(rows: DataFrame, folder: str, load_ids: Collection[str]
     """
     tally = LoadTally(rows, "load_id")
     overwrite_partitions(tally.rows, folder, "load_id")
+    note_columns(folder, rows.schema)
     sizes = tally.loads()
     clear_loads(rows, folder, set(load_ids) - set(sizes))
     return Written(read_loads(rows.sparkSession, folder, rows.schema, sizes), sizes)

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lakeloom.functions.text import quote_name, sql_text
 from lakeloom.lake import storage
 
+_ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+
 
 def read_stored(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """A Parquet folder with a known schema, which may not have been written to yet."""
@@ -18,8 +22,24 @@ def read_stored(spark: SparkSession, folder: str, schema: StructType | str) -> D
     return spark.read.schema(schema).parquet(folder)
 
 
+def load_folder(folder: str, load_id: str) -> str:
+    """Where Spark keeps a load's rows. It escapes the characters that mean something in a path."""
+    return f"{folder}/load_id=" + _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", load_id)
+
+
 def _load_folders(folder: str, load_ids: Collection[str]) -> list[str]:
-    return list(filter(storage.exists, (f"{folder}/load_id={load_id}" for load_id in load_ids)))
+    return list(filter(storage.exists, (load_folder(folder, load_id) for load_id in load_ids)))
+
+
+def _noted_columns(folder: str) -> dict[str, dict]:
+    return json.loads(storage.read_text(f"{folder}/_columns.json") or "{}")
+
+
+def note_columns(folder: str, schema: StructType) -> None:
+    """Record the columns of a load, so that readers of other loads know of them without opening its files."""
+    known = _noted_columns(folder)
+    if (noted := known | {field.name.lower(): field.jsonValue() for field in schema.toNullable()}) != known:
+        storage.write_text(f"{folder}/_columns.json", json.dumps(noted))
 
 
 def read_loads(spark: SparkSession, folder: str, schema: StructType, load_ids: Collection[str]) -> DataFrame:
@@ -30,11 +50,16 @@ def read_loads(spark: SparkSession, folder: str, schema: StructType, load_ids: C
 
 
 def scan_parquet_merged(spark: SparkSession, folder: str, load_ids: Collection[str] | None = None) -> DataFrame:
-    """All loads, or only the named ones, with the union of their columns, matched by name. ``load_id`` stays text."""
+    """All loads with the union of their columns, matched by name. ``load_id`` stays text.
+
+    With ``load_ids`` only those are listed and opened, and the columns that were noted for others are null in them.
+    """
     folders = _load_folders(folder, load_ids or ()) or [folder]
-    merged = spark.read.parquet(*folders, mergeSchema=True).drop("load_id").schema
-    reader = spark.read.schema(StructType(merged.fields[:]).add("load_id", StringType())).option("basePath", folder)
-    return scan_loads(reader.parquet(*folders), load_ids)
+    fields = spark.read.parquet(*folders, mergeSchema=True).drop("load_id").schema.fields
+    present = {"load_id", *(field.name.lower() for field in fields)}
+    others = [StructField.fromJson(field) for name, field in _noted_columns(folder).items() if name not in present]
+    schema = StructType(fields + (others if load_ids else [])).add("load_id", StringType())
+    return scan_loads(spark.read.schema(schema).option("basePath", folder).parquet(*folders), load_ids)
 
 
 def loads_condition(load_ids: Collection[str]) -> str:

@@ -107,10 +107,10 @@ class ArrivalLog:
         schema = f"{LISTING_SCHEMA}, is_new boolean, gone_since timestamp_ntz"
         return read_stored(self.spark, f"{self.folder}/known/{_Head.read(self.folder).polls % 2}", schema)
 
-    def poll(self, listing: DataFrame) -> None:
-        """Note which files of a listing are new, once those of the previous poll have all been published."""
+    def poll(self, listing: DataFrame) -> bool:
+        """Note which files of a listing are new. False if those of the previous poll have yet to be published."""
         if (head := _Head.read(self.folder)).unpublished:
-            return
+            return False
         now, (path, *details) = utc_now(), _FILE
         before = self.known().select(path, F.struct(*details).alias("was"), "gone_since")
         both = listing.select(path, F.struct(*details).alias("found")).join(before, path, "full")
@@ -126,6 +126,7 @@ class ArrivalLog:
         files, size = new.get.values()
         entries = min(files, math.ceil(max(files / FILES_PER_ENTRY, (size or 0) / BYTES_PER_ENTRY)))
         head._replace(polls=head.polls + 1, entries=entries, unpublished=entries).write(self.folder)
+        return True
 
     def publish(self) -> bool:
         """Append the next share of the last poll's new files as an entry. Says whether there was one."""

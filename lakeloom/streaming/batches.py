@@ -38,7 +38,8 @@ def watch_parquet(lake: Lake, folder: str, schema: str) -> Watched:
     """The Parquet files that arrive anywhere under a folder. A batch's bounded list of them goes to Spark's reader."""
 
     def read(files: DataFrame) -> DataFrame:
-        uris = [uri for (uri,) in files.where("file_size > 0").select("file_uri").collect()]
+        literal = F.regexp_replace("file_uri", r"[\\*?\[\]{}]", r"\\$0")
+        uris = [uri for (uri,) in files.where("file_size > 0").select(literal).collect()]
         return lake.spark.read.schema(schema).parquet(*uris) if uris else small_frame(lake.spark, [], schema)
 
     return Watched(lambda: list_tree(lake.spark, folder), read)
@@ -69,26 +70,25 @@ def run_stream(
     pause = every and spark.sql(f"SELECT INTERVAL {sql_text(every)}").first()[0].total_seconds()
 
     def write_batch(files: DataFrame, batch_id: int) -> None:
-        with temporary_scratch(spark):
-            write(source.read(files), batch_id)
-
-    def poll() -> None:
-        with temporary_scratch(spark):
-            log.poll(source.listing())
+        # A new stream starts with a batch for the empty log.
+        if batch_id or not files.isEmpty():
+            with temporary_scratch(spark):
+                write(source.read(files), batch_id)
 
     writer = log.stream().writeStream.option("checkpointLocation", lake.path("checkpoints", name))
     query = writer.foreachBatch(write_batch).trigger(processingTime="1 second" if every else "0 seconds").start()
     try:
-        # What a stopped run has left comes first.
-        while _work_off(query, log):
-            poll()
-            if _work_off(query, log) and committed:
-                with temporary_scratch(spark):
+        while query.isActive:
+            with temporary_scratch(spark):
+                has_polled = log.poll(source.listing())
+                if _work_off(query, log) and committed:
                     committed(source.listing().join(log.known(), ["file_path", "modified_at"], "left_semi"))
-            if not every or query.awaitTermination(pause):
+            if has_polled and (not every or query.awaitTermination(pause)):
                 break
     finally:
         query.stop()
+    if failure := query.exception():
+        raise failure
 
 
 def append_batch(rows: DataFrame, batch_id: int, folder: str) -> None:
