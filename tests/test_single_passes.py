@@ -62,7 +62,7 @@ def test_a_task_that_fails_half_way_is_counted_once(lake, rows):
 
 
 def test_a_new_load_opens_no_file_of_the_earlier_ones(spark, lake, tmp_path):
-    entity = replace(THINGS, target=Target("shop", "things"))
+    entity = replace(THINGS, target=Target("shop", "things", columns="id string, dropped string"))
     for load_id, table in ((ONE, spark.range(2).selectExpr("id", "'x' AS dropped")), (TWO, spark.range(1))):
         # The earlier files are made unreadable for the test.
         for layer in (f"{name}/shop/things" for name in ("raw", "enriched")):

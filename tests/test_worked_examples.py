@@ -8,12 +8,17 @@ from hashlib import sha256
 import pytest
 
 from lakeloom.jobs.comments import loading as comments
+from lakeloom.jobs.comments.entities import BARE_COMMENTS
 from lakeloom.jobs.crm import activities, outbound
 from lakeloom.jobs.crm import flatten as crm
+from lakeloom.jobs.datasets import SCHEMAS
 from lakeloom.jobs.feeds import flatten as feeds
 from lakeloom.jobs.feeds import landing
+from lakeloom.jobs.inbound import layers
 from lakeloom.jobs.marts import engagement, equipment, history, profiles, reps
 from lakeloom.jobs.sales import reconciliation, reports
+from lakeloom.plans.loading import load_named
+from lakeloom.session import small_frame
 from tests.support import bag, write_tables
 
 FEED = "https://api.example/folder"
@@ -410,3 +415,33 @@ def test_running_a_snapshot_date_again_replaces_only_that_date(example_dir, lake
     rows, files = bag(first), set(first.inputFiles())
     again = history.add_snapshots(lake, example_dir, [date(2024, 2, 29)])
     assert bag(again) == rows and files & set(again.inputFiles()) == {path for path in files if "01-31" in path}
+
+
+def test_enriched_comments_and_their_widths(spark, tmp_path):
+    valid = {"id": "1", "content_id": "2", "review_status": "0", "created_at": "2024-01-01 00:00:00"}
+    rows = [valid | {"comment_text": "é" * 64}, valid | {"id": ""}, valid | {"created_at": "2024-02-30 00:00:00"}]
+    data_dir = write_tables(tmp_path, comment_loads=[row | {"load_id": "20240101000000"} for row in rows])
+    run = ("2024-10-01 00:00:00", "enrich", "run-1", "mysql_CN", "CN", "0", "2024-10-01 00:00:00")
+    enriched = comments.enrich_loads(spark, data_dir).drop("sys_record_id")
+    assert enriched.collect() == [("1", "2", "20240101000000", sha256(b"12").hexdigest(), *run)]
+    assert bag(comments.profile_column_widths(spark, data_dir)) > bag(
+        [("id", 1, 1, "varchar(384)"), ("comment_text", 6, 64, "varchar(192)"), ("likes", 7, None, "varchar(768)")]
+    )
+
+
+def test_sensing_a_ready_a_waiting_and_a_missing_day(spark, tmp_path):
+    names = ["flow_20240930.csv", "flow_20240930.ok", "flow_1_20240930.csv", "flow_20240929.csv", "flow_20240928.ok"]
+    data_dir = write_tables(tmp_path, inbound_files=[{"file_path": f"inbound/flow/{name}"} for name in names])
+    assert sorted(layers.sense_inbound_files(spark, data_dir, days=3).where("entity = 'flow'").collect()) == [
+        ("flow", "20240928", 0, 0, "missing"),
+        ("flow", "20240929", 1, 0, "waiting"),
+        ("flow", "20240930", 2, 1, "ready"),
+    ]
+
+
+def test_filling_the_gap_below_the_offset(spark, lake):
+    loads = [{"id": f"day {number}", "load_id": f"2024010{number}000000"} for number in (1, 1, 2, 3)]
+    staged = small_frame(spark, loads, SCHEMAS["comment_loads"])
+    load_named(lake, BARE_COMMENTS, staged, "20240102000000")
+    filled = comments.fill_comment_gaps(lake, staged).select("id", "loads_added", "offset_after")
+    assert sorted(filled.collect()) == [(f"day {number}", 1, "20240102000000") for number in (1, 1, 2)]
