@@ -33,7 +33,7 @@ _HASH_BITS = 60
 # Tokens of this level may occur any number of times, so the semi-join does not gather them but lets them through.
 _CROWDED_LEVEL = _TOP_LEVEL
 # From this level on, tokens are posted in pairs by the sets whose prefix is short enough to have few pairs.
-_COMMON_LEVEL, _LONGEST_PAIRED_PREFIX = 2, 6
+_COMMON_LEVEL, _LONGEST_PAIRED_PREFIX = 5, 6
 # From this size on a line gets a second word of parity bits.
 _LONG_LINE = 80
 _SUMMARY = ("node", "size", "parity", "half_parity")

@@ -1,4 +1,4 @@
-"""Find the stretches in which a text goes round in a loop, and cut them down to one turn.
+"""Find the stretches in which a text repeats itself in a loop, and cut them down to one turn.
 
 A text's suffixes are sorted, and neighbours are united in the order of falling common prefix length, as in Kruskal's
 algorithm. Every class keeps its positions in order. When a union at length L puts two positions next to each other

@@ -66,7 +66,7 @@ def test_meeting_under_pairs_of_common_words_loses_no_match(spark, threshold):
 
 def test_lines_from_a_small_vocabulary_meet_far_fewer_others(spark):
     make, bound = random.Random(0), JaccardBound(0.8)
-    texts = [" ".join(map(str, make.sample(range(200), 12))) for _ in range(20_000)]
+    texts = [" ".join(map(str, make.sample(range(200), 12))) for _ in range(150_000)]
     sets = line_dedup._distinct_sets(documents(spark, texts).toDF("id", "text"), bound)
 
     def meetings():
