@@ -50,6 +50,5 @@ def infer_feed_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     A key whose values have no common type shows as ``VARIANT``, and is best declared as text.
     """
     records = record_texts(read_table(spark, data_dir, "api_pages"), ALL_FEEDS)
-    return records.groupBy("endpoint").agg(
-        F.count("*").alias("record_count"), F.schema_of_variant_agg(whole_record("record")).alias("record_schema")
-    )
+    schema = F.schema_of_variant_agg(whole_record(F.col("record")))
+    return records.groupBy("endpoint").agg(F.count("*").alias("record_count"), schema.alias("record_schema"))

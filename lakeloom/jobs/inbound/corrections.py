@@ -14,7 +14,7 @@ from lakeloom.operators.shaping import union_feeds
 from lakeloom.plans.ingest import carry_to_model
 from lakeloom.plans.land_files import land_files, land_resent_files
 from lakeloom.plans.loading import read_target
-from lakeloom.session import small_frame
+from lakeloom.session import empty_frame
 from lakeloom.sources.drop_folder import data_files
 
 _ACCOUNT_FIELDS = ("id", "name", "phone", "fax", "ownerid", "tier__c", "systemmodstamp", "load_id")
@@ -52,6 +52,6 @@ def replicate_crm_object(spark: SparkSession, data_dir: str, lake: Lake | None =
         land_files(lake, [ACCOUNT_REPLICA], extracts.where(F.col("load_id").isin(load_ids)).select(drop.columns))
         carry_to_model(lake, ACCOUNT_REPLICA)
 
-    expected = small_frame(spark, [], ", ".join(f"{name} string" for name in _ACCOUNT_FIELDS))
+    expected = empty_frame(spark, ", ".join(f"{name} string" for name in _ACCOUNT_FIELDS))
     accounts = union_feeds([expected, read_target(lake, ACCOUNT_REPLICA.target)]).select(*_ACCOUNT_FIELDS)
     return accounts.withColumn("systemmodstamp", F.expr("CAST(left(systemmodstamp, 23) AS timestamp_ntz)"))

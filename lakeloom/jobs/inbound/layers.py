@@ -19,7 +19,7 @@ from lakeloom.plans.ingest import carry_to_model
 from lakeloom.plans.land_files import land_files, land_object, sense_files
 from lakeloom.plans.loading import read_target
 from lakeloom.plans.raw import entity_records, promote_files, standardize, store_drifting_loads
-from lakeloom.session import materialize, small_frame
+from lakeloom.session import empty_frame, materialize, small_frame
 from lakeloom.settings import Entity
 from lakeloom.sinks.tables import reload_on_drift
 from lakeloom.sources.delimited import count_records
@@ -108,7 +108,7 @@ def raw_from_archives(spark: SparkSession, data_dir: str, lake: Lake | None = No
 def read_drifted_loads(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store each account load with its own columns, and read all of them as one table."""
     lake = lake or job_lake(spark, "raw")
-    expected = small_frame(spark, [], ", ".join(f"{name} string" for name in (*ACCOUNT_COLUMNS, "load_id")))
+    expected = empty_frame(spark, ", ".join(f"{name} string" for name in (*ACCOUNT_COLUMNS, "load_id")))
     if not store_drifting_loads(lake, entities.ACCOUNT, entity_files(spark, data_dir, entities.ACCOUNT)):
         return expected
     return union_feeds([expected, scan_parquet_merged(spark, lake.raw(entities.ACCOUNT))])

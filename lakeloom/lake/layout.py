@@ -14,7 +14,7 @@ from lakeloom.lake import storage
 from lakeloom.lake.ledgers import LEDGER_SCHEMAS, Ledger
 from lakeloom.lake.tables import Table
 from lakeloom.session import is_single_machine, scratch_folder
-from lakeloom.settings import Entity
+from lakeloom.settings import Entity, OutboundJob
 
 
 @dataclass(frozen=True)
@@ -61,6 +61,10 @@ class Lake:
         """Rows that broke a rule, by load."""
         return self.path("quarantine", entity.domain, entity.name)
 
+    def staging(self, job: OutboundJob, load_id: str) -> str:
+        """The files that one run of an outbound job hands over."""
+        return self.path("staging", job.domain, job.name, check_load_id(load_id))
+
     def ledger(self, name: str) -> Ledger:
         return Ledger(self.spark, self.path("ledgers", name), LEDGER_SCHEMAS[name])
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lakeloom.lake import storage
-from lakeloom.session import arrow_rows
+from lakeloom.session import arrow_rows, empty_frame
 
 LEDGER_SCHEMAS = {
     "runs": """
@@ -70,5 +70,6 @@ class Ledger:
         return self.spark.read.schema(self.schema).parquet(folder)
 
     def read(self) -> DataFrame:
-        storage.make_folder(self.folder)
+        if not storage.exists(self.folder):
+            return empty_frame(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.folder, recursiveFileLookup=True)

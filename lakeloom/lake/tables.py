@@ -23,7 +23,7 @@ from lakeloom.errors import SettingsError
 from lakeloom.functions.text import quote_name, sql_text
 from lakeloom.lake import storage
 from lakeloom.operators.shaping import union_feeds
-from lakeloom.session import small_frame
+from lakeloom.session import empty_frame
 from lakeloom.sinks.layers import overwrite_partitions
 
 # Spark's name for the partition of null values. A table without partitions keeps its rows under the name WHOLE.
@@ -121,7 +121,7 @@ class Table:
         state = self.state()
         folders = [self._location(state, name, slot) for name, slot in state.slots_of(partitions).items()]
         reader = self.spark.read.schema(_ddl(state.stored)).option("basePath", self.folder)
-        rows = reader.parquet(*folders) if folders else small_frame(self.spark, [], _ddl(state.stored))
+        rows = reader.parquet(*folders) if folders else empty_frame(self.spark, _ddl(state.stored))
         if undeclared:
             return rows.selectExpr(*map(quote_name, state.stored))
         return rows.where(f"({state.hidden}) IS NOT TRUE").selectExpr(*map(quote_name, state.declared))

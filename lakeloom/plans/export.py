@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 from lakeloom.context import check_load_id, utc_now
 from lakeloom.errors import InvalidRowsError, RejectedRowsError, SettingsError
 from lakeloom.lake.layout import Lake
-from lakeloom.operators.quality import conform_export
 from lakeloom.plans.outbound import export_marked_batch, push_bulk
 from lakeloom.plans.sync import Sync
 from lakeloom.session import concurrently
 from lakeloom.settings import OutboundJob, find_entity
 from lakeloom.sinks.bulk import Sender
-from lakeloom.sinks.exports import read_export
+from lakeloom.sinks.exports import exported_rows
 
 
 @dataclass(frozen=True)
@@ -40,8 +39,8 @@ def _hand_over(lake: Lake, job: OutboundJob, outlets: Outlets, load_id: str) ->
         return push_bulk(lake, job, rows, outlets.senders[job.name], load_id).count()
     if job.target == "sync":
         return Sync(lake, job, rows, outlets.senders[job.name]).run(rows, load_id).count()
-    folder = export_marked_batch(lake, job, rows, f"{outlets.destination}/{job.domain}/{job.name}", load_id)
-    return read_export(lake.spark, folder, conform_export(rows, job, load_id).schema).count()
+    export_marked_batch(lake, job, rows, f"{outlets.destination}/{job.domain}/{job.name}", load_id)
+    return exported_rows(lake.staging(job, load_id))
 
 
 def export(lake: Lake, jobs: Sequence[OutboundJob], outlets: Outlets, domain: str, name: str, load_id: str) -> int:

@@ -23,7 +23,7 @@ from lakeloom.operators.flatten import EntityRule, flatten_entity
 from lakeloom.operators.joins import without_match
 from lakeloom.operators.periods import HistoryRange, backfill_slices
 from lakeloom.plans.run_log import logged_stage
-from lakeloom.session import materialize, small_frame
+from lakeloom.session import empty_frame, materialize
 from lakeloom.settings import Entity
 from lakeloom.sinks.layers import Written, replace_json_partitions, write_json_chunks
 from lakeloom.sources.api import page_facts, record_texts, serves, settle_listings, whole_record, with_entity
@@ -48,13 +48,14 @@ def stored_records(lake: Lake, domain: str, loads: Iterable[EntityLoad]) -> Data
     """The landed records of these loads as JSON texts, each with its ``file_path``. No other load is listed."""
     named = (load_folder(lake.landed_records(domain, name), load_id) for name, load_id in loads)
     if not (folders := list(filter(storage.exists, named))):
-        return small_frame(lake.spark, [], f"{_STORED}, file_path string")
+        return empty_frame(lake.spark, f"{_STORED}, file_path string")
     reader = lake.spark.read.option("basePath", lake.landed_records(domain))
     return reader.json(folders, _STORED).select("*", "_metadata.file_path")
 
 
-def _is_among(loads: Iterable[EntityLoad]) -> Column:
-    return F.concat_ws("/", "entity", "load_id").isin(["/".join(load) for load in loads])
+def _is_among(loads: Sequence[EntityLoad]) -> Column:
+    reaches_the_scan = F.col("load_id").isin({load_id for _, load_id in loads})
+    return reaches_the_scan & F.concat_ws("/", "entity", "load_id").isin(["/".join(load) for load in loads])
 
 
 def _replace_loads(
@@ -72,7 +73,7 @@ def read_landed_records(lake: Lake, entity: Entity, load_ids: Iterable[str]) ->
     """Landed records of an entity, with ``record`` typed by its settings, or a variant if they have no schema."""
     schema = entity.api.record_schema
     texts = stored_records(lake, entity.domain, ((entity.name, load_id) for load_id in load_ids))
-    record = F.from_json("record", schema) if schema else whole_record("record")
+    record = F.from_json("record", schema) if schema else whole_record(F.col("record"))
     return texts.drop("entity", "file_path").withColumns({"record": record, "feed": without_query(F.col("url"))})
 
 

@@ -17,7 +17,7 @@ from lakeloom.lake.layout import Lake
 from lakeloom.lake.tables import Table
 from lakeloom.operators.loads import count_load
 from lakeloom.plans.run_log import logged_stage
-from lakeloom.session import small_frame
+from lakeloom.session import empty_frame
 from lakeloom.settings import Entity, Target
 from lakeloom.sinks.layers import write_load_partition
 from lakeloom.sinks.targets import write_target
@@ -38,7 +38,7 @@ def ledger_offset(lake: Lake, target: Target) -> str | None:
 def read_target(lake: Lake, target: Target) -> DataFrame:
     """The rows of a target. One that no load has reached yet is empty."""
     table = lake.table(target.schema, target.table)
-    return table.read() if table.exists() else small_frame(lake.spark, [], target.columns or "load_id string")
+    return table.read() if table.exists() else empty_frame(lake.spark, target.columns or "load_id string")
 
 
 def _write(lake: Lake, entity: Entity, table: Table, source: DataFrame, loads: Mapping[str, int]) -> None:

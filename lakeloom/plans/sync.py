@@ -18,6 +18,7 @@ from lakeloom.operators.merge import changed_rows
 from lakeloom.operators.shaping import union_feeds
 from lakeloom.plans.loading import load_target, read_target
 from lakeloom.plans.outbound import push_bulk
+from lakeloom.plans.run_log import logged_stage
 from lakeloom.settings import Entity, OutboundJob, Target
 from lakeloom.sinks.bulk import Sender
 from lakeloom.sinks.layers import write_landing, write_load_partition
@@ -87,6 +88,8 @@ class Sync:
             receipts = rejection.outcomes
         answers = receipts.selectExpr("record_key AS _record_key", "outcome", "error_code", "batch_id AS load_id")
         answered = changes.join(answers, self._record_key == F.col("_record_key")).drop("_record_key")
-        outcomes = write_load_partition(answered, f"{self._folder}/outcomes", [load_id]).rows
-        load_target(self._lake, self._accepted, outcomes.where("outcome = 'accepted'"))
+        with logged_stage(self._lake, self._job.domain, self._job.name, "sync", [load_id]) as counts:
+            outcomes = write_load_partition(answered, f"{self._folder}/outcomes", [load_id])
+            load_target(self._lake, self._accepted, outcomes.rows.where("outcome = 'accepted'"))
+            counts.update(outcomes.size)
         storage.write_text(self._note, json.dumps([load_id, True]))

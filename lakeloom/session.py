@@ -30,6 +30,8 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    # Local files get no checksum files, which double the cost of a small write and go stale when a file is replaced.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 }
 
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
@@ -104,6 +106,11 @@ def small_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema:
     return spark.createDataFrame(arrow_rows(rows, schema), schema)
 
 
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """A frame that the optimizer knows to be empty, so that nothing is run for it."""
+    return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS row) WHERE false")
+
+
 def concurrently[Item, Result](
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 6
 ) -> list[Result]:

@@ -86,10 +86,15 @@ def export_csv(
         count, files = _write_packed(text, f"{unfinished}/files", max_file_bytes - header.size, max_rows)
         moves = [(file, f"{folder}/part-{number:08d}.csv") for number, file in enumerate(files or [header_only])]
         concurrently(rows.sparkSession, lambda move: storage.move(*move), moves, at_once=32)
-    storage.write_text(f"{folder}/_SUCCESS", "")
+    storage.write_text(f"{folder}/_SUCCESS", str(count))
     return count
 
 
+def exported_rows(folder: str) -> int:
+    """The number of rows that :func:`export_csv` wrote to a folder."""
+    return int(storage.read_text(f"{folder}/_SUCCESS"))
+
+
 def read_export(spark: SparkSession, path: str, schema: StructType, delimiter: str = ",") -> DataFrame:
     """The rows of an export. Null and empty text both come back as null."""
     return spark.read.options(**_READ_BACK).csv(path, schema, sep=delimiter)

@@ -80,10 +80,9 @@ def record_texts(responses: DataFrame, entities: Sequence[Entity]) -> DataFrame:
     return with_entity(responses, entities).select(*origin, records).withColumn("record_pos", F.col("record_pos") + 1)
 
 
-def whole_record(text: Column | str) -> Column:
+def whole_record(text: Column) -> Column:
     """A record's JSON text as a variant. What a variant cannot hold, such as a repeated key, is kept as a string."""
-    as_string = F.to_variant_object(F.array(text)).cast("array<variant>")[0]
-    return F.coalesce(F.try_parse_json(text), as_string)
+    return F.coalesce(F.try_parse_json(text), text.cast("variant"))
 
 
 def unwrap_envelope(responses: DataFrame, api: ApiSource, record_schema: str | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lakeloom.operators.shaping import union_feeds
-from lakeloom.session import materialize, small_frame
+from lakeloom.session import empty_frame, materialize
 from lakeloom.sources.api_client import ApiClient, Listing, PageRange
 
 _LISTING_SCHEMA = """
@@ -145,7 +145,7 @@ def scan_paged_api(
     used, so nothing is fetched again when a later step fails.
     """
     # A condition on anything but the listing fails here, as it would hide pages from the waves.
-    small_frame(spark, [], _LISTING_SCHEMA).where(where)
+    empty_frame(spark, _LISTING_SCHEMA).where(where)
     waves, wanted = [], [PageRange(listing, 0, PAGES_PER_RANGE) for listing in listings]
     wave_size = client.concurrency * _RANGES_PER_TASK
     while wanted or not waves:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.session import spread
 from lakeloom.settings import FileFormat
-from lakeloom.sources.delimited import record_pieces, survey_range
+from lakeloom.sources.delimited import record_pieces, probe_range
 from lakeloom.sources.text_lines import can_start_anywhere
 from lakeloom.sources.whole_files import FILE_KEYS, PIECE_COLUMNS, PROBLEM, map_files, numbered_pieces
 
@@ -52,8 +52,8 @@ def cut_delimited(files: DataFrame, form: FileFormat) -> DataFrame:
     """Cut files, given by ``file_uri`` and ``file_size``, into pieces. One that fits a range needs no first pass."""
     length = RANGE_BYTES if can_start_anywhere(form.encoding) else 1 << 62
 
-    def survey(file: BinaryIO, uri: str, start: int) -> Iterator[tuple]:
-        yield start, *survey_range(file, form, start, start + length), uri
+    def probe(file: BinaryIO, uri: str, start: int) -> Iterator[tuple]:
+        yield start, *probe_range(file, form, start, start + length), uri
 
     def cut(file: BinaryIO, start: int, inside: bool, records_ended: int) -> Iterator[tuple[bytes, int]]:
         # A record that is open at the start of a range belongs to an earlier one.
@@ -61,7 +61,7 @@ def cut_delimited(files: DataFrame, form: FileFormat) -> DataFrame:
 
     origin, is_large = (*FILE_KEYS, PROBLEM, "file_uri"), F.col("file_size") > length
     ranges = files.where(is_large).selectExpr(*origin, f"explode(sequence(0, file_size - 1, {length})) AS start")
-    reports = map_files(spread(ranges), survey, _REPORT, F.col("file_uri"), F.col("start"))
+    reports = map_files(spread(ranges), probe, _REPORT, F.col("file_uri"), F.col("start"))
     shared = spread(resolve_ranges(reports).select(*origin, "start", "inside", "records_ended"))
     single = files.where(~is_large).selectExpr(*origin, "0L", "false", "0L")
     return map_files(shared.union(single), cut, PIECE_COLUMNS, *map(F.col, ("start", "inside", "records_ended")))

@@ -96,7 +96,7 @@ def open_records(file: BinaryIO, form: FileFormat) -> tuple[LineReader, str]:
     return reader, "".join(_rest_of_record(reader.blocks(), form, inside=False)) if form.header else ""
 
 
-def survey_range(file: BinaryIO, form: FileFormat, start: int, end: int) -> list[Progress]:
+def probe_range(file: BinaryIO, form: FileFormat, start: int, end: int) -> list[Progress]:
     """How far the lines that start in a range of bytes get if they begin outside quotes, and if they begin inside."""
     (reader, _), follow = open_records(file, form), _progress(form)
     reader.skip_to(start)

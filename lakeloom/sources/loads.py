@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from lakeloom.functions.text import quote_name, sql_text
 from lakeloom.lake import storage
+from lakeloom.session import empty_frame
 
 _ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
@@ -46,7 +47,7 @@ def read_loads(spark: SparkSession, folder: str, schema: StructType, load_ids: C
     """Those of the named loads that are stored. The folders of the others are not even listed."""
     if folders := _load_folders(folder, load_ids):
         return spark.read.schema(schema).option("basePath", folder).parquet(*folders)
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+    return empty_frame(spark, schema.toNullable().toDDL())
 
 
 def scan_parquet_merged(spark: SparkSession, folder: str, load_ids: Collection[str] | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakeloom.functions.text import sql_text
 from lakeloom.lake.layout import Lake
-from lakeloom.session import small_frame, temporary_scratch
+from lakeloom.session import empty_frame, temporary_scratch
 from lakeloom.sinks.layers import overwrite_partitions
 from lakeloom.sources.drop_folder import LISTING_SCHEMA, list_tree
 from lakeloom.streaming.arrivals import ArrivalLog
@@ -31,7 +31,7 @@ class Watched(NamedTuple):
 
     def no_rows(self, lake: Lake) -> DataFrame:
         """An empty frame with the columns of a batch."""
-        return self.read(small_frame(lake.spark, [], LISTING_SCHEMA))
+        return self.read(empty_frame(lake.spark, LISTING_SCHEMA))
 
 
 def watch_parquet(lake: Lake, folder: str, schema: str) -> Watched:
@@ -40,7 +40,7 @@ def watch_parquet(lake: Lake, folder: str, schema: str) -> Watched:
     def read(files: DataFrame) -> DataFrame:
         literal = F.regexp_replace("file_uri", r"[\\*?\[\]{}]", r"\\$0")
         uris = [uri for (uri,) in files.where("file_size > 0").select(literal).collect()]
-        return lake.spark.read.schema(schema).parquet(*uris) if uris else small_frame(lake.spark, [], schema)
+        return lake.spark.read.schema(schema).parquet(*uris) if uris else empty_frame(lake.spark, schema)
 
     return Watched(lambda: list_tree(lake.spark, folder), read)
 

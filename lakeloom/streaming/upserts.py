@@ -13,7 +13,7 @@ from lakeloom.functions.times import year_month
 from lakeloom.lake.layout import Lake
 from lakeloom.lake.tables import Table
 from lakeloom.operators.ranking import newest_versions
-from lakeloom.session import small_frame
+from lakeloom.session import empty_frame
 from lakeloom.sinks.tables import merge_into
 from lakeloom.streaming.batches import Watched, run_stream
 
@@ -23,7 +23,7 @@ SCHEMA = "current"
 def _table(lake: Lake, name: str, like: DataFrame, partition_by: str) -> Table:
     table = lake.table(SCHEMA, name)
     if not table.exists():
-        table.create(small_frame(lake.spark, [], like.schema.toNullable().toDDL()), partition_by)
+        table.create(empty_frame(lake.spark, like.schema.toNullable().toDDL()), partition_by)
     return table
 
 
