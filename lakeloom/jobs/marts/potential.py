@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +17,7 @@ from lakeloom.functions.times import time_literal
 from lakeloom.jobs.crm.entities import CONTACT_FIELDS, STANDING_FLAGS, field_code
 from lakeloom.jobs.crm.flatten import standing
 from lakeloom.jobs.datasets import read_newest
-from lakeloom.session import materialize
+from lakeloom.session import materialize, scratch_folder
 
 # Post, department and type of care. The standing itself is never an input.
 TRAIT_FIELDS = (24939, 24940, 24941)
@@ -53,6 +53,9 @@ def score_potential_contacts(
     if training.select("label").distinct().count() < 2:
         scored = others.withColumn("score", F.lit(UNINFORMED_SCORE))
     else:
-        model = LogisticRegression(regParam=0.05, maxIter=30, tol=1e-4).fit(training)
+        # A model fresh from training refers to its session, which cannot go to tasks once it has observed any write.
+        folder = scratch_folder(spark, "model")
+        LogisticRegression(regParam=0.05, maxIter=30, tol=1e-4).fit(training).save(folder)
+        model = LogisticRegressionModel.load(folder)
         scored = model.transform(others).withColumn("score", vector_to_array("probability")[1])
     return scored.select("external_user_id", "is_potential", "score")

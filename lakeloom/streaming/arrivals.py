@@ -12,7 +12,9 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import timedelta
+from threading import Lock
 from typing import NamedTuple
+from weakref import WeakSet
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -33,6 +35,8 @@ FILES_PER_ENTRY, BYTES_PER_ENTRY = 10_000, 64 << 30
 REMEMBERED_FOR = timedelta(days=7)
 
 _FILE = ("file_path", "file_uri", "modified_at", "file_size")
+# The sessions that know the source. Registering it again fails in some threads.
+_registering, _registered = Lock(), WeakSet()
 
 
 class _Head(NamedTuple):
@@ -99,7 +103,10 @@ class ArrivalLog:
     folder: str
 
     def stream(self) -> DataFrame:
-        self.spark.dataSource.register(ArrivalSource)
+        with _registering:
+            if self.spark not in _registered:
+                self.spark.dataSource.register(ArrivalSource)
+                _registered.add(self.spark)
         return self.spark.readStream.format(ArrivalSource.name()).load(self.folder)
 
     def known(self) -> DataFrame:
