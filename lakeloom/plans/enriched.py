@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from contextlib import suppress
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from lakeloom.lake.layout import Lake
 from lakeloom.operators.lineage import add_hash_key, add_record_id, add_system_columns
+from lakeloom.operators.loads import count_load
 from lakeloom.operators.quality import quality_split
 from lakeloom.plans.run_log import logged_stage
 from lakeloom.session import concurrently
@@ -24,20 +26,30 @@ class Enrichment(NamedTuple):
     quarantined: DataFrame
 
 
+def _enrich(lake: Lake, entity: Entity, rows: DataFrame, counts: dict[str, int]) -> Enrichment:
+    valid, invalid = quality_split(rows, entity.rules)
+    keyed = add_hash_key(add_record_id(valid), entity.primary_keys, entity.safe_hash_key)
+    outputs = [(add_system_columns(keyed, entity, lake.run), lake.enriched(entity)), (invalid, lake.quarantine(entity))]
+    enriched, quarantined = concurrently(lake.spark, lambda output: write_load_partition(*output), outputs)
+    counts.update(enriched.size + quarantined.size)
+    for output, written in zip(outputs, (enriched, quarantined)):
+        clear_loads(*output, set(counts) - set(written.size))
+    return Enrichment(enriched.rows, quarantined.rows)
+
+
 def promote_to_enriched(
     lake: Lake, entity: Entity, raw: DataFrame, load_ids: Collection[str] | None = None
 ) -> Enrichment:
     """Enrich the named loads of ``raw``, or all of them, and log the number of input rows of each.
 
-    The two outputs are written side by side, and those writes are the only passes over the rows.
+    The two outputs are written side by side and counted on the way. Only a failure costs a job to count its input.
     """
+    rows = scan_loads(raw, load_ids)
     with logged_stage(lake, entity.domain, entity.name, "enriched", load_ids or ()) as counts:
-        valid, invalid = quality_split(scan_loads(raw, load_ids), entity.rules)
-        keyed = add_hash_key(add_record_id(valid), entity.primary_keys, entity.safe_hash_key)
-        stamped = add_system_columns(keyed, entity, lake.run)
-        outputs = [(stamped, lake.enriched(entity)), (invalid, lake.quarantine(entity))]
-        enriched, quarantined = concurrently(lake.spark, lambda output: write_load_partition(*output), outputs)
-        counts.update(enriched.size + quarantined.size)
-        for output, written in zip(outputs, (enriched, quarantined)):
-            clear_loads(*output, set(counts) - set(written.size))
-    return Enrichment(enriched.rows, quarantined.rows)
+        try:
+            return _enrich(lake, entity, rows, counts)
+        except Exception:
+            # Input that cannot even be counted must not hide the first error.
+            with suppress(Exception):
+                counts.update(count_load(rows))
+            raise
