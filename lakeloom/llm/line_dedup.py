@@ -142,9 +142,12 @@ def _postings(sets: DataFrame, bound: JaccardBound) -> DataFrame:
         return (first >= _COMMON_LEVEL << _HASH_BITS) & (bound.prefix_length(size) <= _LONGEST_PAIRED_PREFIX)
 
     always_paired = is_paired(bound.largest_partner(size, size)) & (bound.least_overlap(size) > 1)
-    singles = tokens.where(~always_paired).selectExpr(*_SUMMARY, "first", "first AS key", "size - position AS rest")
-    seconds = tokens.where(is_paired(size)).selectExpr("*", "posexplode(slice(prefix, position + 2, size))")
-    return singles.union(seconds.selectExpr(*_SUMMARY, "first", "xxhash64(first, col)", "size - position - pos"))
+    # One generator makes both kinds. Spark would split a join on a union in two, and shuffle the postings twice.
+    onwards = F.slice("prefix", position + 1, F.when(is_paired(size), size).otherwise(1))
+    posted = tokens.select("*", F.posexplode(onwards).alias("step", "second"))
+    posted = posted.where((F.col("step") > 0) | ~always_paired)
+    key, rest = "IF(step = 0, first, xxhash64(first, second))", "size - position - greatest(step - 1, 0)"
+    return posted.selectExpr(*_SUMMARY, "first", f"{key} AS key", f"{rest} AS rest")
 
 
 def _live_postings(sets: DataFrame, bound: JaccardBound) -> DataFrame:

@@ -77,6 +77,14 @@ def test_lines_from_a_small_vocabulary_meet_far_fewer_others(spark):
     assert 5 * meetings() < under_single_words
 
 
+def test_the_postings_are_shuffled_once(spark):
+    bound = JaccardBound(0.8)
+    sets = line_dedup._distinct_sets(documents(spark, edited_lines(0)).toDF("id", "text"), bound)
+    with mock.patch.object(line_dedup, "_store", final_plan):
+        plan = line_dedup._live_postings(sets, bound)
+    assert plan.count("SortMergeJoin") == plan.count("ReusedExchange") == 1
+
+
 def test_sample_documents_are_cleaned_without_python(spark, sample_dir):
     texts = [row["text"] for row in table_rows(sample_dir, "documents")][:150]
     plans, store = [], line_dedup.store
