@@ -15,6 +15,7 @@ from lakeloom.jobs.inbound.entities import EQUIPMENT, OPPORTUNITY
 from lakeloom.jobs.inbound.layers import entity_rows
 from lakeloom.lake.layout import Lake
 from lakeloom.operators.reconcile import compare_datasets
+from lakeloom.session import materialize
 from lakeloom.settings import Entity
 from lakeloom.sinks.layers import overwrite_partitions
 
@@ -35,9 +36,12 @@ EQUIPMENT_FIELDS = {
 }
 
 
-def _quarantine(lake: Lake, entity: Entity, rows: DataFrame, text: Column, entry: str) -> None:
+def _screened_rows(lake: Lake, data_dir: str, entity: Entity, text: Column, entry: str) -> DataFrame:
+    """The rows of the entity's files, parsed once. Those whose text is more than whole entries are quarantined too."""
+    rows = materialize(entity_rows(lake.spark, data_dir, entity))
     unparsed = rows.where(loose_text.is_unparsed(text, entry)).withColumn("failed_rules", F.lit("text_parses"))
     overwrite_partitions(unparsed, lake.quarantine(entity), "load_id")
+    return rows
 
 
 def parse_loose_fields(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -45,8 +49,8 @@ def parse_loose_fields(spark: SparkSession, data_dir: str, lake: Lake | None = N
 
     Text that is cut off or garbled is copied to the quarantine; its complete entries are still recovered.
     """
-    rows, text = entity_rows(spark, data_dir, OPPORTUNITY), F.col("customfield")
-    _quarantine(lake or job_lake(spark, "recover"), OPPORTUNITY, rows, text, loose_text.entry_pattern(FIELD_LABELS))
+    lake, text = lake or job_lake(spark, "recover"), F.col("customfield")
+    rows = _screened_rows(lake, data_dir, OPPORTUNITY, text, loose_text.entry_pattern(FIELD_LABELS))
     entries = F.posexplode(loose_text.parse_loose_records(text, FIELD_LABELS))
     return (
         rows.select("file_path", "id", entries.alias("position", "entry"))
@@ -57,8 +61,8 @@ def parse_loose_fields(spark: SparkSession, data_dir: str, lake: Lake | None = N
 
 def decode_loose_equipment(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Six decoded fields of each exported equipment record. Text that does not parse is copied to the quarantine."""
-    rows, text = entity_rows(spark, data_dir, EQUIPMENT), F.col("biz_field")
-    _quarantine(lake or job_lake(spark, "recover"), EQUIPMENT, rows, text, loose_text.OPTION_ENTRY)
+    lake, text = lake or job_lake(spark, "recover"), F.col("biz_field")
+    rows = _screened_rows(lake, data_dir, EQUIPMENT, text, loose_text.OPTION_ENTRY)
 
     def decode_all(entries: Column) -> Column:
         def decode(code: Column) -> Column:

@@ -66,6 +66,9 @@ def check_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def quality_split(rows: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFrame]:
     """The valid rows, and the others with their ``failed_rules``. Together they are exactly the input."""
     checked = check_rules(rows, rules)
+    if not rules:
+        # The optimizer cannot tell that nothing fails, and would read every row to find out.
+        return rows, checked.where("false")
     return checked.where("failed_rules = ''").drop("failed_rules"), checked.where("failed_rules != ''")
 
 

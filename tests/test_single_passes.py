@@ -9,6 +9,7 @@ from dataclasses import replace
 import pytest
 from pyspark import TaskContext
 
+from lakeloom.jobs.inbound import old_exports
 from lakeloom.plans.enriched import promote_to_enriched
 from lakeloom.plans.ingest import SOURCE_KINDS, Connections, carry_to_model, ingest
 from lakeloom.plans.loading import read_target
@@ -41,6 +42,18 @@ def logged(lake, stage):
     return dict(lake.ledger("runs").read().where(f"stage = '{stage}'").select("load_id", "row_count").collect())
 
 
+def metered(rows):
+    """The same rows, and an accumulator of how many of them have been computed."""
+    computed = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(counting, rows.schema), computed
+
+
 def test_each_stage_is_only_its_writes(spark, lake, rows):
     with expect_jobs(spark, 1):
         SOURCE_KINDS["table"].land(lake, THINGS, Connections(tables={"things": rows}), ONE)
@@ -52,6 +65,28 @@ def test_each_stage_is_only_its_writes(spark, lake, rows):
     assert logged(lake, "enriched") == {ONE: 30, TWO: 70} and (enriched.count(), quarantined.count()) == (90, 10)
 
 
+def test_an_entity_without_rules_is_enriched_in_one_pass(lake, rows):
+    raw, computed = metered(rows)
+    enriched, quarantined = promote_to_enriched(lake, replace(THINGS, rules=()), raw)
+    assert (computed.value, enriched.count(), quarantined.count()) == (100, 100, 0)
+    assert set(quarantined.columns) == {"id", "load_id", "failed_rules"}
+
+
+@pytest.mark.parametrize(
+    ("job", "entity"),
+    [
+        (old_exports.parse_loose_fields, old_exports.OPPORTUNITY),
+        (old_exports.decode_loose_equipment, old_exports.EQUIPMENT),
+    ],
+)
+def test_an_old_export_is_parsed_once_for_its_result_and_its_quarantine(spark, lake, rows, monkeypatch, job, entity):
+    # The texts are cut off for the test.
+    parsed, computed = metered(rows.selectExpr("*", "'a' AS file_path", "'{id' AS customfield", "'{id' AS biz_field"))
+    monkeypatch.setattr(old_exports, "entity_rows", lambda *_: parsed)
+    job(spark, "", lake).collect()
+    assert computed.value == spark.read.parquet(lake.quarantine(entity)).count() == 100
+
+
 def test_a_task_that_fails_half_way_is_counted_once(lake, rows):
     def fail_at_first(batches):
         yield from batches
@@ -73,16 +108,10 @@ def test_a_new_load_opens_no_file_of_the_earlier_ones(spark, lake, tmp_path):
 
 
 def test_an_export_computes_its_rows_once_and_fills_its_files_in_order(spark, tmp_path):
-    computed = spark.sparkContext.accumulator(0)
-
-    def counting(batches):
-        for batch in batches:
-            computed.add(len(batch))
-            yield batch
-
     rows = spark.range(0, 1000, 1, 2).selectExpr("id", "IF(id BETWEEN 300 AND 400, repeat('\"é', 100), NULL) AS text")
+    rows, computed = metered(rows)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
-        assert export_csv(rows.mapInArrow(counting, rows.schema), str(tmp_path), max_file_bytes=2000) == 1000
+        assert export_csv(rows, str(tmp_path), max_file_bytes=2000) == 1000
     contents = [content for _, content in sorted(files_under(tmp_path).items())]
     records = [record for content in contents for record in list(csv.reader(io.StringIO(content.decode())))[1:]]
     assert computed.value == 1000 and [int(key) for key, _ in records] == list(range(1000))
