@@ -2,7 +2,8 @@
 
 The bounds are a small Parquet table beside the rows, in one of two folders. A note says which folder is current and
 which version of the table it describes. If the table has changed without them, as after a stop between the two writes,
-they are measured again, so they are never trusted when they could be wrong.
+they are measured again, so they are never trusted when they could be wrong. Bounds are kept from a table's second
+partition on: reading the keys of a single one costs less than the range join that might rule it out.
 """
 
 from __future__ import annotations
@@ -30,28 +31,38 @@ class KeyBounds:
 
     def partitions_for(self, rows: DataFrame) -> list[str]:
         """The partitions whose bounds hold the key of any of these rows. No other can have a row with such a key."""
+        if not self._are_kept():
+            return list(self.table.state().slots)
         points = self._keyed(rows).select(self._key())
         return [name for (name,) in ranges_with_points(self.read(), points).collect()]
 
     def read(self) -> DataFrame:
         """The ``partition`` name, ``low`` and ``high`` of each partition that has a key."""
         if self._note().get("version") != self._version():
-            self.rebuild()
+            self._store(self._measure(None))
         key = self._key_type()
         reader = self.table.spark.read.schema(f"partition string, low {key}, high {key}")
         return reader.parquet(f"{self._folder}/{self._note()['slot']}")
 
     def rebuild(self) -> None:
-        """Measure all partitions."""
-        self._store(self._measure(None))
+        """Measure all partitions, if there are several."""
+        if self._are_kept():
+            self._store(self._measure(None))
 
     @contextmanager
     def following(self, partitions: Collection[str]) -> Iterator[None]:
         """Keep up with a block that replaces these partitions. Only they are measured."""
+        if not self._are_kept():
+            yield
+            self.rebuild()
+            return
         kept = self.read().where(~F.col("partition").isin(list(self.table.state().slots_of(partitions))))
         yield
         self._store(kept.union(self._measure(partitions)))
 
+    def _are_kept(self) -> bool:
+        return len(self.table.state().slots) > 1
+
     @property
     def _folder(self) -> str:
         return f"{self.table.folder}/_bounds"

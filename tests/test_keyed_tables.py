@@ -78,6 +78,16 @@ def test_a_key_falls_back_to_a_load_between_two_that_are_corrected_together(spar
     assert bag(read_target(lake, entity.target)) == bag([(1, TWO), (1, TWO), (2, THREE)])
 
 
+def test_bounds_are_kept_from_the_second_partition_on(spark, lake):
+    entity, table = entity_with(columns="id int, load_id string"), lake.table("model", "things")
+    rows = frame(spark, "id int, load_id string", [(1, ONE), (5, ONE), (5, TWO), (9, TWO)])
+    load_target(lake, entity, rows, through=ONE)
+    assert not files_under(f"{table.folder}/_bounds")
+    load_target(lake, entity, rows)
+    assert files_under(f"{table.folder}/_bounds") and bag(table.read()) == bag([(1, ONE), (5, TWO), (9, TWO)])
+    assert bag(KeyBounds(table, ["id"]).read()) == bag([(f"{ONE}/0", (1,), (1,)), (f"{TWO}/0", (5,), (9,))])
+
+
 def test_bounds_that_the_table_has_moved_past_are_measured_again(spark, lake):
     entity, table = entity_with(columns="id int, load_id string"), lake.table("model", "things")
     rows = frame(spark, "id int, load_id string", [(1, ONE), (5, TWO), (5, THREE)])
