@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import NamedTuple
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +19,10 @@ from lakeloom.streaming.arrivals import ArrivalLog
 
 BatchWriter = Callable[[DataFrame, int], None]
 
+MOST_STARTS = 3
+# Spark gives the Python process of a source ten seconds to start, which no setting extends, and then fails with this.
+SLOW_WORKER = "Python worker failed to connect back"
+
 
 class Watched(NamedTuple):
     """A source of arriving files: how to list those that are there now, and how to read the rows of some of them."""
@@ -53,6 +58,16 @@ def _work_off(query: StreamingQuery, log: ArrivalLog) -> bool:
     return query.isActive
 
 
+def _despite_slow_workers(run: Callable[[], None]) -> None:
+    """Start a stream again if it failed only because the machine was too busy to start a worker in time."""
+    for starts_left in reversed(range(MOST_STARTS)):
+        try:
+            return run()
+        except StreamingQueryException as failure:
+            if not starts_left or SLOW_WORKER not in str(failure):
+                raise
+
+
 def run_stream(
     lake: Lake,
     name: str,
@@ -64,7 +79,8 @@ def run_stream(
     """Process what has arrived and return, or with an interval such as ``5 minutes`` keep running.
 
     ``committed`` is given, after each poll, the files that are taken for good, still there and unchanged. The
-    intermediate tables of a poll or a batch are removed when it ends.
+    intermediate tables of a poll or a batch are removed when it ends. A stream whose worker does not start in time
+    goes on from its checkpoint, up to :data:`MOST_STARTS` times in all; any other failure is raised at once.
     """
     spark, log = lake.spark, ArrivalLog(lake.spark, lake.path("arrivals", name))
     pause = every and spark.sql(f"SELECT INTERVAL {sql_text(every)}").first()[0].total_seconds()
@@ -75,20 +91,23 @@ def run_stream(
             with temporary_scratch(spark):
                 write(source.read(files), batch_id)
 
-    writer = log.stream().writeStream.option("checkpointLocation", lake.path("checkpoints", name))
-    query = writer.foreachBatch(write_batch).trigger(processingTime="1 second" if every else "0 seconds").start()
-    try:
-        while query.isActive:
-            with temporary_scratch(spark):
-                has_polled = log.poll(source.listing())
-                if _work_off(query, log) and committed:
-                    committed(source.listing().join(log.known(), ["file_path", "modified_at"], "left_semi"))
-            if has_polled and (not every or query.awaitTermination(pause)):
-                break
-    finally:
-        query.stop()
-    if failure := query.exception():
-        raise failure
+    def run_from_checkpoint() -> None:
+        writer = log.stream().writeStream.option("checkpointLocation", lake.path("checkpoints", name))
+        query = writer.foreachBatch(write_batch).trigger(processingTime="1 second" if every else "0 seconds").start()
+        try:
+            while query.isActive:
+                with temporary_scratch(spark):
+                    has_polled = log.poll(source.listing())
+                    if _work_off(query, log) and committed:
+                        committed(source.listing().join(log.known(), ["file_path", "modified_at"], "left_semi"))
+                if has_polled and (not every or query.awaitTermination(pause)):
+                    break
+        finally:
+            query.stop()
+        if failure := query.exception():
+            raise failure
+
+    _despite_slow_workers(run_from_checkpoint)
 
 
 def append_batch(rows: DataFrame, batch_id: int, folder: str) -> None:
