@@ -1,9 +1,8 @@
-"""The least and greatest key in each partition of a table, by which a change skips the partitions that it cannot touch.
+"""The least and greatest key in each partition of a table and in each load of its source.
 
-The bounds are a small Parquet table beside the rows, in one of two folders. A note says which folder is current and
-which version of the table it describes. If the table has changed without them, as after a stop between the two writes,
-they are measured again, so they are never trusted when they could be wrong. Bounds are kept from a table's second
-partition on: reading the keys of a single one costs less than the range join that might rule it out.
+With them a change skips the partitions that it cannot touch, and a correction the loads that cannot have its keys.
+Either kind is a small Parquet table beside the rows, in one of two folders. A note says which folder is current and
+what it describes, so bounds are measured again instead of being trusted when they could be wrong.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ import json
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,34 +20,81 @@ from lakeloom.functions.text import quote_name
 from lakeloom.lake import storage
 from lakeloom.lake.tables import Table
 from lakeloom.operators.joins import ranges_with_points
+from lakeloom.session import empty_frame
 
 
 @dataclass(frozen=True)
-class KeyBounds:
-    """The bounds of ``table`` on ``keys``, which are compared as a tuple. A key with a null part is in no bounds."""
+class _Bounds:
+    """Named ranges of the ``keys`` of ``table``, which are compared as a tuple. A key with a null part is in none."""
 
     table: Table
     keys: Sequence[str]
 
+    _SUBFOLDER: ClassVar[str]
+
+    @property
+    def _folder(self) -> str:
+        return f"{self.table.folder}/{self._SUBFOLDER}"
+
+    def _note(self) -> dict:
+        return json.loads(storage.read_text(f"{self._folder}/current.json") or "{}")
+
+    def _write_note(self, note: dict) -> None:
+        storage.write_text(f"{self._folder}/current.json", json.dumps(note))
+
+    def _key_type(self) -> str:
+        stored = self.table.state().stored
+        return f"struct<{', '.join(f'{quote_name(name)} {stored[name]}' for name in self.keys)}>"
+
+    def _schema(self) -> str:
+        key = self._key_type()
+        return f"partition string, low {key}, high {key}"
+
+    def _key(self) -> Column:
+        return F.struct(*map(quote_name, self.keys)).try_cast(self._key_type())
+
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        return rows.where(" AND ".join(f"{quote_name(name)} IS NOT NULL" for name in self.keys))
+
+    def _ranges(self, rows: DataFrame, name: str) -> DataFrame:
+        by_name = self._keyed(rows).groupBy(F.expr(name).alias("partition"))
+        return by_name.agg(F.min(self._key()).alias("low"), F.max(self._key()).alias("high"))
+
+    def _holding(self, ranges: DataFrame, rows: DataFrame) -> list[str]:
+        return [name for (name,) in ranges_with_points(ranges, self._keyed(rows).select(self._key())).collect()]
+
+    def _stored(self) -> DataFrame:
+        return self.table.spark.read.schema(self._schema()).parquet(f"{self._folder}/{self._note()['slot']}")
+
+    def _store(self, ranges: DataFrame, version: object) -> None:
+        slot = "b" if self._note().get("slot") == "a" else "a"
+        ranges.coalesce(1).write.parquet(f"{self._folder}/{slot}", mode="overwrite")
+        self._write_note({"slot": slot, "version": version})
+
+
+class KeyBounds(_Bounds):
+    """The bounds of each partition.
+
+    If the table has changed without them, as after a stop between the two writes, they are measured again. They are
+    kept from the second partition on: reading the keys of a single one costs less than the join that might rule it out.
+    """
+
+    _SUBFOLDER = "_bounds"
+
     def partitions_for(self, rows: DataFrame) -> list[str]:
         """The partitions whose bounds hold the key of any of these rows. No other can have a row with such a key."""
-        if not self._are_kept():
-            return list(self.table.state().slots)
-        points = self._keyed(rows).select(self._key())
-        return [name for (name,) in ranges_with_points(self.read(), points).collect()]
+        return self._holding(self.read(), rows) if self._are_kept() else list(self.table.state().slots)
 
     def read(self) -> DataFrame:
         """The ``partition`` name, ``low`` and ``high`` of each partition that has a key."""
         if self._note().get("version") != self._version():
-            self._store(self._measure(None))
-        key = self._key_type()
-        reader = self.table.spark.read.schema(f"partition string, low {key}, high {key}")
-        return reader.parquet(f"{self._folder}/{self._note()['slot']}")
+            self._store(self._measure(None), self._version())
+        return self._stored()
 
     def rebuild(self) -> None:
         """Measure all partitions, if there are several."""
         if self._are_kept():
-            self._store(self._measure(None))
+            self._store(self._measure(None), self._version())
 
     @contextmanager
     def following(self, partitions: Collection[str]) -> Iterator[None]:
@@ -58,37 +105,44 @@ class KeyBounds:
             return
         kept = self.read().where(~F.col("partition").isin(list(self.table.state().slots_of(partitions))))
         yield
-        self._store(kept.union(self._measure(partitions)))
+        self._store(kept.union(self._measure(partitions)), self._version())
 
     def _are_kept(self) -> bool:
         return len(self.table.state().slots) > 1
 
-    @property
-    def _folder(self) -> str:
-        return f"{self.table.folder}/_bounds"
-
-    def _note(self) -> dict:
-        return json.loads(storage.read_text(f"{self._folder}/current.json") or "{}")
-
     def _version(self) -> list[str | None]:
         return [self.table.state().written_at, *self.keys]
 
-    def _key_type(self) -> str:
-        stored = self.table.state().stored
-        return f"struct<{', '.join(f'{quote_name(name)} {stored[name]}' for name in self.keys)}>"
+    def _measure(self, partitions: Collection[str] | None) -> DataFrame:
+        return self._ranges(self.table.read(partitions, undeclared=True), self.table.state().partition_name)
 
-    def _key(self) -> Column:
-        return F.struct(*map(quote_name, self.keys)).try_cast(self._key_type())
 
-    def _keyed(self, rows: DataFrame) -> DataFrame:
-        return rows.where(" AND ".join(f"{quote_name(name)} IS NOT NULL" for name in self.keys))
+class LoadBounds(_Bounds):
+    """The bounds of all keys that each load brought, including those that later loads have taken over.
 
-    def _measure(self, partitions: Collection[str] | None) -> DataFrame:
-        rows = self._keyed(self.table.read(partitions, undeclared=True))
-        by_partition = rows.groupBy(F.expr(self.table.state().partition_name).alias("partition"))
-        return by_partition.agg(F.min(self._key()).alias("low"), F.max(self._key()).alias("high"))
+    A load is measured when a correction first needs it, so a table from which nothing is withdrawn pays nothing.
+    """
 
-    def _store(self, bounds: DataFrame) -> None:
-        slot = "b" if self._note().get("slot") == "a" else "a"
-        bounds.coalesce(1).write.parquet(f"{self._folder}/{slot}", mode="overwrite")
-        storage.write_text(f"{self._folder}/current.json", json.dumps({"slot": slot, "version": self._version()}))
+    _SUBFOLDER = "_load_bounds"
+
+    def loads_for(self, rows: DataFrame) -> list[str]:
+        """Those of the measured loads whose bounds hold the key of any of these rows."""
+        return self._holding(self.read(), rows)
+
+    def read(self) -> DataFrame:
+        """The id, as ``partition``, and the ``low`` and ``high`` of each measured load that has a key."""
+        if (note := self._note()).get("version") != self._key_type():
+            return empty_frame(self.table.spark, self._schema())
+        return self._stored().where(~F.col("partition").isin(note.get("forgotten", [])))
+
+    def measured(self) -> list[str]:
+        return [load_id for (load_id,) in self.read().select("partition").collect()]
+
+    def add(self, rows: DataFrame) -> None:
+        """Measure further loads, given all their rows with the table's key columns and ``load_id``."""
+        self._store(self.read().union(self._ranges(rows, "string(load_id)")), self._key_type())
+
+    def forget(self, load_ids: Collection[str]) -> None:
+        """Take these loads for unmeasured, because they may have other rows by now."""
+        if note := self._note():
+            self._write_note(note | {"forgotten": sorted({*note.get("forgotten", []), *load_ids})})

@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType, StructType
 
 from lakeloom.functions.text import quote_name
 from lakeloom.functions.times import load_time
-from lakeloom.lake.key_bounds import KeyBounds
+from lakeloom.lake.key_bounds import KeyBounds, LoadBounds
 from lakeloom.lake.tables import Table
 from lakeloom.operators.joins import join_lookup, without_match
 from lakeloom.operators.lineage import AUDIT_COLUMNS, add_audit_columns
@@ -170,6 +170,13 @@ def _prevailing(rows: DataFrame, target: Target) -> DataFrame:
     return latest_per_key(rows.dropna(subset=list(target.keys)), target.keys, order)
 
 
+def _loads_that_may_hold(table: Table, target: Target, loads: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of those ``loads`` whose bounds hold one of the ``keys``. The others are read once, to be measured."""
+    bounds = LoadBounds(table, target.keys)
+    bounds.add(_shape(loads.where(~F.expr(loads_condition(bounds.measured()))), target).rows)
+    return loads.where(loads_condition(bounds.loads_for(keys)))
+
+
 def _uncovered(
     table: Table, entity: Entity, source: DataFrame, rows: DataFrame, load_ids: list[str]
 ) -> list[DataFrame]:
@@ -181,7 +188,8 @@ def _uncovered(
     if withdrawn.isEmpty():
         return []
     others = scan_loads(source, through=table.state().last_load).where(~F.expr(loads_condition(load_ids)))
-    found = join_lookup(_shape(_merged(others, entity), target).rows, withdrawn, target.keys, "left_semi")
+    candidates = _merged(_loads_that_may_hold(table, target, others, withdrawn), entity)
+    found = join_lookup(_shape(candidates, target).rows, withdrawn, target.keys, "left_semi")
     return [materialize(found.withColumn(_KEY_RANGE, F.lit(0)))]
 
 
@@ -191,6 +199,7 @@ def merge_loads(table: Table, entity: Entity, source: DataFrame, rows: DataFrame
     So a load that is late or corrected touches only its own keys, and the loads after it need not be applied again.
     """
     target, of_these, rows = entity.target, F.expr(loads_condition(load_ids)), materialize(rows)
+    LoadBounds(table, target.keys).forget(load_ids)
     candidates = table.read(KeyBounds(table, target.keys).partitions_for(rows), undeclared=True).where(~of_these)
     holders = join_lookup(candidates, rows, target.keys, "left_semi").select(*target.keys, *target.version, "load_id")
     rivals = [holders.withColumn("_is_stored", F.lit(True)), *_uncovered(table, entity, source, rows, load_ids)]

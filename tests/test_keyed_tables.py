@@ -13,7 +13,7 @@ from lakeloom.context import utc_now
 from lakeloom.jobs.inbound import corrections
 from lakeloom.jobs.inbound.entities import ACCOUNT_REPLICA, FLOW
 from lakeloom.jobs.inbound.layers import files_to_model
-from lakeloom.lake.key_bounds import KeyBounds
+from lakeloom.lake.key_bounds import KeyBounds, LoadBounds
 from lakeloom.operators.joins import ranges_with_points
 from lakeloom.plans.land_files import land_files
 from lakeloom.plans.loading import load_named, load_skipped, load_target, read_target
@@ -78,6 +78,40 @@ def test_a_key_falls_back_to_a_load_between_two_that_are_corrected_together(spar
     assert bag(read_target(lake, entity.target)) == bag([(1, TWO), (1, TWO), (2, THREE)])
 
 
+def test_a_withdrawn_key_is_sought_only_in_loads_whose_bounds_hold_it(spark, lake, tmp_path):
+    entity, schema = entity_with(columns="id int, load_id string"), "id string, load_id string"
+    others = [("9", ONE), ("10", ONE), ("11", ONE), (None, ONE), ("100", TWO), ("900", TWO)]
+    frame(spark, schema, others).write.partitionBy("load_id").parquet(str(tmp_path / "source"))
+
+    def load_with(*last_ids):
+        last = frame(spark, schema, [(key, THREE) for key in last_ids])
+        return read_stored(spark, str(tmp_path / "source"), schema).union(last)
+
+    load_target(lake, entity, load_with("9", "10", "1000", "1001"))
+    assert not files_under(f"{lake.table('model', 'things').folder}/_load_bounds")
+    load_named(lake, entity, load_with("10", "1000", "1001"), THREE)
+    # These files are made unreadable for the test, so that opening one fails the load.
+    for path in (tmp_path / "source" / f"load_id={TWO}").glob("*.parquet"):
+        path.write_bytes(b"not to be opened")
+    load_named(lake, entity, load_with("1000"), THREE)
+    expected = [(9, ONE), (10, ONE), (11, ONE), (None, ONE), (100, TWO), (900, TWO), (1000, THREE)]
+    assert bag(read_target(lake, entity.target)) == bag(expected)
+
+
+def test_a_corrected_load_is_measured_again(spark, lake):
+    entity, table = entity_with(columns="id int, load_id string"), lake.table("model", "things")
+
+    def loads(first, second):
+        return frame(spark, "id int, load_id string", [(key, ONE) for key in first] + [(key, TWO) for key in second])
+
+    load_target(lake, entity, loads([1], [1, 7, 8]))
+    load_named(lake, entity, loads([1], [7, 8]), TWO)
+    assert bag(LoadBounds(table, ["id"]).read()) == bag([(ONE, (1,), (1,))])
+    load_named(lake, entity, loads([1, 7], [7, 8]), ONE)
+    load_named(lake, entity, loads([1, 7], [8]), TWO)
+    assert bag(table.read()) == bag([(1, ONE), (7, ONE), (8, TWO)])
+
+
 def test_bounds_are_kept_from_the_second_partition_on(spark, lake):
     entity, table = entity_with(columns="id int, load_id string"), lake.table("model", "things")
     rows = frame(spark, "id int, load_id string", [(1, ONE), (5, ONE), (5, TWO), (9, TWO)])
