@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 from lakeloom.context import utc_now
 from lakeloom.functions.times import time_literal
 from lakeloom.lake import storage
+from lakeloom.sinks.layers import overwrite_partitions
 from lakeloom.sources.drop_folder import LISTING_SCHEMA
 from lakeloom.sources.loads import read_stored
 
@@ -71,7 +72,7 @@ class ArrivalReader(DataSourceStreamReader):
         return [InputPartition(position + 1) for position in range(start["position"], end["position"])]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        entry = f"{self._folder}/entries/{partition.value}"
+        entry = f"{self._folder}/entries/position={partition.value}"
         for info in storage.list_files(entry):
             with storage.open_file(f"{entry}/{info.base_name}") as file:
                 yield from pq.ParquetFile(file).iter_batches()
@@ -139,8 +140,13 @@ class ArrivalLog:
         """Append the next share of the last poll's new files as an entry. Says whether there was one."""
         if not (head := _Head.read(self.folder)).unpublished:
             return False
-        share = F.pmod(F.xxhash64("file_path"), head.entries) == head.unpublished - 1
-        entry = self.known().where(F.col("is_new") & share).select(*_FILE)
-        entry.write.parquet(f"{self.folder}/entries/{head.position + 1}", mode="overwrite")
+        if head.unpublished == head.entries:
+            self._write_entries(head)
         head._replace(position=head.position + 1, unpublished=head.unpublished - 1).write(self.folder)
         return True
+
+    def _write_entries(self, head: _Head) -> None:
+        """Deal all new files into their entries in one pass. Readers see each only once the head has reached it."""
+        position = head.position + 1 + F.pmod(F.xxhash64("file_path"), head.entries)
+        dealt = self.known().where("is_new").select(*_FILE, position.alias("position"))
+        overwrite_partitions(dealt.repartition(head.entries, "position"), f"{self.folder}/entries", "position")

@@ -5,6 +5,7 @@ import io
 import uuid
 from contextlib import contextmanager
 from dataclasses import replace
+from unittest import mock
 
 import pytest
 from pyspark import TaskContext
@@ -16,6 +17,7 @@ from lakeloom.plans.loading import read_target
 from lakeloom.plans.raw import promote_to_raw
 from lakeloom.settings import Entity, Rule, Target
 from lakeloom.sinks.exports import export_csv
+from lakeloom.streaming import arrivals
 from tests.support import bag, files_under, session_settings, write_files
 
 ONE, TWO, THREE = (f"2024010{day}000000" for day in (1, 2, 3))
@@ -65,6 +67,24 @@ def test_each_stage_is_only_its_writes(spark, lake, rows):
     assert logged(lake, "enriched") == {ONE: 30, TWO: 70} and (enriched.count(), quarantined.count()) == (90, 10)
 
 
+def test_a_backlog_of_files_is_dealt_into_its_entries_in_one_pass(spark, tmp_path):
+    log, reader = arrivals.ArrivalLog(spark, str(tmp_path)), arrivals.ArrivalReader(str(tmp_path))
+    file = "string(id) AS file_path", "'' AS file_uri", "timestamp_ntz'2024-01-01' AS modified_at", "1L AS file_size"
+
+    def published():
+        entries = reader.partitions(reader.initialOffset(), reader.latestOffset())
+        return sorted(int(path) for it in entries for batch in reader.read(it) for path in batch[0].to_pylist())
+
+    for files in (40, 60):
+        with mock.patch.object(arrivals, "FILES_PER_ENTRY", 1):
+            assert log.poll(spark.range(files).selectExpr(*file))
+        assert log.publish() and len(published()) < files
+        with expect_jobs(spark, 0):
+            while log.publish():
+                pass
+        assert published() == list(range(files))
+
+
 def test_an_entity_without_rules_is_enriched_in_one_pass(lake, rows):
     raw, computed = metered(rows)
     enriched, quarantined = promote_to_enriched(lake, replace(THINGS, rules=()), raw)
