@@ -8,6 +8,7 @@ they were given, extra ones of any name included.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextvars import copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from lakeloom.llm.jobs import TRAINING_MIX, encode_with_receipts, read_corpus
 from lakeloom.llm.line_dedup import remove_similar_lines
 from lakeloom.llm.mixing import mix_sources
 from lakeloom.llm.quality_rules import LEAST_WORDS, judge_quality
+from lakeloom.session import temporary_scratch
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -77,9 +79,13 @@ def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def run_stages(spark: SparkSession, data_dir: str, stages: Sequence[tuple[str, Stage]]) -> DataFrame:
-    """Apply the stages to ``documents``. Each result but the last is written to shared storage and read again."""
+    """Apply the stages to ``documents``. Each result but the last is written to shared storage and read again.
+
+    The tables that such a stage makes on its way, some as large as the corpus, are removed once its result is written.
+    """
     *earlier, last = (stage for _, stage in stages)
-    docs = read_corpus(spark, data_dir, "documents")
+    docs, outside = read_corpus(spark, data_dir, "documents"), copy_context()
     for stage in earlier:
-        docs = store(stage(spark, docs, data_dir))
+        with temporary_scratch(spark):
+            docs = outside.run(store, stage(spark, docs, data_dir))
     return last(spark, docs, data_dir)

@@ -1,12 +1,14 @@
 """The corpus pipeline from end to end."""
 
 import hashlib
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 
 import corpus_pipeline
 from lakeloom.llm.jobs import SCHEMAS
-from lakeloom.llm.stages import strip_repeated_lines
+from lakeloom.llm.stages import run_stages, strip_repeated_lines
 from lakeloom.session import materialize
 from tests.llm.support import prose, with_clashing_columns
 from tests.support import bag, frame
@@ -38,6 +40,19 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert bag(result.select("doc_id", "decoded_sha256")) in outcomes
 
 
+def test_a_finished_stage_leaves_only_its_result(spark, tmp_path):
+    rows, interim = [(1, "some words", "en", "a", 10)], []
+    frame(spark, SCHEMAS["documents"], rows).write.parquet(f"{tmp_path}/documents.parquet")
+
+    def through_a_table(spark, docs, data_dir):
+        stored = materialize(docs)
+        interim.append([Path(urlsplit(uri).path) for uri in stored.inputFiles()])
+        return stored
+
+    assert bag(run_stages(spark, str(tmp_path), [("copy", through_a_table)] * 3)) == bag(rows)
+    assert [any(path.exists() for path in files) for files in interim] == [False, False, True]
+
+
 def test_no_scrap_of_a_near_copy_goes_on(spark):
     lines = [prose(n, 25) for n in range(20)]
     rewritten = [*lines[:9], prose(50, 25), prose(51, 25), *lines[11:]]
