@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import replace
+from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeloom.functions.text import empty_to_null, quote_name
 from lakeloom.operators.lineage import derive_load_id
 from lakeloom.operators.shaping import rename_positional, require_columns
+from lakeloom.session import materialize
 from lakeloom.settings import FileFormat, ObjectSource
 from lakeloom.sources.byte_ranges import cut_delimited
 from lakeloom.sources.delimited import open_records, scan_csv
@@ -29,6 +32,8 @@ from lakeloom.sources.whole_files import (
 from lakeloom.sources.workbooks import scan_excel
 
 _READERS = {"json": scan_json, "xml": scan_xml, "xlsx": scan_excel}
+# A task reads files of about so many bytes in all, and opening a file counts as reading so many more.
+_TASK_BYTES, _OPENING_BYTES = 64 << 20, 8 << 10
 
 
 def scan_files(files: DataFrame, form: FileFormat, columns: Sequence[str], by_position: bool = False) -> DataFrame:
@@ -65,10 +70,30 @@ def scan_object_extract(files: DataFrame, form: FileFormat, source: ObjectSource
     return readable(scan_files(files, replace(form, check_header=False), source.columns()), form).drop("file_path")
 
 
+def _dealt_by_size(files: DataFrame) -> DataFrame:
+    """Give each load as many tasks as its bytes call for, and deal its files to them in turn, largest first.
+
+    Left to itself, Spark starts a task for every 32 files, however small, and mixes all loads in each. Every task
+    then writes a tiny file for every load, and all later stages pay for those again.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() <= cores:
+        return files
+    files, load = materialize(files.coalesce(cores)), F.coalesce("load_id", F.lit(""))
+    cost = F.least(F.col("file_size") + _OPENING_BYTES, F.lit(_TASK_BYTES))
+    work = dict(files.groupBy(load).agg(F.sum(cost)).collect())
+    share = min(_TASK_BYTES, sum(work.values()) / cores)
+    tasks = [math.ceil(size / share) for size in work.values()]
+    place = F.array_position(F.lit(list(work)), load) - 1
+    turn = F.row_number().over(Window.partitionBy("load_id").orderBy(F.desc("file_size"), "file_path"))
+    task = F.lit([0, *accumulate(tasks)])[place] + turn % F.lit(tasks)[place]
+    return files.withColumn("_task", task).repartitionById(sum(tasks), "_task").drop("_task")
+
+
 def _stored_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     listing = spark.read.format("binaryFile").load(list(folders))
     files = listing.selectExpr("path AS file_path", "path AS file_uri", "length AS file_size")
-    return files.withColumn("load_id", derive_load_id(F.col("file_path")))
+    return _dealt_by_size(files.withColumn("load_id", derive_load_id(F.col("file_path"))))
 
 
 def scan_folders(
