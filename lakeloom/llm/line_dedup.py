@@ -6,8 +6,9 @@ This is an exact set-similarity join on the words of lines.
 2. Of the lines with the same set of words only the first goes on, as its size and its prefix in that order.
 3. A semi-join of the prefixes, with the length and positional filters, finds those that have any possible partner.
    It stops at the first, and moves no text. Short lines of common words, as in tables and logs, meet under pairs of
-   those words, which far fewer lines share.
-4. Only their lines are fetched. They are paired by the same filters and verified on the words themselves.
+   those words, which far fewer lines share. Under any word that is not rare, only lines of about the same size meet.
+4. Only their lines are fetched, and hardly any other text is shuffled for that. They are paired by the same filters and
+   verified on the words themselves.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ _HASH_BITS = 60
 _CROWDED_LEVEL = _TOP_LEVEL
 # From this level on, tokens are posted in pairs by the sets whose prefix is short enough to have few pairs.
 _COMMON_LEVEL, _LONGEST_PAIRED_PREFIX = 5, 6
+# From this level on, so many sets meet under a token that it pays to part them into bands by their size.
+_BANDED_LEVEL = -1
 # From this size on a line gets a second word of parity bits.
 _LONG_LINE = 80
 _SUMMARY = ("node", "size", "parity", "half_parity")
@@ -41,6 +44,7 @@ _SAME_TOKEN = "one.token = other.token"
 # The keys here are hashes and the groups are many and small, so Spark's shortcuts for few distinct values only cost.
 _MANY_KEYS = {
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
 }
 
@@ -67,6 +71,23 @@ def _hashed_lines(texts: DataFrame) -> DataFrame:
     return lines.withColumn("hashes", F.expr(hashes)).drop("line")
 
 
+def _cells(marks: DataFrame) -> DataFrame:
+    """One row with the array of all ``cells``, given any number of rows with a ``cell`` and ``bits`` to set in it."""
+    every_cell = marks.sparkSession.range(1 << _CELL_BITS).withColumn("bits", F.lit(0))
+    cells = marks.union(every_cell).groupBy("cell").agg(F.bit_or("bits").alias("bits"))
+    return _store(cells.agg(F.sort_array(F.collect_list(F.struct("cell", "bits")))["bits"].alias("cells")))
+
+
+def _sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` is in ``wanted`` and a few others, so that a join need not shuffle the rest.
+
+    Each wanted key sets one bit of the cells. The more there are, the more other rows slip through.
+    """
+    cell, bit = F.shiftrightunsigned(F.xxhash64(key), 64 - _CELL_BITS), f"shiftleft(1L, int(xxhash64({key}) & 63))"
+    cells = _cells(wanted.select(cell.alias("cell"), F.expr(bit).alias("bits"))).scalar()
+    return rows.where(cells[cell].bitwiseAND(F.expr(bit)) != 0)
+
+
 def _rarities(lines: DataFrame) -> DataFrame:
     """One row with the array of cells, counted over all lines. A hash's top bits choose the cell, others the slot."""
     slot = F.col("hash").bitwiseAND(-1 << 64 - _CELL_BITS | 60).alias("slot")
@@ -77,9 +98,7 @@ def _rarities(lines: DataFrame) -> DataFrame:
         f"shiftrightunsigned(slot, {64 - _CELL_BITS}) AS cell",
         f"shiftleft({level} & 15, 60 - int(slot & 60)) AS bits",
     )
-    every_cell = lines.sparkSession.range(1 << _CELL_BITS).withColumn("bits", F.lit(0))
-    cells = levels.union(every_cell).groupBy("cell").agg(F.bit_or("bits").alias("bits"))
-    return _store(cells.agg(F.sort_array(F.collect_list(F.struct("cell", "bits")))["bits"].alias("cells")))
+    return _cells(levels)
 
 
 def _with_tokens(lines: DataFrame) -> DataFrame:
@@ -128,6 +147,18 @@ def _may_match(bound: JaccardBound) -> Column:
     return in_reach & bound.suffices(F.shiftright(size + other_size - unshared, 1), size, other_size)
 
 
+def _banded(postings: DataFrame, bound: JaccardBound) -> DataFrame:
+    """Give each band of sizes, from one power of two to the next, its own ``key`` unless the token is rare.
+
+    Two sets meet in the band of the smaller, so a posting goes to every band in which that one could lie.
+    """
+    size = F.col("size")
+    ends = bound.least_overlap(size), F.least(size, bound.largest_partner(size, F.col("rest")))
+    bands = F.sequence(*(F.floor(F.log2(end)) for end in ends))
+    band = F.explode(F.when(F.col("first") >= _BANDED_LEVEL << _HASH_BITS, bands).otherwise(F.lit([0])))
+    return postings.withColumn("band", band).withColumn("key", F.expr("key ^ band")).drop("band")
+
+
 def _postings(sets: DataFrame, bound: JaccardBound) -> DataFrame:
     """Each set with every ``key`` under which it may meet a similar one, and the most tokens they could then share.
 
@@ -147,7 +178,7 @@ def _postings(sets: DataFrame, bound: JaccardBound) -> DataFrame:
     posted = tokens.select("*", F.posexplode(onwards).alias("step", "second"))
     posted = posted.where((F.col("step") > 0) | ~always_paired)
     key, rest = "IF(step = 0, first, xxhash64(first, second))", "size - position - greatest(step - 1, 0)"
-    return posted.selectExpr(*_SUMMARY, "first", f"{key} AS key", f"{rest} AS rest")
+    return _banded(posted.selectExpr(*_SUMMARY, "first", f"{key} AS key", f"{rest} AS rest"), bound)
 
 
 def _live_postings(sets: DataFrame, bound: JaccardBound) -> DataFrame:
@@ -165,8 +196,9 @@ def _live_postings(sets: DataFrame, bound: JaccardBound) -> DataFrame:
 
 def _fetch(texts: DataFrame, sets: DataFrame) -> DataFrame:
     """The ``version``, ``place`` and ``line`` of each of these sets."""
-    wanted = sets.groupBy("id", "version").agg(F.collect_list(F.struct("node", "number")).alias("wanted"))
-    found = texts.withColumn("version", F.xxhash64("text")).join(wanted, ["id", "version"])
+    wanted = _store(sets.groupBy("id", "version").agg(F.collect_list(F.struct("node", "number")).alias("wanted")))
+    versions = texts.withColumn("version", computed_once(F.xxhash64("text")))
+    found = _sieved(versions, wanted, "version").join(wanted, ["id", "version"])
     lines = "transform(wanted, it -> struct(it.node AS node, struct(id, it.number) AS place, lines[it.number] AS line))"
     return _store(found.withColumn("lines", F.split("text", "\n")).selectExpr("version", f"inline({lines})"))
 

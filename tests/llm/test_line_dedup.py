@@ -77,6 +77,35 @@ def test_lines_from_a_small_vocabulary_meet_far_fewer_others(spark):
     assert 5 * meetings() < under_single_words
 
 
+@pytest.mark.parametrize("threshold", [0.8, 0.3])
+def test_meeting_in_bands_of_sizes_loses_no_match(spark, threshold):
+    texts = []
+    # Each line shares its words only with the smallest subset that still matches it, which comes before or after it.
+    for size in range(1, 90):
+        for order in (1, -1):
+            words = [f"{size}/{order}/{place}" for place in range(size)]
+            texts += [" ".join(words), " ".join(words[: math.ceil(threshold * size)])][::order]
+    with mock.patch.object(line_dedup, "_BANDED_LEVEL", -7):
+        found = remove_similar_lines(documents(spark, texts), threshold=threshold)
+    assert bag(found) == without_repeats(texts, threshold)
+
+
+def test_lines_of_very_different_sizes_do_not_meet_under_frequent_words(spark):
+    make, bound = random.Random(0), JaccardBound(0.8)
+    texts = [" ".join(map(str, make.sample(range(200), size))) for size in (12, 50) for _ in range(1000)]
+    sets = line_dedup._distinct_sets(documents(spark, texts).toDF("id", "text"), bound)
+    sizes_by_key = line_dedup._postings(sets, bound).select("key", "size").distinct().groupBy("key").count()
+    assert {count for _, count in sizes_by_key.collect()} == {1}
+
+
+def test_texts_that_are_not_wanted_are_sieved_out_before_any_shuffle(spark):
+    versions = spark.range(20_000).selectExpr("xxhash64(id) AS version")
+    wanted = spark.range(0, 20_000, 100).selectExpr("xxhash64(id) AS version")
+    sieved = line_dedup._sieved(versions, wanted, "version")
+    assert bag(wanted) <= bag(sieved) and sieved.count() < 205
+    assert "Exchange" not in final_plan(sieved)
+
+
 def test_the_postings_are_shuffled_once(spark):
     bound = JaccardBound(0.8)
     sets = line_dedup._distinct_sets(documents(spark, edited_lines(0)).toDF("id", "text"), bound)
