@@ -22,14 +22,14 @@ from lakeloom.llm.frames import helper_name, named, store, tuned, with_derived,
 from lakeloom.llm.similarity import JaccardBound
 from lakeloom.llm.words import has_words
 
-# Words are counted in 2^22 slots by their hash. A slot keeps the logarithm of its count in four bits, and sixteen
-# slots make a cell, so the table of rarities has two megabytes whatever the corpus. Sharing a slot can make a word
-# seem more common than it is; that costs comparisons but never a match.
+# Words are counted in 2^18 cells by their hash, so the table of rarities has that many bytes whatever the corpus.
+# Sharing a cell can make a word seem more common than it is; that costs comparisons but never a match.
 _CELL_BITS = 18
+# A level is the logarithm of a count, in four bits. Four bits of its fraction order the words within it.
 _LEAST_LEVEL, _TOP_LEVEL = -8, 7
 # A count is scaled to occurrences per 2^27 words, so that a large corpus does not put every slot at the top level.
 _SCALE_BITS = 27
-# A token is a word's level above 60 bits of its hash, so that tokens sort by rarity. At the least level it is unique.
+# A token is a level above 60 bits of fraction and hash, so that tokens sort by rarity. At the least level it is unique.
 _HASH_BITS = 60
 # Tokens of this level may occur any number of times, so the semi-join does not gather them but lets them through.
 _CROWDED_LEVEL = _TOP_LEVEL
@@ -37,13 +37,17 @@ _CROWDED_LEVEL = _TOP_LEVEL
 _COMMON_LEVEL, _LONGEST_PAIRED_PREFIX = 5, 6
 # From this level on, so many sets meet under a token that it pays to part them into bands by their size.
 _BANDED_LEVEL = -1
+# Spark sorts in one pass per byte of the key, so postings meet under few of its bits. A clash only costs comparisons.
+_KEY_BITS = 31
 # From this size on a line gets a second word of parity bits.
 _LONG_LINE = 80
 _SUMMARY = ("node", "size", "parity", "half_parity")
 _SAME_TOKEN = "one.token = other.token"
 # The keys here are hashes and the groups are many and small, so Spark's shortcuts for few distinct values only cost.
+# Its quick map for aggregates pays once it has room for every cell. Small batches stay in the processor's cache.
 _MANY_KEYS = {
-    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": str(_CELL_BITS),
+    "spark.sql.inMemoryColumnarStorage.batchSize": "500",
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
 }
@@ -67,13 +71,13 @@ def _hashed_lines(texts: DataFrame) -> DataFrame:
     """For each line its ``id``, ``version`` (a hash of the text), ``number`` and the ``hashes`` of its words."""
     numbered = F.posexplode(F.split(_plain(F.col("text")), "\n")).alias("number", "line")
     lines = texts.withColumn("version", computed_once(F.xxhash64("text"))).select("id", "version", numbered)
-    hashes = "array_remove(array_distinct(transform(split(line, ' '), word -> xxhash64(word))), xxhash64(''))"
+    hashes = "array_except(transform(split(line, ' '), word -> xxhash64(word)), array(xxhash64('')))"
     return lines.withColumn("hashes", F.expr(hashes)).drop("line")
 
 
 def _cells(marks: DataFrame) -> DataFrame:
     """One row with the array of all ``cells``, given any number of rows with a ``cell`` and ``bits`` to set in it."""
-    every_cell = marks.sparkSession.range(1 << _CELL_BITS).withColumn("bits", F.lit(0))
+    every_cell = marks.sparkSession.range(1 << _CELL_BITS).withColumn("bits", F.lit(0).cast("tinyint"))
     cells = marks.union(every_cell).groupBy("cell").agg(F.bit_or("bits").alias("bits"))
     return _store(cells.agg(F.sort_array(F.collect_list(F.struct("cell", "bits")))["bits"].alias("cells")))
 
@@ -89,23 +93,23 @@ def _sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 
 def _rarities(lines: DataFrame) -> DataFrame:
-    """One row with the array of cells, counted over all lines. A hash's top bits choose the cell, others the slot."""
-    slot = F.col("hash").bitwiseAND(-1 << 64 - _CELL_BITS | 60).alias("slot")
-    words = lines.agg(F.sum(F.size("hashes"))).first()[0] or 0
-    scaled = f"floor(log2(count)) - {(words >> _SCALE_BITS).bit_length()}"
+    """One row with the array of cells, counted over all lines.
+
+    A hash's top bits choose its cell, which holds the bits to flip to turn its top byte into level and fraction.
+    """
+    cell = F.shiftrightunsigned("hash", 64 - _CELL_BITS).alias("cell")
+    counts = _store(lines.select(F.explode("hashes").alias("hash")).groupBy(cell).count())
+    words = counts.agg(F.sum("count")).first()[0] or 0
+    scaled = f"log2(count / {1 << (words >> _SCALE_BITS).bit_length()})"
     level = f"least(if(count = 1, 0, greatest({scaled}, 1)) + {_LEAST_LEVEL}, {_TOP_LEVEL})"
-    levels = lines.select(F.explode("hashes").alias("hash")).groupBy(slot).count().selectExpr(
-        f"shiftrightunsigned(slot, {64 - _CELL_BITS}) AS cell",
-        f"shiftleft({level} & 15, 60 - int(slot & 60)) AS bits",
-    )
-    return _cells(levels)
+    top_byte = f"shiftright(shiftleft(cell, {64 - _CELL_BITS}), 56)"
+    return _cells(counts.selectExpr("cell", f"tinyint(floor({level} * 16) ^ {top_byte}) AS bits"))
 
 
 def _with_tokens(lines: DataFrame) -> DataFrame:
     """Replace the ``hashes`` by sorted ``tokens``. The optimizer makes the cells a constant of the lambda."""
-    cell = f"cells[shiftrightunsigned(h, {64 - _CELL_BITS})]"
-    # The levels of the neighbouring slots stay in the lower bits, where they only scramble the hash.
-    token = f"shiftleft({cell}, int(h & 60)) ^ shiftrightunsigned(h, {64 - _HASH_BITS})"
+    # This is interpreted for every word, so it has few steps and reads a table that fits the processor's cache.
+    token = f"shiftleft(bigint(cells[shiftrightunsigned(h, {64 - _CELL_BITS})]), 56) ^ h"
     tokens = f"sort_array(transform(hashes, h -> coalesce({token}, 0L))) AS tokens"
     return lines.withColumn("cells", _rarities(lines).scalar()).selectExpr("id", "version", "number", tokens)
 
@@ -184,14 +188,15 @@ def _postings(sets: DataFrame, bound: JaccardBound) -> DataFrame:
 def _live_postings(sets: DataFrame, bound: JaccardBound) -> DataFrame:
     """One row per set and key, as ``token``, under which it passes the filters with any other set."""
     reach = bound.largest_partner(F.col("size"), F.col("rest")).alias("reach")
-    # A posting of a crowded token gets a key of its own, under which it matches itself.
-    is_crowded, key = F.col("first") >= _CROWDED_LEVEL << _HASH_BITS, F.col("key")
-    token = F.when(is_crowded, F.xxhash64("node", key)).otherwise(key).alias("token")
-    postings = _postings(sets, bound).select(token, F.when(is_crowded, key).alias("crowded"), *_SUMMARY, reach)
-    postings = postings.hint("merge")
-    partner = (_may_match(bound) & F.expr("one.node != other.node")) | F.expr("one.crowded = other.crowded")
+    # A posting of a crowded token gets a key of its own beyond all others, under which it matches itself.
+    is_crowded, beyond = F.col("first") >= _CROWDED_LEVEL << _HASH_BITS, 1 << _KEY_BITS
+    key, salt = F.col("key").bitwiseAND(beyond - 1), F.xxhash64("node").bitwiseAND(beyond - 1) + beyond
+    token = F.when(is_crowded, key.bitwiseXOR(salt)).otherwise(key).alias("token")
+    postings = _postings(sets, bound).select(token, *_SUMMARY, reach).hint("merge")
+    partner = (_may_match(bound) & F.expr("one.node != other.node")) | (F.col("one.token") >= beyond)
     live = postings.alias("one").join(postings.alias("other"), F.expr(_SAME_TOKEN) & partner, "left_semi")
-    return _store(live.withColumn("token", F.coalesce("crowded", "token")).drop("crowded"))
+    token = F.col("token")
+    return _store(live.withColumn("token", F.when(token >= beyond, token.bitwiseXOR(salt)).otherwise(token)))
 
 
 def _fetch(texts: DataFrame, sets: DataFrame) -> DataFrame:
@@ -222,7 +227,8 @@ def _matched_sets(postings: DataFrame, lines: DataFrame, bound: JaccardBound) ->
     One match is enough. So each set first tries the likeliest of a few leaders, the earliest sets of its tokens,
     which settles a crowd of near copies with one comparison each. Only the rest meet all their earlier candidates.
     """
-    postings = _store(postings.join(lines.select("node", "place"), "node"))
+    previous = F.lag("token").over(Window.partitionBy("node").orderBy(F.desc("reach"), "token"))
+    postings = _store(postings.join(lines.select("node", "place"), "node").withColumn("previous", previous))
     earlier = F.expr(_SAME_TOKEN) & _may_match(bound) & F.expr("other.place < one.place")
     alike = "token", F.expr("reach - size"), F.floor(2 * F.log2("size"))
     leader = F.min(F.struct("place", "node", "size", "reach", "parity", "half_parity")).alias("leader")
@@ -232,7 +238,10 @@ def _matched_sets(postings: DataFrame, lines: DataFrame, bound: JaccardBound) ->
     tries = postings.alias("one").join(leaders.alias("other"), earlier).groupBy("one.node").agg(likeliest)
     settled = _store(_verified(tries, lines, bound))
 
-    candidates = postings.join(settled, "node", "left_anti").alias("one").join(postings.alias("other"), earlier)
+    # Two sets with the same previous token reach at least as far under that one, so they have already met.
+    not_met = F.expr("(one.previous = other.previous) IS NOT TRUE")
+    unsettled = postings.join(settled, "node", "left_anti")
+    candidates = unsettled.alias("one").join(postings.alias("other"), earlier & not_met)
     pairs = candidates.select("one.node", F.col("other.node").alias("earlier")).distinct()
     return settled.union(_verified(pairs, lines, bound))
 

@@ -145,6 +145,16 @@ def test_a_crowd_of_similar_lines_costs_a_few_comparisons_each(spark):
     assert sum(compared) < 2 * len(texts)
 
 
+def test_lines_that_share_a_run_of_tokens_meet_once(spark):
+    rows = [(token, node, 50, 0, None, 62 - token) for node in range(3) for token in range(5)]
+    postings = frame(spark, "token long, node long, size int, parity long, half_parity long, reach long", rows)
+    lines = frame(spark, "node long, place long, line string", [(node, node, f"word{node}") for node in range(3)])
+    with mock.patch.object(type(lines), "distinct", autospec=True, side_effect=type(lines).distinct) as distinct:
+        assert line_dedup._matched_sets(postings, lines, JaccardBound(0.8)).isEmpty()
+    (meetings,) = distinct.call_args.args
+    assert bag(meetings) == bag([(1, 0), (2, 0), (2, 1)])
+
+
 def test_rarities_do_not_fade_as_the_corpus_grows(spark):
     texts = [f"everywhere often{n % 4} seldom{n}" for n in range(64)]
 
@@ -156,6 +166,29 @@ def test_rarities_do_not_fade_as_the_corpus_grows(spark):
     assert tokens(2) == tokens(256)
 
 
+def test_tokens_follow_counts_that_differ_by_less_than_half(spark):
+    counts = [1, 2, 3, 16, 18, 20, 22, 25, 28, 31, 300, 400, 500]
+    texts = ["\n".join([f"word{count}"] * count) for count in counts]
+    lines = line_dedup._with_tokens(line_dedup._hashed_lines(documents(spark, texts).toDF("id", "text")))
+    found = sorted(lines.selectExpr("tokens[0]", "id").distinct().collect())
+    assert [counts[doc_id] for _, doc_id in found] == counts
+    levels = [(token >> line_dedup._HASH_BITS) - line_dedup._LEAST_LEVEL for token, _ in found]
+    assert levels == [count.bit_length() - 1 for count in counts]
+
+
+def test_the_table_of_rarities_has_one_byte_per_cell(spark):
+    rarities = line_dedup._rarities(line_dedup._hashed_lines(documents(spark, ["a b"]).toDF("id", "text")))
+    assert rarities.dtypes == [("cells", "array<tinyint>")]
+    assert rarities.selectExpr("size(cells)").first()[0] <= 256 * 1024
+
+
+def test_keys_that_clash_change_no_result(spark):
+    texts = edited_lines(5)
+    with mock.patch.multiple(line_dedup, _KEY_BITS=4, _CROWDED_LEVEL=-2):
+        found = remove_similar_lines(documents(spark, texts))
+    assert bag(found) == without_repeats(texts)
+
+
 def test_the_session_keeps_its_own_settings(spark):
     def settings():
         return {name: spark.conf.get(name) for name in line_dedup._MANY_KEYS}
